@@ -44,7 +44,7 @@ def apply_catalog_calls(judged: DataFrame, products: DataFrame) -> DataFrame:
         return F.max_by(F.named_struct(F.lit("value"), value), F.when(setting, F.col("seq")))
 
     visible = F.when(creates, is_true("visible")).otherwise(op == "publish_product")
-    setters = {name: last(name, creates | F.isnotnull(name)) for name in PATCHABLE} | {
+    setters = {name: last(name, creates | ((op == "patch_product") & F.isnotnull(name))) for name in PATCHABLE} | {
         "visible": last(visible, op.isin("create_product", "publish_product", "hide_product")),
         "images": last(F.array().cast(IMAGES), creates),
         "created_at": last("ts", creates),

@@ -54,7 +54,8 @@ def order_saga(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     steps = saga.transitions(judged)
 
     with Output(spark, output_dir).commit() as commit:
-        commit.replace("rejects", requests.where("status IS NULL").drop("status", "created_at"))
+        refused = requests.where("status IS NULL").withColumn("rejection", F.coalesce("rejection", "outcome"))
+        commit.replace("rejects", refused.drop("outcome", "status", "created_at"))
         orders = commit.replace("orders", saga.closing_orders(steps))
         commit.replace("reservations", changed_reservations(judged, no_reservations))
         commit.replace("inventory_items", upsert(stock, changed_stock(judged, stock), ["product_id"]))

@@ -18,6 +18,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch compiles more than the default 100 classes, and the next one needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -5,20 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backshop.plans.session import apply_defaults
+from backshop.sources.outputs import Output
 from backshop.sources.schemas import SCHEMAS
 from backshop.sources.topics import subscribe
 
 
 class Inputs:
-    """A folder that holds each table as `<name>.parquet`, either one file or a folder of files."""
+    """A folder that holds each table as `<name>.parquet`, either one file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The output folders of earlier jobs may follow it, separated by commas. A table is then read from
+    the last of them that has committed one of that name, which is how jobs are chained.
+    """
+
+    def __init__(self, spark: SparkSession, folders: str):
         apply_defaults(spark)
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder, *later = (folder.rstrip("/") for folder in str(folders).split(","))
+        self._outputs = [Output(spark, folder) for folder in later]
+        for output in self._outputs:
+            if not output.commits:
+                raise FileNotFoundError(f"No job has committed anything to {output.path}")
 
     def table(self, name: str) -> DataFrame:
         """A whole table."""
+        for output in reversed(self._outputs):
+            if name in output.tables:
+                return output.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def calls(self, *ops: str) -> DataFrame:
@@ -30,7 +42,7 @@ class Inputs:
         return subscribe(self.table("topic_events"), *topics)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream from its start. Files are taken in the order in which they arrived."""
+        """A table of the first folder as a stream from its start, taking files in their order of arrival."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

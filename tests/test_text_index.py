@@ -1,0 +1,58 @@
+"""Stemmed phrase search."""
+
+from backshop.catalog.jobs import stemmed_phrase_search
+from backshop.catalog.text_index import terms
+from backshop.sources.inputs import Inputs
+from tests.support import add_rows, assert_same_rows, frame, rows_of
+
+
+def test_inflections_of_a_word_share_a_stem_that_other_words_lack(spark):
+    families = [
+        "kettle Kettles",
+        "battery batteries",
+        "box boxes",
+        "press presses pressed pressing",
+        "spin spins spinning",
+        "wipe wiped wiping",
+        "use uses used",
+        "ring rings",
+        "bed beds",
+        "cafe CAFÉ cafés",
+        "чайник чайники чайником",
+        "лёгкий ЛЕГКАЯ",
+    ]
+    stems = rows_of(frame(spark, [(family,) for family in families], "text string"), terms("text"))
+    assert [len(set(family)) for (family,) in stems] == [1] * len(families)
+    assert len({family[0] for (family,) in stems}) == len(families)
+
+
+def test_phrases_match_whole_words_in_order_within_one_field(spark, tmp_path):
+    products = [
+        {"product_id": "p1", "name": "Café Presses", "description": "A press for the cafe. Cafe press!", "visible": True},
+        {"product_id": "p2", "name": "Cafe", "description": "Press here"},
+        {"product_id": "p3", "name": "Espresso", "visible": True},
+        {"product_id": "p4"},
+    ]
+    phrases = ["cafe press", "cafe press", "PRESSING", "presses in a café", "pres", "the", " ", None, ".*"]
+    calls = [{"op": "search_products", "phrase": phrase} for phrase in phrases]
+    assert_same_rows(
+        rows_of(stemmed_phrase_search(spark, add_rows(tmp_path, products=products, service_calls=calls))),
+        [
+            ("cafe press", "p1", True, 1, 1, 3),
+            ("PRESSING", "p1", True, 1, 2, 4),
+            ("PRESSING", "p2", False, 0, 1, 1),
+            ("presses in a café", "p1", True, 0, 1, 1),
+        ],
+    )
+
+
+def test_the_index_finds_what_trying_every_position_finds(spark, data_dir):
+    inputs = Inputs(spark, data_dir / "sf0.01")
+    phrases = dict(rows_of(inputs.calls("search_products"), "phrase", terms("phrase")))
+    expected = []
+    for product_id, *fields in rows_of(inputs.table("products"), "product_id", terms("name"), terms("description")):
+        for phrase, wanted in phrases.items():
+            hits = [sum(field[at : at + len(wanted)] == wanted for at in range(len(field))) for field in fields]
+            expected += [(phrase, product_id, *hits)] if wanted and any(hits) else []
+    found = stemmed_phrase_search(spark, inputs.folder)
+    assert_same_rows(rows_of(found, "phrase", "product_id", "name_hits", "description_hits"), expected)
