@@ -8,7 +8,7 @@ from backshop.catalog.search import answer_searches
 from backshop.catalog.text_index import match_phrases
 from backshop.functions.logic import is_true
 from backshop.functions.text import is_blank, length_or_zero
-from backshop.plans.lineage import materialize
+from backshop.plans.lineage import materialize, scratch_table
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
 
@@ -69,8 +69,8 @@ def gallery_maintenance(spark: SparkSession, input_dir: str, output_dir: str | N
     Writes `outcomes`, `products` and `removed_images`; returns every entry of the new image lists.
     """
     inputs = Inputs(spark, input_dir)
-    products = inputs.table("products")
-    judged = gallery.judge_gallery_calls(inputs.calls("add_image", "remove_image"), products, inputs.table("image_blobs"))
+    products, blobs = inputs.table("products"), inputs.table("image_blobs")
+    judged = gallery.judge_gallery_calls(inputs.calls("add_image", "remove_image"), products, blobs)
     with Output(spark, output_dir).commit() as commit:
         judged = commit.replace("outcomes", judged).result()
         commit.replace("removed_images", gallery.removed_images(judged))
@@ -165,7 +165,8 @@ def lookup_images(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Fetch requested images into `images`, each once; returns type, size and digest per request."""
     inputs = Inputs(spark, input_dir)
     calls = inputs.calls("get_image").select("seq", "image_id")
-    requested = inputs.table("image_blobs").join(materialize(calls.select("image_id").distinct()), "image_id", "left_semi")
+    ids = scratch_table(calls.select("image_id").distinct())
+    requested = inputs.table("image_blobs").join(ids, "image_id", "left_semi")
     with Output(spark, output_dir).commit() as commit:
         return images.describe_requested(calls, commit.replace("images", requested).result())
 

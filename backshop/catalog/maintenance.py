@@ -68,7 +68,7 @@ def freed_images(judged: DataFrame, products: DataFrame) -> DataFrame:
     """The images that deleted products listed, each with the `seq` of the first deletion to free it."""
     deletions = judged.where("op = 'delete_product' AND outcome = 'APPLIED'")
     deleted = products.join(per_key(deletions, ["product_id"], seq=F.min("seq")), "product_id")
-    return listed_images(deleted, "seq").where("image_id IS NOT NULL").groupBy("image_id").agg(F.min("seq").alias("seq"))
+    return per_key(listed_images(deleted, "seq").where("image_id IS NOT NULL"), ["image_id"], seq=F.min("seq"))
 
 
 def deletion_report(judged: DataFrame, removed_blobs: DataFrame) -> DataFrame:

@@ -2,30 +2,57 @@
 
 from collections.abc import Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backshop.functions.logic import any_of
+from backshop.functions.logic import any_of, or_zero
 from backshop.operators.keyed import per_key
-from backshop.plans.lineage import materialize
+from backshop.plans.lineage import scratch_table
 
-GRAM = 4
+# Phrases with no more characters than this in all make an automaton of some tens of megabytes.
+MAX_BROADCAST_CHARACTERS = 1_000_000
 
+_PIECE_LENGTH = 4
 
-def containing(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
-    """Each row once for every non-empty `phrase` that one of its fields contains.
-
-    A phrase is represented by its rarest piece of up to `GRAM` characters. Texts are joined to
-    phrases on that piece, and only these candidates are searched for the whole phrase.
-    """
-    lengths = phrases.select(F.least(F.length("phrase"), F.lit(GRAM))).distinct().collect()
-    pieces = [_pieces(F.coalesce(field, F.lit("")), length) for field in fields for (length,) in lengths]
-    index = rows.select(key, F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *pieces))).alias("piece"))
 
-    own_pieces = F.when(F.length("phrase") <= GRAM, F.array("phrase")).otherwise(_pieces(F.col("phrase"), GRAM))
+def containing(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
+    """Each row once for every one of the distinct, non-empty `phrase` values that a field of it contains."""
+    if phrases.agg(or_zero(F.sum(F.length("phrase")))).first()[0] <= MAX_BROADCAST_CHARACTERS:
+        return _by_automaton(rows, fields, [row.phrase for row in phrases.collect()])
+    return _by_rarest_piece(rows, key, fields, phrases)
+
+
+def _by_automaton(rows: DataFrame, fields: Sequence[str], phrases: list[str]) -> DataFrame:
+    """Scan each text once for all phrases, with a broadcast Aho-Corasick automaton. Nothing is shuffled."""
+    if not phrases:
+        return rows.withColumn("phrase", F.lit("")).limit(0)
+    automaton = ahocorasick.Automaton()
+    for phrase in phrases:
+        automaton.add_word(phrase, phrase)
+    automaton.make_automaton()
+    shared = rows.sparkSession.sparkContext.broadcast(automaton)
+
+    @F.arrow_udf("array<string>")
+    def phrases_in(texts: pa.Array) -> pa.Array:
+        found = [list({phrase for _, phrase in shared.value.iter(text or "")}) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return rows.withColumn("phrase", F.explode(F.array_distinct(F.concat(*map(phrases_in, fields)))))
+
+
+def _by_rarest_piece(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
+    """Join texts to phrases on each phrase's rarest short piece, and search only these candidates."""
+    lengths = range(1, _PIECE_LENGTH + 1)
+    pieces = [_pieces(F.coalesce(field, F.lit("")), length) for field in fields for length in lengths]
+    index = rows.select(key, F.explode(F.array_distinct(F.concat(*pieces))).alias("piece"))
+
+    short = F.length("phrase") <= _PIECE_LENGTH
+    own_pieces = F.when(short, F.array("phrase")).otherwise(_pieces(F.col("phrase"), _PIECE_LENGTH))
     options = phrases.select("phrase", F.explode(own_pieces).alias("piece"))
-    frequencies = per_key(index, ["piece"], texts=F.count("*"))
-    anchors = materialize(per_key(options.join(frequencies, "piece"), ["phrase"], piece=F.min_by("piece", "texts")))
+    options = options.join(per_key(index, ["piece"], texts=F.count("*")), "piece")
+    anchors = scratch_table(per_key(options, ["phrase"], piece=F.min_by("piece", "texts")))
 
     candidates = index.join(anchors, "piece").drop("piece")
     return candidates.join(rows, key).where(any_of(F.contains(field, "phrase") for field in fields))

@@ -1,13 +1,14 @@
 """Phrase search as a text index does it: by whole words, ignoring case, accents, endings and stop words."""
 
 import unicodedata
+from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backshop.operators.keyed import per_key
-from backshop.plans.lineage import materialize
+from backshop.operators.keyed import first_per_key, per_key
+from backshop.plans.lineage import materialize, scratch_table
 
 # How much an occurrence counts in each field.
 FIELD_WEIGHTS = {"name": 2, "description": 1}
@@ -41,35 +42,47 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(folded(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def content_words(text: Column | str) -> Column:
+    """The folded words of a text, in order, without stop words."""
+    stop_words = F.split(F.lit(_stop_words()), " ")
+    return F.filter(words(text), lambda word: ~F.array_contains(stop_words, word))
+
+
+def stem(word: Column) -> Column:
+    """A folded word without its inflection."""
+    for pattern, replacement in STEMMING_RULES:
+        word = F.regexp_replace(word, pattern, replacement)
+    return word
+
+
 def terms(text: Column | str) -> Column:
-    """The stems of a text's words, in order, without stop words."""
-    stop_words = {
-        _without_accents(word) for language in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)
-    }
-    is_stop_word = "^(?:" + "|".join(sorted(word for word in stop_words if word.isalpha())) + ")$"
-    return F.transform(F.filter(words(text), lambda word: ~word.rlike(is_stop_word)), _stem)
+    """The stems of a text's content words."""
+    return F.transform(content_words(text), stem)
 
 
 def match_phrases(phrases: DataFrame, products: DataFrame) -> DataFrame:
     """One row per `phrase` and product in whose name or description its terms follow each other.
 
     `score` counts the occurrences, weighted by field. Each phrase is looked up by its rarest term,
-    and the terms around each place where that occurs are compared with the phrase.
+    and the words around each place where that occurs are compared with the phrase. Apart from
+    those places, a word is stemmed once, not once for each time it is used.
     """
     fields = products.unpivot(["product_id", "visible"], list(FIELD_WEIGHTS), "field", "text")
-    fields = materialize(fields.withColumn("terms", terms("text")).drop("text"))
-    postings = fields.select("product_id", "field", F.posexplode("terms").alias("position", "term"))
+    fields = materialize(fields.withColumn("words", content_words("text")).drop("text"))
+    postings = fields.select("product_id", "field", F.posexplode("words").alias("position", "word"))
+    vocabulary = per_key(postings, ["word"], uses=F.count("*")).withColumn("term", stem(F.col("word")))
+    inflections = per_key(vocabulary, ["term"], uses=F.sum("uses"), forms=F.collect_list("word"))
 
     wanted = phrases.select("phrase").distinct().withColumn("wanted", terms("phrase"))
-    options = wanted.select("*", F.posexplode("wanted").alias("offset", "term"))
-    options = options.join(per_key(postings, ["term"], uses=F.count("*")), "term")
-    anchors = per_key(options, ["phrase"], anchor=F.min(F.struct("uses", "offset", "term", "wanted")))
+    options = wanted.select("*", F.posexplode("wanted").alias("offset", "term")).join(inflections, "term")
+    rarest = first_per_key(options, ["phrase"], F.struct("uses", "offset"))
+    anchors = scratch_table(rarest.select("phrase", "wanted", "offset", F.explode("forms").alias("word")))
 
     start = F.col("position") - F.col("offset")
-    follows = F.when(start >= 0, F.slice("terms", start + 1, F.size("wanted")) == F.col("wanted"))
+    follows = F.when(start >= 0, F.transform(F.slice("words", start + 1, F.size("wanted")), stem) == F.col("wanted"))
     hits = {field: F.count_if(F.col("field") == field) for field in FIELD_WEIGHTS}
     return (
-        postings.join(materialize(anchors.select("phrase", "anchor.*")), "term")
+        postings.join(anchors, "word")
         .join(fields, ["product_id", "field"])
         .where(follows)
         .groupBy("phrase", "product_id", "visible")
@@ -80,11 +93,11 @@ def match_phrases(phrases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _without_accents(text: str) -> str:
-    return "".join(part for part in unicodedata.normalize("NFD", text) if not unicodedata.combining(part))
+@cache
+def _stop_words() -> str:
+    listed = (word for language in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language))
+    return " ".join(sorted({_without_accents(word) for word in listed}))
 
 
-def _stem(word: Column) -> Column:
-    for pattern, replacement in STEMMING_RULES:
-        word = F.regexp_replace(word, pattern, replacement)
-    return word
+def _without_accents(text: str) -> str:
+    return "".join(part for part in unicodedata.normalize("NFD", text) if not unicodedata.combining(part))

@@ -9,7 +9,7 @@ from backshop.functions.logic import is_true
 from backshop.functions.text import is_blank, sha256
 from backshop.functions.times import micros
 from backshop.operators.graphs import find_roots
-from backshop.operators.keyed import stack
+from backshop.operators.keyed import distinct_keys, stack
 from backshop.operators.running import latest, running
 from backshop.operators.runs import runs
 from backshop.plans.lineage import materialize
@@ -30,7 +30,7 @@ def failure_bursts(
     bursts = runs(failures, ["email"], F.col("tick"), micros(gap), failures=(F.sum, F.lit(1)))
     bursts = materialize(bursts.where(F.col("failures") >= min_failures))
 
-    successes = attempts.where("password_ok").join(bursts, "email", "left_semi")
+    successes = attempts.where("password_ok").join(distinct_keys(bursts, "email"), "email", "left_semi")
     timeline = stack(successes, bursts.withColumn("tick", F.col("last_tick") + micros(gap)))
     last_success = latest(F.when(F.col("password_ok"), F.col("tick")))
     return (

@@ -5,14 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backshop.functions.access import USER
+from backshop.functions.text import as_set
 from backshop.identity import abuse, registration, roles, tokens
 from backshop.identity.profiles import new_profiles
-from backshop.notifications.rendering import render
+from backshop.notifications.rendering import render_for_users
 from backshop.operators.keyed import last_per_key, upsert
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
-from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, encode
+from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, encode, publish_once
 
 DEFAULT_AS_OF = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -42,13 +44,12 @@ def user_onboarding(spark: SparkSession, input_dir: str, output_dir: str | None
     inputs = Inputs(spark, input_dir)
     judged = registration.judge_registrations(inputs.calls("register"), inputs.table("accounts"))
     registered = materialize(judged.where("outcome = 'REGISTERED'"))
-    welcome = registered.withColumns({"reference_id": F.col("user_id"), "type": F.lit("USER_CREATED")})
     no_roles = F.array().cast("array<string>")
     with Output(spark, output_dir).commit() as commit:
         commit.replace(USER_CREATED, encode(registered, USER_CREATED))
         commit.replace("profiles", new_profiles(registered))
         commit.replace("addresses", registered.selectExpr("user_id", "email", "ts AS cached_at", "seq AS last_seq"))
-        commit.replace("outbox", render(welcome.withColumnRenamed("email", "recipient_email"), "recipient_email"))
+        commit.replace("outbox", render_for_users(registered, "USER_CREATED"))
         users = registration.follow_onboarding(registered, inputs.calls("verify_email"), inputs.calls("login"))
         users = commit.replace("progress", users).result()
         commit.replace("accounts", registration.new_accounts(users).withColumn("profile_roles", no_roles))
@@ -57,6 +58,26 @@ def user_onboarding(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
+def publish_user_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the two user topics from the account table, so that a consumer can be filled afresh.
+
+    Every account with a verification token is announced with the basic role, and then with its
+    present roles if those differ. Appends only records not yet published; returns them as they read back.
+    """
+    accounts = Inputs(spark, input_dir).table("accounts")
+    created = accounts.where("verification IS NOT NULL").withColumns(
+        {"roles": F.lit([USER]), "verification_token": F.col("verification.token")}
+    )
+    changed = accounts.withColumn("roles", as_set("roles")).where(F.col("roles") != F.lit([USER]))
+    due = {
+        USER_CREATED: encode(created, USER_CREATED, "created_at"),
+        USER_ROLE_CHANGED: encode(changed, USER_ROLE_CHANGED, "updated_at"),
+    }
+    return publish_once(Output(spark, output_dir), due).selectExpr(
+        "topic", "key AS record_key", "email", "array_join(roles, ',') AS roles", "unix_millis(ts) AS event_millis"
+    )
+
+
 def verify_emails(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply email verification attempts: the first use of a usable token verifies its account.
 
@@ -99,13 +120,12 @@ def role_replication(spark: SparkSession, input_dir: str, output_dir: str | None
     changes = materialize(judged.where("outcome = 'CHANGED'"))
     with Output(spark, output_dir).commit() as commit:
         commit.replace(USER_ROLE_CHANGED, encode(changes, USER_ROLE_CHANGED))
-        closing = commit.replace("closing_roles", roles.replicate(accounts, changes, inputs.table("notifications")))
-        due = closing.result().where("mailed_roles IS NOT NULL").selectExpr(
-            "user_id", "user_id AS reference_id", "'ROLE_CHANGED' AS type", "mailed_roles AS roles", "email AS recipient_email"
-        )
-        commit.replace("outbox", render(due, "recipient_email"))
+        closing = roles.replicate(accounts, changes, inputs.table("notifications"))
+        closing = commit.replace("closing_roles", closing).result()
+        due = closing.where("mailed_roles IS NOT NULL").withColumnRenamed("mailed_roles", "roles")
+        commit.replace("outbox", render_for_users(due, "ROLE_CHANGED"))
     as_text = {name: F.array_join(name, ",") for name in ("profile_roles", "account_roles", "mailed_roles")}
-    return closing.result().withColumns(as_text).drop("email")
+    return closing.withColumns(as_text).drop("email")
 
 
 def user_roles(spark: SparkSession, input_dir: str) -> DataFrame:

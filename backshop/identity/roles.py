@@ -25,7 +25,7 @@ def judge_role_calls(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     calls = calls.select("seq", "ts", "op", "user_id", "role")
     last_word = {name: latest(F.when(role == name, adds), before=True) for name in ROLES}
 
-    removals = per_key(calls.where(~adds & ~role.isin(*ROLES)), ["user_id", "role"], seq=F.min("seq"))
+    removals = per_key(calls.where(~adds & ~role.isin(*ROLES) & ~is_blank(role)), ["user_id", "role"], seq=F.min("seq"))
     real_removals = removals.join(profiles, "user_id").where(F.array_contains("roles", role))
     lost = per_key(real_removals, ["user_id"], lost_at=F.map_from_entries(F.collect_list(F.struct("role", "seq"))))
 

@@ -55,7 +55,8 @@ def judge_logins(calls: DataFrame, accounts: DataFrame) -> DataFrame:
         refresh_expires_at=later_by("ts", REFRESH_LIFETIME),
     )
     attempts = calls.select("seq", "ts", "email", "password_ok", sha256("new_token").alias("token_hash"))
-    return attempts.join(accounts, "email", "left").withColumn("outcome", outcome).select("seq", "ts", "outcome", *session)
+    judged = attempts.join(accounts, "email", "left").withColumn("outcome", outcome)
+    return judged.select("seq", "ts", "outcome", *session)
 
 
 def with_session_tokens(tokens: DataFrame, sessions: DataFrame) -> DataFrame:

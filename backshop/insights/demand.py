@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import or_zero
 from backshop.functions.times import utc_day, utc_hour_start
 from backshop.inventory.stock import levels
-from backshop.operators.keyed import first_per_key
+from backshop.operators.keyed import distinct_keys, first_per_key, per_key
 from backshop.operators.running import running, total
 from backshop.plans.lineage import materialize
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, complete
@@ -52,10 +52,10 @@ def lost_sales(results: DataFrame, products: DataFrame) -> DataFrame:
 def buyable_stock(products: DataFrame, stock: DataFrame) -> DataFrame:
     """Visible products and their available stock by category and price band, with all subtotals."""
     price = F.col("price")
-    band = F.when(price.isNull(), "NONE").when(price < LOW_PRICE, "LOW").when(price < MID_PRICE, "MID").otherwise("HIGH")
+    band = F.when(price < LOW_PRICE, "LOW").when(price < MID_PRICE, "MID").when(price.isNotNull(), "HIGH")
     offers = products.where("visible").join(levels(stock), "product_id", "left").select(
         F.coalesce("category", F.lit("")).alias("category"),
-        band.alias("price_band"),
+        band.otherwise("NONE").alias("price_band"),
         F.greatest("available", F.lit(0)).alias("units"),
         or_zero(price).alias("price"),
     )
@@ -113,8 +113,10 @@ def add_to_hours(orders: DataFrame, hours: DataFrame) -> DataFrame:
         F.col("quantity").alias("units"),
         F.col("quantity").alias("largest_order"),
     )
-    return added.unionByName(hours.join(added, HOUR_KEY, "left_semi")).groupBy(*HOUR_KEY).agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("units").alias("units"),
-        F.max("largest_order").alias("largest_order"),
+    return per_key(
+        added.unionByName(hours.join(distinct_keys(added, *HOUR_KEY), HOUR_KEY, "left_semi")),
+        HOUR_KEY,
+        order_count=F.sum("order_count"),
+        units=F.sum("units"),
+        largest_order=F.max("largest_order"),
     )

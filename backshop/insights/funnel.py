@@ -58,7 +58,9 @@ def monthly_cohorts(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month of signing up: how many accounts were verified, ordered, and ordered on a second day."""
     signups = accounts.selectExpr("user_id", "email_verified", "created_at AS signed_up_at")
     purchases = orders.where("status != 'CANCELLED'").join(signups, "user_id").where("created_at >= signed_up_at")
-    buyers = per_key(purchases, ["user_id"], orders=F.count("*"), first_at=F.min("created_at"), last_at=F.max("created_at"))
+    buyers = per_key(
+        purchases, ["user_id"], orders=F.count("*"), first_at=F.min("created_at"), last_at=F.max("created_at")
+    )
     return (
         signups.join(buyers, "user_id", "left")
         .groupBy(F.trunc(utc_day("signed_up_at"), "month").alias("cohort_month"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import only_if
-from backshop.inventory.ledger import changed_reservations, changed_stock
-from backshop.inventory.reconciliation import find_mismatches, reconcile_stock
+from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
+from backshop.inventory.reconciliation import find_mismatches, leak_cancellations, reconcile_stock
 from backshop.inventory.reservations import active, close_reservations, ledger_entries, reserve, run_ledger
 from backshop.inventory.stock import check_availability, judge_stock_counts, levels, merge_stock_counts
 from backshop.operators.keyed import upsert
@@ -114,6 +114,21 @@ def stock_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return reconcile_stock(table("inventory_items"), table("reservations"), table("shop_orders"))
 
 
+def release_leaked_stock(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give back the stock that is still held for cancelled and unknown orders.
+
+    An order that is cancelled while still NEW asks for no release, so its reservation would stay
+    for good. Writes `outcomes`, `inventory_items` and `reservations`; returns one row per leak.
+    """
+    inputs = Inputs(spark, input_dir)
+    stock, reservations = inputs.table("inventory_items"), inputs.table("reservations")
+    log = materialize(leak_cancellations(reservations, inputs.table("shop_orders")))
+    with Output(spark, output_dir).commit() as commit:
+        judged = _write_books(commit, apply_commands(log, stock, reservations), stock, reservations)
+    after = only_if(F.col("outcome") == "OK", reserved_after="reserved")
+    return judged.select("order_id", "product_id", "quantity", "outcome", *after)
+
+
 def order_reservation_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the orders on which the order table and the reservations disagree, for repair."""
     inputs = Inputs(spark, input_dir)

@@ -18,10 +18,13 @@ from backshop.functions.logic import is_true, or_zero
 from backshop.inventory.shelf import CONFIRM, RESERVE, RESULT_SCHEMA, SET_STOCK, judge
 from backshop.operators.keyed import per_key, stack
 from backshop.operators.slicing import SLICE, split_hot_keys
-from backshop.plans.lineage import materialize
+from backshop.plans.lineage import scratch_table
 
 _ARRIVAL = ("seq", "action", "order_id")
 
+# Settling takes several passes, so a product must be this much hotter than usual to be worth it.
+_PATIENCE = 4
+
 
 def commands(rows: DataFrame, action: int | Column, *carried: str | Column) -> DataFrame:
     """Rows as ledger commands. The `carried` columns come back unchanged in the log."""
@@ -49,10 +52,10 @@ def apply_commands(
         rows = rows.join(holds, list(reservation_key), "left").join(items, "product_id", "left")
         return rows.withColumns(opening)
 
-    ordinary, hot = split_hot_keys(log, ["product_id"], _ARRIVAL)
-    judged = [_judge_slices(with_opening_state(ordinary.withColumn(SLICE, F.lit(0))))]
+    ordinary, hot, slices = split_hot_keys(log, ["product_id"], _ARRIVAL, _PATIENCE)
+    judged = [_judge_slices(with_opening_state(ordinary).withColumn(SLICE, F.lit(0)).repartition("product_id"))]
     if hot is not None:
-        judged += _settle(with_opening_state(hot))
+        judged += _settle(with_opening_state(hot), slices)
     return stack(*judged).drop(SLICE, "_stock", "_hold")
 
 
@@ -118,17 +121,17 @@ def _stock(stocked: Column, on_hand: Column, reserved: Column) -> Column:
 
 
 def _judge_slices(log: DataFrame) -> DataFrame:
+    """Judge a log whose partitions each hold whole products, or one slice of a product."""
     schema = StructType([*log.schema, *StructType.fromDDL(RESULT_SCHEMA)])
-    in_order = log.repartition("product_id", SLICE).sortWithinPartitions("product_id", SLICE, *_ARRIVAL)
-    return in_order.mapInArrow(judge, schema)
+    return log.sortWithinPartitions("product_id", *_ARRIVAL).mapInArrow(judge, schema)
 
 
-def _settle(open_slices: DataFrame) -> list[DataFrame]:
+def _settle(open_slices: DataFrame, slices: int) -> list[DataFrame]:
     """Judge the slices of hot products again and again, until each has started from its true state."""
     settled, columns = [], open_slices.columns
     while True:
-        trial = materialize(_judge_slices(open_slices))
-        stock_fixes, hold_fixes = materialize(_stock_fixes(trial)), materialize(_hold_fixes(trial))
+        trial = scratch_table(_judge_slices(open_slices.repartitionById(slices, SLICE)))
+        stock_fixes, hold_fixes = scratch_table(_stock_fixes(trial)), scratch_table(_hold_fixes(trial))
         wrong = stack(stock_fixes, hold_fixes)
         if wrong.isEmpty():
             return [*settled, trial]

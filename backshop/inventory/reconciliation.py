@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
+from backshop.inventory.ledger import commands
 from backshop.inventory.reservations import active
+from backshop.inventory.shelf import CANCEL
+from backshop.operators.keyed import per_key
 from backshop.orders.status import LIVE_STATUSES
 
 
 def reconcile_stock(stock: DataFrame, reservations: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product, the `drift` of its counter from its reservations and the units held in vain."""
-    in_vain = F.isnull("status") | (F.col("status") == "CANCELLED")
-    held = (
-        active(reservations)
-        .join(orders.select("order_id", "status"), "order_id", "left")
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("held"), F.sum(F.when(in_vain, F.col("quantity"))).alias("leaked"))
-    )
+    leaked = F.when(F.col("in_vain"), F.col("quantity"))
+    held = per_key(_holds(reservations, orders), ["product_id"], held=F.sum("quantity"), leaked=F.sum(leaked))
     drift = F.col("reserved") - or_zero("held")
     finding = (
         F.when(F.isnull("reserved"), "NO_ITEM")
@@ -35,6 +33,12 @@ def reconcile_stock(stock: DataFrame, reservations: DataFrame, orders: DataFrame
     )
 
 
+def leak_cancellations(reservations: DataFrame, orders: DataFrame) -> DataFrame:
+    """Ledger commands that cancel the reservations of cancelled and unknown orders, oldest first."""
+    leaks = _holds(reservations, orders).where("in_vain")
+    return commands(leaks.withColumns({"seq": F.unix_micros("created_at"), "ts": F.col("updated_at")}), CANCEL)
+
+
 def find_mismatches(orders: DataFrame, reservations: DataFrame) -> DataFrame:
     """The orders on which the order table and the reservations disagree, with the first `problem`."""
 
@@ -53,3 +57,9 @@ def find_mismatches(orders: DataFrame, reservations: DataFrame) -> DataFrame:
     )
     both = side(orders, "order").join(side(reservations, "reservation"), "order_id", "full")
     return both.select("order_id", problem.alias("problem"), order, reservation).where("problem IS NOT NULL")
+
+
+def _holds(reservations: DataFrame, orders: DataFrame) -> DataFrame:
+    """The active reservations, marked `in_vain` if their order is cancelled or unknown."""
+    holds = active(reservations).join(orders.select("order_id", "status"), "order_id", "left")
+    return holds.withColumn("in_vain", F.isnull("status") | (F.col("status") == "CANCELLED")).drop("status")

@@ -72,7 +72,8 @@ def product_recommendations(
     with Output(spark, output_dir).commit() as commit:
         suggestions = commit.replace("suggestions", recommendation.best(options, "score", count)).result()
         methods = {"model": suggestions, "most buyers": recommendation.best(options, "buyers", count)}
-        commit.replace("quality", recommendation.quality(methods, bought, recommendation.purchases(orders.where(~past))))
+        bought_later = recommendation.purchases(orders.where(~past))
+        commit.replace("quality", recommendation.quality(methods, bought, bought_later))
     return suggestions
 
 

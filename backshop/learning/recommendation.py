@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import is_true, or_zero
 from backshop.learning.categories import category_label
 from backshop.learning.evaluation import as_report
-from backshop.operators.keyed import per_key, stack
+from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import rank_from_zero, running
 from backshop.plans.lineage import materialize
 
@@ -37,7 +37,8 @@ def candidates(bought: DataFrame, products: DataFrame, count: int = SUGGESTIONS)
     entries = bought.join(traits, "product_id", "left").withColumn("chart", F.explode(charts_of_product))
     sales = materialize(per_key(entries, ["chart", "product_id", "visible"], buyers=F.count("*")))
     shares = sales.join(per_key(sales, ["chart"], sold=F.sum("buyers")), "chart").where("visible")
-    charts = running(shares.withColumn("fewer", -F.col("buyers")), ["chart"], ["fewer", "product_id"], rank=rank_from_zero())
+    shares = shares.withColumn("fewer", -F.col("buyers"))
+    charts = running(shares, ["chart"], ["fewer", "product_id"], rank=rank_from_zero())
 
     tastes = per_key(entries, ["user_id", "chart"], owned=F.count("*"))
     last_rank = F.col("owned") + (count - 1)
@@ -67,8 +68,7 @@ def best(options: DataFrame, by: Column | str, count: int = SUGGESTIONS) -> Data
 def quality(suggestions: dict[str, DataFrame], bought: DataFrame, bought_later: DataFrame) -> DataFrame:
     """For each method, the share of returning users who went on to order one of its suggestions."""
     suggested = stack(*(rows.withColumn("method", F.lit(method)) for method, rows in suggestions.items()))
-    returning = bought_later.join(bought, "user_id", "left_semi").join(suggested, ["user_id", "product_id"], "left")
-    users = returning.groupBy("user_id").agg(
-        *(F.bool_or(is_true(F.col("method") == method)).cast("int").alias(method) for method in suggestions)
-    )
+    returning = bought_later.join(distinct_keys(bought, "user_id"), "user_id", "left_semi")
+    hits = {method: F.max(is_true(F.col("method") == method).cast("int")) for method in suggestions}
+    users = per_key(returning.join(suggested, ["user_id", "product_id"], "left"), ["user_id"], **hits)
     return as_report(users.agg(*(F.avg(method).alias(method) for method in suggestions)), "hit rate")

@@ -92,7 +92,8 @@ def episodes(steps: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """
     merged = runs(steps, ALERT_KEY, F.col("step"), 1, since=(F.min, "since"), peak=(F.max, "peak"))
     hold = first_match((F.col("alert") == rule.name, rule.hold_seconds // STEP.seconds) for rule in rules)
-    return merged.select(*ALERT_KEY, F.col("last_tick").alias("step"), "since", "peak", (F.col("since") + hold).alias("fires"))
+    merged = merged.selectExpr(*ALERT_KEY, "last_tick AS step", "since", "peak")
+    return merged.withColumn("fires", F.col("since") + hold)
 
 
 def alert_history(samples: DataFrame, rules: Sequence[AlertRule] = DEFAULT_RULES) -> DataFrame:

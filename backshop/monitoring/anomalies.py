@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import any_of
 from backshop.monitoring import signals
 from backshop.monitoring.alerts import COMPUTED_SIGNALS, DEFAULT_RULES, AlertRule, signal_values
-from backshop.monitoring.series import ONE_MINUTE, SERIES, is_counter, is_finite, is_gauge, label, last_per_step, rates, time_of
+from backshop.monitoring.series import (
+    ONE_MINUTE,
+    SERIES,
+    is_counter,
+    is_finite,
+    is_gauge,
+    label,
+    last_per_step,
+    rates,
+    time_of,
+)
 from backshop.operators.keyed import per_key, stack
 from backshop.operators.runs import runs
 
@@ -38,9 +48,8 @@ def watched_values(samples: DataFrame) -> DataFrame:
 
 def learn_baselines(values: DataFrame) -> DataFrame:
     """Each series' `usual` level and `spread`, from quartiles, which the anomalies themselves barely move."""
-    stats = per_key(
-        values, SERIES, quartiles=F.percentile_approx("value", [0.25, 0.5, 0.75]), extent=F.max("value") - F.min("value")
-    )
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], 1_000)
+    stats = per_key(values, SERIES, quartiles=quartiles, extent=F.max("value") - F.min("value"))
     low, usual, high = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest(
         (high - low) / _NORMAL_IQR, F.abs(usual) * _MIN_SPREAD_OF_LEVEL, F.col("extent") * _MIN_SPREAD_OF_RANGE

@@ -4,12 +4,13 @@ Steps are numbered from the epoch. Samples are first reduced to one row per seri
 windows then run over one hour of one series, so neither a dense nor a long series makes a big task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from backshop.functions.logic import or_zero
 from backshop.functions.times import ceil_div, floor_div, micros
 
 SERIES = ["metric", "application", "instance", "labels"]
@@ -18,7 +19,8 @@ ONE_MINUTE, FIVE_MINUTES = timedelta(minutes=1), timedelta(minutes=5)
 LOOKBACK = FIVE_MINUTES
 
 _BLOCK_STEPS = 240
-_IN_BLOCK = ("metric", "application", "instance", "labels", "block")
+# The hash adds nothing to the key, but sorting by it first spares most comparisons of long names.
+_IN_BLOCK = ("block_hash", "block", *SERIES)
 
 
 def is_counter() -> Column:
@@ -76,36 +78,31 @@ def rates(samples: DataFrame, ranges: Sequence[timedelta]) -> DataFrame:
 
     A drop is a restart from zero and counts among `resets`. Nothing is extrapolated: the increase is
     divided by the time between the first and the last sample seen.
+
+    Each series gets running totals, so a range of any length is the difference of two of them: the
+    totals at its last sample, and those at the first sample after the step at which it begins.
     """
     reach = max(ranges) // STEP
-    points = F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("at"), "value")))
-    cells = samples.where(is_finite("value")).groupBy(*SERIES, step_of("ts").alias("cell")).agg(points.alias("points"))
+    on_grid = _fill_steps(_with_running_totals(_into_blocks(_counter_cells(samples), reach)), reach)
+    by_step = Window.partitionBy(*_IN_BLOCK).orderBy("step")
 
-    count, values = F.size("points"), F.col("points.value")
-    first, last = F.element_at("points", 1), F.element_at("points", -1)
-    neighbours = F.zip_with(F.slice(values, 1, count - 1), F.slice(values, 2, count - 1), _change)
-    no_change = _change(F.lit(0.0), F.lit(0.0))
-    inside = F.when(count == 1, no_change).otherwise(F.aggregate(neighbours, no_change, _add_changes))
-    cells = cells.select(*SERIES, "cell", count.alias("n"), first.alias("first"), last.alias("last"), inside.alias("inside"))
-
-    previous = F.lag("last.value").over(Window.partitionBy(*_IN_BLOCK).orderBy("cell"))
-    linked = _into_blocks(cells, reach).withColumn("previous", previous)
-    entering = _change(F.coalesce("previous", "first.value"), F.col("first.value"))
-    parts = {
-        "n": F.col("n"),
-        "first_at": F.col("first.at"),
-        "last_at": F.col("last.at"),
-        "gain": F.col("inside.gain"),
-        "resets": F.col("inside.resets"),
-        "entry_gain": entering["gain"],
-        "entry_resets": entering["resets"],
-    }
-    sampled = F.col("step") == F.col("cell")
-    on_grid = _fill_steps(linked, reach).select(
-        *_IN_BLOCK, "step", *(F.when(sampled, part).alias(name) for name, part in parts.items())
+    def over_range(length: timedelta) -> Column:
+        start = F.coalesce(F.lag("at_next", length // STEP).over(by_step), "at_first")
+        return F.struct(F.lit(int(length.total_seconds())).alias("range_seconds"), start.alias("start"))
+
+    ranged = _own_steps(on_grid.withColumn("ranges", F.array(*map(over_range, ranges))))
+    return (
+        ranged.select(*SERIES, "step", "at_last", F.inline("ranges"))
+        .selectExpr(
+            *SERIES,
+            "step",
+            "range_seconds",
+            "at_last.samples - start.samples AS samples",
+            "at_last.resets - start.resets AS resets",
+            "try_divide(at_last.gain - start.gain, (at_last.micros - start.micros) / 1e6) AS rate",
+        )
+        .where("samples >= 2")
     )
-    ranged = on_grid.select(*_IN_BLOCK, "step", F.array(*map(_over_range, ranges)).alias("ranges"))
-    return _own_steps(ranged).select(*SERIES, "step", F.inline("ranges")).where("samples >= 2")
 
 
 def distinct_label_values(samples: DataFrame) -> DataFrame:
@@ -127,44 +124,73 @@ def distinct_label_values(samples: DataFrame) -> DataFrame:
 
 
 def _into_blocks(cells: DataFrame, reach: int) -> DataFrame:
-    """Each cell once for every block that has a step which can see it."""
+    """Each cell once for every block that has a step which can see it, with the `next_cell` there."""
     cell = F.col("cell")
     blocks = F.sequence(floor_div(cell, _BLOCK_STEPS), floor_div(cell + (reach - 1), _BLOCK_STEPS))
-    return cells.withColumn("block", F.explode(blocks))
+    following = F.lead("cell").over(Window.partitionBy(*_IN_BLOCK).orderBy("cell"))
+    placed = cells.withColumn("block", F.explode(blocks)).withColumn("block_hash", F.xxhash64("block", *SERIES))
+    return placed.withColumn("next_cell", following)
 
 
 def _fill_steps(cells: DataFrame, reach: int) -> DataFrame:
     """Each cell once for every `step` from its own until the next cell, or the end of its reach."""
-    following = F.lead("cell").over(Window.partitionBy(*_IN_BLOCK).orderBy("cell"))
-    bounded = cells.withColumn("until", F.least(following, F.col("cell") + reach) - 1)
-    return bounded.withColumn("step", F.explode(F.sequence("cell", "until")))
+    until = F.least("next_cell", F.col("cell") + reach) - 1
+    return cells.withColumn("step", F.explode(F.sequence("cell", until)))
 
 
 def _own_steps(rows: DataFrame) -> DataFrame:
     return rows.where(floor_div(F.col("step"), _BLOCK_STEPS) == F.col("block"))
 
 
-def _change(before: Column, after: Column) -> Column:
-    dropped = after < before
-    return F.struct(F.when(dropped, after).otherwise(after - before).alias("gain"), dropped.cast("int").alias("resets"))
+def _gain(before: Column, after: Column) -> Column:
+    return F.when(after < before, after).otherwise(after - before)
+
 
+def _reset(before: Column, after: Column) -> Column:
+    return (after < before).cast("int")
 
-def _add_changes(one: Column, other: Column) -> Column:
-    return F.struct(*((one[name] + other[name]).alias(name) for name in ("gain", "resets")))
 
+def _counter_cells(samples: DataFrame) -> DataFrame:
+    """Per series and 15 seconds: the `first` and `last` of its distinct samples and what lies between them."""
+    points = F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("micros"), "value")))
+    cells = samples.where(is_finite("value")).groupBy(step_of("ts").alias("cell"), *SERIES).agg(points.alias("points"))
+    count, values = F.size("points"), F.col("points.value")
 
-def _over_range(length: timedelta) -> Column:
-    frame = Window.partitionBy(*_IN_BLOCK).orderBy("step").rangeBetween(1 - length // STEP, 0)
+    def summed(change: Callable[[Column, Column], Column], zero: Column) -> Column:
+        changes = F.zip_with(F.slice(values, 1, count - 1), F.slice(values, 2, count - 1), change)
+        return F.when(count == 1, zero).otherwise(F.aggregate(changes, zero, lambda total, item: total + item))
+
+    return cells.select(
+        *SERIES,
+        "cell",
+        F.element_at("points", 1).alias("first"),
+        F.element_at("points", -1).alias("last"),
+        count.alias("samples"),
+        summed(_reset, F.lit(0)).alias("resets"),
+        summed(_gain, F.lit(0.0)).alias("gain"),
+    )
 
-    def within(name: str) -> Column:
-        # The way into the range's first cell starts outside the range.
-        entries = F.sum(f"entry_{name}").over(frame) - F.first(f"entry_{name}", ignorenulls=True).over(frame)
-        return F.sum(name).over(frame) + entries
 
-    seconds = (F.max("last_at").over(frame) - F.min("first_at").over(frame)) / 1e6
-    return F.struct(
-        F.lit(int(length.total_seconds())).alias("range_seconds"),
-        F.sum("n").over(frame).alias("samples"),
-        within("resets").alias("resets"),
-        F.try_divide(within("gain"), seconds).alias("rate"),
+def _with_running_totals(cells: DataFrame) -> DataFrame:
+    """Each cell with the block's totals `at_first` sample, `at_last` of its own, and `at_next` after that."""
+    by_cell = Window.partitionBy(*_IN_BLOCK).orderBy("cell")
+    earlier = by_cell.rowsBetween(Window.unboundedPreceding, -1)
+    last, following = F.col("last.value"), F.col("next.value")
+    onward = {
+        "samples": F.col("samples"),
+        "resets": F.col("resets") + _reset(last, following),
+        "gain": F.col("gain") + _gain(last, following),
+    }
+    before = {name: or_zero(F.sum(amount).over(earlier)) for name, amount in onward.items()}
+
+    def totals(instant: Column, total: Callable[[str], Column]) -> Column:
+        return F.struct(instant.alias("micros"), *(total(name).alias(name) for name in onward))
+
+    return cells.withColumn("next", F.lead("first").over(by_cell)).select(
+        *_IN_BLOCK,
+        "cell",
+        "next_cell",
+        totals(F.first("first.micros").over(by_cell), lambda name: F.lit(0)).alias("at_first"),
+        totals(F.col("last.micros"), lambda name: before[name] + F.col(name)).alias("at_last"),
+        totals(F.col("next.micros"), lambda name: before[name] + onward[name]).alias("at_next"),
     )

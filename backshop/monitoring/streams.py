@@ -76,7 +76,7 @@ def log_ingest_stream(
     output = Output(spark, output_dir)
 
     def handle(lines: DataFrame, commit: Commit) -> None:
-        new = output.not_yet_in("lines", lines, "day", "digest").distinct()
+        new = logs.not_stored(lines, output.read("lines")) if "lines" in output.tables else lines.distinct()
         parsed = logs.with_json_fields(new).withColumn("trace_id", logs.trace_id())
         commit.append("lines", parsed, partition_by=["day", "application"], sort_by=["trace_id"])
 

@@ -72,6 +72,12 @@ def render(notices: DataFrame, *kept: str, verify_url: str = VERIFY_URL) -> Data
     )
 
 
+def render_for_users(users: DataFrame, kind: str) -> DataFrame:
+    """An outbox with one mail of a type about the account itself, to each user's `email`."""
+    notices = {"reference_id": F.col("user_id"), "type": F.lit(kind), "recipient_email": F.col("email")}
+    return render(users.withColumns(notices), "recipient_email")
+
+
 def _fill(template: str, **columns: str) -> Column:
     """The template with each {field} replaced by the column of that name, or the one given for it."""
     pieces = []

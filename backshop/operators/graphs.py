@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
-from backshop.operators.keyed import distinct_keys, per_key, stack
-from backshop.plans.lineage import materialize
-from backshop.plans.session import min_slice_rows
+from backshop.operators.keyed import first_per_key, per_key, stack
+from backshop.plans.lineage import scratch_table
+from backshop.plans.session import task_rows
 
 
 def find_roots(links: DataFrame, order: str) -> DataFrame:
@@ -22,7 +22,7 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
     partition. Pointer doubling then needs at most log2(partitions) joins.
     """
     types = dict(links.dtypes)
-    paths = materialize(
+    paths = scratch_table(
         links.repartitionByRange(order)
         .select("node", "parent")
         .mapInArrow(_shorten_paths, f"node {types['node']}, root {types['parent']}, depth bigint")
@@ -31,7 +31,7 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
         onward = paths.toDF("root", "next_root", "further")
         if paths.join(onward, "root", "left_semi").isEmpty():
             return paths
-        paths = materialize(
+        paths = scratch_table(
             paths.join(onward, "root", "left").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
@@ -43,17 +43,18 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two-column edges, each `node` with `root`, the lowest node it is connected to.
 
-    Roots themselves get no row. A pass hooks every node to its lowest lower neighbour and shrinks
-    the resulting trees to their roots; two passes at least halve the nodes that still have edges.
+    Roots themselves get no row. A pass hooks every node to the lowest node that any one partition's
+    edges connect it to, and shrinks the resulting trees to their roots. Every node with a lower
+    neighbour is merged away, so the number of passes is logarithmic.
     """
-    edges = materialize(_from_higher_end(edges.toDF("one", "other")))
-    labels = None
+    kind = edges.dtypes[0][1]
+    edges, labels = edges.toDF("one", "other"), None
     while True:
-        hooks = edges.groupBy("node").agg(F.min("parent").alias("parent"))
-        roots = find_roots(hooks, order="node").select("node", "root")
-        labels = roots if labels is None else materialize(stack(_relabel(labels, "root", roots), roots))
-        shrunk = _relabel(_relabel(edges.toDF("one", "other"), "one", roots), "other", roots)
-        edges = materialize(_from_higher_end(shrunk))
+        hooks = edges.mapInArrow(_hook_to_lowest, f"node {kind}, parent {kind}")
+        roots = find_roots(hooks.groupBy("node").agg(F.min("parent").alias("parent")), order="node").drop("depth")
+        labels = roots if labels is None else scratch_table(stack(_relabel(labels, "root", roots), roots))
+        shrunk = _relabel(_relabel(edges, "one", roots), "other", roots).where("one != other")
+        edges = scratch_table(shrunk.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
         if edges.isEmpty():
             return labels
 
@@ -63,21 +64,22 @@ def first_come_matching(claims: DataFrame, left: str, right: str) -> DataFrame:
 
     A pass grants every claim that is the earliest for both of its values, which settles nearly all
     real data at once. So that a long chain of conflicts cannot cost one pass per link, each pass
-    then walks the earliest of the remaining claims in a single task, as many as fit in one slice.
+    then walks the earliest of the remaining claims, as many as one task may have.
     """
-    open_claims = materialize(claims.groupBy(left, right).agg(F.min("seq").alias("seq")))
-    granted = []
+    granted, limit = [], task_rows(claims.sparkSession)
+
+    def grant(chosen: DataFrame, among: DataFrame) -> DataFrame:
+        granted.append(scratch_table(chosen))
+        return scratch_table(among.join(granted[-1], left, "left_anti").join(granted[-1], right, "left_anti"))
+
+    pending = claims.groupBy(left, right).agg(F.min("seq").alias("seq"))
     while True:
-        for choose in (_earliest_on_both_sides, _walk_earliest_slice):
-            chosen = materialize(choose(open_claims, left, right))
-            granted.append(chosen)
-            open_claims = materialize(
-                open_claims.join(chosen.select(left), left, "left_anti").join(
-                    chosen.select(right), right, "left_anti"
-                )
-            )
-            if open_claims.isEmpty():
-                return stack(*granted)
+        pending = grant(_earliest_on_both_sides(pending, left, right), pending)
+        count = pending.count()
+        if count <= limit:
+            return stack(*granted, _walk(pending, left, right)) if count else stack(*granted)
+        last_seq = pending.agg(F.percentile_approx("seq", limit / count, 10 * count // limit)).first()[0]
+        pending = grant(_walk(pending.where(F.col("seq") <= last_seq), left, right), pending)
 
 
 def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +97,22 @@ def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from pa.table(paths).to_batches()
 
 
-def _from_higher_end(edges: DataFrame) -> DataFrame:
-    oriented = edges.where(F.col("one") != F.col("other")).select(
-        F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")
-    )
-    return distinct_keys(oriented, "node", "parent")
+def _hook_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of a partition to the lowest node that the partition's edges connect it to."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes = pa.chunked_array(edges["one"].chunks + edges["other"].chunks).unique().sort()
+    ends = np.stack([pc.index_in(column, value_set=nodes).to_numpy() for column in edges.columns])
+    lowest = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    hooks = pa.table({"node": nodes, "parent": nodes.take(lowest)})
+    yield from hooks.filter(lowest != np.arange(len(nodes))).to_batches()
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -108,13 +121,13 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _earliest_on_both_sides(claims: DataFrame, left: str, right: str) -> DataFrame:
-    by_left = per_key(claims, [left], seq=F.min("seq")).select("seq")
-    by_right = per_key(claims, [right], seq=F.min("seq")).select("seq")
-    return claims.join(by_left, "seq", "left_semi").join(by_right, "seq", "left_semi")
+    return first_per_key(claims, [left]).join(per_key(claims, [right], seq=F.min("seq")), "seq", "left_semi")
+
 
+def _walk(claims: DataFrame, left: str, right: str) -> DataFrame:
+    """Grant a bounded number of claims one by one."""
 
-def _walk_earliest_slice(claims: DataFrame, left: str, right: str) -> DataFrame:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken_left, taken_right = set(), set()
         for batch in batches:
             free = []
@@ -125,7 +138,4 @@ def _walk_earliest_slice(claims: DataFrame, left: str, right: str) -> DataFrame:
                     taken_right.add(other)
             yield batch.filter(free)
 
-    share = min(1.0, min_slice_rows(claims.sparkSession) / claims.count())
-    last_seq = claims.agg(F.percentile_approx("seq", share, max(10_000, int(2 / share)))).first()[0]
-    earliest = claims.where(F.col("seq") <= last_seq).repartition(1).sortWithinPartitions("seq")
-    return earliest.mapInArrow(walk, claims.schema)
+    return claims.repartition(1).sortWithinPartitions("seq").mapInArrow(keep_free, claims.schema)

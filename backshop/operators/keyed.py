@@ -11,16 +11,16 @@ def per_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataF
     """Aggregate by key, for a result that is joined back to rows with hot keys.
 
     Adaptive execution splits a skewed join only if both sides are shuffled for it. A plain
-    `groupBy(keys)` would hand the join its partitioning and so pin each key to a single task;
-    grouping by the keys as one struct does not.
+    `groupBy(keys)` would hand the join its partitioning and so pin each key to a single task.
+    Grouping by the keys' hash as well prevents that, and lets a sorting aggregate compare numbers.
     """
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(F.struct(*keys).alias("_key")).agg(*named).select("_key.*", *aggregates)
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*named).drop("_hash")
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The distinct keys, fit to be joined with hot rows in the same way as `per_key`."""
-    return rows.select(F.struct(*keys).alias("_key")).distinct().select("_key.*")
+    return rows.select(F.xxhash64(*keys).alias("_hash"), *keys).distinct().drop("_hash")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "seq") -> DataFrame:

@@ -57,7 +57,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **column
     Ordinary keys use a plain window. A hot key gets one window per slice, plus what the earlier
     slices carry over, which is worked out from one summary row per slice.
     """
-    ordinary, hot = split_hot_keys(rows, keys, order)
+    ordinary, hot, slices = split_hot_keys(rows, keys, order)
     result = ordinary.withColumns(
         {name: spec.combine(F.lit(None), _within(spec, keys, order)) for name, spec in columns.items()}
     )
@@ -71,12 +71,11 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **column
     earlier = Window.partitionBy("_key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = [spec.accumulate(F.col(name)).over(earlier).alias(name) for name, spec in columns.items()]
     carry = summaries.select("_key", SLICE, F.struct(*carried).alias("_carry"))
-    sliced = hot.join(F.broadcast(carry), ["_key", SLICE]).withColumns(
-        {
-            name: spec.combine(F.col("_carry")[name], _within(spec, [*keys, SLICE], order))
-            for name, spec in columns.items()
-        }
-    )
+    combined = {
+        name: spec.combine(F.col("_carry")[name], _within(spec, [*keys, SLICE], order))
+        for name, spec in columns.items()
+    }
+    sliced = hot.repartitionById(slices, SLICE).join(F.broadcast(carry), ["_key", SLICE]).withColumns(combined)
     return result.unionByName(sliced.drop("_key", "_carry", SLICE))
 
 

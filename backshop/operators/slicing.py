@@ -8,52 +8,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.plans.lineage import materialize
-from backshop.plans.session import min_slice_rows, shuffle_partitions
+from backshop.plans.session import shuffle_partitions, task_rows
 
 SLICE = "_slice"
 
 # Rows sampled from a key that is just hot, which measures its size to about 3 percent.
-_SAMPLE_PER_SLICE = 1_000
+_SAMPLE_PER_HOT_KEY = 1_000
+# The number of slices for a key that is just hot.
+_MIN_SLICES = 2
 
 
 class Split(NamedTuple):
-    """Rows of ordinary keys, and those of hot keys with their `SLICE` (None if no key is hot)."""
+    """Rows of ordinary keys, and rows of hot keys with a `SLICE` below `slices` (None if there are none)."""
 
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    slices: int = 0
 
 
-def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
-) -> Split:
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], patience: int = 1) -> Split:
     """Separate the keys that are too big for one task and number their slices along `order`.
 
-    A key is hot if it has more than `slice_rows` rows and more than half of an average shuffle
-    partition. So there are at most about twice as many hot keys, and slices, as shuffle
-    partitions, whatever the size of the data. Slice numbers rise with `order` but may skip values.
+    A key is hot if it has more rows than an average shuffle partition, and more than `patience`
+    times the rows that any task may have. So whatever the size of the data, there are no more hot
+    keys than shuffle partitions, and no more than twice as many slices.
 
     `rows` is read several times; materialize it first if it is costly to compute.
     """
     spark = rows.sparkSession
     total = rows.count()
-    limit = max(slice_rows or min_slice_rows(spark), total // (2 * shuffle_partitions(spark)))
+    limit = max(patience * task_rows(spark), total // shuffle_partitions(spark))
     if total <= limit:
-        return Split(rows, None)
+        return Split(rows)
 
     keyed = rows.withColumn("_key", F.struct(*keys))
-    fraction = min(1.0, _SAMPLE_PER_SLICE / limit)
+    fraction = min(1.0, _SAMPLE_PER_HOT_KEY / limit)
     sizes = keyed.select("_key").sample(fraction, seed=0).groupBy("_key").count()
     hot_keys = materialize(sizes.where(F.col("count") > limit * fraction))
     sampled = hot_keys.agg(F.sum("count")).first()[0]
     if sampled is None:
-        return Split(rows, None)
+        return Split(rows)
 
+    slices = math.ceil(_MIN_SLICES * sampled / fraction / limit)
     hot_keys = F.broadcast(hot_keys.select("_key"))
-    hot = (
-        keyed.join(hot_keys, "_key", "left_semi")
-        .drop("_key")
-        .repartitionByRange(math.ceil(sampled / fraction / limit), *keys, *order)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
+    hot, ordinary = (keyed.join(hot_keys, "_key", how).drop("_key") for how in ("left_semi", "left_anti"))
     # Range bounds come from a sample, so the slices are stored to make every reader see the same.
-    return Split(keyed.join(hot_keys, "_key", "left_anti").drop("_key"), materialize(hot))
+    hot = materialize(hot.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    return Split(ordinary, hot, slices)

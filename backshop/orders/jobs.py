@@ -31,9 +31,9 @@ from backshop.sources.topics import (
     ORDER_STATUS_CHANGED,
     USER_CREATED,
     complete,
-    decode,
     encode,
     incomplete,
+    publish_once,
 )
 
 
@@ -147,17 +147,13 @@ def publish_order_events(spark: SparkSession, input_dir: str, output_dir: str |
 
     Returns the records of both topics as they read back.
     """
-    orders, output = Inputs(spark, input_dir).table("shop_orders"), Output(spark, output_dir)
+    orders = Inputs(spark, input_dir).table("shop_orders")
     announced = orders.where(F.col("status").isin(*ANNOUNCED_STATUSES))
     due = {
         ORDER_CREATED: encode(orders, ORDER_CREATED, "created_at"),
         ORDER_STATUS_CHANGED: encode(announced, ORDER_STATUS_CHANGED, "updated_at"),
     }
-    with output.commit() as commit:
-        for topic, records in due.items():
-            commit.append(topic, output.not_yet_in(topic, records, "key", "value"))
-    published = decode(stack(*(output.read(topic).withColumn("topic", F.lit(topic)) for topic in due)))
-    return published.selectExpr(
+    return publish_once(Output(spark, output_dir), due).selectExpr(
         "topic", "key AS record_key", "user_id", "product_id", "quantity", "status", "unix_millis(ts) AS event_millis"
     )
 

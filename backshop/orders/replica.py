@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backshop.operators.keyed import first_per_key, per_key, stack
 from backshop.operators.running import latest, running
-from backshop.orders.status import ORDER_STATUSES
+from backshop.orders.status import ORDER_CONTENT, ORDER_STATUSES
 from backshop.sources.topics import ORDER_CREATED, ORDER_STATUS_CHANGED, record_flaw
 
 
@@ -23,7 +23,7 @@ def changed_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
     """
     is_change = F.col("topic") == ORDER_STATUS_CHANGED
     status = F.when(is_change, F.col("status")).otherwise("NEW").alias("status")
-    rows = records.select("seq", "order_id", "user_id", "product_id", "quantity", status, F.col("ts").alias("created_at"))
+    rows = records.select("seq", *ORDER_CONTENT, status, F.col("ts").alias("created_at"))
     inserted = (
         first_per_key(rows, ["order_id"])
         .join(orders, "order_id", "left_anti")
@@ -46,10 +46,7 @@ def changed_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumn("changes", F.expr("coalesce(steps - int(first_status = status), 0)"))
         .where("is_new OR changes > 0")
         .selectExpr(
-            "order_id",
-            "user_id",
-            "product_id",
-            "quantity",
+            *ORDER_CONTENT,
             "coalesce(last.status, status) AS status",
             "version + changes AS version",
             "created_at",

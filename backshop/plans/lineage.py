@@ -1,4 +1,4 @@
-"""Cutting lineage with tables in the cluster's shared folder, which outlive any executor."""
+"""Cutting lineage in the cluster's shared folder, so that the result outlives any executor."""
 
 import tempfile
 from uuid import uuid4
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="backshop-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="backshop-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -23,14 +25,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/backshop-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, into a scratch table, and return that table.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows that several steps will read just once, into a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
-    Unlike a checkpoint, Parquet gives later steps column pruning and a true size, where size
-    estimates would multiply from one pass of a loop to the next. `spark` is the session to read
-    the table in, by default the rows' own.
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table.
+
+    It costs more to write, but the optimizer then knows its true size. That matters for the small
+    side of a join, and in loops, where size estimates would multiply from one pass to the next.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

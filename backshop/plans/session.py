@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 # A key with at most this many rows is never worth splitting over several tasks.
-SLICE_ROWS = "spark.backshop.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+TASK_ROWS = "spark.backshop.taskRows"
+DEFAULT_TASK_ROWS = 100_000
 
 # Applied to any session that runs a job, unless the session sets them itself.
 RUNTIME_DEFAULTS = {
@@ -16,6 +16,7 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch compiles more than the default 100 classes, and the next one needs the same.
@@ -36,9 +37,9 @@ def apply_defaults(spark: SparkSession, defaults: dict[str, str] = RUNTIME_DEFAU
             spark.conf.set(name, value)
 
 
-def min_slice_rows(spark: SparkSession) -> int:
+def task_rows(spark: SparkSession) -> int:
     """The number of rows that one task may always be trusted with."""
-    return int(spark.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

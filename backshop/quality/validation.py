@@ -86,8 +86,8 @@ ARGUMENTS = {
 }
 
 
-def findings(*ops: str) -> Column:
-    """A call's bad arguments as a list of (field, rule, message), checking the given ops or all."""
+def findings() -> Column:
+    """A call's bad arguments as a list of (field, rule, message)."""
 
     def finding(argument: Text | Number) -> Column:
         return first_match(
@@ -95,7 +95,7 @@ def findings(*ops: str) -> Column:
             for broken, rule, text in argument.checks()
         )
 
-    by_op = first_match((F.col("op") == op, F.array(*map(finding, ARGUMENTS[op]))) for op in ops or ARGUMENTS)
+    by_op = first_match((F.col("op") == op, F.array(*map(finding, ARGUMENTS[op]))) for op in ARGUMENTS)
     return F.array_compact(by_op.otherwise(F.array()))
 
 

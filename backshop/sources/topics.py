@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import all_of, any_of, first_match, present
+from backshop.operators.keyed import stack
+from backshop.sources.outputs import Output
 
 ORDER_CREATED = "order.created"
 ORDER_STATUS_CHANGED = "order.status-changed"
@@ -100,3 +102,11 @@ def decode(records: DataFrame) -> DataFrame:
         F.timestamp_micros(F.try_multiply(millis, F.lit(1_000))).alias("ts"),
         *(value[name].alias(name) for name in fields),
     )
+
+
+def publish_once(output: Output, records: dict[str, DataFrame]) -> DataFrame:
+    """Append to each topic the encoded records that it lacks, and return the whole topics decoded."""
+    with output.commit() as commit:
+        for topic, due in records.items():
+            commit.append(topic, output.not_yet_in(topic, due, "key", "value"))
+    return decode(stack(*(output.read(topic).withColumn("topic", F.lit(topic)) for topic in records)))

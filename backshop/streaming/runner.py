@@ -60,7 +60,7 @@ def run_stream(
         if output.position.get("query_id", query_id) != query_id:
             raise ValueError(f"{output.path} was written under another checkpoint")
         # Even a replayed batch is computed, because stateful operators upstream must see it.
-        batch = materialize(rows, spark)
+        batch = materialize(rows)
         if batch_id > output.position.get("batch_id", -1):
             with output.commit() as commit:
                 commit.position.update(query_id=query_id, batch_id=batch_id)

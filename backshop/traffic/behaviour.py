@@ -11,7 +11,7 @@ from backshop.functions.times import micros, utc_day
 from backshop.operators.graphs import connected_components
 from backshop.operators.keyed import per_key
 from backshop.operators.runs import runs
-from backshop.plans.lineage import materialize
+from backshop.plans.lineage import materialize, scratch_table
 from backshop.traffic.callers import caller_key
 from backshop.traffic.routing import API_ROOT, api_area
 
@@ -55,7 +55,8 @@ def link_users(log: DataFrame, max_users_per_address: int = MAX_USERS_PER_ADDRES
     uses = materialize(log.where(~is_blank("user_id") & ~is_blank("ip")).select("user_id", "ip").distinct())
     addresses = per_key(uses, ["ip"], users=F.count("*"), lowest=F.min("user_id"))
     links = uses.join(addresses.where(F.col("users").between(2, max_users_per_address)), "ip")
-    members = connected_components(links.select("user_id", "lowest")).selectExpr("node AS user_id", "root AS group_id")
+    edges = scratch_table(links.where("user_id != lowest").select("user_id", "lowest").distinct())
+    members = connected_components(edges).selectExpr("node AS user_id", "root AS group_id")
     return (
         uses.select("user_id")
         .distinct()

@@ -95,7 +95,8 @@ def decide_at_gateway(log: DataFrame, limit: Limit, issuer: str) -> DataFrame:
     route = F.col("route")
     unauthorized = route["needs_token"] & (F.col("verdict") != "VALID")
     decision = F.when(route["route"].isNull(), "NOT_FOUND").when(unauthorized, "UNAUTHORIZED").otherwise("PASSED")
-    bucket_key = F.when(route["needs_token"], F.concat(F.lit("user:"), "subject")).when(route["rate_limited"], caller_key())
+    by_token = F.concat(F.lit("user:"), "subject")
+    bucket_key = F.when(route["needs_token"], by_token).when(route["rate_limited"], caller_key())
     routed = log.withColumn("route", route_of_request())
     checked = with_claims(routed.withColumn("claims_json", F.when(route["needs_token"], F.col("claims_json"))), issuer)
     screened = checked.select("request_id", "ts", decision.alias("decision"), bucket_key.alias("bucket_key"))
@@ -117,8 +118,6 @@ def _throttle(requests: DataFrame, order: Sequence[str], limit: Limit, spent: Da
         .mapInArrow(limit.short_seconds, "bucket_key string, second bigint, tokens bigint")
     )
     left = F.coalesce("tokens", F.lit(limit.burst)) - F.col("ahead") - 1
-    return (
-        running(requests, moment, order, ahead=rank_from_zero())
-        .join(short, moment, "left")
-        .select(*requests.columns, (left >= 0).alias("allowed"), F.greatest(left, F.lit(0)).cast("int").alias("tokens_left"))
-    )
+    verdict = {"allowed": left >= 0, "tokens_left": F.greatest(left, F.lit(0)).cast("int")}
+    queued = running(requests, moment, order, ahead=rank_from_zero()).join(short, moment, "left")
+    return queued.withColumns(verdict).drop("ahead", "tokens")

@@ -123,9 +123,18 @@ class AwkwardShop:
 
     def accounts(self):
         for number in range(25):
-            verification = {"token": f"t{number}", "expires_at": self.time(60), "confirmed_at": self.pick(None, None, START)}
+            verification = {
+                "token": f"t{number}",
+                "expires_at": self.time(60),
+                "confirmed_at": self.pick(None, None, START),
+            }
             tokens = [
-                {"token_hash": digest(f"s{n}"), "expires_at": self.time(90), "revoked": self.chance(0.2), "created_at": START}
+                {
+                    "token_hash": digest(f"s{n}"),
+                    "expires_at": self.time(90),
+                    "revoked": self.chance(0.2),
+                    "created_at": START,
+                }
                 for n in range(number, 40, 25)
             ]
             yield self.audit() | {
@@ -251,7 +260,10 @@ class AwkwardShop:
                 "trace_id": self.key("trace_", 40),
                 "duration_ms": self.pick(3, 20, 75, 150, 150) if request_id % 30 else request_id,
             }
-            row = {"method": self.pick("GET", "GET", "POST", "POST", "PUT", "DELETE", "PATCH", "get"), "path": self.pick(*PATHS)}
+            row = {
+                "method": self.pick("GET", "GET", "POST", "POST", "PUT", "DELETE", "PATCH", "get"),
+                "path": self.pick(*PATHS),
+            }
             row |= {"request_id": request_id, "ts": ts} | self.with_nulls(fields)
             if in_burst and self.chance(0.85):
                 row |= {"method": "GET", "path": "/api/v1/products", "user_id": None, "ip": "10.9.9.9"}
@@ -260,7 +272,11 @@ class AwkwardShop:
     def log_lines(self):
         rows = []
         for number in range(250):
-            entry = {"logger": "shop", "traceId": self.key("trace_", 40), "message": self.pick("saved", "запись\n", 7, None)}
+            entry = {
+                "logger": "shop",
+                "traceId": self.key("trace_", 40),
+                "message": self.pick("saved", "запись\n", 7, None),
+            }
             text = json.dumps(entry, separators=self.pick(*[(",", ":")] * 5, (", ", ": ")))
             row = {
                 "ts": self.time(number // 10),

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from backshop.plans.session import SLICE_ROWS, build_session
+from backshop.plans.session import TASK_ROWS, build_session
 from tests.awkward import AwkwardShop
 from tests.support import add_rows
 
@@ -27,7 +27,7 @@ def spark():
 def tight(spark):
     """A session in which a few rows already make a key hot, and whose clocks change during the test data."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS, "5")
+    session.conf.set(TASK_ROWS, "3")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
@@ -40,7 +40,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def awkward_tables():
-    return AwkwardShop(seed=int(os.environ.get("TEST_SEED", "1"))).tables()
+    return AwkwardShop(seed=int(os.environ.get("TEST_SEED", "2"))).tables()
 
 
 @pytest.fixture(scope="session")

@@ -123,3 +123,11 @@ def cancel_reservations(tables):
         outcome, _, reserved = books.apply(call.op, call)
         released = "RELEASED_AFTER_CONFIRM" if call.order_id in confirmed else "RELEASED"
         yield call.seq, call.order_id, outcome.replace("OK", released), reserved
+
+
+def release_leaked_stock(tables):
+    books, alive = Books(tables), {row.order_id for row in tables.shop_orders if row.status != "CANCELLED"}
+    for row in sorted(tables.reservations, key=lambda row: (row.created_at, row.order_id)):
+        if row.status == "RESERVED" and row.order_id not in alive:
+            outcome, _, reserved = books.apply("cancel_reservation", row)
+            yield row.order_id, row.product_id, row.quantity, outcome, reserved

@@ -51,7 +51,9 @@ def check_latency(rows, tables):
         ordered = sorted(durations[area, day])
         assert (count, slow) == (len(ordered), sum(duration > 150 for duration in ordered))
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
-            assert estimate in [d for place, d in enumerate(ordered, 1) if abs(place - share * count) <= 0.005 * count + 1]
+            assert estimate in [
+                d for place, d in enumerate(ordered, 1) if abs(place - share * count) <= 0.005 * count + 1
+            ]
 
 
 def check_risk(rows, tables):
@@ -79,7 +81,9 @@ def check_forecast(rows, tables):
         demand[order.product_id, order.created_at.date()] += max(0, order.quantity)
         history[order.product_id] += max(0, order.quantity) * (order.created_at < FORECAST_START)
     days = [start + timedelta(days=offset) for offset in range(14)]
-    assert_same_rows([row[:3] for row in rows], [(key, day, units) for key, units in (+history).items() for day in days])
+    assert_same_rows(
+        [row[:3] for row in rows], [(key, day, units) for key, units in (+history).items() for day in days]
+    )
     assert all(0 <= row[3] < math.inf for row in rows)
     errors = Counter()
     for key, day, _, units in rows:
@@ -111,13 +115,18 @@ def check_recommendations(rows, tables):
 
 
 def check_categories(rows, tables):
-    labels = {p.product_id: None if blank(p.category) else p.category.strip(WHITE_SPACE).lower() for p in tables.products}
+    labels = {
+        p.product_id: None if blank(p.category) else p.category.strip(WHITE_SPACE).lower() for p in tables.products
+    }
     training = {key: label for key, label in labels.items() if label and key[-1] not in "0123"}
     assert_same_rows([row[:2] for row in rows], [item for item in labels.items() if item[0] not in training])
     counts = Counter(training.values())
     assert all(row[2] in counts for row in rows)
     commonest, held_out = min(counts, key=lambda label: (-counts[label], label)), [row for row in rows if row[1]]
-    accuracy = {"model": fmean(r[1] == r[2] for r in held_out), "commonest label": fmean(r[1] == commonest for r in held_out)}
+    accuracy = {
+        "model": fmean(r[1] == r[2] for r in held_out),
+        "commonest label": fmean(r[1] == commonest for r in held_out),
+    }
     return {"accuracy": accuracy}
 
 
@@ -159,13 +168,17 @@ def test_models_beat_their_baselines_and_report_it_truly(job, spark, data_dir, t
 
 
 @pytest.mark.parametrize("job", MODELS)
-def test_held_out_data_cannot_change_a_prediction(job, spark, awkward_tables, awkward_dir, tmp_path_factory, side_by_side):
+def test_held_out_data_cannot_change_a_prediction(
+    job, spark, awkward_tables, awkward_dir, tmp_path_factory, side_by_side
+):
     def run(job):
         orders, products = awkward_tables["shop_orders"], awkward_tables["products"]
         if job is category_suggestion:
             products = [row | {"category": "leak"} if row["product_id"][-1] in "0123" else row for row in products]
         else:
-            cut, change = (FORECAST_START, {"quantity": 50}) if job is demand_forecast else (CUT, {"status": "CANCELLED"})
+            cut, change = (FORECAST_START, {"quantity": 50}) if job is demand_forecast else (
+                CUT, {"status": "CANCELLED"}
+            )
             orders = [row | change if row["created_at"] >= cut else row for row in orders]
         altered = add_rows(tmp_path_factory.mktemp(job.__name__), shop_orders=orders, products=products)
         return [sorted(rows_of(job(spark, folder).drop("label"))) for folder in (awkward_dir, altered)]

@@ -36,12 +36,16 @@ def test_html_is_escaped_once(spark):
 def test_only_one_whole_json_object_is_accepted(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"b": {"c": [1, {}]}}', '{"_error": "x"}']
     bad = [None, "", "null", '""', "[{}]", "{} x", "{},{}", "{}]}", '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    assert applied(spark, json_object("text", "a").isNotNull(), good + bad) == {text: text in good for text in good + bad}
+    assert applied(spark, json_object("text", "a").isNotNull(), good + bad) == {
+        text: text in good for text in good + bad
+    }
 
 
 def test_json_values_are_not_coerced(spark):
     value = json_object("text", "a")["a"]
-    typed = F.to_json(F.struct(json_string(value).alias("s"), json_integer(value).alias("i"), json_strings(value).alias("l")))
+    typed = F.to_json(
+        F.struct(json_string(value).alias("s"), json_integer(value).alias("i"), json_strings(value).alias("l"))
+    )
     cases = {
         '{"a": "7"}': '{"s":"7"}',
         '{"a": 7}': '{"i":7}',

@@ -7,7 +7,7 @@ import pytest
 
 from backshop.inventory import ledger
 from backshop.inventory.jobs import inventory_ledger, reserve_stock
-from backshop.plans.session import SLICE_ROWS
+from backshop.plans.session import TASK_ROWS
 from backshop.sources.outputs import Output
 from tests.replay import inventory as replay
 from tests.support import Tables, add_rows, assert_same_rows, check_result, rows_of
@@ -83,7 +83,7 @@ def test_closing_tables_match_a_sequential_pass_and_a_rerun_changes_nothing(tigh
 @pytest.mark.parametrize("stock", [10**6, 5_000], ids=["stays in stock", "sells out"])
 def test_a_hot_product_settles_in_far_fewer_passes_than_it_has_slices(spark, tmp_path, monkeypatch, stock):
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS, "10")
+    session.conf.set(TASK_ROWS, "10")
     session.conf.set("spark.sql.shuffle.partitions", "25")
     rng = random.Random(0)
     orders = [("order.created", "hot", f"o{number}", rng.choice([1, 2, 3, 9])) for number in range(3_000)]

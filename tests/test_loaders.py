@@ -37,7 +37,14 @@ def test_uploads_are_screened_and_a_rerun_stores_nothing_twice(spark, tmp_path):
     assert_same_rows(
         rows_of(result),
         [
-            (name, "image", kind, len(content), outcome, hashlib.sha256(content).hexdigest() if outcome == "STORED" else None)
+            (
+                name,
+                "image",
+                kind,
+                len(content),
+                outcome,
+                hashlib.sha256(content).hexdigest() if outcome == "STORED" else None,
+            )
             for name, (content, kind, outcome) in uploads.items()
         ],
     )
@@ -67,7 +74,13 @@ def test_a_second_export_replaces_its_days_and_leaves_the_others(tight, tmp_path
         return f'o,"{user}",p,{quantity},{status},2025-01-0{day}T00:00:00.000000Z,2025-02-01T00:00:00.00000{day}Z'
 
     header = "order_id,user_id,product_id,quantity,status,created_at,updated_at"
-    first = [line(1, 2, user='two\nlines, ""quoted""'), line(1, 3, user=""), line(1, user="u" * 37), line(2), line(2, 0)]
+    first = [
+        line(1, 2, user='two\nlines, ""quoted""'),
+        line(1, 3, user=""),
+        line(1, user="u" * 37),
+        line(2),
+        line(2, 0),
+    ]
     load_order_table(tight, write_lines(tmp_path / "first", header, *first), tmp_path / "out")
     second = [line(2, 7), line(3, status="NEW "), line(3, "many"), "just,two"]
     result = load_order_table(tight, write_lines(tmp_path / "second", header, *second), tmp_path / "out")

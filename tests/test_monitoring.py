@@ -74,7 +74,9 @@ def test_only_lasting_departures_that_trip_no_alert_are_anomalies(spark, tmp_pat
     found = metric_anomalies(spark, add_rows(tmp_path, metric_samples=samples))
     stalled, creeping = sorted(rows_of(found, "metric", "labels", "direction", "started_at", "ended_at"))
     assert creeping == (CONSUMER_LAG, 'topic="creeping"', "ABOVE", at(50), at(59))
-    assert stalled[:3] == ("calls_total", "", "BELOW") and at(100) <= stalled[3] < at(104) < at(119) <= stalled[4] < at(124)
+    assert stalled[:3] == ("calls_total", "", "BELOW") and at(100) <= stalled[3] < at(104) < at(119) <= stalled[4] < at(
+        124
+    )
 
 
 def test_lines_and_mails_can_be_selected_by_key(spark, awkward_dir):
@@ -88,4 +90,6 @@ def test_lines_and_mails_can_be_selected_by_key(spark, awkward_dir):
     keys = frame(spark, [(mail.reference_id, mail.type)] * 2, "reference_id string, type string")
     assert rows_of(sent_about(log, keys), *log.columns) == [tuple(vars(mail).values())]
     recipients = frame(spark, [(mail.recipient_email,)] * 2, "recipient_email string")
-    assert sent_to(log, recipients).count() == sum(row.recipient_email == mail.recipient_email for row in tables.notifications)
+    assert sent_to(log, recipients).count() == sum(
+        row.recipient_email == mail.recipient_email for row in tables.notifications
+    )

@@ -10,7 +10,7 @@ from backshop.operators.graphs import connected_components, find_roots, first_co
 from backshop.operators.running import highest, latest, rank_from_zero, running, total
 from backshop.operators.runs import runs
 from backshop.operators.slicing import SLICE, split_hot_keys
-from backshop.plans.session import SLICE_ROWS
+from backshop.plans.session import TASK_ROWS
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -19,7 +19,7 @@ def scattered(spark):
     """A session that keeps even tiny shuffles spread over all their partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set(SLICE_ROWS, "40")
+    session.conf.set(TASK_ROWS, "40")
     return session
 
 
@@ -31,7 +31,7 @@ def skewed_rows():
 
 
 def test_hot_keys_are_cut_into_even_consecutive_slices(scattered, skewed_rows):
-    ordinary, hot = split_hot_keys(frame(scattered, skewed_rows, "key string, seq int, value int"), ["key"], ["seq"])
+    ordinary, hot, _ = split_hot_keys(frame(scattered, skewed_rows, "key string, seq int, value int"), ["key"], ["seq"])
     sliced = sorted(rows_of(hot, "seq", "key", SLICE))
 
     assert {key for _, key, _ in sliced} == {"hot", None}
@@ -62,7 +62,9 @@ def test_running_aggregates_carry_across_slices(scattered, skewed_rows):
         previous = values[key][-1] if values[key] else None
         values[key] += [] if value is None else [value]
         early[key] = seq if seq < 10 else early.get(key)
-        expected.append((key, seq, value, counts[key], sum(values[key]), max(values[key], default=None), previous, early[key]))
+        expected.append(
+            (key, seq, value, counts[key], sum(values[key]), max(values[key], default=None), previous, early[key])
+        )
         counts[key] += 1
     assert_same_rows(rows_of(result), expected)
 

@@ -1,9 +1,10 @@
-"""Stemmed phrase search."""
+"""Phrase search, by stems and by substrings."""
 
-from backshop.catalog.jobs import stemmed_phrase_search
+from backshop.catalog import substrings
+from backshop.catalog.jobs import catalog_search, stemmed_phrase_search
 from backshop.catalog.text_index import terms
 from backshop.sources.inputs import Inputs
-from tests.support import add_rows, assert_same_rows, frame, rows_of
+from tests.support import add_rows, assert_same_rows, check_result, frame, rows_of
 
 
 def test_inflections_of_a_word_share_a_stem_that_other_words_lack(spark):
@@ -28,7 +29,12 @@ def test_inflections_of_a_word_share_a_stem_that_other_words_lack(spark):
 
 def test_phrases_match_whole_words_in_order_within_one_field(spark, tmp_path):
     products = [
-        {"product_id": "p1", "name": "Café Presses", "description": "A press for the cafe. Cafe press!", "visible": True},
+        {
+            "product_id": "p1",
+            "name": "Café Presses",
+            "description": "A press for the cafe. Cafe press!",
+            "visible": True,
+        },
         {"product_id": "p2", "name": "Cafe", "description": "Press here"},
         {"product_id": "p3", "name": "Espresso", "visible": True},
         {"product_id": "p4"},
@@ -56,3 +62,10 @@ def test_the_index_finds_what_trying_every_position_finds(spark, data_dir):
             expected += [(phrase, product_id, *hits)] if wanted and any(hits) else []
     found = stemmed_phrase_search(spark, inputs.folder)
     assert_same_rows(rows_of(found, "phrase", "product_id", "name_hits", "description_hits"), expected)
+
+
+def test_substring_search_gives_the_same_answers_when_phrases_are_too_many_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(substrings, "MAX_BROADCAST_CHARACTERS", 0)
+    check_result(catalog_search, catalog_search(spark, awkward_dir), awkward_dir)

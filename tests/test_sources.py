@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from backshop.plans.lineage import materialize, shared_folder
+from backshop.plans.lineage import scratch_table, shared_folder
 from backshop.sources import outputs
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
@@ -59,18 +59,23 @@ def test_inputs_refuse_an_output_folder_without_a_commit(spark, awkward_dir, tmp
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
-    assert all(str(folder) in file for file in materialize(spark.range(2)).inputFiles())
+    assert all(str(folder) in file for file in scratch_table(spark.range(2)).inputFiles())
 
 
 def test_records_survive_encoding_to_the_millisecond_and_junk_is_undecodable(spark):
     result = ("o\n1", "p1", 2, False, None, NOON.replace(microsecond=1999))
     fields = "order_id string, product_id string, quantity int, success boolean, reason string, ts timestamp"
     # The second record is deliberately broken for the test.
-    records = encode(frame(spark, [result], fields), INVENTORY_RESERVED).union(frame(spark, [("x", "{oops")], "k string, v string"))
+    records = encode(frame(spark, [result], fields), INVENTORY_RESERVED).union(
+        frame(spark, [("x", "{oops")], "k string, v string")
+    )
     decoded = decode(records.withColumn("topic", F.lit(INVENTORY_RESERVED)))
     assert_same_rows(
         rows_of(decoded, "key", "order_id", "quantity", "success", "ts", record_flaw(INVENTORY_RESERVED)),
-        [("o\n1", "o\n1", 2, False, NOON.replace(microsecond=1000), None), ("x", None, None, None, None, "UNDECODABLE")],
+        [
+            ("o\n1", "o\n1", 2, False, NOON.replace(microsecond=1000), None),
+            ("x", None, None, None, None, "UNDECODABLE"),
+        ],
     )
 
 

@@ -85,7 +85,9 @@ def applied_results_are_stored_and_announced(run):
 
 @checks("cancel_orders")
 def cancellations_name_the_owner_and_release_stock(run):
-    assert run.topic("order.status-changed", "user_id") == run.returned("order_id", "owner_id", where="owner_id IS NOT NULL")
+    assert run.topic("order.status-changed", "user_id") == run.returned(
+        "order_id", "owner_id", where="owner_id IS NOT NULL"
+    )
     assert run.table("release_requests", "order_id") == run.returned("order_id", where="release_stock")
     cancelled = run.returned("order_id", "outcome", where="outcome = 'CANCELLED'")
     assert cancelled <= run.table("shop_orders", "order_id", "status")
@@ -122,14 +124,18 @@ def counters_move_with_the_reservations(run):
 def new_accounts_are_unverified_and_cannot_register_again(run):
     new = run.returned("user_id", "email", "verification_token", where="outcome = 'REGISTERED'")
     assert run.topic("user.created", "email", "verification_token") == new
-    assert new <= run.table("accounts", "user_id", "email", "verification.token", where="enabled AND NOT email_verified")
+    assert new <= run.table(
+        "accounts", "user_id", "email", "verification.token", where="enabled AND NOT email_verified"
+    )
     assert run.again("register_accounts", f"{run.folder},{run.output.path}").where("outcome = 'REGISTERED'").isEmpty()
 
 
 @checks("user_onboarding")
 def every_new_user_gets_a_profile_an_address_and_a_mail(run):
     users = run.returned("user_id", "email")
-    assert run.table("profiles", "user_id", "email", where="size(roles) = 0") == users == run.topic("user.created", "email")
+    assert run.table("profiles", "user_id", "email", where="size(roles) = 0") == users == run.topic(
+        "user.created", "email"
+    )
     assert run.table("addresses", "user_id", "email") == users == run.table("outbox", "user_id", "recipient_email")
     assert run.table("accounts", "email", "email_verified") == run.returned("email", "verified_at IS NOT NULL")
 
@@ -137,13 +143,17 @@ def every_new_user_gets_a_profile_an_address_and_a_mail(run):
 @checks("verify_emails")
 def verified_tokens_are_spent(run):
     verified = run.returned("user_id", "confirmed_at", where="outcome = 'VERIFIED'")
-    assert verified and verified <= run.table("accounts", "user_id", "verification.confirmed_at", where="email_verified")
+    assert verified and verified <= run.table(
+        "accounts", "user_id", "verification.confirmed_at", where="email_verified"
+    )
 
 
 @checks("change_roles")
 def only_changes_are_announced(run):
     assert run.topic("user.role-changed") == run.returned("user_id", where="outcome = 'CHANGED'")
-    last = {user: roles for _, user, roles in sorted(run.returned("seq", "user_id", "roles_after")) if roles is not None}
+    last = {
+        user: roles for _, user, roles in sorted(run.returned("seq", "user_id", "roles_after")) if roles is not None
+    }
     assert Counter(last.items()) <= run.table("profile_roles", "user_id", "array_join(roles, ',')")
 
 
@@ -179,7 +189,9 @@ def mails_hold_their_values_escaped(run):
 
 @checks("validate_commands")
 def every_call_is_either_valid_or_rejected(run):
-    assert run.table("valid_calls", "seq") + run.table("rejects", "seq") == Counter((c.seq,) for c in run.given.service_calls)
+    assert run.table("valid_calls", "seq") + run.table("rejects", "seq") == Counter(
+        (c.seq,) for c in run.given.service_calls
+    )
     assert all(message.startswith(field) for field, message in run.returned("field", "message"))
 
 
