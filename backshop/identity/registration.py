@@ -10,6 +10,7 @@ from backshop.functions.logic import is_true, only_if, or_zero, present
 from backshop.functions.text import is_blank
 from backshop.functions.times import later_by
 from backshop.operators.keyed import per_key, with_first_seq
+from backshop.plans.lineage import materialize
 from backshop.quality.validation import first_complaint
 from backshop.sources.schemas import REFRESH_TOKENS
 
@@ -94,7 +95,7 @@ def follow_onboarding(registered: DataFrame, verifications: DataFrame, logins: D
     call = F.struct("seq", "ts").alias("call")
     uses = verifications.select(F.col("token").alias("verification_token"), call)
     timely = registered.join(uses, "verification_token").where("call.seq > seq AND call.ts <= token_expires_at")
-    users = registered.join(per_key(timely, ["email"], verified=F.min("call")), "email", "left")
+    users = materialize(registered.join(per_key(timely, ["email"], verified=F.min("call")), "email", "left"))
 
     attempts = logins.where("password_ok").select("email", call).join(users, "email").where("call.seq > seq")
     let_in = is_true(F.col("call.seq") > F.col("verified.seq"))

@@ -4,8 +4,8 @@ Products are independent, so ordinary ones take a single shuffle and one pass. A
 for one task is cut into slices that are all judged at once, each from a guess of the state it
 starts in. The slices' effects then give better guesses, and only slices that started from a wrong
 state, or follow one that did, are judged again. A product's first open slice always starts from the
-true state, so every pass settles at least one; a product that stays in stock, or sells out for
-good, settles in a handful of passes however many slices it has.
+true state, so every pass settles at least one and the result is that of one sequential pass. In
+practice most slices settle together, after a handful of passes.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from backshop.functions.logic import is_true, or_zero
 from backshop.inventory.shelf import CONFIRM, RESERVE, RESULT_SCHEMA, SET_STOCK, judge
+from backshop.operators.clamped import small_clamped_balance
 from backshop.operators.keyed import per_key, stack
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.lineage import scratch_table
@@ -151,26 +152,36 @@ def _settle(open_slices: DataFrame, slices: int) -> list[DataFrame]:
 
 
 def _stock_fixes(trial: DataFrame) -> DataFrame:
-    """The slices that started from other counters than the earlier slices led to, with those."""
+    """The slices that started from other counters than the earlier slices lead to, with those.
+
+    Slices that started wrong may add up to holding more than there is, or less than nothing. The
+    rules would have stopped that, so the guess stops there too; a true result is never cut off.
+    """
     slices = trial.groupBy("product_id", SLICE, "_stock").agg(
         F.max_by(F.struct("on_hand", "reserved"), F.struct(*_ARRIVAL)).alias("end"),
         F.bool_or((F.col("outcome") == "OK") & (F.col("action") == SET_STOCK)).alias("counted"),
     )
     so_far = Window.partitionBy("product_id").orderBy(SLICE)
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    start = F.first("_stock").over(so_far)
-    gained = F.col("end.on_hand") - F.col("_stock.on_hand")
-    held = F.col("end.reserved") - F.col("_stock.reserved")
+    start, is_first = F.first("_stock").over(so_far), F.row_number().over(so_far) == 1
     # A stock count makes everything before it irrelevant, so gains are measured from the last count.
-    base = F.when(F.col("counted"), F.col("end.on_hand") - F.sum(gained).over(so_far))
-    counted_base = F.last(base, ignorenulls=True).over(earlier)
-    fixed = _stock(
-        start["stocked"] | counted_base.isNotNull(),
-        F.coalesce(counted_base, start["on_hand"]) + or_zero(F.sum(gained).over(earlier)),
-        start["reserved"] + or_zero(F.sum(held).over(earlier)),
+    gained = F.sum(F.col("end.on_hand") - F.col("_stock.on_hand")).over(so_far)
+    counted_base = F.last(F.when(F.col("counted"), F.col("end.on_hand") - gained), ignorenulls=True).over(so_far)
+    on_hand, reserved = F.coalesce(counted_base, start["on_hand"]) + gained, F.col("end.reserved")
+    least = F.least(reserved, F.lit(0))
+    most = F.greatest(least, on_hand, on_hand + reserved - F.col("end.on_hand"))
+    effects = {
+        "stocked": F.lag(start["stocked"] | counted_base.isNotNull()).over(so_far),
+        "on_hand": F.lag(on_hand).over(so_far),
+        "change": reserved - F.col("_stock.reserved"),
+        "floor": F.when(is_first, reserved).otherwise(least),
+        "ceiling": F.when(is_first, reserved).otherwise(most),
+    }
+    return (
+        small_clamped_balance(slices.withColumns(effects), "product_id", [SLICE])
+        .withColumn("_fixed_stock", _stock(F.col("stocked"), F.col("on_hand"), F.col("balance")))
+        .where("on_hand IS NOT NULL AND _fixed_stock != _stock")
+        .select("product_id", SLICE, "_fixed_stock")
     )
-    revised = slices.withColumn("_fixed_stock", fixed)
-    return revised.where("_fixed_stock != _stock").select("product_id", SLICE, "_fixed_stock")
 
 
 def _hold_fixes(trial: DataFrame) -> DataFrame:

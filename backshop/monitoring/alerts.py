@@ -61,20 +61,19 @@ def signal_values(samples: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Computed values are rounded to nine decimals, so that summation order cannot tip a comparison.
     """
-
-    def five_minute_rates(metric: str) -> DataFrame:
-        return rates(samples.where(F.col("metric") == metric), [FIVE_MINUTES])
+    metric, per_second = F.col("metric"), rates(samples, [FIVE_MINUTES])
 
     def computed(name: str) -> DataFrame:
         if name == HEAP_RATIO:
             rows, value = signals.heap_use(samples), "ratio"
         elif name == ERROR_RATIO:
-            rows, value = signals.error_share(five_minute_rates(signals.REQUEST_COUNT)), "ratio"
+            rows, value = signals.error_share(per_second.where(metric == signals.REQUEST_COUNT)), "ratio"
         else:
-            rows, value = signals.histogram_quantile(five_minute_rates(signals.REQUEST_BUCKETS), 0.95), "seconds"
+            buckets = per_second.where(metric == signals.REQUEST_BUCKETS)
+            rows, value = signals.histogram_quantile(buckets, 0.95), "seconds"
         return rows.withColumns({"metric": F.lit(name), "value": F.round(value, 9)})
 
-    gauges = readings(samples.where(F.col("metric").isin([name for name in names if name not in COMPUTED_SIGNALS])))
+    gauges = readings(samples.where(metric.isin([name for name in names if name not in COMPUTED_SIGNALS])))
     values = stack(gauges, *(computed(name) for name in COMPUTED_SIGNALS if name in names))
     return values.select(*SERIES, "step", "value").fillna("").where(is_finite("value"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
-from backshop.operators.keyed import first_per_key, per_key, stack
+from backshop.operators.keyed import distinct_keys, first_per_key, per_key, stack
 from backshop.plans.lineage import scratch_table
 from backshop.plans.session import task_rows
 
@@ -29,7 +29,7 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
     )
     while True:
         onward = paths.toDF("root", "next_root", "further")
-        if paths.join(onward, "root", "left_semi").isEmpty():
+        if distinct_keys(paths, "root").join(onward, "root", "left_semi").isEmpty():
             return paths
         paths = scratch_table(
             paths.join(onward, "root", "left").select(

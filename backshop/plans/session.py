@@ -10,6 +10,8 @@ DEFAULT_TASK_ROWS = 100_000
 RUNTIME_DEFAULTS = {
     # Split the hot partition of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Logs and metrics compress so well that the default megabyte can be seconds of work for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 # Settings that can only be chosen when the application starts.

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted, so a job that stops midway leaves the last co
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backshop.operators.keyed import distinct_keys, per_key, upsert
-from backshop.plans.lineage import scratch_folder
+from backshop.plans.lineage import materialize, scratch_folder
 from backshop.sources.files import SmallFiles
 
 # An upserted table is rewritten as one part when it has grown to this many.
@@ -38,6 +38,19 @@ class StoredTable:
     format: str
 
 
+@dataclass(frozen=True)
+class Write:
+    """A write that is under way."""
+
+    finished: Future[None]
+    read_back: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait for the write and return the rows as written."""
+        self.finished.result()
+        return self.read_back()
+
+
 class Output:
     """A job's output folder as of its last commit. Without a path, a scratch folder is used."""
 
@@ -64,8 +77,8 @@ class Output:
         return kept.unionByName(current).select(changes.columns).drop("part")
 
     def lookup(self, name: str, wanted: DataFrame, *keys: str) -> DataFrame:
-        """The committed rows whose keys occur in `wanted`; for few keys the table is only scanned."""
-        return self.read(name).join(distinct_keys(wanted, *keys), list(keys), "left_semi")
+        """The committed rows whose keys occur in `wanted`, found once; few keys need no shuffle of the table."""
+        return materialize(self.read(name).join(distinct_keys(wanted, *keys), list(keys), "left_semi"))
 
     def not_yet_in(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose keys the table lacks, which are all of them if it does not exist yet."""
@@ -110,13 +123,13 @@ class Commit:
         self._output = output
         self._pool = pool
         self._part = f"{output.commits:010d}-{uuid4().hex[:12]}"
-        self._writes: list[Future[DataFrame]] = []
+        self._writes: list[Future[None]] = []
 
-    def replace(self, name: str, rows: DataFrame, **layout) -> Future[DataFrame]:
+    def replace(self, name: str, rows: DataFrame, **layout) -> Write:
         """Make the rows the table's whole content. `layout` is `partition_by`, `sort_by` and `format`."""
         return self._write(name, rows, [], [], **layout)
 
-    def append(self, name: str, rows: DataFrame, **layout) -> Future[DataFrame]:
+    def append(self, name: str, rows: DataFrame, **layout) -> Write:
         """Add the rows to the table."""
         return self._write(name, rows, self._parts(name), [], **layout)
 
@@ -149,7 +162,7 @@ class Commit:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         format: str = "parquet",
-    ) -> Future[DataFrame]:
+    ) -> Write:
         table = StoredTable(rows.schema.jsonValue(), [*earlier_parts, self._part], keys, format)
         self.tables[name] = table
         if partition_by:
@@ -158,10 +171,10 @@ class Commit:
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
 
-        def write() -> DataFrame:
+        def write() -> None:
             writer = rows.write.format(format).options(**TEXT_OPTIONS).partitionBy(*partition_by)
             writer.save(f"{self._output.path}/{name}/part={self._part}")
-            return self._output.read_parts(name, table, [self._part]).drop("part")
 
-        self._writes.append(self._pool.submit(inheritable_thread_target(self._output.spark)(write)))
-        return self._writes[-1]
+        finished = self._pool.submit(inheritable_thread_target(self._output.spark)(write))
+        self._writes.append(finished)
+        return Write(finished, lambda: self._output.read_parts(name, table, [self._part]).drop("part"))

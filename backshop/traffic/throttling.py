@@ -1,18 +1,18 @@
 """Token buckets per caller.
 
-Buckets refill on whole seconds, so requests are first counted per caller and second. Only these
-counts are walked in order, at most 86,400 a day for a caller however many requests it sends. A
-request is allowed if fewer requests came before it in its second than there were tokens.
+Buckets refill on whole seconds, so requests are first counted per caller and second. A clamped
+running sum over these counts gives the tokens at the start of each second, and a request is allowed
+if fewer requests came before it in its second than there were tokens.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import is_true, or_zero
+from backshop.operators.clamped import clamped_balance
 from backshop.operators.keyed import per_key, stack
 from backshop.operators.running import highest, rank_from_zero, running
 from backshop.plans.lineage import materialize
@@ -34,18 +34,6 @@ class Limit:
     rate: int = DEFAULT_RATE
     burst: int = DEFAULT_BURST
 
-    def short_seconds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From request counts sorted by bucket and second, the seconds that start short of `burst` tokens."""
-        current, clock, left = None, 0, 0
-        for batch in batches:
-            levels = []
-            for key, second, count in zip(*(column.to_numpy(False).tolist() for column in batch.columns)):
-                level = min(self.burst, left + (second - clock) * self.rate) if key == current else self.burst
-                current, clock, left = key, second, max(0, level - count)
-                levels.append(level)
-            with_levels = batch.set_column(2, "tokens", pa.array(levels, pa.int64()))
-            yield with_levels.filter([level < self.burst for level in levels])
-
 
 def throttle_log(requests: DataFrame, limit: Limit) -> DataFrame:
     """Add `allowed` and `tokens_left` to distinct requests with a `bucket_key`, taken in time order."""
@@ -110,13 +98,17 @@ def decide_at_gateway(log: DataFrame, limit: Limit, issuer: str) -> DataFrame:
 def _throttle(requests: DataFrame, order: Sequence[str], limit: Limit, spent: DataFrame | None = None) -> DataFrame:
     moment = ["bucket_key", "second"]
     counts = requests.groupBy(*moment).count().withColumn("is_new", F.lit(True))
-    short = (
-        (counts if spent is None else stack(counts, spent))
-        .repartition("bucket_key")
-        .sortWithinPartitions(*moment, "is_new")
-        .drop("is_new")
-        .mapInArrow(limit.short_seconds, "bucket_key string, second bigint, tokens bigint")
-    )
+    # Counting tokens net of all refills since the epoch makes a second's effect independent of the one before.
+    refills = F.col("second") * limit.rate
+    effects = {
+        "change": -F.col("count"),
+        "floor": -refills,
+        "ceiling": F.greatest(limit.burst - F.col("count"), F.lit(0)) - refills,
+    }
+    seconds = materialize(counts if spent is None else stack(counts, spent)).withColumns(effects)
+    levels = clamped_balance(seconds, "bucket_key", ["second", "is_new"])
+    short = levels.select(*moment, (F.col("balance") + refills).alias("tokens")).where(F.col("tokens") < limit.burst)
+
     left = F.coalesce("tokens", F.lit(limit.burst)) - F.col("ahead") - 1
     verdict = {"allowed": left >= 0, "tokens_left": F.greatest(left, F.lit(0)).cast("int")}
     queued = running(requests, moment, order, ahead=rank_from_zero()).join(short, moment, "left")

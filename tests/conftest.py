@@ -13,6 +13,8 @@ from tests.support import add_rows
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Any join without a condition then fails, in whichever test and job it occurs.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny queries, for which the optimizing compiler only costs time.

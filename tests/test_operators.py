@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from backshop.operators.clamped import UNLIMITED, clamped_balance
 from backshop.operators.graphs import connected_components, find_roots, first_come_matching
 from backshop.operators.running import highest, latest, rank_from_zero, running, total
 from backshop.operators.runs import runs
@@ -69,6 +70,18 @@ def test_running_aggregates_carry_across_slices(scattered, skewed_rows):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_clamped_balances_carry_across_slices(scattered):
+    rng, balances, expected = random.Random(0), defaultdict(lambda: UNLIMITED), []
+    for seq in range(3_000):
+        key, width = rng.choice([("narrow", 9), ("wide", 900), (f"k{rng.randrange(200)}", 9)])
+        change, floor, ceiling = rng.randrange(-5, 6), rng.randrange(3) - width, rng.randrange(3) + width
+        expected.append((key, seq, change, floor, ceiling, balances[key]))
+        balances[key] = sorted([floor, balances[key] + change, ceiling])[1]
+
+    rows = frame(scattered, expected, "key string, seq int, change bigint, floor bigint, ceiling bigint")
+    assert_same_rows(rows_of(clamped_balance(rows, "key", ["seq"])), expected)
+
+
 def test_runs_break_only_beyond_the_gap(spark):
     ticks = [("a", tick) for tick in (-7, -4, -1, -1, 2, 6, 9, 13)] + [("b", 3)]
     found = runs(frame(spark, ticks, "key string, tick bigint"), ["key"], F.col("tick"), 3, size=(F.sum, F.lit(1)))
