@@ -10,7 +10,7 @@ from backshop.functions.logic import is_true
 from backshop.functions.text import is_blank, length_or_zero
 from backshop.plans.lineage import materialize, scratch_table
 from backshop.sources.inputs import Inputs
-from backshop.sources.outputs import Output
+from backshop.sources.outputs import Layout, Output
 
 _PRODUCT_FIELDS = ("product_id", *maintenance.PATCHABLE, "visible")
 
@@ -128,7 +128,7 @@ def catalog_export(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     public = documents.public_documents(Inputs(spark, input_dir).table("products"))
     with Output(spark, output_dir).commit() as commit:
-        exported = commit.replace("catalog", public, format="json").result()
+        exported = commit.replace("catalog", public, Layout(format="json")).result()
     return exported.select(
         "product_id",
         "name",

@@ -9,7 +9,7 @@ from backshop.functions.access import USER
 from backshop.functions.logic import is_true, only_if, or_zero, present
 from backshop.functions.text import is_blank
 from backshop.functions.times import later_by
-from backshop.operators.keyed import per_key, with_first_seq
+from backshop.operators.keyed import mark_preceded, per_key
 from backshop.plans.lineage import materialize
 from backshop.quality.validation import first_complaint
 from backshop.sources.schemas import REFRESH_TOKENS
@@ -24,7 +24,7 @@ def judge_registrations(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     checked = calls.select("seq", "ts", "email", "user_id", "new_token", reason)
     outcome = (
         F.when(F.isnotnull("reason"), "INVALID")
-        .when(F.col("taken") | (F.col("first_seq") < F.col("seq")), "EMAIL_TAKEN")
+        .when(F.col("taken") | F.col("preceded"), "EMAIL_TAKEN")
         .otherwise("REGISTERED")
     )
     issued = only_if(
@@ -35,7 +35,7 @@ def judge_registrations(calls: DataFrame, accounts: DataFrame) -> DataFrame:
         token_expires_at=later_by("ts", VERIFICATION_LIFETIME),
     )
     return (
-        with_first_seq(checked, ["email"], F.isnull("reason"))
+        mark_preceded(checked, ["email"], F.isnull("reason"))
         .join(accounts.selectExpr("email", "true AS taken"), "email", "left")
         .withColumn("outcome", outcome)
         .select("seq", "ts", "email", "outcome", "reason", *issued)
@@ -67,12 +67,12 @@ def judge_verifications(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     outcome = (
         F.when(is_blank("token"), "INVALID")
         .when(F.isnull("user_id"), "NOT_FOUND")
-        .when(F.isnotnull("confirmed_at") | (F.col("first_seq") < F.col("seq")), "ALREADY_USED")
+        .when(F.isnotnull("confirmed_at") | F.col("preceded"), "ALREADY_USED")
         .when(~in_time, "EXPIRED")
         .otherwise("VERIFIED")
     )
     return (
-        with_first_seq(attempts, ["token"], in_time)
+        mark_preceded(attempts, ["token"], in_time)
         .withColumn("outcome", outcome)
         .select("seq", "outcome", "user_id", *only_if(F.col("outcome") == "VERIFIED", confirmed_at="ts"))
     )

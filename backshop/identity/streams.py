@@ -30,7 +30,7 @@ def create_profiles_stream(
         usable = complete(records, USER_CREATED)
         users, emails = output.lookup("profiles", usable, "user_id"), output.lookup("profiles", usable, "email")
         judged = commit.append("outcomes", judge_announcements(usable, users, emails)).result()
-        commit.append("profiles", new_profiles(judged.where("outcome = 'CREATED'")))
+        commit.insert("profiles", new_profiles(judged.where("outcome = 'CREATED'")))
         refused = usable.join(judged.where("outcome = 'EMAIL_TAKEN'").selectExpr("seq", "outcome AS rejection"), "seq")
         commit.append("rejects", stack(incomplete(records, USER_CREATED), refused))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backshop.insights.demand import HOUR_KEY, add_to_hours
 from backshop.operators.keyed import first_per_key
+from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import ORDER_CREATED, complete
@@ -26,8 +27,8 @@ def product_demand_stream(
     output = Output(spark, output_dir)
 
     def handle(records: DataFrame, commit: Commit) -> None:
-        new = first_per_key(output.not_yet_in("counted_orders", records, "order_id"), ["order_id"])
-        new = commit.append("counted_orders", new).result()
+        new = materialize(first_per_key(output.not_yet_in("counted_orders", records, "order_id"), ["order_id"]))
+        commit.insert("counted_orders", new.select("order_id"))
         commit.upsert("hourly_demand", add_to_hours(new, output.read("hourly_demand")), HOUR_KEY)
 
     records = complete(Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), ORDER_CREATED)

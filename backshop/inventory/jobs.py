@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import only_if
 from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
 from backshop.inventory.reconciliation import find_mismatches, leak_cancellations, reconcile_stock
-from backshop.inventory.reservations import active, close_reservations, ledger_entries, reserve, run_ledger
+from backshop.inventory.reservations import (
+    active,
+    close_reservations,
+    ledger_entries,
+    made_reservations,
+    reserve,
+    run_ledger,
+)
 from backshop.inventory.stock import check_availability, judge_stock_counts, levels, merge_stock_counts
 from backshop.operators.keyed import upsert
 from backshop.plans.lineage import materialize
@@ -24,7 +31,9 @@ def reserve_stock(spark: SparkSession, input_dir: str, output_dir: str | None =
     stock, reservations = inputs.table("inventory_items"), inputs.table("reservations")
     judged = reserve(inputs.records(ORDER_CREATED), stock, reservations)
     with Output(spark, output_dir).commit() as commit:
-        judged = _write_books(commit, judged, stock, reservations)
+        judged = commit.replace("outcomes", judged).result()
+        commit.replace("inventory_items", upsert(stock, changed_stock(judged, stock), ["product_id"]))
+        commit.replace("reservations", reservations.unionByName(made_reservations(judged)))
     outcome = "if(outcome = 'OK', 'RESERVED', outcome) AS outcome"
     return judged.selectExpr("seq", "order_id", "product_id", outcome, "success", "available_before")
 

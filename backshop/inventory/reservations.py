@@ -58,6 +58,13 @@ def with_answers(judged: DataFrame) -> DataFrame:
     )
 
 
+def made_reservations(judged: DataFrame) -> DataFrame:
+    """The reservation rows for the records that `reserve` accepted."""
+    return judged.where("outcome = 'OK'").selectExpr(
+        "order_id", "product_id", "quantity", "'RESERVED' AS status", "ts AS created_at", "ts AS updated_at"
+    )
+
+
 def close_reservations(calls: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
     """Judge confirm_reservation and cancel_reservation calls against the stored reservations."""
     calls = calls.drop("product_id").withColumnRenamed("op", "source")

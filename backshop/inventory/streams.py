@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.inventory.ledger import changed_reservations, changed_stock
-from backshop.inventory.reservations import reserve
+from backshop.inventory.ledger import changed_stock
+from backshop.inventory.reservations import made_reservations, reserve
 from backshop.operators.keyed import distinct_keys
-from backshop.sources.inputs import Inputs, empty_table
+from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
-from backshop.sources.schemas import SCHEMAS
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, encode, record_flaw, subscribe
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -36,8 +35,7 @@ def reservation_stream(
         judged = commit.append("outcomes", judged).result()
         commit.append(INVENTORY_RESERVED, encode(judged, INVENTORY_RESERVED))
         commit.upsert("inventory_items", changed_stock(judged, stock), ["product_id"])
-        made = changed_reservations(judged, empty_table(spark, SCHEMAS["reservations"]))
-        commit.append("reservations", made.withColumn("from_snapshot", F.lit(False)))
+        commit.insert("reservations", made_reservations(judged).withColumn("from_snapshot", F.lit(False)))
 
     opening = {
         "inventory_items": inputs.table("inventory_items"),

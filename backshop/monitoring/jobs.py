@@ -11,7 +11,7 @@ from backshop.monitoring.dashboard import panel_points, summarize_panels
 from backshop.monitoring.series import FIVE_MINUTES, ONE_MINUTE, SERIES, with_step_times
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs
-from backshop.sources.outputs import Output
+from backshop.sources.outputs import Layout, Output
 from backshop.traffic.behaviour import LATENCY_TARGET_MS
 
 
@@ -31,7 +31,7 @@ def service_dashboard(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     points = with_step_times(panel_points(_samples(spark, input_dir)))
     with Output(spark, output_dir).commit() as commit:
-        points = commit.replace("points", points, partition_by=["panel"], sort_by=["application", "step"])
+        points = commit.replace("points", points, Layout(partition_by=["panel"], sort_by=["application", "step"]))
     return summarize_panels(points.result())
 
 

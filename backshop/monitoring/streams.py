@@ -11,7 +11,7 @@ from backshop.monitoring.live_alerts import AFTER_ALL_STEPS, BEFORE_ALL_STEPS
 from backshop.monitoring.series import step_of
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
-from backshop.sources.outputs import Commit, Output
+from backshop.sources.outputs import Commit, Layout, Output
 from backshop.sources.schemas import SCHEMAS
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -78,7 +78,7 @@ def log_ingest_stream(
     def handle(lines: DataFrame, commit: Commit) -> None:
         new = logs.not_stored(lines, output.read("lines")) if "lines" in output.tables else lines.distinct()
         parsed = logs.with_json_fields(new).withColumn("trace_id", logs.trace_id())
-        commit.append("lines", parsed, partition_by=["day", "application"], sort_by=["trace_id"])
+        commit.append("lines", parsed, Layout(partition_by=["day", "application"], sort_by=["trace_id"]))
 
     source = logs.with_identity(Inputs(spark, input_dir).stream("log_lines", pace.files_per_batch))
     run_stream(source, handle, output, checkpoint_dir, pace)

@@ -7,7 +7,7 @@ not use up its key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.operators.keyed import first_per_key, per_key, with_first_seq
+from backshop.operators.keyed import first_per_key, last_per_key, mark_preceded, per_key
 from backshop.operators.running import latest, running
 from backshop.orders.status import ANNOUNCED_STATUSES
 from backshop.plans.lineage import materialize
@@ -44,21 +44,21 @@ def with_recipients(rows: DataFrame) -> DataFrame:
 
 
 def latest_addresses(records: DataFrame) -> DataFrame:
-    """Each user's address from the last user.created record to arrive. Works on streams too."""
-    last = F.max_by(F.struct("email", F.col("ts").alias("cached_at"), F.col("seq").alias("last_seq")), "seq")
-    return complete(records, USER_CREATED).groupBy("user_id").agg(last.alias("last")).select("user_id", "last.*")
+    """Each user's address from the last user.created record to arrive."""
+    announced = complete(records, USER_CREATED).selectExpr("user_id", "email", "ts AS cached_at", "seq AS last_seq")
+    return last_per_key(announced, ["user_id"], "last_seq")
 
 
 def explain(due: DataFrame, log: DataFrame) -> DataFrame:
     """Each notice with its recipient and `outcome`: QUEUED, ALREADY_SENT or NO_ADDRESS."""
     addressed = materialize(with_recipients(due.select("seq", "user_id", "email", *MAIL_KEY)))
     outcome = (
-        F.when(F.col("logged") | (F.col("first_seq") < F.col("seq")), "ALREADY_SENT")
+        F.when(F.col("logged") | F.col("preceded"), "ALREADY_SENT")
         .when(F.isnull("recipient_email"), "NO_ADDRESS")
         .otherwise("QUEUED")
     )
     return (
-        with_first_seq(addressed, MAIL_KEY, F.isnotnull("recipient_email"))
+        mark_preceded(addressed, MAIL_KEY, F.isnotnull("recipient_email"))
         .join(log.selectExpr(*MAIL_KEY, "true AS logged"), MAIL_KEY, "left")
         .select("seq", *MAIL_KEY, "recipient_email", outcome.alias("outcome"))
     )

@@ -13,7 +13,7 @@ from backshop.notifications.notices import (
 )
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
-from backshop.sources.topics import incomplete, subscribe
+from backshop.sources.topics import USER_CREATED, incomplete, subscribe
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ADDRESSES = "user_id string, email string, cached_at timestamp, last_seq bigint"
@@ -38,7 +38,7 @@ def notification_stream(
         commit.upsert("addresses", latest_addresses(records), ["user_id"])
         due = notices(records)
         addresses, log = output.lookup("addresses", due, "user_id"), output.lookup("notifications", due, *MAIL_KEY)
-        commit.append("notifications", with_delivery(new_mails(due, addresses, log), inputs.calls("mail_result")))
+        commit.insert("notifications", with_delivery(new_mails(due, addresses, log), inputs.calls("mail_result")))
 
     opening = {
         "notifications": inputs.table("notifications").withColumn("seq", F.lit(None).cast("bigint")),
@@ -60,9 +60,9 @@ def cache_emails_stream(
     """Keep the latest known mail address of every user in `addresses`, and return that table."""
     output = Output(spark, output_dir)
 
-    def handle(updated: DataFrame, commit: Commit) -> None:
-        commit.upsert("addresses", updated, ["user_id"])
+    def handle(records: DataFrame, commit: Commit) -> None:
+        commit.upsert("addresses", latest_addresses(records), ["user_id"])
 
-    source = latest_addresses(Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch))
-    run_stream(source, handle, output, checkpoint_dir, pace, output_mode="update")
+    source = subscribe(Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), USER_CREATED)
+    run_stream(source, handle, output, checkpoint_dir, pace)
     return output.read("addresses")

@@ -33,9 +33,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "se
     return per_key(rows, keys, _row=F.max_by(_other_columns(rows, keys), order)).select(*keys, "_row.*")
 
 
-def with_first_seq(rows: DataFrame, keys: Sequence[str], eligible: Column) -> DataFrame:
-    """Add `first_seq`, the lowest `seq` among the key's eligible rows, or null if it has none."""
-    return rows.join(per_key(rows.where(eligible), keys, first_seq=F.min("seq")), list(keys), "left")
+def mark_preceded(rows: DataFrame, keys: Sequence[str], by: Column) -> DataFrame:
+    """Add `preceded`: whether a row with the same key and a lower `seq` meets the condition `by`.
+
+    Only the keys for which that happens at all are joined back, and those are usually few.
+    """
+    spans = per_key(rows, keys, _first=F.min(F.when(by, F.col("seq"))), _last=F.max("seq"))
+    marked = rows.join(spans.where("_first < _last"), list(keys), "left")
+    return marked.withColumn("preceded", F.expr("coalesce(_first < seq, false)")).drop("_first", "_last")
 
 
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

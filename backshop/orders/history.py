@@ -1,13 +1,14 @@
 """Reading orders back: single lookups, and pages sorted newest first."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.access import may_access_order
 from backshop.functions.logic import only_if
 from backshop.functions.times import ceil_div, floor_div, utc_day
 from backshop.operators.keyed import per_key
-from backshop.operators.running import rank_from_zero, running
+from backshop.operators.running import rank_from_zero, running, total
+from backshop.plans.lineage import materialize
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -42,20 +43,15 @@ def pages_of_all(orders: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataF
     """
     _check_page_size(page_size)
     orders = orders.select("order_id", "created_at", utc_day("created_at").alias("day"))
-    newest_first = Window.orderBy(F.desc("day"))
-    every_day = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = per_key(orders, ["day"], size=F.count("*")).select(
-        "day",
-        (F.sum("size").over(newest_first) - F.col("size")).alias("newer"),
-        F.sum("size").over(every_day).alias("total_elements"),
-    )
+    days = per_key(orders, ["day"], size=F.count("*")).withColumns({"listing": F.lit(0), "age": -F.unix_date("day")})
+    days = running(materialize(days), ["listing"], ["age"], newer=total(F.col("size"), before=True))
     placed = _newest_first(orders, "day").join(days, "day").withColumn("place", F.col("newer") + F.col("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "order_id")))
     pages = placed.groupBy(floor_div(F.col("place"), page_size).alias("page")).agg(
         F.array_join(in_order["order_id"], ",").alias("order_ids"),
         F.max("created_at").alias("newest_at"),
         F.min("created_at").alias("oldest_at"),
-        F.max("total_elements").alias("total_elements"),
+        F.lit(orders.count()).cast("bigint").alias("total_elements"),
     )
     total_pages = ceil_div(F.col("total_elements"), page_size)
     return pages.withColumns({"total_pages": total_pages, "is_last": F.col("page") + 1 == total_pages})

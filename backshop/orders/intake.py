@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import is_true, only_if
 from backshop.functions.text import is_blank
 from backshop.inventory.stock import check_availability
-from backshop.operators.keyed import with_first_seq
+from backshop.operators.keyed import mark_preceded
 
 
 def order_requests(calls: DataFrame, orders: DataFrame | None = None) -> DataFrame:
@@ -30,13 +30,13 @@ def order_requests(calls: DataFrame, orders: DataFrame | None = None) -> DataFra
         is_true("check_unavailable").alias("unchecked"),
         flaw.alias("rejection"),
     )
-    requests = with_first_seq(requests, ["order_id"], F.isnull("rejection"))
-    repeated = F.col("first_seq") < F.col("seq")
+    requests = mark_preceded(requests, ["order_id"], F.isnull("rejection"))
+    repeated = F.col("preceded")
     if orders is not None:
         requests = requests.join(orders.selectExpr("order_id", "true AS stored"), "order_id", "left")
         repeated |= F.col("stored")
     rejection = F.coalesce("rejection", F.when(repeated, "DUPLICATE"))
-    return requests.withColumn("rejection", rejection).drop("first_seq", "stored")
+    return requests.withColumn("rejection", rejection).drop("preceded", "stored")
 
 
 def admit(requests: DataFrame, stock: DataFrame) -> DataFrame:

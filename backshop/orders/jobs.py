@@ -23,7 +23,7 @@ from backshop.orders.status import (
 )
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
-from backshop.sources.outputs import Output
+from backshop.sources.outputs import Layout, Output
 from backshop.sources.schemas import SCHEMAS
 from backshop.sources.topics import (
     INVENTORY_RESERVED,
@@ -169,7 +169,7 @@ def load_order_table(spark: SparkSession, input_dir: str, output_dir: str | None
     rows = read_export(spark, input_dir).withColumns({"day": utc_day("created_at"), "loaded": F.isnull("rejection")})
     output = Output(spark, output_dir)
     with output.commit() as commit:
-        commit.upsert("orders", rows.where("day IS NOT NULL"), ["day"], partition_by=["day", "loaded"])
+        commit.upsert("orders", rows.where("day IS NOT NULL"), ["day"], Layout(partition_by=["day", "loaded"]))
         commit.replace("undated", rows.where("day IS NULL").drop("day", "loaded"))
     return (
         output.read("orders")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backshop.functions.access import may_access_order
 from backshop.functions.logic import is_true
-from backshop.operators.keyed import first_per_key, per_key, with_first_seq
+from backshop.operators.keyed import first_per_key, mark_preceded, per_key
 
 ORDER_STATUSES = ("NEW", "RESERVED", "PAID", "SHIPPED", "COMPLETED", "CANCELLED")
 LIVE_STATUSES = ("RESERVED", "PAID", "SHIPPED", "COMPLETED")
@@ -71,18 +71,18 @@ def judge_cancellations(calls: DataFrame, orders: DataFrame) -> DataFrame:
     """Each cancel_order call with its order's stored columns, its `outcome` and `release_stock`."""
     permitted = F.isnotnull("status") & may_access_order()
     cancellable = F.col("status").isin(*CANCELLABLE_STATUSES)
-    asked = with_first_seq(_with_orders(calls, orders, "left"), ["order_id"], permitted & cancellable)
+    asked = mark_preceded(_with_orders(calls, orders, "left"), ["order_id"], permitted & cancellable)
     outcome = (
         F.when(F.isnull("status"), "NOT_FOUND")
         .when(~permitted, "FORBIDDEN")
-        .when((F.col("status") == "CANCELLED") | (F.col("first_seq") < F.col("seq")), "NO_OP")
+        .when((F.col("status") == "CANCELLED") | F.col("preceded"), "NO_OP")
         .when(~cancellable, "REFUSED")
         .otherwise("CANCELLED")
     )
     return (
         asked.withColumn("outcome", outcome)
         .withColumn("release_stock", F.expr("outcome = 'CANCELLED' AND status = 'RESERVED'"))
-        .drop("first_seq")
+        .drop("preceded")
     )
 
 

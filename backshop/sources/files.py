@@ -1,40 +1,49 @@
-"""Small text files on any file system that the session can reach."""
+"""A numbered sequence of small text files, on any file system that the session can reach."""
 
+from bisect import bisect_left
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class SmallFiles:
-    """A folder of small files that are written once and appear complete."""
+class NumberedFiles:
+    """Files numbered from 0 without gaps. Each is written once and appears complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._system = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def names(self) -> list[str]:
-        """The names of the finished files."""
-        if not self._system.exists(self._folder):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._folder))
-        return [name for name in names if not name.startswith(".")]
-
-    def read(self, name: str) -> str:
+        context = spark.sparkContext
+        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._folder = self._new_path(folder)
+        self._system = self._folder.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def count(self) -> int:
+        """The number of files, found by bisection because a stream may leave too many to list."""
+        beyond = 1
+        while self._exists(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, key=lambda number: not self._exists(number))
+
+    def read(self, number: int) -> str:
         """A file's text."""
-        stream = self._system.open(self._path(self._folder, name))
+        stream = self._system.open(self._path(number))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
-        """Write a new file. It is an error if another writer has taken the name."""
-        draft, final = self._path(self._folder, f".{uuid4().hex}"), self._path(self._folder, name)
+    def create(self, number: int, text: str) -> None:
+        """Write a new file. It is an error if another writer has taken the number."""
+        draft = self._new_path(self._folder, f".{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another job")
+        if self._exists(number) or not self._system.rename(draft, self._path(number)):
+            raise FileExistsError(f"{self._path(number).toString()} was written by another job")
+
+    def _exists(self, number: int) -> bool:
+        return self._system.exists(self._path(number))
+
+    def _path(self, number: int) -> JavaObject:
+        return self._new_path(self._folder, f"{number:010d}.json")

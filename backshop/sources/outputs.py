@@ -19,36 +19,46 @@ from pyspark.sql.types import StructType
 
 from backshop.operators.keyed import distinct_keys, per_key, upsert
 from backshop.plans.lineage import materialize, scratch_folder
-from backshop.sources.files import SmallFiles
+from backshop.sources.files import NumberedFiles
 
-# An upserted table is rewritten as one part when it has grown to this many.
-MAX_UPSERT_PARTS = 16
+# A table that a stream reads back in every batch has its parts merged when it has this many.
+MAX_PARTS = 16
 
 # Text formats keep microseconds and do not depend on the session's time zone.
 TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A manifest entry. If there are `keys`, a part hides the rows with its keys in earlier parts."""
+class Layout:
+    """How a table's files are arranged."""
 
-    schema: dict
-    parts: list[str]
-    keys: list[str]
-    format: str
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    format: str = "parquet"
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the rows to a folder that does not exist yet."""
+        if self.partition_by:
+            # Few files per folder, while a folder with a large share of the rows gets several tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.format(self.format).options(**TEXT_OPTIONS, ignoreNullFields=False)
+        writer.partitionBy(*self.partition_by).save(path)
 
-@dataclass(frozen=True)
-class Write:
-    """A write that is under way."""
 
-    finished: Future[None]
-    read_back: Callable[[], DataFrame]
+PLAIN = Layout()
 
-    def result(self) -> DataFrame:
-        """Wait for the write and return the rows as written."""
-        self.finished.result()
-        return self.read_back()
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A manifest entry. If there are `keys`, a part hides the rows with its keys in earlier parts."""
+
+    name: str
+    schema: dict
+    format: str
+    keys: list[str]
+    parts: list[str]
 
 
 class Output:
@@ -57,24 +67,17 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output")
-        self._manifests = SmallFiles(spark, f"{self.path}/_commits")
-        newest = max(self._manifests.names(), default=None)
-        manifest = json.loads(self._manifests.read(newest)) if newest else {}
-        self.commits: int = manifest.get("commits", 0)
+        self._manifests = NumberedFiles(spark, f"{self.path}/_commits")
+        self.commits = self._manifests.count()
+        manifest = json.loads(self._manifests.read(self.commits - 1)) if self.commits else {}
         self.position: dict = manifest.get("position", {})
-        self.tables = {name: StoredTable(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self.tables = {entry["name"]: StoredTable(**entry) for entry in manifest.get("tables", [])}
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table."""
-        table = self.tables[name]
-        if not table.keys or len(table.parts) == 1:
-            return self.read_parts(name, table, table.parts).drop("part")
-        base, *later = table.parts
-        changes = self.read_parts(name, table, later)
-        newest = per_key(changes, table.keys, part=F.max("part"))
-        kept = self.read_parts(name, table, [base]).join(newest, table.keys, "left_anti")
-        current = changes.join(newest, [*table.keys, "part"], "left_semi") if len(later) > 1 else changes
-        return kept.unionByName(current).select(changes.columns).drop("part")
+        if name not in self.tables:
+            raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.tables)}")
+        return self.read_parts(self.tables[name], self.tables[name].parts)
 
     def lookup(self, name: str, wanted: DataFrame, *keys: str) -> DataFrame:
         """The committed rows whose keys occur in `wanted`, found once; few keys need no shuffle of the table."""
@@ -84,15 +87,25 @@ class Output:
         """The rows whose keys the table lacks, which are all of them if it does not exist yet."""
         if name not in self.tables:
             return rows
-        return rows.join(self.lookup(name, rows, *keys), list(keys), "left_anti")
+        known = self.read(name).select(*keys).join(distinct_keys(rows, *keys), list(keys), "left_semi")
+        return rows.join(materialize(known), list(keys), "left_anti")
+
+    def read_parts(self, table: StoredTable, parts: Sequence[str]) -> DataFrame:
+        """The rows that some of a table's parts amount to."""
+        schema, folder = StructType.fromJson(table.schema), f"{self.path}/{table.name}"
 
-    def read_parts(self, name: str, table: StoredTable, parts: Sequence[str]) -> DataFrame:
-        """The rows of some of a table's folders, with the `part` that each comes from."""
-        schema = StructType.fromJson(table.schema).add("part", "string")
-        reader = self.spark.read.format(table.format).schema(schema).options(**TEXT_OPTIONS)
-        folder = f"{self.path}/{name}"
-        rows = reader.option("basePath", folder).load([f"{folder}/part={part}" for part in parts])
-        return rows.selectExpr(*schema.names)
+        def scan(chosen: Sequence[str]) -> DataFrame:
+            paths = [f"{folder}/part={part}" for part in chosen]
+            with_part = StructType(list(schema)).add("part", "string")
+            return self.spark.read.load(paths, table.format, with_part, basePath=folder, **TEXT_OPTIONS)
+
+        if not table.keys or len(parts) == 1:
+            return scan(parts).selectExpr(*schema.names)
+        base, changes = scan(parts[:1]), scan(parts[1:])
+        newest = per_key(changes, table.keys, part=F.max("part"))
+        if len(parts) > 2:
+            changes = changes.join(newest, [*table.keys, "part"], "left_semi")
+        return base.join(newest, table.keys, "left_anti").unionByName(changes).selectExpr(*schema.names)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -102,17 +115,26 @@ class Output:
             yield commit
             commit.wait()
         tables = self.tables | commit.tables
-        manifest = {
-            "commits": self.commits + 1,
-            "position": commit.position,
-            "tables": {name: asdict(table) for name, table in tables.items()},
-        }
-        self._manifests.create(f"{self.commits:010d}.json", json.dumps(manifest))
+        manifest = {"position": commit.position, "tables": [asdict(table) for table in tables.values()]}
+        self._manifests.create(self.commits, json.dumps(manifest))
         self.commits, self.position, self.tables = self.commits + 1, commit.position, tables
 
 
+@dataclass(frozen=True)
+class Write:
+    """A write that is under way."""
+
+    finished: Future[None]
+    read_back: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait for the write and return the rows as written."""
+        self.finished.result()
+        return self.read_back()
+
+
 class Commit:
-    """The writes of one commit. They run side by side; `.result()` waits for the rows as written.
+    """The writes of one commit, at most one per table. They run side by side.
 
     `position` holds a few JSON values, such as a stream's batch number, that are committed with them.
     """
@@ -125,24 +147,29 @@ class Commit:
         self._part = f"{output.commits:010d}-{uuid4().hex[:12]}"
         self._writes: list[Future[None]] = []
 
-    def replace(self, name: str, rows: DataFrame, **layout) -> Write:
-        """Make the rows the table's whole content. `layout` is `partition_by`, `sort_by` and `format`."""
-        return self._write(name, rows, [], [], **layout)
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> Write:
+        """Make the rows the table's whole content."""
+        return self._write(name, rows, [], [], layout)
 
-    def append(self, name: str, rows: DataFrame, **layout) -> Write:
-        """Add the rows to the table."""
-        return self._write(name, rows, self._parts(name), [], **layout)
+    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> Write:
+        """Add the rows to a log, whose parts are never rewritten."""
+        return self._write(name, rows, self._parts(name), [], layout)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], **layout) -> None:
-        """Put the rows in place of the stored rows with the same keys, writing only these rows."""
+    def insert(self, name: str, rows: DataFrame) -> None:
+        """Append rows to a table that is read back often, and whose parts are therefore merged."""
+        self.upsert(name, rows, keys=[])
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Layout = PLAIN) -> None:
+        """Put the rows in place of the stored rows with the same keys, usually writing only these rows."""
         parts = self._parts(name)
-        if len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = upsert(self._output.read(name), rows, keys), []
-        self._write(name, rows, parts, list(keys), **layout)
+        if len(parts) >= MAX_PARTS:
+            parts, merged = self._split_for_merging(self._output.tables[name])
+            rows = upsert(merged, rows, keys) if keys else merged.unionByName(rows)
+        self._write(name, rows, parts, list(keys), layout)
 
     def folder(self, name: str) -> str:
         """A new folder for something that is not a table; its path is committed as `position[name]`."""
-        self.position[name] = f"{self._output.path}/{name}/part={self._part}"
+        self.position[name] = self._folder(name)
         return self.position[name]
 
     def wait(self) -> None:
@@ -150,31 +177,22 @@ class Commit:
         for write in self._writes:
             write.result()
 
+    def _folder(self, name: str) -> str:
+        return f"{self._output.path}/{name}/part={self._part}"
+
     def _parts(self, name: str) -> list[str]:
         return self._output.tables[name].parts if name in self._output.tables else []
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        earlier_parts: list[str],
-        keys: list[str],
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        format: str = "parquet",
-    ) -> Write:
-        table = StoredTable(rows.schema.jsonValue(), [*earlier_parts, self._part], keys, format)
-        self.tables[name] = table
-        if partition_by:
-            # Few files per folder, while a folder with a large share of the rows gets several tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-
-        def write() -> None:
-            writer = rows.write.format(format).options(**TEXT_OPTIONS).partitionBy(*partition_by)
-            writer.save(f"{self._output.path}/{name}/part={self._part}")
+    def _split_for_merging(self, table: StoredTable) -> tuple[list[str], DataFrame]:
+        """The parts to keep and the rows to write again. The first part is kept while it outweighs the rest."""
+        first, later = (self._output.read_parts(table, parts) for parts in (table.parts[:1], table.parts[1:]))
+        if first.count() > later.count():
+            return table.parts[:1], later
+        return [], self._output.read(table.name)
 
-        finished = self._pool.submit(inheritable_thread_target(self._output.spark)(write))
-        self._writes.append(finished)
-        return Write(finished, lambda: self._output.read_parts(name, table, [self._part]).drop("part"))
+    def _write(self, name: str, rows: DataFrame, kept_parts: list[str], keys: list[str], layout: Layout) -> Write:
+        table = StoredTable(name, rows.schema.jsonValue(), layout.format, keys, [*kept_parts, self._part])
+        self.tables[name] = table
+        in_this_job = inheritable_thread_target(self._output.spark)(layout.write)
+        self._writes.append(self._pool.submit(in_this_job, rows, self._folder(name)))
+        return Write(self._writes[-1], lambda: self._output.read_parts(table, [self._part]))

@@ -1,5 +1,6 @@
 import json
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def test_every_job_is_a_command_with_its_own_defaults():
     assert parser.parse_args(["gateway_decisions", "in", "--burst", "3"]).burst == 3
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_alert_rules_come_from_a_file(spark, awkward_dir, tmp_path, monkeypatch):
     rule = {"name": "Busy", "signal": "process_cpu_usage", "comparison": ">", "threshold": 0.5}
     rules = tmp_path / "rules.json"

@@ -39,17 +39,20 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert Output(spark, tmp_path).read("numbers").count() == 1
 
 
-def test_upserts_show_the_latest_rows_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_UPSERT_PARTS", 3)
+def test_upserts_show_the_latest_rows_before_and_after_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_PARTS", 3)
     output, expected, parts = Output(spark, tmp_path), {}, []
-    for version, keys in enumerate(["abc", "bd", "b", "", "ae"]):
+    for version, keys in enumerate(["abc", "bd", "b", "", "ae", "f"]):
         changes = dict.fromkeys(keys, version)
         with output.commit() as commit:
-            commit.upsert("letters", frame(spark, changes.items(), "key string, version int"), ["key"])
+            rows = frame(spark, changes.items(), "key string, version int")
+            commit.upsert("letters", rows, ["key"])
+            commit.insert("history", rows)
         expected |= changes
         parts.append(len(output.tables["letters"].parts))
         assert_same_rows(rows_of(output.read("letters")), expected.items())
-    assert parts == [1, 2, 3, 1, 2]
+    assert parts == [1, 2, 3, 2, 3, 1]
+    assert Output(spark, tmp_path).read("history").count() == 9
 
 
 def test_inputs_refuse_an_output_folder_without_a_commit(spark, awkward_dir, tmp_path):
