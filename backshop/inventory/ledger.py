@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 from backshop.functions.logic import is_true, or_zero
 from backshop.inventory.shelf import CONFIRM, RESERVE, RESULT_SCHEMA, SET_STOCK, judge
 from backshop.operators.clamped import small_clamped_balance
-from backshop.operators.keyed import per_key, stack
+from backshop.operators.keyed import gather_keys, per_key, stack
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.lineage import scratch_table
 
 _ARRIVAL = ("seq", "action", "order_id")
+_HOLD_KEY = ["product_id", "order_id"]
 
 # Settling takes several passes, so a product must be this much hotter than usual to be worth it.
 _PATIENCE = 4
@@ -29,9 +30,7 @@ _PATIENCE = 4
 
 def commands(rows: DataFrame, action: int | Column, *carried: str | Column) -> DataFrame:
     """Rows as ledger commands. The `carried` columns come back unchanged in the log."""
-    return rows.select(
-        "seq", "ts", "product_id", "order_id", "quantity", F.lit(action).alias("action"), *carried
-    )
+    return rows.select("seq", "ts", "product_id", "order_id", "quantity", F.lit(action).alias("action"), *carried)
 
 
 def apply_commands(
@@ -54,9 +53,10 @@ def apply_commands(
         return rows.withColumns(opening)
 
     ordinary, hot, slices = split_hot_keys(log, ["product_id"], _ARRIVAL, _PATIENCE)
-    judged = [_judge_slices(with_opening_state(ordinary).withColumn(SLICE, F.lit(0)).repartition("product_id"))]
+    judged = [_judge_slices(gather_keys(with_opening_state(ordinary), "product_id"))]
     if hot is not None:
-        judged += _settle(with_opening_state(hot), slices)
+        spans = per_key(hot, _HOLD_KEY, first=F.min(SLICE), last=F.max(SLICE))
+        judged += _settle(with_opening_state(hot), slices, scratch_table(spans.where("first < last")))
     return stack(*judged).drop(SLICE, "_stock", "_hold")
 
 
@@ -85,7 +85,7 @@ def changed_reservations(judged: DataFrame, reservations: DataFrame) -> DataFram
     arrival = F.struct(*_ARRIVAL)
     effects = per_key(
         judged.where(_changes_hold()),
-        ["order_id", "product_id"],
+        _HOLD_KEY,
         first_ts=F.min_by("ts", arrival),
         last=F.max_by(F.struct(_hold_after().alias("hold"), "ts"), arrival),
     )
@@ -127,12 +127,17 @@ def _judge_slices(log: DataFrame) -> DataFrame:
     return log.sortWithinPartitions("product_id", *_ARRIVAL).mapInArrow(judge, schema)
 
 
-def _settle(open_slices: DataFrame, slices: int) -> list[DataFrame]:
-    """Judge the slices of hot products again and again, until each has started from its true state."""
+def _settle(open_slices: DataFrame, slices: int, shared_orders: DataFrame) -> list[DataFrame]:
+    """Judge the slices of hot products again and again, until each has started from its true state.
+
+    That state is the product's counters and the reservations of the `shared_orders`, which occur in
+    more than one slice.
+    """
     settled, columns = [], open_slices.columns
     while True:
         trial = scratch_table(_judge_slices(open_slices.repartitionById(slices, SLICE)))
-        stock_fixes, hold_fixes = scratch_table(_stock_fixes(trial)), scratch_table(_hold_fixes(trial))
+        stock_fixes = scratch_table(_stock_fixes(trial))
+        hold_fixes = scratch_table(_hold_fixes(trial.join(shared_orders, _HOLD_KEY, "left_semi")))
         wrong = stack(stock_fixes, hold_fixes)
         if wrong.isEmpty():
             return [*settled, trial]
@@ -145,7 +150,7 @@ def _settle(open_slices: DataFrame, slices: int) -> list[DataFrame]:
         open_slices = (
             trial.where(in_doubt)
             .join(F.broadcast(stock_fixes), ["product_id", SLICE], "left")
-            .join(hold_fixes, ["product_id", "order_id", SLICE], "left")
+            .join(hold_fixes, [*_HOLD_KEY, SLICE], "left")
             .withColumns({name: F.coalesce(f"_fixed{name}", name) for name in ("_stock", "_hold")})
             .select(columns)
         )
@@ -186,12 +191,9 @@ def _stock_fixes(trial: DataFrame) -> DataFrame:
 
 def _hold_fixes(trial: DataFrame) -> DataFrame:
     """The orders that a slice saw in another state than earlier slices left them in, with that."""
-    seen = (
-        trial.where(F.col("action") != SET_STOCK)
-        .groupBy("product_id", "order_id", SLICE, "_hold")
-        .agg(F.max_by(_hold_after(), F.when(_changes_hold(), F.struct(*_ARRIVAL))).alias("change"))
-    )
-    so_far = Window.partitionBy("product_id", "order_id").orderBy(SLICE)
+    change = F.max_by(_hold_after(), F.when(_changes_hold(), F.struct(*_ARRIVAL)))
+    seen = per_key(trial, [*_HOLD_KEY, SLICE, "_hold"], change=change)
+    so_far = Window.partitionBy(*_HOLD_KEY).orderBy(SLICE)
     last_change = F.last("change", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     revised = seen.withColumn("_fixed_hold", F.coalesce(last_change, F.first("_hold").over(so_far)))
-    return revised.where("_fixed_hold != _hold").select("product_id", "order_id", SLICE, "_fixed_hold")
+    return revised.where("_fixed_hold != _hold").select(*_HOLD_KEY, SLICE, "_fixed_hold")

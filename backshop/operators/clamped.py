@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from backshop.operators.keyed import last_per_key
+from backshop.operators.keyed import gather_keys, last_per_key
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.lineage import materialize
 
@@ -44,7 +44,7 @@ def clamped_balance(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
 
 def small_clamped_balance(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """As `clamped_balance`, for rows among which no key can be hot."""
-    composed = _compose_earlier(rows.repartition(key), key, order)
+    composed = _compose_earlier(gather_keys(rows, key), key, order)
     return composed.withColumn("balance", F.col("_ceiling")).drop(*_EARLIER)
 
 

@@ -43,6 +43,15 @@ def mark_preceded(rows: DataFrame, keys: Sequence[str], by: Column) -> DataFrame
     return marked.withColumn("preceded", F.expr("coalesce(_first < seq, false)")).drop("_first", "_last")
 
 
+def gather_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Put each key's rows in one partition, for a step that walks partitions in order.
+
+    Spark drops a `repartition(keys)` that follows a join on the same keys, and may afterwards split
+    that join's hot partitions, which would tear a key apart. A repartition by hash is never dropped.
+    """
+    return rows.repartition(F.xxhash64(*keys))
+
+
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table with the rows of `changes` put in place of those that have the same key."""
     kept = table.join(changes.select(*keys), list(keys), "left_anti")

@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logs and metrics compress so well that the default megabyte can be seconds of work for one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The default type has no statistics to skip files by, and other tools read it without its zone.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # Settings that can only be chosen when the application starts.

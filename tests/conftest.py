@@ -6,7 +6,7 @@ import pytest
 
 from backshop.plans.session import TASK_ROWS, build_session
 from tests.awkward import AwkwardShop
-from tests.support import add_rows
+from tests.support import LARGE_DATA_PLANS, add_rows, session_with
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +27,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tight(spark):
-    """A session in which a few rows already make a key hot, and whose clocks change during the test data."""
-    session = spark.newSession()
-    session.conf.set(TASK_ROWS, "3")
-    session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    return session
+    """A session that plans as for large data, finds a few rows hot, and has a clock change in the test data."""
+    settings = {TASK_ROWS: "3", "spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/St_Johns"}
+    return session_with(spark, LARGE_DATA_PLANS | settings)
 
 
 @pytest.fixture(scope="session")

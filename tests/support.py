@@ -20,6 +20,23 @@ from backshop.sources.schemas import SCHEMAS
 # Columns whose wording is free; they are tested for what they must contain instead.
 FREE_TEXT = {"render_notifications": ("subject", "body"), "validate_commands": ("message",)}
 
+# Settings under which small tables are joined as large ones are: shuffled, with hot partitions split.
+LARGE_DATA_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+}
+
+
+def session_with(spark, settings):
+    """A new session with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
 
 def add_rows(folder, **tables):
     """Add a file with the given rows to each named table, making every table that is missing empty."""

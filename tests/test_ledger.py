@@ -10,7 +10,7 @@ from backshop.inventory.jobs import inventory_ledger, reserve_stock
 from backshop.plans.session import TASK_ROWS
 from backshop.sources.outputs import Output
 from tests.replay import inventory as replay
-from tests.support import Tables, add_rows, assert_same_rows, check_result, rows_of
+from tests.support import LARGE_DATA_PLANS, Tables, add_rows, assert_same_rows, check_result, rows_of, session_with
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 
@@ -80,11 +80,18 @@ def test_closing_tables_match_a_sequential_pass_and_a_rerun_changes_nothing(tigh
     assert {"OTHER_PRODUCT", "BAD_QUANTITY", "MISSING_FIELD"} <= rejections
 
 
+@pytest.mark.parametrize("late_broadcast", ["-1", "10m"], ids=["skew split", "late broadcast"])
+def test_a_product_stays_in_one_task_when_its_stock_join_is_replanned(spark, tmp_path, late_broadcast):
+    session = session_with(spark, LARGE_DATA_PLANS | {"spark.sql.adaptive.autoBroadcastJoinThreshold": late_broadcast})
+    orders = [("order.created", "busy", f"o{number}", 1) for number in range(2_000)]
+    folder = write_log(tmp_path, {"busy": (1_000, 0)}, orders)
+    add_rows(folder, reservations=[{"order_id": "o7", "product_id": "busy", "quantity": 1, "status": "CANCELLED"}])
+    check_result(reserve_stock, reserve_stock(session, folder), folder)
+
+
 @pytest.mark.parametrize("stock", [10**6, 5_000], ids=["stays in stock", "sells out"])
 def test_a_hot_product_settles_in_far_fewer_passes_than_it_has_slices(spark, tmp_path, monkeypatch, stock):
-    session = spark.newSession()
-    session.conf.set(TASK_ROWS, "10")
-    session.conf.set("spark.sql.shuffle.partitions", "25")
+    session = session_with(spark, {TASK_ROWS: "10", "spark.sql.shuffle.partitions": "25"})
     rng = random.Random(0)
     orders = [("order.created", "hot", f"o{number}", rng.choice([1, 2, 3, 9])) for number in range(3_000)]
     for position in rng.sample(range(1, 3_000), 100):

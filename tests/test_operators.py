@@ -12,16 +12,13 @@ from backshop.operators.running import highest, latest, rank_from_zero, running,
 from backshop.operators.runs import runs
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.session import TASK_ROWS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, session_with
 
 
 @pytest.fixture(scope="module")
 def scattered(spark):
     """A session that keeps even tiny shuffles spread over all their partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set(TASK_ROWS, "40")
-    return session
+    return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", TASK_ROWS: "40"})
 
 
 @pytest.fixture(scope="module")

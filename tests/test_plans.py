@@ -13,6 +13,7 @@ from backshop.operators.keyed import per_key
 from backshop.quality.jobs import audit_constraints
 from backshop.sources.inputs import Inputs
 from backshop.traffic.jobs import audit_claims, authorize_requests, classify_routes
+from tests.support import LARGE_DATA_PLANS, session_with
 
 
 @pytest.fixture
@@ -47,10 +48,7 @@ def test_log_and_metric_jobs_stay_in_the_jvm_with_few_shuffles(job, shuffles, sp
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session = session_with(spark, LARGE_DATA_PLANS)
     rows = session.range(0, 20_000, 1, 8).withColumn("key", F.expr("if(id % 20 = 0, id, -1)"))
 
     joined = rows.join(per_key(rows, ["key"], first=F.min("id")), "key", "left")
