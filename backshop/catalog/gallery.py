@@ -5,15 +5,17 @@ is then the surviving stored entries followed by the surviving additions, so no
 call by call.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.catalog.images import image_flaw, listed_images
-from backshop.functions.logic import is_true, present
+from backshop.functions.logic import is_true, or_zero, present
 from backshop.functions.text import length_or_zero
-from backshop.operators.keyed import distinct_keys, per_key
-from backshop.operators.running import latest, running
-from backshop.sources.schemas import IMAGES
+from backshop.operators.keyed import distinct_keys, per_key, stack
+from backshop.operators.running import latest, rank_from_zero, running
+from backshop.plans.lineage import materialize
+
+MAX_ENTRIES_PER_ROW = 100_000
 
 _ENTRY = ["product_id", "image_id"]
 
@@ -21,7 +23,7 @@ _ENTRY = ["product_id", "image_id"]
 def judge_gallery_calls(calls: DataFrame, products: DataFrame, blobs: DataFrame) -> DataFrame:
     """Each add_image and remove_image call with its `outcome`: ADDED, REMOVED or why it did nothing."""
     uploads = blobs.select("image_id", F.coalesce(image_flaw(), F.lit("ADDED")).alias("upload"))
-    calls = calls.select("seq", "ts", "op", *_ENTRY).join(uploads, "image_id", "left")
+    calls = materialize(calls.select("seq", "ts", "op", *_ENTRY).join(uploads, "image_id", "left"))
     removes = F.col("op") == "remove_image"
     leaves_listed = F.when(removes, False).when(F.col("upload") == "ADDED", True)
 
@@ -45,34 +47,24 @@ def judge_gallery_calls(calls: DataFrame, products: DataFrame, blobs: DataFrame)
 def apply_gallery_calls(judged: DataFrame, products: DataFrame) -> DataFrame:
     """The catalog with the image lists that the applied calls leave.
 
-    Any removal renumbers the list and leaves a primary image in it, and so does adding to an empty
-    list. Otherwise flaws in the stored entries stay.
+    A list that outgrows `MAX_ENTRIES_PER_ROW` continues on further rows of the same product;
+    `first_position` says where each row's part of the list begins.
     """
-    edits = per_key(
-        _fates(judged),
-        ["product_id"],
-        dropped=F.collect_list(F.when(F.col("was_stored"), F.col("image_id"))),
-        added=F.sort_array(F.collect_list(F.when(F.col("ends_listed"), F.struct("seq", "image_id"))))["image_id"],
-        renumbered=F.bool_or("was_removed"),
-        edited_at=F.max_by("ts", "seq"),
-    )
-    stored = F.coalesce("images", F.array().cast(IMAGES))
-    kept = F.filter(stored, lambda entry: ~is_true(F.array_contains("dropped", entry["image_id"])))
-    appended = F.transform("added", lambda image_id, index: _entry(image_id, F.size(stored) + index, F.lit(False)))
-    has_primary = is_true(F.array_contains("entries.is_primary", True))
-    promote = (F.col("renumbered") | (length_or_zero("images") == 0)) & ~has_primary
-
-    def finish(entry: Column, position: Column) -> Column:
-        sort_order = F.when(F.col("renumbered"), position).otherwise(entry["sort_order"])
-        return _entry(entry["image_id"], sort_order, is_true(entry["is_primary"]) | ((position == 0) & promote))
-
-    images = F.when(F.isnull("edited_at"), F.col("images")).otherwise(F.transform("entries", finish))
-    return (
-        products.join(edits, "product_id", "left")
-        .withColumn("entries", F.concat(kept, appended))
-        .withColumns({"images": images, "updated_at": F.coalesce("edited_at", "updated_at")})
-        .select(products.columns)
+    fates = materialize(_fates(judged))
+    edits = per_key(fates, ["product_id"], renumbered=F.bool_or("was_removed"), edited_at=F.max_by("ts", "seq"))
+    entries = _final_entries(fates, products.select("product_id", "images").join(edits, "product_id"))
+    lists = per_key(
+        entries.withColumn("first_position", F.col("position") - F.col("position") % MAX_ENTRIES_PER_ROW),
+        ["product_id", "first_position"],
+        entries=F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"],
     )
+    edited = {
+        "images": F.when(F.isnull("edited_at"), F.col("images")).otherwise(F.coalesce("entries", F.array())),
+        "updated_at": F.coalesce("edited_at", "updated_at"),
+        "first_position": or_zero("first_position"),
+    }
+    catalog = products.join(edits, "product_id", "left").join(lists, "product_id", "left")
+    return catalog.withColumns(edited).select(*products.columns, "first_position")
 
 
 def removed_images(judged: DataFrame) -> DataFrame:
@@ -80,28 +72,49 @@ def removed_images(judged: DataFrame) -> DataFrame:
     return _fates(judged).where("NOT ends_listed").select(*_ENTRY, "seq")
 
 
-def gallery_entries(products: DataFrame) -> DataFrame:
-    """One row per entry of every image list, with its `position`."""
-    return products.select("product_id", F.posexplode("images").alias("position", "entry")).select(
-        "product_id", "position", "entry.image_id", "entry.sort_order", is_true("entry.is_primary").alias("is_primary")
+def gallery_entries(catalog: DataFrame) -> DataFrame:
+    """One row per entry of the image lists that `apply_gallery_calls` returns, with its `position`."""
+    return catalog.select("*", F.posexplode("images").alias("index", "entry")).select(
+        "product_id",
+        (F.col("first_position") + F.col("index")).alias("position"),
+        "entry.image_id",
+        "entry.sort_order",
+        is_true("entry.is_primary").alias("is_primary"),
     )
 
 
 def _fates(judged: DataFrame) -> DataFrame:
-    """What the applied calls, which alternate between adding and removing, did to each image."""
+    """For each image that applied calls touched: whether it was ever removed, and what the last call did."""
     added = F.col("outcome") == "ADDED"
-    return (
-        judged.where("outcome IN ('ADDED', 'REMOVED')")
-        .groupBy(*_ENTRY)
-        .agg(
-            F.min_by(~added, "seq").alias("was_stored"),
-            F.bool_or(~added).alias("was_removed"),
-            F.max_by(added, "seq").alias("ends_listed"),
-            F.max_by("ts", "seq").alias("ts"),
-            F.max("seq").alias("seq"),
-        )
+    return per_key(
+        judged.where("outcome IN ('ADDED', 'REMOVED')"),
+        _ENTRY,
+        was_removed=F.bool_or(~added),
+        ends_listed=F.max_by(added, "seq"),
+        ts=F.max_by("ts", "seq"),
+        seq=F.max("seq"),
     )
 
 
-def _entry(image_id: Column, sort_order: Column, is_primary: Column) -> Column:
-    return F.struct(image_id.alias("image_id"), sort_order.alias("sort_order"), is_primary.alias("is_primary"))
+def _final_entries(fates: DataFrame, edited: DataFrame) -> DataFrame:
+    """The `position` and `entry` of everything in the final lists of the edited products.
+
+    Any removal renumbers a list and leaves a primary image in it, and so does adding to an empty
+    list. Otherwise flaws in the stored entries stay.
+    """
+    stored = edited.select("product_id", F.posexplode("images").alias("index", "entry"))
+    kept = stored.select("product_id", "index", "entry.*").join(fates, _ENTRY, "left_anti")
+    entries = materialize(stack(kept, fates.where("ends_listed").select(*_ENTRY, "seq")))
+
+    tidied = edited.select("product_id", (F.col("renumbered") | (length_or_zero("images") == 0)).alias("tidied"))
+    primaries = per_key(entries, ["product_id"], has_primary=F.bool_or(is_true("is_primary")))
+    position = F.col("rank").cast("int")
+    sort_order = F.when(F.col("tidied") | F.isnotnull("seq"), position).otherwise(F.col("sort_order"))
+    is_primary = is_true("is_primary") | ((position == 0) & F.col("tidied") & ~F.col("has_primary"))
+    entry = F.struct("image_id", sort_order.alias("sort_order"), is_primary.alias("is_primary"))
+    return (
+        running(entries, ["product_id"], ["seq", "index"], rank=rank_from_zero())
+        .join(primaries, "product_id")
+        .join(tidied, "product_id")
+        .select("product_id", position.alias("position"), entry.alias("entry"))
+    )

@@ -39,7 +39,7 @@ def folded(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The folded words of a text; null reads as empty."""
-    return F.regexp_extract_all(folded(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(folded(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}\p{M}_]+"), 0)
 
 
 def content_words(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from backshop.inventory.ledger import apply_commands, commands
 from backshop.inventory.shelf import CANCEL, CONFIRM, RESERVE, SET_STOCK
 from backshop.inventory.stock import stock_count_flaw
 from backshop.operators.keyed import per_key, stack
+from backshop.plans.lineage import materialize
 from backshop.sources.topics import ORDER_CREATED, record_flaw
 
 RESERVATION_STATUSES = ("NEW", "RESERVED", "CONFIRMED", "CANCELLED")
@@ -67,8 +68,8 @@ def made_reservations(judged: DataFrame) -> DataFrame:
 
 def close_reservations(calls: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
     """Judge confirm_reservation and cancel_reservation calls against the stored reservations."""
-    calls = calls.drop("product_id").withColumnRenamed("op", "source")
-    routed = calls.join(reservations.select("order_id", "product_id"), "order_id", "left")
+    calls = calls.selectExpr("seq", "ts", "order_id", "quantity", "op AS source")
+    routed = materialize(calls.join(reservations.select("order_id", "product_id"), "order_id", "left"))
     return run_ledger(routed, stock, reservations)
 
 

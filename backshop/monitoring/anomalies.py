@@ -37,9 +37,10 @@ def watched_values(samples: DataFrame) -> DataFrame:
     """What is watched at each step: gauges, counters as rates, and the signals that alerts compute.
 
     Heap bytes, 5xx counters and latency buckets are watched through the signals made from them,
-    since those are what the alert thresholds apply to.
+    since those are what the alert thresholds apply to. Uptime is a clock and has no usual level.
     """
-    gauges = last_per_step(samples.where(is_gauge() & ~signals.is_heap())).withColumnRenamed("cell", "step")
+    levels = samples.where(is_gauge() & ~signals.is_heap() & (F.col("metric") != signals.UPTIME))
+    gauges = last_per_step(levels).withColumnRenamed("cell", "step")
     failing = (F.col("metric") == signals.REQUEST_COUNT) & signals.is_server_error(label("status"))
     counters = rates(samples.where(is_counter() & ~failing), [ONE_MINUTE]).withColumnRenamed("rate", "value")
     values = stack(gauges, counters, signal_values(samples, COMPUTED_SIGNALS))

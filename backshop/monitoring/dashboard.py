@@ -18,7 +18,7 @@ READING_PANELS = {
     "threads": ("jvm_threads_live_threads", "jvm_threads_daemon_threads", "jvm_threads_peak_threads"),
     "cpu": ("process_cpu_usage", "system_cpu_usage"),
     "lag": (signals.CONSUMER_LAG,),
-    "uptime": ("process_uptime_seconds",),
+    "uptime": (signals.UPTIME,),
     "files": ("process_files_open_files",),
     "pool": ("hikaricp_connections_active", signals.PENDING_CONNECTIONS, "hikaricp_connections_max"),
 }

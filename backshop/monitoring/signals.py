@@ -11,7 +11,7 @@ from backshop.monitoring.series import label, readings
 REQUEST_COUNT = "http_server_requests_seconds_count"
 REQUEST_BUCKETS = "http_server_requests_seconds_bucket"
 MEMORY_USED, MEMORY_MAX = "jvm_memory_used_bytes", "jvm_memory_max_bytes"
-UP = "up"
+UP, UPTIME = "up", "process_uptime_seconds"
 CONSUMER_LAG = "kafka_consumer_fetch_manager_records_lag"
 PENDING_CONNECTIONS = "hikaricp_connections_pending"
 

@@ -70,7 +70,7 @@ def new_mails(due: DataFrame, addresses: DataFrame, log: DataFrame) -> DataFrame
     `addresses` are those known before any of the notices.
     """
     addressed = (
-        with_recipients(due.select("seq", "ts", "user_id", "email", *MAIL_KEY))
+        with_recipients(due)
         .join(addresses.selectExpr("user_id", "email AS cached"), "user_id", "left")
         .selectExpr(*MAIL_KEY, "seq", "coalesce(recipient_email, cached) AS recipient_email", "ts AS sent_at")
     )

@@ -11,6 +11,7 @@ from backshop.notifications.notices import (
     notices,
     with_delivery,
 )
+from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import USER_CREATED, incomplete, subscribe
@@ -36,7 +37,7 @@ def notification_stream(
     def handle(records: DataFrame, commit: Commit) -> None:
         commit.append("rejects", incomplete(records, *NOTIFYING_TOPICS))
         commit.upsert("addresses", latest_addresses(records), ["user_id"])
-        due = notices(records)
+        due = materialize(notices(records).select("seq", "ts", "user_id", "email", *MAIL_KEY))
         addresses, log = output.lookup("addresses", due, "user_id"), output.lookup("notifications", due, *MAIL_KEY)
         commit.insert("notifications", with_delivery(new_mails(due, addresses, log), inputs.calls("mail_result")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def per_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def per_key(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Aggregate by key, for a result that is joined back to rows with hot keys.
 
     Adaptive execution splits a skewed join only if both sides are shuffled for it. A plain
@@ -25,12 +25,12 @@ def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Each key's row with the lowest `order`."""
-    return per_key(rows, keys, _row=F.min_by(_other_columns(rows, keys), order)).select(*keys, "_row.*")
+    return per_key(rows, keys, **{name: F.min_by(name, order) for name in rows.columns if name not in keys})
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Each key's row with the highest `order`."""
-    return per_key(rows, keys, _row=F.max_by(_other_columns(rows, keys), order)).select(*keys, "_row.*")
+    return per_key(rows, keys, **{name: F.max_by(name, order) for name in rows.columns if name not in keys})
 
 
 def mark_preceded(rows: DataFrame, keys: Sequence[str], by: Column) -> DataFrame:
@@ -61,7 +61,3 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name, with null for columns that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))

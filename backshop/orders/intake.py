@@ -55,3 +55,9 @@ def admit(requests: DataFrame, stock: DataFrame) -> DataFrame:
     return check_availability(requests, stock).select(
         *requests.columns, outcome.alias("outcome"), *only_if(admitted, status=F.lit("NEW"), created_at="ts")
     )
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """The requests that `admit` turned away, each with the reason in `rejection`."""
+    turned_away = judged.where("status IS NULL").withColumn("rejection", F.coalesce("rejection", "outcome"))
+    return turned_away.drop("outcome", "status", "created_at")

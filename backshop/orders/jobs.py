@@ -7,11 +7,11 @@ from backshop.functions.logic import only_if, or_zero
 from backshop.functions.times import utc_day
 from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
 from backshop.notifications.rendering import render
-from backshop.operators.keyed import per_key, stack, upsert
+from backshop.operators.keyed import stack, upsert
 from backshop.orders import saga
 from backshop.orders.exports import read_export
 from backshop.orders.history import DEFAULT_PAGE_SIZE, look_up, pages_of_all, pages_per_user
-from backshop.orders.intake import admit, order_requests
+from backshop.orders.intake import admit, order_requests, refused
 from backshop.orders.status import (
     ANNOUNCED_STATUSES,
     ORDER_COLUMNS,
@@ -47,40 +47,33 @@ def order_saga(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     inputs = Inputs(spark, input_dir)
     stock, no_reservations = inputs.table("inventory_items"), empty_table(spark, SCHEMAS["reservations"])
     requests = materialize(admit(order_requests(inputs.calls("create_order")), stock))
-    admitted = saga.as_placed(requests.where("status = 'NEW'")).withColumn("admitted", F.lit(True))
-    releases = saga.release_commands(inputs.calls("cancel_order"), admitted)
-    log = stack(saga.reservation_commands(admitted), releases.withColumn("seq", F.lit(saga.AFTER_THE_BATCH)))
+    log = materialize(saga.batch_commands(requests, inputs.calls("cancel_order")))
     judged = materialize(apply_commands(log, stock, no_reservations))
     steps = saga.transitions(judged)
 
     with Output(spark, output_dir).commit() as commit:
-        refused = requests.where("status IS NULL").withColumn("rejection", F.coalesce("rejection", "outcome"))
-        commit.replace("rejects", refused.drop("outcome", "status", "created_at"))
+        commit.replace("rejects", refused(requests))
         orders = commit.replace("orders", saga.closing_orders(steps))
         commit.replace("reservations", changed_reservations(judged, no_reservations))
         commit.replace("inventory_items", upsert(stock, changed_stock(judged, stock), ["product_id"]))
         for topic, records in saga.topic_records(steps).items():
             commit.replace(topic, records)
-        announcements = complete(inputs.records(USER_CREATED), USER_CREATED)
-        outbox = commit.replace("outbox", render(saga.addressed_notices(steps, announcements), "recipient_email"))
-
-    mails = per_key(outbox.result(), ["reference_id"], mails=F.count("*")).toDF("order_id", "mails")
-    rejected = requests.where("outcome = 'OUT_OF_STOCK'").withColumn("status", F.lit("REJECTED"))
-    return stack(orders.result().join(mails, "order_id", "left"), rejected).select(
-        "order_id", "user_id", "product_id", "quantity", "status", "cause", or_zero("mails").cast("int").alias("mails")
-    )
+        notices = saga.addressed_notices(steps, complete(inputs.records(USER_CREATED), USER_CREATED))
+        outbox = commit.replace("outbox", render(notices, "recipient_email"))
+    return saga.batch_report(requests, orders.result(), outbox.result())
 
 
 def order_intake(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate order requests, check stock without holding any, and store admitted orders as NEW.
 
-    Writes `outcomes`, `shop_orders` and the topic `order.created`; returns one row per call.
+    Writes `outcomes`, `rejects`, `shop_orders` and the topic `order.created`; returns one row per call.
     """
     inputs = Inputs(spark, input_dir)
     orders = inputs.table("shop_orders")
     judged = admit(order_requests(inputs.calls("create_order"), orders), inputs.table("inventory_items"))
     with Output(spark, output_dir).commit() as commit:
         judged = commit.replace("outcomes", judged).result()
+        commit.replace("rejects", refused(judged))
         admitted = judged.where("status = 'NEW'").withColumn("updated_at", F.col("ts"))
         commit.replace("shop_orders", orders.unionByName(admitted.select(*ORDER_COLUMNS)))
         commit.replace(ORDER_CREATED, encode(admitted, ORDER_CREATED))

@@ -8,12 +8,12 @@ from backshop.inventory.ledger import commands
 from backshop.inventory.reservations import with_answers
 from backshop.inventory.shelf import RELEASE, RESERVE
 from backshop.notifications.notices import with_recipients
-from backshop.operators.keyed import first_per_key, last_per_key, stack
+from backshop.operators.keyed import first_per_key, last_per_key, per_key, stack
 from backshop.orders.status import ORDER_COLUMNS, ORDER_CONTENT
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, ORDER_STATUS_CHANGED, encode
 
 # A ledger position after every real one.
-AFTER_THE_BATCH = 2**63 - 1
+_AFTER_THE_BATCH = 2**63 - 1
 
 _CARRIED = ("user_id", "created_at", "created_seq")
 
@@ -36,6 +36,13 @@ def release_commands(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
     return first_per_key(commands(permitted, RELEASE, *_CARRIED, F.col("seq").alias("last_seq")), ["order_id"])
 
 
+def batch_commands(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The reservations of the admitted requests, followed by their releases, which so serve no other order."""
+    admitted = as_placed(requests.where("status = 'NEW'")).withColumn("admitted", F.lit(True))
+    releases = release_commands(cancellations, admitted).withColumn("seq", F.lit(_AFTER_THE_BATCH))
+    return stack(reservation_commands(admitted), releases)
+
+
 def transitions(judged: DataFrame) -> DataFrame:
     """The ledger rows that set an order's status, with that `status` and its `cause`."""
     done, releases = F.col("outcome") == "OK", F.col("action") == RELEASE
@@ -69,3 +76,12 @@ def addressed_notices(steps: DataFrame, announcements: DataFrame) -> DataFrame:
     changes = known.where("order_id IS NOT NULL AND recipient_email IS NOT NULL")
     kinds = F.array(F.when(F.col("action") == RESERVE, "ORDER_CREATED"), F.concat(F.lit("ORDER_"), "status"))
     return changes.withColumnRenamed("order_id", "reference_id").withColumn("type", F.explode(F.array_compact(kinds)))
+
+
+def batch_report(requests: DataFrame, orders: DataFrame, outbox: DataFrame) -> DataFrame:
+    """The orders and the requests that were rejected for lack of stock, with the number of `mails` queued."""
+    mails = per_key(outbox.withColumnRenamed("reference_id", "order_id"), ["order_id"], queued=F.count("*"))
+    rejected = requests.where("outcome = 'OUT_OF_STOCK'").withColumn("status", F.lit("REJECTED"))
+    return stack(orders.join(mails, "order_id", "left"), rejected).selectExpr(
+        *ORDER_CONTENT, "status", "cause", "int(coalesce(queued, 0)) AS mails"
+    )

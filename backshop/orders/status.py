@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from backshop.functions.access import may_access_order
 from backshop.functions.logic import is_true
-from backshop.operators.keyed import first_per_key, mark_preceded, per_key
+from backshop.operators.keyed import first_per_key, mark_preceded
+from backshop.plans.lineage import materialize
 
 ORDER_STATUSES = ("NEW", "RESERVED", "PAID", "SHIPPED", "COMPLETED", "CANCELLED")
 LIVE_STATUSES = ("RESERVED", "PAID", "SHIPPED", "COMPLETED")
@@ -24,7 +25,7 @@ ORDER_COLUMNS = (*ORDER_CONTENT, "status", "created_at", "updated_at")
 
 
 class Handled(NamedTuple):
-    """One outcome per input row, and the new rows of the orders that changed."""
+    """What handling some input led to, and the new rows of the orders that it created or changed."""
 
     outcomes: DataFrame
     changed: DataFrame
@@ -40,8 +41,9 @@ def announced_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_first_result(orders: DataFrame, results: DataFrame) -> DataFrame:
     """Add `result` (seq, ts, status): the first reservation result of a NEW order, else null."""
-    status = F.when(F.col("success"), "RESERVED").otherwise("CANCELLED").alias("status")
-    first = per_key(results, ["order_id"], result=F.min_by(F.struct("seq", "ts", status), "seq"))
+    first = first_per_key(results.select("order_id", "seq", "ts", "success"), ["order_id"]).selectExpr(
+        "order_id", "struct(seq, ts, if(success, 'RESERVED', 'CANCELLED') AS status) AS result"
+    )
     applies = F.when(F.col("status") == "NEW", F.col("result"))
     return orders.join(first, "order_id", "left").withColumn("result", applies)
 
@@ -86,35 +88,37 @@ def judge_cancellations(calls: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def status_changes(orders: DataFrame, results: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """One row per real change under interleaved results and cancel_order calls.
+def advance(orders: DataFrame, results: DataFrame, cancellations: DataFrame) -> Handled:
+    """Apply interleaved results and cancel_order calls. The outcomes are the real status changes.
 
-    A row is the order after the change, with `cause_seq` and `release_stock`. Calls that came before
+    Each is the order after the change, with `cause_seq` and `release_stock`. Calls that came before
     an order's `created_seq` (null for an order known from the start) find no order and do nothing,
     whereas a result that came before its order still applies.
     """
     calls = _with_orders(cancellations, orders.select("order_id", "user_id", "created_seq"), "inner")
     effective = calls.where(may_access_order() & ~is_true(F.col("seq") < F.col("created_seq")))
-    cancelled = F.struct("seq", "ts", F.lit("CANCELLED").alias("status"))
-    first_call = per_key(effective, ["order_id"], call=F.min_by(cancelled, "seq"))
+    first_calls = first_per_key(effective.select("order_id", "seq", "ts"), ["order_id"]).selectExpr(
+        "order_id", "struct(seq, ts, 'CANCELLED' AS status) AS call"
+    )
 
     result = F.when(~is_true(F.col("call.seq") < F.col("result.seq")), F.col("result"))
     status_at_call = F.coalesce(result["status"], "status")
     call = F.when(status_at_call.isin(*CANCELLABLE_STATUSES), F.col("call"))
-    changes = F.array_compact(F.array(_releasing(result, F.lit(False)), _releasing(call, status_at_call == "RESERVED")))
-    return (
-        with_first_result(orders, results)
-        .join(first_call, "order_id", "left")
-        .withColumn("change", F.explode(changes))
-        .selectExpr(
-            *ORDER_CONTENT,
-            "change.status",
-            "created_at",
-            "change.ts AS updated_at",
-            "change.seq AS cause_seq",
-            "change.release_stock",
-        )
+    steps = F.array(
+        result.withField("release_stock", F.lit(False)),
+        call.withField("release_stock", status_at_call == "RESERVED"),
     )
+    answered = with_first_result(orders, results).join(first_calls, "order_id", "left")
+    advanced = materialize(answered.select(*orders.columns, F.array_compact(steps).alias("steps")))
+
+    def after(step: Column) -> DataFrame:
+        return advanced.withColumn("step", step).withColumns(
+            {"status": F.coalesce("step.status", "status"), "updated_at": F.coalesce("step.ts", "updated_at")}
+        )
+
+    changes = after(F.explode("steps")).selectExpr(*ORDER_COLUMNS, "step.seq AS cause_seq", "step.release_stock")
+    closing = after(F.try_element_at("steps", F.lit(-1))).where("step IS NOT NULL OR created_seq IS NOT NULL")
+    return Handled(changes, closing.select(*ORDER_COLUMNS))
 
 
 def release_requests(changes: DataFrame) -> DataFrame:
@@ -124,7 +128,3 @@ def release_requests(changes: DataFrame) -> DataFrame:
 
 def _with_orders(calls: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     return calls.select("seq", "ts", "order_id", "caller_id", "caller_roles").join(orders, "order_id", how)
-
-
-def _releasing(change: Column, releases: Column) -> Column:
-    return change.withField("release_stock", releases)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock, commands
 from backshop.inventory.shelf import SET_STOCK
 from backshop.inventory.stock import stock_count_flaw
-from backshop.operators.keyed import first_per_key, last_per_key, stack, upsert
+from backshop.operators.keyed import first_per_key, stack, upsert
 from backshop.orders import saga
 from backshop.orders.intake import order_requests
 from backshop.orders.replica import changed_orders, order_record_flaw
-from backshop.orders.status import ORDER_COLUMNS, announced_orders, release_requests, status_changes
+from backshop.orders.status import advance, announced_orders, release_requests
 from backshop.orders.watch import answer_states, order_timings
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
@@ -25,6 +25,7 @@ from backshop.sources.topics import (
     incomplete,
     subscribe,
 )
+from backshop.streaming.merging import run_merged_stream
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
 
 _SAGA_ORDERS = f"{SCHEMAS['shop_orders']}, cause string, created_seq bigint, last_seq bigint"
@@ -95,32 +96,32 @@ def order_status_stream(
 
     Keeps `shop_orders` and the `waiting_results` that came before their order, and appends to
     `status_changes`, `release_requests`, `rejects` and the topic `order.status-changed`; returns all
-    changes so far. A batch takes all new files of both sources, so that neither runs ahead.
+    changes so far.
     """
-    if pace.files_per_batch:
-        raise ValueError("files_per_batch would let one of the two sources overtake the other")
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
 
     def handle(batch: DataFrame, commit: Commit) -> None:
+        # The other calls were only read to tell how far their source has come.
+        batch = batch.where("op IS NULL OR op = 'cancel_order'")
         commit.append("rejects", incomplete(batch, ORDER_CREATED, INVENTORY_RESERVED))
         stored, waiting = output.lookup("shop_orders", batch, "order_id"), output.read("waiting_results")
         orders = materialize(stack(stored, announced_orders(complete(batch, ORDER_CREATED), stored)))
         results = waiting.unionByName(complete(batch, INVENTORY_RESERVED).select(waiting.columns))
         commit.replace("waiting_results", first_per_key(results.join(orders, "order_id", "left_anti"), ["order_id"]))
 
-        changes = status_changes(orders, results, batch.where("op = 'cancel_order'"))
+        changes, changed = advance(orders, results, batch.where("op = 'cancel_order'"))
+        commit.upsert("shop_orders", changed, ["order_id"])
         changes = commit.append("status_changes", changes).result()
         commit.append("release_requests", release_requests(changes))
         commit.append(ORDER_STATUS_CHANGED, encode(changes, ORDER_STATUS_CHANGED, "updated_at"))
-        created = orders.where("created_seq IS NOT NULL").select(*ORDER_COLUMNS)
-        moved = last_per_key(changes, ["order_id"], F.struct("cause_seq", "release_stock"))
-        commit.upsert("shop_orders", upsert(created, moved, ["order_id"]), ["order_id"])
 
     opening = {"shop_orders": inputs.table("shop_orders"), "waiting_results": empty_table(spark, _WAITING_RESULTS)}
-    records = subscribe(inputs.stream("topic_events"), ORDER_CREATED, INVENTORY_RESERVED)
-    calls = inputs.stream("service_calls").where("op = 'cancel_order'")
-    source = stack(records, calls.select("seq", "op", "ts", "order_id", "caller_id", "caller_roles"))
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
+    records, calls = (inputs.stream(name, pace.files_per_batch) for name in ("topic_events", "service_calls"))
+    sources = {
+        "records": subscribe(records, ORDER_CREATED, INVENTORY_RESERVED),
+        "calls": calls.select("seq", "op", "ts", "order_id", "caller_id", "caller_roles"),
+    }
+    run_merged_stream(sources, handle, output, checkpoint_dir, pace, opening)
     changes = output.read("status_changes").withColumnRenamed("updated_at", "changed_at")
     return changes.select(
         "order_id", "status", "user_id", "product_id", "quantity", "cause_seq", "changed_at", "release_stock"

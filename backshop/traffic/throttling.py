@@ -45,7 +45,7 @@ def throttle_arrivals(requests: DataFrame, buckets: DataFrame, limit: Limit) ->
 
     A caller's clock is the highest second seen so far, so a late request never turns it back.
     """
-    unseen = (
+    unseen = materialize(
         requests.distinct()
         .join(buckets.selectExpr("bucket_key", "second AS stored_second", "last_request_id"), "bucket_key", "left")
         .where(~is_true(F.col("request_id") <= F.col("last_request_id")))

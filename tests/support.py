@@ -45,7 +45,10 @@ def add_rows(folder, **tables):
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), _arrow_schema(ddl))
-            pq.write_table(rows, table / f"{len(list(table.iterdir())):04d}.parquet")
+            file = table / f"{len(list(table.iterdir())):04d}.parquet"
+            # A running stream must not see the file before it is whole.
+            pq.write_table(rows, table / ".draft")
+            (table / ".draft").rename(file)
     return str(folder)
 
 

@@ -1,10 +1,10 @@
-"""Committed outputs, chained inputs, keyed records, and the stream runner."""
+"""Committed outputs, chained inputs and keyed records."""
 
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from backshop.plans.lineage import scratch_table, shared_folder
@@ -12,8 +12,7 @@ from backshop.sources import outputs
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
 from backshop.sources.topics import INVENTORY_RESERVED, decode, encode, record_flaw
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from tests.support import add_rows, assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 
@@ -80,32 +79,3 @@ def test_records_survive_encoding_to_the_millisecond_and_junk_is_undecodable(spa
             ("x", None, None, None, None, "UNDECODABLE"),
         ],
     )
-
-
-def count_batches(spark, folder, output_dir, checkpoint_dir=None, pace=CATCH_UP, fail=False):
-    def handle(batch, commit):
-        commit.append("sizes", batch.agg(F.count("*").alias("rows"))).result()
-        assert not fail, "stopped on purpose"
-
-    output = Output(spark, output_dir)
-    run_stream(Inputs(spark, folder).stream("topic_events", pace.files_per_batch), handle, output, checkpoint_dir, pace)
-    return sorted(size for (size,) in rows_of(output.read("sizes")))
-
-
-def test_a_stream_that_stops_inside_a_batch_repeats_it_without_a_trace(spark, tmp_path):
-    folder = add_rows(tmp_path / "in", topic_events=[{"seq": 1}])
-    add_rows(folder, topic_events=[{"seq": 2}, {"seq": 3}])
-    one_by_one = Pace(files_per_batch=1)
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        count_batches(spark, folder, tmp_path / "out", pace=one_by_one, fail=True)
-    assert count_batches(spark, folder, tmp_path / "out", pace=one_by_one) == [1, 2]
-
-    with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        count_batches(spark, folder, tmp_path / "out", tmp_path / "new-checkpoint")
-
-
-def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
-    (tmp_path / "in" / "topic_events.parquet").mkdir(parents=True)
-    assert count_batches(spark, tmp_path / "in", tmp_path / "out") == [0]
-    add_rows(tmp_path / "in", topic_events=[{"seq": 1}])
-    assert count_batches(spark, tmp_path / "in", tmp_path / "out") == [0, 1]

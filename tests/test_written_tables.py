@@ -98,6 +98,8 @@ def cancellations_name_the_owner_and_release_stock(run):
 def each_change_is_announced_once(run):
     assert run.topic("order.status-changed", "status") == run.returned("order_id", "status")
     assert run.table("release_requests", "order_id") == run.returned("order_id", where="release_stock")
+    last = {order_id: status for _, order_id, status in sorted(run.returned("release_stock", "order_id", "status"))}
+    assert Counter(last.items()) <= run.table("shop_orders", "order_id", "status")
     topics = ("order.created", "inventory.reserved")
     assert run.size("rejects") == len(records(run.given, *topics)) - len(complete_records(run.given, *topics))
 
