@@ -44,8 +44,7 @@ def words(text: Column | str) -> Column:
 
 def content_words(text: Column | str) -> Column:
     """The folded words of a text, in order, without stop words."""
-    stop_words = F.split(F.lit(_stop_words()), " ")
-    return F.filter(words(text), lambda word: ~F.array_contains(stop_words, word))
+    return F.filter(words(text), lambda word: ~word.isin(*_stop_words()))
 
 
 def stem(word: Column) -> Column:
@@ -94,9 +93,9 @@ def match_phrases(phrases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 @cache
-def _stop_words() -> str:
+def _stop_words() -> tuple[str, ...]:
     listed = (word for language in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language))
-    return " ".join(sorted({_without_accents(word) for word in listed}))
+    return tuple(sorted({_without_accents(word) for word in listed if word.isalpha()}))
 
 
 def _without_accents(text: str) -> str:

@@ -10,6 +10,7 @@ from backshop.functions.logic import is_true, only_if, or_zero, present
 from backshop.functions.text import is_blank
 from backshop.functions.times import later_by
 from backshop.operators.keyed import mark_preceded, per_key
+from backshop.operators.running import with_next_event
 from backshop.plans.lineage import materialize
 from backshop.quality.validation import first_complaint
 from backshop.sources.schemas import REFRESH_TOKENS
@@ -93,10 +94,7 @@ def apply_verifications(accounts: DataFrame, judged: DataFrame) -> DataFrame:
 def follow_onboarding(registered: DataFrame, verifications: DataFrame, logins: DataFrame) -> DataFrame:
     """Add `verified_at`, `first_login_at`, `stage` and the `blocked_logins` that came before verifying."""
     call = F.struct("seq", "ts").alias("call")
-    uses = verifications.select(F.col("token").alias("verification_token"), call)
-    timely = registered.join(uses, "verification_token").where("call.seq > seq AND call.ts <= token_expires_at")
-    users = materialize(registered.join(per_key(timely, ["email"], verified=F.min("call")), "email", "left"))
-
+    users = materialize(_with_verification(registered, verifications))
     attempts = logins.where("password_ok").select("email", call).join(users, "email").where("call.seq > seq")
     let_in = is_true(F.col("call.seq") > F.col("verified.seq"))
     activity = per_key(attempts, ["email"], login=F.min(F.when(let_in, F.col("call"))), blocked=F.count_if(~let_in))
@@ -108,3 +106,20 @@ def follow_onboarding(registered: DataFrame, verifications: DataFrame, logins: D
         or_zero("blocked").alias("blocked_logins"),
         stage.alias("stage"),
     )
+
+
+def _with_verification(registered: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add `verified`: the first later call with the user's token whose time is within its lifetime.
+
+    That is nearly always the token's very next call. Only if that one is too late are the token's
+    other calls tried, in case a timely one arrived out of order.
+    """
+    uses = calls.selectExpr("seq", "ts", "token AS verification_token")
+    users = with_next_event(registered, uses, "verification_token", "seq")
+    too_late = is_true(F.col("next.ts") > F.col("token_expires_at"))
+    others = users.where(too_late).join(
+        uses.selectExpr("verification_token", "struct(*) AS call"), "verification_token"
+    )
+    delayed = per_key(others.where("call.seq > seq AND call.ts <= token_expires_at"), ["email"], delayed=F.min("call"))
+    verified = F.when(too_late, F.col("delayed")).otherwise(F.col("next"))
+    return users.join(delayed, "email", "left").select(*registered.columns, verified.alias("verified"))

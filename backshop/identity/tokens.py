@@ -10,7 +10,7 @@ from backshop.functions.text import set_text, sha256
 from backshop.functions.times import later_by
 from backshop.operators.graphs import find_roots
 from backshop.operators.keyed import first_per_key, per_key, stack
-from backshop.operators.running import latest, running
+from backshop.operators.running import with_next_event
 from backshop.plans.lineage import materialize
 
 ACCESS_LIFETIME = timedelta(minutes=15)
@@ -109,7 +109,8 @@ def run_sessions(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     spendings = materialize(_first_spendings(candidates, calls.where("op = 'logout'")))
     rotations = spendings.where("successor IS NOT NULL").selectExpr("successor AS node", "token_hash AS parent", "seq")
     chains = find_roots(rotations, order="seq").selectExpr("node AS token_hash", "root")
-    heads = _with_next_sweep(candidates.where("origin != 'REFRESH'"), calls.where("op = 'revoke_all'"))
+    heads = candidates.where("origin != 'REFRESH'").selectExpr("token_hash AS root", "user_id", "issued_seq")
+    heads = with_next_event(heads, calls.where("op = 'revoke_all'").select("user_id", "seq"), "user_id", "issued_seq")
 
     revoked_seq = F.when(~F.col("revoked"), F.least("seq", "sweep_seq"))
     return (
@@ -117,7 +118,7 @@ def run_sessions(calls: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(spendings, "token_hash", "left")
         .join(chains, "token_hash", "left")
         .withColumn("root", F.coalesce("root", "token_hash"))
-        .join(heads.selectExpr("token_hash AS root", "user_id", "sweep_seq"), "root")
+        .join(heads.selectExpr("root", "user_id", "next.seq AS sweep_seq"), "root")
         .where(~is_true(F.col("issued_seq") > F.col("sweep_seq")))
         .withColumns({"revoked": F.col("revoked") | revoked_seq.isNotNull(), "revoked_seq": revoked_seq})
         .select("token_hash", "user_id", "expires_at", "origin", "revoked", "revoked_seq", "issued_seq", "created_at")
@@ -153,12 +154,3 @@ def _first_spendings(candidates: DataFrame, logouts: DataFrame) -> DataFrame:
         "(issued_seq IS NULL OR seq > issued_seq) AND (successor IS NULL OR ts <= expires_at)"
     )
     return first_per_key(effective.select("token_hash", "seq", "successor"), ["token_hash"])
-
-
-def _with_next_sweep(tokens: DataFrame, sweeps: DataFrame) -> DataFrame:
-    """Add `sweep_seq`: the user's first revoke_all call after the token was issued."""
-    timeline = stack(tokens.select("token_hash", "user_id", "issued_seq"), sweeps.select("user_id", "seq"))
-    position = F.coalesce("seq", "issued_seq")
-    backwards = timeline.withColumns({"is_stored": position.isNull(), "countdown": F.bitwise_not(position)})
-    swept = running(backwards, ["user_id"], ["is_stored", "countdown"], sweep_seq=latest(F.col("seq")))
-    return swept.where("token_hash IS NOT NULL")

@@ -61,7 +61,10 @@ def apply_commands(
 
 
 def changed_stock(judged: DataFrame, stock: DataFrame) -> DataFrame:
-    """The closing rows of the items that were changed or created. Each change raises `version`."""
+    """The closing rows of the items that were changed or created. Each change raises `version`.
+
+    The counters stay 64 bits wide, since closing a stored reservation of a negative quantity raises them.
+    """
     arrival = F.struct(*_ARRIVAL)
     effects = per_key(
         judged.where("outcome = 'OK'"),
@@ -72,8 +75,8 @@ def changed_stock(judged: DataFrame, stock: DataFrame) -> DataFrame:
     )
     return effects.join(stock.select("product_id", "version", "created_at"), "product_id", "left").selectExpr(
         "product_id",
-        "int(last.on_hand) AS quantity",
-        "int(last.reserved) AS reserved",
+        "last.on_hand AS quantity",
+        "last.reserved",
         "coalesce(version, -1) + changes AS version",
         "coalesce(created_at, first_ts) AS created_at",
         "last.ts AS updated_at",

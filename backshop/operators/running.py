@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
+from backshop.operators.keyed import stack
 from backshop.operators.slicing import SLICE, split_hot_keys
 
 
@@ -79,6 +80,17 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **column
     return result.unionByName(sliced.drop("_key", "_carry", SLICE))
 
 
+def with_next_event(rows: DataFrame, events: DataFrame, key: str, after: str) -> DataFrame:
+    """Add `next`: the key's first event whose `seq` is above the row's column `after`, as a struct.
+
+    This is an as-of join that looks ahead. A null in `after` comes before all events.
+    """
+    timeline = stack(rows, events.select(key, F.col("seq").alias(after), F.struct("*").alias("_event")))
+    backwards = {"_at_start": F.isnull(after), "_countdown": F.bitwise_not(after), "_is_event": F.isnotnull("_event")}
+    found = running(timeline.withColumns(backwards), [key], list(backwards), next=latest(F.col("_event")))
+    return found.where("NOT _is_event").select(*rows.columns, "next")
+
+
 def _within(spec: Running, keys: Sequence[str], order: Sequence[str]) -> Column:
     last_row = -1 if spec.before else Window.currentRow
     frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)

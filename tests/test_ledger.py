@@ -61,6 +61,12 @@ def test_worked_cases(spark, tmp_path):
     assert rows_of(judged, "outcome", "quantity_after", "reserved_after") == [result for _, result in cases]
 
 
+def test_counters_may_outgrow_their_input_type(spark, tmp_path):
+    folder = write_log(tmp_path, {"a": (2**31 - 1, 0)}, [("confirm_reservation", None, "legacy", None)])
+    add_rows(folder, reservations=[{"order_id": "legacy", "product_id": "a", "quantity": -1, "status": "RESERVED"}])
+    assert rows_of(inventory_ledger(spark, folder), "quantity_after", "reserved_after") == [(2**31, 1)]
+
+
 def test_closing_tables_match_a_sequential_pass_and_a_rerun_changes_nothing(tight, awkward_dir, tmp_path):
     tables = Tables(awkward_dir)
     books = replay.Books(tables)

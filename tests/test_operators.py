@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from backshop.operators.clamped import UNLIMITED, clamped_balance
 from backshop.operators.graphs import connected_components, find_roots, first_come_matching
-from backshop.operators.running import highest, latest, rank_from_zero, running, total
+from backshop.operators.running import highest, latest, rank_from_zero, running, total, with_next_event
 from backshop.operators.runs import runs
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.session import TASK_ROWS
@@ -67,6 +67,15 @@ def test_running_aggregates_carry_across_slices(scattered, skewed_rows):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_the_next_event_is_the_first_strictly_later_one_of_the_same_key(spark):
+    rows = frame(spark, [("a", None), ("a", 2), ("a", 3), ("a", 7), ("b", -9)], "key string, since bigint")
+    events = frame(spark, [("a", -1), ("a", 3), ("a", 7), ("c", 0)], "key string, seq bigint")
+    assert_same_rows(
+        rows_of(with_next_event(rows, events, "key", "since"), "key", "since", "next.seq"),
+        [("a", None, -1), ("a", 2, 3), ("a", 3, 7), ("a", 7, None), ("b", -9, None)],
+    )
+
+
 def test_clamped_balances_carry_across_slices(scattered):
     rng, balances, expected = random.Random(0), defaultdict(lambda: UNLIMITED), []
     for seq in range(3_000):
