@@ -117,9 +117,8 @@ def _with_verification(registered: DataFrame, calls: DataFrame) -> DataFrame:
     uses = calls.selectExpr("seq", "ts", "token AS verification_token")
     users = with_next_event(registered, uses, "verification_token", "seq")
     too_late = is_true(F.col("next.ts") > F.col("token_expires_at"))
-    others = users.where(too_late).join(
-        uses.selectExpr("verification_token", "struct(*) AS call"), "verification_token"
-    )
+    every_call = uses.selectExpr("verification_token", "struct(*) AS call")
+    others = users.where(too_late).join(every_call, "verification_token")
     delayed = per_key(others.where("call.seq > seq AND call.ts <= token_expires_at"), ["email"], delayed=F.min("call"))
     verified = F.when(too_late, F.col("delayed")).otherwise(F.col("next"))
     return users.join(delayed, "email", "left").select(*registered.columns, verified.alias("verified"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import or_zero
 from backshop.functions.times import utc_day
 from backshop.learning.evaluation import as_report
+from backshop.operators.keyed import per_key
+from backshop.plans.lineage import materialize
 
 HORIZON_DAYS = 14
 
@@ -19,6 +21,8 @@ HORIZON_DAYS = 14
 _HALF_LIFE_DAYS = 56
 # How many of its own orders a product needs to count as much as the shop's average order size.
 _SIZE_PRIOR_ORDERS = 100
+# A day counts with at most this many times the usual orders, so that one rush does not set the level.
+_RUSH_FACTOR = 3
 # Orders added to every weekday, so that a short history gives a flat week.
 _WEEKDAY_PRIOR_ORDERS = 10
 
@@ -35,20 +39,21 @@ def daily_demand(orders: DataFrame) -> DataFrame:
 def forecast(history: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
     """`forecast_units` for each product of the history on each of the days from `first_day`."""
     age = F.datediff(F.lit(first_day), "day")
-    weekdays = history.groupBy(F.weekday("day").alias("weekday")).agg(
-        F.sum("orders").alias("orders"), F.sum("units").alias("units"), F.max(age).alias("age")
-    ).collect()
-    orders_on = {row.weekday: row.orders for row in weekdays}
-    span = max((row.age for row in weekdays), default=1)
-    shop_order_size = sum(row.units for row in weekdays) / max(1, sum(orders_on.values()))
+    shop_days = materialize(per_key(history, ["day"], orders=F.sum("orders"), units=F.sum("units")))
+    span, usual_orders, shop_order_size = shop_days.agg(
+        F.coalesce(F.max(age), F.lit(1)), or_zero(F.median("orders")), or_zero(F.sum("units") / F.sum("orders"))
+    ).first()
+    shop_days = shop_days.withColumn("damping", F.least(F.lit(1.0), _RUSH_FACTOR * usual_orders / F.col("orders")))
+    counted = F.col("orders") * F.col("damping")
+    orders_on = dict(shop_days.groupBy(F.weekday("day")).agg(F.sum(counted)).collect())
 
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     effective_days = (1 - decay**span) / (1 - decay)
-    orders_per_day = F.sum(F.col("orders") * F.pow(decay, age - 1)) / effective_days
+    orders_per_day = F.sum(counted * F.pow(decay, age - 1)) / effective_days
     order_size = (F.sum("units") + _SIZE_PRIOR_ORDERS * shop_order_size) / (F.sum("orders") + _SIZE_PRIOR_ORDERS)
-    products = history.groupBy("product_id").agg(
-        F.sum("units").alias("history_units"), (orders_per_day * order_size).alias("level")
-    )
+    damped = history.join(shop_days.select("day", "damping"), "day")
+    products = per_key(damped, ["product_id"], history_units=F.sum("units"), level=orders_per_day * order_size)
+
     rhythm = F.lit(_weekday_factors(orders_on, first_day, span))[F.weekday("day")]
     horizon = F.lit([first_day + timedelta(days=offset) for offset in range(days)])
     return products.withColumn("day", F.explode(horizon)).select(
@@ -70,7 +75,7 @@ def quality(predicted: DataFrame, demand: DataFrame, first_day: date) -> DataFra
     return as_report(errors, "summed squared error")
 
 
-def _weekday_factors(orders_on: dict[int, int], first_day: date, span: int) -> list[float]:
+def _weekday_factors(orders_on: dict[int, float], first_day: date, span: int) -> list[float]:
     """Each weekday's orders over those expected of it in the `span` days before `first_day`."""
     per_day = sum(orders_on.values()) / span
     factors = []

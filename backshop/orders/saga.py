@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from backshop.functions.access import may_access_order
 from backshop.inventory.ledger import commands
 from backshop.inventory.reservations import with_answers
-from backshop.inventory.shelf import RELEASE, RESERVE
+from backshop.inventory.shelf import RELEASE, RESERVE, SET_STOCK
+from backshop.inventory.stock import stock_count_flaw
 from backshop.notifications.notices import with_recipients
 from backshop.operators.keyed import first_per_key, last_per_key, per_key, stack
 from backshop.orders.status import ORDER_COLUMNS, ORDER_CONTENT
@@ -18,29 +19,33 @@ _AFTER_THE_BATCH = 2**63 - 1
 _CARRIED = ("user_id", "created_at", "created_seq")
 
 
-def as_placed(requests: DataFrame) -> DataFrame:
-    """The requests that count, with the `created_at` and `created_seq` of their order."""
-    return requests.where("rejection IS NULL").withColumns({"created_at": F.col("ts"), "created_seq": F.col("seq")})
-
-
-def reservation_commands(placed: DataFrame) -> DataFrame:
-    """A reservation for each request. If it fails, an `admitted` order is cancelled and any other rejected."""
-    return commands(placed, RESERVE, *_CARRIED, F.col("seq").alias("last_seq"), "admitted")
-
-
-def release_commands(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
-    """A release for the first permitted cancel_order call after each order's creation."""
-    calls = cancellations.select("seq", "ts", "order_id", "caller_id", "caller_roles")
-    asked = calls.join(orders.select("order_id", "product_id", "quantity", *_CARRIED), "order_id")
-    permitted = asked.where(may_access_order() & (F.col("seq") > F.col("created_seq")))
-    return first_per_key(commands(permitted, RELEASE, *_CARRIED, F.col("seq").alias("last_seq")), ["order_id"])
-
-
 def batch_commands(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The reservations of the admitted requests, followed by their releases, which so serve no other order."""
-    admitted = as_placed(requests.where("status = 'NEW'")).withColumn("admitted", F.lit(True))
-    releases = release_commands(cancellations, admitted).withColumn("seq", F.lit(_AFTER_THE_BATCH))
-    return stack(reservation_commands(admitted), releases)
+    admitted = _as_placed(requests.where("status = 'NEW'")).withColumn("admitted", F.lit(True))
+    releases = _release_commands(cancellations, admitted).withColumn("seq", F.lit(_AFTER_THE_BATCH))
+    return stack(_reservation_commands(admitted), releases)
+
+
+def live_commands(requests: DataFrame, calls: DataFrame, earlier_orders: DataFrame) -> DataFrame:
+    """Reservations, releases and stock counts, each at its own place in the log.
+
+    The reservation doubles as the stock check, so only an unchecked request is admitted without stock.
+    """
+    placed = _as_placed(requests).withColumn("admitted", F.col("unchecked"))
+    cancellable = stack(placed, earlier_orders.where("status = 'RESERVED'"))
+    return stack(
+        _reservation_commands(placed),
+        _release_commands(calls.where("op = 'cancel_order'"), cancellable),
+        commands(calls.where("op = 'set_stock'").where(stock_count_flaw().isNull()), SET_STOCK),
+    )
+
+
+def invalid_calls(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """The order requests, stock counts and cancellations that cannot be acted on, with their `rejection`."""
+    flaw = F.when(F.col("op") == "set_stock", stock_count_flaw()).when(F.isnull("order_id"), "MISSING_ORDER_ID")
+    others = calls.where("op != 'create_order'").withColumn("rejection", flaw)
+    invalid = stack(requests.withColumn("op", F.lit("create_order")), others).where("rejection IS NOT NULL")
+    return invalid.select("seq", "op", "ts", "order_id", "product_id", "quantity", "rejection")
 
 
 def transitions(judged: DataFrame) -> DataFrame:
@@ -85,3 +90,21 @@ def batch_report(requests: DataFrame, orders: DataFrame, outbox: DataFrame) -> D
     return stack(orders.join(mails, "order_id", "left"), rejected).selectExpr(
         *ORDER_CONTENT, "status", "cause", "int(coalesce(queued, 0)) AS mails"
     )
+
+
+def _as_placed(requests: DataFrame) -> DataFrame:
+    """The requests that count, with the `created_at` and `created_seq` of their order."""
+    return requests.where("rejection IS NULL").withColumns({"created_at": F.col("ts"), "created_seq": F.col("seq")})
+
+
+def _reservation_commands(placed: DataFrame) -> DataFrame:
+    """A reservation for each request. If it fails, an `admitted` order is cancelled and any other rejected."""
+    return commands(placed, RESERVE, *_CARRIED, F.col("seq").alias("last_seq"), "admitted")
+
+
+def _release_commands(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
+    """A release for the first permitted cancel_order call after each order's creation."""
+    calls = cancellations.select("seq", "ts", "order_id", "caller_id", "caller_roles")
+    asked = calls.join(orders.select("order_id", "product_id", "quantity", *_CARRIED), "order_id")
+    permitted = asked.where(may_access_order() & (F.col("seq") > F.col("created_seq")))
+    return first_per_key(commands(permitted, RELEASE, *_CARRIED, F.col("seq").alias("last_seq")), ["order_id"])

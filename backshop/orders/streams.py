@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock, commands
-from backshop.inventory.shelf import SET_STOCK
-from backshop.inventory.stock import stock_count_flaw
+from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
 from backshop.operators.keyed import first_per_key, stack, upsert
 from backshop.orders import saga
 from backshop.orders.intake import order_requests
@@ -50,19 +48,8 @@ def order_saga_stream(
     def handle(calls: DataFrame, commit: Commit) -> None:
         stored = output.lookup("orders", calls, "order_id")
         requests = materialize(order_requests(calls.where("op = 'create_order'"), stored))
-        counts = calls.where("op = 'set_stock'").withColumn("rejection", stock_count_flaw())
-        invalid = stack(requests.withColumn("op", F.lit("create_order")), counts).where("rejection IS NOT NULL")
-        commit.append("rejects", invalid.select("seq", "op", "ts", "order_id", "product_id", "quantity", "rejection"))
-
-        placed = saga.as_placed(requests).withColumn("admitted", F.col("unchecked"))
-        cancellable = stack(placed, stored.where("status = 'RESERVED'"))
-        log = materialize(
-            stack(
-                saga.reservation_commands(placed),
-                saga.release_commands(calls.where("op = 'cancel_order'"), cancellable),
-                commands(counts.where("rejection IS NULL"), SET_STOCK),
-            )
-        )
+        commit.append("rejects", saga.invalid_calls(requests, calls))
+        log = materialize(saga.live_commands(requests, calls, stored))
         stock = output.lookup("inventory_items", log, "product_id")
         reservations = output.lookup("reservations", log, "order_id")
         judged = materialize(apply_commands(log, stock, reservations))

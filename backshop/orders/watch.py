@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.times import micros
@@ -14,7 +14,7 @@ ANSWER_WITHIN = timedelta(minutes=5)
 def order_timings(records: DataFrame) -> DataFrame:
     """Per order, the earliest `created_at` and `answered_at` and the latest time `seen_at`."""
 
-    def earliest(topic: str):
+    def earliest(topic: str) -> Column:
         return F.min(F.when(F.col("topic") == topic, F.col("ts")))
 
     return (

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against baselines on data they have not seen."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from statistics import fmean
@@ -8,12 +9,13 @@ from statistics import fmean
 import pytest
 
 from backshop.insights.jobs import distinct_buyers_approx, hot_products_approx
+from backshop.learning import recommendation
 from backshop.learning.jobs import cancellation_risk, category_suggestion, demand_forecast, product_recommendations
 from backshop.sources.outputs import Output
 from backshop.traffic.jobs import latency_percentiles_approx
 from tests.replay.common import WHITE_SPACE, blank, complete_records, records
 from tests.replay.traffic import area_of, requests_by_id
-from tests.support import Tables, add_rows, assert_same_rows, rows_of
+from tests.support import Tables, add_rows, assert_same_rows, frame, rows_of
 
 CUT, FORECAST_START = datetime(2025, 2, 3, tzinfo=UTC), datetime(2025, 2, 17, tzinfo=UTC)
 MODELS = (cancellation_risk, demand_forecast, product_recommendations, category_suggestion)
@@ -185,3 +187,29 @@ def test_held_out_data_cannot_change_a_prediction(
 
     original, altered = side_by_side(run)
     assert original == altered
+
+
+def test_reading_the_heads_of_the_charts_finds_what_scoring_every_product_finds(spark):
+    rng, category = random.Random(0), {f"p{number}": f"c{number % 5}" for number in range(80)}
+    bought = {(f"u{int(rng.paretovariate(0.6))}", f"p{min(rng.sample(range(80), 2))}") for _ in range(400)}
+    buyers, sold = Counter(key for _, key in bought), Counter(category[key] for _, key in bought)
+    taste, expected = Counter((user, category[key]) for user, key in bought), []
+    for user in {user for user, _ in bought}:
+        weight = {name: taste[user, name] / sold[name] + 1 / len(bought) for name in sold}
+        scores = [(-count * weight[category[key]], key) for key, count in buyers.items() if (user, key) not in bought]
+        expected += [(user, position, key) for position, (_, key) in enumerate(sorted(scores)[:3], 1)]
+
+    products = [(key, name, True) for key, name in category.items()]
+    options = recommendation.candidates(
+        frame(spark, bought, "user_id string, product_id string"),
+        frame(spark, products, "product_id string, category string, visible boolean"),
+        count=3,
+    )
+    assert_same_rows(rows_of(recommendation.best(options, "score", 3)), expected)
+
+
+def test_one_rush_day_does_not_inflate_the_forecast(spark, tmp_path):
+    ages = [*range(1, 71)] * 10 + [9] * 1_000
+    orders = [{"product_id": "p", "quantity": 1, "created_at": FORECAST_START - timedelta(days=age)} for age in ages]
+    forecast = rows_of(demand_forecast(spark, add_rows(tmp_path, shop_orders=orders)), "forecast_units")
+    assert forecast == [(pytest.approx(10, rel=0.25),)] * 14
