@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
 from backshop.operators.keyed import distinct_keys, first_per_key, per_key, stack
-from backshop.plans.lineage import scratch_table
+from backshop.plans.lineage import materialize, scratch_table
 from backshop.plans.session import task_rows
 
 
@@ -22,7 +22,7 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
     partition. Pointer doubling then needs at most log2(partitions) joins.
     """
     types = dict(links.dtypes)
-    paths = scratch_table(
+    paths = materialize(
         links.repartitionByRange(order)
         .select("node", "parent")
         .mapInArrow(_shorten_paths, f"node {types['node']}, root {types['parent']}, depth bigint")
@@ -69,10 +69,10 @@ def first_come_matching(claims: DataFrame, left: str, right: str) -> DataFrame:
     granted, limit = [], task_rows(claims.sparkSession)
 
     def grant(chosen: DataFrame, among: DataFrame) -> DataFrame:
-        granted.append(scratch_table(chosen))
-        return scratch_table(among.join(granted[-1], left, "left_anti").join(granted[-1], right, "left_anti"))
+        granted.append(materialize(chosen))
+        return materialize(among.join(granted[-1], left, "left_anti").join(granted[-1], right, "left_anti"))
 
-    pending = claims.groupBy(left, right).agg(F.min("seq").alias("seq"))
+    pending = materialize(per_key(claims, [left, right], seq=F.min("seq")))
     while True:
         pending = grant(_earliest_on_both_sides(pending, left, right), pending)
         count = pending.count()

@@ -12,15 +12,15 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logs and metrics compress so well that the default megabyte can be seconds of work for one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The default type has no statistics to skip files by, and other tools read it without its zone.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Settings that can only be chosen when the application starts.
+# Applied only to sessions that this package starts itself.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default type has no statistics to skip files by, and other tools read it without its zone.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch compiles more than the default 100 classes, and the next one needs the same.
