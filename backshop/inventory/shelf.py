@@ -72,8 +72,9 @@ def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     current, shelf = None, None
     for batch in batches:
-        columns = [batch[name] for name in ("product_id", "action", "order_id")]
-        columns += [batch["quantity"].fill_null(0), *batch["_hold"].flatten(), *batch["_stock"].flatten()]
+        columns = [batch["product_id"], batch["action"], batch["order_id"], batch["quantity"].fill_null(0)]
+        columns += [batch["_hold"].field(name) for name in ("status", "units")]
+        columns += [batch["_stock"].field(name) for name in ("stocked", "on_hand", "reserved")]
         rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
         results = []
         for product_id, action, order_id, quantity, status, units, stocked, on_hand, reserved in rows:
