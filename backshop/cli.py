@@ -9,7 +9,7 @@ from pathlib import Path
 
 from backshop.monitoring.alerts import AlertRule
 from backshop.plans.session import build_session
-from backshop.registry import Job, find_jobs
+from backshop.registry import AREAS, Job, find_jobs
 from backshop.streaming.runner import Pace
 
 _HELP = {
@@ -19,9 +19,9 @@ _HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: tuple[str, ...] = AREAS) -> None:
     """Run one job, and show its result or write it to a new Parquet folder."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(areas).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
@@ -32,11 +32,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs, described by their docstrings."""
+def build_parser(areas: tuple[str, ...] = AREAS) -> argparse.ArgumentParser:
+    """The parser for the jobs of these areas, described by their docstrings."""
     parser = argparse.ArgumentParser(prog="backshop", description="Jobs for the back end of an online shop.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(areas=areas).items():
         text = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import or_zero
 from backshop.operators.keyed import distinct_keys, first_per_key, per_key, stack
 from backshop.plans.lineage import materialize, scratch_table
-from backshop.plans.session import task_rows
+from backshop.plans.session import task_rows, tasks_for
 
 
 def find_roots(links: DataFrame, order: str) -> DataFrame:
@@ -19,17 +19,19 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
 
     `order` is a column that is lower for a parent's own link than for its child's. Links are range
     partitioned by it and shortened within each partition, which leaves a path at most one hop per
-    partition. Pointer doubling then needs at most log2(partitions) joins.
+    partition. Pointer doubling then needs at most log2(partitions) joins. The number of partitions
+    follows the number of links, so that each fits in a task's memory.
     """
-    types = dict(links.dtypes)
+    types, links = dict(links.dtypes), materialize(links)
+    tasks = tasks_for(links)
     paths = materialize(
-        links.repartitionByRange(order)
+        links.repartitionByRange(tasks, order)
         .select("node", "parent")
         .mapInArrow(_shorten_paths, f"node {types['node']}, root {types['parent']}, depth bigint")
     )
     while True:
         onward = paths.toDF("root", "next_root", "further")
-        if distinct_keys(paths, "root").join(onward, "root", "left_semi").isEmpty():
+        if tasks == 1 or distinct_keys(paths, "root").join(onward, "root", "left_semi").isEmpty():
             return paths
         paths = scratch_table(
             paths.join(onward, "root", "left").select(
@@ -41,22 +43,37 @@ def find_roots(links: DataFrame, order: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For two-column edges, each `node` with `root`, the lowest node it is connected to.
+    """For distinct two-column edges, each `node` with `root`, the lowest node it is connected to.
 
     Roots themselves get no row. A pass hooks every node to the lowest node that any one partition's
     edges connect it to, and shrinks the resulting trees to their roots. Every node with a lower
     neighbour is merged away, so the number of passes is logarithmic.
     """
     kind = edges.dtypes[0][1]
-    edges, labels = edges.toDF("one", "other"), None
+    edges, labels = scratch_table(edges.toDF("one", "other")), None
     while True:
-        hooks = edges.mapInArrow(_hook_to_lowest, f"node {kind}, parent {kind}")
-        roots = find_roots(hooks.groupBy("node").agg(F.min("parent").alias("parent")), order="node").drop("depth")
+        tasks = tasks_for(edges)
+        hooks = edges.repartitionByRange(tasks, "one", "other").mapInArrow(_hook_to_lowest, f"node {kind}, root {kind}")
+        if tasks == 1:
+            roots = scratch_table(hooks)
+        else:
+            roots = find_roots(hooks.groupBy("node").agg(F.min("root").alias("parent")), order="node").drop("depth")
         labels = roots if labels is None else scratch_table(stack(_relabel(labels, "root", roots), roots))
+        if tasks == 1:
+            return labels
         shrunk = _relabel(_relabel(edges, "one", roots), "other", roots).where("one != other")
         edges = scratch_table(shrunk.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
-        if edges.isEmpty():
-            return labels
+
+
+def lowest_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and two rows of edge ends, the lowest node that each is connected to."""
+    lowest = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return lowest
 
 
 def first_come_matching(claims: DataFrame, left: str, right: str) -> DataFrame:
@@ -105,13 +122,8 @@ def _hook_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     edges = pa.Table.from_batches(batches)
     nodes = pa.chunked_array(edges["one"].chunks + edges["other"].chunks).unique().sort()
     ends = np.stack([pc.index_in(column, value_set=nodes).to_numpy() for column in edges.columns])
-    lowest = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-        ends = lowest[ends]
-    hooks = pa.table({"node": nodes, "parent": nodes.take(lowest)})
+    lowest = lowest_connected(len(nodes), ends)
+    hooks = pa.table({"node": nodes, "root": nodes.take(lowest)})
     yield from hooks.filter(lowest != np.arange(len(nodes))).to_batches()
 
 

@@ -1,11 +1,15 @@
 """The Spark session and the settings that jobs rely on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A key with at most this many rows is never worth splitting over several tasks.
 TASK_ROWS = "spark.backshop.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+# The most rows of a narrow table, such as a list of keys, that a join may broadcast.
+BROADCAST_ROWS = "spark.backshop.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
 # Applied to any session that runs a job, unless the session sets them itself.
 RUNTIME_DEFAULTS = {
     # Split the hot partition of a join even where that costs the next operator a shuffle.
@@ -46,6 +50,17 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The fewest tasks that can hold these rows between them. Counts the rows."""
+    return max(1, -(-rows.count() // task_rows(rows.sparkSession)))
+
+
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Narrow rows, marked for broadcast if there are few enough. Counts them unless given an upper bound."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+    return rows.hint("broadcast") if (rows.count() if count is None else count) <= limit else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

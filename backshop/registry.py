@@ -23,9 +23,9 @@ AREAS = (
 Job = Callable[..., DataFrame]
 
 
-def find_jobs(kinds: tuple[str, ...] = ("jobs", "streams")) -> dict[str, Job]:
+def find_jobs(kinds: tuple[str, ...] = ("jobs", "streams"), areas: tuple[str, ...] = AREAS) -> dict[str, Job]:
     """The jobs of the given kinds by name. Each takes a session and an input folder, then its options."""
-    names = [f"backshop.{area}.{kind}" for area in AREAS for kind in kinds]
+    names = [f"backshop.{area}.{kind}" for area in areas for kind in kinds]
     modules = [import_module(name) for name in names if find_spec(name)]
     return {
         name: job
