@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             roots = find_roots(hooks.groupBy("node").agg(F.min("root").alias("parent")), order="node").drop("depth")
         labels = roots if labels is None else scratch_table(stack(_relabel(labels, "root", roots), roots))
         if tasks == 1:
-            return labels
+            return labels.select("node", "root")
         shrunk = _relabel(_relabel(edges, "one", roots), "other", roots).where("one != other")
         edges = scratch_table(shrunk.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
 
