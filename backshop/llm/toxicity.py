@@ -39,6 +39,8 @@ QUOTATION_MARKS = '"«»“”„'
 _ADDRESSED, _REPORTED, _DENIED, _QUOTED = 2.0, 0.4, 0.5, 0.15
 _CUE_WINDOWS = ((ADDRESSING, 4, 2), (REPORTING, 5, 3), (DENYING, 2, 0))
 _QUOTATION_WINDOW = 12
+# Chance look-alikes grow with a text, so in texts of more words than this each misspelling counts for less.
+_MISSPELLING_WINDOW = 300
 
 # Rates before any label is seen. One misspelled term alone stays just under a score of 0.5.
 _EXACT_RATE, _MISSPELLED_RATE, _BASE_RATE, _MAX_RATE = 1.2, 0.6, 0.01, 2.5
@@ -79,7 +81,8 @@ class HitFinder:
         addressed, reported, denied = (has_cue(*cue) for cue in self._cues)
         quoted = _in_quotation(words, places, *window(_QUOTATION_WINDOW, _QUOTATION_WINDOW))
         contexts = np.where(quoted, _QUOTED, _ADDRESSED ** (addressed & ~denied)) * _REPORTED**reported
-        return _Hits(words, places, terms * (self.lexicon.max_edits + 1) + edits, contexts * _DENIED**denied)
+        contexts *= _DENIED**denied * np.minimum(_MISSPELLING_WINDOW / (last - first + 1), 1) ** (edits > 0)
+        return _Hits(words, places, terms * (self.lexicon.max_edits + 1) + edits, contexts)
 
 
 @dataclass(frozen=True)
