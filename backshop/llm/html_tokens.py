@@ -26,7 +26,7 @@ _FURNITURE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # Class names that describe a layout or a topic, and so say nothing about the element itself.
-_DESCRIBING = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
+_DESCRIBING = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 
 _MARKUP = re.compile(
     r"""<(?:

@@ -39,9 +39,10 @@ def train_secret_model(
     """
     labelled = []
     if findings is not None:
-        usable = findings.select(*Finding._fields, F.col("is_secret").cast("boolean")).dropna(subset=["value", "is_secret"])
-        usable = usable.fillna("").distinct()
-        for value, before, after, path, label in usable.orderBy(F.xxhash64("*")).limit(max_findings).collect():
+        usable = findings.select(*Finding._fields, F.col("is_secret").cast("boolean"))
+        usable = usable.dropna(subset=["value", "is_secret"]).fillna("").distinct()
+        sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_findings)
+        for value, before, after, path, label in sample.collect():
             labelled.append((Finding(value, before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS], path), label))
     examples, labels = zip(*(labelled or starter_findings(seed=seed)))
     rows = np.array([features(finding, dictionary) for finding in examples])
