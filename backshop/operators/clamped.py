@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from backshop.operators.keyed import gather_keys, last_per_key
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.lineage import materialize
+from backshop.plans.session import broadcast_if_small
 
 UNLIMITED = 2**62
 
@@ -38,8 +39,8 @@ def clamped_balance(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
         _apply(_MAP, "_ceiling").alias("ceiling"),
     )
     carry = small_clamped_balance(whole_slices, key, [SLICE]).drop(*_MAP)
-    carried = sliced.join(F.broadcast(carry), [key, SLICE]).withColumn("balance", _apply(_EARLIER, "balance"))
-    return result.unionByName(carried.drop(SLICE, *_EARLIER))
+    carried = sliced.join(broadcast_if_small(carry, 2 * slices), [key, SLICE])
+    return result.unionByName(carried.withColumn("balance", _apply(_EARLIER, "balance")).drop(SLICE, *_EARLIER))
 
 
 def small_clamped_balance(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

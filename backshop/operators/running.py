@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import or_zero
 from backshop.operators.keyed import stack
 from backshop.operators.slicing import SLICE, split_hot_keys
+from backshop.plans.session import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,16 @@ def latest(value: Column, before: bool = False) -> Running:
     )
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None, **columns: Running
+) -> DataFrame:
     """Add running aggregates per key, taking rows in ascending `order`, which must have no ties.
 
     Ordinary keys use a plain window. A hot key gets one window per slice, plus what the earlier
-    slices carry over, which is worked out from one summary row per slice.
+    slices carry over, which is worked out from one summary row per slice. `at_most` is a known
+    upper bound on the number of rows, which spares counting them.
     """
-    ordinary, hot, slices = split_hot_keys(rows, keys, order)
+    ordinary, hot, slices = split_hot_keys(rows, keys, order, at_most=at_most)
     result = ordinary.withColumns(
         {name: spec.combine(F.lit(None), _within(spec, keys, order)) for name, spec in columns.items()}
     )
@@ -76,8 +80,8 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **column
         name: spec.combine(F.col("_carry")[name], _within(spec, [*keys, SLICE], order))
         for name, spec in columns.items()
     }
-    sliced = hot.repartitionById(slices, SLICE).join(F.broadcast(carry), ["_key", SLICE]).withColumns(combined)
-    return result.unionByName(sliced.drop("_key", "_carry", SLICE))
+    sliced = hot.repartitionById(slices, SLICE).join(broadcast_if_small(carry, 2 * slices), ["_key", SLICE])
+    return result.unionByName(sliced.withColumns(combined).drop("_key", "_carry", SLICE))
 
 
 def with_next_event(rows: DataFrame, events: DataFrame, key: str, after: str) -> DataFrame:

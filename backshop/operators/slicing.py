@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.plans.lineage import materialize
-from backshop.plans.session import shuffle_partitions, task_rows
+from backshop.plans.session import broadcast_if_small, max_task_rows, shuffle_partitions, task_rows
 
 SLICE = "_slice"
 
@@ -26,18 +26,20 @@ class Split(NamedTuple):
     slices: int = 0
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], patience: int = 1) -> Split:
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], patience: int = 1, at_most: int | None = None
+) -> Split:
     """Separate the keys that are too big for one task and number their slices along `order`.
 
-    A key is hot if it has more rows than an average shuffle partition, and more than `patience`
-    times the rows that any task may have. So whatever the size of the data, there are no more hot
-    keys than shuffle partitions, and no more than twice as many slices.
+    A key is hot if it has more rows than an average shuffle partition and more than `patience` times
+    the rows that any task may have, and in any case if it has more than `max_task_rows`.
 
-    `rows` is read several times; materialize it first if it is costly to compute.
+    `rows` is read several times; materialize it first if it is costly to compute. A caller that knows
+    an upper bound on their number passes it as `at_most`, which spares counting them.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    limit = max(patience * task_rows(spark), total // shuffle_partitions(spark))
+    total = rows.count() if at_most is None else at_most
+    limit = min(max(patience * task_rows(spark), total // shuffle_partitions(spark)), max_task_rows(spark))
     if total <= limit:
         return Split(rows)
 
@@ -50,7 +52,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], p
         return Split(rows)
 
     slices = math.ceil(_MIN_SLICES * sampled / fraction / limit)
-    hot_keys = F.broadcast(hot_keys.select("_key"))
+    hot_keys = broadcast_if_small(hot_keys.select("_key"), slices)
     hot, ordinary = (keyed.join(hot_keys, "_key", how).drop("_key") for how in ("left_semi", "left_anti"))
     # Range bounds come from a sample, so the slices are stored to make every reader see the same.
     hot = materialize(hot.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()))

@@ -31,13 +31,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table.
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, which may be partitioned by some columns.
 
     It costs more to write, but the optimizer then knows its true size. That matters for the small
     side of a join, and in loops, where size estimates would multiply from one pass to the next.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

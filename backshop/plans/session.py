@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 TASK_ROWS = "spark.backshop.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
+# A key with more rows than this is always split, however large the shuffle partitions are.
+MAX_TASK_ROWS = "spark.backshop.maxTaskRows"
+DEFAULT_MAX_TASK_ROWS = 2_000_000
+
 # The most rows of a narrow table, such as a list of keys, that a join may broadcast.
 BROADCAST_ROWS = "spark.backshop.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -50,6 +54,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task may be given."""
+    return int(spark.conf.get(MAX_TASK_ROWS, str(DEFAULT_MAX_TASK_ROWS)))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that may be broadcast at once."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def tasks_for(rows: DataFrame) -> int:
     """The fewest tasks that can hold these rows between them. Counts the rows."""
     return max(1, -(-rows.count() // task_rows(rows.sparkSession)))
@@ -57,8 +71,8 @@ def tasks_for(rows: DataFrame) -> int:
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Narrow rows, marked for broadcast if there are few enough. Counts them unless given an upper bound."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
-    return rows.hint("broadcast") if (rows.count() if count is None else count) <= limit else rows
+    is_small = (rows.count() if count is None else count) <= broadcast_rows(rows.sparkSession)
+    return rows.hint("broadcast") if is_small else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
