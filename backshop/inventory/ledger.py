@@ -1,28 +1,29 @@
 """Applying a log of stock commands in arrival order, and the tables that it leaves behind.
 
 Products are independent, so ordinary ones take a single shuffle and one pass. A product too hot
-for one task is cut into slices that are all judged at once, each from a guess of the state it
-starts in. The slices' effects then give better guesses, and only slices that started from a wrong
-state, or follow one that did, are judged again. A product's first open slice always starts from the
-true state, so every pass settles at least one and the result is that of one sequential pass. In
-practice most slices settle together, after a handful of passes.
+for one task is cut into slices, which are stored once and judged many at a time, each from a guess of
+the state it starts in. A slice is settled when its guess was what the settled slices before it left.
+The first open slice always starts from the true state, so the result is that of one sequential pass.
+`settling.py` makes the guesses and keeps the total work linear where they do not help.
 """
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from backshop.functions.logic import is_true, or_zero
+from backshop.inventory.settling import Settlement, Stock, Trial
 from backshop.inventory.shelf import CONFIRM, RESERVE, RESULT_SCHEMA, SET_STOCK, judge
-from backshop.operators.clamped import small_clamped_balance
 from backshop.operators.keyed import gather_keys, per_key, stack
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.lineage import scratch_table
+from backshop.plans.session import broadcast_if_small
 
 _ARRIVAL = ("seq", "action", "order_id")
 _HOLD_KEY = ["product_id", "order_id"]
+_MAX_INT = 2**31 - 1
 
 # Settling takes several passes, so a product must be this much hotter than usual to be worth it.
 _PATIENCE = 4
@@ -33,37 +34,35 @@ def commands(rows: DataFrame, action: int | Column, *carried: str | Column) -> D
     return rows.select("seq", "ts", "product_id", "order_id", "quantity", F.lit(action).alias("action"), *carried)
 
 
-def apply_commands(
-    log: DataFrame, stock: DataFrame, reservations: DataFrame, reservation_key: Sequence[str] = ("order_id",)
-) -> DataFrame:
-    """Judge commands against the opening stock and the reservations that match on `reservation_key`.
+def apply_commands(log: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Judge commands against the opening stock and reservations.
 
     Each command gains its `outcome` (only OK changes anything), the product's `on_hand` and
     `reserved` afterwards, and the `prior_status` and `prior_units` of its order's reservation.
     """
     items = stock.selectExpr("product_id", "(quantity, reserved) AS _stock")
-    holds = reservations.selectExpr(*reservation_key, "(status, quantity) AS _hold")
+    holds = reservations.selectExpr("order_id", "(status, quantity) AS _hold")
     opening = {
         "_stock": _stock(F.isnotnull("_stock"), or_zero("_stock.quantity"), or_zero("_stock.reserved")),
         "_hold": _hold(F.col("_hold.status"), or_zero("_hold.quantity")),
     }
 
     def with_opening_state(rows: DataFrame) -> DataFrame:
-        rows = rows.join(holds, list(reservation_key), "left").join(items, "product_id", "left")
+        rows = rows.join(holds, "order_id", "left").join(items, "product_id", "left")
         return rows.withColumns(opening)
 
     ordinary, hot, slices = split_hot_keys(log, ["product_id"], _ARRIVAL, _PATIENCE)
-    judged = [_judge_slices(gather_keys(with_opening_state(ordinary), "product_id"))]
+    judged = [_judge_slices(gather_keys(with_opening_state(ordinary), "product_id").withColumn(SLICE, F.lit(0)))]
     if hot is not None:
-        spans = per_key(hot, _HOLD_KEY, first=F.min(SLICE), last=F.max(SLICE))
-        judged += _settle(with_opening_state(hot), slices, scratch_table(spans.where("first < last")))
-    return stack(*judged).drop(SLICE, "_stock", "_hold")
+        judged += _settle(_with_next_slice(with_opening_state(hot), hot), slices)
+    return stack(*judged).drop(SLICE, "_next_slice", "_stock", "_hold")
 
 
 def changed_stock(judged: DataFrame, stock: DataFrame) -> DataFrame:
     """The closing rows of the items that were changed or created. Each change raises `version`.
 
-    The counters stay 64 bits wide, since closing a stored reservation of a negative quantity raises them.
+    Closing a stored reservation of a negative quantity raises the counters; they stop at the limits of
+    their type, and the log keeps the true values.
     """
     arrival = F.struct(*_ARRIVAL)
     effects = per_key(
@@ -75,8 +74,8 @@ def changed_stock(judged: DataFrame, stock: DataFrame) -> DataFrame:
     )
     return effects.join(stock.select("product_id", "version", "created_at"), "product_id", "left").selectExpr(
         "product_id",
-        "last.on_hand AS quantity",
-        "last.reserved",
+        f"int(greatest(least(last.on_hand, {_MAX_INT}), {~_MAX_INT})) AS quantity",
+        f"int(greatest(least(last.reserved, {_MAX_INT}), {~_MAX_INT})) AS reserved",
         "coalesce(version, -1) + changes AS version",
         "coalesce(created_at, first_ts) AS created_at",
         "last.ts AS updated_at",
@@ -125,78 +124,73 @@ def _stock(stocked: Column, on_hand: Column, reserved: Column) -> Column:
 
 
 def _judge_slices(log: DataFrame) -> DataFrame:
-    """Judge a log whose partitions each hold whole products, or one slice of a product."""
+    """Judge a log whose partitions each hold whole slices; an ordinary product is a single slice."""
     schema = StructType([*log.schema, *StructType.fromDDL(RESULT_SCHEMA)])
     return log.sortWithinPartitions("product_id", *_ARRIVAL).mapInArrow(judge, schema)
 
 
-def _settle(open_slices: DataFrame, slices: int, shared_orders: DataFrame) -> list[DataFrame]:
-    """Judge the slices of hot products again and again, until each has started from its true state.
-
-    That state is the product's counters and the reservations of the `shared_orders`, which occur in
-    more than one slice.
-    """
-    settled, columns = [], open_slices.columns
-    while True:
-        trial = scratch_table(_judge_slices(open_slices.repartitionById(slices, SLICE)))
-        stock_fixes = scratch_table(_stock_fixes(trial))
-        hold_fixes = scratch_table(_hold_fixes(trial.join(shared_orders, _HOLD_KEY, "left_semi")))
-        wrong = stack(stock_fixes, hold_fixes)
-        if wrong.isEmpty():
-            return [*settled, trial]
-
-        # Both broadcasts have at most one row per slice.
-        frontier = F.broadcast(wrong.groupBy("product_id").agg(F.min(SLICE).alias("_first_wrong")))
-        trial = trial.join(frontier, "product_id", "left")
-        in_doubt = is_true(F.col(SLICE) >= F.col("_first_wrong"))
-        settled.append(trial.where(~in_doubt).drop("_first_wrong"))
-        open_slices = (
-            trial.where(in_doubt)
-            .join(F.broadcast(stock_fixes), ["product_id", SLICE], "left")
-            .join(hold_fixes, [*_HOLD_KEY, SLICE], "left")
-            .withColumns({name: F.coalesce(f"_fixed{name}", name) for name in ("_stock", "_hold")})
-            .select(columns)
-        )
+def _with_next_slice(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add `_next_slice` to an order's last row in a slice: the next slice in which the order occurs."""
+    arrival = F.struct(*_ARRIVAL)
+    following = F.lead(SLICE).over(Window.partitionBy(*_HOLD_KEY).orderBy(SLICE))
+    links = per_key(hot, [*_HOLD_KEY, SLICE], _last=F.max(arrival)).withColumn("_next_slice", following)
+    linked = rows.join(links.where("_next_slice IS NOT NULL"), [*_HOLD_KEY, SLICE], "left")
+    return linked.withColumn("_next_slice", F.when(arrival == F.col("_last"), F.col("_next_slice"))).drop("_last")
 
 
-def _stock_fixes(trial: DataFrame) -> DataFrame:
-    """The slices that started from other counters than the earlier slices lead to, with those.
+def _settle(hot: DataFrame, slices: int) -> list[DataFrame]:
+    """Judge the slices of hot products until each has started from its true state.
 
-    Slices that started wrong may add up to holding more than there is, or less than nothing. The
-    rules would have stopped that, so the guess stops there too; a true result is never cut off.
+    That state is the product's counters and the reservations that earlier slices hand on. One summary
+    row per slice is collected; the commands and reservations stay in tables.
     """
-    slices = trial.groupBy("product_id", SLICE, "_stock").agg(
-        F.max_by(F.struct("on_hand", "reserved"), F.struct(*_ARRIVAL)).alias("end"),
-        F.bool_or((F.col("outcome") == "OK") & (F.col("action") == SET_STOCK)).alias("counted"),
-    )
-    so_far = Window.partitionBy("product_id").orderBy(SLICE)
-    start, is_first = F.first("_stock").over(so_far), F.row_number().over(so_far) == 1
-    # A stock count makes everything before it irrelevant, so gains are measured from the last count.
-    gained = F.sum(F.col("end.on_hand") - F.col("_stock.on_hand")).over(so_far)
-    counted_base = F.last(F.when(F.col("counted"), F.col("end.on_hand") - gained), ignorenulls=True).over(so_far)
-    on_hand, reserved = F.coalesce(counted_base, start["on_hand"]) + gained, F.col("end.reserved")
-    least = F.least(reserved, F.lit(0))
-    most = F.greatest(least, on_hand, on_hand + reserved - F.col("end.on_hand"))
-    effects = {
-        "stocked": F.lag(start["stocked"] | counted_base.isNotNull()).over(so_far),
-        "on_hand": F.lag(on_hand).over(so_far),
-        "change": reserved - F.col("_stock.reserved"),
-        "floor": F.when(is_first, reserved).otherwise(least),
-        "ceiling": F.when(is_first, reserved).otherwise(most),
-    }
+    stored = scratch_table(hot.repartitionById(slices, SLICE), SLICE)
+    products = stored.groupBy("product_id").agg(F.first("_stock"), F.collect_set(SLICE)).collect()
+    settlements = {product: Settlement(Stock(*stock), sorted(own)) for product, stock, own in products}
+    guess_schema, passes = to_arrow_schema(stored.select("product_id", SLICE, "_stock").schema), []
+
+    def rows_of(trials: list[Trial]) -> list[DataFrame]:
+        chosen = {}
+        for trial in trials:
+            chosen.setdefault((trial.made_in, trial.product), []).append(trial.slice)
+        own = (passes[number].where(F.col("product_id") == product) for number, product in chosen)
+        return [rows.where(F.col(SLICE).isin(numbers)) for rows, numbers in zip(own, chosen.values())]
+
+    while guesses := [
+        {"product_id": product, SLICE: number, "_stock": stock}
+        for product, settlement in settlements.items()
+        for number, stock in settlement.guesses()
+    ]:
+        starts = hot.sparkSession.createDataFrame(pa.Table.from_pylist(guesses, guess_schema))
+        rows = stored.where(F.col(SLICE).isin([guess[SLICE] for guess in guesses])).drop("_stock")
+        if senders := rows_of([trial for settlement in settlements.values() for trial in settlement.senders()]):
+            rows = _with_handed_holds(rows, stack(*senders)).withColumn("_hold", F.coalesce("_handed", "_hold"))
+        rows = rows.drop("_handed").join(broadcast_if_small(starts, len(guesses)), ["product_id", SLICE])
+        passes.append(scratch_table(_judge_slices(rows.repartitionById(len(guesses), SLICE))))
+
+        summaries = _summarize(passes[-1]).collect()
+        for product, settlement in settlements.items():
+            settlement.learn([Trial(len(passes) - 1, *row) for row in summaries if row.product_id == product])
+    return rows_of([trial for settlement in settlements.values() for trial in settlement.trials.values()])
+
+
+def _with_handed_holds(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """Add `_handed`: the reservation that the order's previous slice, as judged, leaves to this one."""
+    left = F.when(_changes_hold(), _hold_after()).otherwise(_hold(F.col("prior_status"), F.col("prior_units")))
+    handed = judged.select(*_HOLD_KEY, F.col("_next_slice").alias(SLICE), left.alias("_handed"))
+    return rows.join(handed, [*_HOLD_KEY, SLICE], "left")
+
+
+def _summarize(judged: DataFrame) -> DataFrame:
+    """The fields of a `Trial` for each slice of each product."""
+    end = F.struct(F.col("_stock.stocked"), "on_hand", "reserved")
     return (
-        small_clamped_balance(slices.withColumns(effects), "product_id", [SLICE])
-        .withColumn("_fixed_stock", _stock(F.col("stocked"), F.col("on_hand"), F.col("balance")))
-        .where("on_hand IS NOT NULL AND _fixed_stock != _stock")
-        .select("product_id", SLICE, "_fixed_stock")
+        _with_handed_holds(judged, judged)
+        .groupBy("product_id", SLICE, "_stock")
+        .agg(
+            F.max_by(end, F.struct(*_ARRIVAL)),
+            F.bool_or((F.col("outcome") == "OK") & (F.col("action") == SET_STOCK)),
+            F.bool_or(is_true(F.col("_handed") != F.col("_hold"))),
+            F.max(or_zero("_next_slice")),
+        )
     )
-
-
-def _hold_fixes(trial: DataFrame) -> DataFrame:
-    """The orders that a slice saw in another state than earlier slices left them in, with that."""
-    change = F.max_by(_hold_after(), F.when(_changes_hold(), F.struct(*_ARRIVAL)))
-    seen = per_key(trial, [*_HOLD_KEY, SLICE, "_hold"], change=change)
-    so_far = Window.partitionBy(*_HOLD_KEY).orderBy(SLICE)
-    last_change = F.last("change", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-    revised = seen.withColumn("_fixed_hold", F.coalesce(last_change, F.first("_hold").over(so_far)))
-    return revised.where("_fixed_hold != _hold").select(*_HOLD_KEY, SLICE, "_fixed_hold")

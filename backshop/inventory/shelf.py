@@ -8,6 +8,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
+from backshop.operators.slicing import SLICE
+
 # What a command does. Commands with equal `seq` are taken in this order.
 # RELEASE is a cancellation that the order flow has already decided, so no stock check can stop it.
 RESERVE, SET_STOCK, CONFIRM, CANCEL, RELEASE = range(5)
@@ -68,18 +70,18 @@ class Shelf:
 def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Append the columns of `RESULT_SCHEMA` to commands sorted by product and arrival.
 
-    Every row carries `_stock` and `_hold`: the state of its product and order before all of them.
+    Every row carries `_stock` and `_hold`: the state of its product and order at the start of its slice.
     """
     current, shelf = None, None
     for batch in batches:
-        columns = [batch["product_id"], batch["action"], batch["order_id"], batch["quantity"].fill_null(0)]
+        columns = [*batch.select(["product_id", SLICE, "action", "order_id"]).columns, batch["quantity"].fill_null(0)]
         columns += [batch["_hold"].field(name) for name in ("status", "units")]
         columns += [batch["_stock"].field(name) for name in ("stocked", "on_hand", "reserved")]
         rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
         results = []
-        for product_id, action, order_id, quantity, status, units, stocked, on_hand, reserved in rows:
-            if product_id != current:
-                current, shelf = product_id, Shelf(stocked, on_hand, reserved)
+        for product_id, part, action, order_id, quantity, status, units, stocked, on_hand, reserved in rows:
+            if (product_id, part) != current:
+                current, shelf = (product_id, part), Shelf(stocked, on_hand, reserved)
             if order_id in shelf.holds:
                 status, units = shelf.holds[order_id]
             if action == RESERVE:

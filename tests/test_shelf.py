@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from backshop.inventory.shelf import CANCEL, CONFIRM, RESERVE, SET_STOCK, judge
+from backshop.operators.slicing import SLICE
 
 commands = st.lists(
     st.fixed_dictionaries(
@@ -22,7 +23,7 @@ repeatable = settings(deadline=None, database=None, derandomize=True)
 
 
 def judged(log, rows_per_batch=None):
-    opening = {"_stock": {"stocked": True, "on_hand": 10, "reserved": 0}}
+    opening = {SLICE: 0, "_stock": {"stocked": True, "on_hand": 10, "reserved": 0}}
     table = pa.Table.from_pylist([row | opening for row in sorted(log, key=lambda row: row["product_id"])])
     no_holds = pa.array([(None, 0)] * len(log), pa.struct({"status": pa.string(), "units": pa.int64()}))
     table = table.append_column("_hold", no_holds)
