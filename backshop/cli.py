@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from backshop.monitoring.alerts import AlertRule
 from backshop.plans.session import build_session
 from backshop.registry import AREAS, Job, find_jobs
@@ -51,7 +53,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.annotation is Pace:
             command.add_argument("--interval", help="keep running, with a batch this often, as in '30 seconds'")
             command.add_argument("--files-per-batch", type=int, help="cut a backlog into batches of this many files")
-        else:
+        elif parameter.annotation is bool:
+            command.add_argument(f"--{name.replace('_', '-')}", action="store_true")
+        elif parameter.annotation != DataFrame | None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=readers.get(parameter.annotation, str),

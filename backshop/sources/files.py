@@ -1,49 +1,46 @@
-"""A numbered sequence of small text files, on any file system that the session can reach."""
+"""The few file operations that committing needs, on any file system that the session can reach."""
 
-from bisect import bisect_left
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class NumberedFiles:
-    """Files numbered from 0 without gaps. Each is written once and appears complete."""
+class Folder:
+    """A folder whose content is addressed by relative paths. `uri` is its full address."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._new_path(folder)
-        self._system = self._folder.getFileSystem(context._jsc.hadoopConfiguration())
-
-    def count(self) -> int:
-        """The number of files, found by bisection because a stream may leave too many to list."""
-        beyond = 1
-        while self._exists(beyond - 1):
-            beyond *= 2
-        return bisect_left(range(beyond - 1), True, key=lambda number: not self._exists(number))
-
-    def read(self, number: int) -> str:
+        new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._system = new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = lambda name: new_path(f"{path}/{name}")
+        self.uri = self._system.makeQualified(new_path(path)).toUri().toASCIIString()
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(name))
+
+    def read(self, name: str) -> str:
         """A file's text."""
-        stream = self._system.open(self._path(number))
+        stream = self._system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, number: int, text: str) -> None:
-        """Write a new file. It is an error if another writer has taken the number."""
-        draft = self._new_path(self._folder, f".{uuid4().hex}")
-        stream = self._system.create(draft, False)
+    def create(self, name: str, text: str) -> None:
+        """Write a file that appears whole or not at all. It is an error if the name is taken."""
+        draft = f".{uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._exists(number) or not self._system.rename(draft, self._path(number)):
-            raise FileExistsError(f"{self._path(number).toString()} was written by another job")
-
-    def _exists(self, number: int) -> bool:
-        return self._system.exists(self._path(number))
-
-    def _path(self, number: int) -> JavaObject:
-        return self._new_path(self._folder, f"{number:010d}.json")
+        if not self.reveal(draft, name):
+            raise FileExistsError(f"{self.uri}/{name} was written by another job")
+
+    def reveal(self, draft: str, name: str) -> bool:
+        """Give a finished draft its real name, unless that is taken."""
+        if self.exists(name):
+            return False
+        self._system.mkdirs(self._path(name).getParent())
+        return self._system.rename(self._path(draft), self._path(name))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backshop.operators.keyed import upsert
 from backshop.plans.session import apply_defaults
 from backshop.sources.outputs import Output
 from backshop.sources.schemas import SCHEMAS
@@ -13,25 +14,28 @@ from backshop.sources.topics import subscribe
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, either one file or a folder of files.
 
-    The output folders of earlier jobs may follow it, separated by commas. A table is then read from
-    the last of them that has committed one of that name, which is how jobs are chained.
+    The output folders of earlier jobs may follow it, separated by commas, which is how jobs are chained.
+    There, a table under an input's name is that whole table, and one called `new_<name>` adds to it.
     """
 
     def __init__(self, spark: SparkSession, folders: str):
         apply_defaults(spark)
-        self.spark = spark
-        self.folder, *later = (folder.rstrip("/") for folder in str(folders).split(","))
+        self.spark, self.folders = spark, str(folders)
+        self.folder, *later = (folder.rstrip("/") for folder in self.folders.split(","))
         self._outputs = [Output(spark, folder) for folder in later]
         for output in self._outputs:
             if not output.commits:
                 raise FileNotFoundError(f"No job has committed anything to {output.path}")
 
     def table(self, name: str) -> DataFrame:
-        """A whole table."""
-        for output in reversed(self._outputs):
+        """A whole table, as the last of the folders leaves it."""
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        for output in self._outputs:
             if name in output.tables:
-                return output.read(name).select(StructType.fromDDL(SCHEMAS[name]).names)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+                rows = _like(rows, output, name)
+            elif f"new_{name}" in output.tables:
+                rows = upsert(rows, _like(rows, output, f"new_{name}"), rows.columns[:1])
+        return rows
 
     def calls(self, *ops: str) -> DataFrame:
         """The service calls with one of the given operations."""
@@ -50,6 +54,14 @@ class Inputs:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
 
+def _like(declared: DataFrame, output: Output, name: str) -> DataFrame:
+    """The declared columns of a written table, which must have the declared types."""
+    rows = output.read(name)
+    if wrong := [column for column in declared.dtypes if column not in rows.dtypes]:
+        raise TypeError(f"{output.path}/{name} lacks the columns {wrong}")
+    return rows.select(declared.columns)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer can remove from the plans that use it."""
     fields = StructType.fromDDL(schema).fields

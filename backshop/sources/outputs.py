@@ -1,12 +1,14 @@
 """Writing a job's tables so that they become visible together or not at all.
 
-Spark writes each table to a new folder, `<output>/<table>/part=<number>-<attempt>`. When all are
-complete, a small manifest in `<output>/_commits` lists the folders that now make up each table.
-Nothing is overwritten or deleted, so a job that stops midway leaves the last commit as it was.
+Each version of a table is a plain folder, `<output>/<table>/v<number>-<attempt>`. When all of a job's
+tables are complete, a small manifest in `<output>/_commits` switches to them. A log is the plain folder
+`<output>/<table>`, in which each committed addition appears as `batch=<number>`. Nothing is overwritten
+or deleted, so a job that stops midway leaves the last commit as it was.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -14,15 +16,10 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backshop.operators.keyed import distinct_keys, per_key, upsert
-from backshop.plans.lineage import materialize, scratch_folder
-from backshop.sources.files import NumberedFiles
-
-# A table that a stream reads back in every batch has its parts merged when it has this many.
-MAX_PARTS = 16
+from backshop.plans.lineage import scratch_folder
+from backshop.sources.files import Folder
 
 # Text formats keep microseconds and do not depend on the session's time zone.
 TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -37,14 +34,14 @@ class Layout:
     format: str = "parquet"
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write the rows to a folder that does not exist yet."""
+        """Add the rows to a folder."""
         if self.partition_by:
             # Few files per folder, while a folder with a large share of the rows gets several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.format).options(**TEXT_OPTIONS, ignoreNullFields=False)
-        writer.partitionBy(*self.partition_by).save(path)
+        writer.partitionBy(*self.partition_by).mode("append").save(path)
 
 
 PLAIN = Layout()
@@ -52,13 +49,11 @@ PLAIN = Layout()
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry. If there are `keys`, a part hides the rows with its keys in earlier parts."""
+    """A manifest entry: the folders, relative to the output folder, whose files are the table."""
 
-    name: str
     schema: dict
     format: str
-    keys: list[str]
-    parts: list[str]
+    folders: list[str]
 
 
 class Output:
@@ -67,45 +62,29 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_folder(spark, "output")
-        self._manifests = NumberedFiles(spark, f"{self.path}/_commits")
-        self.commits = self._manifests.count()
-        manifest = json.loads(self._manifests.read(self.commits - 1)) if self.commits else {}
-        self.position: dict = manifest.get("position", {})
-        self.tables = {entry["name"]: StoredTable(**entry) for entry in manifest.get("tables", [])}
+        self._folder = Folder(spark, self.path)
+        self.commits = self._count_commits()
+        manifest = json.loads(self._folder.read(_manifest(self.commits - 1))) if self.commits else {}
+        self._adopt(manifest)
 
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of a table."""
+    def folders(self, name: str) -> list[str]:
+        """Where any reader finds a table's committed files: one folder, or one per partition of a stream's state."""
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.tables)}")
-        return self.read_parts(self.tables[name], self.tables[name].parts)
+        return [f"{self.path}/{folder}" for folder in self.tables[name].folders]
 
-    def lookup(self, name: str, wanted: DataFrame, *keys: str) -> DataFrame:
-        """The committed rows whose keys occur in `wanted`, found once; few keys need no shuffle of the table."""
-        return materialize(self.read(name).join(distinct_keys(wanted, *keys), list(keys), "left_semi"))
+    def read(self, name: str) -> DataFrame:
+        """The committed rows of a table."""
+        return self.scan(self.folders(name), self.tables[name])
+
+    def scan(self, paths: list[str], table: StoredTable) -> DataFrame:
+        """The rows in some folders of a table."""
+        schema = StructType.fromJson(table.schema)
+        return self.spark.read.load(paths, table.format, schema, **TEXT_OPTIONS).selectExpr(*schema.names)
 
     def not_yet_in(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose keys the table lacks, which are all of them if it does not exist yet."""
-        if name not in self.tables:
-            return rows
-        known = self.read(name).select(*keys).join(distinct_keys(rows, *keys), list(keys), "left_semi")
-        return rows.join(materialize(known), list(keys), "left_anti")
-
-    def read_parts(self, table: StoredTable, parts: Sequence[str]) -> DataFrame:
-        """The rows that some of a table's parts amount to."""
-        schema, folder = StructType.fromJson(table.schema), f"{self.path}/{table.name}"
-
-        def scan(chosen: Sequence[str]) -> DataFrame:
-            paths = [f"{folder}/part={part}" for part in chosen]
-            with_part = StructType(list(schema)).add("part", "string")
-            return self.spark.read.load(paths, table.format, with_part, basePath=folder, **TEXT_OPTIONS)
-
-        if not table.keys or len(parts) == 1:
-            return scan(parts).selectExpr(*schema.names)
-        base, changes = scan(parts[:1]), scan(parts[1:])
-        newest = per_key(changes, table.keys, part=F.max("part"))
-        if len(parts) > 2:
-            changes = changes.join(newest, [*table.keys, "part"], "left_semi")
-        return base.join(newest, table.keys, "left_anti").unionByName(changes).selectExpr(*schema.names)
+        return rows.join(self.read(name), list(keys), "left_anti") if name in self.tables else rows
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -114,85 +93,74 @@ class Output:
             commit = Commit(self, pool)
             yield commit
             commit.wait()
-        tables = self.tables | commit.tables
-        manifest = {"position": commit.position, "tables": [asdict(table) for table in tables.values()]}
-        self._manifests.create(self.commits, json.dumps(manifest))
-        self.commits, self.position, self.tables = self.commits + 1, commit.position, tables
-
-
-@dataclass(frozen=True)
-class Write:
-    """A write that is under way."""
-
-    finished: Future[None]
-    read_back: Callable[[], DataFrame]
+        tables = {name: asdict(table) for name, table in (self.tables | commit.tables).items()}
+        manifest = {"position": commit.position, "tables": tables, "additions": commit.additions}
+        self._folder.create(_manifest(self.commits), json.dumps(manifest))
+        self.commits += 1
+        self._adopt(manifest)
+
+    def _adopt(self, manifest: dict) -> None:
+        """Switch to a manifest, and show its additions to logs if its writer has not come to that."""
+        self.position: dict = manifest.get("position", {})
+        self.tables = {name: StoredTable(**entry) for name, entry in manifest.get("tables", {}).items()}
+        for draft, name in manifest.get("additions", {}).items():
+            if not (self._folder.reveal(draft, name) or self._folder.exists(name)):
+                raise OSError(f"{self.path}/{draft} is committed but could not be renamed to {name}")
 
-    def result(self) -> DataFrame:
-        """Wait for the write and return the rows as written."""
-        self.finished.result()
-        return self.read_back()
+    def _count_commits(self) -> int:
+        """Found by bisection, because a stream may leave too many manifests to list."""
+        beyond = 1
+        while self._folder.exists(_manifest(beyond - 1)):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, key=lambda number: not self._folder.exists(_manifest(number)))
 
 
 class Commit:
-    """The writes of one commit, at most one per table. They run side by side.
+    """The writes of one commit, at most one per table. They run side by side, and their results are the rows written.
 
     `position` holds a few JSON values, such as a stream's batch number, that are committed with them.
     """
 
     def __init__(self, output: Output, pool: ThreadPoolExecutor):
         self.tables: dict[str, StoredTable] = {}
+        self.additions: dict[str, str] = {}
         self.position = dict(output.position)
-        self._output = output
-        self._pool = pool
-        self._part = f"{output.commits:010d}-{uuid4().hex[:12]}"
-        self._writes: list[Future[None]] = []
-
-    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> Write:
-        """Make the rows the table's whole content."""
-        return self._write(name, rows, [], [], layout)
-
-    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> Write:
-        """Add the rows to a log, whose parts are never rewritten."""
-        return self._write(name, rows, self._parts(name), [], layout)
-
-    def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table that is read back often, and whose parts are therefore merged."""
-        self.upsert(name, rows, keys=[])
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], layout: Layout = PLAIN) -> None:
-        """Put the rows in place of the stored rows with the same keys, usually writing only these rows."""
-        parts = self._parts(name)
-        if len(parts) >= MAX_PARTS:
-            parts, merged = self._split_for_merging(self._output.tables[name])
-            rows = upsert(merged, rows, keys) if keys else merged.unionByName(rows)
-        self._write(name, rows, parts, list(keys), layout)
+        self.version = f"v{output.commits:010d}-{uuid4().hex[:12]}"
+        self._output, self._pool = output, pool
+        self._writes: list[Future] = []
+
+    def replace(self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout = PLAIN) -> Future[DataFrame]:
+        """Make the rows, which may come in several pieces, the table's whole content."""
+        return self.start(self._write, name, rows, layout, f"{name}/{self.version}", f"{name}/{self.version}")
+
+    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> Future[DataFrame]:
+        """Add the rows to a log. The result can be read until the commit ends."""
+        draft = f"_drafts/{name}/{self.version}"
+        self.additions[draft] = f"{name}/batch={self._output.commits:010d}"
+        return self.start(self._write, name, rows, layout, draft, name)
 
     def folder(self, name: str) -> str:
         """A new folder for something that is not a table; its path is committed as `position[name]`."""
-        self.position[name] = self._folder(name)
+        self.position[name] = f"{self._output.path}/{name}/{self.version}"
         return self.position[name]
 
+    def start(self, step: Callable, *arguments: object) -> Future:
+        """Run a step beside the others; the commit waits for it."""
+        self._writes.append(self._pool.submit(inheritable_thread_target(self._output.spark)(step), *arguments))
+        return self._writes[-1]
+
     def wait(self) -> None:
         """Wait for all writes, raising the error of the first one that failed."""
         for write in self._writes:
             write.result()
 
-    def _folder(self, name: str) -> str:
-        return f"{self._output.path}/{name}/part={self._part}"
-
-    def _parts(self, name: str) -> list[str]:
-        return self._output.tables[name].parts if name in self._output.tables else []
-
-    def _split_for_merging(self, table: StoredTable) -> tuple[list[str], DataFrame]:
-        """The parts to keep and the rows to write again. The first part is kept while it outweighs the rest."""
-        first, later = (self._output.read_parts(table, parts) for parts in (table.parts[:1], table.parts[1:]))
-        if first.count() > later.count():
-            return table.parts[:1], later
-        return [], self._output.read(table.name)
-
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[str], keys: list[str], layout: Layout) -> Write:
-        table = StoredTable(name, rows.schema.jsonValue(), layout.format, keys, [*kept_parts, self._part])
-        self.tables[name] = table
-        in_this_job = inheritable_thread_target(self._output.spark)(layout.write)
-        self._writes.append(self._pool.submit(in_this_job, rows, self._folder(name)))
-        return Write(self._writes[-1], lambda: self._output.read_parts(table, [self._part]))
+    def _write(self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout, to: str, home: str) -> DataFrame:
+        path = f"{self._output.path}/{to}"
+        for piece in [rows] if isinstance(rows, DataFrame) else rows:
+            layout.write(piece, path)
+            self.tables[name] = StoredTable(piece.schema.jsonValue(), layout.format, [home])
+        return self._output.scan([path], self.tables[name])
+
+
+def _manifest(number: int) -> str:
+    return f"_commits/{number:010d}.json"

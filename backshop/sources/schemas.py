@@ -56,4 +56,8 @@ SCHEMAS = {
     "metric_samples": """
         metric string, application string, instance string, labels string, ts timestamp, value double
     """,
+    "text_searches": """
+        search_id bigint, ts timestamp, caller_roles array<string>, category string, phrase string,
+        min_price decimal(18,2), max_price decimal(18,2), page int, page_size int
+    """,
 }

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import all_of, any_of, first_match, present
@@ -38,14 +38,18 @@ TOPICS = {
     USER_ROLE_CHANGED: Topic(("user_id", "roles"), "changed_at"),
 }
 
+# A published record. Consumers take records in the order of `seq`, which is that of what caused them.
+_RECORD = {"key": "string", "value": "string", "seq": "bigint"}
+
 # The types of the fields that are not text.
 _FIELD_TYPES = {"quantity": "int", "success": "boolean", "roles": "array<string>"}
 
 
 def subscribe(records: DataFrame, *topics: str) -> DataFrame:
-    """The records of the given topics, complete or not, with only the fields of those topics."""
+    """The records of the given topics, complete or not, with only their fields and any `raw` value."""
     fields = dict.fromkeys(field for name in topics for field in TOPICS[name].fields)
-    return records.where(F.col("topic").isin(*topics)).select("seq", "topic", "ts", *fields)
+    raw = {"raw"}.intersection(records.columns)
+    return records.where(F.col("topic").isin(*topics)).select("seq", "topic", "ts", *fields, *raw)
 
 
 def is_complete(*topics: str) -> Column:
@@ -77,13 +81,11 @@ def incomplete(records: DataFrame, *topics: str) -> DataFrame:
     return lacking.withColumn("rejection", record_flaw(*topics))
 
 
-def encode(rows: DataFrame, name: str, time: str = "ts") -> DataFrame:
-    """Rows as records of a topic: `key`, and a JSON `value` with the time in epoch milliseconds."""
+def encode(rows: DataFrame, name: str, time: str = "ts", order: Column | str = "seq") -> DataFrame:
+    """Rows as records of a topic: `key`, a JSON `value` with the time in epoch milliseconds, and their `seq`."""
     topic = TOPICS[name]
     value = F.struct(*topic.fields, F.unix_millis(time).alias(topic.time_field))
-    return rows.select(
-        F.col(topic.required[0]).alias("key"), F.to_json(value, {"ignoreNullFields": "false"}).alias("value")
-    )
+    return rows.select(topic.required[0], F.to_json(value, {"ignoreNullFields": "false"}), order).toDF(*_RECORD)
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -104,6 +106,18 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
+def follow_topic(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The decoded records that a job publishes to its output folder, as a stream from their start.
+
+    Records appear a whole commit at a time, so none overtakes an earlier one. Each keeps its `raw`
+    value, and one without a `seq` is undecodable.
+    """
+    reader = spark.readStream.schema(", ".join(map(" ".join, _RECORD.items()))).option("recursiveFileLookup", True)
+    records = reader.parquet(f"{output_dir}/{name}/batch=*")
+    value = F.when(F.isnotnull("seq"), F.col("value")).alias("value")
+    return decode(records.select("seq", F.lit(name).alias("topic"), F.col("value").alias("raw"), value))
+
+
 def publish_once(output: Output, records: dict[str, DataFrame]) -> DataFrame:
     """Append to each topic the encoded records that it lacks, and return the whole topics decoded."""
     with output.commit() as commit:

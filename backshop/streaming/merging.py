@@ -1,14 +1,13 @@
 """Reading several sources as one stream ordered by `seq`, although each arrives at its own pace."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.operators.keyed import stack
 from backshop.sources.outputs import Commit, Output
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.runner import CATCH_UP, Opening, Pace, run_stream
 
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
@@ -19,25 +18,27 @@ def run_merged_stream(
     output: Output,
     checkpoint_dir: str | None,
     pace: Pace,
-    opening: dict[str, DataFrame] | None = None,
-) -> None:
+    opening: Opening,
+    end_of_input: bool,
+) -> DataFrame:
     """As `run_stream`, but `handle` never sees a row before one with a lower `seq` from another source.
 
-    Rows wait in the table `held_back` until every source has reached their `seq`. When a stream
-    without an interval has worked off all that has arrived, the rest is released.
+    Rows wait in the table `held_back`, also from one run to the next, until every source has reached
+    their `seq` or the caller declares the `end_of_input`. Returns the rows that still wait.
     """
 
-    def release(batch: DataFrame, commit: Commit, everything: bool) -> None:
-        arrived = batch.groupBy("_source").agg(F.max("seq")).collect()
-        reached = commit.position["reached"] = commit.position.get("reached", {}) | dict(arrived)
-        safe = _AFTER_ALL if everything else min(reached.get(name, _BEFORE_ALL) for name in sources)
+    def release(batch: DataFrame, commit: Commit, everything: bool = end_of_input and pace == CATCH_UP) -> None:
+        arrived = dict(batch.groupBy("_source").agg(F.max("seq")).collect())
+        before = commit.position.get("reached", {})
+        reached = {name: max(before.get(name, _BEFORE_ALL), arrived.get(name, _BEFORE_ALL)) for name in sources}
+        commit.position["reached"], safe = reached, _AFTER_ALL if everything else min(reached.values())
         rows = batch.unionByName(output.read("held_back")) if "held_back" in output.tables else batch
         commit.replace("held_back", rows.where(F.col("seq") > safe))
         handle(rows.where(F.col("seq") <= safe).drop("_source"), commit)
 
-    in_one_batch = pace == CATCH_UP
     merged = stack(*(rows.withColumn("_source", F.lit(name)) for name, rows in sources.items()))
-    run_stream(merged, partial(release, everything=in_one_batch), output, checkpoint_dir, pace, opening)
-    if not in_one_batch and not pace.interval:
+    run_stream(merged, release, output, checkpoint_dir, pace, opening)
+    if end_of_input and not output.read("held_back").isEmpty():
         with output.commit() as commit:
             release(output.read("held_back").limit(0), commit, everything=True)
+    return output.read("held_back").drop("_source")

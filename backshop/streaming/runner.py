@@ -1,13 +1,16 @@
 """Driving micro-batches through batch operators, one commit of the output folder per batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from backshop.plans.lineage import materialize
 from backshop.plans.session import apply_defaults
 from backshop.sources.outputs import Commit, Output
+from backshop.streaming.state import KeyedTable
 
 # Keys are remembered for good, so Spark's own streaming state belongs on disk and not on the heap.
 STATE_DEFAULTS = {
@@ -32,6 +35,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+Opening = Mapping[KeyedTable | str, DataFrame]
+
 
 def run_stream(
     source: DataFrame,
@@ -39,7 +44,7 @@ def run_stream(
     output: Output,
     checkpoint_dir: str | None,
     pace: Pace,
-    opening: dict[str, DataFrame] | None = None,
+    opening: Opening | None = None,
     output_mode: str = "append",
 ) -> None:
     """Call `handle(batch, commit)` for each micro-batch of `source`, with exactly-once effect.
@@ -50,10 +55,14 @@ def run_stream(
     """
     spark = output.spark
     apply_defaults(spark, STATE_DEFAULTS)
-    if opening and not output.tables:
+    if opening and "opened" not in output.position:
         with output.commit() as commit:
-            for name, rows in opening.items():
-                commit.replace(name, rows)
+            commit.position["opened"] = True
+            for table, rows in opening.items():
+                if isinstance(table, KeyedTable):
+                    table.create(commit, rows)
+                else:
+                    commit.replace(table, rows)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -67,7 +76,7 @@ def run_stream(
                 handle(batch, commit)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = source.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = source.writeStream.queryName(output.path).outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
     query = writer.option("checkpointLocation", str(checkpoint_dir or f"{output.path}/_checkpoint")).start()
     try:
         query.awaitTermination()
@@ -80,3 +89,26 @@ def run_stream(
         with output.commit() as commit:
             commit.position.update(batch_id=-1)
             handle(nothing, commit)
+
+
+def run_linked(spark: SparkSession, root: str, streams: Sequence[Callable[[], None]], pace: Pace) -> None:
+    """Run streams that write under `root`, each of which reads what earlier ones publish.
+
+    To catch up, they run one after another. With an interval they run side by side until one stops or
+    fails, which stops the others.
+    """
+    if not pace.interval:
+        for stream in streams:
+            stream()
+        return
+    with ThreadPoolExecutor(len(streams)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(stream)) for stream in streams]
+        try:
+            wait(running, return_when=FIRST_COMPLETED)
+        finally:
+            while wait(running, timeout=1).not_done:
+                for query in spark.streams.active:
+                    if (query.name or "").startswith(f"{root}/"):
+                        query.stop()
+    for stream in running:
+        stream.result()

@@ -1,0 +1,107 @@
+"""A stream's state as Parquet partitioned by a hash of its key, of which a batch touches only what it needs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from backshop.plans.lineage import materialize
+from backshop.plans.session import broadcast_if_small, task_rows
+from backshop.sources.outputs import PLAIN, Commit, Output, StoredTable
+
+_PARTITION = "key_hash"
+# The table is laid out afresh when it may have grown this much, and partitions are compacted at so many files.
+_MAX_GROWTH, _MAX_FILES = 4, 8
+
+
+class KeyedTable:
+    """A table of an output folder that is read and changed by `keys`, which several rows may share.
+
+    A partition holds about as many rows as one task may. A batch's keys are broadcast to the partitions
+    that they fall in, so stored rows are shuffled only for a batch that is itself too large for that.
+    """
+
+    def __init__(self, output: Output, name: str, *keys: str):
+        self.output, self.name, self.keys = output, name, list(keys)
+        self._layout = f"layout of {name}"
+
+    def read(self) -> DataFrame:
+        """All committed rows."""
+        return self.output.read(self.name)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The committed rows whose keys occur in `wanted`."""
+        touched = self._count_by_partition(wanted, self.output.position[self._layout]["partitions"])
+        return self._join(self._scan(touched), wanted, touched, "left_semi")
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """As `matching`, but found once however often the rows are used."""
+        return materialize(self.matching(wanted))
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys are not committed."""
+        return rows.join(self.lookup(rows), self.keys, "left_anti")
+
+    def create(self, commit: Commit, rows: DataFrame) -> None:
+        """Make the rows the table's whole content."""
+        commit.start(self._lay_out, commit, rows)
+
+    def upsert(self, commit: Commit, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Put the rows in place of the stored ones with their keys, or with the keys of `replaced`, which has them all."""
+        commit.start(self._merge, commit, rows, replaced)
+
+    def _lay_out(self, commit: Commit, rows: DataFrame) -> None:
+        count = rows.count()
+        partitions = 1 + count // task_rows(self.output.spark)
+        self._write(commit, self._gathered(rows, partitions) if partitions > 1 else rows, partitions, count, [])
+
+    def _merge(self, commit: Commit, rows: DataFrame, replaced: DataFrame | None) -> None:
+        layout, rows = self.output.position[self._layout], materialize(rows)
+        partitions = layout["partitions"]
+        added = self._count_by_partition(rows, partitions)
+        touched = added if replaced is None else self._count_by_partition(replaced, partitions)
+        if not touched:
+            return
+        replaced, at_most = rows if replaced is None else replaced, layout["rows"] + sum(added.values())
+        if at_most > _MAX_GROWTH * partitions * task_rows(self.output.spark):
+            self._lay_out(commit, self._join(self.read(), replaced, touched, "left_anti").unionByName(rows))
+            return
+
+        stored = self._scan(touched)
+        kept = self._join(stored, replaced, touched, "left_anti")
+        if len(stored.inputFiles()) > _MAX_FILES * len(touched):
+            merged = self._gathered(kept.unionByName(rows), partitions)
+        else:
+            merged = kept.unionByName(self._gathered(rows, partitions) if len(touched) > 1 else rows)
+        untouched = [folder for partition, folder in self._folders().items() if partition not in touched]
+        self._write(commit, merged, partitions, at_most, untouched)
+
+    def _write(self, commit: Commit, rows: DataFrame, partitions: int, count: int, untouched: list[str]) -> None:
+        version = f"{self.name}/{commit.version}"
+        path, written = f"{self.output.path}/{version}", [version]
+        if partitions == 1:
+            PLAIN.write(rows, path)
+        else:
+            rows.withColumn(_PARTITION, self._partition(partitions)).write.partitionBy(_PARTITION).parquet(path)
+            files = self.output.spark.read.schema(rows.schema).parquet(path).inputFiles()
+            written = sorted({f"{version}/{file.split('/')[-2]}" for file in files})
+        commit.tables[self.name] = StoredTable(rows.schema.jsonValue(), PLAIN.format, untouched + written)
+        commit.position[self._layout] = {"partitions": partitions, "rows": count}
+
+    def _partition(self, partitions: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(partitions))
+
+    def _gathered(self, rows: DataFrame, partitions: int) -> DataFrame:
+        return rows.withColumn(_PARTITION, self._partition(partitions)).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+    def _count_by_partition(self, rows: DataFrame, partitions: int) -> dict[int, int]:
+        return dict(rows.groupBy(self._partition(partitions)).count().collect())
+
+    def _folders(self) -> dict[int, str]:
+        return {int(folder.partition("=")[2] or 0): folder for folder in self.output.tables[self.name].folders}
+
+    def _scan(self, partitions: dict[int, int]) -> DataFrame:
+        paths = [f"{self.output.path}/{folder}" for number, folder in self._folders().items() if number in partitions]
+        return self.output.scan(paths, self.output.tables[self.name])
+
+    def _join(self, stored: DataFrame, rows: DataFrame, counts: dict[int, int], how: str) -> DataFrame:
+        keys = broadcast_if_small(rows.select(self.keys).distinct(), sum(counts.values()))
+        return stored.join(keys, self.keys, how).select(stored.columns)

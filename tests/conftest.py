@@ -34,6 +34,8 @@ def tight(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample shops")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,7 +50,9 @@ def awkward_dir(spark, awkward_tables, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def started_checks():
+def started_checks(tmp_path_factory):
+    # The base folder is made on first use, which must not happen in several threads at once.
+    tmp_path_factory.getbasetemp()
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield pool, {}
         pool.shutdown(cancel_futures=True)

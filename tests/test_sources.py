@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from backshop.plans.lineage import scratch_table, shared_folder
-from backshop.sources import outputs
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
 from backshop.sources.topics import INVENTORY_RESERVED, decode, encode, record_flaw
@@ -38,20 +37,41 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert Output(spark, tmp_path).read("numbers").count() == 1
 
 
-def test_upserts_show_the_latest_rows_before_and_after_parts_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_PARTS", 3)
-    output, expected, parts = Output(spark, tmp_path), {}, []
-    for version, keys in enumerate(["abc", "bd", "b", "", "ae", "f"]):
-        changes = dict.fromkeys(keys, version)
+def test_committed_folders_are_plain_parquet_after_a_rerun(spark, tmp_path):
+    for size in (5, 3):
+        with Output(spark, tmp_path).commit() as commit:
+            commit.replace("numbers", spark.range(size))
+            commit.append("history", spark.range(size))
+    output = Output(spark, tmp_path)
+    assert [spark.read.parquet(folder).count() for folder in output.folders("numbers")] == [3]
+    assert spark.read.parquet(str(tmp_path / "history")).count() == 8
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path / "numbers"))
+
+
+def test_manifests_do_not_grow_with_a_log(spark, tmp_path):
+    output = Output(spark, tmp_path)
+    for _ in range(4):
         with output.commit() as commit:
-            rows = frame(spark, changes.items(), "key string, version int")
-            commit.upsert("letters", rows, ["key"])
-            commit.insert("history", rows)
-        expected |= changes
-        parts.append(len(output.tables["letters"].parts))
-        assert_same_rows(rows_of(output.read("letters")), expected.items())
-    assert parts == [1, 2, 3, 2, 3, 1]
-    assert Output(spark, tmp_path).read("history").count() == 9
+            commit.append("history", spark.range(1))
+    assert len({file.stat().st_size for file in (tmp_path / "_commits").glob("*.json")}) == 1
+
+
+def test_an_addition_that_was_committed_just_before_a_stop_appears_on_the_next_start(spark, tmp_path, monkeypatch):
+    output = Output(spark, tmp_path)
+    monkeypatch.setattr(output, "_adopt", lambda manifest: None)
+    with output.commit() as commit:
+        commit.append("history", spark.range(2))
+    assert not (tmp_path / "history").exists()
+    assert Output(spark, tmp_path).read("history").count() == 2
+
+
+def test_inputs_refuse_a_chained_table_of_other_types(spark, awkward_dir, tmp_path):
+    stock = Inputs(spark, awkward_dir).table("inventory_items")
+    with Output(spark, tmp_path).commit() as commit:
+        commit.replace("inventory_items", stock.withColumn("quantity", F.col("quantity").cast("bigint")))
+    with pytest.raises(TypeError, match="quantity"):
+        Inputs(spark, f"{awkward_dir},{tmp_path}").table("inventory_items")
 
 
 def test_inputs_refuse_an_output_folder_without_a_commit(spark, awkward_dir, tmp_path):
@@ -68,8 +88,8 @@ def test_records_survive_encoding_to_the_millisecond_and_junk_is_undecodable(spa
     result = ("o\n1", "p1", 2, False, None, NOON.replace(microsecond=1999))
     fields = "order_id string, product_id string, quantity int, success boolean, reason string, ts timestamp"
     # The second record is deliberately broken for the test.
-    records = encode(frame(spark, [result], fields), INVENTORY_RESERVED).union(
-        frame(spark, [("x", "{oops")], "k string, v string")
+    records = encode(frame(spark, [result], fields), INVENTORY_RESERVED, order=F.lit(1)).union(
+        frame(spark, [("x", "{oops", 2)], "key string, value string, seq int")
     )
     decoded = decode(records.withColumn("topic", F.lit(INVENTORY_RESERVED)))
     assert_same_rows(
