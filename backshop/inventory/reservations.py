@@ -1,15 +1,13 @@
 """Turning order records and reservation calls into ledger commands, and the ledger's answers back."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.inventory.ledger import apply_commands, commands
 from backshop.inventory.shelf import CANCEL, CONFIRM, RESERVE, SET_STOCK
 from backshop.inventory.stock import stock_count_flaw
-from backshop.operators.keyed import per_key, stack
-from backshop.plans.lineage import materialize
+from backshop.operators.keyed import first_per_key, per_key, stack
+from backshop.plans.lineage import materialize, scratch_table
 from backshop.sources.topics import ORDER_CREATED, record_flaw
 
 RESERVATION_STATUSES = ("NEW", "RESERVED", "CONFIRMED", "CANCELLED")
@@ -28,21 +26,44 @@ UNKNOWN_PRODUCT_REASON = "Inventory item not found [productId=%s]"
 INSUFFICIENT_STOCK_REASON = "Insufficient stock [productId=%s]: requested=%s, available=%s"
 
 
-def reserve(
-    records: DataFrame, stock: DataFrame, reservations: DataFrame, reservation_key: Sequence[str] = ("order_id",)
-) -> DataFrame:
+def reserve(records: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
     """Decide order.created records: first come, all or nothing, and harmless when redelivered.
 
-    A refusal leaves no trace, so a later, smaller order may still fit.
+    A refusal leaves no trace, so a later, smaller order may still fit. Among these records an order is
+    reserved once for each product that it names; `reserve_once` allows it only one.
     """
     usable = record_flaw(ORDER_CREATED).isNull()
     judged = stack(
-        apply_commands(commands(records.where(usable), RESERVE), stock, reservations, reservation_key),
+        apply_commands(commands(records.where(usable), RESERVE), stock, reservations),
         commands(records.where(~usable), RESERVE, F.lit("INVALID").alias("outcome")),
     )
     return with_answers(judged)
 
 
+def reserve_once(records: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
+    """As `reserve` for usable records, but a reserved order is a duplicate under any other product too.
+
+    Orders that name several products tie those products together. Their records are *barred* once another
+    product has won the order, and the products whose barred records changed are judged again until none
+    does. Each pass corrects at least the earliest mistake.
+    """
+    log = commands(records, RESERVE)
+    split = per_key(log, ["order_id"], several=F.min("product_id") != F.max("product_id")).where("several")
+    rivals = materialize(log.join(split, "order_id", "left_semi"))
+    barred = wins = rivals.limit(0)
+    changed = rivals.select("product_id")
+    while not changed.isEmpty():
+        affected = materialize(log.join(changed, "product_id", "left_semi").join(barred, "seq", "left_anti"))
+        won = rivals.join(apply_commands(affected, stock, reservations).where("outcome = 'OK'"), "seq", "left_semi")
+        wins = scratch_table(stack(wins.join(changed, "product_id", "left_anti"), won))
+        winners = first_per_key(wins, ["order_id"]).selectExpr("order_id", "product_id AS winner", "seq AS won_at")
+        beaten = rivals.join(winners, "order_id").where("seq > won_at AND product_id != winner").select(rivals.columns)
+        was_barred, barred = barred, scratch_table(beaten)
+        changed = stack(was_barred, barred).groupBy("seq", "product_id").count().where("count = 1").select("product_id")
+    judged = apply_commands(log.join(barred, "seq", "left_anti"), stock, reservations)
+    return with_answers(stack(judged, barred.withColumn("outcome", F.lit("DUPLICATE"))))
+
+
 def with_answers(judged: DataFrame) -> DataFrame:
     """Add `success`, a `reason` for people and, where the stock decided, `available_before`."""
     outcome, available = F.col("outcome"), F.col("on_hand") - F.col("reserved")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshop.inventory.ledger import changed_stock
-from backshop.inventory.reservations import made_reservations, reserve
-from backshop.operators.keyed import distinct_keys
+from backshop.inventory.reservations import made_reservations, reserve_once
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, encode, record_flaw, subscribe
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.state import KeyedTable
 
 
 def reservation_stream(
@@ -18,40 +18,28 @@ def reservation_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Answer each order.created record with one inventory.reserved record, reserving its stock.
 
-    Keeps `inventory_items` and `reservations` current and appends to `outcomes`, `rejects` and the
-    topic `inventory.reserved`; returns all answers so far.
+    No order gets two reservations, whatever products its records name. Keeps `inventory_items` and
+    `reservations` current and appends to `outcomes`, `rejects` and the topic `inventory.reserved`;
+    returns all answers so far.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    items, held = KeyedTable(output, "inventory_items", "product_id"), KeyedTable(output, "reservations", "order_id")
 
     def handle(records: DataFrame, commit: Commit) -> None:
         records = records.withColumn("rejection", record_flaw(ORDER_CREATED))
-        commit.append("rejects", records.where("rejection IS NOT NULL"))
-        usable = records.where("rejection IS NULL")
-        stock = output.lookup("inventory_items", usable, "product_id")
-        judged = reserve(usable, stock, _binding_reservations(output, usable), ["order_id", "product_id"])
-        judged = commit.append("outcomes", judged).result()
+        commit.append("rejects", records.where(F.isnotnull("rejection")))
+        usable = records.where(F.isnull("rejection"))
+        stock, known = commit.start(items.lookup, usable), commit.start(held.lookup, usable)
+        judged = commit.append("outcomes", reserve_once(usable, stock.result(), known.result())).result()
         commit.append(INVENTORY_RESERVED, encode(judged, INVENTORY_RESERVED))
-        commit.upsert("inventory_items", changed_stock(judged, stock), ["product_id"])
-        commit.insert("reservations", made_reservations(judged).withColumn("from_snapshot", F.lit(False)))
+        items.upsert(commit, changed_stock(judged, stock.result()))
+        held.upsert(commit, made_reservations(judged))
 
-    opening = {
-        "inventory_items": inputs.table("inventory_items"),
-        "reservations": inputs.table("reservations").withColumn("from_snapshot", F.lit(True)),
-    }
-    source = subscribe(inputs.stream("topic_events", pace.files_per_batch), ORDER_CREATED)
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
+    opening = {items: inputs.table("inventory_items"), held: inputs.table("reservations")}
+    records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), ORDER_CREATED)
+    run_stream(records, handle, output, checkpoint_dir, pace, opening)
     return output.read("outcomes").select("seq", "order_id", "product_id", "quantity", "success", "reason")
-
-
-def _binding_reservations(output: Output, records: DataFrame) -> DataFrame:
-    """The reservations that make records duplicates, under the product that each record names.
-
-    One from the opening snapshot binds its order whatever product is named. One made by the stream
-    binds it for its own product only, just as it would within a batch.
-    """
-    stored = output.read("reservations").withColumnRenamed("product_id", "held_for")
-    named = distinct_keys(records, "order_id", "product_id").join(stored, "order_id")
-    return named.where("from_snapshot OR held_for = product_id")

@@ -7,7 +7,10 @@ import pytest
 
 from backshop.inventory import ledger
 from backshop.inventory.jobs import inventory_ledger, reserve_stock
-from backshop.plans.session import TASK_ROWS
+from backshop.inventory.settling import MAX_WORK
+from backshop.inventory.streams import reservation_stream
+from backshop.operators.slicing import SLICE, split_hot_keys
+from backshop.plans.session import MAX_TASK_ROWS, TASK_ROWS
 from backshop.sources.outputs import Output
 from tests.replay import inventory as replay
 from tests.support import LARGE_DATA_PLANS, Tables, add_rows, assert_same_rows, check_result, rows_of, session_with
@@ -109,3 +112,40 @@ def test_a_hot_product_settles_in_far_fewer_passes_than_it_has_slices(spark, tmp
     check_result(reserve_stock, reserve_stock(session, folder), folder)
     slices = passes[1].select("_slice").distinct().count()
     assert slices >= 45 and len(passes) <= 9
+
+
+@pytest.mark.parametrize("slices", [20, 50])
+def test_the_work_on_a_product_at_its_limit_stays_linear(spark, tmp_path, monkeypatch, slices):
+    session = session_with(spark, {TASK_ROWS: "10", "spark.sql.shuffle.partitions": "2", MAX_TASK_ROWS: 6_000 // slices})
+    rng, entries = random.Random(0), []
+    for number in range(1_500):
+        entries.append(("order.created", "hot", f"o{number}", rng.choice([1, 2, 3, 9])))
+        entries.append(("cancel_reservation", None, f"o{max(number - 30, 0)}", None))
+    folder = write_log(tmp_path, {"hot": (60, 0)}, entries)
+    written, store = [], ledger.scratch_table
+    monkeypatch.setattr(ledger, "scratch_table", lambda *arguments: written.append(store(*arguments)) or written[-1])
+
+    check_result(inventory_ledger, inventory_ledger(session, folder), folder)
+    assert written[0].select(SLICE).distinct().count() == slices
+    assert sum(table.count() for table in written) <= (1 + MAX_WORK) * len(entries)
+
+
+def test_no_task_gets_more_of_one_key_than_the_ceiling(spark):
+    session = session_with(spark, {MAX_TASK_ROWS: "100", "spark.sql.shuffle.partitions": "1"})
+    split = split_hot_keys(session.range(1_000).selectExpr("id", "0 AS key"), ["key"], ["id"])
+    assert split.ordinary.isEmpty() and max(size for _, size in rows_of(split.hot.groupBy(SLICE).count())) <= 100
+
+
+def test_the_stream_reserves_an_order_once_whatever_products_it_names(spark, tmp_path):
+    cases = [
+        (("a", "o1"), ""),
+        # The duplicate takes none of b, which so serves o2, whose duplicate in turn leaves c to o3.
+        (("b", "o1"), "duplicate - already reserved"),
+        (("b", "o2"), ""),
+        (("c", "o2"), "duplicate - already reserved"),
+        (("a", "o3"), "Insufficient stock [productId=a]: requested=1, available=0"),
+        (("c", "o3"), ""),
+        (("a", "o3"), "duplicate - already reserved"),
+    ]
+    folder = write_log(tmp_path, dict.fromkeys("abc", (1, 0)), [("order.created", *names, 1) for names, _ in cases])
+    assert rows_of(reservation_stream(spark, folder).orderBy("seq"), "reason") == [(reason,) for _, reason in cases]
