@@ -81,13 +81,13 @@ def replicate(accounts: DataFrame, changes: DataFrame, log: DataFrame) -> DataFr
 
 
 def synced_roles(records: DataFrame, account_roles: DataFrame) -> DataFrame:
-    """The new rows of the accounts that user.role-changed records name; the last to arrive wins."""
+    """The new rows of the accounts that user.role-changed records name; the highest `seq` wins."""
     news = per_key(records, ["user_id"], new_roles=F.max_by("roles", "seq"), applied=F.count("*"), seq=F.max("seq"))
     return account_roles.join(news, "user_id").select(
         "user_id",
-        as_set("new_roles").alias("roles"),
+        F.when(F.col("last_seq") > F.col("seq"), F.col("roles")).otherwise(as_set("new_roles")).alias("roles"),
         (F.col("records") + F.col("applied")).alias("records"),
-        F.col("seq").alias("last_seq"),
+        F.greatest("seq", "last_seq").alias("last_seq"),
     )
 
 

@@ -11,6 +11,7 @@ from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, complete, incomplete, subscribe
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.state import KeyedTable
 
 
 def create_profiles_stream(
@@ -19,25 +20,33 @@ def create_profiles_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Create a profile without roles for each newly announced user, keeping emails unique.
 
-    Appends to `profiles`, `outcomes` and `rejects`; returns the outcome of every complete record.
+    Keeps `profiles` and the `taken_emails`, and appends to `outcomes` and `rejects`; returns the outcome
+    of every complete record.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    profiles, taken = KeyedTable(output, "profiles", "user_id"), KeyedTable(output, "taken_emails", "email")
 
     def handle(records: DataFrame, commit: Commit) -> None:
         usable = complete(records, USER_CREATED)
-        users, emails = output.lookup("profiles", usable, "user_id"), output.lookup("profiles", usable, "email")
+        users, emails = profiles.lookup(usable), taken.lookup(usable)
         judged = commit.append("outcomes", judge_announcements(usable, users, emails)).result()
-        commit.insert("profiles", new_profiles(judged.where("outcome = 'CREATED'")))
+        created = new_profiles(judged.where("outcome = 'CREATED'"))
+        profiles.upsert(commit, created)
+        taken.upsert(commit, created.select("email", "user_id"))
         refused = usable.join(judged.where("outcome = 'EMAIL_TAKEN'").selectExpr("seq", "outcome AS rejection"), "seq")
         commit.append("rejects", stack(incomplete(records, USER_CREATED), refused))
 
-    profiles = inputs.table("accounts").where("profile_roles IS NOT NULL")
-    opening = {"profiles": profiles.selectExpr("user_id", "email", "profile_roles AS roles", "created_at")}
-    source = subscribe(inputs.stream("topic_events", pace.files_per_batch), USER_CREATED)
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
+    stored = inputs.table("accounts").where("profile_roles IS NOT NULL")
+    opening = {
+        profiles: stored.selectExpr("user_id", "email", "profile_roles AS roles", "created_at"),
+        taken: stored.select("email", "user_id"),
+    }
+    records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), USER_CREATED)
+    run_stream(records, handle, output, checkpoint_dir, pace, opening)
     return output.read("outcomes").drop("ts")
 
 
@@ -47,22 +56,24 @@ def sync_roles_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each account's roles with the set in its latest role record; an empty set clears them.
 
     Keeps `account_roles` and appends to `rejects`; returns the stored table.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    account_roles = KeyedTable(output, "account_roles", "user_id")
 
     def handle(records: DataFrame, commit: Commit) -> None:
         usable = complete(records, USER_ROLE_CHANGED)
-        stored = output.lookup("account_roles", usable, "user_id")
+        stored = account_roles.lookup(usable)
         unknown = usable.join(stored, "user_id", "left_anti").withColumn("rejection", F.lit("UNKNOWN_USER"))
         commit.append("rejects", stack(incomplete(records, USER_ROLE_CHANGED), unknown))
-        commit.upsert("account_roles", synced_roles(usable, stored), ["user_id"])
+        account_roles.upsert(commit, synced_roles(usable, stored))
 
     opening = inputs.table("accounts").withColumn("roles", as_set("roles"))
     opening = opening.selectExpr("user_id", "roles", "0L AS records", "bigint(NULL) AS last_seq")
-    source = subscribe(inputs.stream("topic_events", pace.files_per_batch), USER_ROLE_CHANGED)
-    run_stream(source, handle, output, checkpoint_dir, pace, {"account_roles": opening})
-    return output.read("account_roles").withColumn("roles", F.array_join("roles", ","))
+    records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), USER_ROLE_CHANGED)
+    run_stream(records, handle, output, checkpoint_dir, pace, {account_roles: opening})
+    return account_roles.read().withColumn("roles", F.array_join("roles", ","))

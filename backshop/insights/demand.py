@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import or_zero
 from backshop.functions.times import utc_day, utc_hour_start
 from backshop.inventory.stock import levels
-from backshop.operators.keyed import distinct_keys, first_per_key, per_key
+from backshop.operators.keyed import first_per_key, per_key
 from backshop.operators.running import running, total
 from backshop.plans.lineage import materialize
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, complete
@@ -105,7 +105,7 @@ def contended_products(records: DataFrame, hot_share: float = HOT_SHARE) -> Data
 
 
 def add_to_hours(orders: DataFrame, hours: DataFrame) -> DataFrame:
-    """The new totals of the product hours that the orders fall in, given the stored `hours`."""
+    """The new totals of the product hours that the orders fall in, given their stored `hours`."""
     added = orders.select(
         "product_id",
         utc_hour_start("ts").alias("hour_start"),
@@ -114,7 +114,7 @@ def add_to_hours(orders: DataFrame, hours: DataFrame) -> DataFrame:
         F.col("quantity").alias("largest_order"),
     )
     return per_key(
-        added.unionByName(hours.join(distinct_keys(added, *HOUR_KEY), HOUR_KEY, "left_semi")),
+        added.unionByName(hours),
         HOUR_KEY,
         order_count=F.sum("order_count"),
         units=F.sum("units"),

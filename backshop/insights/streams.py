@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from backshop.functions.times import utc_hour_start
 from backshop.insights.demand import HOUR_KEY, add_to_hours
 from backshop.operators.keyed import first_per_key
 from backshop.plans.lineage import materialize
@@ -9,6 +10,7 @@ from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import ORDER_CREATED, complete
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.state import KeyedTable
 
 _HOURS = "product_id string, hour_start timestamp, order_count bigint, units bigint, largest_order int"
 
@@ -19,19 +21,22 @@ def product_demand_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the units ordered per product and hour current, counting each order once however late it comes.
 
-    Appends to `counted_orders` and upserts the changed hours into `hourly_demand`, which it returns.
+    Keeps `counted_orders` and upserts the changed hours into `hourly_demand`, which it returns.
     """
     output = Output(spark, output_dir)
+    counted, demand = KeyedTable(output, "counted_orders", "order_id"), KeyedTable(output, "hourly_demand", *HOUR_KEY)
 
     def handle(records: DataFrame, commit: Commit) -> None:
-        new = materialize(first_per_key(output.not_yet_in("counted_orders", records, "order_id"), ["order_id"]))
-        commit.insert("counted_orders", new.select("order_id"))
-        commit.upsert("hourly_demand", add_to_hours(new, output.read("hourly_demand")), HOUR_KEY)
-
-    records = complete(Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), ORDER_CREATED)
-    source = records.where("quantity > 0").select("order_id", "seq", "ts", "product_id", "quantity")
-    run_stream(source, handle, output, checkpoint_dir, pace, {"hourly_demand": empty_table(spark, _HOURS)})
-    return output.read("hourly_demand")
+        new = materialize(first_per_key(counted.lacking(records), ["order_id"]))
+        counted.upsert(commit, new.select("order_id"))
+        demand.upsert(commit, add_to_hours(new, demand.matching(new.withColumn("hour_start", utc_hour_start("ts")))))
+
+    records = complete(source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), ORDER_CREATED)
+    orders = records.where("quantity > 0").select("order_id", "seq", "ts", "product_id", "quantity")
+    opening = {counted: empty_table(spark, "order_id string"), demand: empty_table(spark, _HOURS)}
+    run_stream(orders, handle, output, checkpoint_dir, pace, opening)
+    return demand.read()

@@ -77,9 +77,20 @@ def new_mails(due: DataFrame, addresses: DataFrame, log: DataFrame) -> DataFrame
     return first_per_key(addressed.where("recipient_email IS NOT NULL"), MAIL_KEY).join(log, MAIL_KEY, "left_anti")
 
 
-def with_delivery(mails: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add `status` and `failure_reason` from the relay's first mail_result call; no report means SENT."""
+def newer_addresses(records: DataFrame, cached: DataFrame) -> DataFrame:
+    """The addresses that the records announce, unless a cached one has a higher `seq`."""
+    known = cached.selectExpr("user_id", "last_seq AS cached_seq")
+    announced = latest_addresses(records).join(known, "user_id", "left")
+    return announced.where("cached_seq IS NULL OR cached_seq < last_seq").drop("cached_seq")
+
+
+def failed_deliveries(reports: DataFrame) -> DataFrame:
+    """The mails whose first mail_result call from the relay gives a `failure_reason`."""
     reports = reports.withColumnRenamed("mail_type", "type")
-    errors = per_key(reports, MAIL_KEY, failure_reason=F.min_by("error", "seq"))
+    return per_key(reports, MAIL_KEY, failure_reason=F.min_by("error", "seq")).where("failure_reason IS NOT NULL")
+
+
+def with_delivery(mails: DataFrame, failures: DataFrame) -> DataFrame:
+    """Add `status` and `failure_reason`; a mail without a failure is SENT."""
     status = F.when(F.isnull("failure_reason"), "SENT").otherwise("FAILED")
-    return mails.join(errors, MAIL_KEY, "left").withColumn("status", status)
+    return mails.join(failures, MAIL_KEY, "left").withColumn("status", status)

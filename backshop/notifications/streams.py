@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from backshop.notifications.notices import (
     MAIL_KEY,
     NOTIFYING_TOPICS,
-    latest_addresses,
+    failed_deliveries,
     new_mails,
+    newer_addresses,
     notices,
     with_delivery,
 )
@@ -16,6 +17,7 @@ from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import USER_CREATED, incomplete, subscribe
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.state import KeyedTable
 
 _ADDRESSES = "user_id string, email string, cached_at timestamp, last_seq bigint"
 
@@ -26,28 +28,34 @@ def notification_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Turn four topics into at most one mail per reference and type, and log it as sent or failed.
 
-    No mail is sent here; the relay's mail_result calls say how each attempt ended. Keeps `addresses`
-    and appends to `notifications` and `rejects`; returns the attempts that the stream has logged.
+    No mail is sent here; the relay's mail_result calls say how each attempt ended. They are read once
+    per run, into `failed_deliveries`. Keeps `addresses` and `notifications` and appends to `rejects`;
+    returns the attempts that the stream has logged.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    addresses, log = KeyedTable(output, "addresses", "user_id"), KeyedTable(output, "notifications", *MAIL_KEY)
+    failures = KeyedTable(output, "failed_deliveries", *MAIL_KEY)
 
     def handle(records: DataFrame, commit: Commit) -> None:
         commit.append("rejects", incomplete(records, *NOTIFYING_TOPICS))
-        commit.upsert("addresses", latest_addresses(records), ["user_id"])
         due = materialize(notices(records).select("seq", "ts", "user_id", "email", *MAIL_KEY))
-        addresses, log = output.lookup("addresses", due, "user_id"), output.lookup("notifications", due, *MAIL_KEY)
-        commit.insert("notifications", with_delivery(new_mails(due, addresses, log), inputs.calls("mail_result")))
+        cached = addresses.lookup(due)
+        addresses.upsert(commit, newer_addresses(records, cached))
+        log.upsert(commit, with_delivery(new_mails(due, cached, log.lookup(due)), failures.matching(due)))
 
+    with output.commit() as commit:
+        failures.create(commit, failed_deliveries(inputs.calls("mail_result")))
     opening = {
-        "notifications": inputs.table("notifications").withColumn("seq", F.lit(None).cast("bigint")),
-        "addresses": empty_table(spark, _ADDRESSES),
+        log: inputs.table("notifications").withColumn("seq", F.lit(None).cast("bigint")),
+        addresses: empty_table(spark, _ADDRESSES),
     }
-    source = subscribe(inputs.stream("topic_events", pace.files_per_batch), *NOTIFYING_TOPICS)
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
-    attempts = output.read("notifications").where("seq IS NOT NULL")
+    records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), *NOTIFYING_TOPICS)
+    run_stream(records, handle, output, checkpoint_dir, pace, opening)
+    attempts = log.read().where("seq IS NOT NULL")
     return attempts.select(*MAIL_KEY, "seq", "recipient_email", "status", "failure_reason")
 
 
@@ -57,13 +65,15 @@ def cache_emails_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the latest known mail address of every user in `addresses`, and return that table."""
     output = Output(spark, output_dir)
+    addresses = KeyedTable(output, "addresses", "user_id")
 
     def handle(records: DataFrame, commit: Commit) -> None:
-        commit.upsert("addresses", latest_addresses(records), ["user_id"])
+        addresses.upsert(commit, newer_addresses(records, addresses.matching(records)))
 
-    source = subscribe(Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), USER_CREATED)
-    run_stream(source, handle, output, checkpoint_dir, pace)
-    return output.read("addresses")
+    records = subscribe(source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), USER_CREATED)
+    run_stream(records, handle, output, checkpoint_dir, pace, {addresses: empty_table(spark, _ADDRESSES)})
+    return addresses.read()

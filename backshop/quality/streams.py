@@ -17,6 +17,7 @@ def topic_ingest_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Land each topic as a typed table, setting unusable records aside without stopping the stream.
 
@@ -30,7 +31,7 @@ def topic_ingest_stream(
         for topic in TOPICS:
             commit.append(topic, subscribe(records.where("rejection IS NULL"), topic).drop("topic"))
 
-    source = Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch)
+    source = source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch)
     run_stream(source.withColumn("rejection", record_flaw(*TOPICS)), handle, output, checkpoint_dir, pace)
 
     written = stack(output.read("rejects"), *(output.read(name).withColumn("topic", F.lit(name)) for name in TOPICS))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.state import KeyedTable
 from backshop.traffic.callers import caller_key
 from backshop.traffic.throttling import (
     BUCKETS_SCHEMA,
@@ -24,19 +25,24 @@ def throttle_stream(
     pace: Pace = CATCH_UP,
     rate: int = DEFAULT_RATE,
     burst: int = DEFAULT_BURST,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Apply per-caller token buckets to requests as they arrive.
 
-    Appends one row per request to `verdicts` and keeps `buckets`; returns each bucket's totals.
+    Repeats are known by the ids in `seen_requests`, so a request that arrives after later ones is still
+    judged. Appends one row per request to `verdicts` and keeps `buckets`; returns each bucket's totals.
     """
     output = Output(spark, output_dir)
+    buckets, seen = KeyedTable(output, "buckets", "bucket_key"), KeyedTable(output, "seen_requests", "request_id")
 
     def handle(requests: DataFrame, commit: Commit) -> None:
-        buckets = output.lookup("buckets", requests, "bucket_key")
-        verdicts = commit.append("verdicts", throttle_arrivals(requests, buckets, Limit(rate, burst))).result()
-        commit.upsert("buckets", advance_buckets(verdicts, buckets), ["bucket_key"])
+        stored, new = buckets.lookup(requests), seen.lacking(requests).distinct()
+        verdicts = commit.append("verdicts", throttle_arrivals(new, stored, Limit(rate, burst))).result()
+        buckets.upsert(commit, advance_buckets(verdicts, stored))
+        seen.upsert(commit, verdicts.select("request_id"))
 
-    log = Inputs(spark, input_dir).stream("gateway_requests", pace.files_per_batch)
-    source = log.select("request_id", "ts", caller_key().alias("bucket_key"))
-    run_stream(source, handle, output, checkpoint_dir, pace, {"buckets": empty_table(spark, BUCKETS_SCHEMA)})
-    return output.read("buckets").drop("second", "last_request_id")
+    log = source or Inputs(spark, input_dir).stream("gateway_requests", pace.files_per_batch)
+    requests = log.select("request_id", "ts", caller_key().alias("bucket_key"))
+    opening = {buckets: empty_table(spark, BUCKETS_SCHEMA), seen: empty_table(spark, "request_id bigint")}
+    run_stream(requests, handle, output, checkpoint_dir, pace, opening)
+    return buckets.read().drop("second")

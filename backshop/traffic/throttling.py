@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.functions.logic import is_true, or_zero
+from backshop.functions.logic import or_zero
 from backshop.operators.clamped import clamped_balance
 from backshop.operators.keyed import per_key, stack
 from backshop.operators.running import highest, rank_from_zero, running
@@ -22,8 +22,7 @@ from backshop.traffic.routing import route_of_request
 DEFAULT_RATE, DEFAULT_BURST = 20, 40
 
 BUCKETS_SCHEMA = """
-    bucket_key string, allowed bigint, throttled bigint, first_throttled_id bigint, tokens_left int,
-    second bigint, last_request_id bigint
+    bucket_key string, allowed bigint, throttled bigint, first_throttled_id bigint, tokens_left int, second bigint
 """
 
 
@@ -41,15 +40,12 @@ def throttle_log(requests: DataFrame, limit: Limit) -> DataFrame:
 
 
 def throttle_arrivals(requests: DataFrame, buckets: DataFrame, limit: Limit) -> DataFrame:
-    """Judge requests in arrival order, continuing from the stored `buckets` and skipping repeats.
+    """Judge distinct new requests in arrival order, continuing from the stored `buckets`.
 
     A caller's clock is the highest second seen so far, so a late request never turns it back.
     """
-    unseen = materialize(
-        requests.distinct()
-        .join(buckets.selectExpr("bucket_key", "second AS stored_second", "last_request_id"), "bucket_key", "left")
-        .where(~is_true(F.col("request_id") <= F.col("last_request_id")))
-    )
+    clocks = buckets.selectExpr("bucket_key", "second AS stored_second")
+    unseen = materialize(requests.join(clocks, "bucket_key", "left"))
     clock = highest(F.greatest(F.unix_seconds("ts"), "stored_second"))
     timed = running(unseen, ["bucket_key"], ["request_id"], second=clock).select("request_id", "bucket_key", "second")
     # A stored bucket is a full one from which its missing tokens were taken in its last second.
@@ -71,10 +67,9 @@ def advance_buckets(verdicts: DataFrame, buckets: DataFrame) -> DataFrame:
         "bucket_key",
         (or_zero("allowed") + F.col("passed")).alias("allowed"),
         (or_zero("throttled") + F.col("refused")).alias("throttled"),
-        F.coalesce("first_throttled_id", "first_refused").alias("first_throttled_id"),
+        F.least("first_throttled_id", "first_refused").alias("first_throttled_id"),
         "last.tokens_left",
         "last.second",
-        F.col("last.request_id").alias("last_request_id"),
     )
 
 

@@ -2,17 +2,23 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from backshop.identity.streams import sync_roles_stream
+from backshop.notifications.streams import cache_emails_stream
 from backshop.orders.streams import order_status_stream
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.traffic.streams import throttle_stream
 from tests.support import add_rows, check_result, rows_of
 
+NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
+
 
 def count_batches(spark, folder, output_dir, checkpoint_dir=None, pace=CATCH_UP, fail=False):
     def handle(batch, commit):
@@ -67,3 +73,36 @@ def test_a_source_that_runs_ahead_waits_for_the_other(spark, awkward_tables, tmp
     folder = add_rows(tmp_path, **awkward_tables | {lagging: rows[:50]})
     add_rows(folder, **{lagging: rows[50:]})
     check_result(order_status_stream, order_status_stream(spark, folder, pace=Pace(files_per_batch=1)), folder)
+
+
+def test_a_cancellation_waits_across_runs_for_the_result_that_precedes_it(spark, tmp_path):
+    def run(**options):
+        changes = order_status_stream(spark, folder, tmp_path / "out", **options).orderBy("cause_seq")
+        return rows_of(changes, "status", "release_stock"), Output(spark, tmp_path / "out").read("release_requests").count()
+
+    order = {"order_id": "o", "user_id": "u", "product_id": "p", "quantity": 1, "ts": NOON}
+    cancellation = order | {"seq": 20, "op": "cancel_order", "caller_id": "u"}
+    folder = add_rows(tmp_path / "in", shop_orders=[order | {"status": "NEW"}], service_calls=[cancellation])
+    assert run() == ([("CANCELLED", False)], 0)
+    add_rows(folder, topic_events=[order | {"seq": 10, "topic": "inventory.reserved", "success": True}])
+    assert run() == ([("RESERVED", False), ("CANCELLED", True)], 0)
+    assert run(end_of_input=True) == ([("RESERVED", False), ("CANCELLED", True)], 1)
+
+
+def test_requests_that_arrive_after_later_ones_get_one_verdict_each(spark, tmp_path):
+    for ids in (range(5, 10), range(7)):
+        folder = add_rows(tmp_path / "in", gateway_requests=[{"request_id": n, "ts": NOON, "ip": "a"} for n in ids])
+        buckets = throttle_stream(spark, folder, tmp_path / "out", burst=8)
+    assert rows_of(buckets) == [("ip:a", 8, 2, 3, 0)]
+    assert sorted(rows_of(Output(spark, tmp_path / "out").read("verdicts"), "request_id")) == [(n,) for n in range(10)]
+
+
+def test_a_record_does_not_overwrite_one_with_a_higher_seq(spark, tmp_path):
+    folder = add_rows(tmp_path / "in", accounts=[{"user_id": "u", "roles": []}])
+    for seq in (9, 4):
+        record = {"seq": seq, "ts": NOON, "user_id": "u", "email": f"{seq}@x", "roles": [f"R{seq}"], "verification_token": ""}
+        add_rows(folder, topic_events=[record | {"topic": topic} for topic in ("user.created", "user.role-changed")])
+        addresses = cache_emails_stream(spark, folder, tmp_path / "addresses")
+        roles = sync_roles_stream(spark, folder, tmp_path / "roles")
+    assert rows_of(addresses, "email", "last_seq") == [("9@x", 9)]
+    assert rows_of(roles, "roles", "records", "last_seq") == [("R9", 2, 9)]
