@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.functions.access import may_access_order
-from backshop.functions.logic import only_if
+from backshop.functions.access import USER, may_access_order
+from backshop.functions.logic import first_match, is_true, only_if, or_zero
 from backshop.functions.times import ceil_div, floor_div, utc_day
-from backshop.operators.keyed import per_key
+from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import rank_from_zero, running, total
 from backshop.plans.lineage import materialize
+from backshop.traffic.callers import with_principal
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
 
+# The paths under which a user's own orders and all orders are listed.
+LIST_PATHS = {"MY": "/api/v1/orders/my", "ALL": "/api/v1/orders/all"}
+
 
 def look_up(calls: DataFrame, orders: DataFrame) -> DataFrame:
     """Answer get_order calls. Only the owner and staff learn anything about an order."""
@@ -23,9 +27,55 @@ def look_up(calls: DataFrame, orders: DataFrame) -> DataFrame:
     return asked.select("seq", "order_id", outcome.alias("outcome"), *only_if(found, **shown))
 
 
+def one_page(orders: DataFrame, page: int, page_size: int = DEFAULT_PAGE_SIZE, user_id: str | None = None) -> DataFrame:
+    """The orders on one page, from 0. Each task keeps only its newest orders up to that page; nothing is sorted whole."""
+    _check_paging(page_size, page)
+    listed = orders if user_id is None else orders.where(F.col("user_id") == user_id)
+    return listed.orderBy(F.desc("created_at"), "order_id").offset(page * page_size).limit(page_size)
+
+
+def pages_as_of(log: DataFrame, orders: DataFrame, page: int = 0, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """For each distinct request for an order list: whether it is `allowed`, and what it saw at its time.
+
+    Requests are merged into their list, newest first. The orders before a request are those it could not
+    see yet, so their number is the place at which its first page starts.
+    """
+    _check_paging(page_size, page)
+    scope, mine = first_match((F.col("path") == path, name) for name, path in LIST_PATHS.items()), F.col("scope") == "MY"
+    asked = log.where((F.col("method") == "GET") & F.col("path").isin(*LIST_PATHS.values()))
+    asked = with_principal(asked.select("request_id", "ts", "user_id", "roles_header", scope.alias("scope")).distinct())
+    allowed = is_true(F.when(mine, F.array_contains("roles", USER)).otherwise(F.col("privileged")))
+    requests = asked.select("request_id", "scope", "user_id", "ts", allowed.alias("allowed"))
+    listed = orders.select("order_id", "user_id", F.col("created_at").alias("ts"), F.explode(F.lit([*LIST_PATHS])))
+
+    key = ["scope", "owner"]
+    merged = stack(requests, listed.withColumnRenamed("col", "scope")).withColumns(
+        {"owner": F.coalesce(F.when(mine, F.col("user_id")), F.lit("")), "age": -F.unix_micros("ts")}
+    )
+    newer = total(F.isnotnull("order_id").cast("int"), before=True)
+    placed = materialize(running(materialize(merged), key, ["age", "order_id", "request_id"], newer=newer))
+    entries, requests = placed.where("order_id IS NOT NULL"), placed.where("order_id IS NULL")
+
+    start = F.col("newer") + page * page_size
+    wanted = distinct_keys(requests.where("allowed"), *key, "newer")
+    wanted = wanted.withColumn("place", F.explode(F.sequence(start, start + page_size - 1)))
+    shown = wanted.join(entries.selectExpr(*key, "newer AS place", "order_id"), [*key, "place"])
+    pages = per_key(shown, [*key, "newer"], shown=F.sort_array(F.collect_list(F.struct("place", "order_id"))))
+    answer = only_if(
+        F.col("allowed"),
+        total_elements=or_zero("size") - F.col("newer"),
+        order_ids=F.concat_ws(",", "shown.order_id"),
+    )
+    return (
+        requests.join(per_key(entries, key, size=F.count("*")), key, "left")
+        .join(pages, [*key, "newer"], "left")
+        .select("request_id", "scope", "allowed", *answer)
+    )
+
+
 def pages_per_user(orders: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Each order with its `page` and `position` in its user's history, and the user's `total_orders`."""
-    _check_page_size(page_size)
+    _check_paging(page_size)
     orders = orders.select("order_id", "user_id", "status", "created_at")
     totals = per_key(orders, ["user_id"], total_orders=F.count("*"))
     return _newest_first(orders, "user_id").join(totals, "user_id").select(
@@ -41,7 +91,7 @@ def pages_of_all(orders: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataF
 
     Orders are numbered within their day. Only the list of days, one row each, is put in one order.
     """
-    _check_page_size(page_size)
+    _check_paging(page_size)
     orders = orders.select("order_id", "created_at", utc_day("created_at").alias("day"))
     days = per_key(orders, ["day"], size=F.count("*")).withColumns({"listing": F.lit(0), "age": -F.unix_date("day")})
     days = running(materialize(days), ["listing"], ["age"], newer=total(F.col("size"), before=True))
@@ -62,6 +112,8 @@ def _newest_first(orders: DataFrame, key: str) -> DataFrame:
     return running(aged, [key], ["age", "order_id"], place=rank_from_zero())
 
 
-def _check_page_size(page_size: int) -> None:
+def _check_paging(page_size: int, page: int = 0) -> None:
+    if page < 0:
+        raise ValueError(f"Pages are numbered from 0, so there is no page {page}")
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"page_size must be from 1 to {MAX_PAGE_SIZE}, not {page_size}")

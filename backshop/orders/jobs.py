@@ -9,8 +9,9 @@ from backshop.inventory.ledger import apply_commands, changed_reservations, chan
 from backshop.notifications.rendering import render
 from backshop.operators.keyed import stack, upsert
 from backshop.orders import saga
+from backshop.orders.audit import topic_findings
 from backshop.orders.exports import read_export
-from backshop.orders.history import DEFAULT_PAGE_SIZE, look_up, pages_of_all, pages_per_user
+from backshop.orders.history import DEFAULT_PAGE_SIZE, look_up, one_page, pages_as_of, pages_of_all, pages_per_user
 from backshop.orders.intake import admit, order_requests, refused
 from backshop.orders.status import (
     ANNOUNCED_STATUSES,
@@ -41,8 +42,8 @@ def order_saga(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """Run a batch of order requests end to end: admit, reserve, set the status, compensate, notify.
 
     Admission sees the opening stock, and the stock of cancelled orders returns only after the batch.
-    Writes `rejects`, `orders`, `reservations`, `inventory_items`, `outbox` and the three order and
-    stock topics; returns each order with its final status and the number of mails queued for it.
+    Writes `rejects`, `new_shop_orders`, `new_reservations`, `inventory_items`, `outbox` and the three
+    order and stock topics; returns each order with its final status and the number of mails queued for it.
     """
     inputs = Inputs(spark, input_dir)
     stock, no_reservations = inputs.table("inventory_items"), empty_table(spark, SCHEMAS["reservations"])
@@ -53,8 +54,8 @@ def order_saga(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     with Output(spark, output_dir).commit() as commit:
         commit.replace("rejects", refused(requests))
-        orders = commit.replace("orders", saga.closing_orders(steps))
-        commit.replace("reservations", changed_reservations(judged, no_reservations))
+        orders = commit.replace("new_shop_orders", saga.closing_orders(steps))
+        commit.replace("new_reservations", changed_reservations(judged, no_reservations))
         commit.replace("inventory_items", upsert(stock, changed_stock(judged, stock), ["product_id"]))
         for topic, records in saga.topic_records(steps).items():
             commit.replace(topic, records)
@@ -93,7 +94,7 @@ def apply_reservation_results(spark: SparkSession, input_dir: str, output_dir: s
     answered = materialize(with_first_result(stack(stored, announced), results))
     outcomes, changed = apply_results(results, answered)
     with Output(spark, output_dir).commit() as commit:
-        commit.replace("shop_orders", answered.where("result IS NULL").select(*ORDER_COLUMNS).union(changed))
+        commit.replace("shop_orders", stack(answered.where("result IS NULL"), changed).select(*ORDER_COLUMNS))
         commit.replace(ORDER_STATUS_CHANGED, encode(changed, ORDER_STATUS_CHANGED, "updated_at"))
         outcomes = commit.replace("outcomes", outcomes).result()
         unknown = outcomes.where("outcome = 'UNKNOWN_ORDER'").selectExpr(*records.columns, "outcome AS rejection")
@@ -135,6 +136,35 @@ def all_orders_pages(spark: SparkSession, input_dir: str, page_size: int = DEFAU
     return pages_of_all(Inputs(spark, input_dir).table("shop_orders"), page_size)
 
 
+def order_page(
+    spark: SparkSession, input_dir: str, page: int = 0, page_size: int = DEFAULT_PAGE_SIZE, user_id: str | None = None
+) -> DataFrame:
+    """Return one page of the newest orders, of one user or of the whole shop, without ranking the others."""
+    return one_page(Inputs(spark, input_dir).table("shop_orders"), page, page_size, user_id)
+
+
+def serve_order_pages(
+    spark: SparkSession, input_dir: str, page: int = 0, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """Answer every logged request for a user's or the shop's order list with the page that was due at that moment.
+
+    Orders are the stored ones and those announced since. The log names no page, so all get the same one.
+    """
+    inputs = Inputs(spark, input_dir)
+    stored = inputs.table("shop_orders")
+    orders = stack(stored, announced_orders(complete(inputs.records(ORDER_CREATED), ORDER_CREATED), stored))
+    return pages_as_of(inputs.table("gateway_requests"), orders, page, page_size)
+
+
+def order_topic_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check the three order topics against each other for lost, contradictory and impossible records.
+
+    Stored orders are left out, since their history precedes the topics.
+    """
+    inputs = Inputs(spark, input_dir)
+    return topic_findings(inputs.table("topic_events"), inputs.table("shop_orders"))
+
+
 def publish_order_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the two order topics from the order table, appending only records not yet published.
 
@@ -143,8 +173,8 @@ def publish_order_events(spark: SparkSession, input_dir: str, output_dir: str |
     orders = Inputs(spark, input_dir).table("shop_orders")
     announced = orders.where(F.col("status").isin(*ANNOUNCED_STATUSES))
     due = {
-        ORDER_CREATED: encode(orders, ORDER_CREATED, "created_at"),
-        ORDER_STATUS_CHANGED: encode(announced, ORDER_STATUS_CHANGED, "updated_at"),
+        ORDER_CREATED: encode(orders, ORDER_CREATED, "created_at", F.unix_micros("created_at")),
+        ORDER_STATUS_CHANGED: encode(announced, ORDER_STATUS_CHANGED, "updated_at", F.unix_micros("updated_at")),
     }
     return publish_once(Output(spark, output_dir), due).selectExpr(
         "topic", "key AS record_key", "user_id", "product_id", "quantity", "status", "unix_millis(ts) AS event_millis"
@@ -160,9 +190,12 @@ def load_order_table(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     loaded = F.col("loaded")
     rows = read_export(spark, input_dir).withColumns({"day": utc_day("created_at"), "loaded": F.isnull("rejection")})
-    output = Output(spark, output_dir)
+    rows, output = materialize(rows), Output(spark, output_dir)
+    dated = rows.where("day IS NOT NULL")
+    if "orders" in output.tables:
+        dated = output.read("orders").join(dated.select("day").distinct(), "day", "left_anti").unionByName(dated)
     with output.commit() as commit:
-        commit.upsert("orders", rows.where("day IS NOT NULL"), ["day"], Layout(partition_by=["day", "loaded"]))
+        commit.replace("orders", dated, Layout(partition_by=["day", "loaded"]))
         commit.replace("undated", rows.where("day IS NULL").drop("day", "loaded"))
     return (
         output.read("orders")

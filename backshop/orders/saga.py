@@ -70,7 +70,7 @@ def topic_records(steps: DataFrame) -> dict[str, DataFrame]:
     return {
         ORDER_CREATED: encode(created, ORDER_CREATED),
         INVENTORY_RESERVED: encode(with_answers(created), INVENTORY_RESERVED),
-        ORDER_STATUS_CHANGED: encode(changes, ORDER_STATUS_CHANGED),
+        ORDER_STATUS_CHANGED: encode(changes, ORDER_STATUS_CHANGED, order="last_seq"),
     }
 
 

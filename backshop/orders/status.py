@@ -66,7 +66,7 @@ def apply_results(results: DataFrame, answered: DataFrame) -> Handled:
     moved = answered.where("result IS NOT NULL").withColumns(
         {"status": F.col("result.status"), "updated_at": F.col("result.ts")}
     )
-    return Handled(outcomes.drop("applied_seq"), moved.select(*ORDER_COLUMNS))
+    return Handled(outcomes.drop("applied_seq"), moved.select(*ORDER_COLUMNS, "result.seq"))
 
 
 def judge_cancellations(calls: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,33 +1,28 @@
 """Streaming jobs over orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
-from backshop.operators.keyed import first_per_key, stack, upsert
-from backshop.orders import saga
+from backshop.operators.keyed import upsert
+from backshop.orders import consumers, saga
 from backshop.orders.intake import order_requests
 from backshop.orders.replica import changed_orders, order_record_flaw
-from backshop.orders.status import advance, announced_orders, release_requests
+from backshop.orders.status import ORDER_COLUMNS, ORDER_CONTENT
+from backshop.orders.tracking import OrderTracker
 from backshop.orders.watch import answer_states, order_timings
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.schemas import SCHEMAS
-from backshop.sources.topics import (
-    INVENTORY_RESERVED,
-    ORDER_CREATED,
-    ORDER_STATUS_CHANGED,
-    complete,
-    encode,
-    incomplete,
-    subscribe,
-)
+from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, ORDER_STATUS_CHANGED, subscribe
 from backshop.streaming.merging import run_merged_stream
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.runner import CATCH_UP, Pace, run_linked, run_stream
+from backshop.streaming.state import KeyedTable
 
 _SAGA_ORDERS = f"{SCHEMAS['shop_orders']}, cause string, created_seq bigint, last_seq bigint"
-_WAITING_RESULTS = "order_id string, seq bigint, ts timestamp, success boolean"
 _WATCHED_ORDERS = "order_id string, created_at timestamp, answered_at timestamp, state string"
 
 
@@ -37,39 +32,62 @@ def order_saga_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Run the order flow against live stock, so that restocks and cancellations serve later orders.
 
-    Keeps `orders`, `reservations` and `inventory_items` current and appends to `rejects` and the
-    three order and stock topics; returns every order's status and the call that set it.
+    Keeps `requests`, `new_shop_orders`, `new_reservations` and `inventory_items` current and appends to
+    `rejects` and the three order and stock topics; returns every order's status and the call that set it.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    asked, orders = KeyedTable(output, "requests", "order_id"), KeyedTable(output, "new_shop_orders", "order_id")
+    held = KeyedTable(output, "new_reservations", "order_id")
+    items = KeyedTable(output, "inventory_items", "product_id")
 
     def handle(calls: DataFrame, commit: Commit) -> None:
-        stored = output.lookup("orders", calls, "order_id")
+        stored = asked.lookup(calls)
         requests = materialize(order_requests(calls.where("op = 'create_order'"), stored))
         commit.append("rejects", saga.invalid_calls(requests, calls))
         log = materialize(saga.live_commands(requests, calls, stored))
-        stock = output.lookup("inventory_items", log, "product_id")
-        reservations = output.lookup("reservations", log, "order_id")
+        stock, reservations = items.lookup(log), held.lookup(log)
         judged = materialize(apply_commands(log, stock, reservations))
         steps = saga.transitions(judged)
-        commit.upsert("orders", saga.closing_orders(steps), ["order_id"])
-        commit.upsert("reservations", changed_reservations(judged, reservations), ["order_id"])
-        commit.upsert("inventory_items", changed_stock(judged, stock), ["product_id"])
+        asked.upsert(commit, saga.closing_orders(steps))
+        orders.upsert(commit, saga.closing_orders(steps).where("status != 'REJECTED'").select(*ORDER_COLUMNS))
+        held.upsert(commit, changed_reservations(judged, reservations))
+        items.upsert(commit, changed_stock(judged, stock))
         for topic, records in saga.topic_records(steps).items():
             commit.append(topic, records)
 
     opening = {
-        "orders": empty_table(spark, _SAGA_ORDERS),
-        "reservations": empty_table(spark, SCHEMAS["reservations"]),
-        "inventory_items": inputs.table("inventory_items"),
+        asked: empty_table(spark, _SAGA_ORDERS),
+        orders: empty_table(spark, SCHEMAS["shop_orders"]),
+        held: empty_table(spark, SCHEMAS["reservations"]),
+        items: inputs.table("inventory_items"),
     }
     arguments = ("caller_id", "caller_roles", "order_id", "product_id", "quantity", "check_unavailable")
-    source = inputs.stream("service_calls", pace.files_per_batch).select("seq", "op", "ts", *arguments)
-    source = source.where(F.col("op").isin("create_order", "cancel_order", "set_stock"))
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
-    return output.read("orders").select("order_id", "product_id", "status", "cause", "last_seq")
+    calls = (source or inputs.stream("service_calls", pace.files_per_batch)).select("seq", "op", "ts", *arguments)
+    calls = calls.where(F.col("op").isin("create_order", "cancel_order", "set_stock"))
+    run_stream(calls, handle, output, checkpoint_dir, pace, opening)
+    return asked.read().select("order_id", "product_id", "status", "cause", "last_seq")
+
+
+def linked_order_streams(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Run intake, reservation, order status and notification as four streams linked only by their topics.
+
+    Each has a folder of its name in the output and checkpoint folders; `consumers.run_consumer` runs one
+    alone. Returns every admitted order with its reservation result, status and mails.
+    """
+    inputs, root = Inputs(spark, input_dir), Output(spark, output_dir).path
+    run = partial(consumers.run_consumer, root=root, checkpoint_root=checkpoint_dir, pace=pace)
+    run_linked(spark, root, [partial(run, name, inputs) for name in consumers.CONSUMERS], pace)
+    return consumers.progress(inputs, root)
 
 
 def order_status_stream(
@@ -78,39 +96,39 @@ def order_status_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    end_of_input: bool = False,
+    source: DataFrame | None = None,
+    calls: DataFrame | None = None,
 ) -> DataFrame:
     """Run the order state machine over creations, reservation results and cancellations.
 
     Keeps `shop_orders` and the `waiting_results` that came before their order, and appends to
-    `status_changes`, `release_requests`, `rejects` and the topic `order.status-changed`; returns all
-    changes so far.
+    `status_changes`, `release_requests`, `rejects` and the topic `order.status-changed`.
+
+    Rows of the source that is ahead are held back, also between runs, until the other catches up or
+    `end_of_input` is set; a run without an output folder cannot be resumed and so ends the input. Returns
+    all changes so far, and those that the held rows would make if nothing else came.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    tracker = OrderTracker(output, inputs.table("shop_orders"))
+    # The other calls are only read to tell how far their source has come.
+    relevant = "op IS NULL OR op = 'cancel_order'"
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        # The other calls were only read to tell how far their source has come.
-        batch = batch.where("op IS NULL OR op = 'cancel_order'")
-        commit.append("rejects", incomplete(batch, ORDER_CREATED, INVENTORY_RESERVED))
-        stored, waiting = output.lookup("shop_orders", batch, "order_id"), output.read("waiting_results")
-        orders = materialize(stack(stored, announced_orders(complete(batch, ORDER_CREATED), stored)))
-        results = waiting.unionByName(complete(batch, INVENTORY_RESERVED).select(waiting.columns))
-        commit.replace("waiting_results", first_per_key(results.join(orders, "order_id", "left_anti"), ["order_id"]))
-
-        changes, changed = advance(orders, results, batch.where("op = 'cancel_order'"))
-        commit.upsert("shop_orders", changed, ["order_id"])
-        changes = commit.append("status_changes", changes).result()
-        commit.append("release_requests", release_requests(changes))
-        commit.append(ORDER_STATUS_CHANGED, encode(changes, ORDER_STATUS_CHANGED, "updated_at"))
-
-    opening = {"shop_orders": inputs.table("shop_orders"), "waiting_results": empty_table(spark, _WAITING_RESULTS)}
-    records, calls = (inputs.stream(name, pace.files_per_batch) for name in ("topic_events", "service_calls"))
+        tracker.handle(batch.where(relevant), commit)
+
+    records = source or inputs.stream("topic_events", pace.files_per_batch)
+    calls = calls or inputs.stream("service_calls", pace.files_per_batch)
     sources = {
         "records": subscribe(records, ORDER_CREATED, INVENTORY_RESERVED),
         "calls": calls.select("seq", "op", "ts", "order_id", "caller_id", "caller_roles"),
     }
-    run_merged_stream(sources, handle, output, checkpoint_dir, pace, opening)
-    changes = output.read("status_changes").withColumnRenamed("updated_at", "changed_at")
-    return changes.select(
+    ended = end_of_input or output_dir is None
+    held = run_merged_stream(sources, handle, output, checkpoint_dir, pace, tracker.opening, ended).where(relevant)
+    changes = output.read("status_changes")
+    if not held.isEmpty():
+        changes = changes.unionByName(tracker.effects(held).changes)
+    return changes.withColumnRenamed("updated_at", "changed_at").select(
         "order_id", "status", "user_id", "product_id", "quantity", "cause_seq", "changed_at", "release_stock"
     )
 
@@ -121,6 +139,7 @@ def order_upsert_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep a copy of the order table current by upserting order records as they arrive.
 
@@ -128,18 +147,18 @@ def order_upsert_stream(
     returns the stored table.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
+    orders = KeyedTable(output, "shop_orders", "order_id")
 
     def handle(records: DataFrame, commit: Commit) -> None:
         records = records.withColumn("rejection", order_record_flaw())
         commit.append("rejects", records.where("rejection IS NOT NULL"))
         usable = records.where("rejection IS NULL")
-        changed = changed_orders(usable, output.lookup("shop_orders", usable, "order_id"))
-        commit.upsert("shop_orders", changed, ["order_id"])
+        orders.upsert(commit, changed_orders(usable, orders.lookup(usable)))
 
-    opening = {"shop_orders": inputs.table("shop_orders").withColumn("version", F.lit(0).cast("bigint"))}
-    source = subscribe(inputs.stream("topic_events", pace.files_per_batch), ORDER_CREATED, ORDER_STATUS_CHANGED)
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
-    return output.read("shop_orders")
+    opening = {orders: inputs.table("shop_orders").withColumn("version", F.lit(0).cast("bigint"))}
+    records = source or inputs.stream("topic_events", pace.files_per_batch)
+    run_stream(subscribe(records, ORDER_CREATED, ORDER_STATUS_CHANGED), handle, output, checkpoint_dir, pace, opening)
+    return orders.read().select(*ORDER_CONTENT, "status", "version", "created_at", "updated_at")
 
 
 def unanswered_orders_stream(
@@ -148,6 +167,7 @@ def unanswered_orders_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Watch for orders that got no reservation result within five minutes.
 
@@ -156,6 +176,7 @@ def unanswered_orders_stream(
     fall due; returns the list.
     """
     output = Output(spark, output_dir)
+    watch_list = KeyedTable(output, "watch_list", "order_id")
 
     def handle(updated: DataFrame, commit: Commit) -> None:
         clock = F.greatest(F.unix_micros(F.max("seen_at")), F.lit(commit.position.get("clock")))
@@ -163,11 +184,11 @@ def unanswered_orders_stream(
         open_orders = upsert(output.read("waiting").drop("state"), updated, ["order_id"])
         states = answer_states(open_orders, commit.position["clock"])
         commit.replace("waiting", states.where("state = 'WAITING'"))
-        withdrawn = states.where("state = 'ANSWERED'").join(output.read("watch_list"), "order_id", "left_semi")
-        commit.upsert("watch_list", states.where(overdue).unionByName(withdrawn), ["order_id"])
+        withdrawn = states.where("state = 'ANSWERED'").join(watch_list.matching(updated), "order_id", "left_semi")
+        watch_list.upsert(commit, states.where(overdue).unionByName(withdrawn))
 
     overdue = F.col("state").isin("UNANSWERED", "LATE")
-    opening = {name: empty_table(spark, _WATCHED_ORDERS) for name in ("watch_list", "waiting")}
-    source = order_timings(Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch))
-    run_stream(source, handle, output, checkpoint_dir, pace, opening, output_mode="update")
-    return output.read("watch_list").where(overdue)
+    opening = {table: empty_table(spark, _WATCHED_ORDERS) for table in (watch_list, "waiting")}
+    timings = order_timings(source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch))
+    run_stream(timings, handle, output, checkpoint_dir, pace, opening, output_mode="update")
+    return watch_list.read().where(overdue)

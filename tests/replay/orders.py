@@ -1,6 +1,7 @@
 from collections import defaultdict
 
-from tests.replay.common import blank, calls, complete_records, interleaved, may_access
+from tests.replay.common import WHITE_SPACE, blank, calls, complete_records, interleaved, may_access
+from tests.replay.traffic import requests_by_id
 
 STATUSES = ("NEW", "RESERVED", "PAID", "SHIPPED", "COMPLETED", "CANCELLED")
 
@@ -123,3 +124,47 @@ def order_upsert_stream(tables):
         if row.topic == "order.status-changed" and order[3] != status:
             order[3], order[4], order[6] = status, order[4] + 1, row.ts
     return [(order_id, *order) for order_id, order in table.items()]
+
+
+def linked_order_streams(tables):
+    opening = {item.product_id: item.quantity - item.reserved for item in tables.inventory_items}
+    free, seen = dict(opening), {order.order_id for order in tables.shop_orders}
+    held, sent = {row.order_id for row in tables.reservations}, {(n.reference_id, n.type) for n in tables.notifications}
+    announcements = complete_records(tables, "user.created")
+    for call in filter(_is_valid_order, calls(tables, "create_order")):
+        is_new = call.order_id not in seen
+        seen.add(call.order_id)
+        if not (is_new and (call.check_unavailable or opening.get(call.product_id, 0) >= call.quantity)):
+            continue
+        if call.order_id in held:
+            result = "DUPLICATE"
+        elif call.product_id not in free:
+            result = "UNKNOWN_PRODUCT"
+        elif free[call.product_id] < call.quantity:
+            result = "INSUFFICIENT_STOCK"
+        else:
+            result = "RESERVED"
+            free[call.product_id] -= call.quantity
+        status = "RESERVED" if result in ("DUPLICATE", "RESERVED") else "CANCELLED"
+        email = [None, *(row.email for row in announcements if row.user_id == call.caller_id and row.seq < call.seq)][-1]
+        mails = sum(email is not None and (call.order_id, f"ORDER_{kind}") not in sent for kind in ("CREATED", status))
+        yield call.order_id, call.seq, call.product_id, call.quantity, result, status, email, mails
+
+
+def serve_order_pages(tables):
+    orders = {order.order_id: (order.user_id, order.created_at) for order in tables.shop_orders}
+    for row in complete_records(tables, "order.created"):
+        orders.setdefault(row.order_id, (row.user_id, row.ts))
+    newest_first = sorted(sorted(orders), key=lambda order_id: orders[order_id][1], reverse=True)
+    needs = {"/api/v1/orders/my": ("MY", {"ROLE_USER"}), "/api/v1/orders/all": ("ALL", {"ROLE_MANAGER", "ROLE_ADMIN"})}
+    for request in requests_by_id(tables):
+        if request.method != "GET" or request.path not in needs:
+            continue
+        scope, roles = needs[request.path]
+        held = {item.strip(WHITE_SPACE) for item in (request.roles_header or "").split(",")}
+        if request.user_id is None or not held & roles:
+            yield request.request_id, scope, False, None, None
+            continue
+        seen = [key for key in newest_first if orders[key][1] <= request.ts]
+        seen = [key for key in seen if scope == "ALL" or orders[key][0] == request.user_id]
+        yield request.request_id, scope, True, len(seen), ",".join(seen[:20])

@@ -62,7 +62,7 @@ def throttle_stream(tables):
         yield key, len(allowed[key]), len(throttled[key]), min(throttled[key], default=None), bucket.tokens
 
 
-def _claims(request):
+def claims_of(request):
     if blank(request.claims_json):
         return "MISSING", None
     try:
@@ -78,7 +78,7 @@ def _claims(request):
 
 def audit_claims(tables):
     for request in requests_by_id(tables):
-        verdict, claims = _claims(request)
+        verdict, claims = claims_of(request)
         if claims:
             roles = ",".join(role for role in claims["roles"] if isinstance(role, str))
             yield request.request_id, verdict, claims["sub"], claims.get("email"), roles
@@ -90,7 +90,7 @@ def gateway_decisions(tables):
     documents = {f"/openapi/{name}-service" for name in ("auth", "user", "product", "inventory", "order")}
     buckets = defaultdict(Bucket)
     for request in sorted(requests_by_id(tables), key=lambda row: row.ts):
-        area, claims = area_of(request), _claims(request)[1]
+        area, claims = area_of(request), claims_of(request)[1]
         public = area == "auth" or (area, request.method) == ("products", "GET")
         if not area:
             yield request.request_id, "PASSED" if request.path in documents else "NOT_FOUND", None
