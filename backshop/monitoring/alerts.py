@@ -16,6 +16,7 @@ from backshop.operators.runs import runs
 # Signals that are computed from several series. Any other signal is a gauge, named by its metric.
 HEAP_RATIO, ERROR_RATIO, LATENCY_P95 = "heap_ratio", "error_ratio", "latency_p95_seconds"
 COMPUTED_SIGNALS = (HEAP_RATIO, ERROR_RATIO, LATENCY_P95)
+_RATED = {ERROR_RATIO: signals.REQUEST_COUNT, LATENCY_P95: signals.REQUEST_BUCKETS}
 
 ALERT_KEY = ["alert", "application", "instance", "labels"]
 
@@ -59,49 +60,56 @@ GAUGE_RULES = tuple(rule for rule in DEFAULT_RULES if rule.signal not in COMPUTE
 def signal_values(samples: DataFrame, names: Sequence[str]) -> DataFrame:
     """The finite `value` of the named signals at each step, as series whose `metric` is the signal.
 
-    Computed values are rounded to nine decimals, so that summation order cannot tip a comparison.
+    The samples are scanned once for readings and once for rates. Computed values are rounded to nine
+    decimals, so that summation order cannot tip a comparison.
     """
-    metric, per_second = F.col("metric"), rates(samples, [FIVE_MINUTES])
-
-    def computed(name: str) -> DataFrame:
-        if name == HEAP_RATIO:
-            rows, value = signals.heap_use(samples), "ratio"
-        elif name == ERROR_RATIO:
-            rows, value = signals.error_share(per_second.where(metric == signals.REQUEST_COUNT)), "ratio"
-        else:
-            buckets = per_second.where(metric == signals.REQUEST_BUCKETS)
-            rows, value = signals.histogram_quantile(buckets, 0.95), "seconds"
-        return rows.withColumns({"metric": F.lit(name), "value": F.round(value, 9)})
-
-    gauges = readings(samples.where(metric.isin([name for name in names if name not in COMPUTED_SIGNALS])))
-    values = stack(gauges, *(computed(name) for name in COMPUTED_SIGNALS if name in names))
+    metric, gauges = F.col("metric"), [name for name in names if name not in COMPUTED_SIGNALS]
+    values = readings(samples.where(feeds([name for name in names if name not in _RATED])))
+    if HEAP_RATIO in names:
+        in_pool = metric.isin(signals.MEMORY_USED, signals.MEMORY_MAX) & (~metric.isin(gauges) | signals.is_heap())
+        served = F.array(F.when(metric.isin(gauges), metric), F.when(in_pool, HEAP_RATIO))
+        value = F.when(F.col("signal") == HEAP_RATIO, F.round(signals.heap_share(), 9)).otherwise(F.max("value"))
+        values = values.withColumn("signal", F.explode(served)).where("signal IS NOT NULL")
+        values = values.groupBy("signal", *SERIES[1:], "step").agg(value).toDF(*SERIES, "step", "value")
+    if rated := [name for name in names if name in _RATED]:
+        health = signals.request_health(rates(samples.where(feeds(rated)), [FIVE_MINUTES]), 0.95)
+        figures = [F.round("ratio", 9).alias(ERROR_RATIO), F.round("seconds", 9).alias(LATENCY_P95)]
+        values = stack(values, health.unpivot(["application", "step"], figures, "metric", "value"))
     return values.select(*SERIES, "step", "value").fillna("").where(is_finite("value"))
 
 
+def feeds(names: Sequence[str]) -> Column:
+    """True for the samples from which the named signals are computed."""
+    named = F.col("metric").isin([_RATED.get(name, name) for name in names if name != HEAP_RATIO])
+    return named | signals.is_heap() if HEAP_RATIO in names else named
+
+
 def breaches(values: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """One row per alert, series and step at which the condition is met; each such step starts at itself."""
+    """One row per alert, series and step at which the condition is met."""
     met = F.array_compact(F.array(*(F.when(rule.is_met(), rule.name) for rule in rules)))
-    return values.withColumn("alert", F.explode(met)).selectExpr(*ALERT_KEY, "step", "step AS since", "value AS peak")
+    return values.withColumn("alert", F.explode(met)).select(*ALERT_KEY, "step", "value")
 
 
-def episodes(steps: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """Merge consecutive breaches into rows of the same form, in which `step` is an episode's last.
+def episodes(steps: DataFrame, *within: str) -> DataFrame:
+    """Each run of consecutive breaches that agree in the columns `within`: its first and last step and its `peak`."""
+    merged = runs(steps, [*ALERT_KEY, *within], F.col("step"), 1, peak=(F.max, "value"))
+    return merged.withColumnsRenamed({"first_tick": "since", "last_tick": "step"})
 
-    `fires` is the step at which the episode has held long enough, which it need not reach.
-    """
-    merged = runs(steps, ALERT_KEY, F.col("step"), 1, since=(F.min, "since"), peak=(F.max, "peak"))
-    hold = first_match((F.col("alert") == rule.name, rule.hold_seconds // STEP.seconds) for rule in rules)
-    merged = merged.selectExpr(*ALERT_KEY, "last_tick AS step", "since", "peak")
-    return merged.withColumn("fires", F.col("since") + hold)
+
+def firing_step(rules: Sequence[AlertRule]) -> Column:
+    """The step at which an episode has held long enough, which it need not reach."""
+    holds = ((F.col("alert") == rule.name, rule.hold_seconds // STEP.seconds) for rule in rules)
+    return F.col("since") + first_match(holds)
 
 
 def alert_history(samples: DataFrame, rules: Sequence[AlertRule] = DEFAULT_RULES) -> DataFrame:
     """One row per episode of each rule: when it began, when it was last seen and when it fired, if it did."""
-    found = episodes(breaches(signal_values(samples, [rule.signal for rule in rules]), rules), rules)
+    found = episodes(breaches(signal_values(samples, [rule.signal for rule in rules]), rules))
+    fires = firing_step(rules)
     return found.select(
         *ALERT_KEY,
         time_of(F.col("since")).alias("pending_at"),
         time_of(F.col("step")).alias("last_at"),
-        F.when(F.col("fires") <= F.col("step"), time_of(F.col("fires"))).alias("fired_at"),
+        F.when(fires <= F.col("step"), time_of(fires)).alias("fired_at"),
         first_match((F.col("alert") == rule.name, rule.severity) for rule in rules).alias("severity"),
     )

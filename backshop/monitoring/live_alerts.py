@@ -1,50 +1,114 @@
-"""Following gauge alerts as samples arrive.
+"""Following alert rules as samples arrive, in any order.
 
-A step is *closed* once a later sample has been seen. The state is small: the episodes that reach the
-last closed step, and the recent samples that later steps can still see.
+Time is cut into periods, and a sample is stored with each period whose steps can see it. A batch
+evaluates again only the periods of the applications that it has samples for, which gives the *stretches*
+in which a condition held there. Joined across periods, these are the application's alerts. What differs
+from the alerts stored before is announced, so a late sample corrects what was said without it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshop.monitoring.alerts import ALERT_KEY, AlertRule, breaches, episodes
-from backshop.monitoring.series import LOOKBACK, STEP, last_per_step, readings, time_of
+from backshop.functions.logic import is_true
+from backshop.functions.times import floor_div
+from backshop.monitoring.alerts import ALERT_KEY, AlertRule, breaches, episodes, feeds, firing_step, signal_values
+from backshop.monitoring.series import LOOKBACK, STEP, step_of, time_of
+from backshop.plans.lineage import materialize
+from backshop.sources.inputs import empty_table
+from backshop.sources.outputs import Commit, Output
+from backshop.sources.schemas import SCHEMAS
+from backshop.streaming.runner import Pace, run_stream
+from backshop.streaming.state import KeyedTable
 
-BEFORE_ALL_STEPS, AFTER_ALL_STEPS = -(2**62), 2**62
+_PERIOD_STEPS = 120
+_PERIOD = ["application", "period"]
+_IDENTITY = [*ALERT_KEY, "fired_at"]
 
-OPEN_EPISODES_SCHEMA = """
-    alert string, application string, instance string, labels string,
-    step bigint, since bigint, peak double, fires bigint
-"""
+_KEY = "alert string, application string, instance string, labels string"
+_STRETCHES = f"{_KEY}, period bigint, step bigint, since bigint, peak double"
+_ALERTS = f"{_KEY}, fired_at timestamp, resolved_at timestamp, peak double, state string"
 
 
-def continue_episodes(
-    open_episodes: DataFrame, samples: DataFrame, rules: Sequence[AlertRule], was_closed: int, closed: int
+def follow_alerts(
+    samples: DataFrame, rules: Sequence[AlertRule], output: Output, checkpoint_dir: str | None, pace: Pace
 ) -> DataFrame:
-    """The open episodes and any new ones, followed through the steps after `was_closed` up to `closed`."""
-    steps = breaches(readings(samples), rules).where(F.col("step").between(was_closed + 1, closed))
-    return episodes(steps.unionByName(open_episodes.drop("fires")), rules)
+    """Keep and return `alerts`: every run that fires, each as it would end if no further sample came.
+
+    The clock is the last step before the newest sample. By it an alert's `state` is PENDING, FIRING or
+    RESOLVED, and `alert_events` gets a row on reaching each of the last two. Late samples add a row
+    CORRECTED for an alert that ended otherwise than announced, and WITHDRAWN for one that never was.
+    """
+    stored, stretches = KeyedTable(output, "samples", *_PERIOD), KeyedTable(output, "stretches", "application")
+    alerts = KeyedTable(output, "alerts", "application")
+
+    def handle(arrived: DataFrame, commit: Commit) -> None:
+        clock = arrived.agg(F.greatest(step_of(F.max("ts")) - 1, F.lit(commit.position.get("clock")))).first()[0]
+        commit.position["clock"] = clock
+        periods = materialize(arrived.select(_PERIOD).distinct())
+        seen = materialize(stored.matching(periods).unionByName(arrived).distinct())
+        stored.upsert(commit, seen)
+
+        watched = periods.select("application").union(output.read("unresolved_applications"))
+        kept = stretches.matching(watched).join(periods, _PERIOD, "left_anti")
+        pieces = materialize(_stretches(seen, periods, rules).unionByName(kept))
+        stretches.upsert(commit, pieces, replaced=watched)
+
+        current = materialize(_alerts(pieces, rules, clock))
+        commit.append("alert_events", _news(alerts.matching(watched), current))
+        alerts.upsert(commit, current, replaced=watched)
+        commit.replace("unresolved_applications", current.where("state != 'RESOLVED'").select("application").distinct())
+
+    first_step, columns = step_of("ts"), empty_table(output.spark, SCHEMAS["metric_samples"]).columns
+    seen_in = F.sequence(*(floor_div(first_step + n, _PERIOD_STEPS) for n in (0, LOOKBACK // STEP - 1)))
+    source = samples.where(feeds([rule.signal for rule in rules])).select(*columns, F.explode(seen_in).alias("period"))
+    schemas = {
+        stored: f"{SCHEMAS['metric_samples']}, period bigint",
+        stretches: _STRETCHES,
+        alerts: _ALERTS,
+        "unresolved_applications": "application string",
+    }
+    opening = {table: empty_table(output.spark, schema) for table, schema in schemas.items()}
+    run_stream(source, handle, output, checkpoint_dir, pace, opening)
+    return alerts.read()
+
+
+def _stretches(samples: DataFrame, periods: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """The runs of breaches inside these periods, whose samples are all given."""
+    steps = breaches(signal_values(samples, [rule.signal for rule in rules]), rules)
+    inside = steps.withColumn("period", floor_div(F.col("step"), _PERIOD_STEPS)).join(periods, _PERIOD, "left_semi")
+    return episodes(inside, "period")
 
 
-def alert_events(followed: DataFrame, was_closed: int, closed: int) -> DataFrame:
-    """A FIRING event for each episode that fired in these steps and a RESOLVED one for each that then ended."""
-    events = F.array(F.when(F.col("fires") > was_closed, "FIRING"), F.when(F.col("step") < closed, "RESOLVED"))
-    resolved = F.col("event") == "RESOLVED"
+def _alerts(stretches: DataFrame, rules: Sequence[AlertRule], clock: int | None) -> DataFrame:
+    """Join each stretch to one that ends at the step before it, and keep the runs that fire."""
+    in_time = Window.partitionBy(*ALERT_KEY).orderBy("since")
+    marked = stretches.withColumn("is_new", F.col("since") > F.lag("step").over(in_time) + 1)
+    joined = marked.withColumn("run", F.count_if("is_new").over(in_time)).groupBy(*ALERT_KEY, "run")
+    joined = joined.agg(F.min("since").alias("since"), F.max("step").alias("step"), F.max("peak").alias("peak"))
+
+    fires, resolves = firing_step(rules), F.col("step") + 1
+    state = F.when(resolves <= F.lit(clock), "RESOLVED").when(fires <= F.lit(clock), "FIRING").otherwise("PENDING")
+    times = time_of(fires).alias("fired_at"), time_of(resolves).alias("resolved_at")
+    return joined.where(fires < resolves).select(*ALERT_KEY, *times, "peak", state.alias("state"))
+
+
+def _news(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The events that take what has been announced about each alert to what is known now."""
+    old, new = (
+        rows.where("state != 'PENDING'").select(*_IDENTITY, F.struct("state", "resolved_at", "peak").alias(name))
+        for name, rows in {"old": before, "new": now}.items()
+    )
+    was_resolved, is_resolved = (is_true(F.col(name)["state"] == "RESOLVED") for name in ("old", "new"))
+    events = F.array(
+        F.when(F.isnull("old"), "FIRING"),
+        F.when(is_resolved & ~was_resolved, "RESOLVED"),
+        F.when(F.isnull("new"), "WITHDRAWN").when(was_resolved & (F.col("old") != F.col("new")), "CORRECTED"),
+    )
+    ends = is_resolved & (F.col("event") != "FIRING")
     return (
-        followed.where("fires <= step")
+        old.join(new, _IDENTITY, "full")
         .withColumn("event", F.explode(F.array_compact(events)))
-        .select(
-            "event",
-            *ALERT_KEY,
-            time_of(F.col("fires")).alias("fired_at"),
-            F.when(resolved, time_of(F.col("step") + 1)).alias("resolved_at"),
-            F.when(resolved, F.col("peak")).alias("peak"),
-        )
+        .select("event", *_IDENTITY, *(F.when(ends, F.col("new")[name]).alias(name) for name in ("resolved_at", "peak")))
     )
-
-
-def still_visible(samples: DataFrame, closed: int) -> DataFrame:
-    """The samples that can be a reading at some step after `closed`."""
-    return last_per_step(samples).where(F.col("cell") + LOOKBACK // STEP > closed + 1).drop("cell")

@@ -31,12 +31,6 @@ def with_identity(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"day": utc_day("ts"), "digest": F.unhex(sha256(F.to_json(columns)))})
 
 
-def not_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct lines whose `digest` is not stored yet. Only the folders of their days are read."""
-    days = [row.day for row in lines.select("day").distinct().collect()]
-    return lines.distinct().join(stored.where(F.col("day").isin(days)), "digest", "left_anti")
-
-
 def lines_of_traces(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The parsed lines for the given pairs of `application` and `trace_id`."""
     key = ["application", "trace_id"]

@@ -4,13 +4,13 @@ Steps are numbered from the epoch. Samples are first reduced to one row per seri
 windows then run over one hour of one series, so neither a dense nor a long series makes a big task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshop.functions.logic import or_zero
+from backshop.functions.logic import any_of
 from backshop.functions.times import ceil_div, floor_div, micros
 
 SERIES = ["metric", "application", "instance", "labels"]
@@ -25,12 +25,12 @@ _IN_BLOCK = ("block_hash", "block", *SERIES)
 
 def is_counter() -> Column:
     """True for metrics that only rise, other than histogram buckets."""
-    return F.col("metric").rlike(r"_(count|sum|total)\z")
+    return any_of(F.col("metric").endswith(suffix) for suffix in ("_count", "_sum", "_total"))
 
 
 def is_gauge() -> Column:
     """True for metrics that rise and fall."""
-    return ~F.col("metric").rlike(r"_(count|sum|total|bucket)\z")
+    return ~is_counter() & ~F.col("metric").endswith("_bucket")
 
 
 def is_finite(value: Column | str) -> Column:
@@ -79,8 +79,8 @@ def rates(samples: DataFrame, ranges: Sequence[timedelta]) -> DataFrame:
     A drop is a restart from zero and counts among `resets`. Nothing is extrapolated: the increase is
     divided by the time between the first and the last sample seen.
 
-    Each series gets running totals, so a range of any length is the difference of two of them: the
-    totals at its last sample, and those at the first sample after the step at which it begins.
+    The increase is the last value less the first, plus the *peak* reached before each restart between them.
+    Only counts are taken from running totals, so no value outside the range can cost the rate its precision.
     """
     reach = max(ranges) // STEP
     on_grid = _fill_steps(_with_running_totals(_into_blocks(_counter_cells(samples), reach)), reach)
@@ -91,15 +91,20 @@ def rates(samples: DataFrame, ranges: Sequence[timedelta]) -> DataFrame:
         return F.struct(F.lit(int(length.total_seconds())).alias("range_seconds"), start.alias("start"))
 
     ranged = _own_steps(on_grid.withColumn("ranges", F.array(*map(over_range, ranges))))
+    resets, peaks = F.expr("at_last.resets - start.resets"), F.col("peaks")
+    first, last, earlier_resets = F.col("start.value"), F.col("at_last.value"), F.col("start.resets")
+    later_peaks = F.slice(peaks, earlier_resets + 2, resets - 1)
+    restarted = F.aggregate(later_peaks, F.get(peaks, earlier_resets) - first, lambda total, peak: total + peak) + last
+    increase = F.when(resets > 0, restarted).otherwise(last - first)
     return (
-        ranged.select(*SERIES, "step", "at_last", F.inline("ranges"))
-        .selectExpr(
+        ranged.select(*SERIES, "step", "at_last", "peaks", F.inline("ranges"))
+        .select(
             *SERIES,
             "step",
             "range_seconds",
-            "at_last.samples - start.samples AS samples",
-            "at_last.resets - start.resets AS resets",
-            "try_divide(at_last.gain - start.gain, (at_last.micros - start.micros) / 1e6) AS rate",
+            F.expr("at_last.samples - start.samples AS samples"),
+            resets.cast("bigint").alias("resets"),
+            F.try_divide(increase, F.expr("(at_last.micros - start.micros) / 1e6")).alias("rate"),
         )
         .where("samples >= 2")
     )
@@ -142,55 +147,44 @@ def _own_steps(rows: DataFrame) -> DataFrame:
     return rows.where(floor_div(F.col("step"), _BLOCK_STEPS) == F.col("block"))
 
 
-def _gain(before: Column, after: Column) -> Column:
-    return F.when(after < before, after).otherwise(after - before)
-
-
-def _reset(before: Column, after: Column) -> Column:
-    return (after < before).cast("int")
-
-
 def _counter_cells(samples: DataFrame) -> DataFrame:
-    """Per series and 15 seconds: the `first` and `last` of its distinct samples and what lies between them."""
+    """Per series and 15 seconds: the `first` and `last` of its distinct samples and the `peaks` between them."""
     points = F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("micros"), "value")))
     cells = samples.where(is_finite("value")).groupBy(step_of("ts").alias("cell"), *SERIES).agg(points.alias("points"))
     count, values = F.size("points"), F.col("points.value")
-
-    def summed(change: Callable[[Column, Column], Column], zero: Column) -> Column:
-        changes = F.zip_with(F.slice(values, 1, count - 1), F.slice(values, 2, count - 1), change)
-        return F.when(count == 1, zero).otherwise(F.aggregate(changes, zero, lambda total, item: total + item))
-
+    drops = F.zip_with(values, F.slice(values, 2, count), lambda before, after: F.when(after < before, before))
     return cells.select(
         *SERIES,
         "cell",
         F.element_at("points", 1).alias("first"),
         F.element_at("points", -1).alias("last"),
         count.alias("samples"),
-        summed(_reset, F.lit(0)).alias("resets"),
-        summed(_gain, F.lit(0.0)).alias("gain"),
+        F.when(count == 1, F.array()).otherwise(F.array_compact(drops)).alias("peaks"),
     )
 
 
 def _with_running_totals(cells: DataFrame) -> DataFrame:
-    """Each cell with the block's totals `at_first` sample, `at_last` of its own, and `at_next` after that."""
+    """Each cell with the block's `peaks` so far, and its state `at_first` sample, `at_last` of its own and `at_next`."""
     by_cell = Window.partitionBy(*_IN_BLOCK).orderBy("cell")
-    earlier = by_cell.rowsBetween(Window.unboundedPreceding, -1)
-    last, following = F.col("last.value"), F.col("next.value")
-    onward = {
-        "samples": F.col("samples"),
-        "resets": F.col("resets") + _reset(last, following),
-        "gain": F.col("gain") + _gain(last, following),
-    }
-    before = {name: or_zero(F.sum(amount).over(earlier)) for name, amount in onward.items()}
-
-    def totals(instant: Column, total: Callable[[str], Column]) -> Column:
-        return F.struct(instant.alias("micros"), *(total(name).alias(name) for name in onward))
-
-    return cells.withColumn("next", F.lead("first").over(by_cell)).select(
-        *_IN_BLOCK,
-        "cell",
-        "next_cell",
-        totals(F.first("first.micros").over(by_cell), lambda name: F.lit(0)).alias("at_first"),
-        totals(F.col("last.micros"), lambda name: before[name] + F.col(name)).alias("at_last"),
-        totals(F.col("next.micros"), lambda name: before[name] + onward[name]).alias("at_next"),
+    so_far = by_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drops_next = F.col("next.value") < F.col("last.value")
+    own_peaks = F.when(drops_next, F.array_append("peaks", F.col("last.value"))).when(F.size("peaks") > 0, F.col("peaks"))
+    totals = {"all_peaks": F.flatten(F.collect_list(own_peaks).over(so_far)), "seen": F.sum("samples").over(so_far)}
+    resets, seen = F.size("all_peaks"), F.col("seen")
+
+    def state(point: Column, samples: Column, resets: Column) -> Column:
+        return point.withField("samples", samples.cast("bigint")).withField("resets", resets)
+
+    return (
+        cells.withColumns({"next": F.lead("first").over(by_cell), "opening": F.first("first").over(so_far)})
+        .withColumns(totals)
+        .select(
+            *_IN_BLOCK,
+            "cell",
+            "next_cell",
+            F.col("all_peaks").alias("peaks"),
+            state(F.col("opening"), F.lit(0), F.lit(0)).alias("at_first"),
+            state(F.col("last"), seen, F.when(drops_next, resets - 1).otherwise(resets)).alias("at_last"),
+            state(F.coalesce("next", "last"), seen, resets).alias("at_next"),
+        )
     )

@@ -60,43 +60,62 @@ def histogram_quantile(bucket_rates: DataFrame, quantile: float, labels: Sequenc
     unbounded bucket, it is the highest finite bound.
     """
     group = ["application", *labels, "step"]
-    bound, below = F.col("bound"), F.col("below")
-    buckets = (
-        with_labels(bucket_rates, "le", *labels)
-        .where(F.col("le").rlike(_BOUND))
-        .groupBy(*group, F.col("le").try_cast("double").alias("bound"))
-        .agg(F.sum("rate").alias("below"))
+    buckets = with_labels(bucket_rates, *labels).withColumn("bound", _bound()).where("bound IS NOT NULL")
+    placed, seconds = _locate_quantile(buckets.groupBy(*group, "bound").agg(F.sum("rate").alias("below")), group, quantile)
+    return placed.groupBy(*group).agg(seconds.alias("seconds")).where("seconds IS NOT NULL")
+
+
+def request_health(rates: DataFrame, quantile: float) -> DataFrame:
+    """The `ratio` of `error_share` and the `seconds` of `histogram_quantile` together, from one pass over the rates."""
+    group, rate = ["application", "step"], F.col("rate")
+    is_count, bound = F.col("metric") == REQUEST_COUNT, F.when(F.col("metric") == REQUEST_BUCKETS, _bound())
+    sums = rates.withColumn("bound", bound).groupBy(*group, "bound").agg(
+        F.sum(F.when(F.isnotnull("bound"), rate)).alias("below"),
+        F.sum(F.when(is_count, rate)).alias("total"),
+        F.sum(F.when(is_count & is_server_error(label("status")), rate).otherwise(0.0)).alias("errors"),
+    )
+    placed, seconds = _locate_quantile(sums, group, quantile)
+    ratio = F.when(F.sum("total") > 0, F.try_divide(F.sum("errors"), F.sum("total")))
+    return placed.groupBy(*group).agg(ratio.alias("ratio"), seconds.alias("seconds"))
+
+
+def heap_use(samples: DataFrame) -> DataFrame:
+    """Used and maximum bytes of each heap pool at each step; `ratio` is null for a pool without a limit."""
+    used, limit = _reading(MEMORY_USED).alias("used_bytes"), _reading(MEMORY_MAX).alias("max_bytes")
+    return (
+        readings(samples.where(is_heap()))
+        .groupBy("application", "instance", "labels", "step")
+        .agg(used, limit, heap_share().alias("ratio"))
+        .where("used_bytes IS NOT NULL AND max_bytes IS NOT NULL")
     )
+
+
+def heap_share() -> Column:
+    """An aggregate over one pool's readings at one step: used over maximum bytes, if there is a limit."""
+    return F.when(_reading(MEMORY_MAX) > 0, F.try_divide(_reading(MEMORY_USED), _reading(MEMORY_MAX)))
+
+
+def _reading(metric: str) -> Column:
+    return F.max(F.when(F.col("metric") == metric, F.col("value")))
+
+
+def _bound() -> Column:
+    return F.when(label("le").rlike(_BOUND), label("le").try_cast("double"))
+
+
+def _locate_quantile(buckets: DataFrame, group: Sequence[str], quantile: float) -> tuple[DataFrame, Column]:
+    """Buckets (`bound`, `below`) with their neighbours, and the aggregate that gives a group's quantile from them."""
+    bound, below = F.col("bound"), F.col("below")
     upwards = Window.partitionBy(*group).orderBy("bound")
     everything = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = buckets.withColumns(
         {
             "target": F.max(F.when(bound == _INFINITY, below)).over(everything) * quantile,
             "lower": F.lag("bound").over(upwards),
-            "below_lower": F.lag("below", default=0.0).over(upwards),
+            "below_lower": F.coalesce(F.lag("below").over(upwards), F.lit(0.0)),
         }
     )
     lower, target = F.coalesce("lower", F.lit(0.0)), F.col("target")
     share = F.try_divide(target - F.col("below_lower"), below - F.col("below_lower"))
     seconds = F.when(bound == _INFINITY, F.col("lower")).otherwise(lower + (bound - lower) * F.least(share, F.lit(1.0)))
-    return (
-        placed.where((target > 0) & (below >= target * (1 - _ROUNDING_SLACK)))
-        .groupBy(*group)
-        .agg(F.min_by(seconds, "bound").alias("seconds"))
-        .where("seconds IS NOT NULL")
-    )
-
-
-def heap_use(samples: DataFrame) -> DataFrame:
-    """Used and maximum bytes of each heap pool at each step; `ratio` is null for a pool without a limit."""
-
-    def reading(metric: str) -> Column:
-        return F.max(F.when(F.col("metric") == metric, F.col("value")))
-
-    return (
-        readings(samples.where(is_heap()))
-        .groupBy("application", "instance", "labels", "step")
-        .agg(reading(MEMORY_USED).alias("used_bytes"), reading(MEMORY_MAX).alias("max_bytes"))
-        .where("used_bytes IS NOT NULL AND max_bytes IS NOT NULL")
-        .withColumn("ratio", F.expr("if(max_bytes > 0, used_bytes / max_bytes, NULL)"))
-    )
+    return placed, F.min_by(seconds, F.when((target > 0) & (below >= target * (1 - _ROUNDING_SLACK)), bound))

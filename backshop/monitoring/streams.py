@@ -5,60 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.monitoring import live_alerts, logs
-from backshop.monitoring.alerts import COMPUTED_SIGNALS, GAUGE_RULES, AlertRule
-from backshop.monitoring.live_alerts import AFTER_ALL_STEPS, BEFORE_ALL_STEPS
-from backshop.monitoring.series import step_of
-from backshop.plans.lineage import materialize
+from backshop.monitoring import logs
+from backshop.monitoring.alerts import DEFAULT_RULES, GAUGE_RULES, AlertRule
+from backshop.monitoring.live_alerts import follow_alerts
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Layout, Output
-from backshop.sources.schemas import SCHEMAS
 from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.state import KeyedTable
 
 
-def alert_stream(
+def live_alerting_stream(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    rules: Sequence[AlertRule] = GAUGE_RULES,
+    rules: Sequence[AlertRule] = DEFAULT_RULES,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Raise and resolve the alerts on gauges from the live metric stream.
+    """Follow all alert rules on the live metric stream, and correct the alerts when late samples change them.
 
-    Appends a FIRING and later a RESOLVED row per alert to `alert_events`, and keeps `open_episodes`
-    and `recent_samples`. Returns every alert so far; one that is still open is shown as it would
-    end if no further sample came.
+    Keeps `alerts` and appends to `alert_events`. Returns every alert so far; one that is still open is
+    shown as it would end if no further sample came.
     """
-    if any(rule.signal in COMPUTED_SIGNALS for rule in rules):
-        raise ValueError("Only rules on gauges can be followed live; use evaluate_alerts for the others")
-    output = Output(spark, output_dir)
-
-    def follow(samples: DataFrame, was_closed: int, closed: int) -> DataFrame:
-        return live_alerts.continue_episodes(output.read("open_episodes"), samples, rules, was_closed, closed)
+    samples = source or Inputs(spark, input_dir).stream("metric_samples", pace.files_per_batch)
+    return follow_alerts(samples, rules, Output(spark, output_dir), checkpoint_dir, pace).drop("peak", "state")
 
-    def handle(arrived: DataFrame, commit: Commit) -> None:
-        was_closed = commit.position.get("closed_step", BEFORE_ALL_STEPS)
-        closed = arrived.agg(F.greatest(step_of(F.max("ts")) - 1, F.lit(was_closed))).first()[0]
-        commit.position["closed_step"] = closed
-        samples = arrived.unionByName(output.read("recent_samples"))
-        commit.replace("recent_samples", live_alerts.still_visible(samples, closed))
-        followed = materialize(follow(samples, was_closed, closed))
-        commit.replace("open_episodes", followed.where(F.col("step") == closed))
-        commit.append("alert_events", live_alerts.alert_events(followed, was_closed, closed))
 
-    opening = {
-        "open_episodes": empty_table(spark, live_alerts.OPEN_EPISODES_SCHEMA),
-        "recent_samples": empty_table(spark, SCHEMAS["metric_samples"]),
-    }
-    source = Inputs(spark, input_dir).stream("metric_samples", pace.files_per_batch)
-    source = source.where(F.col("metric").isin([rule.signal for rule in rules]))
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
+def alert_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    rules: Sequence[AlertRule] = GAUGE_RULES,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Raise and resolve the outage, consumer lag and connection pool alerts, which need no counters.
 
-    closed_step = output.position["closed_step"]
-    running_out = follow(output.read("recent_samples"), closed_step, AFTER_ALL_STEPS)
-    events = output.read("alert_events").union(live_alerts.alert_events(running_out, closed_step, AFTER_ALL_STEPS))
-    return events.where("event = 'RESOLVED'").drop("event")
+    Works as `live_alerting_stream`, and also returns each alert's highest reading.
+    """
+    samples = source or Inputs(spark, input_dir).stream("metric_samples", pace.files_per_batch)
+    return follow_alerts(samples, rules, Output(spark, output_dir), checkpoint_dir, pace).drop("state")
 
 
 def log_ingest_stream(
@@ -67,21 +55,26 @@ def log_ingest_stream(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Land service logs as a parsed table, storing a line once however late it is repeated.
 
-    Appends to `lines`, in folders by day and application and sorted by trace; returns the counts of
-    what is stored per application, level and day.
+    Appends to `lines`, in folders by day and application and sorted by trace, and keeps their
+    `line_digests` by minute; returns the counts of what is stored per application, level and day.
     """
     output = Output(spark, output_dir)
+    digests = KeyedTable(output, "line_digests", "application", "minute")
 
     def handle(lines: DataFrame, commit: Commit) -> None:
-        new = logs.not_stored(lines, output.read("lines")) if "lines" in output.tables else lines.distinct()
-        parsed = logs.with_json_fields(new).withColumn("trace_id", logs.trace_id())
-        commit.append("lines", parsed, Layout(partition_by=["day", "application"], sort_by=["trace_id"]))
-
-    source = logs.with_identity(Inputs(spark, input_dir).stream("log_lines", pace.files_per_batch))
-    run_stream(source, handle, output, checkpoint_dir, pace)
+        known = digests.lookup(lines)
+        parsed = logs.with_json_fields(lines.distinct().join(known, "digest", "left_anti"))
+        layout = Layout(partition_by=["day", "application"], sort_by=["trace_id"])
+        commit.append("lines", parsed.withColumn("trace_id", logs.trace_id()).drop("minute"), layout)
+        digests.upsert(commit, known.union(lines.select(known.columns)).distinct())
+
+    lines = logs.with_identity(source or Inputs(spark, input_dir).stream("log_lines", pace.files_per_batch))
+    opening = {digests: empty_table(spark, "application string, minute bigint, digest binary")}
+    run_stream(lines.withColumn("minute", F.expr("unix_seconds(ts) div 60")), handle, output, checkpoint_dir, pace, opening)
 
     # An empty folder name reads back as null.
     stored = output.read("lines").fillna({"application": ""})

@@ -139,6 +139,12 @@ def alert_stream(tables):
                 yield alert, *series, _at(first + hold), _at(last + 1), peak
 
 
+def live_alerting_stream(tables):
+    for *key, _, last_at, fired_at, _ in evaluate_alerts(tables):
+        if fired_at:
+            yield *key, fired_at, last_at + (_at(1) - _at(0))
+
+
 def service_dashboard(tables):
     errors = _summed(tables, COUNT, 60, "uri", "status")
     heap = [_readings(tables, metric) for metric in (USED, MAX)]

@@ -9,19 +9,19 @@ from backshop.monitoring.alerts import AlertRule
 from backshop.monitoring.jobs import counter_rate, latency_quantile, metric_anomalies
 from backshop.monitoring.logs import lines_of_traces
 from backshop.monitoring.signals import CONSUMER_LAG, REQUEST_BUCKETS
-from backshop.monitoring.streams import alert_stream
+from backshop.monitoring.streams import alert_stream, live_alerting_stream
 from backshop.notifications.history import sent_about, sent_to
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
-from tests.support import Tables, add_rows, assert_same_rows, frame, rows_of
+from tests.support import Tables, add_rows, assert_same_rows, check_result, frame, rows_of
 
 
 def at(step):
     return datetime(2025, 3, 3, 12, tzinfo=UTC) + step * timedelta(seconds=15)
 
 
-def series(metric, values, labels="", first_step=0):
-    source = {"metric": metric, "application": "orders", "instance": "h1", "labels": labels}
+def series(metric, values, labels="", first_step=0, instance="h1"):
+    source = {"metric": metric, "application": "orders", "instance": instance, "labels": labels}
     return [source | {"ts": at(step), "value": float(value)} for step, value in enumerate(values, first_step)]
 
 
@@ -33,6 +33,15 @@ def test_a_counter_that_restarts_keeps_its_increase(spark, tmp_path):
     )
 
 
+def test_a_huge_sample_does_not_spoil_the_rates_after_it(spark, tmp_path):
+    spikes = [10.0**power for power in (0, 12, 15, 18, 300)]
+    samples = [row for x in spikes for row in series("calls_total", [0, x, 0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6], f'x="{x}"')]
+    rates = counter_rate(spark, add_rows(tmp_path, metric_samples=samples)).where("range_seconds = 60")
+    # The range at step 4 begins with the spike, and that at step 8 lies behind it.
+    for step, rate in {4: 0.2 / 45, 8: 0.3 / 45}.items():
+        assert_same_rows(rows_of(rates.where(rates.step == at(step)), "rate"), [(rate,)] * len(spikes))
+
+
 def test_a_quantile_is_interpolated_within_its_bucket(spark, tmp_path):
     buckets = {"0.1": 90, "0.2": 100, "+Inf": 100}
     samples = [row for le, n in buckets.items() for row in series(REQUEST_BUCKETS, [0, n], f'le="{le}"')]
@@ -51,6 +60,33 @@ def test_an_alert_is_recorded_when_it_fires_and_again_when_it_resolves(spark, tm
     assert events_after([0, 1, 1], 7) == [("FIRING", at(5), None), ("RESOLVED", at(5), at(8))]
 
 
+def test_late_samples_correct_and_withdraw_what_was_announced(spark, tmp_path):
+    def events_after(samples):
+        folder = add_rows(tmp_path / "in", metric_samples=samples)
+        check_result(alert_stream, alert_stream(spark, folder, tmp_path / "out"), folder)
+        log = Output(spark, tmp_path / "out").read("alert_events")
+        return rows_of(log, "event", "instance", "fired_at", "resolved_at")
+
+    def outage(instance):
+        return series("up", [0], instance=instance) + series("up", [1, 1], first_step=10, instance=instance)
+
+    def announced(instance):
+        return [("FIRING", instance, at(4), None), ("RESOLVED", instance, at(4), at(10))]
+
+    assert_same_rows(events_after(outage("h1") + outage("h2")), announced("h1") + announced("h2"))
+    late = series("up", [1], first_step=7) + series("up", [1], first_step=2, instance="h2") + outage("h3")
+    news = [("CORRECTED", "h1", at(4), at(7)), ("WITHDRAWN", "h2", at(4), None), *announced("h3")]
+    assert_same_rows(events_after(late), announced("h1") + announced("h2") + news)
+
+
+def test_all_rules_give_the_same_alerts_when_samples_arrive_in_any_order(spark, awkward_tables, tmp_path):
+    samples = random.Random(0).sample(awkward_tables["metric_samples"], len(awkward_tables["metric_samples"]))
+    for half in (samples[0::2], samples[1::2]):
+        folder = add_rows(tmp_path / "in", metric_samples=half)
+        alerts = live_alerting_stream(spark, folder, tmp_path / "out")
+    assert check_result(live_alerting_stream, alerts, folder) > 0
+
+
 def test_a_rule_must_hold_for_whole_steps():
     with pytest.raises(ValueError, match="multiple of 15"):
         AlertRule("Odd", "up", "==", 0, 20, "warning")
