@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.catalog.images import image_flaw, listed_images
-from backshop.functions.logic import is_true, or_zero, present
+from backshop.functions.logic import is_true, present
 from backshop.functions.text import length_or_zero
 from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import latest, rank_from_zero, running
 from backshop.plans.lineage import materialize
 
-MAX_ENTRIES_PER_ROW = 100_000
-
 _ENTRY = ["product_id", "image_id"]
 
 
@@ -45,26 +43,17 @@ def judge_gallery_calls(calls: DataFrame, products: DataFrame, blobs: DataFrame)
 
 
 def apply_gallery_calls(judged: DataFrame, products: DataFrame) -> DataFrame:
-    """The catalog with the image lists that the applied calls leave.
-
-    A list that outgrows `MAX_ENTRIES_PER_ROW` continues on further rows of the same product;
-    `first_position` says where each row's part of the list begins.
-    """
+    """The catalog with the image lists that the applied calls leave."""
     fates = materialize(_fates(judged))
     edits = per_key(fates, ["product_id"], renumbered=F.bool_or("was_removed"), edited_at=F.max_by("ts", "seq"))
     entries = _final_entries(fates, products.select("product_id", "images").join(edits, "product_id"))
-    lists = per_key(
-        entries.withColumn("first_position", F.col("position") - F.col("position") % MAX_ENTRIES_PER_ROW),
-        ["product_id", "first_position"],
-        entries=F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"],
-    )
+    lists = per_key(entries, ["product_id"], entries=F.sort_array(F.collect_list(F.struct("position", "entry"))).entry)
     edited = {
         "images": F.when(F.isnull("edited_at"), F.col("images")).otherwise(F.coalesce("entries", F.array())),
         "updated_at": F.coalesce("edited_at", "updated_at"),
-        "first_position": or_zero("first_position"),
     }
     catalog = products.join(edits, "product_id", "left").join(lists, "product_id", "left")
-    return catalog.withColumns(edited).select(*products.columns, "first_position")
+    return catalog.withColumns(edited).select(products.columns)
 
 
 def removed_images(judged: DataFrame) -> DataFrame:
@@ -74,9 +63,9 @@ def removed_images(judged: DataFrame) -> DataFrame:
 
 def gallery_entries(catalog: DataFrame) -> DataFrame:
     """One row per entry of the image lists that `apply_gallery_calls` returns, with its `position`."""
-    return catalog.select("*", F.posexplode("images").alias("index", "entry")).select(
+    return catalog.select("*", F.posexplode("images").alias("position", "entry")).select(
         "product_id",
-        (F.col("first_position") + F.col("index")).alias("position"),
+        "position",
         "entry.image_id",
         "entry.sort_order",
         is_true("entry.is_primary").alias("is_primary"),

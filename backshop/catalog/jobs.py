@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from backshop.catalog import documents, gallery, images, maintenance
 from backshop.catalog.search import answer_searches
-from backshop.catalog.text_index import match_phrases
-from backshop.functions.logic import is_true
-from backshop.functions.text import is_blank, length_or_zero
+from backshop.catalog.text_index import matching_terms
+from backshop.functions.text import length_or_zero
 from backshop.plans.lineage import materialize, scratch_table
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Layout, Output
@@ -59,7 +58,7 @@ def delete_products(spark: SparkSession, input_dir: str, output_dir: str | None
         commit.replace("products", products.join(judged.where("outcome = 'APPLIED'"), "product_id", "left_anti"))
         removed = maintenance.freed_images(judged, products).join(blobs.select("image_id", "length"), "image_id")
         removed = commit.replace("removed_blobs", removed).result()
-        commit.replace("image_blobs", images.without(blobs, removed))
+        commit.replace("image_blobs", images.filter_blobs(blobs, removed, "left_anti"))
     return maintenance.deletion_report(judged, removed)
 
 
@@ -88,7 +87,7 @@ def orphan_image_cleanup(spark: SparkSession, input_dir: str, output_dir: str |
     blobs = inputs.table("image_blobs")
     with Output(spark, output_dir).commit() as commit:
         deleted = commit.replace("deleted_images", images.orphans(blobs, inputs.table("products"))).result()
-        commit.replace("image_blobs", images.without(blobs, deleted))
+        commit.replace("image_blobs", images.filter_blobs(blobs, deleted, "left_anti"))
     return deleted
 
 
@@ -146,13 +145,19 @@ def catalog_search(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stemmed_phrase_search(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Match every searched phrase to products with stemming, stop words and accent folding.
+    """Answer catalog searches as a text index would: phrases match whole words, whatever their ending or accents.
 
-    Returns one row per phrase and matching product, with a score and whether shoppers may see it.
+    Visibility, category, price and paging apply as in `catalog_search`, and the result has its columns.
     """
     inputs = Inputs(spark, input_dir)
-    products = inputs.table("products").withColumn("visible", is_true("visible"))
-    return match_phrases(inputs.calls("search_products").where(~is_blank("phrase")), products)
+    return answer_searches(inputs.calls("search_products"), inputs.table("products"), matching_terms)
+
+
+def search_box_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Answer the searches typed into the search box as `stemmed_phrase_search` does, one page each."""
+    inputs = Inputs(spark, input_dir)
+    searches = inputs.table("text_searches").withColumnRenamed("search_id", "seq")
+    return answer_searches(searches, inputs.table("products"), matching_terms).withColumnRenamed("seq", "search_id")
 
 
 def lookup_products(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def lookup_images(spark: SparkSession, input_dir: str, output_dir: str | None =
     inputs = Inputs(spark, input_dir)
     calls = inputs.calls("get_image").select("seq", "image_id")
     ids = scratch_table(calls.select("image_id").distinct())
-    requested = inputs.table("image_blobs").join(ids, "image_id", "left_semi")
+    requested = images.filter_blobs(inputs.table("image_blobs"), ids, "left_semi")
     with Output(spark, output_dir).commit() as commit:
         return images.describe_requested(calls, commit.replace("images", requested).result())
 

@@ -1,11 +1,13 @@
 """Answering a whole table of catalog searches without trying every search on every product.
 
 A search's *scope* is its audience, category and phrase. Each product is listed under the scopes it
-belongs to, in id order, and each listing is cut into about sqrt(n) blocks. Cumulative counts by
-price then tell how many products of a block lie in a price range. That gives the totals, and the
-few blocks that hold the requested page; only those are opened.
+belongs to, in id order, and each listing is cut into blocks that double in size up to what one task may
+hold. One sweep by price through each block ranks its products and the searches' price bounds together.
+That gives the totals, the blocks that hold the requested page, and the run of ranks to fetch there.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from backshop.functions.times import ceil_div
 from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import rank_from_zero, running, total
 from backshop.plans.lineage import materialize
+from backshop.plans.session import task_rows
 
 DEFAULT_PAGE_SIZE = 20
 
@@ -28,19 +31,24 @@ _REQUEST = [*_FILTER, "page", "page_size"]
 # bounds includes it. An empty category or phrase stands for any.
 _NO_PRICE, _NO_LIMIT = -(2**62), 2**62
 
+# The size of a listing's first block, and of the runs of price ranks by which products are fetched.
+_FIRST_BLOCK, _RUN = 64, 32
+
+Matcher = Callable[[DataFrame, str, Sequence[str], DataFrame], DataFrame]
+
 
-def answer_searches(calls: DataFrame, products: DataFrame) -> DataFrame:
-    """Each valid search_products call with its paging totals and the ids on the page it asks for."""
+def answer_searches(calls: DataFrame, products: DataFrame, match: Matcher = containing) -> DataFrame:
+    """Each valid search with its paging totals and the ids on the page it asks for; `match` says what a phrase finds."""
     searches = _normalized(calls)
     requests = materialize(searches.select(_REQUEST).distinct())
-    listings = materialize(_listings(products, requests))
-    blocks = materialize(_matches_per_block(listings, distinct_keys(requests, *_FILTER)))
+    swept = materialize(_sweep(_listings(products, requests, match), requests.select(_FILTER).distinct()))
+    blocks = materialize(_matches_per_block(swept.where("side != 0")))
 
     totals = per_key(blocks, _FILTER, matches=F.sum("matches"))
     total_pages = ceil_div(or_zero("matches"), F.col("page_size"))
     return (
         searches.join(totals, _FILTER, "left")
-        .join(_pages(requests, blocks, listings), _REQUEST, "left")
+        .join(_pages(requests, blocks, swept.where("side = 0")), _REQUEST, "left")
         .select(
             "seq",
             or_zero("matches").alias("total_elements"),
@@ -69,8 +77,8 @@ def _normalized(calls: DataFrame) -> DataFrame:
     ).where("page >= 0 AND page_size >= 1")
 
 
-def _listings(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every product under each requested scope that it belongs to, with its price and `block`."""
+def _listings(products: DataFrame, requests: DataFrame, match: Matcher) -> DataFrame:
+    """Every product under each requested scope that it belongs to, with its price."""
     cards = products.select(
         "product_id",
         _cents("price").alias("cents"),
@@ -80,45 +88,54 @@ def _listings(products: DataFrame, requests: DataFrame) -> DataFrame:
         F.lower("description").alias("description"),
     ).fillna({"cents": _NO_PRICE})
     phrases = requests.where("phrase != ''").select("phrase").distinct()
-    matched = containing(cards, "product_id", ["name", "description"], phrases)
-    listed = materialize(
+    matched = match(cards, "product_id", ["name", "description"], phrases)
+    return materialize(
         stack(cards.withColumn("phrase", F.lit("")), matched)
         .withColumn("staff", F.explode("audiences"))
         .withColumn("category", F.explode("categories"))
         .select(*_SCOPE, "product_id", "cents")
         .join(distinct_keys(requests, *_SCOPE), _SCOPE, "left_semi")
     )
-    placed = running(listed, _SCOPE, ["product_id"], place=rank_from_zero())
-    return placed.withColumn("block", F.floor(F.sqrt("place"))).drop("place")
 
 
-def _matches_per_block(listings: DataFrame, filters: DataFrame) -> DataFrame:
-    """For each filter and block that has matches, their number and the number in `earlier` blocks."""
-    prices = listings.groupBy(*_SCOPE, "block", "cents").agg(F.count("*").alias("products"), F.lit(0).alias("side"))
-    bounds = filters.join(distinct_keys(listings, *_SCOPE, "block"), _SCOPE).selectExpr(
-        "*", "stack(2, low, -1, high, 1) AS (cents, side)"
-    )
-    swept = running(stack(prices, bounds), [*_SCOPE, "block"], ["cents", "side"], passed=total(F.col("products")))
+def _sweep(listings: DataFrame, filters: DataFrame) -> DataFrame:
+    """Products (`side` 0) and each filter's two bounds (-1 and 1) by `block`, with the `rank` by price there."""
+    largest, place = max(task_rows(listings.sparkSession), _FIRST_BLOCK), F.col("place")
+    doubling = F.when(place >= _FIRST_BLOCK, F.expr("shiftleft(1L, length(bin(place)) - 1)")).otherwise(0)
+    block = F.when(place < largest, doubling).otherwise(place - place % largest)
+    placed = materialize(running(listings, _SCOPE, ["product_id"], place=rank_from_zero()).withColumn("block", block))
+    openings = placed.where("place = block").select(*_SCOPE, "block")
+    bounds = filters.join(openings, _SCOPE).selectExpr("*", "stack(2, low, -1, high, 1) AS (cents, side)")
+    entries = materialize(stack(placed.drop("place").withColumn("side", F.lit(0)), bounds))
+    rank = total((F.col("side") == 0).cast("int"), before=True)
+    return running(entries, [*_SCOPE, "block"], ["cents", "side", "product_id", "low", "high"], rank=rank)
+
+
+def _matches_per_block(bounds: DataFrame) -> DataFrame:
+    """For each filter and block that has `matches`: their `first_rank`, and the number in `earlier` blocks."""
     in_order = Window.partitionBy(*_FILTER).orderBy("block")
     return (
-        swept.where("side != 0")
+        bounds.repartition(*_FILTER)
         .groupBy(*_FILTER, "block")
-        .agg(F.sum(F.col("side") * F.col("passed")).alias("matches"))
+        .agg(F.min("rank").alias("first_rank"), F.sum(F.col("side") * F.col("rank")).alias("matches"))
         .where("matches > 0")
         .withColumn("earlier", F.sum("matches").over(in_order) - F.col("matches"))
     )
 
 
-def _pages(requests: DataFrame, blocks: DataFrame, listings: DataFrame) -> DataFrame:
+def _pages(requests: DataFrame, blocks: DataFrame, ranked: DataFrame) -> DataFrame:
     """The `product_ids` of each requested page that is not empty."""
     start = F.col("page") * F.col("page_size")
     end = start + F.col("page_size")
     overlaps = (F.col("earlier") < end) & (F.col("earlier") + F.col("matches") > start)
+    runs = F.expr(f"sequence(first_rank div {_RUN}, (first_rank + matches - 1) div {_RUN})")
+    ranked = ranked.selectExpr(*_SCOPE, "block", f"rank div {_RUN} AS run", "cents", "product_id")
     in_block = Window.partitionBy(*_REQUEST, "block").orderBy("product_id")
     on_page = (
         requests.join(blocks, _FILTER)
         .where(overlaps)
-        .join(listings, [*_SCOPE, "block"])
+        .withColumn("run", F.explode(runs))
+        .join(ranked, [*_SCOPE, "block", "run"])
         .where("cents BETWEEN low AND high")
         .withColumn("place", F.col("earlier") + F.row_number().over(in_block) - 1)
         .where((F.col("place") >= start) & (F.col("place") < end))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from backshop.functions.logic import any_of, or_zero
 from backshop.operators.keyed import per_key
 from backshop.plans.lineage import scratch_table
+from backshop.plans.session import broadcast_if_small
 
 # Phrases with no more characters than this in all make an automaton of some tens of megabytes.
 MAX_BROADCAST_CHARACTERS = 1_000_000
@@ -43,19 +44,25 @@ def _by_automaton(rows: DataFrame, fields: Sequence[str], phrases: list[str]) ->
 
 
 def _by_rarest_piece(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
-    """Join texts to phrases on each phrase's rarest short piece, and search only these candidates."""
-    lengths = range(1, _PIECE_LENGTH + 1)
-    pieces = [_pieces(F.coalesce(field, F.lit("")), length) for field in fields for length in lengths]
-    index = rows.select(key, F.explode(F.array_distinct(F.concat(*pieces))).alias("piece"))
+    """Join texts to phrases on each phrase's rarest short piece, and search only these candidates.
 
-    short = F.length("phrase") <= _PIECE_LENGTH
-    own_pieces = F.when(short, F.array("phrase")).otherwise(_pieces(F.col("phrase"), _PIECE_LENGTH))
+    Only pieces that some phrase has are kept, and a text meets all its candidates in one row.
+    """
+    length = F.least(F.length("phrase"), F.lit(_PIECE_LENGTH))
+    own_pieces = F.when(length < _PIECE_LENGTH, F.array("phrase")).otherwise(_pieces(F.col("phrase"), _PIECE_LENGTH))
     options = phrases.select("phrase", F.explode(own_pieces).alias("piece"))
+    needed = broadcast_if_small(scratch_table(options.select("piece").distinct()))
+
+    lengths = [size for (size,) in phrases.select(length).distinct().collect()]
+    pieces = [_pieces(F.coalesce(field, F.lit("")), size) for field in fields for size in lengths]
+    index = rows.select(key, F.explode(F.array_distinct(F.concat(*pieces))).alias("piece"))
+    index = scratch_table(index.join(needed, "piece", "left_semi"))
     options = options.join(per_key(index, ["piece"], texts=F.count("*")), "piece")
-    anchors = scratch_table(per_key(options, ["phrase"], piece=F.min_by("piece", "texts")))
+    anchors = per_key(options, ["phrase"], piece=F.min_by("piece", F.struct("texts", "piece")))
 
-    candidates = index.join(anchors, "piece").drop("piece")
-    return candidates.join(rows, key).where(any_of(F.contains(field, "phrase") for field in fields))
+    candidates = index.join(anchors, "piece").groupBy(key).agg(F.collect_list("phrase").alias("phrase"))
+    found = F.filter("phrase", lambda phrase: any_of(F.contains(field, phrase) for field in fields))
+    return candidates.join(rows, key).withColumn("phrase", F.explode(found))
 
 
 def _pieces(text: Column, length: int) -> Column:

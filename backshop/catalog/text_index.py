@@ -1,29 +1,37 @@
 """Phrase search as a text index does it: by whole words, ignoring case, accents, endings and stop words."""
 
 import unicodedata
-from functools import cache
+from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.operators.keyed import first_per_key, per_key
 from backshop.plans.lineage import materialize, scratch_table
 
-# How much an occurrence counts in each field.
-FIELD_WEIGHTS = {"name": 2, "description": 1}
+# The English stop words of the Snowball project, less those with an apostrophe.
+STOP_WORDS = """
+    a about above after again against all am an and any are as at be because been before being below between both
+    but by cannot could did do does doing down during each few for from further had has have having he her here hers
+    herself him himself his how i if in into is it its itself me more most my myself no nor not of off on once only
+    or other ought our ours ourselves out over own same she should so some such than that the their theirs them
+    themselves then there these they this those through to too under until up very was we were what when where which
+    while who whom why with would you your yours yourself yourselves
+""".split()
 
-LANGUAGES = ("english", "russian")
+# A word of one short syllable, such as "tap". A final e after it makes another word.
+_SHORT = "(?:[^aeiouy]+[aeiouy][^aeiouywx]|[aeiouy][^aeiouy])"
 
 # A light stemmer: rewrites applied in turn to each word. It removes inflection, not derivation.
 STEMMING_RULES = (
     (r"(?<=..)ie[sd]$", "i"),
-    (r"(?<=ss|ch|sh|x|z)es$", ""),
+    (r"(?<=ss|ch|sh|x|zz)es$", ""),
     (r"(?<=..[^su])s$", ""),
-    (r"^(?=.*[aeiouy].*(?:ing|ed)$)(.{2,}[^e]|us)(?:ing|ed)$", "$1"),
-    (r"([bdfgmnprt])\1$", "$1"),
+    (rf"^({_SHORT})(?:ing|ed)$", "$1e"),
+    (r"^(?=.*[aeiouy].*(?:ing|ed)$)(.{2,}[^e])(?:ing|ed)$", "$1"),
+    (r"(?<=..)([bdfgmnprt])\1$", "$1"),
     (r"(?<=.[^aeiou])y$", "i"),
-    (r"(?<=.[^e])e$", ""),
+    (rf"^(?!{_SHORT}e$)(.+[^e])e$", "$1"),
     (r"(?<=[а-я]{3})(?:ами|ями|ого|его|ому|ему|[ыи]ми|[аяоеыиую][яеиюмхв]|[аяоеыиуюь])$", ""),
 )
 
@@ -44,7 +52,7 @@ def words(text: Column | str) -> Column:
 
 def content_words(text: Column | str) -> Column:
     """The folded words of a text, in order, without stop words."""
-    return F.filter(words(text), lambda word: ~word.isin(*_stop_words()))
+    return F.filter(words(text), lambda word: ~word.isin(*STOP_WORDS))
 
 
 def stem(word: Column) -> Column:
@@ -59,43 +67,28 @@ def terms(text: Column | str) -> Column:
     return F.transform(content_words(text), stem)
 
 
-def match_phrases(phrases: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per `phrase` and product in whose name or description its terms follow each other.
+def matching_terms(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
+    """Each row once for every distinct `phrase` whose terms follow each other in one of its fields.
 
-    `score` counts the occurrences, weighted by field. Each phrase is looked up by its rarest term,
-    and the words around each place where that occurs are compared with the phrase. Apart from
-    those places, a word is stemmed once, not once for each time it is used.
+    Each phrase is looked up by its rarest term, and the words around each place where that occurs are
+    compared with the phrase. Apart from those places, a word is stemmed once, not once for each time it
+    is used. A phrase of nothing but stop words and punctuation matches nothing.
     """
-    fields = products.unpivot(["product_id", "visible"], list(FIELD_WEIGHTS), "field", "text")
-    fields = materialize(fields.withColumn("words", content_words("text")).drop("text"))
-    postings = fields.select("product_id", "field", F.posexplode("words").alias("position", "word"))
+    texts = rows.unpivot(key, list(fields), "field", "text")
+    texts = materialize(texts.withColumn("words", content_words("text")).drop("text"))
+    postings = texts.select(key, "field", F.posexplode("words").alias("position", "word"))
     vocabulary = per_key(postings, ["word"], uses=F.count("*")).withColumn("term", stem(F.col("word")))
     inflections = per_key(vocabulary, ["term"], uses=F.sum("uses"), forms=F.collect_list("word"))
 
-    wanted = phrases.select("phrase").distinct().withColumn("wanted", terms("phrase"))
+    wanted = phrases.withColumn("wanted", terms("phrase"))
     options = wanted.select("*", F.posexplode("wanted").alias("offset", "term")).join(inflections, "term")
     rarest = first_per_key(options, ["phrase"], F.struct("uses", "offset"))
     anchors = scratch_table(rarest.select("phrase", "wanted", "offset", F.explode("forms").alias("word")))
 
     start = F.col("position") - F.col("offset")
     follows = F.when(start >= 0, F.transform(F.slice("words", start + 1, F.size("wanted")), stem) == F.col("wanted"))
-    hits = {field: F.count_if(F.col("field") == field) for field in FIELD_WEIGHTS}
-    return (
-        postings.join(anchors, "word")
-        .join(fields, ["product_id", "field"])
-        .where(follows)
-        .groupBy("phrase", "product_id", "visible")
-        .agg(
-            *(count.alias(f"{field}_hits") for field, count in hits.items()),
-            sum(count * FIELD_WEIGHTS[field] for field, count in hits.items()).alias("score"),
-        )
-    )
-
-
-@cache
-def _stop_words() -> tuple[str, ...]:
-    listed = (word for language in LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language))
-    return tuple(sorted({_without_accents(word) for word in listed if word.isalpha()}))
+    found = postings.join(anchors, "word").join(texts, [key, "field"]).where(follows)
+    return found.select(key, "phrase").distinct().join(rows, key)
 
 
 def _without_accents(text: str) -> str:

@@ -1,15 +1,14 @@
-"""Image lists under many random edits, with rows so short that every longer list has to continue."""
+"""Image lists under many random edits."""
 
 import random
 from datetime import UTC, datetime
 
-from backshop.catalog import gallery
 from backshop.catalog.jobs import gallery_maintenance
 from backshop.sources.outputs import Output
 from tests.support import add_rows, check_result
 
 
-def test_lists_match_editing_call_by_call(spark, tmp_path, monkeypatch):
+def test_lists_match_editing_call_by_call(spark, tmp_path):
     rng, images, noon = random.Random(0), list("abcde"), datetime(2025, 3, 3, 12, tzinfo=UTC)
 
     def entry():
@@ -25,8 +24,19 @@ def test_lists_match_editing_call_by_call(spark, tmp_path, monkeypatch):
         image_blobs=[{"image_id": image, "length": 1, "content_type": "image/png"} for image in images],
         service_calls=[call(seq) for seq in range(1_000)],
     )
-    monkeypatch.setattr(gallery, "MAX_ENTRIES_PER_ROW", 2)
 
     check_result(gallery_maintenance, gallery_maintenance(spark, folder, tmp_path / "out"), folder)
     catalog = Output(spark, tmp_path / "out").read("products")
-    assert catalog.where("first_position = 0").count() == 300 < catalog.count()
+    assert catalog.count() == catalog.select("product_id").distinct().count() == 300
+
+
+def test_a_very_long_list_stays_in_its_one_row(spark, tmp_path):
+    folder = add_rows(
+        tmp_path / "in",
+        products=[{"product_id": "p", "images": [{"image_id": f"i{n}", "sort_order": n} for n in range(100_000)]}],
+        image_blobs=[{"image_id": "new", "length": 1, "content_type": "image/png"}],
+        service_calls=[{"seq": 1, "ts": datetime.now(UTC), "op": "add_image", "product_id": "p", "image_id": "new"}],
+    )
+    gallery_maintenance(spark, folder, tmp_path / "out")
+    catalog = Output(spark, tmp_path / "out").read("products")
+    assert catalog.selectExpr("size(images)", "images[100000].image_id").collect() == [(100_001, "new")]

@@ -22,6 +22,8 @@ def test_uploads_are_screened_and_a_rerun_stores_nothing_twice(spark, tmp_path):
     uploads = {
         "fits": (bytes(MAX_IMAGE_BYTES), "image/png", "STORED"),
         "with space": (b"\x00\xff", "image/webp", "STORED"),
+        "_DSC0001.jpg": (b"abc", "image/jpeg", "STORED"),
+        ".large": (bytes(MAX_IMAGE_BYTES + 1), "image/png", "TOO_LARGE"),
         "large": (bytes(MAX_IMAGE_BYTES + 1), "image/png", "TOO_LARGE"),
         "empty": (b"", "text/plain", "EMPTY"),
         "untyped": (b"x", None, "BAD_TYPE"),
@@ -49,7 +51,15 @@ def test_uploads_are_screened_and_a_rerun_stores_nothing_twice(spark, tmp_path):
         ],
     )
     stored = rows_of(Output(spark, tmp_path / "out").read("image_blobs"), "image_id", "content")
-    assert sorted(stored) == [(name, uploads[name][0]) for name in ("fits", "with space")]
+    assert sorted(stored) == [(name, uploads[name][0]) for name in ("_DSC0001.jpg", "fits", "with space")]
+
+
+def test_entries_without_a_file_in_the_upload_folder_are_missing(spark, tmp_path):
+    entries = [{"image_id": str(name), "file": name, "content_type": "image/png"} for name in ("gone", "../x", "", None)]
+    write_lines(tmp_path / "in" / "manifest", *map(json.dumps, entries))
+    write_lines(tmp_path / "in" / "files", "unrelated")
+    (tmp_path / "in" / "x").write_bytes(b"outside")
+    assert rows_of(ingest_images(spark, str(tmp_path / "in")), "size_bytes", "outcome") == [(None, "MISSING")] * 4
 
 
 def test_documents_get_decimal_prices_and_bad_lines_are_set_aside(tight, tmp_path):

@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from backshop.catalog.images import filter_blobs
 from backshop.catalog.jobs import referenced_images, validate_images
 from backshop.inventory.jobs import active_reservations, check_stock
-from backshop.monitoring.alerts import ERROR_RATIO, signal_values
+from backshop.monitoring.alerts import ERROR_RATIO, alert_history, signal_values
 from backshop.monitoring.jobs import counter_rate, gauge_series
 from backshop.operators.keyed import per_key
+from backshop.orders.jobs import order_page
+from backshop.plans.session import BROADCAST_ROWS
 from backshop.quality.jobs import audit_constraints
 from backshop.sources.inputs import Inputs
 from backshop.traffic.jobs import audit_claims, authorize_requests, classify_routes
-from tests.support import LARGE_DATA_PLANS, session_with
+from tests.support import LARGE_DATA_PLANS, Tables, add_rows, rows_of, session_with
 
 
 @pytest.fixture
@@ -28,6 +31,7 @@ def plan_of(capsys):
 def test_filters_reach_the_scans(spark, awkward_dir, plan_of):
     assert "EqualTo(status,RESERVED)" in plan_of(active_reservations(spark, awkward_dir))
     assert "EqualTo(op,check_stock)" in plan_of(check_stock(spark, awkward_dir))
+    assert "StringEndsWith(metric,_count)" in plan_of(counter_rate(spark, awkward_dir))
     error_signal = signal_values(Inputs(spark, awkward_dir).table("metric_samples"), [ERROR_RATIO])
     assert "EqualTo(metric,http_server_requests_seconds_count)" in plan_of(error_signal)
 
@@ -54,3 +58,34 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, p
     joined = rows.join(per_key(rows, ["key"], first=F.min("id")), "key", "left")
     joined.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(joined, "simple")
+
+
+def test_all_alert_rules_take_two_scans(spark, awkward_dir, plan_of):
+    assert plan_of(alert_history(Inputs(spark, awkward_dir).table("metric_samples")), "simple").count("FileScan") == 2
+
+
+@pytest.mark.parametrize("user_id", [None, "u0"])
+def test_one_page_of_orders_is_a_top_k(spark, awkward_dir, plan_of, user_id):
+    page = order_page(spark, awkward_dir, page=2, page_size=3, user_id=user_id)
+    plan = plan_of(page, "simple")
+    assert "TakeOrderedAndProject(limit=9" in plan and "Exchange" not in plan
+    orders = [order for order in Tables(awkward_dir).shop_orders if user_id in (None, order.user_id)]
+    newest = sorted(orders, key=lambda order: (-order.created_at.timestamp(), order.order_id))
+    assert rows_of(page, "order_id") == [(order.order_id,) for order in newest[6:9]] != []
+
+
+@pytest.mark.parametrize("limit", [100, 3])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_image_bytes_are_never_shuffled(spark, tmp_path, plan_of, how, limit):
+    session = session_with(spark, LARGE_DATA_PLANS | {BROADCAST_ROWS: limit})
+    for file in range(5):
+        add_rows(tmp_path, image_blobs=[{"image_id": str(n), "content": bytes([n])} for n in range(file, 20, 5)])
+    even = session.range(0, 20, 2).selectExpr("string(id) AS image_id")
+    pieces = list(filter_blobs(Inputs(session, tmp_path).table("image_blobs"), even, how))
+
+    assert len(pieces) == -(-10 // limit)
+    for piece in pieces:
+        above, _, scan = plan_of(piece, "simple").partition("FileScan")
+        assert "Exchange" not in above and ",content#" in scan.splitlines()[0]
+    contents = sorted(content for piece in pieces for (content,) in rows_of(piece, "content"))
+    assert contents == [bytes([n]) for n in range(how == "left_anti", 20, 2)]

@@ -1,8 +1,10 @@
 """Phrase search, by stems and by substrings."""
 
+from decimal import Decimal
+
 from backshop.catalog import substrings
-from backshop.catalog.jobs import catalog_search, stemmed_phrase_search
-from backshop.catalog.text_index import terms
+from backshop.catalog.jobs import catalog_search, search_box_pages, stemmed_phrase_search
+from backshop.catalog.text_index import matching_terms, terms
 from backshop.sources.inputs import Inputs
 from tests.support import add_rows, assert_same_rows, check_result, frame, rows_of
 
@@ -18,6 +20,19 @@ def test_inflections_of_a_word_share_a_stem_that_other_words_lack(spark):
         "use uses used",
         "ring rings",
         "bed beds",
+        "win wins winning",
+        "wine wines",
+        "tap taps tapped",
+        "tape tapes taped taping",
+        "pin pins pinned",
+        "pine pines",
+        "kit kits",
+        "kite kites",
+        "plan plans planned planning",
+        "plane planes",
+        "size sizes sized",
+        "add adds added",
+        "charge charges charging",
         "cafe CAFÉ cafés",
         "чайник чайники чайником",
         "лёгкий ЛЕГКАЯ",
@@ -40,28 +55,42 @@ def test_phrases_match_whole_words_in_order_within_one_field(spark, tmp_path):
         {"product_id": "p4"},
     ]
     phrases = ["cafe press", "cafe press", "PRESSING", "presses in a café", "pres", "the", " ", None, ".*"]
-    calls = [{"op": "search_products", "phrase": phrase} for phrase in phrases]
-    assert_same_rows(
-        rows_of(stemmed_phrase_search(spark, add_rows(tmp_path, products=products, service_calls=calls))),
-        [
-            ("cafe press", "p1", True, 1, 1, 3),
-            ("PRESSING", "p1", True, 1, 2, 4),
-            ("PRESSING", "p2", False, 0, 1, 1),
-            ("presses in a café", "p1", True, 0, 1, 1),
-        ],
-    )
+    calls = [{"op": "search_products", "seq": seq, "phrase": phrase} for seq, phrase in enumerate(phrases)]
+    answers = stemmed_phrase_search(spark, add_rows(tmp_path, products=products, service_calls=calls))
+    pages = [ids for _, ids in sorted(rows_of(answers, "seq", "product_ids"))]
+    assert pages == ["p1", "p1", "p1", "p1", "", "", "p1,p3", "p1,p3", ""]
+
+
+def test_a_stemmed_search_is_filtered_and_paged(spark, tmp_path):
+    kettle = {"name": "Steel kettles", "category": "Kitchen", "visible": True}
+    products = [kettle | {"product_id": f"p{number}", "price": Decimal(number)} for number in range(6)]
+    products[1]["visible"], products[2]["category"], products[3]["name"] = False, "Garden", "Steel pot"
+    options = [
+        ({}, 4, "p0,p2,p4,p5"),
+        ({"caller_roles": ["ROLE_ADMIN"]}, 5, "p0,p1,p2,p4,p5"),
+        ({"category": "Kitchen", "min_price": Decimal(1)}, 2, "p4,p5"),
+        ({"page": 1, "page_size": 3}, 4, "p5"),
+    ]
+    searches = [{"search_id": number, "phrase": "the kettle"} | own for number, (own, _, _) in enumerate(options)]
+    answers = search_box_pages(spark, add_rows(tmp_path, products=products, text_searches=searches))
+    assert rows_of(answers.orderBy("search_id"), "total_elements", "product_ids") == [own[1:] for own in options]
 
 
 def test_the_index_finds_what_trying_every_position_finds(spark, data_dir):
     inputs = Inputs(spark, data_dir / "sf0.01")
-    phrases = dict(rows_of(inputs.calls("search_products"), "phrase", terms("phrase")))
-    expected = []
-    for product_id, *fields in rows_of(inputs.table("products"), "product_id", terms("name"), terms("description")):
-        for phrase, wanted in phrases.items():
-            hits = [sum(field[at : at + len(wanted)] == wanted for at in range(len(field))) for field in fields]
-            expected += [(phrase, product_id, *hits)] if wanted and any(hits) else []
-    found = stemmed_phrase_search(spark, inputs.folder)
-    assert_same_rows(rows_of(found, "phrase", "product_id", "name_hits", "description_hits"), expected)
+    products, phrases = inputs.table("products"), inputs.table("text_searches").select("phrase").dropna().distinct()
+    wanted_by_phrase, expected = rows_of(phrases, "phrase", terms("phrase")), []
+    for product_id, *fields in rows_of(products, "product_id", terms("name"), terms("description")):
+        for phrase, wanted in wanted_by_phrase:
+            if wanted and any(field[at : at + len(wanted)] == wanted for field in fields for at in range(len(field))):
+                expected.append((phrase, product_id))
+    found = matching_terms(products, "product_id", ["name", "description"], phrases)
+    assert expected
+    assert_same_rows(rows_of(found, "phrase", "product_id"), expected)
+
+
+def test_pages_are_right_across_the_blocks_of_a_long_listing(spark, data_dir):
+    check_result(catalog_search, catalog_search(spark, data_dir / "sf0.01"), data_dir / "sf0.01")
 
 
 def test_substring_search_gives_the_same_answers_when_phrases_are_too_many_to_broadcast(
