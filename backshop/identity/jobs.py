@@ -9,6 +9,7 @@ from backshop.functions.access import USER
 from backshop.functions.text import as_set
 from backshop.identity import abuse, registration, roles, tokens
 from backshop.identity.profiles import new_profiles
+from backshop.identity.stale_access import stale_requests
 from backshop.notifications.rendering import render_for_users
 from backshop.operators.keyed import last_per_key, upsert
 from backshop.plans.lineage import materialize
@@ -38,7 +39,7 @@ def register_accounts(spark: SparkSession, input_dir: str, output_dir: str | Non
 def user_onboarding(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry new users from registration through profile, welcome mail and verification to a first login.
 
-    Writes the new users' `accounts`, `profiles`, `addresses`, `outbox`, `progress` and the topic
+    Writes `new_accounts` and these users' `profiles`, `addresses`, `outbox`, `progress` and the topic
     `user.created`; returns how far each of them has come.
     """
     inputs = Inputs(spark, input_dir)
@@ -52,7 +53,7 @@ def user_onboarding(spark: SparkSession, input_dir: str, output_dir: str | None
         commit.replace("outbox", render_for_users(registered, "USER_CREATED"))
         users = registration.follow_onboarding(registered, inputs.calls("verify_email"), inputs.calls("login"))
         users = commit.replace("progress", users).result()
-        commit.replace("accounts", registration.new_accounts(users).withColumn("profile_roles", no_roles))
+        commit.replace("new_accounts", registration.new_accounts(users).withColumn("profile_roles", no_roles))
     return users.selectExpr(
         "email", "user_id", "ts AS registered_at", "verified_at", "first_login_at", "blocked_logins", "stage"
     )
@@ -70,8 +71,8 @@ def publish_user_events(spark: SparkSession, input_dir: str, output_dir: str | N
     )
     changed = accounts.withColumn("roles", as_set("roles")).where(F.col("roles") != F.lit([USER]))
     due = {
-        USER_CREATED: encode(created, USER_CREATED, "created_at"),
-        USER_ROLE_CHANGED: encode(changed, USER_ROLE_CHANGED, "updated_at"),
+        USER_CREATED: encode(created, USER_CREATED, "created_at", F.unix_micros("created_at")),
+        USER_ROLE_CHANGED: encode(changed, USER_ROLE_CHANGED, "updated_at", F.unix_micros("updated_at")),
     }
     return publish_once(Output(spark, output_dir), due).selectExpr(
         "topic", "key AS record_key", "email", "array_join(roles, ',') AS roles", "unix_millis(ts) AS event_millis"
@@ -187,3 +188,9 @@ def login_failure_bursts(
 def token_families(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace refresh token rotations to their root, and count the tokens presented more than once."""
     return abuse.rotation_families(Inputs(spark, input_dir).calls("refresh"))
+
+
+def stale_access_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find requests whose token was still valid although its account is unknown, disabled or had lost a role."""
+    inputs = Inputs(spark, input_dir)
+    return stale_requests(inputs.table("gateway_requests"), inputs.table("accounts"), inputs.records(USER_ROLE_CHANGED))

@@ -2,12 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backshop.insights import demand, funnel
+from backshop.insights import demand, funnel, sales
 from backshop.sources.inputs import Inputs
-from backshop.sources.outputs import Output
+from backshop.sources.outputs import Layout, Output
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED
 
 
+def sales_mart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Join the services' tables into one fact per order, and report daily sales by category from the facts.
+
+    Writes `order_facts`, in one folder per day, and `daily_sales`, which it returns.
+    """
+    table = Inputs(spark, input_dir).table
+    facts = sales.order_facts(table("shop_orders"), table("products"), table("accounts"), table("reservations"))
+    with Output(spark, output_dir).commit() as commit:
+        facts = commit.replace("order_facts", facts, Layout(partition_by=["day"])).result()
+        return commit.replace("daily_sales", sales.daily_sales(facts)).result()
+
+
 def order_funnel_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each day's orders through reservation and cancellation, with the time the reservation took."""
     return funnel.daily_order_funnel(Inputs(spark, input_dir).table("topic_events"))

@@ -3,6 +3,7 @@ from datetime import timedelta
 from types import SimpleNamespace
 
 from tests.replay.common import blank, calls, complete_records, digest
+from tests.replay.traffic import claims_of, requests_by_id
 
 
 def _text(roles):
@@ -128,3 +129,18 @@ def role_replication(tables):
             yield row.user_id, len(sets), sets[-1], sets[-1], lost, None if row.user_id in mailed else sets[0]
         else:
             yield row.user_id, 0, _text(row.profile_roles), _text(row.roles), False, None
+
+
+def stale_access_audit(tables):
+    accounts = {account.user_id: account for account in tables.accounts}
+    changes = sorted(complete_records(tables, "user.role-changed"), key=lambda row: (row.ts, row.seq), reverse=True)
+    for request in requests_by_id(tables):
+        if not (claims := claims_of(request)[1]):
+            continue
+        account = accounts.get(claims["sub"])
+        if not (account and account.enabled):
+            yield request.request_id, claims["sub"], "DISABLED" if account else "UNKNOWN_USER", None, None
+            continue
+        change = next((row for row in changes if row.user_id == account.user_id and row.ts <= request.ts), None)
+        if stale := {role for role in claims["roles"] if isinstance(role, str)} - set((change or account).roles):
+            yield request.request_id, account.user_id, "STALE_ROLE", ",".join(sorted(stale)), change and change.ts
