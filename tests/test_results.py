@@ -19,10 +19,14 @@ NOT_EXACT = {
     "latency_percentiles_approx",
     "metric_anomalies",
     "product_recommendations",
+    "search_box_pages",
     "stemmed_phrase_search",
 }
 FILE_LOADERS = {"import_product_documents", "ingest_images", "load_order_table"}
 
+# Logs that a stream reads as a table, and that therefore have to be whole from the start.
+READ_AS_TABLE = {"notification_stream": "service_calls", "linked_order_streams": "topic_events"}
+
 
 def every(*kinds):
     jobs = {name: job for name, job in find_jobs(kinds).items() if name not in NOT_EXACT | FILE_LOADERS}
@@ -57,8 +61,7 @@ def test_on_empty_tables(job, spark, empty_dir, side_by_side):
 @every("streams")
 def test_in_instalments_with_restarts_and_a_replayed_batch(job, tight, awkward_tables, tmp_path_factory, side_by_side):
     def check(job):
-        # This stream reads the relay's reports as a table, which has to be whole from the start.
-        logs = [name for name in LOGS if (job.__name__, name) != ("notification_stream", "service_calls")]
+        logs = [name for name in LOGS if name != READ_AS_TABLE.get(job.__name__)]
         snapshots = {name: rows for name, rows in awkward_tables.items() if name not in logs}
         work = tmp_path_factory.mktemp(job.__name__)
         folder = add_rows(work / "in", **snapshots)
@@ -66,7 +69,8 @@ def test_in_instalments_with_restarts_and_a_replayed_batch(job, tight, awkward_t
             add_rows(folder, **{name: _third(awkward_tables[name], third) for name in logs})
             result = job(tight, folder, str(work / "out"), str(work / "checkpoint"))
             if third == 1:
-                _forget_last_commit(work / "checkpoint")
+                for commits in (work / "checkpoint").rglob("commits"):
+                    _forget_last_commit(commits.parent)
         return check_result(job, result, folder)
 
     assert side_by_side(check) > 0

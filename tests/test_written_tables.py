@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from backshop.registry import find_jobs
 from backshop.sources.outputs import Output
-from tests.replay.common import calls, complete_records, digest, records
+from tests.replay.common import blank, calls, complete_records, digest, is_complete, records
+from tests.replay.orders import STATUSES
 from tests.support import Tables, rows_of
 
 CHECKS = {}
@@ -34,7 +35,7 @@ class Run:
         return self.output.read(name).count()
 
     def topic(self, name, *fields):
-        values = [(key, json.loads(value)) for key, value in rows_of(self.output.read(name))]
+        values = [(key, json.loads(value)) for key, value in rows_of(self.output.read(name), "key", "value")]
         return Counter((key, *(str(value[field]) for field in fields)) for key, value in values)
 
     def again(self, name, folder=None):
@@ -51,8 +52,8 @@ def checks(*names):
 
 @checks("order_saga", "order_saga_stream")
 def stock_is_held_for_exactly_the_reserved_orders(run):
-    holding = run.table("orders", "order_id", "product_id", "quantity", where="status = 'RESERVED'")
-    assert run.table("reservations", "order_id", "product_id", "quantity", where="status = 'RESERVED'") == holding
+    holding = run.table("new_shop_orders", "order_id", "product_id", "quantity", where="status = 'RESERVED'")
+    assert run.table("new_reservations", "order_id", "product_id", "quantity", where="status = 'RESERVED'") == holding
     held = Counter({item.product_id: item.reserved for item in run.given.inventory_items})
     for _, product_id, quantity in holding:
         held[product_id] += quantity
@@ -122,6 +123,79 @@ def counters_move_with_the_reservations(run):
     assert after - before == reserved - sum(item.reserved for item in run.given.inventory_items) != 0
 
 
+@checks("cancel_reservations", "release_leaked_stock")
+def released_reservations_are_cancelled_and_give_back_their_units(run):
+    released = {order_id for (order_id,) in run.returned("order_id", where="outcome = 'OK' OR outcome LIKE 'RELEASED%'")}
+    closing = Counter((r.order_id, "CANCELLED" if r.order_id in released else r.status) for r in run.given.reservations)
+    assert released and run.table("reservations", "order_id", "status") == closing
+    units = Counter()
+    for row in run.given.reservations:
+        units[row.product_id] += row.quantity * (row.order_id in released)
+    stock = Counter((i.product_id, i.quantity, i.reserved - units[i.product_id]) for i in run.given.inventory_items)
+    assert run.table("inventory_items", "product_id", "quantity", "reserved") == stock
+
+
+@checks("set_stock")
+def unusable_and_too_low_counts_are_rejected(run):
+    reserved = {item.product_id: item.reserved for item in run.given.inventory_items}
+
+    def is_refused(call):
+        lowest = max(reserved.get(call.product_id, 0), 0)
+        return blank(call.product_id) or call.quantity is None or call.quantity < lowest
+
+    refused = Counter((call.seq,) for call in calls(run.given, "set_stock") if is_refused(call))
+    assert refused and run.table("rejects", "seq", where="rejection IS NOT NULL") == refused
+
+
+@checks("patch_products")
+def every_patch_is_applied_or_rejected(run):
+    ((applied,),) = run.returned("sum(patches)")
+    assert applied + run.size("rejects") == len(calls(run.given, "patch_product"))
+    known = {product.product_id for product in run.given.products}
+    unknown = Counter((call.seq,) for call in calls(run.given, "patch_product") if call.product_id not in known)
+    assert unknown and unknown <= run.table("rejects", "seq")
+
+
+@checks("gallery_maintenance")
+def every_call_has_an_outcome_and_removed_images_are_off_their_lists(run):
+    assert run.table("outcomes", "seq") == Counter((c.seq,) for c in calls(run.given, "add_image", "remove_image"))
+    taken_off = set(run.table("outcomes", "product_id", "image_id", where="outcome = 'REMOVED'"))
+    gone = Counter(taken_off - set(run.returned("product_id", "image_id")))
+    assert gone and run.table("removed_images", "product_id", "image_id") == gone
+
+
+def check_rejects(run, topics, is_unusable):
+    expected = Counter((row.seq,) for row in records(run.given, *topics) if not is_complete(row) or is_unusable(row))
+    assert expected and run.table("rejects", "seq", where="rejection IS NOT NULL") == expected
+
+
+@checks("notification_stream")
+def incomplete_notices_are_rejected(run):
+    check_rejects(run, ["user.created", "user.role-changed", "order.created", "order.status-changed"], lambda row: False)
+
+
+@checks("sync_roles_stream")
+def roles_of_unknown_users_are_rejected(run):
+    users = {account.user_id for account in run.given.accounts}
+    check_rejects(run, ["user.role-changed"], lambda row: row.user_id not in users)
+
+
+@checks("order_upsert_stream")
+def records_that_break_the_order_tables_rules_are_rejected(run):
+    def is_unusable(row):
+        return row.quantity < 1 or row.topic == "order.status-changed" and row.status not in STATUSES
+
+    check_rejects(run, ["order.created", "order.status-changed"], is_unusable)
+
+
+@checks("sales_mart")
+def each_order_is_one_fact_in_the_folder_of_its_day_after_a_rerun(run):
+    run.again("sales_mart")
+    (folder,) = Output(run.output.spark, run.output.path).folders("order_facts")
+    facts = Counter(rows_of(run.output.spark.read.parquet(folder), "order_id", "day"))
+    assert facts == Counter((order.order_id, order.created_at.date()) for order in run.given.shop_orders)
+
+
 @checks("register_accounts")
 def new_accounts_are_unverified_and_cannot_register_again(run):
     new = run.returned("user_id", "email", "verification_token", where="outcome = 'REGISTERED'")
@@ -139,7 +213,7 @@ def every_new_user_gets_a_profile_an_address_and_a_mail(run):
         "user.created", "email"
     )
     assert run.table("addresses", "user_id", "email") == users == run.table("outbox", "user_id", "recipient_email")
-    assert run.table("accounts", "email", "email_verified") == run.returned("email", "verified_at IS NOT NULL")
+    assert run.table("new_accounts", "email", "email_verified") == run.returned("email", "verified_at IS NOT NULL")
 
 
 @checks("verify_emails")
