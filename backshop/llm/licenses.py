@@ -90,10 +90,11 @@ class _Index:
         self.alphabet, self.min_score = alphabet, min_score
         self.phrases = [Words(template.key_phrases, alphabet).by_text() for template in templates]
         self.slack = np.array([_SLACK if phrases else 0 for phrases in self.phrases])
+        wanted = [_NOTICE_ANCHORS if phrases else _STATEMENT_ANCHORS for phrases in self.phrases]
         postings = sorted(
             (words[number][offset], number, offset)
-            for number, phrases in enumerate(self.phrases)
-            for offset in np.argsort(-weights[number], stable=True)[: _NOTICE_ANCHORS if phrases else _STATEMENT_ANCHORS]
+            for number, count in enumerate(wanted)
+            for offset in np.argsort(-weights[number], stable=True)[:count]
         )
         anchors, self.templates, self.offsets = map(np.array, zip(*postings))
         self.anchors, self.firsts, self.sizes = np.unique(anchors, return_index=True, return_counts=True)

@@ -121,8 +121,9 @@ def _count_features(by_text: bool, pages: list[str], truths: pa.Array) -> list[t
         votes = [t.words if is_wanted else -t.words * t.shown for is_wanted, t in zip(wanted, tokens)]
         region, content, seen = range(len(tokens))[best_region(votes)], Counter(), Counter()
         for place, token in enumerate(tokens):
+            is_content = place in region and (wanted[place] or not token.words)
             for zone in {marked[place], "unmarked"}:
                 seen[f"{zone} {token.kind}"] += _size(token)
-                content[f"{zone} {token.kind}"] += _size(token) * (place in region and (wanted[place] or not token.words))
+                content[f"{zone} {token.kind}"] += _size(token) * is_content
         results.append(([(feature, content[feature], count) for feature, count in seen.items()],))
     return results

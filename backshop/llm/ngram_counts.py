@@ -12,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from backshop.llm.bloom import build_filter, read_counts
 from backshop.llm.hashing import GOLDEN, bounds_of, look_up, mix, run_starts

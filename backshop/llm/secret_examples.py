@@ -8,7 +8,7 @@ from backshop.llm.secret_features import CONTEXT_CHARS, DICTIONARY, Finding
 
 _HEX, _BASE32, _BASE62 = "0123456789abcdef", string.ascii_uppercase + "234567", string.ascii_letters + string.digits
 _PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "eyJ")
-_SECRET_NAMES = "password passwd pwd DB_PASSWORD secret client_secret token auth_token api_key apiKey access_key".split()
+_SECRET_NAMES = "password passwd pwd DB_PASSWORD secret client_secret token auth_token apiKey access_key".split()
 _OTHER_NAMES = "commit sha256 md5 checksum etag id request_id uuid version name path class title ref file note".split()
 _ASSIGNMENTS = ("{}=|", "{} = |", '{} = "|"', "{}='|'", "{}: |", '"{}": "|",', "export {}=|", "?{}=|&page=2")
 _PATHS = ("", "", "web", "notes.txt", "src/app.py", ".env", "deploy/config.yml", "docs/guide.md", "tests/data.json")
@@ -58,7 +58,7 @@ class _Inventor:
         return self.one_of(*references, *plain, filler, string.ascii_lowercase[: len(filler)])
 
     def identifier(self) -> str:
-        names = (self.phrase(" ").title().replace(" ", ""), self.phrase("_").upper(), self.phrase("/"), self.phrase("-"))
+        names = (self.phrase(" ").title().replace(" ", ""), self.phrase("_").upper(), *map(self.phrase, "/-"))
         unique, long_word = str(uuid.UUID(int=self.random.getrandbits(128))), self.word(9)
         numbered = self.one_of(*names, long_word, long_word.upper()) + self.chars(string.digits, 0, 3)
         return self.one_of(numbered, numbered, unique, self.chars(string.digits, 8, 20))

@@ -29,7 +29,9 @@ _AGAINST = re.compile(r"commit|sha\d|md5|hash|checksum|digest|etag|uuid|version|
 _SAMPLE_PATH, _SETTINGS_PATH = re.compile("test|example|sample|fixture|doc|lock"), re.compile("env|conf|secret|deploy")
 
 # How the keys of well-known services begin.
-_ISSUED = re.compile(r"A[KS]IA[0-9A-Z]{16}|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN")
+_ISSUED = re.compile(
+    r"A[KS]IA[0-9A-Z]{16}|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|eyJ|-----BEGIN"
+)
 
 CONTEXT_CHARS = 40
 _NAME_CHARS = 16

@@ -30,7 +30,10 @@ class SecretModel:
 
 
 def train_secret_model(
-    findings: DataFrame | None = None, dictionary: frozenset[str] = DICTIONARY, max_findings: int = 20_000, seed: int = 0
+    findings: DataFrame | None = None,
+    dictionary: frozenset[str] = DICTIONARY,
+    max_findings: int = 20_000,
+    seed: int = 0,
 ) -> SecretModel:
     """Train on reviewed findings (`value`, `before`, `after`, `path`, `is_secret`), or else on generated ones.
 

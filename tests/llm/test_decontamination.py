@@ -43,7 +43,10 @@ def test_every_planted_item_is_found_in_its_place_and_nothing_else(spark, benchm
     halves = ITEMS[30].split()[:18], ITEMS[30].split()[18:]
     clean = [prose(3_000, 5_000), *map(" ".join, halves), " ".join(reversed(ITEMS[20].split()))]
     leaks = column(find_leaks(documents(spark, texts + clean), benchmark, LeakSearch(block_bytes=block_bytes)), "leaks")
-    found = [[(x["item"], x["similarity"], text[x["start"] : x["end"]]) for x in own] for text, own in zip(texts, leaks)]
+    found = [
+        [(leak["item"], leak["similarity"], text[leak["start"] : leak["end"]]) for leak in own]
+        for text, own in zip(texts, leaks)
+    ]
     assert found == [[(str(n), 1, item.upper())] for n, item in enumerate(ITEMS)]
     assert leaks[len(texts) :] == [[]] * len(clean)
 

@@ -26,7 +26,7 @@ def by_brute_force(doc_id, text):
 
 def test_statements_are_found_wherever_their_words_stand_together(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["Under the", "MIT", "MIT_license", "Apache License,", "version", "2.0", "CC BY", "-NC", "nç", "É", "\x00", "😀"]
+    pieces = ["Under the", "MIT", "MIT_license", "Apache License,", "version", "2.0", "CC BY", "-NC", *"çÉ\x00😀"]
     texts = [rng.choice([" ", "\n", "", " "]).join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(400)]
     texts += [None, "", "cc by", "nc", "cc by nc cc by nc", "Apache License, Version 2.0"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

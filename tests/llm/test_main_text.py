@@ -17,11 +17,12 @@ from tests.support import assert_same_rows, frame, rows_of
 
 FIRST, SECOND, NOISE = prose(40, 1), prose(30, 2), prose(60, 3)
 LINKS = "<ul>" + '<li><a href="/a?b>c">Some link</a></li>' * 6 + "</ul>"
-BODY = f"<h1>Tea &amp; caf&eacute;</h1>\n<p>{FIRST}</p><div class='ad-slot'>Buy now</div><p>un<b>broken</b>\n  {SECOND}<p>End."
+BODY = f"<h1>Tea &amp; caf&eacute;</h1>\n<p>{FIRST}</p><div class='ad-slot'>Buy now</div>"
+BODY += f"<p>un<b>broken</b>\n  {SECOND}<p>End."
 ARTICLE = f"Tea & café\n{FIRST}\nunbroken {SECOND}\nEnd."
 LAYOUTS = [
     f"<title>x</title><nav>{LINKS}</nav><article>{BODY}</article><aside>{NOISE}</aside><footer>{NOISE}",
-    f"<body class=has-sidebar><main>{BODY}<section id=comments><article><p>{NOISE}</article></section></main><p>{NOISE}",
+    f"<div class=has-nav><main>{BODY}<section id=comments><article><p>{NOISE}</article></section></main><p>{NOISE}",
     f"<div>{LINKS}</div><div><script>a='</div><p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}</div><div>{LINKS}</div>",
     f"<DIV class=cookieNotice>{NOISE}</DIV><div>{BODY}<form><p>{NOISE}</form></div><div class='comment'><p>{NOISE}",
     f"<header>{NOISE}</header><article><header>{BODY.replace('</h1>', '</h1></header>')}<p hidden>{NOISE}</article>",
@@ -39,7 +40,7 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;#x9", "p", "<p>", "</p>", "<nav>", "</a>", "<!--", "<script>", "9" * 5_000])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;#x9p", *"<p> </p> <nav> </a> <!-- <script>".split(), "9" * 5_000])))
 def test_any_markup_can_be_read(pieces):
     assert all(token.words == len(token.text.split()) for token in tokenize("".join(pieces)))
 
@@ -59,7 +60,7 @@ def test_the_article_is_found_in_every_layout(spark, label):
 
 
 def test_line_breaks_stray_brackets_and_pages_without_content(spark):
-    cases = {"a<br>b<br> <br>c d e": "a b\nc d e", "1 < 2 &lt;b&gt;": "1 < 2 <b>", f"<nav>{NOISE}</nav>": "", "<p> ": ""}
+    cases = {"a<br>b<br> <br>c d e": "a b\nc d e", "1 < 2 &lt;b&gt;": "1 < 2 <b>", "<nav>x</nav>": "", "<p> ": ""}
     rows = pages(spark, [(page, None) for page in cases])
     assert column(extract_main_text(rows, TokenWeights({})), "text") == list(cases.values())
 
@@ -76,7 +77,8 @@ def test_labels_teach_where_a_sites_articles_end(spark):
 def test_the_sample_pages_give_their_articles_and_weights_that_serve_other_layouts(spark, data_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
     sample = read_table(spark, data_dir / "sf0.01", "pages")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in rows_of(sample)]

@@ -20,7 +20,7 @@ def corpus(spark, sizes):
 def slot_by_slot(weights, slots):
     weights, done = {name: Fraction(weight, sum(weights.values())) for name, weight in weights.items()}, Counter()
     for slot in range(slots):
-        windows = {name: (done[name] // weight, math.ceil((done[name] + 1) / weight)) for name, weight in weights.items()}
+        windows = {name: (done[name] // w, math.ceil((done[name] + 1) / w)) for name, w in weights.items()}
         name = min((name for name in weights if windows[name][0] <= slot), key=lambda name: (windows[name][1], name))
         yield slot, name, done[name], *windows[name]
         done[name] += 1

@@ -70,8 +70,9 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd-corpus")
     # The text of the last row is deliberately not valid UTF-8.
     broken = spark.sql("SELECT 6L, string(X'61FF20C3'), 'en', 'a', 3L")
+    extras = dict.fromkeys(CLASHING, F.expr("map(1, 2)"))
     tables = {
-        "documents": frame(spark, ROWS, DOCUMENT).union(broken).withColumns(dict.fromkeys(CLASHING, F.expr("map(1, 2)"))),
+        "documents": frame(spark, ROWS, DOCUMENT).union(broken).withColumns(extras),
         "labels": frame(spark, [(1, 1), (2, None), (None, 0), (3, 0), (3, 1)], "doc_id bigint, toxic int"),
         "benchmark": frame(spark, [(None, prose(20, 1)), (1, None), (1, "")], "item_id bigint, text string"),
     }

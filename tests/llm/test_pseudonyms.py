@@ -38,7 +38,7 @@ def shape(text):
 
 
 def test_the_network_permutes_a_whole_domain(spark):
-    numbers = F.array(bounded(F.col("id") % 7 + 3, 3, 7), bounded(F.col("id") % 11, 0, 11), bounded(F.col("id") % 5, 0, 5))
+    numbers = F.array(*(bounded(F.col("id") % size + low, low, size) for low, size in [(3, 7), (0, 11), (0, 5)]))
     images = {tuple(image) for (image,) in rows_of(spark.range(385), permute(numbers, F.lit("key")))}
     assert images == {(a, b, c) for a in range(3, 10) for b in range(11) for c in range(5)}
 

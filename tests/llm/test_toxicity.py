@@ -65,7 +65,7 @@ def test_labels_add_stems_but_not_the_words_of_copies_and_excuse_look_alikes(spa
     toxic = [f"{prose(40, n)} wurgle{'abcdefg'[n % 7]} {prose(9, -n)}" for n in range(1, 30)]
     toxic += [f"{edited(copied, 2, n)} wurgles" for n in range(20)]
     clean = [f"{prose(50, n)} you crash" for n in range(100, 200)]
-    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))] + [(None, 1), (0, None)], LABELS)
+    labels = frame(spark, [*enumerate([1] * len(toxic) + [0] * len(clean)), (None, 1), (0, None)], LABELS)
     model = train_toxicity(documents(spark, toxic + clean), labels)
     scores = column(score_toxicity(documents(spark, ["a wurglezz", copied, "you crash", "you trassh"]), model), "score")
     assert [score >= 0.5 for score in scores] == [True, False, False, True]
