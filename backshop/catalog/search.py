@@ -38,7 +38,7 @@ Matcher = Callable[[DataFrame, str, Sequence[str], DataFrame], DataFrame]
 
 
 def answer_searches(calls: DataFrame, products: DataFrame, match: Matcher = containing) -> DataFrame:
-    """Each valid search with its paging totals and the ids on the page it asks for; `match` says what a phrase finds."""
+    """Each valid search with its totals and the ids on its page; `match` says what a phrase finds."""
     searches = _normalized(calls)
     requests = materialize(searches.select(_REQUEST).distinct())
     swept = materialize(_sweep(_listings(products, requests, match), requests.select(_FILTER).distinct()))

@@ -20,8 +20,8 @@ def stale_requests(log: DataFrame, accounts: DataFrame, role_records: DataFrame)
     """
     checked = with_claims(log.select("request_id", "ts", "claims_json").dropna().distinct()).where("verdict = 'VALID'")
     requests = checked.selectExpr("request_id", "ts", "subject", "roles AS claimed")
-    changes = complete(role_records, USER_ROLE_CHANGED).selectExpr("user_id AS subject", "ts", "seq", "(ts, roles) AS own")
-    timeline = materialize(stack(requests, changes))
+    changes = complete(role_records, USER_ROLE_CHANGED)
+    timeline = materialize(stack(requests, changes.selectExpr("user_id AS subject", "ts", "seq", "(ts, roles) AS own")))
     # Records have no request id, so they sort before the requests of their instant.
     known = running(timeline, ["subject"], ["ts", "request_id", "seq"], change=latest(F.col("own")))
 

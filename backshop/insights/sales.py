@@ -18,10 +18,11 @@ def order_facts(orders: DataFrame, products: DataFrame, accounts: DataFrame, res
     sold = (F.col("quantity") > 0) & F.col("status").isin(*LIVE_STATUSES)
     orders = orders.withColumns({"day": utc_day("created_at"), "sold": sold})
     held = reservations.selectExpr("order_id", "status AS reservation_status", "quantity AS reserved_quantity")
+    users = accounts.selectExpr("user_id", "created_at AS signed_up_at", "enabled", "true AS known")
     return (
         orders.join(held, "order_id", "left")
         .join(products.selectExpr("product_id", "name AS product_name", "category", "price"), "product_id", "left")
-        .join(accounts.selectExpr("user_id", "created_at AS signed_up_at", "enabled", "true AS known"), "user_id", "left")
+        .join(users, "user_id", "left")
         .join(per_key(orders.where("sold"), ["user_id"], first_day=F.min("day")), "user_id", "left")
         .withColumns({"has_account": is_true("known"), "is_first_day": is_true(F.col("day") == F.col("first_day"))})
         .fillna({"category": ""})

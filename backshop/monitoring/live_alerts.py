@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshop.functions.logic import is_true
+from backshop.functions.logic import is_true, only_if
 from backshop.functions.times import floor_div
 from backshop.monitoring.alerts import ALERT_KEY, AlertRule, breaches, episodes, feeds, firing_step, signal_values
 from backshop.monitoring.series import LOOKBACK, STEP, step_of, time_of
@@ -106,9 +106,6 @@ def _news(before: DataFrame, now: DataFrame) -> DataFrame:
         F.when(is_resolved & ~was_resolved, "RESOLVED"),
         F.when(F.isnull("new"), "WITHDRAWN").when(was_resolved & (F.col("old") != F.col("new")), "CORRECTED"),
     )
-    ends = is_resolved & (F.col("event") != "FIRING")
-    return (
-        old.join(new, _IDENTITY, "full")
-        .withColumn("event", F.explode(F.array_compact(events)))
-        .select("event", *_IDENTITY, *(F.when(ends, F.col("new")[name]).alias(name) for name in ("resolved_at", "peak")))
-    )
+    ending = only_if(is_resolved & (F.col("event") != "FIRING"), resolved_at="new.resolved_at", peak="new.peak")
+    changed = old.join(new, _IDENTITY, "full").withColumn("event", F.explode(F.array_compact(events)))
+    return changed.select("event", *_IDENTITY, *ending)

@@ -164,11 +164,12 @@ def _counter_cells(samples: DataFrame) -> DataFrame:
 
 
 def _with_running_totals(cells: DataFrame) -> DataFrame:
-    """Each cell with the block's `peaks` so far, and its state `at_first` sample, `at_last` of its own and `at_next`."""
+    """Each cell with the block's `peaks` so far, and the state `at_first`, `at_last` and `at_next` sample."""
     by_cell = Window.partitionBy(*_IN_BLOCK).orderBy("cell")
     so_far = by_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     drops_next = F.col("next.value") < F.col("last.value")
-    own_peaks = F.when(drops_next, F.array_append("peaks", F.col("last.value"))).when(F.size("peaks") > 0, F.col("peaks"))
+    inner_peaks = F.when(F.size("peaks") > 0, F.col("peaks"))
+    own_peaks = F.when(drops_next, F.array_append("peaks", F.col("last.value"))).otherwise(inner_peaks)
     totals = {"all_peaks": F.flatten(F.collect_list(own_peaks).over(so_far)), "seen": F.sum("samples").over(so_far)}
     resets, seen = F.size("all_peaks"), F.col("seen")
 

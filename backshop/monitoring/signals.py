@@ -61,7 +61,8 @@ def histogram_quantile(bucket_rates: DataFrame, quantile: float, labels: Sequenc
     """
     group = ["application", *labels, "step"]
     buckets = with_labels(bucket_rates, *labels).withColumn("bound", _bound()).where("bound IS NOT NULL")
-    placed, seconds = _locate_quantile(buckets.groupBy(*group, "bound").agg(F.sum("rate").alias("below")), group, quantile)
+    sums = buckets.groupBy(*group, "bound").agg(F.sum("rate").alias("below"))
+    placed, seconds = _locate_quantile(sums, group, quantile)
     return placed.groupBy(*group).agg(seconds.alias("seconds")).where("seconds IS NOT NULL")
 
 

@@ -74,7 +74,8 @@ def log_ingest_stream(
 
     lines = logs.with_identity(source or Inputs(spark, input_dir).stream("log_lines", pace.files_per_batch))
     opening = {digests: empty_table(spark, "application string, minute bigint, digest binary")}
-    run_stream(lines.withColumn("minute", F.expr("unix_seconds(ts) div 60")), handle, output, checkpoint_dir, pace, opening)
+    minute = F.expr("unix_seconds(ts) div 60")
+    run_stream(lines.withColumn("minute", minute), handle, output, checkpoint_dir, pace, opening)
 
     # An empty folder name reads back as null.
     stored = output.read("lines").fillna({"application": ""})

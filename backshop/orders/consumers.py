@@ -35,7 +35,7 @@ from backshop.streaming.state import KeyedTable
 
 
 def take_orders(calls: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
-    """Admit create_order calls against the opening stock and publish them to `order.created`; others go to `rejects`."""
+    """Admit create_order calls against the opening stock into `order.created`; the others go to `rejects`."""
     seen, stock = KeyedTable(output, "seen_orders", "order_id"), KeyedTable(output, "opening_stock", "product_id")
 
     def handle(batch: DataFrame, commit: Commit) -> None:
@@ -100,12 +100,12 @@ CONSUMERS: dict[str, tuple[Callable, tuple[str, ...]]] = {
 _PUBLISHERS = {ORDER_CREATED: "intake", INVENTORY_RESERVED: "reservation", ORDER_STATUS_CHANGED: "status"}
 
 
-def run_consumer(name: str, inputs: Inputs, root: str, checkpoint_root: str | None = None, pace: Pace = CATCH_UP) -> None:
+def run_consumer(name: str, inputs: Inputs, root: str, checkpoints: str | None = None, pace: Pace = CATCH_UP) -> None:
     """Run one consumer in `<root>/<name>`, on the topics that the others have published under the same root."""
     consume, topics = CONSUMERS[name]
     streams = [follow_topic(inputs.spark, f"{root}/{_PUBLISHERS[topic]}", topic) for topic in topics]
     source = stack(*streams) if streams else inputs.stream("service_calls", pace.files_per_batch)
-    consume(source, inputs, Output(inputs.spark, f"{root}/{name}"), checkpoint_root and f"{checkpoint_root}/{name}", pace)
+    consume(source, inputs, Output(inputs.spark, f"{root}/{name}"), checkpoints and f"{checkpoints}/{name}", pace)
 
 
 def progress(inputs: Inputs, root: str) -> DataFrame:

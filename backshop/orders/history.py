@@ -28,7 +28,7 @@ def look_up(calls: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def one_page(orders: DataFrame, page: int, page_size: int = DEFAULT_PAGE_SIZE, user_id: str | None = None) -> DataFrame:
-    """The orders on one page, from 0. Each task keeps only its newest orders up to that page; nothing is sorted whole."""
+    """The orders on one page, from 0. Each task keeps only its newest orders up to that page."""
     _check_paging(page_size, page)
     listed = orders if user_id is None else orders.where(F.col("user_id") == user_id)
     return listed.orderBy(F.desc("created_at"), "order_id").offset(page * page_size).limit(page_size)
@@ -41,9 +41,10 @@ def pages_as_of(log: DataFrame, orders: DataFrame, page: int = 0, page_size: int
     see yet, so their number is the place at which its first page starts.
     """
     _check_paging(page_size, page)
-    scope, mine = first_match((F.col("path") == path, name) for name, path in LIST_PATHS.items()), F.col("scope") == "MY"
+    scope = first_match((F.col("path") == path, name) for name, path in LIST_PATHS.items())
     asked = log.where((F.col("method") == "GET") & F.col("path").isin(*LIST_PATHS.values()))
     asked = with_principal(asked.select("request_id", "ts", "user_id", "roles_header", scope.alias("scope")).distinct())
+    mine = F.col("scope") == "MY"
     allowed = is_true(F.when(mine, F.array_contains("roles", USER)).otherwise(F.col("privileged")))
     requests = asked.select("request_id", "scope", "user_id", "ts", allowed.alias("allowed"))
     listed = orders.select("order_id", "user_id", F.col("created_at").alias("ts"), F.explode(F.lit([*LIST_PATHS])))

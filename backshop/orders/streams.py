@@ -85,7 +85,7 @@ def linked_order_streams(
     alone. Returns every admitted order with its reservation result, status and mails.
     """
     inputs, root = Inputs(spark, input_dir), Output(spark, output_dir).path
-    run = partial(consumers.run_consumer, root=root, checkpoint_root=checkpoint_dir, pace=pace)
+    run = partial(consumers.run_consumer, root=root, checkpoints=checkpoint_dir, pace=pace)
     run_linked(spark, root, [partial(run, name, inputs) for name in consumers.CONSUMERS], pace)
     return consumers.progress(inputs, root)
 

@@ -45,7 +45,7 @@ class KeyedTable:
         commit.start(self._lay_out, commit, rows)
 
     def upsert(self, commit: Commit, rows: DataFrame, replaced: DataFrame | None = None) -> None:
-        """Put the rows in place of the stored ones with their keys, or with the keys of `replaced`, which has them all."""
+        """Put the rows in place of the stored ones with their keys, or with the wider keys of `replaced`."""
         commit.start(self._merge, commit, rows, replaced)
 
     def _lay_out(self, commit: Commit, rows: DataFrame) -> None:

@@ -146,7 +146,8 @@ def linked_order_streams(tables):
             result = "RESERVED"
             free[call.product_id] -= call.quantity
         status = "RESERVED" if result in ("DUPLICATE", "RESERVED") else "CANCELLED"
-        email = [None, *(row.email for row in announcements if row.user_id == call.caller_id and row.seq < call.seq)][-1]
+        known = [row.email for row in announcements if row.user_id == call.caller_id and row.seq < call.seq]
+        email = known[-1] if known else None
         mails = sum(email is not None and (call.order_id, f"ORDER_{kind}") not in sent for kind in ("CREATED", status))
         yield call.order_id, call.seq, call.product_id, call.quantity, result, status, email, mails
 

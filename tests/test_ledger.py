@@ -116,7 +116,7 @@ def test_a_hot_product_settles_in_far_fewer_passes_than_it_has_slices(spark, tmp
 
 @pytest.mark.parametrize("slices", [20, 50])
 def test_the_work_on_a_product_at_its_limit_stays_linear(spark, tmp_path, monkeypatch, slices):
-    session = session_with(spark, {TASK_ROWS: "10", "spark.sql.shuffle.partitions": "2", MAX_TASK_ROWS: 6_000 // slices})
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2", MAX_TASK_ROWS: 6_000 // slices})
     rng, entries = random.Random(0), []
     for number in range(1_500):
         entries.append(("order.created", "hot", f"o{number}", rng.choice([1, 2, 3, 9])))

@@ -50,7 +50,8 @@ def test_consumers_resume_alone_and_pass_over_an_undecodable_record(spark, shop,
     ]
     intake, *others = (Output(spark, f"{root}/{name}") for name in ("intake", "reservation", "status", "notification"))
     assert sorted(rows_of(intake.read("rejects"), "seq", "rejection")) == [(5, "OUT_OF_STOCK"), (6, "BAD_QUANTITY")]
-    assert [rows_of(output.read("rejects"), "raw", "rejection") for output in others] == [[("{oops", "UNDECODABLE")]] * 3
+    for output in others:
+        assert rows_of(output.read("rejects"), "raw", "rejection") == [("{oops", "UNDECODABLE")]
     assert rows_of(others[0].read("inventory_items"), "quantity", "reserved") == [(10, 10)]
     assert others[2].read("outbox").count() == 3
 

@@ -55,7 +55,7 @@ def test_uploads_are_screened_and_a_rerun_stores_nothing_twice(spark, tmp_path):
 
 
 def test_entries_without_a_file_in_the_upload_folder_are_missing(spark, tmp_path):
-    entries = [{"image_id": str(name), "file": name, "content_type": "image/png"} for name in ("gone", "../x", "", None)]
+    entries = [{"image_id": str(name), "file": name} for name in ("gone", "../x", "", None)]
     write_lines(tmp_path / "in" / "manifest", *map(json.dumps, entries))
     write_lines(tmp_path / "in" / "files", "unrelated")
     (tmp_path / "in" / "x").write_bytes(b"outside")

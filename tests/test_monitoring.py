@@ -35,7 +35,8 @@ def test_a_counter_that_restarts_keeps_its_increase(spark, tmp_path):
 
 def test_a_huge_sample_does_not_spoil_the_rates_after_it(spark, tmp_path):
     spikes = [10.0**power for power in (0, 12, 15, 18, 300)]
-    samples = [row for x in spikes for row in series("calls_total", [0, x, 0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6], f'x="{x}"')]
+    climb = [tenths / 10 for tenths in range(7)]
+    samples = [row for x in spikes for row in series("calls_total", [0, x, *climb], f'x="{x}"')]
     rates = counter_rate(spark, add_rows(tmp_path, metric_samples=samples)).where("range_seconds = 60")
     # The range at step 4 begins with the spike, and that at step 8 lies behind it.
     for step, rate in {4: 0.2 / 45, 8: 0.3 / 45}.items():

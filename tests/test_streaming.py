@@ -78,7 +78,8 @@ def test_a_source_that_runs_ahead_waits_for_the_other(spark, awkward_tables, tmp
 def test_a_cancellation_waits_across_runs_for_the_result_that_precedes_it(spark, tmp_path):
     def run(**options):
         changes = order_status_stream(spark, folder, tmp_path / "out", **options).orderBy("cause_seq")
-        return rows_of(changes, "status", "release_stock"), Output(spark, tmp_path / "out").read("release_requests").count()
+        releases = Output(spark, tmp_path / "out").read("release_requests")
+        return rows_of(changes, "status", "release_stock"), releases.count()
 
     order = {"order_id": "o", "user_id": "u", "product_id": "p", "quantity": 1, "ts": NOON}
     cancellation = order | {"seq": 20, "op": "cancel_order", "caller_id": "u"}
@@ -100,7 +101,8 @@ def test_requests_that_arrive_after_later_ones_get_one_verdict_each(spark, tmp_p
 def test_a_record_does_not_overwrite_one_with_a_higher_seq(spark, tmp_path):
     folder = add_rows(tmp_path / "in", accounts=[{"user_id": "u", "roles": []}])
     for seq in (9, 4):
-        record = {"seq": seq, "ts": NOON, "user_id": "u", "email": f"{seq}@x", "roles": [f"R{seq}"], "verification_token": ""}
+        record = {"seq": seq, "ts": NOON, "user_id": "u", "email": f"{seq}@x", "roles": [f"R{seq}"]}
+        record["verification_token"] = "t"
         add_rows(folder, topic_events=[record | {"topic": topic} for topic in ("user.created", "user.role-changed")])
         addresses = cache_emails_stream(spark, folder, tmp_path / "addresses")
         roles = sync_roles_stream(spark, folder, tmp_path / "roles")

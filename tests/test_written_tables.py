@@ -125,7 +125,7 @@ def counters_move_with_the_reservations(run):
 
 @checks("cancel_reservations", "release_leaked_stock")
 def released_reservations_are_cancelled_and_give_back_their_units(run):
-    released = {order_id for (order_id,) in run.returned("order_id", where="outcome = 'OK' OR outcome LIKE 'RELEASED%'")}
+    released = {order_id for (order_id,) in run.returned("order_id", where="outcome RLIKE '^(OK|RELEASED)'")}
     closing = Counter((r.order_id, "CANCELLED" if r.order_id in released else r.status) for r in run.given.reservations)
     assert released and run.table("reservations", "order_id", "status") == closing
     units = Counter()
@@ -164,14 +164,14 @@ def every_call_has_an_outcome_and_removed_images_are_off_their_lists(run):
     assert gone and run.table("removed_images", "product_id", "image_id") == gone
 
 
-def check_rejects(run, topics, is_unusable):
+def check_rejects(run, topics, is_unusable=lambda row: False):
     expected = Counter((row.seq,) for row in records(run.given, *topics) if not is_complete(row) or is_unusable(row))
     assert expected and run.table("rejects", "seq", where="rejection IS NOT NULL") == expected
 
 
 @checks("notification_stream")
 def incomplete_notices_are_rejected(run):
-    check_rejects(run, ["user.created", "user.role-changed", "order.created", "order.status-changed"], lambda row: False)
+    check_rejects(run, ["user.created", "user.role-changed", "order.created", "order.status-changed"])
 
 
 @checks("sync_roles_stream")
