@@ -44,7 +44,7 @@ def answer_searches(calls: DataFrame, products: DataFrame, match: Matcher = cont
     swept = materialize(_sweep(_listings(products, requests, match), requests.select(_FILTER).distinct()))
     blocks = materialize(_matches_per_block(swept.where("side != 0")))
 
-    totals = per_key(blocks, _FILTER, matches=F.sum("matches"))
+    totals = blocks.where("earlier = 0").selectExpr(*_FILTER, "total AS matches")
     total_pages = ceil_div(or_zero("matches"), F.col("page_size"))
     return (
         searches.join(totals, _FILTER, "left")
@@ -69,7 +69,7 @@ def _normalized(calls: DataFrame) -> DataFrame:
         "seq",
         is_staff().alias("staff"),
         F.coalesce(unless_blank("category"), F.lit("")).alias("category"),
-        F.coalesce(F.lower(unless_blank("phrase")), F.lit("")).alias("phrase"),
+        F.coalesce(unless_blank("phrase"), F.lit("")).alias("phrase"),
         F.coalesce(_cents("min_price"), lowest).alias("low"),
         F.coalesce(_cents("max_price"), F.lit(_NO_LIMIT)).alias("high"),
         or_zero("page").cast("bigint").alias("page"),
@@ -84,8 +84,8 @@ def _listings(products: DataFrame, requests: DataFrame, match: Matcher) -> DataF
         _cents("price").alias("cents"),
         F.when(is_true("visible"), F.lit([True, False])).otherwise(F.lit([True])).alias("audiences"),
         F.array_compact(F.array(F.lit(""), unless_blank("category"))).alias("categories"),
-        F.lower("name").alias("name"),
-        F.lower("description").alias("description"),
+        "name",
+        "description",
     ).fillna({"cents": _NO_PRICE})
     phrases = requests.where("phrase != ''").select("phrase").distinct()
     matched = match(cards, "product_id", ["name", "description"], phrases)
@@ -112,14 +112,14 @@ def _sweep(listings: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _matches_per_block(bounds: DataFrame) -> DataFrame:
-    """For each filter and block that has `matches`: their `first_rank`, and the number in `earlier` blocks."""
-    in_order = Window.partitionBy(*_FILTER).orderBy("block")
+    """For each filter and block that has `matches`: their `first_rank`, the number `earlier` and the `total`."""
+    whole, matches = Window.partitionBy(*_FILTER), F.sum("matches")
     return (
         bounds.repartition(*_FILTER)
         .groupBy(*_FILTER, "block")
         .agg(F.min("rank").alias("first_rank"), F.sum(F.col("side") * F.col("rank")).alias("matches"))
         .where("matches > 0")
-        .withColumn("earlier", F.sum("matches").over(in_order) - F.col("matches"))
+        .withColumns({"earlier": matches.over(whole.orderBy("block")) - F.col("matches"), "total": matches.over(whole)})
     )
 
 

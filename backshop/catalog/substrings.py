@@ -19,7 +19,7 @@ _PIECE_LENGTH = 4
 
 
 def containing(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
-    """Each row once for every one of the distinct, non-empty `phrase` values that a field of it contains."""
+    """Each row once for every distinct, non-empty `phrase` that a field of it contains, both put in lower case."""
     if phrases.agg(or_zero(F.sum(F.length("phrase")))).first()[0] <= MAX_BROADCAST_CHARACTERS:
         return _by_automaton(rows, fields, [row.phrase for row in phrases.collect()])
     return _by_rarest_piece(rows, key, fields, phrases)
@@ -31,16 +31,17 @@ def _by_automaton(rows: DataFrame, fields: Sequence[str], phrases: list[str]) ->
         return rows.withColumn("phrase", F.lit("")).limit(0)
     automaton = ahocorasick.Automaton()
     for phrase in phrases:
-        automaton.add_word(phrase, phrase)
+        automaton.add_word(phrase.lower(), [phrase, *automaton.get(phrase.lower(), [])])
     automaton.make_automaton()
     shared = rows.sparkSession.sparkContext.broadcast(automaton)
 
     @F.arrow_udf("array<string>")
     def phrases_in(texts: pa.Array) -> pa.Array:
-        found = [list({phrase for _, phrase in shared.value.iter(text or "")}) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+        search = shared.value.iter
+        hits = ([hit for text in own if text for _, hit in search(text.lower())] for own in texts.to_pylist())
+        return pa.array([list(set().union(*own)) for own in hits], pa.list_(pa.string()))
 
-    return rows.withColumn("phrase", F.explode(F.array_distinct(F.concat(*map(phrases_in, fields)))))
+    return rows.withColumn("phrase", F.explode(phrases_in(F.array(*fields))))
 
 
 def _by_rarest_piece(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
@@ -48,21 +49,23 @@ def _by_rarest_piece(rows: DataFrame, key: str, fields: Sequence[str], phrases:
 
     Only pieces that some phrase has are kept, and a text meets all its candidates in one row.
     """
-    length = F.least(F.length("phrase"), F.lit(_PIECE_LENGTH))
-    own_pieces = F.when(length < _PIECE_LENGTH, F.array("phrase")).otherwise(_pieces(F.col("phrase"), _PIECE_LENGTH))
+    wanted = F.lower("phrase")
+    length = F.least(F.length(wanted), F.lit(_PIECE_LENGTH))
+    own_pieces = F.when(length < _PIECE_LENGTH, F.array(wanted)).otherwise(_pieces(wanted, _PIECE_LENGTH))
     options = phrases.select("phrase", F.explode(own_pieces).alias("piece"))
     needed = broadcast_if_small(scratch_table(options.select("piece").distinct()))
 
     lengths = [size for (size,) in phrases.select(length).distinct().collect()]
-    pieces = [_pieces(F.coalesce(field, F.lit("")), size) for field in fields for size in lengths]
+    pieces = [_pieces(F.coalesce(F.lower(field), F.lit("")), size) for field in fields for size in lengths]
     index = rows.select(key, F.explode(F.array_distinct(F.concat(*pieces))).alias("piece"))
     index = scratch_table(index.join(needed, "piece", "left_semi"))
     options = options.join(per_key(index, ["piece"], texts=F.count("*")), "piece")
     anchors = per_key(options, ["phrase"], piece=F.min_by("piece", F.struct("texts", "piece")))
 
     candidates = index.join(anchors, "piece").groupBy(key).agg(F.collect_list("phrase").alias("phrase"))
-    found = F.filter("phrase", lambda phrase: any_of(F.contains(field, phrase) for field in fields))
-    return candidates.join(rows, key).withColumn("phrase", F.explode(found))
+    lowered = rows.withColumn("lowered", F.struct(*(F.lower(field).alias(field) for field in fields)))
+    found = F.filter("phrase", lambda phrase: any_of(F.col("lowered")[f].contains(F.lower(phrase)) for f in fields))
+    return candidates.join(lowered, key).withColumn("phrase", F.explode(found)).drop("lowered")
 
 
 def _pieces(text: Column, length: int) -> Column:

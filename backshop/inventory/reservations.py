@@ -49,6 +49,9 @@ def reserve_once(records: DataFrame, stock: DataFrame, reservations: DataFrame)
     """
     log = commands(records, RESERVE)
     split = per_key(log, ["order_id"], several=F.min("product_id") != F.max("product_id")).where("several")
+    if split.isEmpty():
+        return with_answers(apply_commands(log, stock, reservations))
+
     rivals = materialize(log.join(split, "order_id", "left_semi"))
     barred = wins = rivals.limit(0)
     changed = rivals.select("product_id")

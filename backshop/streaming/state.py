@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backshop.operators.keyed import distinct_keys
 from backshop.plans.lineage import materialize
 from backshop.plans.session import broadcast_if_small, task_rows
 from backshop.sources.outputs import PLAIN, Commit, Output, StoredTable
@@ -16,7 +17,7 @@ class KeyedTable:
     """A table of an output folder that is read and changed by `keys`, which several rows may share.
 
     A partition holds about as many rows as one task may. A batch's keys are broadcast to the partitions
-    that they fall in, so stored rows are shuffled only for a batch that is itself too large for that.
+    that they fall in, so a table of several partitions is shuffled only for a batch too large for that.
     """
 
     def __init__(self, output: Output, name: str, *keys: str):
@@ -29,7 +30,11 @@ class KeyedTable:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The committed rows whose keys occur in `wanted`."""
-        touched = self._count_by_partition(wanted, self.output.position[self._layout]["partitions"])
+        partitions = self.output.position[self._layout]["partitions"]
+        if partitions == 1:
+            stored = self.read()
+            return stored.join(distinct_keys(wanted, *self.keys), self.keys, "left_semi").select(stored.columns)
+        touched = self._count_by_partition(wanted, partitions)
         return self._join(self._scan(touched), wanted, touched, "left_semi")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
