@@ -16,14 +16,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.llm.hashing import bounds_of, find, look_up, span_hashes
 from backshop.llm.simhash import HammingIndex, WindowHashes
-from backshop.llm.tasks import add_fields, chunks, keep_rows, per_text, text_bytes
+from backshop.llm.tasks import add_fields, chunks, keep_rows, per_text, spare_name, text_bytes
 from backshop.llm.words import Words, unicode_alphabet
+from backshop.operators.keyed import stack
 from backshop.plans.lineage import scratch_table
+from backshop.plans.session import broadcast_if_small
 
 # A word weighs 1, and 1 more for each of these shares of the items that it stays below.
 _RARITY_STEPS = (1 / 4, 1 / 16, 1 / 64)
@@ -62,9 +64,10 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks`: for each item in the text, its key, best similarity and span in code points, sorted by key.
 
-    Documents are never shuffled. Null and empty texts have no leaks, and null, empty and repeated items
-    add nothing. An item without a key is reported with a null one. Every row stays, repeated or not,
-    and a column called `leaks` is replaced.
+    Texts of any length are searched whole, where they lie. Null and empty ones have no leaks, and null,
+    empty and repeated items add nothing. An item without a key is reported with a null one, and of
+    equally good places the first. Every row stays, repeated or not, a column called `leaks` is replaced,
+    and no rows give no rows.
     """
     alphabet, context = unicode_alphabet(), documents.sparkSession.sparkContext
     items = benchmark.select(F.col(item_key).cast("string").alias("item"), text_bytes(item_text).alias("text"))
@@ -72,13 +75,22 @@ def find_leaks(
     count, size = items.agg(F.count("*"), F.sum(F.length("text"))).first()
     common_words, blocks = _common_words(items, count, alphabet), max(1, math.ceil((size or 0) / search.block_bytes))
 
-    rows = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for number in range(blocks):
+    def scan(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).toArrow()
         scanner = _Scanner(context.broadcast((block, common_words)), alphabet, search)
-        leaks = F.concat("leaks", per_text(scanner.scan, f"leaks {_LEAKS}", text).leaks)
-        rows = add_fields(scratch_table(rows) if number else rows, F.struct(F.sort_array(leaks).alias("leaks")))
-    return rows
+        return per_text(scanner.scan, f"leaks {_LEAKS}", text)
+
+    rows, leaks, spare = documents, scan(0).leaks, spare_name(documents)
+    if blocks > 1:
+        # Each further block stores only its hits, under a digest of their text.
+        digest = F.sha2(text_bytes(text), 256)
+        passes = (add_fields(documents.select(text), scan(number)) for number in range(1, blocks))
+        found = (own.select(digest.alias("digest"), F.explode("leaks").alias("leak")).distinct() for own in passes)
+        hits = stack(*map(scratch_table, found))
+        by_text = hits.groupBy("digest").agg(F.collect_list("leak").alias("leaks")).select(F.struct("*").alias(spare))
+        rows = rows.join(broadcast_if_small(by_text, hits.count()), digest == F.col(spare).digest, "left")
+        leaks = F.concat(leaks, F.coalesce(F.col(spare).leaks, F.array()))
+    return add_fields(rows, F.struct(F.sort_array(leaks).alias("leaks"))).drop(spare)
 
 
 def drop_contaminated(
