@@ -65,8 +65,22 @@ class _Element(NamedTuple):
 def tokenize(page: str) -> list[Token]:
     """The page's tokens, with references decoded and without comments, scripts and styles.
 
-    A piece of furniture counts as its outermost tags and its words, however many tags it holds.
+    A piece of furniture counts as its outermost tags and its words, however many tags it holds. If all
+    text is furniture, some wrapper was mistaken for it, and an `article` counts wherever it stands.
     """
+    tokens = _tokenize(page, never_furniture=("main",))
+    return tokens if any(token.words and token.shown for token in tokens) else _tokenize(page, ("main", "article"))
+
+
+def zones(tokens: list[Token]) -> list[str]:
+    """The zone of each token."""
+    for marks in ([token.in_article for token in tokens], [token.in_main for token in tokens]):
+        if any(marked and token.words and token.shown for marked, token in zip(marks, tokens)):
+            return ["inside" if marked else "outside" for marked in marks]
+    return ["unmarked"] * len(tokens)
+
+
+def _tokenize(page: str, never_furniture: tuple[str, ...]) -> list[Token]:
     tokens, stack, open_names, position = [], [_Element()], Counter(), 0
 
     def add_text(raw: str) -> None:
@@ -97,22 +111,14 @@ def tokenize(page: str) -> list[Token]:
         if not parent.is_furniture:
             tokens.append(Token(name if name in BLOCKS or name in _VOID or name == "a" else "inline", *parent[1:3]))
         if not (match["closes"] or name in _VOID or name not in BLOCKS and match["attributes"].endswith("/")):
-            stack.append(_enter(parent, name, match["attributes"]))
+            stack.append(_enter(parent, name, match["attributes"], name in never_furniture))
             open_names[name] += 1
     if position < len(page):
         add_text(page[position:])
     return tokens
 
 
-def zones(tokens: list[Token]) -> list[str]:
-    """The zone of each token."""
-    for marks in ([token.in_article for token in tokens], [token.in_main for token in tokens]):
-        if any(marked and token.words and token.shown for marked, token in zip(marks, tokens)):
-            return ["inside" if marked else "outside" for marked in marks]
-    return ["unmarked"] * len(tokens)
-
-
-def _enter(parent: _Element, name: str, attributes: str) -> _Element:
+def _enter(parent: _Element, name: str, attributes: str, is_content: bool) -> _Element:
     names = set()
     if attributes and name not in ("html", "body"):
         named = _DESCRIBING.sub("", " ".join(_NAMING.findall(attributes)))
@@ -124,7 +130,7 @@ def _enter(parent: _Element, name: str, attributes: str) -> _Element:
     if parent.in_article:
         # An article's own header holds its title.
         names.discard("header")
-    is_furniture = name != "main" and (parent.is_furniture or bool(names))
+    is_furniture = not is_content and (parent.is_furniture or bool(names))
 
     word_kind = parent.word_kind
     if name == "a":

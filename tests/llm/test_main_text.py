@@ -26,6 +26,7 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div><script>a='</div><p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}</div><div>{LINKS}</div>",
     f"<DIV class=cookieNotice>{NOISE}</DIV><div>{BODY}<form><p>{NOISE}</form></div><div class='comment'><p>{NOISE}",
     f"<header>{NOISE}</header><article><header>{BODY.replace('</h1>', '</h1></header>')}<p hidden>{NOISE}</article>",
+    f"<form><div class=content-sidebar-wrap><article>{BODY}</article><div class=sidebar>{NOISE}</div></div></form>",
 ]
 
 
