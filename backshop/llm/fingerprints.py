@@ -38,7 +38,8 @@ def add_fingerprints(documents: DataFrame, **texts: str) -> DataFrame:
 
     A fingerprint has 272 hex digits: the name of the whole text, which is equal for equal texts and in
     practice for no others, then 64 bins that each sample one phrase name. Null is the empty text, whose
-    fingerprint is all zeros. Every row stays, repeated or not; columns of the new names are replaced.
+    fingerprint is all zeros, and texts of any length are parsed whole. Every row stays, repeated or not,
+    columns of the new names are replaced, and no rows give no rows.
     """
     prints = (per_text(_fingerprints, "value string", text).value.alias(name) for name, text in texts.items())
     return add_fields(documents, F.struct(*prints))

@@ -62,7 +62,7 @@ def similarity_classes(
     `class_id` is the lowest key of the class. `n_links` counts the other documents linked to this one,
     and `n_copies` those among them with the same shingles. `n_rows` counts the rows that have the key.
 
-    A text shorter than a shingle is one shingle. Null, empty and blank texts are linked to nothing.
+    Long texts count whole, a text shorter than a shingle is one, and null and blank ones are linked to nothing.
     Rows that repeat a key are one document (of different texts, the one with the lowest digest counts),
     and rows without a key are left out. Other columns are ignored; no rows give no rows.
     """

@@ -87,7 +87,8 @@ def score_texts(
     """Add `score`, the log10 probability of the whole text, and `base_score`, the same from single words alone.
 
     Also adds `n_tokens` and `n_known`, the tokens seen in training. Null and empty texts are one end
-    token. Every row stays, repeated or not, and columns of the four names are replaced.
+    token, and long ones are scored whole. Every row stays, repeated or not, columns of the four names are
+    replaced, and no rows give no rows.
     """
     if model.size <= max_broadcast_bytes:
         table = documents.sparkSession.sparkContext.broadcast(tuple(_gather(model)))

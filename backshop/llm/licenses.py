@@ -38,8 +38,8 @@ def scan_licenses(
     match has its first `word` (from 0), the `template`'s number, its `label`, and as `score` the share of
     the template's IDF weight found in place: 1 for a statement and at least `min_score` for a notice.
 
-    Null and empty texts have no words and no matches. Every row stays, repeated or not, and columns of
-    the two names are replaced.
+    Texts of any length are scanned whole; null and empty ones have no words and no matches. Every row
+    stays, repeated or not, columns of the two names are replaced, and no rows give no rows.
     """
     alphabet = ascii_alphabet(_SEPARATORS)
     words = Words([template.text for template in templates], alphabet)

@@ -68,7 +68,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html
 
     Menus, adverts, forms and comments that lie inside the region are left out. A line break is a space,
     and two in a row end a block. Null pages and pages without content give the empty text. Of regions
-    with equal scores the first wins. Every row stays, repeated or not, and a `text` column is replaced.
+    with equal scores the first wins, and pages of any length are read whole. Every row stays, repeated or
+    not, a `text` column is replaced, and no rows give no rows.
     """
     return add_fields(pages, per_text(partial(_extract, weights), "text string", html))
 

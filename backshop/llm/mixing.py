@@ -53,6 +53,7 @@ def interleave(
     A null source has the weight given for None. Rows of a source without a positive weight stay, with
     no position. The seed and key fix the order within a source; null and repeated keys go by the row's
     content, and repeated rows each get a position. Equal deadlines go to the source that sorts first.
+    Texts play no part, and no rows give no rows.
     """
     shares = whole_shares(weights)
     names, period = list(shares), sum(shares.values())

@@ -177,9 +177,10 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
 
     A pseudonym has its value's length and punctuation and passes the same validation, check digit
     included. Candidates that fail validation, such as 30 February, stay as they are. A null text stays
-    null; like an empty one it has no pseudonyms. Every row stays, repeated or not, and a column called
-    `pseudonyms` is replaced. A digest of the key is part of the query plan, so guard plans and event
-    logs like the key itself.
+    null; like an empty one it has no pseudonyms. Texts of any length are rewritten whole. Every row stays,
+    repeated or not, a column called `pseudonyms` is replaced, and no rows give no rows.
+
+    A digest of the key is part of the query plan, so guard plans and event logs like the key itself.
     """
     return _rewrite(documents, key, formats, text, inverse=False)
 

@@ -58,8 +58,8 @@ def find_secrets(
     """Add `n_candidates` and `secrets`: the spans in code points of those whose probability reaches the threshold.
 
     The values themselves are not copied. `path` names a column with the file's path; a null one is
-    empty. Null and empty texts have no candidates. Every row stays, repeated or not, and columns of the
-    two names are replaced.
+    empty. Texts of any length are scanned whole; null and empty ones have no candidates. Every row stays,
+    repeated or not, columns of the two names are replaced, and no rows give no rows.
     """
     fields = "n_candidates bigint, secrets array<struct<start:bigint,end:bigint,probability:double>>"
     return add_fields(documents, per_text(partial(_scan, model, threshold), fields, text, _path(path)))

@@ -130,8 +130,8 @@ def train_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score` (0 to 1) and the `hits` behind it, each with its term, edits, context and span in code points.
 
-    Only the whole text enters the score. Null and empty texts get the base score. Every row stays,
-    repeated or not, and columns of the two names are replaced.
+    Only the text enters the score, whole whatever its length. Null and empty texts get the base score.
+    Every row stays, repeated or not, columns of the two names are replaced, and no rows give no rows.
     """
     fields = "score double, hits array<struct<term:string,edits:int,context:double,start:bigint,end:bigint>>"
     return add_fields(documents, per_text(partial(_score, model), fields, text))
