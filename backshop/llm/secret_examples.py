@@ -72,7 +72,9 @@ class _Inventor:
         return self.assigned(_SECRET_NAMES) if self.random.random() < 0.8 else elsewhere
 
     def finding(self, value: str, setting: str) -> Finding:
-        before, after = f"{self.prose()} {setting} {self.prose()}".split("|")
+        """The value in its setting amid prose, where a telling word now and then turns up without meaning it."""
+        first, last = (self.one_of(*_SECRET_NAMES, *_OTHER_NAMES) * (self.random.random() < 0.2) for _ in range(2))
+        before, after = f"{first} is in all of the {self.prose()} {setting} {self.prose()} {last}".split("|")
         return Finding(value, before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS], self.one_of(*_PATHS))
 
 
