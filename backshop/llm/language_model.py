@@ -28,7 +28,7 @@ from backshop.plans.session import apply_defaults, shuffle_partitions
 
 _BYTES_PER_TOKEN = 6
 # Larger chunks repeat more n-grams, each of which is probed only once.
-_SCORING_CHARS = 1024 * 1024
+_SCORING_CHARS = 512 * 1024
 _FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 _Counter = Callable[[np.ndarray], np.ndarray]

@@ -94,7 +94,7 @@ def _count_partition(order: int, shards: int, batches: Iterator[pa.RecordBatch])
 
     def flush(is_word: bool) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(pending[is_word]), return_counts=True)
-        pending[is_word] = []
+        pending[is_word], counts = [], counts.astype(np.min_scalar_type(counts.max()))
         rows = [(shard, is_word, _pack(keys[own]), _pack(counts[own])) for shard, own in split_by_shard(keys, shards)]
         return pa.record_batch(list(zip(*rows)), schema)
 
@@ -109,7 +109,8 @@ def _count_partition(order: int, shards: int, batches: Iterator[pa.RecordBatch])
 def _finish_shard(batches: Iterable[pa.RecordBatch], min_count: int) -> pa.RecordBatch:
     tallies = {True: _Tally(), False: _Tally()}
     for row in (row for batch in batches for row in batch.to_pylist()):
-        tallies[row["is_word"]].add(_unpack(row["keys"], np.uint64), _unpack(row["counts"], np.int64))
+        size = len(row["keys"]) // 8
+        tallies[row["is_word"]].add(_unpack(row["keys"], size), _unpack(row["counts"], size))
     words, counts = tallies[True].totals()
     arrays = {"words": words, "counts": counts, "cells": build_filter(*tallies[False].totals(), min_count)}
     stored = {name: [values.tobytes()] for name, values in arrays.items()}
@@ -136,9 +137,9 @@ class _Tally:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit values byte plane by byte plane, in which sorted keys and small counts compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Unsigned numbers byte plane by byte plane, in which sorted keys and small counts compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.flatten().view(kind)
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(-1, size).T.flatten().view(f"u{len(packed) // size}")
