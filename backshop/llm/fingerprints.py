@@ -26,11 +26,15 @@ _ROOT_DIGITS, _EMPTY_BIN = 16, "0000"
 
 
 class Level(NamedTuple):
-    """The phrases of one level of parsing, with their spans in the texts laid end to end."""
+    """The phrases of one level of parsing, with their spans in the texts laid end to end.
+
+    A run of equal phrases is one phrase. Its `unit` is the name of what it repeats; any other is its own unit.
+    """
 
     names: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    units: np.ndarray
 
 
 def add_fingerprints(documents: DataFrame, **texts: str) -> DataFrame:
@@ -72,23 +76,22 @@ def parse(texts: list[str]) -> Iterator[Level]:
     names = (code_points("".join(texts)) + np.uint64(1)) * np.uint64(GOLDEN)
     origins = bounds_of([len(text) for text in texts])
     starts = np.arange(len(names), dtype=np.min_scalar_type(-len(names) - 1))
-    level, opens = Level(names, starts, starts + 1), np.zeros(len(names), bool)
+    ends, opens = starts + 1, np.zeros(len(names), bool)
     opens[origins[origins < len(names)]] = True
-    while len(level.names):
+    while len(names):
         # Coin tossing needs unequal neighbours, so a run of one symbol becomes a single symbol first.
-        firsts = np.flatnonzero(run_starts(level.names) | opens)
-        lasts = np.append(firsts[1:], len(opens)) - 1
-        names = level.names[firsts] + (lasts - firsts).view(np.uint64)
-        level, opens = Level(names, level.starts[firsts], level.ends[lasts]), opens[firsts]
-        yield level
+        firsts = np.flatnonzero(run_starts(names) | opens)
+        lasts, units = np.append(firsts[1:], len(opens)) - 1, names[firsts]
+        names = units + (lasts - firsts).view(np.uint64)
+        starts, ends, opens = starts[firsts], ends[lasts], opens[firsts]
+        yield Level(names, starts, ends, units)
 
         closes = np.append(opens[1:], True)
         firsts = np.flatnonzero(_landmarks(names, opens, closes) | opens)
         lasts = np.append(firsts[1:], len(opens)) - 1
         if (finished := firsts == lasts).any():
             firsts, lasts = firsts[~finished], lasts[~finished]
-        level = Level(span_hashes(names, firsts, lasts + 1), level.starts[firsts], level.ends[lasts])
-        opens = opens[firsts]
+        names, starts, ends, opens = span_hashes(names, firsts, lasts + 1), starts[firsts], ends[lasts], opens[firsts]
 
 
 def _landmarks(names: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
@@ -111,14 +114,15 @@ def _fingerprints(texts: list[str]) -> list[tuple]:
     origins, shortest = bounds_of(lengths), np.minimum(MIN_PHRASE_CHARS, -(-lengths // 8))
     unfilled = np.iinfo(np.uint64).max
     roots, bins = np.zeros(len(texts), ">u8"), np.full(len(texts) << _BIN_BITS, unfilled)
-    for names, starts, ends in parse(texts):
+    for names, starts, ends, units in parse(texts):
         sizes = ends - starts
         long = np.flatnonzero(sizes >= shortest.min())
-        names, sizes, owners = names[long], sizes[long], np.searchsorted(origins, starts[long], side="right") - 1
+        sizes, owners = sizes[long], np.searchsorted(origins, starts[long], side="right") - 1
         whole, sampled = sizes == lengths[owners], sizes >= shortest[owners]
-        roots[owners[whole]] = names[whole]
-        names, owners = names[sampled], owners[sampled]
-        np.minimum.at(bins, (owners << _BIN_BITS) + (names >> (64 - _BIN_BITS)).view(np.int64), names)
+        roots[owners[whole]] = names[long[whole]]
+        # Sampling units keeps texts alike that repeat the same thing, however often.
+        units, owners = units[long[sampled]], owners[sampled]
+        np.minimum.at(bins, (owners << _BIN_BITS) + (units >> (64 - _BIN_BITS)).view(np.int64), units)
     digits = np.where(bins == unfilled, 0, bins % 0xFFFF + 1).astype(">u2").reshape(len(texts), -1)
     return [(row.tobytes().hex(),) for row in np.hstack([roots[:, None].view(np.uint8), digits.view(np.uint8)])]
 
@@ -126,7 +130,7 @@ def _fingerprints(texts: list[str]) -> list[tuple]:
 def _signatures(min_chars: int, texts: list[str]) -> list[tuple]:
     origins, found = bounds_of([len(text) for text in texts]), [[] for _ in texts]
     for level in parse(texts):
-        names, starts, ends = (values[level.ends - level.starts >= min_chars] for values in level)
+        names, starts, ends, _ = (values[level.ends - level.starts >= min_chars] for values in level)
         owners = np.searchsorted(origins, starts, side="right") - 1
         spans = np.stack([owners, names.view(np.int64), starts - origins[owners], ends - origins[owners]], axis=1)
         for owner, *signature in spans.tolist():

@@ -14,7 +14,7 @@ def phrases(texts, number=0):
     """The (name, start, end) of all phrases of one of several texts that are parsed together."""
     origin = sum(map(len, texts[:number]))
     found = (phrase for level in parse(texts) for phrase in zip(*(values.tolist() for values in level)))
-    return {(name, a - origin, b - origin) for name, a, b in found if 0 <= a - origin < len(texts[number])}
+    return {(name, a - origin, b - origin) for name, a, b, _ in found if 0 <= a - origin < len(texts[number])}
 
 
 @settings(max_examples=100, deadline=None)
@@ -44,12 +44,13 @@ def test_a_passage_keeps_its_interior_phrases_at_any_offset():
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(900, 1), prose(900, 2)
     pairs = [(text, text), (text, "Hi! " + text), (text, text[:2_800] + other[2_800:]), (text, other)]
-    pairs += [(None, ""), ("", "x")]
+    pairs += [(None, ""), ("", "x"), ("buy now " * 300, "buy now " * 200)]
     rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, one string, other string")
     rows = add_fingerprints(rows, a="one", b="other").withColumn("near", likeness(F.col("a"), F.col("b")))
-    same, shifted, partly, unrelated, both_empty, one_empty = column(rows, "near")
-    assert same == both_empty == 1 and shifted > 0.9 and 0.3 < partly < 0.7 and unrelated < 0.05 and one_empty == 0
-    assert [equal for (equal,) in rows_of(rows.orderBy("doc_id"), F.expr("a = b"))] == [1, 0, 0, 0, 1, 0]
+    same, shifted, partly, unrelated, both_empty, one_empty, periodic = column(rows, "near")
+    assert same == both_empty == 1 and shifted > 0.9 and 0.3 < partly < 0.7 and unrelated < 0.05
+    assert one_empty == 0 < periodic
+    assert [equal for (equal,) in rows_of(rows.orderBy("doc_id"), F.expr("a = b"))] == [1, 0, 0, 0, 1, 0, 0]
 
 
 def test_signatures_locate_a_shared_passage(spark):
