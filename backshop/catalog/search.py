@@ -41,7 +41,7 @@ def answer_searches(calls: DataFrame, products: DataFrame, match: Matcher = cont
     """Each valid search with its totals and the ids on its page; `match` says what a phrase finds."""
     searches = _normalized(calls)
     requests = materialize(searches.select(_REQUEST).distinct())
-    swept = materialize(_sweep(_listings(products, requests, match), requests.select(_FILTER).distinct()))
+    swept = materialize(_sweep(_listings(products, requests, match), requests))
     blocks = materialize(_matches_per_block(swept.where("side != 0")))
 
     totals = blocks.where("earlier = 0").selectExpr(*_FILTER, "total AS matches")
@@ -98,17 +98,20 @@ def _listings(products: DataFrame, requests: DataFrame, match: Matcher) -> DataF
     )
 
 
-def _sweep(listings: DataFrame, filters: DataFrame) -> DataFrame:
+def _sweep(listings: DataFrame, requests: DataFrame) -> DataFrame:
     """Products (`side` 0) and each filter's two bounds (-1 and 1) by `block`, with the `rank` by price there."""
     largest, place = max(task_rows(listings.sparkSession), _FIRST_BLOCK), F.col("place")
     doubling = F.when(place >= _FIRST_BLOCK, F.expr("shiftleft(1L, length(bin(place)) - 1)")).otherwise(0)
     block = F.when(place < largest, doubling).otherwise(place - place % largest)
-    placed = materialize(running(listings, _SCOPE, ["product_id"], place=rank_from_zero()).withColumn("block", block))
-    openings = placed.where("place = block").select(*_SCOPE, "block")
+    listed = listings.count()
+    placed = running(listings, _SCOPE, ["product_id"], listed, place=rank_from_zero())
+    placed = materialize(placed.withColumn("block", block))
+    openings, filters = placed.where("place = block").select(*_SCOPE, "block"), requests.select(_FILTER).distinct()
     bounds = filters.join(openings, _SCOPE).selectExpr("*", "stack(2, low, -1, high, 1) AS (cents, side)")
-    entries = materialize(stack(placed.drop("place").withColumn("side", F.lit(0)), bounds))
+    entries = stack(placed.drop("place").withColumn("side", F.lit(0)), bounds)
+    at_most = listed + 2 * requests.count() * (listed // largest + (listed // _FIRST_BLOCK).bit_length() + 1)
     rank = total((F.col("side") == 0).cast("int"), before=True)
-    return running(entries, [*_SCOPE, "block"], ["cents", "side", "product_id", "low", "high"], rank=rank)
+    return running(entries, [*_SCOPE, "block"], ["cents", "side", "product_id", "low", "high"], at_most, rank=rank)
 
 
 def _matches_per_block(bounds: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ _MAP = ("change", "floor", "ceiling")
 _EARLIER = ("_change", "_floor", "_ceiling")
 
 
-def clamped_balance(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def clamped_balance(rows: DataFrame, key: str, order: Sequence[str], at_most: int | None = None) -> DataFrame:
     """Add the `balance` that the key's earlier rows leave; it is `UNLIMITED` before the first."""
-    ordinary, hot, slices = split_hot_keys(rows, [key], order)
+    ordinary, hot, slices = split_hot_keys(rows, [key], order, at_most=at_most)
     result = small_clamped_balance(ordinary, key, order)
     if hot is None:
         return result

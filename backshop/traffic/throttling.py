@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
 from backshop.operators.clamped import clamped_balance
-from backshop.operators.keyed import per_key, stack
+from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import highest, rank_from_zero, running
 from backshop.plans.lineage import materialize
 from backshop.traffic.callers import caller_key, with_claims
@@ -100,8 +100,11 @@ def _throttle(requests: DataFrame, order: Sequence[str], limit: Limit, spent: Da
         "floor": -refills,
         "ceiling": F.greatest(limit.burst - F.col("count"), F.lit(0)) - refills,
     }
-    seconds = materialize(counts if spent is None else stack(counts, spent)).withColumns(effects)
-    levels = clamped_balance(seconds, "bucket_key", ["second", "is_new"])
+    seconds = materialize(counts if spent is None else stack(counts, spent))
+    # A caller who starts with a full bucket and never takes more than a second refills always finds it full.
+    draining = distinct_keys(seconds.where((F.col("count") > limit.rate) | F.isnull("is_new")), "bucket_key")
+    busy = seconds.join(draining, "bucket_key", "left_semi").withColumns(effects)
+    levels = clamped_balance(busy, "bucket_key", ["second", "is_new"], at_most=seconds.count())
     short = levels.select(*moment, (F.col("balance") + refills).alias("tokens")).where(F.col("tokens") < limit.burst)
 
     left = F.coalesce("tokens", F.lit(limit.burst)) - F.col("ahead") - 1
