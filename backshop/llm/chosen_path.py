@@ -27,7 +27,7 @@ _DENSE_SHARE_OF_THRESHOLD = 0.9
 
 
 def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_size: int, seed: int) -> DataFrame:
-    """For sets (`id`, `tokens`), the buckets to compare: rows of `path`, `id` and the bucket's `members`.
+    """For sets (`id`, `tokens`), the buckets to compare: `path`, `id`, the bucket's `members` and `lowest` id.
 
     A pair at the threshold shares a bucket with probability `recall` or more. A bucket has at least two
     members, and more than `bucket_size` only if they are nearly all similar to each other.
@@ -65,18 +65,19 @@ def _descend(roots: DataFrame, sets: DataFrame, threshold: float, bucket_size: i
     """Split all runs' trees level by level; returns their leaves and the depth reached."""
     # Most sets are alone after the first split, so that one shuffles ids without their tokens.
     first = _split(roots, threshold).select("path", "id")
-    shared = scratch_table(first.join(per_key(first, ["path"], members=F.count("*")).where("members > 1"), "path"))
+    census = {"members": F.count("*"), "lowest": F.min("id")}
+    shared = scratch_table(first.join(per_key(first, ["path"], **census).where("members > 1"), "path"))
     small = F.col("members") <= bucket_size
     leaves = [shared.where(small)]
     if shared.where(~small).isEmpty():
         return leaves, 1
 
-    members = shared.where(~small).drop("members").join(sets.select("id", "tokens"), "id")
+    members = shared.where(~small).drop(*census).join(sets.select("id", "tokens"), "id")
     witnesses = F.array(*(F.min_by("tokens", F.xxhash64("id", "path", F.lit(n))) for n in range(_WITNESSES)))
     for depth in count(1):
-        buckets = per_key(members, ["path"], members=F.count("*"), witnesses=witnesses).where("members > 1")
+        buckets = per_key(members, ["path"], **census, witnesses=witnesses).where("members > 1")
         is_leaf = small | (_mean_agreement(F.col("witnesses")) >= _DENSE_SHARE_OF_THRESHOLD * threshold)
-        level = scratch_table(members.join(buckets.select("path", "members", is_leaf.alias("is_leaf")), "path"))
+        level = scratch_table(members.join(buckets.select("path", *census, is_leaf.alias("is_leaf")), "path"))
         leaves.append(level.where("is_leaf").select(shared.columns))
         crowded = level.where("NOT is_leaf").select("path", "id", "tokens")
         if crowded.isEmpty():

@@ -1,9 +1,9 @@
 """Joining documents on the Jaccard similarity of their word shingles, and keeping one of each group.
 
 Equal shingle sets are merged first. The chosen-path search puts the distinct sets into buckets, where
-sketches are compared by brute force; the candidates are then checked on their real shingles. Both
-comparisons work on *tiles*: two blocks of bounded size, compared as a matrix in one task. Only link
-counts and a spanning forest leave a tile, so a large group never turns into a row per pair.
+sketches are compared by brute force. The candidates are then checked on their real shingles in *tiles*:
+two blocks of bounded size, compared as a matrix in one task. Only link counts and a spanning forest
+leave a bucket or a tile, so a large group never turns into a row per pair.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.llm.chosen_path import TOKENS, agreement_odds, leaf_buckets
@@ -78,7 +78,7 @@ def similarity_classes(
     tiles = _tiles_to_verify(_candidates(sets, join), sets, join.bucket_size)
     filled = texts.join(broadcast_if_small(tiles), "id")
     verify = partial(_verify, shingle, join.threshold)
-    linked = scratch_table(_by_tile(filled).mapInArrow(verify, "id bigint, anchor bigint, links bigint"))
+    linked = scratch_table(_grouped(filled, "tile").mapInArrow(verify, "id bigint, anchor bigint, links bigint"))
 
     roots = connected_components(linked.select("anchor", "id").where("anchor != id").distinct()).toDF("id", "root")
     classes = (
@@ -113,14 +113,16 @@ def drop_near_duplicates(
 
 
 def _candidates(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Rows of `id` and `anchor`, such that two sets with close sketches in some bucket share an anchor."""
+    """Rows of `id` and `anchor`, such that two sets with close sketches in some bucket share an anchor.
+
+    In an oversized bucket nearly all sketches are close, so its sets are candidates without comparing any.
+    """
     leaves = leaf_buckets(sets, join.threshold, join.recall + _SKETCH_MISS, join.bucket_size, join.seed)
-    blocks = F.ceil(F.col("members") / join.bucket_size)
-    visits = leaves.join(sets.select("id", "sketch"), "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    tiles = visits.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(*_tile("path"), "sketch")
+    is_small = F.col("members") <= join.bucket_size
+    small = leaves.where(is_small).select("path", "id").join(sets.select("id", "sketch"), "id")
     least = int(np.searchsorted(np.cumsum(agreement_odds(_SKETCH, join.threshold)), _SKETCH_MISS))
-    close = _by_tile(tiles).mapInArrow(partial(_compare_sketches, least), "id bigint, anchor bigint")
-    return scratch_table(close.distinct())
+    close = _grouped(small, "path").mapInArrow(partial(_compare_sketches, least), "id bigint, anchor bigint")
+    return scratch_table(close.union(leaves.where(~is_small).select("id", "lowest")).distinct())
 
 
 def _tiles_to_verify(candidates: DataFrame, sets: DataFrame, bucket_size: int) -> DataFrame:
@@ -141,17 +143,14 @@ def _tiles_to_verify(candidates: DataFrame, sets: DataFrame, bucket_size: int) -
     near = per_key(candidates.join(placed, "id"), ["anchor"], others=F.sort_array(F.collect_set("block")))
     visits = candidates.join(near, "anchor").select("id", "others").distinct()
     visits = visits.select("id", F.explode("others").alias("other")).distinct()
-    return scratch_table(visits.join(placed, "id").select(*_tile("family"), "copies"))
-
+    # The two blocks of a tile are its sides -1 and 1; a block that meets itself is side 0.
+    tile = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
+    side = F.signum(F.col("block") - F.col("other")).cast("tinyint").alias("side")
+    return scratch_table(visits.join(placed, "id").select(tile, side, "id", "copies"))
 
-def _tile(group: str) -> list[Column]:
-    """Where a row of `block` meets block `other`. Its side is -1 or 1, or 0 where a block meets itself."""
-    tile = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
-    return [tile.alias("tile"), F.signum(F.col("block") - F.col("other")).cast("tinyint").alias("side"), F.col("id")]
 
-
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition("tile").sortWithinPartitions("tile", "id")
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key, "id")
 
 
 def _shingle(texts: list[str], alphabet: np.ndarray, width: int) -> list[np.ndarray]:
@@ -178,16 +177,14 @@ def _sketch(shingle: Callable, texts: list[str]) -> list[tuple]:
 
 
 def _compare_sketches(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchor each set at the lowest id that pairs with `least` equal sketch bytes connect it to in its tile."""
-    for rows, bounds in whole_groups(batches, "tile"):
-        ids, sides = rows["id"].to_numpy(), rows["side"].to_numpy()
+    """Anchor each set at the lowest id that pairs with `least` equal sketch bytes connect it to in its bucket."""
+    for rows, bounds in whole_groups(batches, "path"):
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, _SKETCH)
-        anchors = np.arange(len(ids))
+        ids, anchors = rows["id"].to_numpy(), np.arange(len(rows))
         for start, end in zip(bounds, bounds[1:]):
-            left, right = _sides(sides[start:end])
-            equal = sketches[start + left, None] == sketches[start + right]
-            one, other = np.nonzero(np.bitwise_count(equal.view(np.uint64)).sum(axis=2, dtype=np.uint8) >= least)
-            anchors[start:end] = start + lowest_connected(end - start, np.array([left[one], right[other]]))
+            equal = sketches[start:end, None] == sketches[start:end]
+            close = np.bitwise_count(equal.view(np.uint64)).sum(axis=2, dtype=np.uint8) >= least
+            anchors[start:end] = start + lowest_connected(end - start, np.array(np.nonzero(close)))
         paired = np.bincount(anchors)[anchors] > 1
         yield pa.record_batch({"id": ids[paired], "anchor": ids[anchors[paired]]})
 
