@@ -6,7 +6,7 @@ two blocks of bounded size, compared as a matrix in one task. Only link counts a
 leave a bucket or a tile, so a large group never turns into a row per pair.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.llm.chosen_path import TOKENS, agreement_odds, leaf_buckets
+from backshop.llm.families import Shingler, arrange
 from backshop.llm.hashing import mix, run_starts
 from backshop.llm.tasks import add_fields, chunks, per_text, text_bytes, whole_groups
 from backshop.llm.words import Words, unicode_alphabet
 from backshop.operators.graphs import connected_components, lowest_connected
-from backshop.operators.keyed import per_key
 from backshop.plans.lineage import scratch_table
 from backshop.plans.session import broadcast_if_small
 
@@ -28,8 +28,7 @@ from backshop.plans.session import broadcast_if_small
 _SKETCH = 128
 # The chance that sketches hide a pair at the threshold.
 _SKETCH_MISS = 1e-6
-# The shingles in a block of texts, and how many distinct ones enter one matrix product.
-_BLOCK_SHINGLES = 500_000
+# How many distinct shingles enter one matrix product.
 _MATRIX_COLUMNS = 2048
 
 
@@ -75,10 +74,11 @@ def similarity_classes(
     twins = members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     sets = scratch_table(sketched.join(twins, ["id", "digest"]).dropDuplicates(["id", "digest"]))
 
-    tiles = _tiles_to_verify(_candidates(sets, join), sets, join.bucket_size)
+    tiles, cliques = arrange(_candidates(sets, join), sets, texts, shingle, join.threshold, join.bucket_size)
     filled = texts.join(broadcast_if_small(tiles), "id")
     verify = partial(_verify, shingle, join.threshold)
-    linked = scratch_table(_grouped(filled, "tile").mapInArrow(verify, "id bigint, anchor bigint, links bigint"))
+    verified = _grouped(filled, "tile").mapInArrow(verify, "id bigint, anchor bigint, links bigint")
+    linked = scratch_table(verified.union(cliques))
 
     roots = connected_components(linked.select("anchor", "id").where("anchor != id").distinct()).toDF("id", "root")
     classes = (
@@ -125,30 +125,6 @@ def _candidates(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return scratch_table(close.union(leaves.where(~is_small).select("id", "lowest")).distinct())
 
 
-def _tiles_to_verify(candidates: DataFrame, sets: DataFrame, bucket_size: int) -> DataFrame:
-    """Send each candidate to the tiles where it meets its partners, so that no pair meets twice.
-
-    Connected candidates form a family, which is cut into blocks. A set visits only the blocks of those
-    it shares an anchor with, so a long chain of similar texts costs no more than its links.
-    """
-    families = connected_components(candidates.select("anchor", "id").where("anchor != id")).toDF("id", "family")
-    families = families.union(families.select("family", "family").distinct())
-    members = families.join(sets.select("id", "size", "copies"), "id")
-    blocks = F.ceil(F.greatest(F.count("*") / bucket_size, F.sum("size") / _BLOCK_SHINGLES))
-    placed = scratch_table(
-        members.join(per_key(members, ["family"], blocks=blocks), "family").select(
-            "id", "family", "copies", F.pmod(F.xxhash64("id"), "blocks").alias("block")
-        )
-    )
-    near = per_key(candidates.join(placed, "id"), ["anchor"], others=F.sort_array(F.collect_set("block")))
-    visits = candidates.join(near, "anchor").select("id", "others").distinct()
-    visits = visits.select("id", F.explode("others").alias("other")).distinct()
-    # The two blocks of a tile are its sides -1 and 1; a block that meets itself is side 0.
-    tile = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    side = F.signum(F.col("block") - F.col("other")).cast("tinyint").alias("side")
-    return scratch_table(visits.join(placed, "id").select(tile, side, "id", "copies"))
-
-
 def _grouped(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key, "id")
 
@@ -162,7 +138,7 @@ def _digest(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(), (shingles * (shingles >> 32)).sum()]).tobytes()
 
 
-def _sketch(shingle: Callable, texts: list[str]) -> list[tuple]:
+def _sketch(shingle: Shingler, texts: list[str]) -> list[tuple]:
     sets = shingle(texts)
     sizes = np.array([len(own) for own in sets])
     narrow, starts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
@@ -189,7 +165,7 @@ def _compare_sketches(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"id": ids[paired], "anchor": ids[anchors[paired]]})
 
 
-def _verify(shingle: Callable, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(shingle: Shingler, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the documents that each set is linked to in its tile, and anchor it by those links."""
     for rows, bounds in whole_groups(batches, "tile"):
         ids, sides, copies = (rows[name].to_numpy() for name in ("id", "side", "copies"))

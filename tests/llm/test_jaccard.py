@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from backshop.llm import chosen_path
+from backshop.llm import chosen_path, jaccard
 from backshop.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from backshop.plans.session import BROADCAST_ROWS, TASK_ROWS
 from tests.llm.corpus import documents, edited, prose, words
@@ -52,6 +52,18 @@ def test_the_same_holds_when_buckets_split_groups_span_tiles_and_runs_are_added(
     assert_same_rows(rows_of(found.drop("n_rows")), by_brute_force(texts))
 
 
+def test_the_close_copies_in_a_large_group_are_linked_without_meeting(spark, monkeypatch):
+    original = prose(200, 0)
+    texts = [edited(original, 1 if seed < 600 else seed % 6, seed) for seed in range(624)]
+    arranged, arrange = [], jaccard.arrange
+    monkeypatch.setattr(jaccard, "arrange", lambda *arguments: arranged.append(arrange(*arguments)) or arranged[0])
+
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    found = similarity_classes(documents(session, texts), JaccardJoin(bucket_size=30))
+    assert_same_rows(rows_of(found.drop("n_rows")), by_brute_force(texts))
+    assert arranged[0][0].count() < 2 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     pairs = [words(54, seed) for seed in range(100)]
     texts = [" ".join(parts[:length]) for n, parts in enumerate(pairs) for length in (54, 44 - n % 2)]
