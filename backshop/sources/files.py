@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,8 +40,13 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
     def reveal(self, draft: str, name: str) -> bool:
-        """Give a finished draft its real name, unless that is taken."""
+        """Give a finished draft its real name, unless that is taken or another process gets there first."""
         if self.exists(name):
             return False
         self._system.mkdirs(self._path(name).getParent())
-        return self._system.rename(self._path(draft), self._path(name))
+        try:
+            return self._system.rename(self._path(draft), self._path(name))
+        except Py4JJavaError:
+            if self.exists(draft):
+                raise
+            return False

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backshop.catalog.images import filter_blobs
-from backshop.catalog.jobs import referenced_images, validate_images
+from backshop.catalog.jobs import lookup_images, orphan_image_cleanup, referenced_images, validate_images
 from backshop.inventory.jobs import active_reservations, check_stock
 from backshop.monitoring.alerts import ERROR_RATIO, alert_history, signal_values
 from backshop.monitoring.jobs import counter_rate, gauge_series
@@ -89,3 +89,10 @@ def test_image_bytes_are_never_shuffled(spark, tmp_path, plan_of, how, limit):
         assert "Exchange" not in above and ",content#" in scan.splitlines()[0]
     contents = sorted(content for piece in pieces for (content,) in rows_of(piece, "content"))
     assert contents == [bytes([n]) for n in range(how == "left_anti", 20, 2)]
+
+
+def test_blobs_from_an_earlier_job_can_be_filtered_in_groups_of_files(spark, awkward_dir, tmp_path):
+    session = session_with(spark, {BROADCAST_ROWS: "5"})
+    orphan_image_cleanup(session, awkward_dir, tmp_path)
+    chained = f"{awkward_dir},{tmp_path}"
+    assert sorted(rows_of(lookup_images(session, chained))) == sorted(rows_of(lookup_images(spark, chained)))
