@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from backshop.operators.keyed import per_key, stack
 from backshop.plans.lineage import scratch_table
+from backshop.plans.session import broadcast_if_small
 
 TOKENS = 64
 TOKEN_BYTES = 4
@@ -68,19 +69,20 @@ def _descend(roots: DataFrame, sets: DataFrame, threshold: float, bucket_size: i
     census = {"members": F.count("*"), "lowest": F.min("id")}
     shared = scratch_table(first.join(per_key(first, ["path"], **census).where("members > 1"), "path"))
     small = F.col("members") <= bucket_size
-    leaves = [shared.where(small)]
-    if shared.where(~small).isEmpty():
+    leaves, crowded = [shared.where(small)], shared.where(~small).drop(*census)
+    if not (rows := crowded.count()):
         return leaves, 1
 
-    members = shared.where(~small).drop(*census).join(sets.select("id", "tokens"), "id")
+    members = sets.select("id", "tokens").join(broadcast_if_small(crowded, rows), "id")
     witnesses = F.array(*(F.min_by("tokens", F.xxhash64("id", "path", F.lit(n))) for n in range(_WITNESSES)))
+    is_leaf = small | (_mean_agreement(F.col("witnesses")) >= _DENSE_SHARE_OF_THRESHOLD * threshold)
     for depth in count(1):
         buckets = per_key(members, ["path"], **census, witnesses=witnesses).where("members > 1")
-        is_leaf = small | (_mean_agreement(F.col("witnesses")) >= _DENSE_SHARE_OF_THRESHOLD * threshold)
-        level = scratch_table(members.join(buckets.select("path", *census, is_leaf.alias("is_leaf")), "path"))
+        verdicts = broadcast_if_small(buckets.select("path", *census, is_leaf.alias("is_leaf")), rows)
+        level = scratch_table(members.join(verdicts, "path"))
         leaves.append(level.where("is_leaf").select(shared.columns))
         crowded = level.where("NOT is_leaf").select("path", "id", "tokens")
-        if crowded.isEmpty():
+        if not (rows := crowded.count() * math.ceil(1 / threshold)):
             return leaves, depth
         members = _split(crowded, threshold)
 

@@ -6,6 +6,7 @@ inequality, so they are all linked to each other and never have to meet.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,18 @@ def arrange(
     """
     families = connected_components(candidates.select("anchor", "id").where("anchor != id")).toDF("id", "family")
     families = families.union(families.select("family", "family").distinct())
-    members = families.join(sets.select("id", "size", "copies"), "id").withColumn("in_core", F.lit(False))
-    placed = _place(members, block_size)
+    # No table of members, families or anchors has more rows than there are candidates.
+    small = partial(broadcast_if_small, count=candidates.count())
+    members = sets.select("id", "size", "copies").join(small(families), "id").withColumn("in_core", F.lit(False))
+    placed = _place(members, block_size, small)
     crowd = placed.where(F.col("blocks") > _MANY_BLOCKS).select("id", "family")
     if crowded := crowd.count():
         cores = _cores(scratch_table(texts.join(broadcast_if_small(crowd, crowded), "id")), shingle, threshold)
         members = placed.drop("in_core", "blocks").join(cores, "id", "left").fillna({"in_core": False})
-        placed = _place(members, block_size)
+        placed = _place(members, block_size, small)
 
     # A core visits only the blocks outside it, so it is never handed the long list of its own.
-    partners = candidates.join(placed, "id")
+    partners = candidates.join(small(placed), "id")
     visitors = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
     hosts = partners.select("anchor", "block", F.explode(visitors).alias("in_core"))
     near = per_key(hosts, ["anchor", "in_core"], others=F.sort_array(F.collect_set("block")))
@@ -59,12 +62,12 @@ def arrange(
     return scratch_table(tiles), cliques.selectExpr("id", "anchor", "total - copies AS links")
 
 
-def _place(members: DataFrame, block_size: int) -> DataFrame:
+def _place(members: DataFrame, block_size: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each member a `block` among its part's `blocks`. Those of a core are negative."""
     part = ["family", "in_core"]
     blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("size") / _BLOCK_SHINGLES))
     block = F.pmod(F.xxhash64("id"), "blocks") - F.when(F.col("in_core"), F.col("blocks")).otherwise(0)
-    return scratch_table(members.join(per_key(members, part, blocks=blocks), part).withColumn("block", block))
+    return scratch_table(members.join(small(per_key(members, part, blocks=blocks)), part).withColumn("block", block))
 
 
 def _cores(rows: DataFrame, shingle: Shingler, threshold: float) -> DataFrame:

@@ -81,9 +81,10 @@ def similarity_classes(
     linked = scratch_table(verified.union(cliques))
 
     roots = connected_components(linked.select("anchor", "id").where("anchor != id").distinct()).toDF("id", "root")
+    small = partial(broadcast_if_small, count=linked.count())
     classes = (
-        sets.join(roots, "id", "left")
-        .join(linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        sets.join(small(roots), "id", "left")
+        .join(small(linked.groupBy("id").agg(F.sum("links").alias("links"))), "id", "left")
         .selectExpr("digest", "coalesce(root, id) AS root", "copies - 1 AS others", "coalesce(links, 0) AS links")
     )
     return members.join(classes, "digest", "left").select(
