@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None, areas: tuple[str, ...] = AREAS)
 
 def build_parser(areas: tuple[str, ...] = AREAS) -> argparse.ArgumentParser:
     """The parser for the jobs of these areas, described by their docstrings."""
-    parser = argparse.ArgumentParser(prog="backshop", description="Jobs for the back end of an online shop.")
+    parser = argparse.ArgumentParser(prog="backshop", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs(areas=areas).items():
         text = inspect.getdoc(job)
