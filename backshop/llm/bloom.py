@@ -22,17 +22,20 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, min_count: int) -> np.nda
     return cells
 
 
-def read_counts(
-    cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, min_count: int
-) -> np.ndarray:
-    """Each key's count in the filter at `cells[first:first + size]`: 0, or the geometric middle of its doubling."""
-    counts, present, level = np.zeros(len(keys)), np.flatnonzero(sizes), 1
+def read_levels(cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many probes in a row find each key in the filter at `cells[first:first + size]`."""
+    levels, present, level = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes), 1
     while len(present) and level < 64:
         places, masks = _locate(keys[present], level, sizes[present])
         present = present[cells[firsts[present] + places] & masks == masks]
-        lowest = min_count * 2.0 ** (level - 1)
-        counts[present], level = np.sqrt(lowest * (2 * lowest - 1)), level + 1
-    return counts
+        levels[present], level = level, level + 1
+    return levels
+
+
+def counts_at(levels: np.ndarray, min_count: int) -> np.ndarray:
+    """The count that each level stands for: 0, or the geometric middle of its doubling."""
+    lowest = min_count * 2.0 ** np.arange(63)
+    return np.append(0, np.sqrt(lowest * (2 * lowest - 1)))[levels]
 
 
 def _locate(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:

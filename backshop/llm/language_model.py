@@ -5,7 +5,7 @@ of V kinds. Each longer n-gram whose context is known is then interpolated with
 (Jelinek and Mercer, 1980), using counts probed from the filter.
 
 A model of up to `max_broadcast_bytes` is broadcast, and texts are scored where they lie. With a larger
-one the distinct keys travel to the shards and their counts travel back; the scores are the same.
+one, texts are dealt into batches of a few megabytes that ask the shards; the scores are the same.
 """
 
 from collections.abc import Callable
@@ -16,13 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.llm.hashing import bounds_of, look_up
-from backshop.llm.ngram_counts import KEYS_AT_ONCE, CountTable, count_into_shards, tokenize
-from backshop.llm.tasks import TEXT_DEFAULTS, add_fields, per_text, spare_name, text_bytes
-from backshop.operators.keyed import distinct_keys
+from backshop.llm.hashing import bounds_of
+from backshop.llm.ngram_counts import KEYS_AT_ONCE, CountTable, Tokens, count_into_shards, tokenize
+from backshop.llm.shard_lookup import QUESTION, BatchCounts, answer, ask, read_answers
+from backshop.llm.tasks import TEXT_DEFAULTS, add_fields, chunks, per_text, spare_name, text_bytes
 from backshop.plans.lineage import scratch_table
 from backshop.plans.session import apply_defaults, shuffle_partitions
 
@@ -30,8 +30,7 @@ _BYTES_PER_TOKEN = 6
 # Larger chunks repeat more n-grams, each of which is probed only once.
 _SCORING_CHARS = 512 * 1024
 _FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
-
-_Counter = Callable[[np.ndarray], np.ndarray]
+_NAMES = [field.split()[0] for field in _FIELDS.split(",")]
 
 
 class Smoothing(NamedTuple):
@@ -74,7 +73,7 @@ def train_language_model(
     spark, texts = documents.sparkSession, documents.select(text_bytes(text).alias("text"))
     apply_defaults(spark, TEXT_DEFAULTS)
     count, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
-    shard_count = max(shuffle_partitions(spark), order * (size or 0) // (_BYTES_PER_TOKEN * KEYS_AT_ONCE))
+    shard_count = _parts_for(spark, size, order)
     shards = count_into_shards(texts, order, min_count, shard_count)
     sums = shards.agg(F.sum("tokens"), F.sum(F.length("words")), F.sum(F.length("cells"))).fillna(0).first()
     smoothing = Smoothing(count, sums[0], sums[1] // 8, order, interpolation, min_count)
@@ -96,10 +95,15 @@ def score_texts(
         return add_fields(documents, per_text(score, _FIELDS, text, chunk_chars=_SCORING_CHARS))
 
     rows = scratch_table(documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
-    answers, spare = _ask_shards(rows.select("id", F.col("row")[text].alias("text")), model), spare_name(documents)
-    answered = rows.join(answers, "id", "left").select("row.*", F.col("counts").alias(spare))
-    score = partial(_score_by_answers, model.smoothing)
-    return add_fields(answered, per_text(score, _FIELDS, text, F.col(spare))).drop(spare)
+    texts = rows.select("id", F.col("row")[text].alias("text")).withColumn("text", text_bytes("text"))
+    spare = spare_name(documents)
+    scored = rows.join(_score_in_batches(texts, model), "id").select("row.*", F.struct(*_NAMES).alias(spare))
+    return add_fields(scored, F.col(spare)).drop(spare)
+
+
+def _parts_for(spark: SparkSession, size: int | None, order: int) -> int:
+    """Into how many parts to cut the keys of so many bytes of text, so that a task can hold one."""
+    return max(shuffle_partitions(spark), order * (size or 0) // (_BYTES_PER_TOKEN * KEYS_AT_ONCE))
 
 
 def _gather(model: LanguageModel) -> CountTable:
@@ -117,48 +121,35 @@ def _gather(model: LanguageModel) -> CountTable:
     return CountTable(words, counts, cells, cell_bounds, model.smoothing.min_count)
 
 
-def _ask_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each text's `id`, the `counts` of those of its keys that have one. A shard is asked once per key."""
-    listed = per_text(partial(_list_keys, model.smoothing.order), "words array<bigint>, grams array<bigint>", "text")
-    kinds = add_fields(texts, listed).selectExpr("id", "stack(2, true, words, false, grams) AS (is_word, keys)")
-    wanted = scratch_table(kinds.select("id", "is_word", F.explode("keys").alias("key")))
-    shard = F.shiftright(F.shiftrightunsigned("key", 32) * model.shard_count, 32).cast("int")
-    asked = distinct_keys(wanted, "is_word", "key").withColumn("shard", shard).groupBy("shard")
-    min_count = model.smoothing.min_count
+def _score_in_batches(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The scores of each `id`. Its hash picks a text's batch, which spreads copies and long texts evenly."""
+    smoothing, shard_count = model.smoothing, model.shard_count
+    count = _parts_for(texts.sparkSession, texts.agg(F.sum(F.length("text"))).first()[0], smoothing.order)
+    batches = texts.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(count))).groupBy("batch")
 
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        words, counts, cells = (b"".join(stored[name].to_pylist()) for name in ("words", "counts", "cells"))
-        arrays = map(np.frombuffer, (words, counts, cells), (np.uint64, np.int64, np.uint64))
-        table, keys = CountTable(*arrays, bounds_of([len(cells) // 8]), min_count), questions["key"].to_numpy()
-        found = table.count_words(keys.view(np.uint64)), table.count_grams(keys.view(np.uint64))
-        return pa.table({"key": keys, "count": np.where(questions["is_word"], *found)})
+    def tokens_of(rows: pa.Table) -> list[Tokens]:
+        return [tokenize(chunk, smoothing.order) for chunk in chunks(rows["text"], _SCORING_CHARS)]
 
-    known = asked.cogroup(model.shards.groupBy("shard")).applyInArrow(answer, "key bigint, count double")
-    counts = F.collect_list(F.struct("key", "count")).alias("counts")
-    return wanted.join(known.where("count > 0"), "key").groupBy("id").agg(counts)
+    def questions(rows: pa.Table) -> pa.Table:
+        return ask(rows["batch"][0].as_py(), tokens_of(rows), shard_count)
 
+    def scores(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = tokens_of(rows)
+        table = read_answers(tokens, answers, smoothing.min_count)
+        results = [result for own in tokens for result in _score(smoothing, table, own)]
+        return pa.table([rows["id"], *map(pa.array, zip(*results))], ["id", *_NAMES])
 
-def _list_keys(order: int, texts: list[str]) -> list[tuple]:
-    keys, bounds = tokenize(texts, order)
-    by_text = np.split(np.array(keys).view(np.int64), bounds[1:-1], axis=1)
-    return [(np.unique(own[0]), np.unique(own[1:])) for own in by_text]
+    answers = answer(batches.applyInArrow(questions, QUESTION), model.shards, smoothing.min_count)
+    return batches.cogroup(answers.groupBy("batch")).applyInArrow(scores, f"id bigint, {_FIELDS}")
 
 
 def _score_by_table(smoothing: Smoothing, shared: Broadcast, texts: list[str]) -> list[tuple]:
-    table = CountTable(*shared.value)
-    return _score(smoothing, table.count_words, table.count_grams, texts)
-
-
-def _score_by_answers(smoothing: Smoothing, texts: list[str], answers: pa.ListArray) -> list[tuple]:
-    keys, counts = (values.to_numpy() for values in answers.flatten().flatten())
-    order = np.argsort(keys.view(np.uint64))
-    count = partial(look_up, keys.view(np.uint64)[order], counts[order])
-    return _score(smoothing, count, count, texts)
+    return _score(smoothing, CountTable(*shared.value), tokenize(texts, smoothing.order))
 
 
-def _score(smoothing: Smoothing, count_words: _Counter, count_grams: _Counter, texts: list[str]) -> list[tuple]:
-    (words, *grams), bounds = tokenize(texts, smoothing.order)
-    starts, counts = bounds[:-1], _once_each(count_words, words)
+def _score(smoothing: Smoothing, table: CountTable | BatchCounts, tokens: Tokens) -> list[tuple]:
+    (words, *grams), bounds = tokens
+    starts, counts = bounds[:-1], _once_each(table.count_words, words)
     known, base = counts > 0, (counts + 0.5) / (smoothing.tokens + 0.5 * (smoothing.vocabulary + 1))
     probabilities = base
     for keys in grams:
@@ -167,13 +158,13 @@ def _score(smoothing: Smoothing, count_words: _Counter, count_grams: _Counter, t
         # An n-gram is no more frequent than its two parts, which spares probes and false positives.
         ceilings, counts = np.minimum(contexts, counts), np.zeros(len(keys))
         possible = ceilings >= smoothing.min_count
-        counts[possible] = np.minimum(_once_each(count_grams, keys[possible]), ceilings[possible])
+        counts[possible] = np.minimum(_once_each(table.count_grams, keys[possible]), ceilings[possible])
         shares = smoothing.interpolation * (contexts >= smoothing.min_count)
         probabilities = shares * counts / np.maximum(contexts, 1) + (1 - shares) * probabilities
     sums = (np.add.reduceat(values, starts) for values in (known.astype(int), np.log10(base), np.log10(probabilities)))
     return list(zip(np.diff(bounds).tolist(), *(values.tolist() for values in sums)))
 
 
-def _once_each(count: _Counter, keys: np.ndarray) -> np.ndarray:
+def _once_each(count: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
     distinct, places = np.unique(keys, return_inverse=True)
     return count(distinct)[places]

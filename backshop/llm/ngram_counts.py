@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from backshop.llm.bloom import build_filter, read_counts
+from backshop.llm.bloom import build_filter, counts_at, read_levels
 from backshop.llm.hashing import GOLDEN, bounds_of, look_up, mix, run_starts
 from backshop.llm.tasks import chunks
 from backshop.llm.words import Words, ascii_alphabet
@@ -48,9 +48,13 @@ class CountTable(NamedTuple):
 
     def count_grams(self, keys: np.ndarray) -> np.ndarray:
         """Quantised counts of longer n-grams."""
+        return counts_at(self.gram_levels(keys), self.min_count)
+
+    def gram_levels(self, keys: np.ndarray) -> np.ndarray:
+        """The levels of longer n-grams in the filter, a byte each."""
         shards = shard_of(keys, len(self.cell_bounds) - 1)
         firsts = self.cell_bounds[shards]
-        return read_counts(self.cells, firsts, self.cell_bounds[shards + 1] - firsts, keys, self.min_count)
+        return read_levels(self.cells, firsts, self.cell_bounds[shards + 1] - firsts, keys)
 
 
 def tokenize(texts: list[str], order: int) -> Tokens:

@@ -8,11 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from backshop.llm.bloom import build_filter, read_counts
+from backshop.llm.bloom import build_filter, counts_at, read_levels
 from backshop.llm.jobs import language_model_scores
 from backshop.llm.language_model import score_texts, train_language_model
 from tests.llm.corpus import column, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_with
 
 
 def tokens(text):
@@ -35,7 +35,7 @@ def test_the_filter_never_lowers_a_count_and_seldom_raises_one():
     rng = np.random.default_rng(0)
     keys, counts = rng.integers(2**64, size=40_000, dtype=np.uint64), rng.zipf(1.5, 40_000) - 1
     cells = build_filter(keys, counts, 2)
-    read = read_counts(cells, np.zeros(len(keys), int), np.full(len(keys), len(cells)), keys, 2)
+    read = counts_at(read_levels(cells, np.zeros(len(keys), int), np.full(len(keys), len(cells)), keys), 2)
     stored = np.where(counts >= 2, counts, 0)
     assert (read >= stored / 1.42).all() and (read > stored * 1.42).mean() < 0.01
 
@@ -75,3 +75,12 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, texts):
     rows = documents(spark, texts)
     model = train_language_model(rows.where("doc_id % 2 = 0"))
     assert_same_rows(rows_of(score_texts(rows, model, max_broadcast_bytes=0)), rows_of(score_texts(rows, model)))
+
+
+@pytest.mark.parametrize("order, training", [(1, "true"), (4, "doc_id = 7"), (2, "false")])
+def test_shards_answer_across_batches_and_where_they_hold_nothing(spark, texts, order, training):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = documents(session, texts).selectExpr("*", "1 AS id", "2 AS row", "3 AS batch", "'old' AS score")
+    model, repeated = train_language_model(rows.where(training), order, min_count=1), rows.union(rows)
+    assert_same_rows(rows_of(score_texts(repeated, model, -1)), rows_of(score_texts(repeated, model)))
+    assert score_texts(rows.limit(0), model, -1).count() == 0
