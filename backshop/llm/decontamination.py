@@ -6,12 +6,14 @@ weighted Jaccard similarity of its shingles and the item's reaches the threshold
 
 Window sizes form a ladder, so that a few sizes serve all items: an item uses the largest that it can
 fill, three quarters of its length or more, and is indexed by its first, middle and last such window.
+A long item also leaks in parts, so its overlapping passages are searched for in the same way.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +34,16 @@ _RARITY_STEPS = (1 / 4, 1 / 16, 1 / 64)
 _RARE_WEIGHT = len(_RARITY_STEPS) + 1
 # Windows are fingerprinted for so many starting words at a time.
 _STRETCH = 8192
-_LEAKS = "array<struct<item:string,similarity:double,start:bigint,end:bigint>>"
+_LEAKS = "array<struct<item:string,similarity:double,start:bigint,end:bigint,is_whole:boolean>>"
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a leak. Words are runs of letters and digits in lower case.
 
-    Items of fewer than `min_words` words occur by chance and are no evidence. At most about
-    `block_bytes` of items are broadcast at once; a larger benchmark takes one pass per block.
+    Items of fewer than `min_words` words occur by chance and are no evidence. Of an item longer than
+    `excerpt_words`, any exact excerpt of that many words is found, and a somewhat shorter one may be.
+    At most about `block_bytes` of items are broadcast at once; a larger benchmark takes one pass per block.
     """
 
     threshold: float = 0.6
@@ -48,10 +51,28 @@ class LeakSearch:
     radius: int = 7
     min_words: int = 6
     block_bytes: int = 4_000_000
+    excerpt_words: int = 50
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 <= self.radius < 16 and 1 <= self.shingle_words <= self.min_words):
             raise ValueError("Give a threshold in (0, 1], a radius below 16, and shingles no longer than min_words")
+        if self.excerpt_words < self.min_words:
+            raise ValueError("An excerpt needs at least min_words words")
+
+    def window_size(self, words: int) -> int:
+        """The largest size of the ladder that so many words fill, or else its smallest."""
+        size = self.min_words
+        while (larger := size * 4 // 3 + 1) <= words:
+            size = larger
+        return size
+
+    def passages(self, words: int) -> list[slice]:
+        """Parts of an item of so many words, such that every excerpt holds one of them whole."""
+        if words <= self.excerpt_words:
+            return []
+        size = self.window_size(self.excerpt_words * 3 // 4)
+        starts = [*range(0, words - size, self.excerpt_words - size + 1), words - size]
+        return [slice(start, start + size) for start in starts]
 
 
 def find_leaks(
@@ -64,6 +85,8 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks`: for each item in the text, its key, best similarity and span in code points, sorted by key.
 
+    `is_whole` is false where only a part of a long item is found; the leak is then its best passage.
+
     Texts of any length are searched whole, where they lie. Null and empty ones have no leaks, and null,
     empty and repeated items add nothing. An item without a key is reported with a null one, and of
     equally good places the first. Every row stays, repeated or not, a column called `leaks` is replaced,
@@ -121,25 +144,36 @@ def _common_words(items: DataFrame, count: int, alphabet: np.ndarray) -> tuple[n
     return words.view(np.uint64)[order], weights[order]
 
 
+class _Target(NamedTuple):
+    """The words of an item, or of one passage of it."""
+
+    item: int
+    is_whole: bool
+    hashes: np.ndarray
+
+
 class _Scanner:
     """Searches texts for one block of items, which it indexes on first use in each task."""
 
     def __init__(self, block: Broadcast, alphabet: np.ndarray, search: LeakSearch):
         self.block, self.alphabet, self.search = block, alphabet, search
-        self.keys, self.items, self.indexes = [], [], None
+        self.keys, self.targets, self.indexes = [], [], None
 
     def scan(self, texts: list[str]) -> list[tuple]:
         """The leaks of each text."""
         if self.indexes is None:
             self._index_items()
-        words, best = Words(texts, self.alphabet), [{} for _ in texts]
-        weights = self._weigh(words.hashes)
-        for owner, item, start in sorted(self._candidates(words, weights)):
-            first, end = max(start, words.bounds[owner]), min(start + len(self.items[item]), words.bounds[owner + 1])
-            similarity = self._similarity(self.items[item], words.hashes[first:end])
-            if similarity >= self.search.threshold and similarity > best[owner].get(item, (None, 0))[1]:
-                best[owner][item] = (self.keys[item], similarity, *words.span(first, end - 1))
-        return [(list(leaks.values()),) for leaks in best]
+        words, leaks, ranks = Words(texts, self.alphabet), [{} for _ in texts], {}
+        for owner, target, start in sorted(self._candidates(words, self._weigh(words.hashes))):
+            item, is_whole, hashes = self.targets[target]
+            if (best := ranks.get((owner, item), (False, 0))) >= (is_whole, 1):
+                continue
+            first, end = max(start, words.bounds[owner]), min(start + len(hashes), words.bounds[owner + 1])
+            similarity = self._similarity(hashes, words.hashes[first:end])
+            if similarity >= self.search.threshold and (is_whole, similarity) > best:
+                ranks[owner, item] = is_whole, similarity
+                leaks[owner][item] = (self.keys[item], similarity, *words.span(first, end - 1), is_whole)
+        return [(list(own.values()),) for own in leaks]
 
     def _weigh(self, hashes: np.ndarray) -> np.ndarray:
         return look_up(*self.block.value[1], hashes, _RARE_WEIGHT)
@@ -147,30 +181,32 @@ class _Scanner:
     def _index_items(self) -> None:
         table, entries = self.block.value[0], {}
         self.keys = table["item"].to_pylist()
-        self.items = [own for texts in chunks(table["text"]) for own in Words(texts, self.alphabet).by_text()]
-        for item, hashes in enumerate(self.items):
-            if len(hashes) >= (size := self.search.min_words):
-                while (larger := size * 4 // 3 + 1) <= len(hashes):
-                    size = larger
-                prints = WindowHashes(hashes, self._weigh(hashes), size).of_size(size)
-                offsets = {0, len(prints) // 2, len(prints) - 1}
-                entries.setdefault(size, []).extend((prints[offset], item, offset) for offset in offsets)
+        items = (own for texts in chunks(table["text"]) for own in Words(texts, self.alphabet).by_text())
+        for item, hashes in enumerate(items):
+            if len(hashes) >= self.search.min_words:
+                self.targets.append(_Target(item, True, hashes))
+                self.targets += [_Target(item, False, hashes[part]) for part in self.search.passages(len(hashes))]
+        for target, (_, _, hashes) in enumerate(self.targets):
+            size = self.search.window_size(len(hashes))
+            prints = WindowHashes(hashes, self._weigh(hashes), size).of_size(size)
+            offsets = {0, len(prints) // 2, len(prints) - 1}
+            entries.setdefault(size, []).extend((prints[offset], target, offset) for offset in offsets)
         self.indexes = {}
         for size, rows in entries.items():
-            prints, items, offsets = map(np.array, zip(*rows))
-            self.indexes[size] = HammingIndex(prints, self.search.radius), items, offsets
+            prints, targets, offsets = map(np.array, zip(*rows))
+            self.indexes[size] = HammingIndex(prints, self.search.radius), targets, offsets
 
     def _candidates(self, words: Words, weights: np.ndarray) -> set[tuple[int, int, int]]:
-        """Each text, item and word at which the item would start, for all windows within the radius."""
+        """Each text, target and word at which the target would start, for all windows within the radius."""
         found, longest = set(), max(self.indexes, default=1)
         for low in range(0, len(weights), _STRETCH):
             stretch = slice(low, low + _STRETCH + longest - 1)
             windows = WindowHashes(words.hashes[stretch], weights[stretch], longest)
-            for size, (index, items, offsets) in self.indexes.items():
+            for size, (index, targets, offsets) in self.indexes.items():
                 starts, entries = index.search(windows.of_size(size)[:_STRETCH])
                 owners = words.owners[low + starts]
                 inside = owners == words.owners[low + starts + size - 1]
-                candidates = np.stack([owners, items[entries], low + starts - offsets[entries]], axis=1)
+                candidates = np.stack([owners, targets[entries], low + starts - offsets[entries]], axis=1)
                 found.update(map(tuple, candidates[inside].tolist()))
         return found
 

@@ -56,3 +56,17 @@ def test_nearly_all_lightly_edited_items_are_found(spark, benchmark):
     texts = [f"{prose(40, place)} {item} {prose(40, -place)}" for place, (_, item) in enumerate(planted)]
     leaks = column(find_leaks(documents(spark, texts), benchmark), "leaks")
     assert sum([x["item"] for x in own] == [str(n)] for (n, _), own in zip(planted, leaks)) >= 0.9 * len(planted)
+
+
+@pytest.mark.parametrize("excerpt_words", [20, 50])
+def test_every_excerpt_of_a_long_item_is_found_and_a_short_quotation_is_not(spark, benchmark, excerpt_words):
+    item = ITEMS[-1].split()
+    excerpts = [" ".join(item[start : start + excerpt_words]) for start in range(len(item) - excerpt_words + 1)]
+    parts = [*excerpts, ITEMS[-1], " ".join(item[100 : 100 + excerpt_words // 3])]
+    texts = [f"{prose(30, n)} {part} {prose(n % 40, -n)}" for n, part in enumerate(parts)]
+    searched = find_leaks(documents(spark, texts), benchmark, LeakSearch(excerpt_words=excerpt_words))
+    *partly, (whole,), quoted = column(searched, "leaks")
+    for text, (leak,) in zip(texts, partly):
+        assert (leak["item"], leak["similarity"], leak["is_whole"]) == (str(len(ITEMS) - 1), 1, False)
+        assert text[leak["start"] : leak["end"]] in ITEMS[-1]
+    assert whole["is_whole"] and quoted == []
