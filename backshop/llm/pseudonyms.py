@@ -6,7 +6,7 @@ any table or shuffle, different values stay different, and the holder of the key
 
 import hashlib
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,6 +19,23 @@ from backshop.llm.tasks import add_fields
 # Dates are permuted within 1900 to 2099, whose 73,049 days are 17 times 4,297.
 _FIRST_DAY, _ERAS, _ERA_DAYS = date(1900, 1, 1), 17, 4297
 
+# The lengths of international bank account numbers in Europe, with the countries that use each (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+
 
 class Format(NamedTuple):
     """A kind of value: how it is found and validated, which numbers it holds, and how others are written into it."""
@@ -61,6 +78,25 @@ def _write_card(value: Column, digits: Column) -> Column:
     return _fill(value, F.concat(digits, F.array(check_digit)))
 
 
+# A digit of an IBAN after its country and check digits.
+_ACCOUNT_DIGIT = r"(?<=.{4})\d"
+
+
+def _iban_pattern() -> str:
+    """The country fixes the length, so a word or number that follows is never taken for a last group."""
+    forms = (rf"(?:{'|'.join(own.split())})\d\d(?: ?[A-Z\d]){{{size - 4}}}" for size, own in IBAN_LENGTHS.items())
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(forms)})(?![A-Za-z])"
+
+
+def _with_iban_check(value: Column) -> Column:
+    """The number with the check digits that its country and account call for (ISO 7064, modulo 97)."""
+    country, account = value.substr(1, 2), F.substr(value, F.lit(5))
+    symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+    remainder = F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 # A digit of a North American number, which the country code is not.
 _NATIONAL_DIGIT = r"(?<!\+)\d"
 
@@ -109,6 +145,36 @@ def date_format(pattern: str, layout: str) -> Format:
     )
 
 
+def _late_day_format() -> Format:
+    """Dates as dd/MM/yyyy whose day is over 12. So is that of their pseudonyms, which are thus never read month first.
+
+    They stay linked within this layout only. 29 February keeps its day and moves among the leap years.
+    """
+    common_year = (_FIRST_DAY + timedelta(number) for number in range(365))
+    days, leap_day = [f"{day:%d/%m/}" for day in common_year if day.day > 12], "29/02/"
+
+    def year(value: Column) -> Column:
+        return value.substr(7, 4).cast("int")
+
+    def place(value: Column) -> Column:
+        return F.find_in_set(value.substr(1, 6), F.lit(",".join(days)))
+
+    def is_valid(value: Column) -> Column:
+        is_leap_day = value.startswith(leap_day) & (year(value) % 4 == 0) & (year(value) != 1900)
+        return year(value).between(1900, 2099) & ((place(value) > 0) | is_leap_day)
+
+    def read(value: Column) -> Column:
+        leap = F.array(bounded(F.lit(0), 0, 1), bounded(year(value) / 4, 1904 // 4, 49))
+        common = F.array(bounded(place(value), 1, len(days)), bounded(year(value), 1900, 200))
+        return F.when(value.startswith(leap_day), leap).otherwise(common)
+
+    def write(_: Column, numbers: Column) -> Column:
+        day = F.split_part(F.lit(",".join([leap_day, *days])), F.lit(","), numbers[0].cast("int") + 1)
+        return F.concat(day, (numbers[1] * F.when(numbers[0] == 0, 4).otherwise(1)).cast("string"))
+
+    return Format("date", r"\d{2}/\d{2}/\d{4}", is_valid, read, write)
+
+
 # A letter or digit of an address that is not part of its top-level domain.
 _ADDRESS_CHARACTER = r"[A-Za-z0-9](?=.*\.)"
 
@@ -138,6 +204,13 @@ FORMATS = (
         _read_card,
         _write_card,
     ),
+    Format(
+        "iban",
+        _iban_pattern(),
+        lambda value: value == _with_iban_check(value),
+        lambda value: _read_digits(_numbers(value, _ACCOUNT_DIGIT), kept=0),
+        lambda value, digits: let(_fill(value, digits, _ACCOUNT_DIGIT), _with_iban_check),
+    ),
     Format(
         "phone",
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
@@ -169,6 +242,8 @@ FORMATS = (
     date_format(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
     date_format(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
     date_format(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
+    date_format(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
+    _late_day_format(),
 )
 
 

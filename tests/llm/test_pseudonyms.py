@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -23,6 +23,10 @@ VALID = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "1984/02/29": "date",
+    "25/12/1984": "date",
+    "DE89370400440532013000": "iban",
+    "DE89 3704 0044 0532 0130 00": "iban",
     "Jo.Doe+7@mail.example.com": "email",
 }
 INVALID = "4111111111111112 1983-02-29 1899-12-31 256.1.1.1 1.2.3.4.5 01.2.3.4 666-12-3456 x4111111111111111 a@b 3.14"
@@ -74,6 +78,35 @@ def test_random_values_stay_valid_and_distinct_and_are_restored(spark):
     assert column(restore(changed, "key"), "text") == texts
 
 
+def iban_remainder(number):
+    packed = number.replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in packed[4:] + packed[:4])) % 97
+
+
+def test_bank_accounts_keep_their_country_and_pass_their_check(spark):
+    rng, numbers = random.Random(1), []
+    for country, layout in [("BE", " 9999 9999 9999"), ("GB", " WEST 9999 9999 9999 99"), ("NO", "9" * 11)] * 40:
+        account = re.sub("9", lambda _: str(rng.randrange(10)), layout)
+        numbers.append(f"{country}{98 - iban_remainder(f'{country}00{account}'):02d}{account}")
+    texts = [*(f"{number} EUR 12" for number in numbers), numbers[0].replace(" ", ""), "DE88370400440532013000"]
+    changed = pseudonymize(documents(spark, texts), "key")
+    *new, packed, invalid = (text.removesuffix(" EUR 12") for text in column(changed, "text"))
+    assert all(a != b and (a[:2], shape(a), 1) == (b[:2], shape(b), iban_remainder(b)) for a, b in zip(numbers, new))
+    assert (packed, invalid, len(set(new))) == (new[0].replace(" ", ""), texts[-1], len(numbers))
+    assert column(restore(changed, "key"), "text") == texts
+
+
+def test_dates_that_can_only_be_day_first_stay_so(spark):
+    days = (date(1983, 1, 1) + timedelta(number) for number in range(731))
+    valid = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    invalid = ["31/04/1984", "29/02/1983", "29/02/1900", "13/13/1984", "25/12/2100"]
+    changed = pseudonymize(documents(spark, valid + invalid), "key")
+    new = column(changed, "text")
+    assert all(datetime.strptime(text, "%d/%m/%Y").day > 12 for text in new[: len(valid)])
+    assert new[len(valid) :] == invalid and len(set(new)) == len(new) and sum(map(str.__eq__, valid, new)) <= 1
+    assert column(restore(changed, "key"), "text") == valid + invalid
+
+
 def test_the_plan_has_no_python_no_shuffle_and_not_the_key(spark, capsys):
     pseudonymize(spark.range(3).selectExpr("string(id) AS text"), "hunter2").explain()
     assert not re.search("Python|Arrow|Pandas|Exchange|hunter2", capsys.readouterr().out)
