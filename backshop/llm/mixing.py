@@ -1,31 +1,45 @@
 """Interleaving sources to target weights by Pfair scheduling, with built-in functions only.
 
-Each source's documents are shuffled and cut into blocks. For a source of weight w, block j (from 0)
-is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot goes to the released
-block with the earliest deadline. All deadlines are then met, so after any t slots each source has had
-w * t blocks, give or take less than one (Baruah, Cohen, Plaxton and Varvel, 1996).
+Each source's documents are shuffled and cut into blocks, and each block takes one slot of a `pfair`
+schedule. So after any t slots a source of weight w has had w * t blocks, give or take less than one.
 
-With weights as whole shares of a period the schedule repeats, so one period places all blocks.
+With weights that are whole shares of a short period the schedule repeats, so one period places all
+blocks. Other weights get a *lead*, scheduled slot by slot, that lasts until the first source has run
+out. No order can hold the weights after that, and the surplus follows by a period of rounded ones.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from backshop.llm.pfair import div, schedule, window
 from backshop.llm.tasks import add_fields, spare_name
 from backshop.plans.lineage import scratch_table
 from backshop.plans.session import broadcast_if_small, shuffle_partitions, task_rows
 
 MAX_SOURCES = 2_000
-# Weights that need a longer period than this are rounded to multiples of one over it.
+# The longest period that is repeated.
 RESOLUTION = 2_000
+# A lead takes weights to nine digits. Lower ones than the least count as it, which bounds the work of a task.
+LEAD_RESOLUTION, LEAST_WEIGHT = 10**9, 1e-5
 
 _DRAW_BITS = 62
 
 
+class _Lead(NamedTuple):
+    """The `turns` of the first `slots`, how many each stream has `taken`, and the first slot without a block."""
+
+    shares: list[int]
+    slots: int
+    turns: DataFrame
+    taken: list[int]
+    horizon: int
+
+
 def temperature_weights(documents: DataFrame, temperature: float, source: str = "source") -> dict[str | None, float]:
     """Weights in proportion to each source's rows to the power 1 / temperature; above 1, small sources gain."""
     sizes = documents.groupBy(F.col(source).cast("string").alias("name")).count().limit(MAX_SOURCES + 1).collect()
@@ -53,7 +67,7 @@ def interleave(
     A null source has the weight given for None. Rows of a source without a positive weight stay, with
     no position. The seed and key fix the order within a source; null and repeated keys go by the row's
     content, and repeated rows each get a position. Equal deadlines go to the source that sorts first.
-    Texts play no part, and no rows give no rows.
+    A weight under `LEAST_WEIGHT` of the total counts as that. Texts play no part, and no rows give no rows.
     """
     shares = whole_shares(weights)
     names, period = list(shares), sum(shares.values())
@@ -70,20 +84,34 @@ def interleave(
     totals = {row.stream: row for row in rows.groupBy("stream").agg(F.count("*"), F.sum("size")).collect()}
     counts, sizes = ([totals[n][field] if n in totals else 0 for n in range(len(names) + 1)] for field in (1, 2))
 
-    turns = scratch_table(_one_period(documents.sparkSession, list(shares.values())))
-    share, blocks = _of_stream([1, *shares.values()]), _of_stream([-(-size // block_size) for size in sizes])
-    first_unfilled = _div(blocks - F.col("turn") + share - 1, share) * period + F.col("beat")
-    horizon = turns.agg(F.min(first_unfilled)).first()[0]
-
-    placed = _with_offsets(rows, counts).withColumn("block", _div(F.col("offset"), F.lit(block_size)))
-    placed = placed.withColumn("turn", F.col("block") % share).join(F.broadcast(turns), ["stream", "turn"], "left")
-    block = F.when(F.col("stream") > 0, F.col("block"))
-    slot = _div(block, share) * period + F.col("beat")
+    spark, blocks = documents.sparkSession, [-(-size // block_size) for size in sizes]
+    cycle = scratch_table(schedule(spark, list(shares.values()), period).withColumnRenamed("slot", "beat"))
+    share, block = _of_stream([1, *shares.values()]), F.when(F.col("stream") > 0, F.col("block"))
+    placed = _with_offsets(rows, counts).withColumn("block", div(F.col("offset"), F.lit(block_size)))
+
+    def in_cycles(turn: Column, after: int) -> list[Column]:
+        return [after + slot for slot in (*window(turn, share, period), div(turn, share) * period + F.col("beat"))]
+
+    targets = [weights[name] / sum(weights.values()) for name in names]
+    if all(math.isclose(target * period, own, rel_tol=1e-12) for target, own in zip(targets, shares.values())):
+        first_unfilled = div(_of_stream(blocks) - F.col("turn") + share - 1, share) * period + F.col("beat")
+        weight, horizon = share / max(period, 1), cycle.agg(F.min(first_unfilled)).first()[0]
+        turn, times = block, in_cycles(block, 0)
+    else:
+        lead = _schedule_lead(spark, targets, blocks)
+        placed = placed.join(broadcast_if_small(lead.turns, lead.slots), ["stream", "block"], "left")
+        fine, turn = _of_stream([1, *lead.shares]), block - _of_stream(lead.taken)
+        weight, horizon = fine / sum(lead.shares), lead.horizon
+        in_lead = *window(block, fine, sum(lead.shares)), F.col("slot")
+        times = [F.when(turn < 0, own).otherwise(later) for own, later in zip(in_lead, in_cycles(turn, lead.slots))]
+
+    placed = placed.withColumn("turn", turn % share).join(F.broadcast(cycle), ["stream", "turn"], "left")
+    release, deadline, slot = times
     place = F.struct(
-        F.when(F.col("stream") > 0, share / max(period, 1)).otherwise(0.0).alias("weight"),
+        F.when(F.col("stream") > 0, weight).otherwise(0.0).alias("weight"),
         block.alias("block"),
-        _release(block, share, period).alias("release"),
-        _deadline(block, share, period).alias("deadline"),
+        release.alias("release"),
+        deadline.alias("deadline"),
         slot.alias("slot"),
         (slot * block_size + F.col("offset") % block_size).alias("position"),
         F.coalesce(slot < F.lit(horizon), F.lit(False)).alias("on_target"),
@@ -105,27 +133,18 @@ def whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     return {name: max(1, round(weights[name] / total * period)) for name in names}
 
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest deadline first over one period: the `beat` at which each `stream` (from 1) has each `turn`."""
-    period, all_shares = sum(shares), F.lit(shares).cast("array<int>")
-
-    def serve(state: Column, beat: Column) -> Column:
-        def claim(turn: Column, index: Column) -> Column:
-            deadline = _deadline(turn, all_shares[index], period)
-            entry = F.struct(deadline.alias("deadline"), (index + 1).alias("stream"), turn.alias("turn"))
-            return F.when(_release(turn, all_shares[index], period) <= beat, entry)
-
-        def grant(state: Column, winner: Column) -> Column:
-            turns = F.transform(state.turns, lambda turn, index: turn + (index + 1 == winner.stream).cast("int"))
-            return F.struct(turns.alias("turns"), F.concat(state.served, F.array(winner)).alias("served"))
-
-        return F.aggregate(F.array(F.array_min(F.transform(state.turns, claim))), state, grant)
-
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array())
-    start = start.cast("struct<turns:array<int>,served:array<struct<deadline:bigint,stream:int,turn:int>>>")
-    served = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve).served
-    beats = spark.range(1, numPartitions=1).select(F.posexplode(served).alias("beat", "entry"))
-    return beats.select("entry.stream", F.col("entry.turn").cast("bigint").alias("turn"), "beat")
+def _schedule_lead(spark: SparkSession, targets: list[float], blocks: list[int]) -> _Lead:
+    """Schedule up to the first deadline of a block that does not exist, which is about one slot a block at most."""
+    shares = [round(max(target, LEAST_WEIGHT) * LEAD_RESOLUTION) for target in targets]
+    period = sum(shares)
+    slots = min(-(-(count + 1) * period // share) for count, share in zip(blocks[1:], shares))
+    if (slots + 2) * period >= 2**63:
+        raise ValueError("There are too many blocks to schedule; raise the block size")
+    turns = scratch_table(schedule(spark, shares, slots).withColumnRenamed("turn", "block"))
+    unfilled = F.when(F.col("block") >= _of_stream(blocks), F.col("slot")).otherwise(slots)
+    totals = turns.groupBy("stream").agg(F.count("*"), F.min(unfilled)).collect()
+    taken = {stream: count for stream, count, _ in totals}
+    return _Lead(shares, slots, turns, [taken.get(n, 0) for n in range(len(blocks))], min(row[2] for row in totals))
 
 
 def _with_offsets(rows: DataFrame, counts: list[int]) -> DataFrame:
@@ -137,7 +156,7 @@ def _with_offsets(rows: DataFrame, counts: list[int]) -> DataFrame:
     spark = rows.sparkSession
     bucket_rows = min(task_rows(spark), 1 + sum(counts) // (8 * shuffle_partitions(spark)))
     buckets = [1 + count // bucket_rows for count in counts]
-    rows = rows.withColumn("bucket", _div(F.col("draw"), _of_stream([2**_DRAW_BITS // n + 1 for n in buckets])))
+    rows = rows.withColumn("bucket", div(F.col("draw"), _of_stream([2**_DRAW_BITS // n + 1 for n in buckets])))
 
     def earlier(keys: list[str], *order: str) -> Column:
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -150,17 +169,5 @@ def _with_offsets(rows: DataFrame, counts: list[int]) -> DataFrame:
     return joined.withColumn("offset", F.col("offset") + F.col("carried"))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _div(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _div((block + 1) * period + share - 1, share)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def _of_stream(values: list[int]) -> Column:
     return F.lit(values).cast("array<bigint>")[F.col("stream")]

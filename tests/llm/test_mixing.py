@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 
 from backshop.llm.mixing import interleave, temperature_weights, whole_shares
+from backshop.llm.pfair import schedule
 from backshop.plans.session import BROADCAST_ROWS, TASK_ROWS
 from tests.support import frame, rows_of, session_with
 
@@ -38,6 +39,24 @@ def test_blocks_follow_their_deadlines_and_never_drift_by_a_whole_block(spark, w
         assert all(abs(done[name] - weights[name] / sum(weights.values()) * (slot + 1)) < 1 for name in weights)
 
 
+@pytest.mark.parametrize("shares", [[7], [314_159, 271_828, 141_421, 5_772], [900_001, 40_009, 1_013, 997, 503]])
+def test_frames_that_start_on_their_own_give_the_schedule_of_one_run(spark, shares):
+    expected = [entry[:3] for entry in slot_by_slot(dict(enumerate(shares, 1)), 9_000)]
+    assert sorted(rows_of(schedule(spark, shares, 9_000), "slot", "stream", "turn")) == expected
+
+
+def test_weights_without_a_short_period_are_held_as_given_and_the_surplus_follows(spark):
+    weights, sizes = {"a": 0.60024, "b": 0.39963, "c": 0.00013}, {"a": 20_000, "b": 8_000, "c": 9}
+    mixed = interleave(corpus(spark, sizes), weights, 1)
+    rows, done = sorted(rows_of(mixed, "slot", "source", "release", "deadline", "on_target")), Counter()
+    assert len({row[0] for row in rows}) == sum(sizes.values())
+    assert all(release <= slot < deadline for slot, _, release, deadline, _ in rows)
+    for number, (slot, source, *_) in enumerate(row for row in rows if row[-1]):
+        done[source] += 1
+        assert slot == number and all(abs(done[name] - weights[name] * (slot + 1)) < 1 for name in weights)
+    assert done["b"] == sizes["b"]
+
+
 def test_every_row_stays_when_sources_run_out_or_have_no_weight(spark):
     mixed = interleave(corpus(spark, {"big": 9, None: 2, "unlisted": 3}), {"big": 1, None: 1, "off": 0}, 1)
     rows = rows_of(mixed.orderBy("position"), "source", "position", "on_target")
