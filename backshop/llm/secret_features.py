@@ -38,7 +38,9 @@ _NAME_CHARS = 16
 
 _CANDIDATES = re.compile(
     r"""
-    (-----BEGIN[A-Z ]{1,20}PRIVATE\ KEY-----[^-]*+(?:-(?!----)[^-]*+)*+-----END[A-Z ]{1,20}PRIVATE\ KEY-----)
+    (-----BEGIN[A-Z ]{1,20}PRIVATE\ KEY(?:\ BLOCK)?-----
+      (?: [^-]*+(?:-(?!----)[^-]*+)*+-----END[A-Z ]{1,20}PRIVATE\ KEY(?:\ BLOCK)?-----
+        | (?:\s++[A-Za-z0-9+/=]{16,}+)++ ))                               # a private key, whole or cut off
     | ://[^\s:/@]{0,64}+:([^\s/@]{4,}+)(?=@)                              # the password in a URL
     | [=:](?!//)[ \t]{0,3}["']?+([^\s"'`,;&=:]{6,}+={0,2}+)(?![\w:]|\ ?=|(?<==)["'][^\s,;])  # an assigned value
     | (?<![\w+/-])(?=[\w+/-]{16})(?=[a-z_+/-]*+(?:\d|[A-Z][a-z_+/-]*+[A-Z\d]))  # a long token that is no plain word
