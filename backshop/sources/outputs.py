@@ -133,8 +133,8 @@ class Commit:
         """Make the rows, which may come in several pieces, the table's whole content."""
         return self.start(self._write, name, rows, layout, f"{name}/{self.version}", f"{name}/{self.version}")
 
-    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> Future[DataFrame]:
-        """Add the rows to a log. The result can be read until the commit ends."""
+    def append(self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout = PLAIN) -> Future[DataFrame]:
+        """Add the rows, which may come in several pieces, to a log. The result can be read until the commit ends."""
         draft = f"_drafts/{name}/{self.version}"
         self.additions[draft] = f"{name}/batch={self._output.commits:010d}"
         return self.start(self._write, name, rows, layout, draft, name)

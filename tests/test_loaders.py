@@ -5,11 +5,12 @@ import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-from backshop.catalog.images import MAX_IMAGE_BYTES
+from backshop.catalog.images import MAX_IMAGE_BYTES, read_uploads, screen_uploads, uploads_as_blobs
 from backshop.catalog.jobs import import_product_documents, ingest_images
 from backshop.orders.jobs import load_order_table
+from backshop.plans.session import BROADCAST_ROWS
 from backshop.sources.outputs import Output
-from tests.support import assert_same_rows, rows_of
+from tests.support import LARGE_DATA_PLANS, assert_same_rows, rows_of, session_with
 
 
 def write_lines(folder, *lines):
@@ -54,6 +55,25 @@ def test_uploads_are_screened_and_a_rerun_stores_nothing_twice(spark, tmp_path):
     assert sorted(stored) == [(name, uploads[name][0]) for name in ("_DSC0001.jpg", "fits", "with space")]
 
 
+def test_a_large_manifest_is_loaded_in_pieces_without_shuffling_bytes(spark, tmp_path, capsys):
+    session, folder = session_with(spark, LARGE_DATA_PLANS | {BROADCAST_ROWS: "3"}), tmp_path / "in"
+    names = ["plain", "a b", "a+b", "a%20b", "100%", "#1?", "_DSC0001.jpg", "[x]"]
+    entries = [{"image_id": name, "file": name, "content_type": "image/png"} for name in names]
+    write_lines(folder / "manifest", *map(json.dumps, entries))
+    (folder / "files").mkdir()
+    for name in names:
+        (folder / "files" / name).write_bytes(name.encode())
+
+    manifest, files = read_uploads(session, str(folder))
+    for piece in uploads_as_blobs(screen_uploads(manifest, files), files):
+        piece.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange") == plans.count("BroadcastExchange") == 3
+    ingest_images(session, str(folder), tmp_path / "out")
+    stored = rows_of(Output(session, tmp_path / "out").read("image_blobs"), "image_id", "content")
+    assert sorted(stored) == [(name, name.encode()) for name in sorted(names)]
+
+
 def test_entries_without_a_file_in_the_upload_folder_are_missing(spark, tmp_path):
     entries = [{"image_id": str(name), "file": name} for name in ("gone", "../x", "", None)]
     write_lines(tmp_path / "in" / "manifest", *map(json.dumps, entries))
