@@ -1,11 +1,10 @@
 """Finding benchmark items inside documents, copied exactly or with small edits.
 
-Every window of about an item's size, at every word of every document, gets a SimHash of its weighted
-words. Those within a Hamming radius of an item's are candidates, and a candidate is a leak if the
-weighted Jaccard similarity of its shingles and the item's reaches the threshold.
+A window of an item's length, at any word of any document, is a leak if the weighted Jaccard similarity
+of its shingles and the item's reaches the threshold. Windows are cut off at the ends of their text.
 
-Window sizes form a ladder, so that a few sizes serve all items: an item uses the largest that it can
-fill, three quarters of its length or more, and is indexed by its first, middle and last such window.
+Such a window holds at least that share of the item's weight. An index of the items' shingles finds every
+place where so much comes together, and all windows there are compared, so no leak is missed.
 A long item also leaks in parts, so its overlapping passages are searched for in the same way.
 """
 
@@ -21,8 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backshop.llm.hashing import bounds_of, find, look_up, span_hashes
-from backshop.llm.simhash import HammingIndex, WindowHashes
+from backshop.llm.hashing import bounds_of, find, look_up, run_starts, span_hashes, unroll
 from backshop.llm.tasks import add_fields, chunks, keep_rows, per_text, spare_name, text_bytes
 from backshop.llm.words import Words, unicode_alphabet
 from backshop.operators.keyed import stack
@@ -32,7 +30,10 @@ from backshop.plans.session import broadcast_if_small
 # A word weighs 1, and 1 more for each of these shares of the items that it stays below.
 _RARITY_STEPS = (1 / 4, 1 / 16, 1 / 64)
 _RARE_WEIGHT = len(_RARITY_STEPS) + 1
-# Windows are fingerprinted for so many starting words at a time.
+# An item's commonest shingles are presumed present, not looked up, for this share of the weight that a leak needs.
+# Any share below 1 finds the same leaks.
+_PRESUMED = 0.75
+# Windows are searched for so many starting words at a time.
 _STRETCH = 8192
 _LEAKS = "array<struct<item:string,similarity:double,start:bigint,end:bigint,is_whole:boolean>>"
 
@@ -48,14 +49,13 @@ class LeakSearch:
 
     threshold: float = 0.6
     shingle_words: int = 2
-    radius: int = 7
     min_words: int = 6
     block_bytes: int = 4_000_000
     excerpt_words: int = 50
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 <= self.radius < 16 and 1 <= self.shingle_words <= self.min_words):
-            raise ValueError("Give a threshold in (0, 1], a radius below 16, and shingles no longer than min_words")
+        if not (0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
+            raise ValueError("Give a threshold in (0, 1] and shingles no longer than min_words")
         if self.excerpt_words < self.min_words:
             raise ValueError("An excerpt needs at least min_words words")
 
@@ -152,72 +152,127 @@ class _Target(NamedTuple):
     hashes: np.ndarray
 
 
+class _Index:
+    """Numbered arrays of hashes, joined into one list of entries that is searched by hash."""
+
+    def __init__(self, arrays: list[np.ndarray]):
+        hashes = np.concatenate([np.zeros(0, np.uint64), *arrays])
+        self.owners = np.repeat(np.arange(len(arrays)), [len(own) for own in arrays])
+        self.hashes, self.counts = np.unique(hashes, return_counts=True)
+        self._entries, self._bounds = np.argsort(hashes), bounds_of(self.counts)
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a query and of an entry for each pair of equal hashes, in the order of the queries."""
+        places = find(self.hashes, queries)
+        asking = np.flatnonzero(places >= 0)
+        lists, members = unroll(self._bounds[places[asking]], self.counts[places[asking]])
+        return asking[lists], self._entries[members]
+
+
 class _Scanner:
     """Searches texts for one block of items, which it indexes on first use in each task."""
 
     def __init__(self, block: Broadcast, alphabet: np.ndarray, search: LeakSearch):
         self.block, self.alphabet, self.search = block, alphabet, search
-        self.keys, self.targets, self.indexes = [], [], None
+        self.keys, self.targets, self.index = [], [], None
 
     def scan(self, texts: list[str]) -> list[tuple]:
         """The leaks of each text."""
-        if self.indexes is None:
+        if self.index is None:
             self._index_items()
         words, leaks, ranks = Words(texts, self.alphabet), [{} for _ in texts], {}
-        for owner, target, start in sorted(self._candidates(words, self._weigh(words.hashes))):
+        for owner, target, low, high in sorted(self._candidates(words)):
             item, is_whole, hashes = self.targets[target]
             if (best := ranks.get((owner, item), (False, 0))) >= (is_whole, 1):
                 continue
-            first, end = max(start, words.bounds[owner]), min(start + len(hashes), words.bounds[owner + 1])
-            similarity = self._similarity(hashes, words.hashes[first:end])
+            similarity, first, last = self._best_window(hashes, words, low, high)
             if similarity >= self.search.threshold and (is_whole, similarity) > best:
                 ranks[owner, item] = is_whole, similarity
-                leaks[owner][item] = (self.keys[item], similarity, *words.span(first, end - 1), is_whole)
+                leaks[owner][item] = (self.keys[item], similarity, *words.span(first, last), is_whole)
         return [(list(own.values()),) for own in leaks]
 
     def _weigh(self, hashes: np.ndarray) -> np.ndarray:
         return look_up(*self.block.value[1], hashes, _RARE_WEIGHT)
 
     def _index_items(self) -> None:
-        table, entries = self.block.value[0], {}
+        table = self.block.value[0]
         self.keys = table["item"].to_pylist()
-        items = (own for texts in chunks(table["text"]) for own in Words(texts, self.alphabet).by_text())
+        items = [own for texts in chunks(table["text"]) for own in Words(texts, self.alphabet).by_text()]
         for item, hashes in enumerate(items):
             if len(hashes) >= self.search.min_words:
                 self.targets.append(_Target(item, True, hashes))
                 self.targets += [_Target(item, False, hashes[part]) for part in self.search.passages(len(hashes))]
-        for target, (_, _, hashes) in enumerate(self.targets):
-            size = self.search.window_size(len(hashes))
-            prints = WindowHashes(hashes, self._weigh(hashes), size).of_size(size)
-            offsets = {0, len(prints) // 2, len(prints) - 1}
-            entries.setdefault(size, []).extend((prints[offset], target, offset) for offset in offsets)
-        self.indexes = {}
-        for size, rows in entries.items():
-            prints, targets, offsets = map(np.array, zip(*rows))
-            self.indexes[size] = HammingIndex(prints, self.search.radius), targets, offsets
-
-    def _candidates(self, words: Words, weights: np.ndarray) -> set[tuple[int, int, int]]:
-        """Each text, target and word at which the target would start, for all windows within the radius."""
-        found, longest = set(), max(self.indexes, default=1)
-        for low in range(0, len(weights), _STRETCH):
-            stretch = slice(low, low + _STRETCH + longest - 1)
-            windows = WindowHashes(words.hashes[stretch], weights[stretch], longest)
-            for size, (index, targets, offsets) in self.indexes.items():
-                starts, entries = index.search(windows.of_size(size)[:_STRETCH])
-                owners = words.owners[low + starts]
-                inside = owners == words.owners[low + starts + size - 1]
-                candidates = np.stack([owners, targets[entries], low + starts - offsets[entries]], axis=1)
-                found.update(map(tuple, candidates[inside].tolist()))
-        return found
-
-    def _similarity(self, item: np.ndarray, window: np.ndarray) -> float:
-        (own, own_weights), (other, other_weights) = self._shingles(item), self._shingles(window)
-        shared = own_weights[find(other, own) >= 0].sum()
-        return float(shared / (own_weights.sum() + other_weights.sum() - shared))
+        sets = [self._shingle_set(target.hashes) for target in self.targets]
+        everything, indexed, gains, needs = _Index([shingles for shingles, _ in sets]), [], [np.zeros(0, int)], []
+        for shingles, weights in sets:
+            order = np.lexsort((weights, -look_up(everything.hashes, everything.counts, shingles)))
+            needed = self.search.threshold * weights.sum()
+            presumed, rest = np.split(order, [np.searchsorted(np.cumsum(weights[order]), _PRESUMED * needed)])
+            indexed.append(shingles[rest])
+            gains.append(weights[rest])
+            needs.append(math.floor(needed) - weights[presumed].sum())
+        self.widths = np.array([len(target.hashes) - self.search.shingle_words + 1 for target in self.targets], int)
+        self.index, self.gains, self.needs = _Index(indexed), np.concatenate(gains), np.array(needs, int)
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Texts, targets and first and last words of ranges, such that every leak has a shingle that starts in one."""
+        places, shingles = _runs_within_texts(words, self.search.shingle_words)
+        longest = int(self.widths.max(initial=0))
+        for low in range(0, len(places), _STRETCH):
+            hits, entries = self.index.search(shingles[low : low + _STRETCH + longest])
+            order = np.argsort(self.index.owners[entries], stable=True)
+            hits, entries = hits[order], entries[order]
+            targets, totals = self.index.owners[entries], bounds_of(self.gains[entries])
+            # All hits lie on one line, on which no window reaches from one target's to the next one's.
+            line = targets * (_STRETCH + 2 * longest) + hits
+            gained = totals[np.searchsorted(line, line + self.widths[targets])] - totals[:-1]
+            enough = (gained >= self.needs[targets]) & (hits < _STRETCH)
+            targets, starts = targets[enough], places[low + hits[enough]]
+            owners = words.owners[starts]
+            opens = run_starts(targets) | run_starts(owners) | (np.diff(starts, prepend=0) > self.widths[targets])
+            ranges = owners[opens], targets[opens], starts[opens], starts[np.roll(opens, -1)]
+            yield from zip(*(values.tolist() for values in ranges))
+
+    def _best_window(self, item: np.ndarray, words: Words, low: int, high: int) -> tuple[float, int, int]:
+        """The similarity and first and last word of the best window with a shingle that starts from `low` to `high`."""
+        owner, width = words.owners[low], len(item) - self.search.shingle_words + 1
+        origin, count = low - width + 1, high - low + width
+        first, end = max(origin, words.bounds[owner]), min(high + len(item), words.bounds[owner + 1])
+        (own, own_weights), (shingles, weights) = self._shingle_set(item), self._shingles(words.hashes[first:end])
+        order = np.argsort(shingles, stable=True)
+        shingles, weights, places = shingles[order], weights[order], order + first - origin
+        # A shingle counts in the windows that hold it but not its previous occurrence.
+        enters = np.maximum(np.where(run_starts(shingles), -1, np.roll(places, 1)), places - width) + 1
+
+        def by_window(values: np.ndarray) -> np.ndarray:
+            added, removed = (np.bincount(edges, values, count)[:count] for edges in (enters, places + 1))
+            return np.cumsum(added - removed)
+
+        shared = by_window(weights * (find(own, shingles) >= 0))
+        similarities = shared / (own_weights.sum() + by_window(weights) - shared)
+        start = origin + int(similarities.argmax())
+        return float(similarities.max()), max(start, first), min(start + len(item), end) - 1
 
     def _shingles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingles, each weighing as much as its words together."""
-        starts = np.arange(len(hashes) - self.search.shingle_words + 1)
-        ends, totals = starts + self.search.shingle_words, bounds_of(self._weigh(hashes))
-        shingles, firsts = np.unique(span_hashes(hashes, starts, ends), return_index=True)
-        return shingles, (totals[ends] - totals[starts])[firsts]
+        """The shingles in order, each weighing as much as its words together."""
+        size, totals = self.search.shingle_words, bounds_of(self._weigh(hashes))
+        return _runs(hashes, size), totals[size:] - totals[:-size]
+
+    def _shingle_set(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct shingles, sorted, and their weights."""
+        shingles, weights = self._shingles(hashes)
+        distinct, firsts = np.unique(shingles, return_index=True)
+        return distinct, weights[firsts]
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of so many words."""
+    starts = np.arange(len(hashes) - size + 1)
+    return span_hashes(hashes, starts, starts + size)
+
+
+def _runs_within_texts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each run of so many words that lies in one text."""
+    runs = _runs(words.hashes, size)
+    places = np.flatnonzero(words.owners[: len(runs)] == words.owners[size - 1 :])
+    return places, runs[places]

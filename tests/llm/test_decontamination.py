@@ -1,5 +1,8 @@
 """Window fingerprints and the Hamming search against brute force, and planted benchmark items."""
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -58,6 +61,29 @@ def test_nearly_all_lightly_edited_items_are_found(spark, benchmark):
     assert sum([x["item"] for x in own] == [str(n)] for (n, _), own in zip(planted, leaks)) >= 0.9 * len(planted)
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_edited_items_are_found_exactly_as_by_comparing_every_window(spark, threshold):
+    items = [*ITEMS[:54], " ".join([prose(5, 1)] * 4)]
+    uses = Counter(word for item in items for word in set(item.split()))
+
+    def weight(pairs):
+        return sum(1 + sum((uses[word] - 1) * n < len(items) for n in (4, 16, 64)) for pair in pairs for word in pair)
+
+    def best_similarity(item, text):
+        own, ends = set(pairwise(item)), range(2, len(text) + len(item))
+        windows = (set(pairwise(text[max(end - len(item), 0) : end])) for end in ends)
+        return max(weight(own & window) / weight(own | window) for window in windows if window)
+
+    # The corrupted copies are made up for the test; some touch the start or the end of their text.
+    planted = [(n, edited(item, 1 + seed % 4, 8 * n + seed)) for n, item in enumerate(items) for seed in range(8)]
+    texts = [f"{prose(place % 7, place)} {copy} {prose(place % 5, -place)}" for place, (_, copy) in enumerate(planted)]
+    best = [(str(n), best_similarity(items[n].split(), text.split())) for (n, _), text in zip(planted, texts)]
+    benchmark = frame(spark, list(enumerate(items)), "item_id bigint, text string")
+    leaks = column(find_leaks(documents(spark, texts), benchmark, LeakSearch(threshold)), "leaks")
+    found = [[(leak["item"], leak["similarity"]) for leak in own if leak["is_whole"]] for own in leaks]
+    assert found == [[(item, similarity)] * (similarity >= threshold) for item, similarity in best]
+
+
 @pytest.mark.parametrize("excerpt_words", [20, 50])
 def test_every_excerpt_of_a_long_item_is_found_and_a_short_quotation_is_not(spark, benchmark, excerpt_words):
     item = ITEMS[-1].split()
