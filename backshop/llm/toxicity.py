@@ -3,6 +3,9 @@
 A hit has a *rate*, learned for its term and number of edits, times a *context* factor: higher where
 someone is addressed, lower where the term is quoted, reported or denied. Hits count as independent
 causes, so a text's score is 1 - exp(-(base rate + the sum over its hits)).
+
+Chance look-alikes are no abuse. Ordinary words of the corpus are therefore not read as misspellings, and
+misspelled hits add up within the text's strongest passage, where each counts in full however long the text is.
 """
 
 import math
@@ -15,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.llm.hashing import bounds_of
+from backshop.llm.hashing import bounds_of, span_hashes
 from backshop.llm.lexicon import ENDING, Lexicon
 from backshop.llm.tasks import add_fields, keep_rows, per_text
 from backshop.llm.words import Words, code_points, unicode_alphabet
@@ -39,8 +42,12 @@ QUOTATION_MARKS = '"«»“”„'
 _ADDRESSED, _REPORTED, _DENIED, _QUOTED = 2.0, 0.4, 0.5, 0.15
 _CUE_WINDOWS = ((ADDRESSING, 4, 2), (REPORTING, 5, 3), (DENYING, 2, 0))
 _QUOTATION_WINDOW = 12
-# Chance look-alikes grow with a text, so in texts of more words than this each misspelling counts for less.
+# Misspelled hits add up within a passage of this many words.
 _MISSPELLING_WINDOW = 300
+# A look-alike is an ordinary word from so many different uses, in all and per document, if few of them are hostile.
+_ORDINARY_USES, _ORDINARY_FREQUENCY, _HOSTILE_SHARE = 5, 1e-4, 0.25
+# A use is hostile if it is addressed to someone, or within so many words of a term that is spelled right.
+_HOSTILE_WINDOW = 5
 
 # Rates before any label is seen. One misspelled term alone stays just under a score of 0.5.
 _EXACT_RATE, _MISSPELLED_RATE, _BASE_RATE, _MAX_RATE = 1.2, 0.6, 0.01, 2.5
@@ -62,6 +69,7 @@ class HitFinder:
     def __init__(self, lexicon: Lexicon):
         self.lexicon, self._alphabet = lexicon, unicode_alphabet()
         self.variants = [(term, edits) for term in lexicon.terms for edits in range(lexicon.max_edits + 1)]
+        self.is_misspelled = np.array([edits > 0 for _, edits in self.variants], bool)
         self._cues = [(Words([cues], self._alphabet).hashes, *window) for cues, *window in _CUE_WINDOWS]
 
     def find(self, texts: list[str]) -> _Hits:
@@ -81,7 +89,7 @@ class HitFinder:
         addressed, reported, denied = (has_cue(*cue) for cue in self._cues)
         quoted = _in_quotation(words, places, *window(_QUOTATION_WINDOW, _QUOTATION_WINDOW))
         contexts = np.where(quoted, _QUOTED, _ADDRESSED ** (addressed & ~denied)) * _REPORTED**reported
-        contexts *= _DENIED**denied * np.minimum(_MISSPELLING_WINDOW / (last - first + 1), 1) ** (edits > 0)
+        contexts *= _DENIED**denied
         return _Hits(words, places, terms * (self.lexicon.max_edits + 1) + edits, contexts)
 
 
@@ -110,7 +118,8 @@ def train_toxicity(
 
     Learns from at most `max_labelled` labels, chosen by a hash of their key. Labels with a null key or
     value are ignored, and a key labelled both ways is toxic. Copies of a text count once. Without
-    labels the model has the given terms at their starting rates.
+    labels the model has the given terms at their starting rates. All documents, labelled or not, show
+    which look-alikes are ordinary words, unless the labels say otherwise.
     """
     marks = labels.select(F.col(key).alias("id"), (F.col(label).cast("int") > 0).alias("toxic")).dropna()
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
@@ -124,7 +133,8 @@ def train_toxicity(
     hits = per_text(partial(_raw_hits, finder), "hits array<struct<variant:int,form:bigint,context:double>>", "text")
     seen = add_fields(sample, hits).select("id", "toxic", F.inline_outer("hits")).fillna({"variant": -1, "form": 0})
     seen = seen.groupBy("id", "toxic", "variant", "form").agg(F.sum("context").alias("context")).toArrow()
-    return _fit(finder, *(column.to_numpy() for column in seen.sort_by([("id", "ascending"), ("form", "ascending")])))
+    columns = (column.to_numpy() for column in seen.sort_by([("id", "ascending"), ("form", "ascending")]))
+    return _fit(finder, _ordinary_words(texts.select("text"), finder), *columns)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -197,6 +207,34 @@ def _learn_terms(sample: DataFrame, known: Sequence[str], limit: int) -> list[st
     return chosen
 
 
+def _ordinary_words(texts: DataFrame, finder: HitFinder) -> np.ndarray:
+    """The look-alikes that are frequent and seldom hostile. Uses between the same two words count once."""
+    fields = "uses array<struct<form:bigint,phrase:bigint,hostile:boolean>>"
+    uses = add_fields(texts, per_text(partial(_look_alike_uses, finder), fields, "text")).select(F.inline("uses"))
+    counted = uses.distinct().groupBy("form").agg(F.count("*").alias("uses"), F.count_if("hostile").alias("hostile"))
+    is_frequent = F.col("uses") >= max(_ORDINARY_USES, _ORDINARY_FREQUENCY * texts.count())
+    ordinary = counted.where(is_frequent & (F.col("hostile") < _HOSTILE_SHARE * F.col("uses")))
+    return ordinary.toArrow()["form"].to_numpy()
+
+
+def _look_alike_uses(finder: HitFinder, texts: list[str]) -> list[tuple]:
+    words, places, variants, contexts = finder.find(texts)
+    misspelled = finder.is_misspelled[variants]
+    exact, places, contexts = places[~misspelled], places[misspelled], contexts[misspelled]
+    low, high = np.searchsorted(exact, _around(words, places, _HOSTILE_WINDOW, _HOSTILE_WINDOW))
+    forms, phrases = words.hashes[places], span_hashes(words.hashes, *_around(words, places, 1, 1))
+    hostile = (contexts > 1) | (low < high)
+    uses = list(zip(forms.view(np.int64).tolist(), phrases.view(np.int64).tolist(), hostile.tolist()))
+    bounds = np.searchsorted(places, words.bounds)
+    return [(uses[start:end],) for start, end in zip(bounds, bounds[1:])]
+
+
+def _around(words: Words, places: np.ndarray, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words around each place start and end, within its text."""
+    owners = words.owners[places]
+    return np.maximum(places - before, words.bounds[owners]), np.minimum(places + after + 1, words.bounds[owners + 1])
+
+
 def _raw_hits(finder: HitFinder, texts: list[str]) -> list[tuple]:
     words, places, variants, contexts = finder.find(texts)
     hits = list(zip(variants.tolist(), words.hashes[places].view(np.int64).tolist(), contexts.tolist()))
@@ -205,15 +243,21 @@ def _raw_hits(finder: HitFinder, texts: list[str]) -> list[tuple]:
 
 
 def _fit(
-    finder: HitFinder, ids: np.ndarray, toxic: np.ndarray, variants: np.ndarray, forms: np.ndarray, contexts: np.ndarray
+    finder: HitFinder,
+    ordinary: np.ndarray,
+    ids: np.ndarray,
+    toxic: np.ndarray,
+    variants: np.ndarray,
+    forms: np.ndarray,
+    contexts: np.ndarray,
 ) -> ToxicityModel:
     """Fit the rates by expectation maximization, from one entry per document and word form (variant -1: none)."""
     _, firsts, owners = np.unique(ids, return_index=True, return_inverse=True)
-    is_toxic, edited = toxic[firsts], np.array([edits > 0 for _, edits in finder.variants] + [False])
+    is_toxic, edited = toxic[firsts], np.append(finder.is_misspelled, False)
     distinct, form_numbers = np.unique(forms, return_inverse=True)
     clean_lead = np.bincount(form_numbers, np.where(toxic, -1, 1) * edited[variants], len(distinct))
-    harmless = clean_lead >= 2
-    counted = (variants >= 0) & ~harmless[form_numbers]
+    harmless = np.union1d(distinct[clean_lead >= 2], np.setdiff1d(ordinary, distinct[clean_lead <= -2]))
+    counted = (variants >= 0) & ~np.isin(forms, harmless)
     owners, variants, contexts = owners[counted], variants[counted], contexts[counted]
 
     # The starting rates weigh as much as one observed hit.
@@ -225,15 +269,26 @@ def _fit(
         rates = np.minimum((caused + priors) / (exposure + 1), _MAX_RATE)
         base_rate = (base_rate * blame.sum() + _BASE_RATE) / (len(is_toxic) + 1)
     # However the labels lean, a text without a hit is not called toxic.
-    return ToxicityModel(finder, rates, min(float(base_rate), 0.5), distinct[harmless].view(np.uint64))
+    return ToxicityModel(finder, rates, min(float(base_rate), 0.5), harmless.view(np.uint64))
+
+
+def _strongest_passages(words: Words, places: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """For each text, the largest sum of these hits' rates within one passage."""
+    ends = np.searchsorted(places, _around(words, places, 0, _MISSPELLING_WINDOW - 1)[1])
+    sums = np.add.reduceat(np.append(rates, 0), np.column_stack([np.arange(len(places)), ends]).ravel())[::2]
+    strongest = np.zeros(len(words.counts))
+    np.maximum.at(strongest, words.owners[places], sums)
+    return strongest
 
 
 def _score(model: ToxicityModel, texts: list[str]) -> list[tuple]:
     words, *found = model.finder.find(texts)
     counted = ~np.isin(words.hashes[found[0]], model.harmless)
     places, variants, contexts = (values[counted] for values in found)
-    owners = words.owners[places]
-    scores = -np.expm1(-model.base_rate - np.bincount(owners, model.rates[variants] * contexts, len(texts)))
+    owners, rates = words.owners[places], model.rates[variants] * contexts
+    misspelled = model.finder.is_misspelled[variants]
+    exact = np.bincount(owners, rates * ~misspelled, len(texts))
+    scores = -np.expm1(-model.base_rate - exact - _strongest_passages(words, places[misspelled], rates[misspelled]))
     hits = [
         (*model.finder.variants[variant], context, *words.span(place, place))
         for place, variant, context in zip(places.tolist(), variants.tolist(), contexts.tolist())

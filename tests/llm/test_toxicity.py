@@ -71,6 +71,23 @@ def test_labels_add_stems_but_not_the_words_of_copies_and_excuse_look_alikes(spa
     assert [score >= 0.5 for score in scores] == [True, False, False, True]
 
 
+def test_misspelled_abuse_scores_the_same_in_a_text_of_any_length(spark):
+    insults, lengths = ["You are an idiott", "such a stuupid moronn"], [0, 300, 1_500, 10_000]
+    texts = [f"{prose(length, 1)} {insult} {prose(length, 2)}" for length in lengths for insult in insults]
+    rows = documents(spark, [*texts, f"{prose(400, 3)} an idiom here " * 40])
+    *scores, scattered = column(score_toxicity(rows, train_toxicity(rows, frame(spark, [], LABELS))), "score")
+    assert scores == scores[:2] * len(lengths) and min(scores) >= 0.5 > scattered
+
+
+def test_frequent_look_alikes_are_excused_unless_hostile_copied_or_labelled_toxic(spark):
+    cases = {"idiom": False, "you idiott": True, "stuupid scum": True, "a moronn again": True, "trassh": True}
+    texts = [f"{prose(20, n)} {phrase} {prose(20, -n)}" for phrase in cases for n in range(1, 11)]
+    labels = frame(spark, [(n, 1) for n, text in enumerate(texts) if "trassh" in text], LABELS)
+    model = train_toxicity(documents(spark, texts), labels, max_new_terms=0)
+    tried = documents(spark, [f"{word} and {word}" for word in ("idiom", "idiott", "stuupid", "moronn", "trassh")])
+    assert [score >= 0.5 for score in column(score_toxicity(tried, model), "score")] == list(cases.values())
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = data_dir / "sf0.1"
     held_out = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
