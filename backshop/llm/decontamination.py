@@ -5,7 +5,8 @@ of its shingles and the item's reaches the threshold. Windows are cut off at the
 
 Such a window holds at least that share of the item's weight. An index of the items' shingles finds every
 place where so much comes together, and all windows there are compared, so no leak is missed.
-A long item also leaks in parts, so its overlapping passages are searched for in the same way.
+An item also leaks in parts: its overlapping passages are searched for in the same way, and shorter
+verbatim runs by their hash.
 """
 
 import math
@@ -42,8 +43,9 @@ _LEAKS = "array<struct<item:string,similarity:double,start:bigint,end:bigint,is_
 class LeakSearch:
     """What counts as a leak. Words are runs of letters and digits in lower case.
 
-    Items of fewer than `min_words` words occur by chance and are no evidence. Of an item longer than
-    `excerpt_words`, any exact excerpt of that many words is found, and a somewhat shorter one may be.
+    Items of fewer than `min_words` words occur by chance and are no evidence. Any `verbatim_words` words in a
+    row of an item are a leak. So is a close copy of one of its passages, which are cut so that every excerpt
+    of `excerpt_words` words holds one.
     At most about `block_bytes` of items are broadcast at once; a larger benchmark takes one pass per block.
     """
 
@@ -52,11 +54,12 @@ class LeakSearch:
     min_words: int = 6
     block_bytes: int = 4_000_000
     excerpt_words: int = 50
+    verbatim_words: int = 20
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
             raise ValueError("Give a threshold in (0, 1] and shingles no longer than min_words")
-        if self.excerpt_words < self.min_words:
+        if min(self.excerpt_words, self.verbatim_words) < self.min_words:
             raise ValueError("An excerpt needs at least min_words words")
 
     def window_size(self, words: int) -> int:
@@ -68,9 +71,9 @@ class LeakSearch:
 
     def passages(self, words: int) -> list[slice]:
         """Parts of an item of so many words, such that every excerpt holds one of them whole."""
-        if words <= self.excerpt_words:
-            return []
         size = self.window_size(self.excerpt_words * 3 // 4)
+        if words <= size:
+            return []
         starts = [*range(0, words - size, self.excerpt_words - size + 1), words - size]
         return [slice(start, start + size) for start in starts]
 
@@ -85,7 +88,7 @@ def find_leaks(
 ) -> DataFrame:
     """Add `leaks`: for each item in the text, its key, best similarity and span in code points, sorted by key.
 
-    `is_whole` is false where only a part of a long item is found; the leak is then its best passage.
+    `is_whole` is false where only a part of an item is found; the leak is then its best passage or first verbatim run.
 
     Texts of any length are searched whole, where they lie. Null and empty ones have no leaks, and null,
     empty and repeated items add nothing. An item without a key is reported with a null one, and of
@@ -189,6 +192,10 @@ class _Scanner:
             if similarity >= self.search.threshold and (is_whole, similarity) > best:
                 ranks[owner, item] = is_whole, similarity
                 leaks[owner][item] = (self.keys[item], similarity, *words.span(first, last), is_whole)
+        for owner, item, first in self._verbatim_runs(words):
+            if ranks.get((owner, item), (False, 0)) < (False, 1):
+                ranks[owner, item], last = (False, 1), first + self.search.verbatim_words - 1
+                leaks[owner][item] = (self.keys[item], 1.0, *words.span(first, last), False)
         return [(list(own.values()),) for own in leaks]
 
     def _weigh(self, hashes: np.ndarray) -> np.ndarray:
@@ -202,6 +209,7 @@ class _Scanner:
             if len(hashes) >= self.search.min_words:
                 self.targets.append(_Target(item, True, hashes))
                 self.targets += [_Target(item, False, hashes[part]) for part in self.search.passages(len(hashes))]
+        self.runs = _Index([np.unique(_runs(hashes, self.search.verbatim_words)) for hashes in items])
         sets = [self._shingle_set(target.hashes) for target in self.targets]
         everything, indexed, gains, needs = _Index([shingles for shingles, _ in sets]), [], [np.zeros(0, int)], []
         for shingles, weights in sets:
@@ -214,6 +222,14 @@ class _Scanner:
         self.widths = np.array([len(target.hashes) - self.search.shingle_words + 1 for target in self.targets], int)
         self.index, self.gains, self.needs = _Index(indexed), np.concatenate(gains), np.array(needs, int)
 
+    def _verbatim_runs(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of each run that the two share, in order."""
+        places, runs = _runs_within_texts(words, self.search.verbatim_words)
+        for low in range(0, len(places), _STRETCH):
+            hits, entries = self.runs.search(runs[low : low + _STRETCH])
+            starts = places[low + hits]
+            yield from zip(words.owners[starts].tolist(), self.runs.owners[entries].tolist(), starts.tolist())
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """Texts, targets and first and last words of ranges, such that every leak has a shingle that starts in one."""
         places, shingles = _runs_within_texts(words, self.search.shingle_words)

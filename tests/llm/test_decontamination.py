@@ -96,3 +96,20 @@ def test_every_excerpt_of_a_long_item_is_found_and_a_short_quotation_is_not(spar
         assert (leak["item"], leak["similarity"], leak["is_whole"]) == (str(len(ITEMS) - 1), 1, False)
         assert text[leak["start"] : leak["end"]] in ITEMS[-1]
     assert whole["is_whole"] and quoted == []
+
+
+def test_twenty_verbatim_words_of_any_item_are_found(spark, benchmark):
+    items = [item.split() for item in ITEMS[:-1]]
+    planted = [(n, " ".join(item[at : at + 20])) for n, item in enumerate(items) for at in range(len(item) - 19)]
+    texts = [f"{'before ' * (n % 9)}{part}{' after' * (n % 4)}" for n, (_, part) in enumerate(planted)]
+    leaks = column(find_leaks(documents(spark, texts), benchmark), "leaks")
+    for (n, part), text, own in zip(planted, texts, leaks):
+        assert [(leak["item"], part in text[leak["start"] : leak["end"]]) for leak in own] == [(str(n), True)]
+
+
+def test_an_edited_passage_is_found_in_items_of_fifty_words_as_in_longer_ones(spark, benchmark):
+    # The corrupted passages are made up for the test.
+    parts = [" ".join([*item[:17], "changed", *item[18:34]]) for item in map(str.split, ITEMS[44:46])]
+    texts = [f"{prose(40, 1)} {part} {prose(40, 2)}" for part in parts]
+    leaks = column(find_leaks(documents(spark, texts), benchmark), "leaks")
+    assert [[(leak["item"], leak["is_whole"]) for leak in own] for own in leaks] == [[("44", False)], [("45", False)]]
