@@ -60,12 +60,12 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, interpolation: float = 0.15, min_count: int = 2, text: str = "text"
+    documents: DataFrame, order: int = 3, interpolation: float = 0.15, min_count: int = 1, text: str = "text"
 ) -> LanguageModel:
     """Count all n-grams of all texts up to `order`. Each order gets the share `interpolation` of a probability.
 
-    At any corpus size, n-grams of two words or more enter the filter once they occur `min_count` times;
-    by default a text thus gains nothing from having been trained on itself. A null text is the empty
+    By default every n-gram enters the filter, so texts that were trained on score far higher than others.
+    A higher `min_count` leaves out the rarer n-grams of two words or more. A null text is the empty
     one, which is one end token. Repeated rows count each time, and no rows give a model that knows nothing.
     """
     if order < 1 or min_count < 1 or not 0 <= interpolation < 1:

@@ -51,7 +51,8 @@ def test_counts_and_base_scores_are_exact(spark, texts, tmp_path):
     assert_same_rows(rows_of(language_model_scores(spark, tmp_path).drop("score")), expected)
 
 
-def test_scores_are_close_to_those_from_exact_counts_and_prefer_the_right_order(spark, texts):
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_scores_are_close_to_those_from_exact_counts_and_prefer_the_right_order(spark, texts, min_count):
     training, unseen = texts[10:300], texts[:10]
     counts = Counter(gram for text in training for order in (1, 2, 3) for gram in grams(text, order))
     total, kinds = sum(len(tokens(text)) for text in training), sum(len(gram) == 1 for gram in counts)
@@ -60,10 +61,10 @@ def test_scores_are_close_to_those_from_exact_counts_and_prefer_the_right_order(
     def probability(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.5) / (total + 0.5 * (kinds + 1))
-        share, kept = 0.3 * (counts[gram[:-1]] >= 2), counts[gram] * (counts[gram] >= 2)
+        share, kept = 0.3 * (counts[gram[:-1]] >= min_count), counts[gram] * (counts[gram] >= min_count)
         return share * kept / max(counts[gram[:-1]], 1) + (1 - share) * probability(gram[1:])
 
-    model = train_language_model(documents(spark, training), interpolation=0.3)
+    model = train_language_model(documents(spark, training), interpolation=0.3, min_count=min_count)
     scored = score_texts(documents(spark, unseen + [" ".join(sorted(text.split())) for text in unseen]), model)
     scores, base = column(scored, "score"), column(scored, "base_score")
     exact = [sum(math.log10(probability(gram)) for gram in grams(text, 3)) for text in unseen]
@@ -71,6 +72,13 @@ def test_scores_are_close_to_those_from_exact_counts_and_prefer_the_right_order(
     assert all(ordered > plain > jumbled for ordered, plain, jumbled in zip(scores[:10], base, scores[10:]))
 
 
+def test_n_grams_seen_once_count(spark):
+    rows = documents(spark, ["each of these words occurs once"])
+    unigram = 1.5 / (7 + 0.5 * 8)
+    trigram = 0.15 + 0.85 * (0.15 + 0.85 * unigram)
+    assert column(score_texts(rows, train_language_model(rows)), "score") == pytest.approx([7 * math.log10(trigram)])
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, texts):
     rows = documents(spark, texts)
     model = train_language_model(rows.where("doc_id % 2 = 0"))
