@@ -1,10 +1,14 @@
-"""Corpus jobs: each applies one operator to a folder's `documents` or `pages` and reports on every row."""
+"""Corpus jobs: each applies one operator to a whole table of a folder."""
 
+import os
 import warnings
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backshop.llm.alignment import TokenizerPair, count_links, encode_texts, score_alignments
+from backshop.llm.conversations import repair_conversations, repaired_turns
 from backshop.llm.decontamination import find_leaks
 from backshop.llm.fingerprints import add_fingerprints
 from backshop.llm.jaccard import JaccardJoin, similarity_classes
@@ -13,10 +17,12 @@ from backshop.llm.license_templates import BASE_STATEMENTS
 from backshop.llm.licenses import scan_licenses
 from backshop.llm.main_text import extract_main_text, learn_token_weights
 from backshop.llm.mixing import interleave, temperature_weights
+from backshop.llm.neighbours import build_index, nearest_neighbours
 from backshop.llm.pseudonyms import pseudonymize
 from backshop.llm.secret_scan import find_secrets, train_secret_model
 from backshop.llm.tables import in_fold, read_table
 from backshop.llm.toxicity import score_toxicity, train_toxicity
+from backshop.plans.lineage import scratch_table
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY = "spark.backshop.pseudonymSecret"
@@ -120,5 +126,41 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def repaired_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Edit every conversation as cheaply as possible into alternating user and assistant turns; one row per turn."""
+    return repaired_turns(repair_conversations(read_table(spark, input_dir, "conversations")))
+
+
+def token_alignments(
+    spark: SparkSession, input_dir: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how usual its links are in the corpus.
+
+    A tokenizer file with a relative path is looked for in the folder that TOKENIZER_DIR names.
+    """
+    tokenizers = TokenizerPair.read(spark, *(Path(os.environ.get("TOKENIZER_DIR", ""), file) for file in (a, b)))
+    encoded = encode_texts(read_table(spark, input_dir, "documents"), tokenizers)
+    encoded = scratch_table(encoded.select("doc_id", "a_ids", "b_ids"))
+    return score_alignments(encoded, tokenizers, count_links(encoded, tokenizers)).selectExpr(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def nearest_vectors(
+    spark: SparkSession, input_dir: str, query_every: int = 20, k: int = 20, relaxation: float = 2.0
+) -> DataFrame:
+    """Search all `embeddings` for the largest inner products with those whose id is a multiple of `query_every`."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return nearest_neighbours(queries, build_index(embeddings), k, relaxation).withColumnRenamed("id", "vec_id")
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
