@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from backshop.monitoring.alerts import AlertRule
 from backshop.plans.session import build_session
 from backshop.registry import AREAS, Job, find_jobs
+from backshop.sources.outputs import Output
 from backshop.streaming.runner import Pace
 
 _HELP = {
@@ -24,10 +25,14 @@ _HELP = {
 def main(arguments: Sequence[str] | None = None, areas: tuple[str, ...] = AREAS) -> None:
     """Run one job, and show its result or write it to a new Parquet folder."""
     options = vars(build_parser(areas).parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result_dir")
+    job, result_dir, export_dir = options.pop("job"), options.pop("result_dir"), options.pop("export_dir", None)
+    if export_dir and not options["output_dir"]:
+        raise SystemExit("--export-dir needs an --output-dir")
     if "interval" in options:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     result = job(build_session(), **options)
+    if export_dir:
+        Output(result.sparkSession, options["output_dir"]).export(export_dir)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -53,6 +58,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.annotation is Pace:
             command.add_argument("--interval", help="keep running, with a batch this often, as in '30 seconds'")
             command.add_argument("--files-per-batch", type=int, help="cut a backlog into batches of this many files")
+            command.add_argument("--export-dir", help="new folder to write the output folder's tables to, whole")
         elif parameter.annotation is bool:
             command.add_argument(f"--{name.replace('_', '-')}", action="store_true")
         elif parameter.annotation != DataFrame | None:

@@ -15,7 +15,7 @@ from backshop.operators.keyed import last_per_key, upsert
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
-from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, encode, publish_once
+from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, encode, publish, publish_once
 
 DEFAULT_AS_OF = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -32,7 +32,7 @@ def register_accounts(spark: SparkSession, input_dir: str, output_dir: str | Non
         judged = commit.replace("outcomes", judged).result()
         registered = judged.where("outcome = 'REGISTERED'")
         commit.replace("accounts", accounts.unionByName(registration.new_accounts(registered)))
-        commit.replace(USER_CREATED, encode(registered, USER_CREATED))
+        publish(commit, USER_CREATED, encode(registered, USER_CREATED))
     return judged.withColumn("roles", F.array_join("roles", ",")).drop("ts", "reason")
 
 
@@ -47,7 +47,7 @@ def user_onboarding(spark: SparkSession, input_dir: str, output_dir: str | None
     registered = materialize(judged.where("outcome = 'REGISTERED'"))
     no_roles = F.array().cast("array<string>")
     with Output(spark, output_dir).commit() as commit:
-        commit.replace(USER_CREATED, encode(registered, USER_CREATED))
+        publish(commit, USER_CREATED, encode(registered, USER_CREATED))
         commit.replace("profiles", new_profiles(registered))
         commit.replace("addresses", registered.selectExpr("user_id", "email", "ts AS cached_at", "seq AS last_seq"))
         commit.replace("outbox", render_for_users(registered, "USER_CREATED"))
@@ -105,7 +105,7 @@ def change_roles(spark: SparkSession, input_dir: str, output_dir: str | None = N
         judged = commit.replace("outcomes", judged).result()
         changes = judged.where("outcome = 'CHANGED'")
         commit.replace("profile_roles", upsert(profiles, last_per_key(changes, ["user_id"]), ["user_id"]))
-        commit.replace(USER_ROLE_CHANGED, encode(changes, USER_ROLE_CHANGED))
+        publish(commit, USER_ROLE_CHANGED, encode(changes, USER_ROLE_CHANGED))
     return judged.select("seq", "user_id", "outcome", F.array_join("roles", ",").alias("roles_after"))
 
 
@@ -120,7 +120,7 @@ def role_replication(spark: SparkSession, input_dir: str, output_dir: str | None
     judged = roles.judge_role_calls(inputs.calls("add_role", "remove_role"), roles.profile_sets(accounts))
     changes = materialize(judged.where("outcome = 'CHANGED'"))
     with Output(spark, output_dir).commit() as commit:
-        commit.replace(USER_ROLE_CHANGED, encode(changes, USER_ROLE_CHANGED))
+        publish(commit, USER_ROLE_CHANGED, encode(changes, USER_ROLE_CHANGED))
         closing = roles.replicate(accounts, changes, inputs.table("notifications"))
         closing = commit.replace("closing_roles", closing).result()
         due = closing.where("mailed_roles IS NOT NULL").withColumnRenamed("mailed_roles", "roles")

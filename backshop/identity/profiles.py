@@ -13,7 +13,6 @@ def judge_announcements(records: DataFrame, with_profile: DataFrame, taken_email
     refused record leaves its user free for a later one, which may in turn block someone else's, so
     the new profiles are a first-come matching of users to emails.
     """
-    records = records.select("seq", "ts", "user_id", "email")
     claims = records.join(with_profile, "user_id", "left_anti").join(taken_emails, "email", "left_anti")
     created = first_come_matching(claims, "user_id", "email").selectExpr("user_id", "seq AS created_seq")
     outcome = (
@@ -28,6 +27,6 @@ def judge_announcements(records: DataFrame, with_profile: DataFrame, taken_email
     )
 
 
-def new_profiles(users: DataFrame) -> DataFrame:
-    """A profile for each user. It starts without roles, whatever roles the account has."""
-    return users.selectExpr("user_id", "email", "CAST(array() AS array<string>) AS roles", "ts AS created_at")
+def new_profiles(users: DataFrame, *extra: str) -> DataFrame:
+    """A profile for each user, and the `extra` expressions. It starts without roles, whatever the account has."""
+    return users.selectExpr("user_id", "email", "CAST(array() AS array<string>) AS roles", "ts AS created_at", *extra)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.access import USER
@@ -18,11 +18,15 @@ from backshop.sources.schemas import REFRESH_TOKENS
 VERIFICATION_LIFETIME = timedelta(hours=24)
 
 
+def registration_flaw() -> Column:
+    """Why a register call is invalid; null if it is valid."""
+    missing = F.when(~present("user_id", "new_token"), "user_id and new_token must be given")
+    return F.coalesce(first_complaint("register"), missing)
+
+
 def judge_registrations(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each register call its `outcome`, and a `reason` if invalid. The first valid call per email wins."""
-    missing = F.when(~present("user_id", "new_token"), "user_id and new_token must be given")
-    reason = F.coalesce(first_complaint("register"), missing).alias("reason")
-    checked = calls.select("seq", "ts", "email", "user_id", "new_token", reason)
+    checked = calls.select("seq", "ts", "email", "user_id", "new_token", registration_flaw().alias("reason"))
     outcome = (
         F.when(F.isnotnull("reason"), "INVALID")
         .when(F.col("taken") | F.col("preceded"), "EMAIL_TAKEN")
@@ -43,8 +47,8 @@ def judge_registrations(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def new_accounts(registered: DataFrame) -> DataFrame:
-    """Account rows for successful registrations, verified if they have a `verified_at`."""
+def new_accounts(registered: DataFrame, *extra: str) -> DataFrame:
+    """Account rows for successful registrations, verified if they have a `verified_at`, and the `extra` expressions."""
     verified_at = "verified_at" if "verified_at" in registered.columns else "timestamp(NULL)"
     return registered.selectExpr(
         "user_id",
@@ -57,6 +61,7 @@ def new_accounts(registered: DataFrame) -> DataFrame:
         f"CAST(array() AS {REFRESH_TOKENS}) AS refresh_tokens",
         "ts AS created_at",
         f"coalesce({verified_at}, ts) AS updated_at",
+        *extra,
     )
 
 

@@ -1,12 +1,14 @@
 """Profile roles, their changes, and the copy that login accounts keep of them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.access import ROLES, USER
 from backshop.functions.logic import is_true, only_if, or_zero
 from backshop.functions.text import as_set, is_blank, set_text
-from backshop.operators.keyed import per_key
+from backshop.operators.keyed import per_key, stack
 from backshop.operators.running import latest, running
 
 
@@ -15,7 +17,9 @@ def profile_sets(accounts: DataFrame) -> DataFrame:
     return accounts.where("profile_roles IS NOT NULL").select("user_id", as_set("profile_roles").alias("roles"))
 
 
-def judge_role_calls(calls: DataFrame, profiles: DataFrame) -> DataFrame:
+def judge_role_calls(
+    calls: DataFrame, profiles: DataFrame, is_invalid: Callable[[Column], Column] = is_blank
+) -> DataFrame:
     """Give each add_role and remove_role call its `outcome` and the user's whole set of `roles` after it.
 
     A known role is held if the last call naming it added it. Any other role can only be lost, so it
@@ -25,7 +29,8 @@ def judge_role_calls(calls: DataFrame, profiles: DataFrame) -> DataFrame:
     calls = calls.select("seq", "ts", "op", "user_id", "role")
     last_word = {name: latest(F.when(role == name, adds), before=True) for name in ROLES}
 
-    removals = per_key(calls.where(~adds & ~role.isin(*ROLES) & ~is_blank(role)), ["user_id", "role"], seq=F.min("seq"))
+    removals = calls.where(~adds & ~role.isin(*ROLES) & ~is_invalid(role))
+    removals = per_key(removals, ["user_id", "role"], seq=F.min("seq"))
     real_removals = removals.join(profiles, "user_id").where(F.array_contains("roles", role))
     lost = per_key(real_removals, ["user_id"], lost_at=F.map_from_entries(F.collect_list(F.struct("role", "seq"))))
 
@@ -34,7 +39,7 @@ def judge_role_calls(calls: DataFrame, profiles: DataFrame) -> DataFrame:
         "roles", lambda name: ~name.isin(*ROLES) & ~is_true(F.try_element_at("lost_at", name) < F.col("seq"))
     )
     outcome = (
-        F.when(is_blank(role), "INVALID")
+        F.when(is_invalid(role), "INVALID")
         .when(F.isnull("roles"), "UNKNOWN_USER")
         .when(F.array_contains("held", role) == adds, "NO_OP")
         .when(adds & ~role.isin(*ROLES), "BAD_ROLE")
@@ -80,15 +85,16 @@ def replicate(accounts: DataFrame, changes: DataFrame, log: DataFrame) -> DataFr
     )
 
 
-def synced_roles(records: DataFrame, account_roles: DataFrame) -> DataFrame:
-    """The new rows of the accounts that user.role-changed records name; the highest `seq` wins."""
-    news = per_key(records, ["user_id"], new_roles=F.max_by("roles", "seq"), applied=F.count("*"), seq=F.max("seq"))
-    return account_roles.join(news, "user_id").select(
-        "user_id",
-        F.when(F.col("last_seq") > F.col("seq"), F.col("roles")).otherwise(as_set("new_roles")).alias("roles"),
-        (F.col("records") + F.col("applied")).alias("records"),
-        F.greatest("seq", "last_seq").alias("last_seq"),
-    )
+def synced_roles(records: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account with the `roles` of its user.role-changed record of the highest `seq`, or else its own.
+
+    This is one aggregate, so both arguments may be streams.
+    """
+    own = accounts.selectExpr("user_id", "roles", "0 AS records")
+    sets = stack(own, records.selectExpr("user_id", "roles", "1 AS records", "seq"))
+    latest = F.max(F.struct("seq", as_set("roles").alias("roles"))).alias("latest")
+    users = sets.groupBy("user_id").agg(latest, F.sum("records").alias("records"), F.min("records").alias("fewest"))
+    return users.where("fewest = 0").selectExpr("user_id", "latest.roles", "records", "latest.seq AS last_seq")
 
 
 def compare_copies(accounts: DataFrame) -> DataFrame:

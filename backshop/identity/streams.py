@@ -1,17 +1,21 @@
-"""Streaming jobs over profiles and roles."""
+"""Streaming jobs over accounts, profiles and roles."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.functions.text import as_set
+from backshop.identity import consumers
 from backshop.identity.profiles import judge_announcements, new_profiles
 from backshop.identity.roles import synced_roles
+from backshop.notifications.consumers import queue_mails
 from backshop.operators.keyed import stack
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
-from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, complete, incomplete, subscribe
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.sources.topics import USER_CREATED, USER_ROLE_CHANGED, complete, follow_topic, incomplete, subscribe
+from backshop.streaming.merging import Merge
+from backshop.streaming.runner import CATCH_UP, Flow, Pace, run_stream
+from backshop.streaming.tables import Table, open_tables, run_with_tables
 
 
 def create_profiles_stream(
@@ -24,29 +28,24 @@ def create_profiles_stream(
 ) -> DataFrame:
     """Create a profile without roles for each newly announced user, keeping emails unique.
 
-    Keeps `profiles` and the `taken_emails`, and appends to `outcomes` and `rejects`; returns the outcome
+    Adds to `profiles` and the `taken_emails`, and appends to `outcomes` and `rejects`; returns the outcome
     of every complete record.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    profiles, taken = KeyedTable(output, "profiles", "user_id"), KeyedTable(output, "taken_emails", "email")
+    profiles, emails = consumers.profile_tables(inputs, editable=False)
 
-    def handle(records: DataFrame, commit: Commit) -> None:
+    def handle(records: DataFrame, commit: Commit, users: DataFrame, taken: DataFrame) -> None:
         usable = complete(records, USER_CREATED)
-        users, emails = profiles.lookup(usable), taken.lookup(usable)
-        judged = commit.append("outcomes", judge_announcements(usable, users, emails)).result()
+        judged = judge_announcements(usable.select("seq", "ts", "user_id", "email"), users, taken)
+        judged = commit.append("outcomes", judged).result()
         created = new_profiles(judged.where("outcome = 'CREATED'"))
         profiles.upsert(commit, created)
-        taken.upsert(commit, created.select("email", "user_id"))
+        emails.upsert(commit, created)
         refused = usable.join(judged.where("outcome = 'EMAIL_TAKEN'").selectExpr("seq", "outcome AS rejection"), "seq")
         commit.append("rejects", stack(incomplete(records, USER_CREATED), refused))
 
-    stored = inputs.table("accounts").where("profile_roles IS NOT NULL")
-    opening = {
-        profiles: stored.selectExpr("user_id", "email", "profile_roles AS roles", "created_at"),
-        taken: stored.select("email", "user_id"),
-    }
     records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), USER_CREATED)
-    run_stream(records, handle, output, checkpoint_dir, pace, opening)
+    run_with_tables(records, handle, output, checkpoint_dir, pace, profiles, emails)
     return output.read("outcomes").drop("ts")
 
 
@@ -60,20 +59,64 @@ def sync_roles_stream(
 ) -> DataFrame:
     """Replace each account's roles with the set in its latest role record; an empty set clears them.
 
-    Keeps `account_roles` and appends to `rejects`; returns the stored table.
+    Starts from `opening_roles`, keeps `account_roles` and appends to `rejects`; returns the stored table.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    account_roles = KeyedTable(output, "account_roles", "user_id")
+    opening = Table("opening_roles", ["user_id"], inputs.table("accounts").select("user_id", "roles"), insert_only=True)
 
-    def handle(records: DataFrame, commit: Commit) -> None:
-        usable = complete(records, USER_ROLE_CHANGED)
-        stored = account_roles.lookup(usable)
-        unknown = usable.join(stored, "user_id", "left_anti").withColumn("rejection", F.lit("UNKNOWN_USER"))
+    def handle(records: DataFrame, commit: Commit, updated: DataFrame) -> None:
+        commit.append("account_roles", updated, keys=["user_id"])
+        unknown = complete(records, USER_ROLE_CHANGED).join(updated, "user_id", "left_anti")
+        unknown = unknown.withColumn("rejection", F.lit("UNKNOWN_USER"))
         commit.append("rejects", stack(incomplete(records, USER_ROLE_CHANGED), unknown))
-        account_roles.upsert(commit, synced_roles(usable, stored))
 
-    opening = inputs.table("accounts").withColumn("roles", as_set("roles"))
-    opening = opening.selectExpr("user_id", "roles", "0L AS records", "bigint(NULL) AS last_seq")
+    open_tables(output, opening)
     records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), USER_ROLE_CHANGED)
-    run_stream(records, handle, output, checkpoint_dir, pace, {account_roles: opening})
-    return account_roles.read().withColumn("roles", F.array_join("roles", ","))
+    roles = synced_roles(complete(records, USER_ROLE_CHANGED), output.follow(opening.name))
+    run_stream(records, handle, output, checkpoint_dir, pace, roles)
+    return output.read("account_roles").withColumn("roles", F.array_join("roles", ","))
+
+
+def linked_user_streams(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    end_of_input: bool = False,
+    only: str | None = None,
+    source: DataFrame | None = None,
+    calls: DataFrame | None = None,
+) -> DataFrame:
+    """Run registration, profiles with role edits, account sync and user mails as streams linked only by their topics.
+
+    They write to the folders `registration`, `profiles`, `accounts` and `mails`. Two more streams, `edits` and
+    `news`, put what they read in order, so the last rows wait for all sources or the `end_of_input`, which a run
+    without an output folder implies. `only` names streams to run alone, separated by commas, once all have run
+    before. Returns each user's roles in both tables and their number of role changes and mails so far.
+    """
+    inputs, flow = Inputs(spark, input_dir), Flow(spark, output_dir, checkpoint_dir, pace)
+    calls = calls or inputs.stream("service_calls", pace.files_per_batch)
+    announcements = {
+        "announced": source or inputs.stream("topic_events", pace.files_per_batch),
+        "registered": follow_topic(spark, flow.folder("registration"), USER_CREATED),
+    }
+    wanted = f"topic = '{USER_CREATED}'"
+    publishers = {"registered": "registration", "changed": "profiles"}
+    asked = {"asked": calls.select("seq", "op", "ts", "user_id", "role")}
+    edits = Merge(flow, "edits", announcements | asked, f"{wanted} OR {consumers.ROLE_EDITS}", publishers)
+    changed = {"changed": follow_topic(spark, flow.folder("profiles"), USER_ROLE_CHANGED)}
+    news = Merge(flow, "news", announcements | changed, f"{wanted} OR source = 'changed'", publishers)
+
+    # Users who were announced elsewhere get a profile and mail, but no account.
+    about_accounts, ended = news.follow().where("source != 'announced'"), end_of_input or output_dir is None
+    streams = {
+        "registration": lambda: consumers.register_users(calls, inputs, *flow.place("registration")),
+        "edits": partial(edits.run, ended),
+        "profiles": lambda: consumers.keep_profiles(edits.follow_without_ties(), inputs, *flow.place("profiles")),
+        "news": partial(news.run, ended),
+        "accounts": lambda: consumers.keep_accounts(about_accounts, inputs, *flow.place("accounts")),
+        "mails": lambda: queue_mails(news.follow_without_ties(), inputs, *flow.place("mails")),
+    }
+    flow.run(*(streams[name] for name in (only.split(",") if only else streams)))
+    return consumers.user_summary(*map(flow.output, ("accounts", "profiles", "mails")))

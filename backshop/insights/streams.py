@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backshop.functions.times import utc_hour_start
 from backshop.insights.demand import HOUR_KEY, add_to_hours
-from backshop.operators.keyed import first_per_key
-from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import ORDER_CREATED, complete
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.streaming.runner import CATCH_UP, Pace
+from backshop.streaming.tables import Table, lowest_seq_so_far, run_with_tables
 
 _HOURS = "product_id string, hour_start timestamp, order_count bigint, units bigint, largest_order int"
 
@@ -25,18 +23,16 @@ def product_demand_stream(
 ) -> DataFrame:
     """Keep the units ordered per product and hour current, counting each order once however late it comes.
 
-    Keeps `counted_orders` and upserts the changed hours into `hourly_demand`, which it returns.
+    Upserts the changed hours into `hourly_demand`, which it returns.
     """
-    output = Output(spark, output_dir)
-    counted, demand = KeyedTable(output, "counted_orders", "order_id"), KeyedTable(output, "hourly_demand", *HOUR_KEY)
+    output, demand = Output(spark, output_dir), Table("hourly_demand", HOUR_KEY, empty_table(spark, _HOURS))
 
-    def handle(records: DataFrame, commit: Commit) -> None:
-        new = materialize(first_per_key(counted.lacking(records), ["order_id"]))
-        counted.upsert(commit, new.select("order_id"))
-        demand.upsert(commit, add_to_hours(new, demand.matching(new.withColumn("hour_start", utc_hour_start("ts")))))
+    def handle(new_orders: DataFrame, commit: Commit, hours: DataFrame) -> None:
+        demand.upsert(commit, add_to_hours(new_orders, hours))
 
     records = complete(source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), ORDER_CREATED)
     orders = records.where("quantity > 0").select("order_id", "seq", "ts", "product_id", "quantity")
-    opening = {counted: empty_table(spark, "order_id string"), demand: empty_table(spark, _HOURS)}
-    run_stream(orders, handle, output, checkpoint_dir, pace, opening)
-    return demand.read()
+    firsts = lowest_seq_so_far(orders, ["order_id"]).where("is_first")
+    hours = orders.withColumn("hour_start", utc_hour_start("ts"))
+    run_with_tables(firsts, handle, output, checkpoint_dir, pace, demand, asking=hours)
+    return output.read(demand.name)

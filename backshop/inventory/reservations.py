@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backshop.functions.logic import is_true
 from backshop.inventory.ledger import apply_commands, commands
 from backshop.inventory.shelf import CANCEL, CONFIRM, RESERVE, SET_STOCK
 from backshop.inventory.stock import stock_count_flaw
-from backshop.operators.keyed import first_per_key, per_key, stack
+from backshop.operators.keyed import per_key, stack
 from backshop.plans.lineage import materialize, scratch_table
 from backshop.sources.topics import ORDER_CREATED, record_flaw
 
 RESERVATION_STATUSES = ("NEW", "RESERVED", "CONFIRMED", "CANCELLED")
 
+_RECORD = ["seq", "order_id", "product_id"]
+
 # The ledger action of each topic and operation.
 ACTIONS = {
     ORDER_CREATED: RESERVE,
@@ -29,42 +32,37 @@ INSUFFICIENT_STOCK_REASON = "Insufficient stock [productId=%s]: requested=%s, av
 def reserve(records: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
     """Decide order.created records: first come, all or nothing, and harmless when redelivered.
 
-    A refusal leaves no trace, so a later, smaller order may still fit. Among these records an order is
-    reserved once for each product that it names; `reserve_once` allows it only one.
+    A refusal leaves no trace, so a later, smaller order may still fit. An order that has a reservation is a
+    duplicate whatever product a record names, and a record that is not usable is INVALID.
     """
     usable = record_flaw(ORDER_CREATED).isNull()
-    judged = stack(
-        apply_commands(commands(records.where(usable), RESERVE), stock, reservations),
-        commands(records.where(~usable), RESERVE, F.lit("INVALID").alias("outcome")),
-    )
-    return with_answers(judged)
+    invalid = commands(records.where(~usable), RESERVE, F.expr("'INVALID' AS outcome"), F.expr("false AS success"))
+    return stack(reserve_usable(records.where(usable), stock, reservations), invalid)
 
 
-def reserve_once(records: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
-    """As `reserve` for usable records, but a reserved order is a duplicate under any other product too.
+def reserve_usable(records: DataFrame, stock: DataFrame, reserved: DataFrame) -> DataFrame:
+    """As `reserve` for usable records, given the `order_id` of each order that is `reserved` already.
 
-    Orders that name several products tie those products together. Their records are *barred* once another
-    product has won the order, and the products whose barred records changed are judged again until none
-    does. Each pass corrects at least the earliest mistake.
+    Products are judged apart, although an order that names several ties them together: its records are
+    *beaten* once another product has won it. If a beaten record took stock, or one that was barred as beaten
+    no longer is, its product is judged again. Each pass corrects at least the earliest mistake.
     """
-    log = commands(records, RESERVE)
-    split = per_key(log, ["order_id"], several=F.min("product_id") != F.max("product_id")).where("several")
-    if split.isEmpty():
-        return with_answers(apply_commands(log, stock, reservations))
-
-    rivals = materialize(log.join(split, "order_id", "left_semi"))
-    barred = wins = rivals.limit(0)
-    changed = rivals.select("product_id")
-    while not changed.isEmpty():
-        affected = materialize(log.join(changed, "product_id", "left_semi").join(barred, "seq", "left_anti"))
-        won = rivals.join(apply_commands(affected, stock, reservations).where("outcome = 'OK'"), "seq", "left_semi")
-        wins = scratch_table(stack(wins.join(changed, "product_id", "left_anti"), won))
-        winners = first_per_key(wins, ["order_id"]).selectExpr("order_id", "product_id AS winner", "seq AS won_at")
-        beaten = rivals.join(winners, "order_id").where("seq > won_at AND product_id != winner").select(rivals.columns)
-        was_barred, barred = barred, scratch_table(beaten)
-        changed = stack(was_barred, barred).groupBy("seq", "product_id").count().where("count = 1").select("product_id")
-    judged = apply_commands(log.join(barred, "seq", "left_anti"), stock, reservations)
-    return with_answers(stack(judged, barred.withColumn("outcome", F.lit("DUPLICATE"))))
+    log, holds = commands(records, RESERVE), reserved.selectExpr("order_id", "'RESERVED' AS status", "0 AS quantity")
+    judged = first_pass = materialize(apply_commands(log, stock, holds).withColumn("barred", F.lit(False)))
+    redone, contested = first_pass.limit(0), first_pass
+    while True:
+        rivals = scratch_table(_rivals(contested))
+        mistakes = rivals.where("if(beaten, outcome = 'OK', barred)").select("product_id")
+        if mistakes.isEmpty():
+            break
+        again = _mark_beaten(log.join(mistakes, "product_id", "left_semi"), rivals)
+        again = materialize(again.withColumnRenamed("beaten", "barred"))
+        again = stack(apply_commands(again.where("NOT barred"), stock, holds), again.where("barred"))
+        redone = materialize(stack(redone.join(mistakes, "product_id", "left_anti"), again))
+        judged = stack(first_pass.join(redone, "product_id", "left_anti"), redone)
+        contested = stack(rivals.drop("beaten").join(redone, "product_id", "left_anti"), redone)
+    outcome = F.when(F.col("beaten"), "DUPLICATE").otherwise(F.col("outcome"))
+    return with_answers(_mark_beaten(judged, rivals).withColumn("outcome", outcome).drop("barred", "beaten"))
 
 
 def with_answers(judged: DataFrame) -> DataFrame:
@@ -138,5 +136,23 @@ def active(reservations: DataFrame) -> DataFrame:
     return reservations.where("status = 'RESERVED'").drop("status")
 
 
+def _rivals(judged: DataFrame) -> DataFrame:
+    """The records of the orders that name several products, and whether an earlier one has `beaten` them."""
+    record = F.struct("seq", "product_id")
+    orders = per_key(
+        judged,
+        ["order_id"],
+        is_split=F.min("product_id") != F.max("product_id"),
+        winner=F.min(F.when(F.col("outcome") == "OK", record)),
+    )
+    beaten = is_true(F.expr("seq > winner.seq AND product_id != winner.product_id"))
+    rivals = judged.join(orders.where("is_split"), "order_id")
+    return rivals.select(*_RECORD, "outcome", "barred", beaten.alias("beaten"))
+
+
+def _mark_beaten(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+    return rows.join(rivals.select(*_RECORD, "beaten"), _RECORD, "left").fillna({"beaten": False})
+
+
 def _action(source: str) -> Column:
     return F.create_map(*(F.lit(item) for pair in ACTIONS.items() for item in pair))[F.col(source)]

@@ -1,15 +1,11 @@
 """Streaming jobs over stock and reservations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from backshop.inventory.ledger import changed_stock
-from backshop.inventory.reservations import made_reservations, reserve_once
+from backshop.inventory.consumers import reserve_orders
 from backshop.sources.inputs import Inputs
-from backshop.sources.outputs import Commit, Output
-from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, encode, record_flaw, subscribe
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.sources.outputs import Output
+from backshop.streaming.runner import CATCH_UP, Pace
 
 
 def reservation_stream(
@@ -27,19 +23,5 @@ def reservation_stream(
     returns all answers so far.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    items, held = KeyedTable(output, "inventory_items", "product_id"), KeyedTable(output, "reservations", "order_id")
-
-    def handle(records: DataFrame, commit: Commit) -> None:
-        records = records.withColumn("rejection", record_flaw(ORDER_CREATED))
-        commit.append("rejects", records.where(F.isnotnull("rejection")))
-        usable = records.where(F.isnull("rejection"))
-        stock, known = commit.start(items.lookup, usable), commit.start(held.lookup, usable)
-        judged = commit.append("outcomes", reserve_once(usable, stock.result(), known.result())).result()
-        commit.append(INVENTORY_RESERVED, encode(judged, INVENTORY_RESERVED))
-        items.upsert(commit, changed_stock(judged, stock.result()))
-        held.upsert(commit, made_reservations(judged))
-
-    opening = {items: inputs.table("inventory_items"), held: inputs.table("reservations")}
-    records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), ORDER_CREATED)
-    run_stream(records, handle, output, checkpoint_dir, pace, opening)
+    reserve_orders(source or inputs.stream("topic_events", pace.files_per_batch), inputs, output, checkpoint_dir, pace)
     return output.read("outcomes").select("seq", "order_id", "product_id", "quantity", "success", "reason")

@@ -1,111 +1,112 @@
-"""Following alert rules as samples arrive, in any order.
+"""Following alert rules as samples arrive, in any order, with two streams.
 
-Time is cut into periods, and a sample is stored with each period whose steps can see it. A batch
-evaluates again only the periods of the applications that it has samples for, which gives the *stretches*
-in which a condition held there. Joined across periods, these are the application's alerts. What differs
-from the alerts stored before is announced, so a late sample corrects what was said without it.
+Time is cut into periods, and a sample is filed with each period whose steps can see it. The first stream
+evaluates the rules again in just the periods and applications that a batch has samples for. The second
+turns what it finds into alerts, so a late sample corrects what was said without it.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.functions.logic import is_true, only_if
-from backshop.functions.times import floor_div
-from backshop.monitoring.alerts import ALERT_KEY, AlertRule, breaches, episodes, feeds, firing_step, signal_values
-from backshop.monitoring.series import LOOKBACK, STEP, step_of, time_of
+from backshop.functions.logic import only_if
+from backshop.functions.times import floor_div, micros
+from backshop.monitoring.alert_states import CHANGES, STRETCHES, AlertStates
+from backshop.monitoring.alerts import ALERT_KEY, AlertRule, breaches, episodes, feeds, signal_values
+from backshop.monitoring.series import LOOKBACK, SERIES, STEP, step_of, time_of
+from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.plans.lineage import materialize
-from backshop.sources.inputs import empty_table
-from backshop.sources.outputs import Commit, Output
-from backshop.sources.schemas import SCHEMAS
-from backshop.streaming.runner import Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.sources.files import Folder
+from backshop.sources.outputs import Commit, Layout, Output, follow_log
+from backshop.streaming.runner import Flow, Pace, run_stream
 
 _PERIOD_STEPS = 120
 _PERIOD = ["application", "period"]
+_EVALUATION = [*ALERT_KEY, "period"]
 _IDENTITY = [*ALERT_KEY, "fired_at"]
 
-_KEY = "alert string, application string, instance string, labels string"
-_STRETCHES = f"{_KEY}, period bigint, step bigint, since bigint, peak double"
-_ALERTS = f"{_KEY}, fired_at timestamp, resolved_at timestamp, peak double, state string"
+_EVALUATIONS = f"""
+    alert string, application string, instance string, labels string, period bigint, {STRETCHES},
+    version bigint, newest timestamp
+"""
 
 
-def follow_alerts(
-    samples: DataFrame, rules: Sequence[AlertRule], output: Output, checkpoint_dir: str | None, pace: Pace
-) -> DataFrame:
+def follow_alerts(samples: DataFrame, rules: Sequence[AlertRule], flow: Flow) -> DataFrame:
     """Keep and return `alerts`: every run that fires, each as it would end if no further sample came.
 
     The clock is the last step before the newest sample. By it an alert's `state` is PENDING, FIRING or
     RESOLVED, and `alert_events` gets a row on reaching each of the last two. Late samples add a row
     CORRECTED for an alert that ended otherwise than announced, and WITHDRAWN for one that never was.
     """
-    stored, stretches = KeyedTable(output, "samples", *_PERIOD), KeyedTable(output, "stretches", "application")
-    alerts = KeyedTable(output, "alerts", "application")
+    evaluations = follow_log(flow.spark, flow.folder("conditions"), "evaluations", _EVALUATIONS)
+    flow.run(
+        lambda: _evaluate_rules(samples, rules, *flow.place("conditions")),
+        lambda: _raise_alerts(evaluations, rules, *flow.place()),
+    )
+    return flow.output().read("alerts").where("state != 'WITHDRAWN'")
+
+
+def _evaluate_rules(
+    samples: DataFrame, rules: Sequence[AlertRule], output: Output, checkpoint_dir: str | None, pace: Pace
+) -> None:
+    """Log in `evaluations` all stretches of each rule, series and touched period that has or once had some.
+
+    Every row bears the time of the `newest` sample so far, and each batch has one row that says nothing else.
+    """
 
     def handle(arrived: DataFrame, commit: Commit) -> None:
-        clock = arrived.agg(F.greatest(step_of(F.max("ts")) - 1, F.lit(commit.position.get("clock")))).first()[0]
-        commit.position["clock"] = clock
-        periods = materialize(arrived.select(_PERIOD).distinct())
-        seen = materialize(stored.matching(periods).unionByName(arrived).distinct())
-        stored.upsert(commit, seen)
-
-        watched = periods.select("application").union(output.read("unresolved_applications"))
-        kept = stretches.matching(watched).join(periods, _PERIOD, "left_anti")
-        pieces = materialize(_stretches(seen, periods, rules).unionByName(kept))
-        stretches.upsert(commit, pieces, replaced=watched)
-
-        current = materialize(_alerts(pieces, rules, clock))
-        commit.append("alert_events", _news(alerts.matching(watched), current))
-        alerts.upsert(commit, current, replaced=watched)
-        commit.replace("unresolved_applications", current.where("state != 'RESOLVED'").select("application").distinct())
-
-    first_step, columns = step_of("ts"), empty_table(output.spark, SCHEMAS["metric_samples"]).columns
+        touched = materialize(per_key(arrived, _PERIOD, newest=F.unix_micros(F.max("ts"))))
+        so_far = F.lit(commit.position.get("newest", micros(STEP)))
+        newest, periods = touched.agg(F.greatest(F.max("newest"), so_far), F.collect_set("period")).first()
+        commit.position["newest"] = newest
+
+        def in_touched(rows: DataFrame) -> DataFrame:
+            return rows.join(touched, _PERIOD, "left_semi")
+
+        seen = in_touched(_file_by_period(arrived, f"{output.path}/samples", periods))
+        steps = breaches(signal_values(seen, signals), rules)
+        found = episodes(in_touched(steps.withColumn("period", floor_div(F.col("step"), _PERIOD_STEPS))), "period")
+        in_order = F.sort_array(F.collect_list(F.struct("since", "step", "peak")))
+        found = materialize(per_key(found, _EVALUATION, stretches=in_order))
+        breached = in_touched(_file_by_period(found.select(_EVALUATION), f"{output.path}/breached", periods))
+        evaluated = distinct_keys(breached, *_EVALUATION).join(found, _EVALUATION, "left")
+
+        tick = output.spark.range(1).select(*(F.lit("").alias(name) for name in ALERT_KEY))
+        stamps = {"version": F.lit(commit.number).cast("bigint"), "newest": F.timestamp_micros(F.lit(newest))}
+        commit.append("evaluations", stack(evaluated, tick).withColumns(stamps))
+
+    signals, first_step = [rule.signal for rule in rules], step_of("ts")
     seen_in = F.sequence(*(floor_div(first_step + n, _PERIOD_STEPS) for n in (0, LOOKBACK // STEP - 1)))
-    source = samples.where(feeds([rule.signal for rule in rules])).select(*columns, F.explode(seen_in).alias("period"))
-    schemas = {
-        stored: f"{SCHEMAS['metric_samples']}, period bigint",
-        stretches: _STRETCHES,
-        alerts: _ALERTS,
-        "unresolved_applications": "application string",
-    }
-    opening = {table: empty_table(output.spark, schema) for table, schema in schemas.items()}
-    run_stream(source, handle, output, checkpoint_dir, pace, opening)
-    return alerts.read()
-
-
-def _stretches(samples: DataFrame, periods: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """The runs of breaches inside these periods, whose samples are all given."""
-    steps = breaches(signal_values(samples, [rule.signal for rule in rules]), rules)
-    inside = steps.withColumn("period", floor_div(F.col("step"), _PERIOD_STEPS)).join(periods, _PERIOD, "left_semi")
-    return episodes(inside, "period")
-
-
-def _alerts(stretches: DataFrame, rules: Sequence[AlertRule], clock: int | None) -> DataFrame:
-    """Join each stretch to one that ends at the step before it, and keep the runs that fire."""
-    in_time = Window.partitionBy(*ALERT_KEY).orderBy("since")
-    marked = stretches.withColumn("is_new", F.col("since") > F.lag("step").over(in_time) + 1)
-    joined = marked.withColumn("run", F.count_if("is_new").over(in_time)).groupBy(*ALERT_KEY, "run")
-    joined = joined.agg(F.min("since").alias("since"), F.max("step").alias("step"), F.max("peak").alias("peak"))
-
-    fires, resolves = firing_step(rules), F.col("step") + 1
-    state = F.when(resolves <= F.lit(clock), "RESOLVED").when(fires <= F.lit(clock), "FIRING").otherwise("PENDING")
-    times = time_of(fires).alias("fired_at"), time_of(resolves).alias("resolved_at")
-    return joined.where(fires < resolves).select(*ALERT_KEY, *times, "peak", state.alias("state"))
-
-
-def _news(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The events that take what has been announced about each alert to what is known now."""
-    old, new = (
-        rows.where("state != 'PENDING'").select(*_IDENTITY, F.struct("state", "resolved_at", "peak").alias(name))
-        for name, rows in {"old": before, "new": now}.items()
-    )
-    was_resolved, is_resolved = (is_true(F.col(name)["state"] == "RESOLVED") for name in ("old", "new"))
-    events = F.array(
-        F.when(F.isnull("old"), "FIRING"),
-        F.when(is_resolved & ~was_resolved, "RESOLVED"),
-        F.when(F.isnull("new"), "WITHDRAWN").when(was_resolved & (F.col("old") != F.col("new")), "CORRECTED"),
-    )
-    ending = only_if(is_resolved & (F.col("event") != "FIRING"), resolved_at="new.resolved_at", peak="new.peak")
-    changed = old.join(new, _IDENTITY, "full").withColumn("event", F.explode(F.array_compact(events)))
-    return changed.select("event", *_IDENTITY, *ending)
+    source = samples.where(feeds(signals)).select(*SERIES, "ts", "value", F.explode(seen_in).alias("period"))
+    run_stream(source, handle, output, checkpoint_dir, pace)
+
+
+def _raise_alerts(
+    evaluations: DataFrame, rules: Sequence[AlertRule], output: Output, checkpoint_dir: str | None, pace: Pace
+) -> None:
+    """Event time is that of the newest sample, not a row's own, so the watermark is the clock and drops nothing."""
+
+    def handle(changes: DataFrame, commit: Commit) -> None:
+        timed = changes.withColumns({"fired_at": time_of(F.col("fires")), "resolved_at": time_of(F.col("resolves"))})
+        commit.append("alerts", timed.select(*_IDENTITY, "resolved_at", "peak", "state"), keys=_IDENTITY)
+        ending = only_if(F.expr("state = 'RESOLVED' AND event != 'FIRING'"), resolved_at="resolved_at", peak="peak")
+        events = timed.withColumn("event", F.explode("events"))
+        commit.append("alert_events", events.select("event", *_IDENTITY, *ending))
+
+    holds = {rule.name: rule.hold_seconds // STEP.seconds for rule in rules}
+    states = AlertStates(holds, _PERIOD_STEPS, STEP // timedelta(milliseconds=1))
+    series = evaluations.withWatermark("newest", "1 millisecond").groupBy(*ALERT_KEY)
+    run_stream(series.transformWithState(states, CHANGES, "Update", "EventTime"), handle, output, checkpoint_dir, pace)
+
+
+def _file_by_period(rows: DataFrame, path: str, periods: list[int]) -> DataFrame:
+    """Add rows to a Parquet table partitioned by period, and read back all that it holds for these periods.
+
+    A batch that is tried again adds its rows again, which is harmless because repeated rows count once.
+    """
+    Layout(partition_by=["period"]).write(rows, path)
+    folders = filter(Folder(rows.sparkSession, path).exists, (f"period={period}" for period in periods))
+    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in folders))

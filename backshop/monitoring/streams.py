@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from backshop.monitoring import logs
 from backshop.monitoring.alerts import DEFAULT_RULES, GAUGE_RULES, AlertRule
 from backshop.monitoring.live_alerts import follow_alerts
-from backshop.sources.inputs import Inputs, empty_table
+from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Layout, Output
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.streaming.runner import CATCH_UP, Flow, Pace, run_stream
 
 
 def live_alerting_stream(
@@ -29,7 +28,7 @@ def live_alerting_stream(
     shown as it would end if no further sample came.
     """
     samples = source or Inputs(spark, input_dir).stream("metric_samples", pace.files_per_batch)
-    return follow_alerts(samples, rules, Output(spark, output_dir), checkpoint_dir, pace).drop("peak", "state")
+    return follow_alerts(samples, rules, Flow(spark, output_dir, checkpoint_dir, pace)).drop("peak", "state")
 
 
 def alert_stream(
@@ -46,7 +45,7 @@ def alert_stream(
     Works as `live_alerting_stream`, and also returns each alert's highest reading.
     """
     samples = source or Inputs(spark, input_dir).stream("metric_samples", pace.files_per_batch)
-    return follow_alerts(samples, rules, Output(spark, output_dir), checkpoint_dir, pace).drop("state")
+    return follow_alerts(samples, rules, Flow(spark, output_dir, checkpoint_dir, pace)).drop("state")
 
 
 def log_ingest_stream(
@@ -59,23 +58,17 @@ def log_ingest_stream(
 ) -> DataFrame:
     """Land service logs as a parsed table, storing a line once however late it is repeated.
 
-    Appends to `lines`, in folders by day and application and sorted by trace, and keeps their
-    `line_digests` by minute; returns the counts of what is stored per application, level and day.
+    Appends to `lines`, in folders by day and application and sorted by trace; returns the counts of
+    what is stored per application, level and day.
     """
     output = Output(spark, output_dir)
-    digests = KeyedTable(output, "line_digests", "application", "minute")
 
     def handle(lines: DataFrame, commit: Commit) -> None:
-        known = digests.lookup(lines)
-        parsed = logs.with_json_fields(lines.distinct().join(known, "digest", "left_anti"))
         layout = Layout(partition_by=["day", "application"], sort_by=["trace_id"])
-        commit.append("lines", parsed.withColumn("trace_id", logs.trace_id()).drop("minute"), layout)
-        digests.upsert(commit, known.union(lines.select(known.columns)).distinct())
+        commit.append("lines", logs.with_json_fields(lines).withColumn("trace_id", logs.trace_id()), layout)
 
     lines = logs.with_identity(source or Inputs(spark, input_dir).stream("log_lines", pace.files_per_batch))
-    opening = {digests: empty_table(spark, "application string, minute bigint, digest binary")}
-    minute = F.expr("unix_seconds(ts) div 60")
-    run_stream(lines.withColumn("minute", minute), handle, output, checkpoint_dir, pace, opening)
+    run_stream(lines.dropDuplicates(["digest"]), handle, output, checkpoint_dir, pace)
 
     # An empty folder name reads back as null.
     stored = output.read("lines").fillna({"application": ""})

@@ -15,6 +15,7 @@ from backshop.sources.topics import ORDER_CREATED, ORDER_STATUS_CHANGED, USER_CR
 
 NOTIFYING_TOPICS = (USER_CREATED, USER_ROLE_CHANGED, ORDER_CREATED, ORDER_STATUS_CHANGED)
 MAIL_KEY = ["reference_id", "type"]
+_CONTENT = ("user_id", "verification_token", "roles", "product_id", "quantity")
 
 
 def notices(records: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def new_mails(due: DataFrame, addresses: DataFrame, log: DataFrame) -> DataFrame
     addressed = (
         with_recipients(due)
         .join(addresses.selectExpr("user_id", "email AS cached"), "user_id", "left")
-        .selectExpr(*MAIL_KEY, "seq", "coalesce(recipient_email, cached) AS recipient_email", "ts AS sent_at")
+        .withColumn("recipient_email", F.coalesce("recipient_email", "cached"))
+        .selectExpr(*MAIL_KEY, "seq", "recipient_email", "ts AS sent_at", *_CONTENT)
     )
     return first_per_key(addressed.where("recipient_email IS NOT NULL"), MAIL_KEY).join(log, MAIL_KEY, "left_anti")
 
@@ -90,7 +92,6 @@ def failed_deliveries(reports: DataFrame) -> DataFrame:
     return per_key(reports, MAIL_KEY, failure_reason=F.min_by("error", "seq")).where("failure_reason IS NOT NULL")
 
 
-def with_delivery(mails: DataFrame, failures: DataFrame) -> DataFrame:
-    """Add `status` and `failure_reason`; a mail without a failure is SENT."""
-    status = F.when(F.isnull("failure_reason"), "SENT").otherwise("FAILED")
-    return mails.join(failures, MAIL_KEY, "left").withColumn("status", status)
+def with_status(mails: DataFrame) -> DataFrame:
+    """Add `status`; a mail without a `failure_reason` is SENT."""
+    return mails.withColumn("status", F.when(F.isnull("failure_reason"), "SENT").otherwise("FAILED"))

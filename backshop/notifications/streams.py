@@ -1,25 +1,15 @@
 """Streaming jobs over notifications."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from backshop.notifications.notices import (
-    MAIL_KEY,
-    NOTIFYING_TOPICS,
-    failed_deliveries,
-    new_mails,
-    newer_addresses,
-    notices,
-    with_delivery,
-)
-from backshop.plans.lineage import materialize
-from backshop.sources.inputs import Inputs, empty_table
-from backshop.sources.outputs import Commit, Output
-from backshop.sources.topics import USER_CREATED, incomplete, subscribe
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.notifications.consumers import ATTEMPTS, REPORTS, collect_reports, log_deliveries, queue_mails
+from backshop.notifications.notices import MAIL_KEY, failed_deliveries, latest_addresses
+from backshop.plans.lineage import scratch_table
+from backshop.sources.inputs import Inputs
+from backshop.sources.outputs import Commit, Output, follow_log
+from backshop.streaming.runner import CATCH_UP, Flow, Pace, run_stream
 
-_ADDRESSES = "user_id string, email string, cached_at timestamp, last_seq bigint"
+_LOGGED = (*MAIL_KEY, "seq", "recipient_email", "status", "failure_reason")
 
 
 def notification_stream(
@@ -32,31 +22,42 @@ def notification_stream(
 ) -> DataFrame:
     """Turn four topics into at most one mail per reference and type, and log it as sent or failed.
 
-    No mail is sent here; the relay's mail_result calls say how each attempt ended. They are read once
-    per run, into `failed_deliveries`. Keeps `addresses` and `notifications` and appends to `rejects`;
-    returns the attempts that the stream has logged.
+    The relay's mail_result calls say how each attempt ended. They are read once per run; `mail_delivery_stream`
+    follows them live. Keeps `addresses` and appends to `outbox`, `notifications` and `rejects`; returns the
+    attempts that the stream has logged.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    addresses, log = KeyedTable(output, "addresses", "user_id"), KeyedTable(output, "notifications", *MAIL_KEY)
-    failures = KeyedTable(output, "failed_deliveries", *MAIL_KEY)
+    records = source or inputs.stream("topic_events", pace.files_per_batch)
+    failures = scratch_table(failed_deliveries(inputs.calls("mail_result")))
+    queue_mails(records, inputs, output, checkpoint_dir, pace, failures)
+    return output.read("notifications").where("seq IS NOT NULL").select(*_LOGGED)
 
-    def handle(records: DataFrame, commit: Commit) -> None:
-        commit.append("rejects", incomplete(records, *NOTIFYING_TOPICS))
-        due = materialize(notices(records).select("seq", "ts", "user_id", "email", *MAIL_KEY))
-        cached = addresses.lookup(due)
-        addresses.upsert(commit, newer_addresses(records, cached))
-        log.upsert(commit, with_delivery(new_mails(due, cached, log.lookup(due)), failures.matching(due)))
 
-    with output.commit() as commit:
-        failures.create(commit, failed_deliveries(inputs.calls("mail_result")))
-    opening = {
-        log: inputs.table("notifications").withColumn("seq", F.lit(None).cast("bigint")),
-        addresses: empty_table(spark, _ADDRESSES),
-    }
-    records = subscribe(source or inputs.stream("topic_events", pace.files_per_batch), *NOTIFYING_TOPICS)
-    run_stream(records, handle, output, checkpoint_dir, pace, opening)
-    attempts = log.read().where("seq IS NOT NULL")
-    return attempts.select(*MAIL_KEY, "seq", "recipient_email", "status", "failure_reason")
+def mail_delivery_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
+    calls: DataFrame | None = None,
+) -> DataFrame:
+    """Follow mails and the relay's reports as two live streams, so that a failure reported at any time is logged.
+
+    Mails are queued in the folder `mails` and reports gathered in `relay`, each with its `rejects`. Their
+    join keeps the whole `notifications` log. Returns the new attempts with what was reported on them.
+    """
+    inputs, flow = Inputs(spark, input_dir), Flow(spark, output_dir, checkpoint_dir, pace)
+    records = source or inputs.stream("topic_events", pace.files_per_batch)
+    calls = calls or inputs.stream("service_calls", pace.files_per_batch)
+    attempts = follow_log(spark, flow.folder("mails"), "outbox", ATTEMPTS)
+    reports = follow_log(spark, flow.folder("relay"), "reports", REPORTS)
+    flow.run(
+        lambda: queue_mails(records, inputs, *flow.place("mails")),
+        lambda: collect_reports(calls, *flow.place("relay")),
+        lambda: log_deliveries(attempts, reports, inputs, *flow.place()),
+    )
+    return flow.output().read("notifications").where("seq IS NOT NULL").select(*_LOGGED, "report_seq", "reported_at")
 
 
 def cache_emails_stream(
@@ -69,11 +70,10 @@ def cache_emails_stream(
 ) -> DataFrame:
     """Keep the latest known mail address of every user in `addresses`, and return that table."""
     output = Output(spark, output_dir)
-    addresses = KeyedTable(output, "addresses", "user_id")
 
-    def handle(records: DataFrame, commit: Commit) -> None:
-        addresses.upsert(commit, newer_addresses(records, addresses.matching(records)))
+    def handle(updated: DataFrame, commit: Commit) -> None:
+        commit.append("addresses", updated, keys=["user_id"])
 
-    records = subscribe(source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch), USER_CREATED)
-    run_stream(records, handle, output, checkpoint_dir, pace, {addresses: empty_table(spark, _ADDRESSES)})
-    return addresses.read()
+    records = source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch)
+    run_stream(latest_addresses(records), handle, output, checkpoint_dir, pace)
+    return output.read("addresses")

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
@@ -58,6 +59,12 @@ def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     return kept.select(table.columns).unionByName(changes.select(table.columns))
 
 
+def widen(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with null in each column of the schema that they lack."""
+    lacking = (field for field in StructType.fromDDL(schema) if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name, with null for columns that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

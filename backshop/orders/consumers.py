@@ -9,14 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.inventory.streams import reservation_stream
+from backshop.inventory.consumers import reserve_orders
 from backshop.notifications.notices import MAIL_KEY, with_recipients
 from backshop.notifications.rendering import render
-from backshop.operators.keyed import first_per_key, per_key, stack
+from backshop.operators.keyed import distinct_keys, first_per_key, per_key, stack
 from backshop.orders.intake import admit, order_requests, refused
 from backshop.orders.status import ANNOUNCED_STATUSES
-from backshop.orders.tracking import OrderTracker
-from backshop.plans.lineage import materialize
+from backshop.orders.tracking import track_orders
+from backshop.plans.lineage import materialize, scratch_table
+from backshop.plans.session import broadcast_if_small
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import (
@@ -30,64 +31,54 @@ from backshop.sources.topics import (
     incomplete,
     subscribe,
 )
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.streaming.runner import Flow, Pace
+from backshop.streaming.tables import Table, run_with_tables
 
 
 def take_orders(calls: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
     """Admit create_order calls against the opening stock into `order.created`; the others go to `rejects`."""
-    seen, stock = KeyedTable(output, "seen_orders", "order_id"), KeyedTable(output, "opening_stock", "product_id")
+    seen_orders = Table("seen_orders", ["order_id"], inputs.table("shop_orders").select("order_id"), insert_only=True)
+    opening_stock = Table("opening_stock", ["product_id"], inputs.table("inventory_items"))
 
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        judged = materialize(admit(order_requests(batch, seen.matching(batch)), stock.matching(batch)))
-        seen.upsert(commit, judged.where("rejection IS NULL").select("order_id"))
+    def handle(batch: DataFrame, commit: Commit, seen: DataFrame, stock: DataFrame) -> None:
+        judged = materialize(admit(order_requests(batch, seen), stock))
+        seen_orders.upsert(commit, judged.where("rejection IS NULL"))
         commit.append("rejects", refused(judged))
         commit.append(ORDER_CREATED, encode(judged.where("status = 'NEW'"), ORDER_CREATED))
 
     arguments = ("caller_id", "order_id", "product_id", "quantity", "check_unavailable")
     requests = calls.where("op = 'create_order'").select("seq", "ts", *arguments)
-    opening = {seen: inputs.table("shop_orders").select("order_id"), stock: inputs.table("inventory_items")}
-    run_stream(requests, handle, output, checkpoint_dir, pace, opening)
-
-
-def reserve_orders(records: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
-    """Answer `order.created` with `inventory.reserved`, keeping `inventory_items` and `reservations`."""
-    reservation_stream(inputs.spark, inputs.folders, output.path, checkpoint_dir, pace, source=records)
-
-
-def track_orders(records: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
-    """Keep `shop_orders` from `order.created` and `inventory.reserved`, and publish `order.status-changed`."""
-    tracker = OrderTracker(output, inputs.table("shop_orders"))
-    records = subscribe(records, ORDER_CREATED, INVENTORY_RESERVED)
-    run_stream(records, tracker.handle, output, checkpoint_dir, pace, tracker.opening)
+    run_with_tables(requests, handle, output, checkpoint_dir, pace, seen_orders, opening_stock)
 
 
 def notify_buyers(records: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
     """Queue one mail per order and type in `outbox`, to the address that its user had announced before ordering.
 
-    `outcomes` lists every notice with its recipient and whether it was `queued`.
+    `outcomes` lists every notice with its recipient and whether it was `queued`. Announcements are read once per run.
     """
-    notified, addresses = KeyedTable(output, "notified", *MAIL_KEY), KeyedTable(output, "announcements", "user_id")
+    notified = Table("notified", MAIL_KEY, inputs.table("notifications").select(MAIL_KEY), insert_only=True)
+    addresses = scratch_table(complete(inputs.records(USER_CREATED), USER_CREATED).select("seq", "user_id", "email"))
     announced = F.when(F.col("status").isin(*ANNOUNCED_STATUSES), F.col("status"))
     kind = F.concat(F.lit("ORDER_"), F.when(F.col("topic") == ORDER_CREATED, "CREATED").otherwise(announced))
 
-    def handle(batch: DataFrame, commit: Commit) -> None:
+    def notices(rows: DataFrame) -> DataFrame:
+        due = complete(rows, ORDER_CREATED, ORDER_STATUS_CHANGED).withColumn("type", kind).where("type IS NOT NULL")
+        return due.withColumnRenamed("order_id", "reference_id").drop("raw")
+
+    def handle(batch: DataFrame, commit: Commit, known: DataFrame) -> None:
         commit.append("rejects", incomplete(batch, ORDER_CREATED, ORDER_STATUS_CHANGED))
-        due = complete(batch, ORDER_CREATED, ORDER_STATUS_CHANGED).withColumn("type", kind).where("type IS NOT NULL")
-        due = materialize(first_per_key(due.withColumnRenamed("order_id", "reference_id").drop("raw"), MAIL_KEY))
-        addressed = with_recipients(stack(due, addresses.lookup(due))).where("type IS NOT NULL")
-        sent = notified.matching(due).withColumn("sent", F.lit(True))
+        due = materialize(first_per_key(notices(batch), MAIL_KEY))
+        of_buyers = addresses.join(broadcast_if_small(distinct_keys(due, "user_id")), "user_id", "left_semi")
+        addressed = with_recipients(stack(due, materialize(of_buyers))).where("type IS NOT NULL")
+        sent = known.withColumn("sent", F.lit(True))
         queued = F.isnull("sent") & F.isnotnull("recipient_email")
         outcomes = addressed.join(sent, MAIL_KEY, "left").withColumn("queued", queued).drop("sent", "email")
         mails = commit.append("outcomes", outcomes).result().where("queued")
         commit.append("outbox", render(mails, "recipient_email"))
-        notified.upsert(commit, mails.select(MAIL_KEY))
+        notified.upsert(commit, mails)
 
-    opening = {
-        notified: inputs.table("notifications").select(MAIL_KEY),
-        addresses: complete(inputs.records(USER_CREATED), USER_CREATED).select("seq", "user_id", "email"),
-    }
-    run_stream(subscribe(records, ORDER_CREATED, ORDER_STATUS_CHANGED), handle, output, checkpoint_dir, pace, opening)
+    records = subscribe(records, ORDER_CREATED, ORDER_STATUS_CHANGED)
+    run_with_tables(records, handle, output, checkpoint_dir, pace, notified, asking=notices(records))
 
 
 # Each consumer with the topics that it reads, after those that publish them; and who publishes each topic.
@@ -100,17 +91,17 @@ CONSUMERS: dict[str, tuple[Callable, tuple[str, ...]]] = {
 _PUBLISHERS = {ORDER_CREATED: "intake", INVENTORY_RESERVED: "reservation", ORDER_STATUS_CHANGED: "status"}
 
 
-def run_consumer(name: str, inputs: Inputs, root: str, checkpoints: str | None = None, pace: Pace = CATCH_UP) -> None:
-    """Run one consumer in `<root>/<name>`, on the topics that the others have published under the same root."""
+def run_consumer(name: str, inputs: Inputs, flow: Flow) -> None:
+    """Run one consumer of the flow, on the topics that the others have published."""
     consume, topics = CONSUMERS[name]
-    streams = [follow_topic(inputs.spark, f"{root}/{_PUBLISHERS[topic]}", topic) for topic in topics]
-    source = stack(*streams) if streams else inputs.stream("service_calls", pace.files_per_batch)
-    consume(source, inputs, Output(inputs.spark, f"{root}/{name}"), checkpoints and f"{checkpoints}/{name}", pace)
+    streams = [follow_topic(inputs.spark, flow.folder(_PUBLISHERS[topic]), topic) for topic in topics]
+    source = stack(*streams) if streams else inputs.stream("service_calls", flow.pace.files_per_batch)
+    consume(source, inputs, *flow.place(name))
 
 
-def progress(inputs: Inputs, root: str) -> DataFrame:
+def progress(flow: Flow) -> DataFrame:
     """Each admitted order with what the consumers have written about it so far."""
-    intake, reservation, status, notification = (Output(inputs.spark, f"{root}/{name}") for name in CONSUMERS)
+    intake, reservation, status, notification = map(flow.output, CONSUMERS)
     fields = F.from_json("value", "product_id string, quantity int").alias("fields")
     admitted = intake.read(ORDER_CREATED).select(F.col("key").alias("order_id"), "seq", fields)
     results = reservation.read("outcomes").selectExpr("seq", "if(outcome = 'OK', 'RESERVED', outcome) AS result")

@@ -9,7 +9,7 @@ from backshop.inventory.stock import check_availability
 from backshop.operators.keyed import mark_preceded
 
 
-def order_requests(calls: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+def order_requests(calls: DataFrame, orders: DataFrame) -> DataFrame:
     """create_order calls as requests, each with its `rejection`, which is null if the request counts.
 
     A valid call is a DUPLICATE if its order is among `orders` or in an earlier valid call.
@@ -31,11 +31,8 @@ def order_requests(calls: DataFrame, orders: DataFrame | None = None) -> DataFra
         flaw.alias("rejection"),
     )
     requests = mark_preceded(requests, ["order_id"], F.isnull("rejection"))
-    repeated = F.col("preceded")
-    if orders is not None:
-        requests = requests.join(orders.selectExpr("order_id", "true AS stored"), "order_id", "left")
-        repeated |= F.col("stored")
-    rejection = F.coalesce("rejection", F.when(repeated, "DUPLICATE"))
+    requests = requests.join(orders.selectExpr("order_id", "true AS stored"), "order_id", "left")
+    rejection = F.coalesce("rejection", F.when(F.col("preceded") | F.col("stored"), "DUPLICATE"))
     return requests.withColumn("rejection", rejection).drop("preceded", "stored")
 
 

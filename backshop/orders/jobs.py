@@ -7,7 +7,7 @@ from backshop.functions.logic import only_if, or_zero
 from backshop.functions.times import utc_day
 from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
 from backshop.notifications.rendering import render
-from backshop.operators.keyed import stack, upsert
+from backshop.operators.keyed import distinct_keys, stack, upsert
 from backshop.orders import saga
 from backshop.orders.audit import topic_findings
 from backshop.orders.exports import read_export
@@ -20,6 +20,7 @@ from backshop.orders.status import (
     apply_results,
     judge_cancellations,
     release_requests,
+    stock_requests,
     with_first_result,
 )
 from backshop.plans.lineage import materialize
@@ -27,6 +28,7 @@ from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Layout, Output
 from backshop.sources.schemas import SCHEMAS
 from backshop.sources.topics import (
+    INVENTORY_REQUESTED,
     INVENTORY_RESERVED,
     ORDER_CREATED,
     ORDER_STATUS_CHANGED,
@@ -34,6 +36,7 @@ from backshop.sources.topics import (
     complete,
     encode,
     incomplete,
+    publish,
     publish_once,
 )
 
@@ -42,12 +45,14 @@ def order_saga(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     """Run a batch of order requests end to end: admit, reserve, set the status, compensate, notify.
 
     Admission sees the opening stock, and the stock of cancelled orders returns only after the batch.
+    A request for an order that is stored or has a reservation is a duplicate.
     Writes `rejects`, `new_shop_orders`, `new_reservations`, `inventory_items`, `outbox` and the three
     order and stock topics; returns each order with its final status and the number of mails queued for it.
     """
     inputs = Inputs(spark, input_dir)
     stock, no_reservations = inputs.table("inventory_items"), empty_table(spark, SCHEMAS["reservations"])
-    requests = materialize(admit(order_requests(inputs.calls("create_order")), stock))
+    known = distinct_keys(stack(inputs.table("shop_orders"), inputs.table("reservations")), "order_id")
+    requests = materialize(admit(order_requests(inputs.calls("create_order"), known), stock))
     log = materialize(saga.batch_commands(requests, inputs.calls("cancel_order")))
     judged = materialize(apply_commands(log, stock, no_reservations))
     steps = saga.transitions(judged)
@@ -58,7 +63,7 @@ def order_saga(spark: SparkSession, input_dir: str, output_dir: str | None = Non
         commit.replace("new_reservations", changed_reservations(judged, no_reservations))
         commit.replace("inventory_items", upsert(stock, changed_stock(judged, stock), ["product_id"]))
         for topic, records in saga.topic_records(steps).items():
-            commit.replace(topic, records)
+            publish(commit, topic, records)
         notices = saga.addressed_notices(steps, complete(inputs.records(USER_CREATED), USER_CREATED))
         outbox = commit.replace("outbox", render(notices, "recipient_email"))
     return saga.batch_report(requests, orders.result(), outbox.result())
@@ -77,7 +82,7 @@ def order_intake(spark: SparkSession, input_dir: str, output_dir: str | None = N
         commit.replace("rejects", refused(judged))
         admitted = judged.where("status = 'NEW'").withColumn("updated_at", F.col("ts"))
         commit.replace("shop_orders", orders.unionByName(admitted.select(*ORDER_COLUMNS)))
-        commit.replace(ORDER_CREATED, encode(admitted, ORDER_CREATED))
+        publish(commit, ORDER_CREATED, encode(admitted, ORDER_CREATED))
     return judged.select("seq", "order_id", "outcome", "status", "created_at")
 
 
@@ -95,7 +100,7 @@ def apply_reservation_results(spark: SparkSession, input_dir: str, output_dir: s
     outcomes, changed = apply_results(results, answered)
     with Output(spark, output_dir).commit() as commit:
         commit.replace("shop_orders", stack(answered.where("result IS NULL"), changed).select(*ORDER_COLUMNS))
-        commit.replace(ORDER_STATUS_CHANGED, encode(changed, ORDER_STATUS_CHANGED, "updated_at"))
+        publish(commit, ORDER_STATUS_CHANGED, encode(changed, ORDER_STATUS_CHANGED, "updated_at"))
         outcomes = commit.replace("outcomes", outcomes).result()
         unknown = outcomes.where("outcome = 'UNKNOWN_ORDER'").selectExpr(*records.columns, "outcome AS rejection")
         commit.replace("rejects", incomplete(records, INVENTORY_RESERVED).unionByName(unknown))
@@ -105,8 +110,8 @@ def apply_reservation_results(spark: SparkSession, input_dir: str, output_dir: s
 def cancel_orders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply cancellation requests after checking who asks and what status the order has.
 
-    Writes `outcomes`, `shop_orders`, `release_requests` and the topic `order.status-changed`;
-    returns one row per call.
+    Writes `outcomes`, `shop_orders`, `release_requests` and the topics `order.status-changed` and
+    `inventory.requested`; returns one row per call.
     """
     inputs = Inputs(spark, input_dir)
     orders = inputs.table("shop_orders")
@@ -116,7 +121,8 @@ def cancel_orders(spark: SparkSession, input_dir: str, output_dir: str | None =
         changed = judged.where(cancels).withColumns({"status": F.col("outcome"), "updated_at": F.col("ts")})
         commit.replace("shop_orders", upsert(orders, changed, ["order_id"]))
         commit.replace("release_requests", release_requests(changed))
-        commit.replace(ORDER_STATUS_CHANGED, encode(changed, ORDER_STATUS_CHANGED))
+        publish(commit, ORDER_STATUS_CHANGED, encode(changed, ORDER_STATUS_CHANGED))
+        publish(commit, INVENTORY_REQUESTED, stock_requests(changed.where("release_stock"), release=True))
     return judged.select("seq", "order_id", "outcome", *only_if(cancels, owner_id="user_id"), "release_stock")
 
 

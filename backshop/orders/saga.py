@@ -13,15 +13,22 @@ from backshop.operators.keyed import first_per_key, last_per_key, per_key, stack
 from backshop.orders.status import ORDER_COLUMNS, ORDER_CONTENT
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, ORDER_STATUS_CHANGED, encode
 
+REJECT_COLUMNS = ("seq", "op", "ts", "order_id", "product_id", "quantity", "rejection")
+
 # A ledger position after every real one.
 _AFTER_THE_BATCH = 2**63 - 1
 
 _CARRIED = ("user_id", "created_at", "created_seq")
 
 
+def as_placed(requests: DataFrame) -> DataFrame:
+    """The requests that count, with the `created_at` and `created_seq` of their order."""
+    return requests.where("rejection IS NULL").withColumns({"created_at": F.col("ts"), "created_seq": F.col("seq")})
+
+
 def batch_commands(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The reservations of the admitted requests, followed by their releases, which so serve no other order."""
-    admitted = _as_placed(requests.where("status = 'NEW'")).withColumn("admitted", F.lit(True))
+    admitted = as_placed(requests.where("status = 'NEW'")).withColumn("admitted", F.lit(True))
     releases = _release_commands(cancellations, admitted).withColumn("seq", F.lit(_AFTER_THE_BATCH))
     return stack(_reservation_commands(admitted), releases)
 
@@ -31,8 +38,8 @@ def live_commands(requests: DataFrame, calls: DataFrame, earlier_orders: DataFra
 
     The reservation doubles as the stock check, so only an unchecked request is admitted without stock.
     """
-    placed = _as_placed(requests).withColumn("admitted", F.col("unchecked"))
-    cancellable = stack(placed, earlier_orders.where("status = 'RESERVED'"))
+    placed = as_placed(requests).withColumn("admitted", F.col("unchecked"))
+    cancellable = stack(placed, earlier_orders)
     return stack(
         _reservation_commands(placed),
         _release_commands(calls.where("op = 'cancel_order'"), cancellable),
@@ -45,7 +52,7 @@ def invalid_calls(requests: DataFrame, calls: DataFrame) -> DataFrame:
     flaw = F.when(F.col("op") == "set_stock", stock_count_flaw()).when(F.isnull("order_id"), "MISSING_ORDER_ID")
     others = calls.where("op != 'create_order'").withColumn("rejection", flaw)
     invalid = stack(requests.withColumn("op", F.lit("create_order")), others).where("rejection IS NOT NULL")
-    return invalid.select("seq", "op", "ts", "order_id", "product_id", "quantity", "rejection")
+    return invalid.select(*REJECT_COLUMNS)
 
 
 def transitions(judged: DataFrame) -> DataFrame:
@@ -92,11 +99,6 @@ def batch_report(requests: DataFrame, orders: DataFrame, outbox: DataFrame) -> D
     )
 
 
-def _as_placed(requests: DataFrame) -> DataFrame:
-    """The requests that count, with the `created_at` and `created_seq` of their order."""
-    return requests.where("rejection IS NULL").withColumns({"created_at": F.col("ts"), "created_seq": F.col("seq")})
-
-
 def _reservation_commands(placed: DataFrame) -> DataFrame:
     """A reservation for each request. If it fails, an `admitted` order is cancelled and any other rejected."""
     return commands(placed, RESERVE, *_CARRIED, F.col("seq").alias("last_seq"), "admitted")

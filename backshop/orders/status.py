@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from backshop.functions.access import may_access_order
 from backshop.functions.logic import is_true
-from backshop.operators.keyed import first_per_key, mark_preceded
+from backshop.operators.keyed import first_per_key, mark_preceded, widen
 from backshop.plans.lineage import materialize
+from backshop.sources.topics import INVENTORY_REQUESTED, encode
 
 ORDER_STATUSES = ("NEW", "RESERVED", "PAID", "SHIPPED", "COMPLETED", "CANCELLED")
 LIVE_STATUSES = ("RESERVED", "PAID", "SHIPPED", "COMPLETED")
@@ -70,10 +71,15 @@ def apply_results(results: DataFrame, answered: DataFrame) -> Handled:
 
 
 def judge_cancellations(calls: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each cancel_order call with its order's stored columns, its `outcome` and `release_stock`."""
+    """Each cancel_order call with its order's stored columns, its `outcome` and `release_stock`.
+
+    An order that has a `created_seq` is not found by the calls before that.
+    """
+    found = _with_orders(calls, widen(orders, "created_seq bigint"), "left")
+    found = found.withColumn("status", F.when(~_is_too_early(), F.col("status"))).drop("created_seq")
     permitted = F.isnotnull("status") & may_access_order()
     cancellable = F.col("status").isin(*CANCELLABLE_STATUSES)
-    asked = mark_preceded(_with_orders(calls, orders, "left"), ["order_id"], permitted & cancellable)
+    asked = mark_preceded(found, ["order_id"], permitted & cancellable)
     outcome = (
         F.when(F.isnull("status"), "NOT_FOUND")
         .when(~permitted, "FORBIDDEN")
@@ -91,12 +97,12 @@ def judge_cancellations(calls: DataFrame, orders: DataFrame) -> DataFrame:
 def advance(orders: DataFrame, results: DataFrame, cancellations: DataFrame) -> Handled:
     """Apply interleaved results and cancel_order calls. The outcomes are the real status changes.
 
-    Each is the order after the change, with `cause_seq` and `release_stock`. Calls that came before
-    an order's `created_seq` (null for an order known from the start) find no order and do nothing,
-    whereas a result that came before its order still applies.
+    Each is the order after the change, with `cause_seq`, `release_stock` and the `cause` of a
+    cancellation. Calls that came before an order's `created_seq` (null for an order known from the start)
+    find no order and do nothing, whereas a result that came before its order still applies.
     """
     calls = _with_orders(cancellations, orders.select("order_id", "user_id", "created_seq"), "inner")
-    effective = calls.where(may_access_order() & ~is_true(F.col("seq") < F.col("created_seq")))
+    effective = calls.where(may_access_order() & ~_is_too_early())
     first_calls = first_per_key(effective.select("order_id", "seq", "ts"), ["order_id"]).selectExpr(
         "order_id", "struct(seq, ts, 'CANCELLED' AS status) AS call"
     )
@@ -104,9 +110,10 @@ def advance(orders: DataFrame, results: DataFrame, cancellations: DataFrame) ->
     result = F.when(~is_true(F.col("call.seq") < F.col("result.seq")), F.col("result"))
     status_at_call = F.coalesce(result["status"], "status")
     call = F.when(status_at_call.isin(*CANCELLABLE_STATUSES), F.col("call"))
+    no_stock = F.when(result["status"] == "CANCELLED", "NO_STOCK")
     steps = F.array(
-        result.withField("release_stock", F.lit(False)),
-        call.withField("release_stock", status_at_call == "RESERVED"),
+        result.withField("release_stock", F.lit(False)).withField("cause", no_stock),
+        call.withField("release_stock", status_at_call == "RESERVED").withField("cause", F.lit("CALLER")),
     )
     answered = with_first_result(orders, results).join(first_calls, "order_id", "left")
     advanced = materialize(answered.select(*orders.columns, F.array_compact(steps).alias("steps")))
@@ -116,7 +123,8 @@ def advance(orders: DataFrame, results: DataFrame, cancellations: DataFrame) ->
             {"status": F.coalesce("step.status", "status"), "updated_at": F.coalesce("step.ts", "updated_at")}
         )
 
-    changes = after(F.explode("steps")).selectExpr(*ORDER_COLUMNS, "step.seq AS cause_seq", "step.release_stock")
+    causes = "step.seq AS cause_seq", "step.release_stock", "step.cause"
+    changes = after(F.explode("steps")).selectExpr(*ORDER_COLUMNS, *causes)
     closing = after(F.try_element_at("steps", F.lit(-1))).where("step IS NOT NULL OR created_seq IS NOT NULL")
     return Handled(changes, closing.select(*ORDER_COLUMNS))
 
@@ -126,5 +134,14 @@ def release_requests(changes: DataFrame) -> DataFrame:
     return changes.where("release_stock").selectExpr("order_id", "product_id", "quantity", "updated_at AS ts")
 
 
+def stock_requests(orders: DataFrame, release: bool) -> DataFrame:
+    """Records of `inventory.requested` that ask to release or to reserve the stock of these orders."""
+    return encode(orders.withColumn("release", F.lit(release)), INVENTORY_REQUESTED)
+
+
+def _is_too_early() -> Column:
+    return is_true(F.col("seq") < F.col("created_seq"))
+
+
 def _with_orders(calls: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     return calls.select("seq", "ts", "order_id", "caller_id", "caller_roles").join(orders, "order_id", how)

@@ -5,25 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.inventory.ledger import apply_commands, changed_reservations, changed_stock
-from backshop.operators.keyed import upsert
-from backshop.orders import consumers, saga
-from backshop.orders.intake import order_requests
+from backshop.inventory.consumers import serve_requests
+from backshop.operators.keyed import stack
+from backshop.orders import consumers, live_saga
+from backshop.orders.compensation import manage_orders, settled_orders
 from backshop.orders.replica import changed_orders, order_record_flaw
-from backshop.orders.status import ORDER_COLUMNS, ORDER_CONTENT
-from backshop.orders.tracking import OrderTracker
-from backshop.orders.watch import answer_states, order_timings
-from backshop.plans.lineage import materialize
-from backshop.sources.inputs import Inputs, empty_table
+from backshop.orders.status import ORDER_CONTENT
+from backshop.orders.tracking import expected_changes, track_orders
+from backshop.orders.watch import order_timings, update_watch_list
+from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
-from backshop.sources.schemas import SCHEMAS
-from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, ORDER_STATUS_CHANGED, subscribe
-from backshop.streaming.merging import run_merged_stream
-from backshop.streaming.runner import CATCH_UP, Pace, run_linked, run_stream
-from backshop.streaming.state import KeyedTable
-
-_SAGA_ORDERS = f"{SCHEMAS['shop_orders']}, cause string, created_seq bigint, last_seq bigint"
-_WATCHED_ORDERS = "order_id string, created_at timestamp, answered_at timestamp, state string"
+from backshop.sources.topics import (
+    INVENTORY_REQUESTED,
+    INVENTORY_RESERVED,
+    ORDER_CREATED,
+    ORDER_STATUS_CHANGED,
+    follow_topic,
+    subscribe,
+)
+from backshop.streaming.merging import Merge
+from backshop.streaming.runner import CATCH_UP, Flow, Pace, run_stream
+from backshop.streaming.tables import Table, run_with_tables
 
 
 def order_saga_stream(
@@ -39,37 +41,14 @@ def order_saga_stream(
     Keeps `requests`, `new_shop_orders`, `new_reservations` and `inventory_items` current and appends to
     `rejects` and the three order and stock topics; returns every order's status and the call that set it.
     """
-    inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    asked, orders = KeyedTable(output, "requests", "order_id"), KeyedTable(output, "new_shop_orders", "order_id")
-    held = KeyedTable(output, "new_reservations", "order_id")
-    items = KeyedTable(output, "inventory_items", "product_id")
-
-    def handle(calls: DataFrame, commit: Commit) -> None:
-        stored = asked.lookup(calls)
-        requests = materialize(order_requests(calls.where("op = 'create_order'"), stored))
-        commit.append("rejects", saga.invalid_calls(requests, calls))
-        log = materialize(saga.live_commands(requests, calls, stored))
-        stock, reservations = items.lookup(log), held.lookup(log)
-        judged = materialize(apply_commands(log, stock, reservations))
-        steps = saga.transitions(judged)
-        asked.upsert(commit, saga.closing_orders(steps))
-        orders.upsert(commit, saga.closing_orders(steps).where("status != 'REJECTED'").select(*ORDER_COLUMNS))
-        held.upsert(commit, changed_reservations(judged, reservations))
-        items.upsert(commit, changed_stock(judged, stock))
-        for topic, records in saga.topic_records(steps).items():
-            commit.append(topic, records)
-
-    opening = {
-        asked: empty_table(spark, _SAGA_ORDERS),
-        orders: empty_table(spark, SCHEMAS["shop_orders"]),
-        held: empty_table(spark, SCHEMAS["reservations"]),
-        items: inputs.table("inventory_items"),
-    }
-    arguments = ("caller_id", "caller_roles", "order_id", "product_id", "quantity", "check_unavailable")
-    calls = (source or inputs.stream("service_calls", pace.files_per_batch)).select("seq", "op", "ts", *arguments)
-    calls = calls.where(F.col("op").isin("create_order", "cancel_order", "set_stock"))
-    run_stream(calls, handle, output, checkpoint_dir, pace, opening)
-    return asked.read().select("order_id", "product_id", "status", "cause", "last_seq")
+    inputs, flow = Inputs(spark, input_dir), Flow(spark, output_dir, checkpoint_dir, pace)
+    calls = source or inputs.stream("service_calls", pace.files_per_batch)
+    commands = live_saga.follow_commands(spark, flow.folder("routing"))
+    flow.run(
+        lambda: live_saga.route_calls(calls, *flow.place("routing")),
+        lambda: live_saga.carry_out(commands, inputs, *flow.place()),
+    )
+    return flow.output().read("requests").select("order_id", "product_id", "status", "cause", "last_seq")
 
 
 def linked_order_streams(
@@ -84,10 +63,40 @@ def linked_order_streams(
     Each has a folder of its name in the output and checkpoint folders; `consumers.run_consumer` runs one
     alone. Returns every admitted order with its reservation result, status and mails.
     """
-    inputs, root = Inputs(spark, input_dir), Output(spark, output_dir).path
-    run = partial(consumers.run_consumer, root=root, checkpoints=checkpoint_dir, pace=pace)
-    run_linked(spark, root, [partial(run, name, inputs) for name in consumers.CONSUMERS], pace)
-    return consumers.progress(inputs, root)
+    inputs, flow = Inputs(spark, input_dir), Flow(spark, output_dir, checkpoint_dir, pace)
+    flow.run(*(partial(consumers.run_consumer, name, inputs, flow) for name in consumers.CONSUMERS))
+    return consumers.progress(flow)
+
+
+def order_compensation_streams(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    end_of_input: bool = False,
+    source: DataFrame | None = None,
+    calls: DataFrame | None = None,
+) -> DataFrame:
+    """Run orders and inventory as streams that answer each other, so that a cancellation frees stock for later orders.
+
+    They write to the folders `orders` and `inventory`. Records and calls are put in order as for
+    `order_status_stream`, so the last ones wait for the other source or the `end_of_input`. Returns every
+    order that was placed or cancelled so far, with its status and the units released for it.
+    """
+    inputs, flow = Inputs(spark, input_dir), Flow(spark, output_dir, checkpoint_dir, pace)
+    arrivals = _with_cancellations(inputs, flow, source, calls, ORDER_CREATED)
+    answers = subscribe(follow_topic(spark, flow.folder("inventory"), INVENTORY_RESERVED), INVENTORY_RESERVED)
+    requests = follow_topic(spark, flow.folder("orders"), INVENTORY_REQUESTED)
+
+    def orders() -> None:
+        manage_orders(stack(arrivals.follow(), answers), inputs, *flow.place("orders"))
+
+    def inventory() -> None:
+        serve_requests(requests, inputs, *flow.place("inventory"))
+
+    flow.run(partial(arrivals.run, end_of_input or output_dir is None), orders, inventory, orders)
+    return settled_orders(flow.output("orders"), flow.output("inventory"))
 
 
 def order_status_stream(
@@ -102,32 +111,22 @@ def order_status_stream(
 ) -> DataFrame:
     """Run the order state machine over creations, reservation results and cancellations.
 
-    Keeps `shop_orders` and the `waiting_results` that came before their order, and appends to
-    `status_changes`, `release_requests`, `rejects` and the topic `order.status-changed`.
+    Keeps `shop_orders` and the `early_results` that came before their order, and appends to `status_changes`,
+    `release_requests`, `rejects` and the topics `order.status-changed` and `inventory.requested`.
 
     Rows of the source that is ahead are held back, also between runs, until the other catches up or
     `end_of_input` is set; a run without an output folder cannot be resumed and so ends the input. Returns
     all changes so far, and those that the held rows would make if nothing else came.
     """
-    inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    tracker = OrderTracker(output, inputs.table("shop_orders"))
-    # The other calls are only read to tell how far their source has come.
-    relevant = "op IS NULL OR op = 'cancel_order'"
-
-    def handle(batch: DataFrame, commit: Commit) -> None:
-        tracker.handle(batch.where(relevant), commit)
-
-    records = source or inputs.stream("topic_events", pace.files_per_batch)
-    calls = calls or inputs.stream("service_calls", pace.files_per_batch)
-    sources = {
-        "records": subscribe(records, ORDER_CREATED, INVENTORY_RESERVED),
-        "calls": calls.select("seq", "op", "ts", "order_id", "caller_id", "caller_roles"),
-    }
-    ended = end_of_input or output_dir is None
-    held = run_merged_stream(sources, handle, output, checkpoint_dir, pace, tracker.opening, ended).where(relevant)
-    changes = output.read("status_changes")
-    if not held.isEmpty():
-        changes = changes.unionByName(tracker.effects(held).changes)
+    inputs, flow = Inputs(spark, input_dir), Flow(spark, output_dir, checkpoint_dir, pace)
+    arrivals = _with_cancellations(inputs, flow, source, calls, ORDER_CREATED, INVENTORY_RESERVED)
+    flow.run(
+        partial(arrivals.run, end_of_input or output_dir is None),
+        lambda: track_orders(arrivals.follow(), inputs, *flow.place()),
+    )
+    changes = flow.output().read("status_changes")
+    if held := arrivals.held():
+        changes = changes.unionByName(expected_changes(held, flow.output()))
     return changes.withColumnRenamed("updated_at", "changed_at").select(
         "order_id", "status", "user_id", "product_id", "quantity", "cause_seq", "changed_at", "release_stock"
     )
@@ -147,18 +146,17 @@ def order_upsert_stream(
     returns the stored table.
     """
     inputs, output = Inputs(spark, input_dir), Output(spark, output_dir)
-    orders = KeyedTable(output, "shop_orders", "order_id")
+    orders = Table("shop_orders", ["order_id"], inputs.table("shop_orders").withColumn("version", F.expr("0L")))
 
-    def handle(records: DataFrame, commit: Commit) -> None:
+    def handle(records: DataFrame, commit: Commit, stored: DataFrame) -> None:
         records = records.withColumn("rejection", order_record_flaw())
         commit.append("rejects", records.where("rejection IS NOT NULL"))
-        usable = records.where("rejection IS NULL")
-        orders.upsert(commit, changed_orders(usable, orders.lookup(usable)))
+        orders.upsert(commit, changed_orders(records.where("rejection IS NULL"), stored))
 
-    opening = {orders: inputs.table("shop_orders").withColumn("version", F.lit(0).cast("bigint"))}
     records = source or inputs.stream("topic_events", pace.files_per_batch)
-    run_stream(subscribe(records, ORDER_CREATED, ORDER_STATUS_CHANGED), handle, output, checkpoint_dir, pace, opening)
-    return orders.read().select(*ORDER_CONTENT, "status", "version", "created_at", "updated_at")
+    records = subscribe(records, ORDER_CREATED, ORDER_STATUS_CHANGED)
+    run_with_tables(records, handle, output, checkpoint_dir, pace, orders)
+    return output.read(orders.name).select(*ORDER_CONTENT, "status", "version", "created_at", "updated_at")
 
 
 def unanswered_orders_stream(
@@ -176,19 +174,19 @@ def unanswered_orders_stream(
     fall due; returns the list.
     """
     output = Output(spark, output_dir)
-    watch_list = KeyedTable(output, "watch_list", "order_id")
-
-    def handle(updated: DataFrame, commit: Commit) -> None:
-        clock = F.greatest(F.unix_micros(F.max("seen_at")), F.lit(commit.position.get("clock")))
-        commit.position["clock"] = updated.agg(clock).first()[0]
-        open_orders = upsert(output.read("waiting").drop("state"), updated, ["order_id"])
-        states = answer_states(open_orders, commit.position["clock"])
-        commit.replace("waiting", states.where("state = 'WAITING'"))
-        withdrawn = states.where("state = 'ANSWERED'").join(watch_list.matching(updated), "order_id", "left_semi")
-        watch_list.upsert(commit, states.where(overdue).unionByName(withdrawn))
-
-    overdue = F.col("state").isin("UNANSWERED", "LATE")
-    opening = {table: empty_table(spark, _WATCHED_ORDERS) for table in (watch_list, "waiting")}
     timings = order_timings(source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch))
-    run_stream(timings, handle, output, checkpoint_dir, pace, opening, output_mode="update")
-    return watch_list.read().where(overdue)
+    run_stream(timings, update_watch_list, output, checkpoint_dir, pace)
+    return output.read("watch_list").where("state != 'ANSWERED'")
+
+
+def _with_cancellations(
+    inputs: Inputs, flow: Flow, records: DataFrame | None, calls: DataFrame | None, *topics: str
+) -> Merge:
+    """The topics' records and the cancel_order calls. The other calls only tell how far their source has come."""
+    records = records or inputs.stream("topic_events", flow.pace.files_per_batch)
+    calls = calls or inputs.stream("service_calls", flow.pace.files_per_batch)
+    sources = {
+        "records": subscribe(records, *topics),
+        "calls": calls.select("seq", "op", "ts", "order_id", "caller_id", "caller_roles"),
+    }
+    return Merge(flow, "arrivals", sources, wanted="op IS NULL OR op = 'cancel_order'")

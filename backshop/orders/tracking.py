@@ -4,12 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from backshop.operators.keyed import first_per_key, stack
-from backshop.orders.status import advance, announced_orders, release_requests
+from backshop.operators.keyed import first_per_key, stack, widen
+from backshop.orders.status import advance, announced_orders, release_requests, stock_requests
 from backshop.plans.lineage import materialize
-from backshop.sources.inputs import empty_table
+from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import (
+    INVENTORY_REQUESTED,
     INVENTORY_RESERVED,
     ORDER_CREATED,
     ORDER_STATUS_CHANGED,
@@ -17,10 +18,11 @@ from backshop.sources.topics import (
     encode,
     incomplete,
 )
-from backshop.streaming.state import KeyedTable
+from backshop.streaming.runner import Pace
+from backshop.streaming.tables import Table, run_with_tables
 
-_WAITING_RESULTS = "order_id string, seq bigint, ts timestamp, success boolean"
-_CALL_FIELDS = "op string, caller_id string, caller_roles array<string>"
+CALL_FIELDS = "op string, caller_id string, caller_roles array<string>"
+_EARLY_RESULTS = "order_id string, seq bigint, ts timestamp, success boolean"
 
 
 class Effects(NamedTuple):
@@ -28,32 +30,41 @@ class Effects(NamedTuple):
 
     changes: DataFrame
     orders: DataFrame
-    waiting: DataFrame
+    early: DataFrame
 
 
-class OrderTracker:
-    """Keeps `shop_orders` and the `waiting_results` that came before their order, and announces every change."""
+def track_orders(arrivals: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
+    """Move orders by the order.created and inventory.reserved records and any cancel_order calls of a stream.
 
-    def __init__(self, output: Output, stored: DataFrame):
-        self.orders = KeyedTable(output, "shop_orders", "order_id")
-        self.waiting = KeyedTable(output, "waiting_results", "order_id")
-        self.opening = {self.orders: stored, self.waiting: empty_table(output.spark, _WAITING_RESULTS)}
+    The state is `shop_orders`, seeded from the stored table, and the `early_results` that came before their order.
+    Appends to `status_changes`, `release_requests` and `rejects`, and publishes both kinds of news.
+    """
+    orders = Table("shop_orders", ["order_id"], inputs.table("shop_orders"))
+    early_results = Table("early_results", ["order_id"], empty_table(inputs.spark, _EARLY_RESULTS))
 
-    def effects(self, batch: DataFrame) -> Effects:
-        """What order.created and inventory.reserved records and any cancel_order calls would do. Writes nothing."""
-        batch = stack(batch, empty_table(batch.sparkSession, _CALL_FIELDS))
-        stored, waiting = self.orders.lookup(batch), self.waiting.lookup(batch)
-        orders = materialize(stack(stored, announced_orders(complete(batch, ORDER_CREATED), stored)))
-        results = waiting.unionByName(complete(batch, INVENTORY_RESERVED).select(waiting.columns))
-        still_waiting = first_per_key(results.join(orders, "order_id", "left_anti"), ["order_id"])
-        return Effects(*advance(orders, results, batch.where("op = 'cancel_order'")), still_waiting)
-
-    def handle(self, batch: DataFrame, commit: Commit) -> None:
-        """Apply a batch, appending to `status_changes`, `release_requests`, `rejects` and `order.status-changed`."""
+    def handle(batch: DataFrame, commit: Commit, stored: DataFrame, early: DataFrame) -> None:
         commit.append("rejects", incomplete(batch, ORDER_CREATED, INVENTORY_RESERVED))
-        effects = self.effects(batch)
-        self.waiting.upsert(commit, effects.waiting, replaced=batch)
-        self.orders.upsert(commit, effects.orders)
+        effects = _effects(batch, stored, early)
+        early_results.upsert(commit, effects.early)
+        orders.upsert(commit, effects.orders)
         changes = commit.append("status_changes", effects.changes).result()
         commit.append("release_requests", release_requests(changes))
-        commit.append(ORDER_STATUS_CHANGED, encode(changes, ORDER_STATUS_CHANGED, "updated_at", "cause_seq"))
+        caused = changes.withColumnsRenamed({"updated_at": "ts", "cause_seq": "seq"})
+        commit.append(ORDER_STATUS_CHANGED, encode(caused, ORDER_STATUS_CHANGED))
+        commit.append(INVENTORY_REQUESTED, stock_requests(caused.where("release_stock"), release=True))
+
+    run_with_tables(widen(arrivals, CALL_FIELDS), handle, output, checkpoint_dir, pace, orders, early_results)
+
+
+def expected_changes(arrivals: DataFrame, output: Output) -> DataFrame:
+    """The status changes that these rows would make if `track_orders` took them next. Writes nothing."""
+    known = (output.read(name).join(arrivals, "order_id", "left_semi") for name in ("shop_orders", "early_results"))
+    return _effects(arrivals, *known).changes
+
+
+def _effects(batch: DataFrame, stored: DataFrame, early: DataFrame) -> Effects:
+    """An early result stays on record after it has applied, which is harmless: its order is no longer NEW."""
+    orders = materialize(stack(stored, announced_orders(complete(batch, ORDER_CREATED), stored)))
+    results = early.unionByName(complete(batch, INVENTORY_RESERVED).select(early.columns))
+    still_early = first_per_key(results.join(orders, "order_id", "left_anti"), ["order_id"])
+    return Effects(*advance(orders, results, batch.where("op = 'cancel_order'")), still_early)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.times import micros
+from backshop.operators.keyed import stack
+from backshop.sources.outputs import Commit
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, complete
 
 ANSWER_WITHIN = timedelta(minutes=5)
@@ -28,6 +30,21 @@ def order_timings(records: DataFrame) -> DataFrame:
     )
 
 
+def update_watch_list(updated: DataFrame, commit: Commit, within: timedelta = ANSWER_WITHIN) -> None:
+    """Upsert into `watch_list` what a batch's new timings and the clock change, and replace the orders `waiting`.
+
+    An order answered in time is entered only if it was due before this batch, since it may then be listed.
+    """
+    before = commit.position.get("clock")
+    commit.position["clock"] = updated.agg(F.greatest(F.unix_micros(F.max("seen_at")), F.lit(before))).first()[0]
+    if "waiting" in commit.output.tables:
+        updated = stack(updated, commit.output.read("waiting").join(updated, "order_id", "left_anti"))
+    states = answer_states(updated, commit.position["clock"], within)
+    was_due = F.unix_micros("created_at") + micros(within) < F.lit(before)
+    commit.replace("waiting", states.where("state = 'WAITING'").drop("state"))
+    commit.append("watch_list", states.where(F.col("state").isin("UNANSWERED", "LATE") | was_due), keys=["order_id"])
+
+
 def answer_states(timings: DataFrame, now_micros: int | None, within: timedelta = ANSWER_WITHIN) -> DataFrame:
     """Each known order's `state` at a time: ANSWERED, LATE, UNANSWERED, or WAITING while not yet due."""
     deadline = F.unix_micros("created_at") + micros(within)

@@ -41,3 +41,8 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now, and not at the driver's next garbage collection."""
+    spark.sparkContext._jvm.System.gc()

@@ -1,4 +1,6 @@
-"""Landing the message topics as tables."""
+"""Landing the feed of all topics as tables, and splitting it into keyed topics."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +9,8 @@ from backshop.functions.times import utc_day
 from backshop.operators.keyed import stack
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Commit, Output
-from backshop.sources.topics import TOPICS, record_flaw, subscribe
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.sources.topics import RECORD, TOPICS, decode, is_complete, record_flaw, subscribe, topic_sink
+from backshop.streaming.runner import CATCH_UP, Flow, Pace, run_query, run_stream
 
 
 def topic_ingest_stream(
@@ -39,3 +41,37 @@ def topic_ingest_stream(
     return written.groupBy("topic", utc_day("ts").alias("day"), verdict.alias("verdict")).agg(
         F.count("*").alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
+
+
+def publish_topics_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Split the feed of all records into five keyed topics, so that each consumer reads only its own.
+
+    Each topic is a file sink with its own checkpoint. Incomplete records are published too, for their
+    consumers to set aside. Returns what reads back from each topic, counted by day.
+    """
+    flow = Flow(spark, output_dir, checkpoint_dir, pace)
+    source = source or Inputs(spark, input_dir).stream("topic_events", pace.files_per_batch)
+
+    def publish(name: str) -> None:
+        sink = topic_sink(subscribe(source, name), flow.root, name)
+        run_query(spark, sink, flow.folder(name), flow.checkpoint(name), pace)
+
+    flow.run(*(partial(publish, name) for name in TOPICS))
+    topics = (spark.read.schema(RECORD).parquet(flow.folder(name)).withColumn("topic", F.lit(name)) for name in TOPICS)
+    return (
+        decode(stack(*topics))
+        .groupBy("topic", utc_day("ts").alias("day"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_complete(*TOPICS)).alias("complete"),
+            F.count_distinct("key").alias("record_keys"),
+            F.max("seq").alias("last_seq"),
+        )
+    )

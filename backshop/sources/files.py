@@ -7,19 +7,24 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose content is addressed by relative paths. `uri` is its full address."""
+    """A folder whose content is addressed by relative paths. `uri` is its full `address`, escaped."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         new_path = context._jvm.org.apache.hadoop.fs.Path
         self._system = new_path(path).getFileSystem(context._jsc.hadoopConfiguration())
         self._path = lambda name: new_path(f"{path}/{name}")
-        self.uri = self._system.makeQualified(new_path(path)).toUri().toASCIIString()
+        qualified = self._system.makeQualified(new_path(path))
+        self.address, self.uri = qualified.toString(), qualified.toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(name))
 
+    def make_folder(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._system.mkdirs(self._path(name))
+
     def read(self, name: str) -> str:
         """A file's text."""
         stream = self._system.open(self._path(name))

@@ -62,7 +62,7 @@ def _like(declared: DataFrame, output: Output, name: str) -> DataFrame:
     return rows.select(declared.columns)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer can remove from the plans that use it."""
-    fields = StructType.fromDDL(schema).fields
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)

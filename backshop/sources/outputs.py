@@ -3,7 +3,8 @@
 Each version of a table is a plain folder, `<output>/<table>/v<number>-<attempt>`. When all of a job's
 tables are complete, a small manifest in `<output>/_commits` switches to them. A log is the plain folder
 `<output>/<table>`, in which each committed addition appears as `batch=<number>`. Nothing is overwritten
-or deleted, so a job that stops midway leaves the last commit as it was.
+or deleted, so a job that stops midway leaves the last commit as it was. A log with keys lists the changes
+to a table, which is each key's last row.
 """
 
 import json
@@ -11,19 +12,23 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from backshop.operators.keyed import last_per_key
 from backshop.plans.lineage import scratch_folder
 from backshop.sources.files import Folder
 
 # Text formats keep microseconds and do not depend on the session's time zone.
 TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# The partition column of a log: the number of the commit that added a row.
+BATCH = "batch"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -54,6 +59,7 @@ class StoredTable:
     schema: dict
     format: str
     folders: list[str]
+    keys: list[str] = field(default_factory=list)
 
 
 class Output:
@@ -68,20 +74,37 @@ class Output:
         self._adopt(manifest)
 
     def folders(self, name: str) -> list[str]:
-        """Where any reader finds a table's committed files: one folder, or one per partition of a stream's state."""
+        """Where any reader finds a table's committed files."""
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.tables)}")
         return [f"{self.path}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table."""
-        return self.scan(self.folders(name), self.tables[name])
+        folders, table = self.folders(name), self.tables[name]
+        if not table.keys:
+            return self.scan(folders, table)
+        changes = self.spark.read.schema(_with_batch(table)).parquet(*folders)
+        return last_per_key(changes, table.keys, BATCH).select(changes.drop(BATCH).columns)
+
+    def read_addition(self, name: str, number: int) -> DataFrame:
+        """The rows that one commit added to a log."""
+        return self.scan([f"{self.path}/{_addition(name, number)}"], self.tables[name])
+
+    def follow(self, name: str) -> DataFrame:
+        """An existing log as a stream from its start, with the `BATCH` of each row."""
+        return self.spark.readStream.schema(_with_batch(self.tables[name])).parquet(f"{self.path}/{name}")
 
     def scan(self, paths: list[str], table: StoredTable) -> DataFrame:
         """The rows in some folders of a table."""
         schema = StructType.fromJson(table.schema)
         return self.spark.read.load(paths, table.format, schema, **TEXT_OPTIONS).selectExpr(*schema.names)
 
+    def export(self, path: str, *names: str) -> None:
+        """Write the named tables, or all, whole to new folders `<path>/<name>.parquet`, as an input folder has them."""
+        for name in names or self.tables:
+            self.read(name).write.parquet(f"{path}/{name}.parquet")
+
     def not_yet_in(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose keys the table lacks, which are all of them if it does not exist yet."""
         return rows.join(self.read(name), list(keys), "left_anti") if name in self.tables else rows
@@ -125,28 +148,34 @@ class Commit:
         self.tables: dict[str, StoredTable] = {}
         self.additions: dict[str, str] = {}
         self.position = dict(output.position)
-        self.version = f"v{output.commits:010d}-{uuid4().hex[:12]}"
-        self._output, self._pool = output, pool
+        self.output, self.number, self._pool = output, output.commits, pool
+        self.version = f"v{self.number:010d}-{uuid4().hex[:12]}"
         self._writes: list[Future] = []
 
     def replace(self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout = PLAIN) -> Future[DataFrame]:
         """Make the rows, which may come in several pieces, the table's whole content."""
-        return self.start(self._write, name, rows, layout, f"{name}/{self.version}", f"{name}/{self.version}")
+        folder = f"{name}/{self.version}"
+        return self.start(self._write, name, rows, layout, folder, folder, ())
+
+    def append(
+        self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout = PLAIN, keys: Sequence[str] = ()
+    ) -> Future[DataFrame]:
+        """Add the rows, which may come in several pieces, to a log. The result can be read until the commit ends.
 
-    def append(self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout = PLAIN) -> Future[DataFrame]:
-        """Add the rows, which may come in several pieces, to a log. The result can be read until the commit ends."""
+        With `keys`, of which each may occur once, a row takes the place of any earlier one that has its key.
+        """
         draft = f"_drafts/{name}/{self.version}"
-        self.additions[draft] = f"{name}/batch={self._output.commits:010d}"
-        return self.start(self._write, name, rows, layout, draft, name)
+        self.additions[draft] = _addition(name, self.number)
+        return self.start(self._write, name, rows, layout, draft, name, keys)
 
     def folder(self, name: str) -> str:
         """A new folder for something that is not a table; its path is committed as `position[name]`."""
-        self.position[name] = f"{self._output.path}/{name}/{self.version}"
+        self.position[name] = f"{self.output.path}/{name}/{self.version}"
         return self.position[name]
 
     def start(self, step: Callable, *arguments: object) -> Future:
         """Run a step beside the others; the commit waits for it."""
-        self._writes.append(self._pool.submit(inheritable_thread_target(self._output.spark)(step), *arguments))
+        self._writes.append(self._pool.submit(inheritable_thread_target(self.output.spark)(step), *arguments))
         return self._writes[-1]
 
     def wait(self) -> None:
@@ -154,12 +183,28 @@ class Commit:
         for write in self._writes:
             write.result()
 
-    def _write(self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout, to: str, home: str) -> DataFrame:
-        path = f"{self._output.path}/{to}"
+    def _write(
+        self, name: str, rows: DataFrame | Iterable[DataFrame], layout: Layout, to: str, home: str, keys: Sequence[str]
+    ) -> DataFrame:
+        path = f"{self.output.path}/{to}"
         for piece in [rows] if isinstance(rows, DataFrame) else rows:
             layout.write(piece, path)
-            self.tables[name] = StoredTable(piece.schema.jsonValue(), layout.format, [home])
-        return self._output.scan([path], self.tables[name])
+            self.tables[name] = StoredTable(piece.schema.jsonValue(), layout.format, [home], list(keys))
+        return self.output.scan([path], self.tables[name])
+
+
+def follow_log(spark: SparkSession, output_dir: str, name: str, schema: StructType | str) -> DataFrame:
+    """A log as a stream from its start, whether or not its writer has begun. Spark's file sink may be that writer."""
+    Folder(spark, str(output_dir)).make_folder(name)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{output_dir}/{name}")
+
+
+def _with_batch(table: StoredTable) -> StructType:
+    return StructType.fromJson(table.schema).add(BATCH, "long")
+
+
+def _addition(name: str, number: int) -> str:
+    return f"{name}/{BATCH}={number:010d}"
 
 
 def _manifest(number: int) -> str:

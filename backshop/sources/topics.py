@@ -1,17 +1,19 @@
-"""The five message topics: their fields, which records are usable, and their keyed form."""
+"""The message topics: their fields, which records are usable, and their keyed form."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from backshop.functions.logic import all_of, any_of, first_match, present
 from backshop.operators.keyed import stack
-from backshop.sources.outputs import Output
+from backshop.sources.outputs import Commit, Output, follow_log
 
 ORDER_CREATED = "order.created"
 ORDER_STATUS_CHANGED = "order.status-changed"
 INVENTORY_RESERVED = "inventory.reserved"
+INVENTORY_REQUESTED = "inventory.requested"
 USER_CREATED = "user.created"
 USER_ROLE_CHANGED = "user.role-changed"
 
@@ -30,6 +32,7 @@ class Topic:
         return self.required + self.optional
 
 
+# The topics of the shop's own services.
 TOPICS = {
     ORDER_CREATED: Topic(("order_id", "user_id", "product_id", "quantity"), "created_at"),
     ORDER_STATUS_CHANGED: Topic(("order_id", "user_id", "product_id", "quantity", "status"), "changed_at"),
@@ -38,23 +41,26 @@ TOPICS = {
     USER_ROLE_CHANGED: Topic(("user_id", "roles"), "changed_at"),
 }
 
+# The jobs add one on which orders ask for stock to be reserved or released.
+_KNOWN = TOPICS | {INVENTORY_REQUESTED: Topic(("order_id", "product_id", "release"), "requested_at", ("quantity",))}
+
 # A published record. Consumers take records in the order of `seq`, which is that of what caused them.
-_RECORD = {"key": "string", "value": "string", "seq": "bigint"}
+RECORD = "key string, value string, seq bigint"
 
 # The types of the fields that are not text.
-_FIELD_TYPES = {"quantity": "int", "success": "boolean", "roles": "array<string>"}
+_FIELD_TYPES = {"quantity": "int", "success": "boolean", "release": "boolean", "roles": "array<string>"}
 
 
 def subscribe(records: DataFrame, *topics: str) -> DataFrame:
     """The records of the given topics, complete or not, with only their fields and any `raw` value."""
-    fields = dict.fromkeys(field for name in topics for field in TOPICS[name].fields)
+    fields = dict.fromkeys(field for name in topics for field in _KNOWN[name].fields)
     raw = {"raw"}.intersection(records.columns)
     return records.where(F.col("topic").isin(*topics)).select("seq", "topic", "ts", *fields, *raw)
 
 
 def is_complete(*topics: str) -> Column:
     """True for a record of one of the topics that has all of that topic's required fields."""
-    return any_of((F.col("topic") == name) & present(*TOPICS[name].required) for name in topics)
+    return any_of((F.col("topic") == name) & present(*_KNOWN[name].required) for name in topics)
 
 
 def complete(records: DataFrame, *topics: str) -> DataFrame:
@@ -70,7 +76,7 @@ def record_flaw(*topics: str) -> Column:
         found = F.when(undecodable, "UNDECODABLE").when(~present(*topic.required), "MISSING_FIELD")
         return found.when(F.col("quantity") < 1, "BAD_QUANTITY") if "quantity" in topic.required else found
 
-    return first_match((F.col("topic") == name, flaw(TOPICS[name])) for name in topics).otherwise(
+    return first_match((F.col("topic") == name, flaw(_KNOWN[name])) for name in topics).otherwise(
         "UNKNOWN_TOPIC"
     )
 
@@ -83,9 +89,10 @@ def incomplete(records: DataFrame, *topics: str) -> DataFrame:
 
 def encode(rows: DataFrame, name: str, time: str = "ts", order: Column | str = "seq") -> DataFrame:
     """Rows as records of a topic: `key`, a JSON `value` with the time in epoch milliseconds, and their `seq`."""
-    topic = TOPICS[name]
-    value = F.struct(*topic.fields, F.unix_millis(time).alias(topic.time_field))
-    return rows.select(topic.required[0], F.to_json(value, {"ignoreNullFields": "false"}), order).toDF(*_RECORD)
+    topic = _KNOWN[name]
+    fields = F.struct(*topic.fields, F.unix_millis(time).alias(topic.time_field))
+    value = F.to_json(fields, {"ignoreNullFields": "false"})
+    return rows.select(topic.required[0], value, order).toDF("key", "value", "seq")
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -93,8 +100,8 @@ def decode(records: DataFrame) -> DataFrame:
 
     A value that cannot be read gives null fields, so that consumers set it aside and carry on.
     """
-    fields = list(dict.fromkeys(name for topic in TOPICS.values() for name in topic.fields))
-    times = list(dict.fromkeys(topic.time_field for topic in TOPICS.values()))
+    fields = list(dict.fromkeys(name for topic in _KNOWN.values() for name in topic.fields))
+    times = list(dict.fromkeys(topic.time_field for topic in _KNOWN.values()))
     schema = [f"{name} {_FIELD_TYPES.get(name, 'string')}" for name in fields]
     schema += [f"{name} bigint" for name in times]
     value = F.col("value")
@@ -112,15 +119,24 @@ def follow_topic(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     Records appear a whole commit at a time, so none overtakes an earlier one. Each keeps its `raw`
     value, and one without a `seq` is undecodable.
     """
-    reader = spark.readStream.schema(", ".join(map(" ".join, _RECORD.items()))).option("recursiveFileLookup", True)
-    records = reader.parquet(f"{output_dir}/{name}/batch=*")
+    records = follow_log(spark, output_dir, name, RECORD)
     value = F.when(F.isnotnull("seq"), F.col("value")).alias("value")
     return decode(records.select("seq", F.lit(name).alias("topic"), F.col("value").alias("raw"), value))
 
 
+def topic_sink(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
+    """Spark's file sink, set to publish a stream's rows to a topic of the output folder exactly once."""
+    return encode(rows, name).writeStream.format("parquet").option("path", f"{output_dir}/{name}")
+
+
+def publish(commit: Commit, name: str, records: DataFrame) -> None:
+    """Append to a topic the encoded records that it lacks, so that a batch job can run again."""
+    commit.append(name, commit.output.not_yet_in(name, records, *records.columns))
+
+
 def publish_once(output: Output, records: dict[str, DataFrame]) -> DataFrame:
     """Append to each topic the encoded records that it lacks, and return the whole topics decoded."""
     with output.commit() as commit:
         for topic, due in records.items():
-            commit.append(topic, output.not_yet_in(topic, due, "key", "value"))
+            publish(commit, topic, due)
     return decode(stack(*(output.read(topic).withColumn("topic", F.lit(topic)) for topic in records)))

@@ -1 +1 @@
-"""Running a Structured Streaming query into an output folder, exactly once."""
+"""Running Structured Streaming queries into an output folder exactly once, with their state in Spark's store."""

@@ -1,44 +1,95 @@
 """Reading several sources as one stream ordered by `seq`, although each arrives at its own pace."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backshop.functions.logic import is_true
 from backshop.operators.keyed import stack
-from backshop.sources.outputs import Commit, Output
-from backshop.streaming.runner import CATCH_UP, Opening, Pace, run_stream
+from backshop.sources.outputs import Commit, Output, follow_log
+from backshop.streaming.runner import Flow, run_stream
 
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 
 
-def run_merged_stream(
-    sources: dict[str, DataFrame],
-    handle: Callable[[DataFrame, Commit], None],
-    output: Output,
-    checkpoint_dir: str | None,
-    pace: Pace,
-    opening: Opening,
-    end_of_input: bool,
-) -> DataFrame:
-    """As `run_stream`, but `handle` never sees a row before one with a lower `seq` from another source.
+@dataclass(frozen=True)
+class Merge:
+    """A stream of a flow that copies the `wanted` rows of its sources to the log `merged`, with their `source`.
 
-    Rows wait in the table `held_back`, also from one run to the next, until every source has reached
-    their `seq` or the caller declares the `end_of_input`. Returns the rows that still wait.
+    No row enters that log before one with a lower `seq`. Until every source has come that far it waits, also
+    from one run to the next, in the log `held_back`, to which it is written once. A source that is a quiet
+    topic would hold up all others, so `publishers` names the stream behind it, which tells how far it has come.
     """
 
-    def release(batch: DataFrame, commit: Commit, everything: bool = end_of_input and pace == CATCH_UP) -> None:
-        arrived = dict(batch.groupBy("_source").agg(F.max("seq")).collect())
-        before = commit.position.get("reached", {})
-        reached = {name: max(before.get(name, _BEFORE_ALL), arrived.get(name, _BEFORE_ALL)) for name in sources}
-        commit.position["reached"], safe = reached, _AFTER_ALL if everything else min(reached.values())
-        rows = batch.unionByName(output.read("held_back")) if "held_back" in output.tables else batch
-        commit.replace("held_back", rows.where(F.col("seq") > safe))
-        handle(rows.where(F.col("seq") <= safe).drop("_source"), commit)
-
-    merged = stack(*(rows.withColumn("_source", F.lit(name)) for name, rows in sources.items()))
-    run_stream(merged, release, output, checkpoint_dir, pace, opening)
-    if end_of_input and not output.read("held_back").isEmpty():
-        with output.commit() as commit:
-            release(output.read("held_back").limit(0), commit, everything=True)
-    return output.read("held_back").drop("_source")
+    flow: Flow
+    name: str
+    sources: Mapping[str, DataFrame]
+    wanted: str = "true"
+    publishers: Mapping[str, str] = field(default_factory=dict)
+
+    def run(self, end_of_input: bool) -> None:
+        """Run the stream. At the `end_of_input` nothing is left waiting."""
+        run_stream(self._arrivals(), self._release, *self.flow.place(self.name))
+        output = self.flow.output(self.name)
+        if end_of_input and output.position["waiting"]:
+            with output.commit() as commit:
+                commit.append("merged", stack(*_waiting_rows(output, _AFTER_ALL)))
+                commit.position["waiting"] = []
+
+    def follow(self) -> DataFrame:
+        """The merged rows as a stream."""
+        return follow_log(self.flow.spark, self.flow.folder(self.name), "merged", self._arrivals().schema)
+
+    def follow_without_ties(self) -> DataFrame:
+        """The same with a fraction added to `seq` that puts earlier sources first; `whole_seq` takes it off."""
+        place = F.array_position(F.lit(list(self.sources)), F.col("source")).cast("decimal(2,0)")
+        return self.follow().withColumn("seq", F.col("seq") + place * F.expr("0.01"))
+
+    def held(self) -> DataFrame | None:
+        """The rows that still wait, if there are any."""
+        waiting = _waiting_rows(self.flow.output(self.name), _AFTER_ALL)
+        return stack(*waiting) if waiting else None
+
+    def _arrivals(self) -> DataFrame:
+        return stack(*(rows.withColumn("source", F.lit(name)) for name, rows in self.sources.items()))
+
+    def _release(self, batch: DataFrame, commit: Commit) -> None:
+        spans = batch.groupBy("source").agg(F.min("seq"), F.max("seq")).dropna().collect()
+        seen = commit.position.get("seen", dict.fromkeys(self.sources, _BEFORE_ALL))
+        seen = seen | {name: max(seen[name], last) for name, _, last in spans}
+        safe = min(self._reach(name, last) for name, last in seen.items())
+
+        rows, is_early = batch.where(self.wanted), is_true(F.col("seq") > safe)
+        commit.append("merged", stack(rows.where(~is_early), *_waiting_rows(commit.output, safe)))
+        commit.append("held_back", rows.where(is_early))
+        waiting = [*commit.position.get("waiting", []), *([commit.number, *span] for span in spans)]
+        waiting = [[number, name, max(first, safe + 1), last] for number, name, first, last in waiting if last > safe]
+        commit.position.update(seen=seen, waiting=waiting)
+
+    def _reach(self, source: str, seen: int) -> int:
+        """The `seq` up to which a source has nothing more to bring."""
+        progress = self.flow.output(self.publishers[source]).position if source in self.publishers else {}
+        return max(seen, progress["read_up_to"]) if progress.get("published_up_to", _AFTER_ALL) <= seen else seen
+
+
+def note_progress(commit: Commit, read: DataFrame, published: DataFrame) -> None:
+    """Commit how far a publisher has come with a batch, for the merges that wait for its topic."""
+    for name, rows in {"read_up_to": read, "published_up_to": published}.items():
+        so_far = F.lit(commit.position.get(name, _BEFORE_ALL))
+        commit.position[name] = whole_seq(rows).agg(F.greatest(F.max("seq"), so_far)).first()[0]
+
+
+def whole_seq(rows: DataFrame) -> DataFrame:
+    """The rows with the `seq` that their source gave them."""
+    return rows.withColumn("seq", F.floor("seq").cast("bigint"))
+
+
+def _waiting_rows(output: Output, up_to: int) -> list[DataFrame]:
+    """The held rows up to a `seq`, from only those additions to the log that still have some."""
+    return [
+        output.read_addition("held_back", number).where((F.col("source") == name) & F.col("seq").between(first, up_to))
+        for number, name, first, _ in output.position.get("waiting", [])
+        if first <= up_to
+    ]

@@ -1,23 +1,29 @@
 """Driving micro-batches through batch operators, one commit of the output folder per batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from backshop.operators.keyed import stack
 from backshop.plans.lineage import materialize
 from backshop.plans.session import apply_defaults
-from backshop.sources.outputs import Commit, Output
-from backshop.streaming.state import KeyedTable
+from backshop.sources.inputs import empty_table
+from backshop.sources.outputs import Output
 
-# Keys are remembered for good, so Spark's own streaming state belongs on disk and not on the heap.
 STATE_DEFAULTS = {
+    # Keys are remembered for good, so the state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch saves the state rows that it changed, not the files that hold them.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a union would run two stateful operators in one task, which their stores do not allow.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -35,80 +41,120 @@ class Pace:
 
 CATCH_UP = Pace()
 
-Opening = Mapping[KeyedTable | str, DataFrame]
-
 
 def run_stream(
     source: DataFrame,
-    handle: Callable[[DataFrame, Commit], None],
+    handle: Callable[..., None],
     output: Output,
     checkpoint_dir: str | None,
     pace: Pace,
-    opening: Opening | None = None,
-    output_mode: str = "append",
+    *beside: DataFrame,
+    output_mode: str = "update",
+    feeds_itself: bool = False,
 ) -> None:
     """Call `handle(batch, commit)` for each micro-batch of `source`, with exactly-once effect.
 
-    `opening` gives the first content of the tables that `handle` reads back as its state; it is
-    stored on the first start only. Each batch's number is committed together with its writes, so a
-    batch that Spark replays after a stop is recognized and changes nothing.
+    Streams `beside` the source, such as aggregates of it, run in the same micro-batches, and `handle` gets
+    their rows as further arguments. If they read what it writes, the stream `feeds_itself`. Each batch's number
+    is committed with its writes, so a batch that Spark replays after a stop is recognized and changes nothing.
     """
-    spark = output.spark
-    apply_defaults(spark, STATE_DEFAULTS)
-    if opening and "opened" not in output.position:
-        with output.commit() as commit:
-            commit.position["opened"] = True
-            for table, rows in opening.items():
-                if isinstance(table, KeyedTable):
-                    table.create(commit, rows)
-                else:
-                    commit.replace(table, rows)
+    spark, streams = output.spark, {f"stream_{number}": rows for number, rows in enumerate((source, *beside))}
+    packed = stack(*(rows.select(F.struct("*").alias(name)) for name, rows in streams.items()))
+    nothing = empty_table(spark, packed.schema)
+
+    def unpack(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(F.isnotnull(name)).select(f"{name}.*") for name in streams]
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if output.position.get("query_id", query_id) != query_id:
             raise ValueError(f"{output.path} was written under another checkpoint")
-        # Even a replayed batch is computed, because stateful operators upstream must see it.
-        batch = materialize(rows)
-        if batch_id > output.position.get("batch_id", -1):
+        # Even a replayed batch is computed, because stateful operators must see it. The union takes it
+        # from the stream's session, which has adaptive execution turned off, into the job's.
+        batch, *others = unpack(nothing.union(materialize(rows)))
+        done = output.position.get("batch_id")
+        if done is None or batch_id > done and not (feeds_itself and batch.isEmpty()):
             with output.commit() as commit:
                 commit.position.update(query_id=query_id, batch_id=batch_id)
-                handle(batch, commit)
+                handle(batch, commit, *others)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = source.writeStream.queryName(output.path).outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", str(checkpoint_dir or f"{output.path}/_checkpoint")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = packed.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    run_query(spark, writer, output.path, checkpoint_dir, pace, until_idle=feeds_itself)
 
     if "batch_id" not in output.position:
         # Nothing has arrived yet. An empty batch creates the tables, so that readers find them.
-        nothing = spark.createDataFrame([], source.schema)
+        batch, *others = unpack(nothing)
         with output.commit() as commit:
             commit.position.update(batch_id=-1)
-            handle(nothing, commit)
+            handle(batch, commit, *others)
 
 
-def run_linked(spark: SparkSession, root: str, streams: Sequence[Callable[[], None]], pace: Pace) -> None:
-    """Run streams that write under `root`, each of which reads what earlier ones publish.
+def run_query(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    checkpoint_dir: str | None,
+    pace: Pace,
+    until_idle: bool = False,
+) -> None:
+    """Run the query that fills a folder. To catch up `until_idle`, it looks for new files before every batch."""
+    apply_defaults(spark, STATE_DEFAULTS)
+    is_polling = until_idle and not pace.interval
+    interval = "0 seconds" if is_polling else pace.interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    checkpoint = str(checkpoint_dir or f"{folder}/_checkpoint")
+    query = writer.queryName(f"{folder}/").trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    try:
+        if is_polling:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
 
-    To catch up, they run one after another. With an interval they run side by side until one stops or
-    fails, which stops the others.
+class Flow:
+    """Linked streams that write under one `root` folder and read what the others write there.
+
+    Each keeps its own position, so it can be stopped and resumed alone.
     """
-    if not pace.interval:
-        for stream in streams:
-            stream()
-        return
-    with ThreadPoolExecutor(len(streams)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(stream)) for stream in streams]
-        try:
-            wait(running, return_when=FIRST_COMPLETED)
-        finally:
-            while wait(running, timeout=1).not_done:
-                for query in spark.streams.active:
-                    if (query.name or "").startswith(f"{root}/"):
-                        query.stop()
-    for stream in running:
-        stream.result()
+
+    def __init__(self, spark: SparkSession, root: str | None, checkpoints: str | None = None, pace: Pace = CATCH_UP):
+        self.spark, self.root, self.pace, self._checkpoints = spark, Output(spark, root).path, pace, checkpoints
+
+    def folder(self, name: str = "") -> str:
+        """The output folder of a stream. One of them may go without a name and write to the root itself."""
+        return f"{self.root}/{name}".rstrip("/")
+
+    def output(self, name: str = "") -> Output:
+        """What a stream has committed so far."""
+        return Output(self.spark, self.folder(name))
+
+    def checkpoint(self, name: str = "") -> str | None:
+        """The folder for a stream's position and state, unless that is the default one in its output folder."""
+        return self._checkpoints and f"{self._checkpoints}/{name or 'main'}"
+
+    def place(self, name: str = "") -> tuple[Output, str | None, Pace]:
+        """The output, checkpoint folder and pace to run a stream with."""
+        return self.output(name), self.checkpoint(name), self.pace
+
+    def run(self, *streams: Callable[[], None]) -> None:
+        """Run the streams. To catch up they run one after another, so one that awaits answers is listed twice.
+
+        With an interval they run side by side until one stops or fails, which stops the others.
+        """
+        if not self.pace.interval:
+            for stream in streams:
+                stream()
+            return
+        with ThreadPoolExecutor(len(streams)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(stream)) for stream in dict.fromkeys(streams)]
+            try:
+                wait(running, return_when=FIRST_COMPLETED)
+            finally:
+                while wait(running, timeout=1).not_done:
+                    for query in self.spark.streams.active:
+                        if (query.name or "").startswith(f"{self.root}/"):
+                            query.stop()
+        for stream in running:
+            stream.result()

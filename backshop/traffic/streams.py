@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
-from backshop.streaming.state import KeyedTable
+from backshop.streaming.runner import CATCH_UP, Pace
+from backshop.streaming.tables import Table, run_with_tables
 from backshop.traffic.callers import caller_key
 from backshop.traffic.throttling import (
     BUCKETS_SCHEMA,
@@ -29,20 +29,17 @@ def throttle_stream(
 ) -> DataFrame:
     """Apply per-caller token buckets to requests as they arrive.
 
-    Repeats are known by the ids in `seen_requests`, so a request that arrives after later ones is still
+    Repeats are dropped without a watermark, so a request that arrives after later ones is still
     judged. Appends one row per request to `verdicts` and keeps `buckets`; returns each bucket's totals.
     """
-    output = Output(spark, output_dir)
-    buckets, seen = KeyedTable(output, "buckets", "bucket_key"), KeyedTable(output, "seen_requests", "request_id")
+    output, buckets = Output(spark, output_dir), Table("buckets", ["bucket_key"], empty_table(spark, BUCKETS_SCHEMA))
 
-    def handle(requests: DataFrame, commit: Commit) -> None:
-        stored, new = buckets.lookup(requests), seen.lacking(requests).distinct()
-        verdicts = commit.append("verdicts", throttle_arrivals(new, stored, Limit(rate, burst))).result()
+    def handle(new_requests: DataFrame, commit: Commit, stored: DataFrame) -> None:
+        verdicts = commit.append("verdicts", throttle_arrivals(new_requests, stored, Limit(rate, burst))).result()
         buckets.upsert(commit, advance_buckets(verdicts, stored))
-        seen.upsert(commit, verdicts.select("request_id"))
 
     log = source or Inputs(spark, input_dir).stream("gateway_requests", pace.files_per_batch)
     requests = log.select("request_id", "ts", caller_key().alias("bucket_key"))
-    opening = {buckets: empty_table(spark, BUCKETS_SCHEMA), seen: empty_table(spark, "request_id bigint")}
-    run_stream(requests, handle, output, checkpoint_dir, pace, opening)
-    return buckets.read().drop("second")
+    unseen = requests.dropDuplicates(["request_id"])
+    run_with_tables(unseen, handle, output, checkpoint_dir, pace, buckets, asking=requests)
+    return output.read(buckets.name).drop("second")

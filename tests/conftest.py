@@ -15,6 +15,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # Any join without a condition then fails, in whichever test and job it occurs.
         "spark.sql.crossJoin.enabled": "false",
+        # On a local disk the default manager and the checksums start a process for nearly every small file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny queries, for which the optimizing compiler only costs time.

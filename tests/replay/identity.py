@@ -1,8 +1,9 @@
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from types import SimpleNamespace
 
-from tests.replay.common import blank, calls, complete_records, digest
+from tests.replay.common import blank, calls, complete_records, digest, interleaved
 from tests.replay.traffic import claims_of, requests_by_id
 
 
@@ -144,3 +145,37 @@ def stale_access_audit(tables):
         change = next((row for row in changes if row.user_id == account.user_id and row.ts <= request.ts), None)
         if stale := {role for role in claims["roles"] if isinstance(role, str)} - set((change or account).roles):
             yield request.request_id, account.user_id, "STALE_ROLE", ",".join(sorted(stale)), change and change.ts
+
+
+def linked_user_streams(tables):
+    accounts = {row.user_id: [row.email, set(row.roles)] for row in tables.accounts}
+    with_profile = (row for row in tables.accounts if row.profile_roles is not None)
+    profiles = {row.user_id: [row.email, set(row.profile_roles)] for row in with_profile}
+    changes, due = Counter(), defaultdict(set)
+
+    def add(table, row, roles):
+        is_free = row.user_id not in table and all(row.email != email for email, _ in table.values())
+        return is_free and table.setdefault(row.user_id, [row.email, roles])
+
+    def registers(call):
+        is_valid = None not in (call.user_id, call.new_token) and 8 <= (call.password_length or 0) <= 128
+        return is_valid and re.fullmatch("[^@\0- ]+@[^@\0- ]+", call.email or "") and add(accounts, call, {"ROLE_USER"})
+
+    asked = calls(tables, "register", "add_role", "remove_role")
+    for source, row in interleaved(complete_records(tables, "user.created"), asked):
+        if source == "user.created" or source == "register" and registers(row):
+            add(profiles, row, set())
+            due[row.user_id].add("USER_CREATED")
+        elif source != "register" and row.user_id in profiles and row.role is not None:
+            held, grantable = profiles[row.user_id][1], {"ROLE_USER", "ROLE_MANAGER", "ROLE_ADMIN"}
+            after = held | ({row.role} & grantable) if source == "add_role" else held - {row.role}
+            if after != held:
+                changes[row.user_id] += 1
+                due[row.user_id] |= {"ROLE_CHANGED"} if due[row.user_id] else set()
+                profiles[row.user_id][1] = accounts.get(row.user_id, [None, None])[1] = after
+
+    for row in tables.notifications:
+        due[row.reference_id].discard(row.type)
+    for user in accounts | profiles:
+        sets = (_text(table[user][1]) if user in table else None for table in (accounts, profiles))
+        yield user, *sets, changes[user], len(due[user])

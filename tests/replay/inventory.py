@@ -2,12 +2,12 @@ from tests.replay.common import calls, complete_records, interleaved, is_complet
 
 
 def reserve_stock(tables):
-    for row, outcome, available in _reservations(tables, lambda row: (row.order_id, row.product_id)):
+    for row, outcome, available in _reservations(tables):
         yield row.seq, row.order_id, row.product_id, outcome, outcome in ("RESERVED", "DUPLICATE"), available
 
 
 def reservation_stream(tables):
-    for row, outcome, available in _reservations(tables, lambda row: row.order_id):
+    for row, outcome, available in _reservations(tables):
         product = f"[productId={row.product_id}]"
         answers = {
             "RESERVED": (True, ""),
@@ -22,13 +22,13 @@ def reservation_stream(tables):
             yield row.seq, row.order_id, row.product_id, row.quantity, *answers[outcome]
 
 
-def _reservations(tables, identity):
+def _reservations(tables):
     free = {item.product_id: item.quantity - item.reserved for item in tables.inventory_items}
-    stored, made = {row.order_id for row in tables.reservations}, set()
+    reserved = {row.order_id for row in tables.reservations}
     for row in records(tables, "order.created"):
         if not is_complete(row) or row.quantity < 1:
             yield row, "INVALID", None
-        elif row.order_id in stored or identity(row) in made:
+        elif row.order_id in reserved:
             yield row, "DUPLICATE", None
         elif row.product_id not in free:
             yield row, "UNKNOWN_PRODUCT", None
@@ -37,7 +37,7 @@ def _reservations(tables, identity):
         else:
             yield row, "RESERVED", free[row.product_id]
             free[row.product_id] -= row.quantity
-            made.add(identity(row))
+            reserved.add(row.order_id)
 
 
 class Books:

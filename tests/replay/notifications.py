@@ -31,6 +31,11 @@ def notification_stream(tables):
             yield reference_id, kind, seq, email, "SENT" if error is None else "FAILED", error
 
 
+def mail_delivery_stream(tables):
+    reports = {(call.reference_id, call.mail_type): (call.seq, call.ts) for call in calls(tables, "mail_result")[::-1]}
+    return [(*row, *reports.get(row[:2], (None, None))) for row in notification_stream(tables)]
+
+
 def render_notifications(tables):
     """Everything but the wording."""
     for key, row in {key: row for row, key in reversed(list(_due(tables)))}.items():

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 from tests.replay.common import WHITE_SPACE, blank, calls, complete_records, interleaved, may_access
+from tests.replay.inventory import Books
 from tests.replay.traffic import requests_by_id
 
 STATUSES = ("NEW", "RESERVED", "PAID", "SHIPPED", "COMPLETED", "CANCELLED")
@@ -12,7 +13,8 @@ def _is_valid_order(call):
 
 def order_saga(tables):
     opening = {item.product_id: item.quantity - item.reserved for item in tables.inventory_items}
-    free, seen, cancellations, announced = dict(opening), set(), defaultdict(list), {}
+    free, cancellations, announced = dict(opening), defaultdict(list), {}
+    seen = {row.order_id for row in tables.shop_orders + tables.reservations}
     for call in calls(tables, "cancel_order"):
         cancellations[call.order_id].append(call)
     for row in complete_records(tables, "user.created"):
@@ -152,6 +154,23 @@ def linked_order_streams(tables):
         yield call.order_id, call.seq, call.product_id, call.quantity, result, status, email, mails
 
 
+def order_compensation_streams(tables):
+    books, orders, result = Books(tables), {row.order_id: row for row in tables.shop_orders}, {}
+    status = {row.order_id: row.status for row in tables.shop_orders}
+    for source, row in interleaved(complete_records(tables, "order.created"), calls(tables, "cancel_order")):
+        key = row.order_id
+        if source == "order.created":
+            if row.quantity > 0 and key not in orders:
+                served = books.apply(source, row)[0] in ("OK", "DUPLICATE")
+                orders[key], status[key] = row, "RESERVED" if served else "CANCELLED"
+                result[key] = (status[key], None if served else "NO_STOCK", row.seq, 0)
+        elif status.get(key) in ("NEW", "RESERVED") and may_access(row, orders[key].user_id):
+            released = status[key] == "RESERVED" and books.apply("cancel_reservation", row)[0] == "OK"
+            status[key] = "CANCELLED"
+            result[key] = (status[key], "CALLER", row.seq, books.held[key][1] if released else 0)
+    return [(key, orders[key].product_id, *outcome) for key, outcome in result.items()]
+
+
 def serve_order_pages(tables):
     orders = {order.order_id: (order.user_id, order.created_at) for order in tables.shop_orders}
     for row in complete_records(tables, "order.created"):

@@ -15,8 +15,6 @@ from tests.support import assert_same_rows, rows_of
 
 FILE_LOADERS = {"import_product_documents", "ingest_images", "load_order_table"}
 REMOVING = {"catalog_maintenance", "delete_products", "orphan_image_cleanup"}
-# This job may reserve one order under two products.
-REPEATED_KEYS = {("reserve_stock", "reservations")}
 
 WRITERS = {
     name: job
@@ -35,7 +33,7 @@ def test_input_tables_keep_their_types_keys_and_untouched_rows(job, spark, data_
             assert after.dtypes == before.dtypes
             before, after, width = rows_of(before), rows_of(after), 2 if name == "notifications" else 1
             keys = {row[:width] for row in after}
-            assert len(keys) == len(after) or (job, name) in REPEATED_KEYS
+            assert len(keys) == len(after)
             assert keys >= {row[:width] for row in before} or job in REMOVING and any(row in after for row in before)
 
     side_by_side(check)

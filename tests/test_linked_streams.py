@@ -1,4 +1,4 @@
-"""The order flow's four consumers, alone and together."""
+"""Consumers that are linked by topics, alone and together. Addresses and tokens are made up for the tests."""
 
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -6,13 +6,21 @@ from datetime import UTC, datetime
 
 import pytest
 
+from backshop.identity.consumers import keep_accounts, keep_profiles
+from backshop.identity.jobs import change_roles, register_accounts
+from backshop.identity.streams import linked_user_streams
+from backshop.inventory.consumers import serve_requests
+from backshop.inventory.streams import reservation_stream
+from backshop.notifications.streams import mail_delivery_stream
 from backshop.orders.consumers import run_consumer, take_orders
-from backshop.orders.streams import linked_order_streams
+from backshop.orders.jobs import cancel_orders, order_intake
+from backshop.orders.streams import linked_order_streams, order_compensation_streams
+from backshop.quality.streams import publish_topics_stream
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
-from backshop.sources.topics import ORDER_CREATED
-from backshop.streaming.runner import CATCH_UP, Pace
-from tests.support import add_rows, frame, rows_of
+from backshop.sources.topics import INVENTORY_REQUESTED, ORDER_CREATED, USER_CREATED, USER_ROLE_CHANGED, follow_topic
+from backshop.streaming.runner import CATCH_UP, Flow, Pace
+from tests.support import add_rows, check_result, frame, rows_of
 
 NOON = datetime(2025, 3, 3, 12, tzinfo=UTC)
 
@@ -37,7 +45,7 @@ def shop(spark, tmp_path):
 def test_consumers_resume_alone_and_pass_over_an_undecodable_record(spark, shop, tmp_path):
     root = str(tmp_path / "out")
     for name in ("notification", "intake", "status"):
-        run_consumer(name, Inputs(spark, shop), root)
+        run_consumer(name, Inputs(spark, shop), Flow(spark, root))
     with Output(spark, f"{root}/intake").commit() as commit:
         # This record is deliberately broken for the test.
         commit.append(ORDER_CREATED, frame(spark, [("x", "{oops", 2)], "key string, value string, seq bigint"))
@@ -75,3 +83,137 @@ def test_with_an_interval_the_consumers_run_side_by_side_until_one_is_stopped(sp
         for query in session.streams.active[:1]:
             query.stop()
     assert rows_of(flow.result(), "order_id", "status") == [("o1", "RESERVED")] and not session.streams.active
+
+
+def placing(seq, quantity):
+    return order(seq, quantity) | {"topic": ORDER_CREATED, "user_id": "u"}
+
+
+def cancelling(seq, order_id, caller_id="u"):
+    return {"seq": seq, "op": "cancel_order", "ts": NOON, "order_id": order_id, "caller_id": caller_id}
+
+
+def user_call(seq, op, **arguments):
+    registration = {"email": "u@example.com", "password_length": 9, "new_token": "t"}
+    return {"seq": seq, "op": op, "ts": NOON, "user_id": "u"} | registration | arguments
+
+
+@pytest.fixture
+def sold_out(tmp_path):
+    """A shop whose ten units are all held for the stored order o0."""
+    stored = placing(0, 10) | {"status": "RESERVED"}
+    stock = {"product_id": "p", "quantity": 10, "reserved": 10, "version": 0}
+    return add_rows(tmp_path / "in", inventory_items=[stock], shop_orders=[stored], reservations=[stored])
+
+
+def test_stock_released_before_a_stop_serves_orders_after_it_once(spark, sold_out, tmp_path):
+    calls = [cancelling(2, "o0", "stranger"), cancelling(3, "o0")]
+    add_rows(sold_out, topic_events=[placing(1, 1), placing(4, 0)], service_calls=calls)
+    order_compensation_streams(spark, sold_out, tmp_path / "out")
+    assert rows_of(Output(spark, tmp_path / "out" / "inventory").read("inventory_items"), "reserved") == [(0,)]
+
+    calls = [cancelling(6, "o0"), cancelling(8, "o5"), cancelling(9, "o7")]
+    add_rows(sold_out, topic_events=[placing(5, 7), placing(7, 4), placing(10, 6)], service_calls=calls)
+    result = order_compensation_streams(spark, sold_out, tmp_path / "out", end_of_input=True)
+    assert rows_of(result.drop("product_id").orderBy("last_seq")) == [
+        ("o1", "CANCELLED", "NO_STOCK", 1, 0),
+        ("o0", "CANCELLED", "CALLER", 3, 10),
+        ("o7", "CANCELLED", "NO_STOCK", 7, 0),
+        ("o5", "CANCELLED", "CALLER", 8, 7),
+        ("o10", "RESERVED", None, 10, 0),
+    ]
+    orders, inventory = (Output(spark, tmp_path / "out" / name) for name in ("orders", "inventory"))
+    assert sorted(rows_of(orders.read("rejects"), "seq", "rejection")) == [
+        (2, "FORBIDDEN"),
+        (4, "BAD_QUANTITY"),
+        (6, "NO_OP"),
+    ]
+    assert rows_of(inventory.read("rejects"), "seq", "rejection") == [(9, "NOT_FOUND")]
+    closing = Inputs(spark, f"{sold_out},{orders.path},{inventory.path}")
+    assert rows_of(closing.table("inventory_items"), "reserved", "version") == [(6, 4)]
+    assert rows_of(closing.table("reservations").where("status = 'RESERVED'"), "order_id") == [("o10",)]
+    assert closing.table("shop_orders").count() == 5 and orders.read("order.status-changed").count() == 6
+
+
+def test_a_running_inventory_reads_releases_as_they_come(spark, sold_out, tmp_path):
+    session, deadline = spark.newSession(), time.monotonic() + 240
+    add_rows(sold_out, topic_events=[placing(2, 3)], service_calls=[cancelling(1, "o0"), cancelling(3, "unknown")])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        flow = pool.submit(order_compensation_streams, session, sold_out, tmp_path / "out", pace=Pace("1 second"))
+        while not flow.done() and time.monotonic() < deadline:
+            orders = Output(session, tmp_path / "out" / "orders")
+            if "status_changes" in orders.tables and orders.read("status_changes").count() == 2:
+                break
+            time.sleep(1)
+        for query in session.streams.active[:1]:
+            query.stop()
+    assert sorted(rows_of(flow.result(), "status", "released_units")) == [("CANCELLED", 10), ("RESERVED", 0)]
+
+
+def test_a_failure_reported_after_a_restart_corrects_the_log_and_an_early_report_waits(spark, shop, tmp_path):
+    def report(seq, reference_id, kind, error):
+        call = {"seq": seq, "op": "mail_result", "ts": NOON, "error": error}
+        return call | {"reference_id": reference_id, "mail_type": kind}
+
+    def logged():
+        attempts = mail_delivery_stream(spark, shop, tmp_path / "out")
+        return sorted(rows_of(attempts, "reference_id", "status", "failure_reason", "report_seq"))
+
+    add_rows(shop, service_calls=[report(3, "o9", "ORDER_CREATED", ""), report(4, None, "USER_CREATED", "lost")])
+    assert logged() == [("u", "SENT", None, None)]
+    later = [report(7, "u", "USER_CREATED", "bounced"), report(8, "u", "USER_CREATED", None)]
+    add_rows(shop, topic_events=[placing(9, 1)], service_calls=[*later, report(10, "o9", "ORDER_CREATED", None)])
+    assert logged() == [("o9", "FAILED", "", 3), ("u", "FAILED", "bounced", 7)]
+    assert Inputs(spark, f"{shop},{tmp_path / 'out'}").table("notifications").count() == 3
+    assert rows_of(Output(spark, tmp_path / "out" / "relay").read("rejects"), "seq") == [(4,)]
+
+
+def test_a_role_edit_waits_for_a_registration_that_lags_behind(spark, tmp_path):
+    def run(**options):
+        return rows_of(linked_user_streams(spark, folder, tmp_path / "out", **options))
+
+    folder = add_rows(tmp_path / "in", topic_events=[placing(99, 1)], service_calls=[user_call(1, "login")])
+    assert run() == []
+    too_early, timely = user_call(2, "add_role", role="ROLE_ADMIN"), user_call(4, "add_role", role="ROLE_MANAGER")
+    add_rows(folder, service_calls=[too_early, user_call(3, "register"), timely, user_call(5, "register", user_id="v")])
+    assert run(only="edits,profiles") == []
+    assert run() == [("u", "ROLE_MANAGER", "ROLE_MANAGER", 1, 2)]
+
+    flow = Flow(spark, tmp_path / "out")
+    assert rows_of(flow.output("profiles").read("rejects"), "seq", "rejection") == [(2, "UNKNOWN_USER")]
+    assert rows_of(flow.output("registration").read("rejects"), "seq", "rejection") == [(5, "EMAIL_TAKEN")]
+    assert rows_of(flow.output("mails").read("outbox").where("seq = 4"), "detail") == [("ROLE_MANAGER",)]
+    accounts = Inputs(spark, f"{folder},{flow.folder('accounts')}").table("accounts")
+    assert rows_of(accounts, "email", "verification.token") == [("u@example.com", "t")]
+
+
+def test_streams_read_the_order_topics_that_batch_jobs_publish(spark, sold_out, tmp_path):
+    add_rows(sold_out, service_calls=[order(1, 4) | {"check_unavailable": True}, cancelling(2, "o0")])
+    for _ in range(2):
+        order_intake(spark, sold_out, tmp_path / "intake")
+    answers = reservation_stream(spark, sold_out, source=follow_topic(spark, tmp_path / "intake", ORDER_CREATED))
+    assert rows_of(answers, "order_id", "success") == [("o1", False)]
+
+    cancel_orders(spark, sold_out, tmp_path / "cancelled")
+    requests, output = follow_topic(spark, tmp_path / "cancelled", INVENTORY_REQUESTED), Output(spark)
+    serve_requests(requests, Inputs(spark, sold_out), output, None, CATCH_UP)
+    assert rows_of(output.read("inventory_items"), "reserved") == [(0,)]
+
+
+def test_streams_read_the_user_topics_that_batch_jobs_publish(spark, tmp_path):
+    account = {"user_id": "old", "email": "old@example.com", "roles": ["ROLE_USER"], "profile_roles": []}
+    calls = [user_call(1, "register"), user_call(2, "add_role", user_id="old", role="ROLE_ADMIN")]
+    folder, published = add_rows(tmp_path / "in", accounts=[account], service_calls=calls), tmp_path / "published"
+    register_accounts(spark, folder, published)
+    change_roles(spark, folder, published)
+    inputs, profiles, accounts = Inputs(spark, folder), Output(spark), Output(spark)
+    keep_profiles(follow_topic(spark, published, USER_CREATED), inputs, profiles, None, CATCH_UP)
+    keep_accounts(follow_topic(spark, published, USER_ROLE_CHANGED), inputs, accounts, None, CATCH_UP)
+    assert sorted(rows_of(profiles.read("profiles"), "user_id")) == [("old",), ("u",)]
+    assert rows_of(accounts.read("accounts"), "roles") == [(["ROLE_ADMIN"],)]
+
+
+def test_a_stream_reads_a_topic_that_the_file_sink_wrote(spark, awkward_dir, tmp_path):
+    source = follow_topic(spark, tmp_path, ORDER_CREATED)
+    publish_topics_stream(spark, awkward_dir, tmp_path)
+    assert check_result(reservation_stream, reservation_stream(spark, awkward_dir, source=source), awkward_dir) > 0

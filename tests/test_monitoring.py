@@ -80,6 +80,25 @@ def test_late_samples_correct_and_withdraw_what_was_announced(spark, tmp_path):
     assert_same_rows(events_after(late), announced("h1") + announced("h2") + news)
 
 
+def test_a_late_sample_splits_a_long_alert_without_evaluating_its_other_hours_again(spark, tmp_path):
+    def run(samples):
+        folder = add_rows(tmp_path / "in", metric_samples=samples)
+        alerts = check_result(alert_stream, alert_stream(spark, folder, tmp_path / "out"), folder)
+        conditions = Output(spark, tmp_path / "out" / "conditions")
+        return alerts, conditions.read("evaluations").count(), spark.read.parquet(f"{conditions.path}/samples").count()
+
+    outage = [row for step, row in enumerate(series("up", [0] * 1_000 + [1] * 5)) if step != 500]
+    alerts, evaluations, samples = run(outage)
+    assert alerts == 1 and run(series("up", [1], first_step=500)) == (2, evaluations + 2, samples + 1)
+
+
+def test_the_alert_of_a_series_that_fell_silent_is_moved_on_by_the_clock(spark, tmp_path):
+    for samples in (series("up", [0], instance="gone"), series("up", [1], first_step=400)):
+        alert_stream(spark, add_rows(tmp_path / "in", metric_samples=samples), tmp_path / "out")
+    events = rows_of(Output(spark, tmp_path / "out").read("alert_events"), "event", "instance", "resolved_at")
+    assert_same_rows(events, [("FIRING", "gone", None), ("RESOLVED", "gone", at(20))])
+
+
 def test_all_rules_give_the_same_alerts_when_samples_arrive_in_any_order(spark, awkward_tables, tmp_path):
     samples = random.Random(0).sample(awkward_tables["metric_samples"], len(awkward_tables["metric_samples"]))
     for half in (samples[0::2], samples[1::2]):

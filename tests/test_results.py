@@ -16,6 +16,7 @@ NOT_EXACT = {
     "demand_forecast",
     "distinct_buyers_approx",
     "hot_products_approx",
+    "index_catalog",
     "latency_percentiles_approx",
     "metric_anomalies",
     "product_recommendations",
@@ -26,6 +27,8 @@ FILE_LOADERS = {"import_product_documents", "ingest_images", "load_order_table"}
 
 # Logs that a stream reads as a table, and that therefore have to be whole from the start.
 READ_AS_TABLE = {"notification_stream": "service_calls", "linked_order_streams": "topic_events"}
+# Flows whose last rows wait for their other sources until they are told that the input has ended.
+WAIT_FOR_THE_END = {"linked_user_streams", "order_compensation_streams"}
 
 
 def every(*kinds):
@@ -67,7 +70,8 @@ def test_in_instalments_with_restarts_and_a_replayed_batch(job, tight, awkward_t
         folder = add_rows(work / "in", **snapshots)
         for third in range(3):
             add_rows(folder, **{name: _third(awkward_tables[name], third) for name in logs})
-            result = job(tight, folder, str(work / "out"), str(work / "checkpoint"))
+            options = {"end_of_input": third == 2} if job.__name__ in WAIT_FOR_THE_END else {}
+            result = job(tight, folder, str(work / "out"), str(work / "checkpoint"), **options)
             if third == 1:
                 for commits in (work / "checkpoint").rglob("commits"):
                     _forget_last_commit(commits.parent)

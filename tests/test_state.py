@@ -1,46 +1,74 @@
-"""A stream's keyed state: what it holds, and how little of it a small batch touches."""
+"""A stream's keyed state: what a batch is shown of it, and how little a small batch writes."""
 
 import random
+from collections import Counter
 
-from backshop.plans.session import BROADCAST_ROWS, TASK_ROWS
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from backshop.inventory.streams import reservation_stream
+from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
-from backshop.streaming.state import KeyedTable
-from tests.support import LARGE_DATA_PLANS, assert_same_rows, frame, rows_of, session_with
-
-
-def test_upserts_and_removals_show_the_latest_rows_while_the_table_grows(spark, tmp_path):
-    session, rng = session_with(spark, {TASK_ROWS: "4", BROADCAST_ROWS: "10"}), random.Random(0)
-    output, expected = Output(session, tmp_path), {}
-    table = KeyedTable(output, "numbers", "key")
-    with output.commit() as commit:
-        table.create(commit, frame(session, [], "key int, version int"))
-    for version, size in enumerate([3, 0, 20, 2, 1, 15]):
-        changes, removed = dict.fromkeys(rng.sample(range(40), size), version), rng.sample(range(40), size // 2)
-        replaced = frame(session, [(key,) for key in [*changes, *removed]], "key int")
-        with output.commit() as commit:
-            table.upsert(commit, frame(session, changes.items(), "key int, version int"), replaced)
-        expected = {key: value for key, value in expected.items() if key not in removed} | changes
-        assert_same_rows(rows_of(table.read()), expected.items())
-    folders = Output(session, tmp_path).folders("numbers")
-    assert len(folders) > 1
-    assert_same_rows(rows_of(session.read.parquet(*folders)), expected.items())
-
-
-def test_a_small_batch_reads_and_rewrites_one_partition_without_shuffling_it(spark, tmp_path, capsys):
-    session = session_with(spark, LARGE_DATA_PLANS | {TASK_ROWS: "1000"})
-    output = Output(session, tmp_path)
-    table, batch = KeyedTable(output, "state", "id"), frame(session, [(7, "new")], "id bigint, payload string")
-    with output.commit() as commit:
-        table.create(commit, session.range(15_500).selectExpr("id", "'old' AS payload"))
-    before = output.folders("state")
-    with output.commit() as commit:
-        table.upsert(commit, batch)
-    after = output.folders("state")
-    (rewritten,) = set(after) - set(before)
-    assert len(before) == len(after) == 16 and table.read().count() == 15_500
-
-    found = table.matching(batch)
-    assert rows_of(found) == [(7, "new")] and all(rewritten in file for file in found.inputFiles())
-    found.explain()
-    above_the_scan = capsys.readouterr().out.partition("FileScan")[0]
-    assert "BroadcastHashJoin" in above_the_scan and "Exchange" not in above_the_scan
+from backshop.streaming.runner import Pace, run_stream
+from backshop.streaming.tables import Table, lowest_seq_so_far, run_with_tables
+from tests.support import add_rows, assert_same_rows, frame, rows_of
+
+ONE_BY_ONE = Pace(files_per_batch=1)
+
+
+def test_each_batch_sees_what_the_last_one_wrote_for_its_own_keys_also_after_a_crash(tight, tmp_path):
+    rng, expected, shown = random.Random(0), Counter({"0": 7, "unused": 1}), []
+    counters = Table("counters", ["order_id"], frame(tight, expected.items(), "order_id string, count bigint"))
+    batches = [[str(rng.randrange(6)) for _ in range(size)] for size in (3, 20, 1, 4)]
+    for keys in batches:
+        folder = add_rows(tmp_path / "in", topic_events=[{"order_id": key} for key in keys])
+
+    def handle(batch, commit, stored):
+        counters.upsert(commit, batch.groupBy("order_id").count().union(stored).groupBy("order_id").sum().toDF(*names))
+        shown.append(dict(rows_of(stored)))
+        assert len(shown) != 3, "stopped on purpose"
+
+    def run():
+        source = Inputs(tight, folder).stream("topic_events", 1).select("order_id")
+        run_with_tables(source, handle, Output(tight, tmp_path / "out"), None, ONE_BY_ONE, counters)
+
+    names = counters.opening.columns
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        run()
+    run()
+    assert shown.pop(2) == shown[2]
+    for keys, stored in zip(batches, shown, strict=True):
+        assert stored == {key: expected[key] for key in keys if key in expected}
+        expected.update(keys)
+    Output(tight, tmp_path / "out").export(tmp_path / "whole")
+    assert_same_rows(rows_of(tight.read.parquet(str(tmp_path / "whole" / "counters.parquet"))), expected.items())
+
+
+def test_a_hundred_scattered_orders_write_in_proportion_to_themselves_not_to_the_state(tight, tmp_path):
+    def written():
+        files = [file for file in (tmp_path / "out").rglob("*") if file.suffix in (".parquet", ".changelog")]
+        rows = sum(pq.read_metadata(file).num_rows for file in files if file.suffix == ".parquet")
+        return rows, sum(file.stat().st_size for file in files if file.suffix == ".changelog")
+
+    folder, columns = add_rows(tmp_path / "in"), ("string(id) order_id", "string(id) product_id", "5 quantity")
+    for name, size in {"reservations": 200_000, "inventory_items": 20_000}.items():
+        rows = tight.range(size).selectExpr(*columns, "0 reserved", "0L version", "'RESERVED' status")
+        rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+    reservation_stream(tight, folder, tmp_path / "out")
+    rows_before, state_before = written()
+
+    order = {"topic": "order.created", "user_id": "u", "quantity": 1}
+    orders = [order | {"seq": n, "order_id": str(4_000 * n), "product_id": str(199 * n)} for n in range(100)]
+    answers = reservation_stream(tight, add_rows(folder, topic_events=orders), tmp_path / "out")
+    assert Counter(rows_of(answers, "reason")) == {("",): 50, ("duplicate - already reserved",): 50}
+    rows, state = written()
+    assert rows - rows_before == 300 and 0 < state - state_before < state_before / 100
+
+
+def test_the_lowest_seq_of_a_key_is_given_once_and_again_only_if_a_lower_one_comes(tight, tmp_path):
+    for seqs in ([8, 5, 7], [9], [2]):
+        folder = add_rows(tmp_path / "in", topic_events=[{"order_id": "o", "seq": seq} for seq in seqs])
+    lowest, output = lowest_seq_so_far(Inputs(tight, folder).stream("topic_events", 1), ["order_id"]), Output(tight)
+    run_stream(lowest, lambda batch, commit: commit.append("lowest", batch), output, None, ONE_BY_ONE)
+    assert sorted(rows_of(output.read("lowest"), "seq", "is_first")) == [(2, False), (5, True)]

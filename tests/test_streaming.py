@@ -13,7 +13,8 @@ from backshop.notifications.streams import cache_emails_stream
 from backshop.orders.streams import order_status_stream
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Output
-from backshop.streaming.runner import CATCH_UP, Pace, run_stream
+from backshop.streaming.merging import Merge
+from backshop.streaming.runner import CATCH_UP, Flow, Pace, run_stream
 from backshop.traffic.streams import throttle_stream
 from tests.support import add_rows, check_result, rows_of
 
@@ -108,3 +109,16 @@ def test_a_record_does_not_overwrite_one_with_a_higher_seq(spark, tmp_path):
         roles = sync_roles_stream(spark, folder, tmp_path / "roles")
     assert rows_of(addresses, "email", "last_seq") == [("9@x", 9)]
     assert rows_of(roles, "roles", "records", "last_seq") == [("R9", 2, 9)]
+
+
+def test_rows_that_wait_for_a_lagging_source_are_written_once(spark, tmp_path):
+    ahead = [{"seq": seq} for seq in range(10, 20)]
+    inputs, flow = Inputs(spark, add_rows(tmp_path / "in", service_calls=ahead)), Flow(spark, tmp_path / "out")
+    merge = Merge(flow, "both", {name: inputs.stream(name).select("seq") for name in ("service_calls", "topic_events")})
+    for seq, waiting in {5: 10, 13: 6, 17: 2}.items():
+        add_rows(tmp_path / "in", topic_events=[{"seq": seq}])
+        merge.run(end_of_input=False)
+        assert (merge.held().count(), flow.output("both").read("held_back").count()) == (waiting, 10)
+    merge.run(end_of_input=True)
+    merged = sorted(seq for (seq,) in rows_of(flow.output("both").read("merged"), "seq"))
+    assert merge.held() is None and merged == sorted([5, 13, 17, *range(10, 20)])
