@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backshop.catalog import documents, gallery, images, maintenance
+from backshop.catalog import documents, gallery, history, images, maintenance
 from backshop.catalog.search import answer_searches
-from backshop.catalog.text_index import matching_terms
+from backshop.catalog.text_index import TextIndex
 from backshop.functions.text import length_or_zero
+from backshop.orders.status import announced_orders
 from backshop.plans.lineage import materialize, scratch_table
 from backshop.sources.inputs import Inputs
 from backshop.sources.outputs import Layout, Output
+from backshop.sources.topics import ORDER_CREATED, complete
 
 _PRODUCT_FIELDS = ("product_id", *maintenance.PATCHABLE, "visible")
 
@@ -144,20 +146,44 @@ def catalog_search(spark: SparkSession, input_dir: str) -> DataFrame:
     return answer_searches(inputs.calls("search_products"), inputs.table("products"))
 
 
-def stemmed_phrase_search(spark: SparkSession, input_dir: str) -> DataFrame:
+def index_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the text index that stemmed searches take as `index_dir`; returns how widely each term is used."""
+    postings = TextIndex.build(Inputs(spark, input_dir).table("products"), Output(spark, output_dir)).postings
+    per_product = postings.groupBy("product_id", "term").count()
+    return per_product.groupBy("term").agg(F.count("*").alias("products"), F.sum("count").alias("uses"))
+
+
+def stemmed_phrase_search(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Answer catalog searches as a text index would: phrases match whole words, whatever their ending or accents.
 
-    Visibility, category, price and paging apply as in `catalog_search`, and the result has its columns.
+    Visibility, category, price and paging apply as in `catalog_search`, and the result has its columns. Texts
+    are taken as `index_catalog` last found them; without its folder, an index is built for this run.
     """
     inputs = Inputs(spark, input_dir)
-    return answer_searches(inputs.calls("search_products"), inputs.table("products"), matching_terms)
+    return _search_index(inputs.calls("search_products"), inputs, index_dir)
 
 
-def search_box_pages(spark: SparkSession, input_dir: str) -> DataFrame:
+def search_box_pages(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
     """Answer the searches typed into the search box as `stemmed_phrase_search` does, one page each."""
     inputs = Inputs(spark, input_dir)
     searches = inputs.table("text_searches").withColumnRenamed("search_id", "seq")
-    return answer_searches(searches, inputs.table("products"), matching_terms).withColumnRenamed("seq", "search_id")
+    return _search_index(searches, inputs, index_dir).withColumnRenamed("seq", "search_id")
+
+
+def order_valuation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the catalog's version history, and value each new order at the price listed when it arrived.
+
+    Writes `product_history` and the `valued_orders`, which name the version that they met. Returns
+    those orders, with a listing that exposes the ones for hidden, deleted and unknown products.
+    """
+    inputs = Inputs(spark, input_dir)
+    products, records = inputs.table("products"), complete(inputs.records(ORDER_CREATED), ORDER_CREATED)
+    judged = maintenance.judge_catalog_calls(inputs.calls(*maintenance.CATALOG_OPS), products)
+    orders = announced_orders(records.where("quantity > 0"), inputs.table("shop_orders"))
+    orders = orders.selectExpr("order_id", "created_seq AS seq", "product_id", "quantity")
+    with Output(spark, output_dir).commit() as commit:
+        versions = commit.replace("product_history", history.product_versions(judged, products)).result()
+        return commit.replace("valued_orders", history.value_orders(orders, versions)).result().drop("version")
 
 
 def lookup_products(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -186,3 +212,9 @@ def referenced_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the distinct images that the catalog refers to, and which of them have lost their blob."""
     inputs = Inputs(spark, input_dir)
     return images.image_references(inputs.table("products"), inputs.table("image_blobs"))
+
+
+def _search_index(searches: DataFrame, inputs: Inputs, index_dir: str | None) -> DataFrame:
+    products, output = inputs.table("products"), Output(inputs.spark, index_dir)
+    index = TextIndex.read(output) if index_dir else TextIndex.build(products, output)
+    return answer_searches(searches, products, index.matching)

@@ -1,13 +1,26 @@
-"""Phrase search as a text index does it: by whole words, ignoring case, accents, endings and stop words."""
+"""Phrase search as a text index does it: by whole words, ignoring case, accents, endings and stop words.
+
+The index is a table of *postings*: each term of a text with its position and the term after it. It is bucketed
+by product, so no term is hot, and sorted by term within a file. Searches broadcast their terms to it and line up
+positions inside each bucket, which shuffles no posting and stems no product text.
+"""
 
 import unicodedata
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshop.operators.keyed import first_per_key, per_key
-from backshop.plans.lineage import materialize, scratch_table
+from backshop.operators.keyed import distinct_keys
+from backshop.plans.lineage import materialize
+from backshop.plans.session import broadcast_if_small, shuffle_partitions
+from backshop.sources.buckets import read_buckets, write_buckets
+from backshop.sources.outputs import Output
+
+SEARCHED_FIELDS = ["name", "description"]
+
+_POSTINGS = "product_id string, field string, position int, term string, next_term string"
 
 # The English stop words of the Snowball project, less those with an apostrophe.
 STOP_WORDS = """
@@ -67,28 +80,57 @@ def terms(text: Column | str) -> Column:
     return F.transform(content_words(text), stem)
 
 
-def matching_terms(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
-    """Each row once for every distinct `phrase` whose terms follow each other in one of its fields.
-
-    Each phrase is looked up by its rarest term, and the words around each place where that occurs are
-    compared with the phrase. Apart from those places, a word is stemmed once, not once for each time it
-    is used. A phrase of nothing but stop words and punctuation matches nothing.
-    """
-    texts = rows.unpivot(key, list(fields), "field", "text")
-    texts = materialize(texts.withColumn("words", content_words("text")).drop("text"))
-    postings = texts.select(key, "field", F.posexplode("words").alias("position", "word"))
-    vocabulary = per_key(postings, ["word"], uses=F.count("*")).withColumn("term", stem(F.col("word")))
-    inflections = per_key(vocabulary, ["term"], uses=F.sum("uses"), forms=F.collect_list("word"))
-
-    wanted = phrases.withColumn("wanted", terms("phrase"))
-    options = wanted.select("*", F.posexplode("wanted").alias("offset", "term")).join(inflections, "term")
-    rarest = first_per_key(options, ["phrase"], F.struct("uses", "offset"))
-    anchors = scratch_table(rarest.select("phrase", "wanted", "offset", F.explode("forms").alias("word")))
-
-    start = F.col("position") - F.col("offset")
-    follows = F.when(start >= 0, F.transform(F.slice("words", start + 1, F.size("wanted")), stem) == F.col("wanted"))
-    found = postings.join(anchors, "word").join(texts, [key, "field"]).where(follows)
-    return found.select(key, "phrase").distinct().join(rows, key)
+class TextIndex(NamedTuple):
+    """The postings of the catalog's searched fields."""
+
+    postings: DataFrame
+
+    @classmethod
+    def build(cls, products: DataFrame, output: Output) -> "TextIndex":
+        """Index the products into an output folder. Each distinct word is stemmed once."""
+        texts = products.unpivot("product_id", SEARCHED_FIELDS, "field", "text")
+        texts = materialize(texts.withColumn("text", content_words("text")))
+        uses = texts.select("product_id", "field", F.posexplode("text").alias("position", "word"))
+        stems = distinct_keys(uses, "word").withColumn("term", stem(F.col("word")))
+        buckets, in_text = shuffle_partitions(output.spark), Window.partitionBy("product_id", "field")
+        postings = uses.join(stems, "word").drop("word").repartition(buckets, "product_id")
+        postings = postings.withColumn("next_term", F.lead("term").over(in_text.orderBy("position")))
+        with output.commit() as commit:
+            commit.position["buckets"] = buckets
+            write_buckets(postings, commit.folder("postings"), buckets, "product_id", "term")
+        return cls.read(output)
+
+    @classmethod
+    def read(cls, output: Output) -> "TextIndex":
+        """The index that was last built in an output folder."""
+        if "postings" not in output.position:
+            raise FileNotFoundError(f"No index has been built in {output.path}")
+        folder, buckets = output.position["postings"], output.position["buckets"]
+        return cls(read_buckets(output.spark, folder, _POSTINGS, buckets, "product_id"))
+
+    def find(self, phrases: DataFrame) -> DataFrame:
+        """Each `product_id` once for every distinct `phrase` whose terms follow each other in one of its fields.
+
+        A phrase asks for each pair of its neighbouring terms, since pairs are far rarer than words, or else for
+        its only term. One of nothing but stop words and punctuation matches nothing.
+        """
+        asked = phrases.withColumn("terms", terms("phrase")).select("*", F.posexplode("terms").alias("offset", "term"))
+        asked = asked.withColumn("needed", F.greatest(F.size("terms") - 1, F.lit(1))).where("offset < needed")
+        asked = materialize(asked.withColumn("then", F.expr("coalesce(get(terms, offset + 1), '')")).drop("terms"))
+        return (
+            self.postings.withColumn("then", F.explode(F.array(F.lit(""), "next_term")))
+            .join(broadcast_if_small(asked), ["term", "then"])
+            .groupBy("product_id", "field", "phrase", "needed", F.col("position") - F.col("offset"))
+            .count()
+            .where("count = needed")
+            .select("product_id", "phrase")
+            .distinct()
+        )
+
+    def matching(self, rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
+        """Each row once for every phrase that `find` gives for its product in these fields."""
+        within = TextIndex(self.postings.where(F.col("field").isin(*fields)))
+        return within.find(phrases).withColumnRenamed("product_id", key).join(rows, key)
 
 
 def _without_accents(text: str) -> str:

@@ -1,27 +1,36 @@
-from tests.replay.common import blank, calls
+from tests.replay.common import blank, calls, complete_records, interleaved
 
 FIELDS = ("name", "description", "price", "category")
+CATALOG_OPS = ("create_product", "patch_product", "publish_product", "hide_product", "delete_product")
 
 
-def catalog_maintenance(tables):
-    catalog = {row.product_id: dict(vars(row)) for row in tables.products}
-    for call in calls(tables, "create_product", "patch_product", "publish_product", "hide_product", "delete_product"):
-        product, given = catalog.get(call.product_id), {name: getattr(call, name) for name in FIELDS}
+class _Catalog(dict):
+    def __init__(self, tables):
+        super().__init__({row.product_id: dict(vars(row)) for row in tables.products})
+
+    def apply(self, call):
+        product, given = self.get(call.product_id), {name: getattr(call, name) for name in FIELDS}
         fits = len(call.name or "") <= 255 and len(call.description or "") <= 2000
         fits = fits and (call.price is None or call.price > 0)
         if call.op == "create_product":
             whole = None not in (call.product_id, call.price) and not blank(call.name) and not blank(call.category)
             if fits and whole and not product:
                 times = {"created_at": call.ts, "updated_at": call.ts}
-                catalog[call.product_id] = given | times | {"visible": bool(call.visible), "images": []}
+                self[call.product_id] = given | times | {"visible": bool(call.visible), "images": []}
         elif not product:
-            continue
+            return
         elif call.op == "delete_product":
-            del catalog[call.product_id]
+            del self[call.product_id]
         elif call.op != "patch_product":
             product.update(visible=call.op == "publish_product", updated_at=call.ts)
         elif fits:
             product.update({name: value for name, value in given.items() if value is not None}, updated_at=call.ts)
+
+
+def catalog_maintenance(tables):
+    catalog = _Catalog(tables)
+    for call in calls(tables, *CATALOG_OPS):
+        catalog.apply(call)
     for product_id, product in catalog.items():
         shown = [product[name] for name in (*FIELDS, "visible")]
         yield product_id, *shown, len(product["images"] or ()), product["created_at"], product["updated_at"]
@@ -62,3 +71,19 @@ def delete_products(tables):
         listed = {entry["image_id"] for entry in catalog.pop(call.product_id, []) if entry}
         freed = [blobs.pop(image_id) for image_id in listed & blobs.keys()]
         yield call.seq, call.product_id, outcome, len(freed), sum(freed)
+
+
+def order_valuation(tables):
+    catalog, seen = _Catalog(tables), {row.order_id for row in tables.shop_orders}
+    ever_listed = set(catalog)
+    for source, row in interleaved(complete_records(tables, "order.created"), calls(tables, *CATALOG_OPS)):
+        if source != "order.created":
+            catalog.apply(row)
+            ever_listed |= catalog.keys() & {row.product_id}
+        elif row.quantity > 0 and row.order_id not in seen:
+            seen.add(row.order_id)
+            product = catalog.get(row.product_id, {})
+            listings = {"VISIBLE": product.get("visible"), "HIDDEN": product, "DELETED": row.product_id in ever_listed}
+            listing, price = next(filter(listings.get, listings), "UNKNOWN"), product.get("price")
+            amount = None if price is None else price * row.quantity
+            yield row.order_id, row.seq, row.product_id, row.quantity, listing, product.get("category"), price, amount

@@ -3,10 +3,12 @@
 from decimal import Decimal
 
 from backshop.catalog import substrings
-from backshop.catalog.jobs import catalog_search, search_box_pages, stemmed_phrase_search
-from backshop.catalog.text_index import matching_terms, terms
+from backshop.catalog.jobs import catalog_search, index_catalog, search_box_pages, stemmed_phrase_search
+from backshop.catalog.text_index import TextIndex, terms
+from backshop.plans.session import BROADCAST_ROWS
 from backshop.sources.inputs import Inputs
-from tests.support import add_rows, assert_same_rows, check_result, frame, rows_of
+from backshop.sources.outputs import Output
+from tests.support import LARGE_DATA_PLANS, add_rows, assert_same_rows, check_result, frame, rows_of, session_with
 
 
 def test_inflections_of_a_word_share_a_stem_that_other_words_lack(spark):
@@ -76,7 +78,7 @@ def test_a_stemmed_search_is_filtered_and_paged(spark, tmp_path):
     assert rows_of(answers.orderBy("search_id"), "total_elements", "product_ids") == [own[1:] for own in options]
 
 
-def test_the_index_finds_what_trying_every_position_finds(spark, data_dir):
+def test_the_index_finds_what_trying_every_position_finds(spark, data_dir, tmp_path):
     inputs = Inputs(spark, data_dir / "sf0.01")
     products, phrases = inputs.table("products"), inputs.table("text_searches").select("phrase").dropna().distinct()
     wanted_by_phrase, expected = rows_of(phrases, "phrase", terms("phrase")), []
@@ -84,9 +86,26 @@ def test_the_index_finds_what_trying_every_position_finds(spark, data_dir):
         for phrase, wanted in wanted_by_phrase:
             if wanted and any(field[at : at + len(wanted)] == wanted for field in fields for at in range(len(field))):
                 expected.append((phrase, product_id))
-    found = matching_terms(products, "product_id", ["name", "description"], phrases)
+    TextIndex.build(products, Output(spark, tmp_path))
     assert expected
-    assert_same_rows(rows_of(found, "phrase", "product_id"), expected)
+    for session in (spark, session_with(spark, LARGE_DATA_PLANS | {BROADCAST_ROWS: "0"})):
+        asked = Inputs(session, data_dir / "sf0.01").table("text_searches").select("phrase").dropna().distinct()
+        found = TextIndex.read(Output(session, tmp_path)).find(asked)
+        assert_same_rows(rows_of(found, "phrase", "product_id"), expected)
+
+
+def test_a_stored_index_is_searched_without_product_texts_and_without_a_shuffle(spark, tmp_path, capsys):
+    kettle = {"product_id": "p", "name": "Steel kettles", "description": "A kettle of steel", "visible": True}
+    report = index_catalog(spark, add_rows(tmp_path / "old", products=[kettle]), tmp_path / "index")
+    assert sorted(rows_of(report)) == [("kettl", 1, 2), ("steel", 1, 2)]
+
+    searches = [{"search_id": 1, "phrase": "kettles in steel"}]
+    textless = add_rows(tmp_path / "new", products=[{"product_id": "p", "visible": True}], text_searches=searches)
+    assert rows_of(search_box_pages(spark, textless, tmp_path / "index"), "product_ids") == [("p",)]
+
+    TextIndex.read(Output(spark, tmp_path / "index")).find(frame(spark, [("kettle",)], "phrase string")).explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == plan.count("BroadcastExchange") == 1
 
 
 def test_pages_are_right_across_the_blocks_of_a_long_listing(spark, data_dir):
