@@ -3,8 +3,8 @@
 A window of an item's length, at any word of any document, is a leak if the weighted Jaccard similarity
 of its shingles and the item's reaches the threshold. Windows are cut off at the ends of their text.
 
-Such a window holds at least that share of the item's weight. An index of the items' shingles finds every
-place where so much comes together, and all windows there are compared, so no leak is missed.
+Windows of about the items' sizes get SimHash fingerprints of their weighted words. Hamming blocks find all
+that lie within a radius of an item's, and every window around such a place is then compared exactly.
 An item also leaks in parts: its overlapping passages are searched for in the same way, and shorter
 verbatim runs by their hash.
 """
@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backshop.llm.hashing import bounds_of, find, look_up, run_starts, span_hashes, unroll
+from backshop.llm.hashing import bounds_of, find, look_up, run_starts
+from backshop.llm.leak_candidates import STRETCH, HashIndex, NearFingerprints, SharedShingles, Weighted, word_runs
 from backshop.llm.tasks import add_fields, chunks, keep_rows, per_text, spare_name, text_bytes
 from backshop.llm.words import Words, unicode_alphabet
 from backshop.operators.keyed import stack
@@ -31,11 +32,6 @@ from backshop.plans.session import broadcast_if_small
 # A word weighs 1, and 1 more for each of these shares of the items that it stays below.
 _RARITY_STEPS = (1 / 4, 1 / 16, 1 / 64)
 _RARE_WEIGHT = len(_RARITY_STEPS) + 1
-# An item's commonest shingles are presumed present, not looked up, for this share of the weight that a leak needs.
-# Any share below 1 finds the same leaks.
-_PRESUMED = 0.75
-# Windows are searched for so many starting words at a time.
-_STRETCH = 8192
 _LEAKS = "array<struct<item:string,similarity:double,start:bigint,end:bigint,is_whole:boolean>>"
 
 
@@ -43,9 +39,13 @@ _LEAKS = "array<struct<item:string,similarity:double,start:bigint,end:bigint,is_
 class LeakSearch:
     """What counts as a leak. Words are runs of letters and digits in lower case.
 
-    Items of fewer than `min_words` words occur by chance and are no evidence. Any `verbatim_words` words in a
+    In scripts without spaces each letter is a word. An item of fewer than `min_words` words leaks only verbatim,
+    and one of fewer than `exact_words` occurs by chance and is no evidence. Any `verbatim_words` words in a
     row of an item are a leak. So is a close copy of one of its passages, which are cut so that every excerpt
     of `excerpt_words` words holds one.
+
+    Fingerprints may differ in `radius` of their 64 bits, which finds nearly all leaks at the default threshold.
+    With None, an index of the shingles proposes the places and misses none; it is also faster for large benchmarks.
     At most about `block_bytes` of items are broadcast at once; a larger benchmark takes one pass per block.
     """
 
@@ -55,6 +55,8 @@ class LeakSearch:
     block_bytes: int = 4_000_000
     excerpt_words: int = 50
     verbatim_words: int = 20
+    exact_words: int = 3
+    radius: int | None = 15
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
@@ -136,7 +138,7 @@ def _common_words(items: DataFrame, count: int, alphabet: np.ndarray) -> tuple[n
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (chunk for batch in batches for chunk in chunks(batch["text"])):
-            words = np.concatenate([np.unique(own) for own in Words(texts, alphabet).by_text()])
+            words = np.concatenate([np.unique(own) for own in _words(texts, alphabet).by_text()])
             yield pa.record_batch({"word": words.view(np.int64)})
 
     other_items = (F.col("count") - 1) / max(count, 1)
@@ -155,35 +157,18 @@ class _Target(NamedTuple):
     hashes: np.ndarray
 
 
-class _Index:
-    """Numbered arrays of hashes, joined into one list of entries that is searched by hash."""
-
-    def __init__(self, arrays: list[np.ndarray]):
-        hashes = np.concatenate([np.zeros(0, np.uint64), *arrays])
-        self.owners = np.repeat(np.arange(len(arrays)), [len(own) for own in arrays])
-        self.hashes, self.counts = np.unique(hashes, return_counts=True)
-        self._entries, self._bounds = np.argsort(hashes), bounds_of(self.counts)
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of a query and of an entry for each pair of equal hashes, in the order of the queries."""
-        places = find(self.hashes, queries)
-        asking = np.flatnonzero(places >= 0)
-        lists, members = unroll(self._bounds[places[asking]], self.counts[places[asking]])
-        return asking[lists], self._entries[members]
-
-
 class _Scanner:
     """Searches texts for one block of items, which it indexes on first use in each task."""
 
     def __init__(self, block: Broadcast, alphabet: np.ndarray, search: LeakSearch):
         self.block, self.alphabet, self.search = block, alphabet, search
-        self.keys, self.targets, self.index = [], [], None
+        self.keys, self.targets, self.runs, self.proposer = [], [], {}, None
 
     def scan(self, texts: list[str]) -> list[tuple]:
         """The leaks of each text."""
-        if self.index is None:
+        if self.proposer is None:
             self._index_items()
-        words, leaks, ranks = Words(texts, self.alphabet), [{} for _ in texts], {}
+        words, leaks, ranks = _words(texts, self.alphabet), [{} for _ in texts], {}
         for owner, target, low, high in sorted(self._candidates(words)):
             item, is_whole, hashes = self.targets[target]
             if (best := ranks.get((owner, item), (False, 0))) >= (is_whole, 1):
@@ -192,10 +177,12 @@ class _Scanner:
             if similarity >= self.search.threshold and (is_whole, similarity) > best:
                 ranks[owner, item] = is_whole, similarity
                 leaks[owner][item] = (self.keys[item], similarity, *words.span(first, last), is_whole)
-        for owner, item, first in self._verbatim_runs(words):
-            if ranks.get((owner, item), (False, 0)) < (False, 1):
-                ranks[owner, item], last = (False, 1), first + self.search.verbatim_words - 1
-                leaks[owner][item] = (self.keys[item], 1.0, *words.span(first, last), False)
+        for size in self.runs:
+            is_whole = size < self.search.min_words
+            for owner, item, first in self._verbatim_runs(words, size):
+                if ranks.get((owner, item), (False, 0)) < (is_whole, 1):
+                    ranks[owner, item] = is_whole, 1
+                    leaks[owner][item] = (self.keys[item], 1.0, *words.span(first, first + size - 1), is_whole)
         return [(list(own.values()),) for own in leaks]
 
     def _weigh(self, hashes: np.ndarray) -> np.ndarray:
@@ -204,47 +191,39 @@ class _Scanner:
     def _index_items(self) -> None:
         table = self.block.value[0]
         self.keys = table["item"].to_pylist()
-        items = [own for texts in chunks(table["text"]) for own in Words(texts, self.alphabet).by_text()]
+        items = [own for texts in chunks(table["text"]) for own in _words(texts, self.alphabet).by_text()]
         for item, hashes in enumerate(items):
             if len(hashes) >= self.search.min_words:
                 self.targets.append(_Target(item, True, hashes))
                 self.targets += [_Target(item, False, hashes[part]) for part in self.search.passages(len(hashes))]
-        self.runs = _Index([np.unique(_runs(hashes, self.search.verbatim_words)) for hashes in items])
-        sets = [self._shingle_set(target.hashes) for target in self.targets]
-        everything, indexed, gains, needs = _Index([shingles for shingles, _ in sets]), [], [np.zeros(0, int)], []
-        for shingles, weights in sets:
-            order = np.lexsort((weights, -look_up(everything.hashes, everything.counts, shingles)))
-            needed = self.search.threshold * weights.sum()
-            presumed, rest = np.split(order, [np.searchsorted(np.cumsum(weights[order]), _PRESUMED * needed)])
-            indexed.append(shingles[rest])
-            gains.append(weights[rest])
-            needs.append(math.floor(needed) - weights[presumed].sum())
-        self.widths = np.array([len(target.hashes) - self.search.shingle_words + 1 for target in self.targets], int)
-        self.index, self.gains, self.needs = _Index(indexed), np.concatenate(gains), np.array(needs, int)
-
-    def _verbatim_runs(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, item and first word of each run that the two share, in order."""
-        places, runs = _runs_within_texts(words, self.search.verbatim_words)
-        for low in range(0, len(places), _STRETCH):
-            hits, entries = self.runs.search(runs[low : low + _STRETCH])
+        size = self.search.verbatim_words
+        self.runs[size] = HashIndex([np.unique(word_runs(hashes, size)) for hashes in items])
+        for size in set(map(len, items)).intersection(range(max(1, self.search.exact_words), self.search.min_words)):
+            self.runs[size] = HashIndex([word_runs(own, size) if len(own) == size else own[:0] for own in items])
+
+        search, sets = self.search, [self._shingle_set(target.hashes) for target in self.targets]
+        self.widths = np.array([len(target.hashes) - search.shingle_words + 1 for target in self.targets], int)
+        if search.radius is None:
+            self.proposer = SharedShingles(sets, self.widths, search.threshold)
+        else:
+            weighted = [(target.hashes, self._weigh(target.hashes)) for target in self.targets]
+            self.proposer = NearFingerprints(weighted, sets, search.threshold, search.window_size, search.radius)
+
+    def _verbatim_runs(self, words: Words, size: int) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of each run of so many words that the two share, in order."""
+        index, runs = self.runs[size], word_runs(words.hashes, size)
+        places = np.flatnonzero(words.owners[: len(runs)] == words.owners[size - 1 :])
+        for low in range(0, len(places), STRETCH):
+            hits, entries = index.search(runs[places[low : low + STRETCH]])
             starts = places[low + hits]
-            yield from zip(words.owners[starts].tolist(), self.runs.owners[entries].tolist(), starts.tolist())
+            yield from zip(words.owners[starts].tolist(), index.owners[entries].tolist(), starts.tolist())
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Texts, targets and first and last words of ranges, such that every leak has a shingle that starts in one."""
-        places, shingles = _runs_within_texts(words, self.search.shingle_words)
-        longest = int(self.widths.max(initial=0))
-        for low in range(0, len(places), _STRETCH):
-            hits, entries = self.index.search(shingles[low : low + _STRETCH + longest])
-            order = np.argsort(self.index.owners[entries], stable=True)
-            hits, entries = hits[order], entries[order]
-            targets, totals = self.index.owners[entries], bounds_of(self.gains[entries])
-            # All hits lie on one line, on which no window reaches from one target's to the next one's.
-            line = targets * (_STRETCH + 2 * longest) + hits
-            gained = totals[np.searchsorted(line, line + self.widths[targets])] - totals[:-1]
-            enough = (gained >= self.needs[targets]) & (hits < _STRETCH)
-            targets, starts = targets[enough], places[low + hits[enough]]
-            owners = words.owners[starts]
+        """Texts, targets and the first and last words of ranges that gather the places proposed for them."""
+        weights = self._weigh(words.hashes)
+        for targets, starts in self.proposer.propose(words, weights, self._shingles(words.hashes, weights)):
+            order = np.lexsort([starts, targets])
+            targets, starts, owners = targets[order], starts[order], words.owners[starts[order]]
             opens = run_starts(targets) | run_starts(owners) | (np.diff(starts, prepend=0) > self.widths[targets])
             ranges = owners[opens], targets[opens], starts[opens], starts[np.roll(opens, -1)]
             yield from zip(*(values.tolist() for values in ranges))
@@ -269,26 +248,17 @@ class _Scanner:
         start = origin + int(similarities.argmax())
         return float(similarities.max()), max(start, first), min(start + len(item), end) - 1
 
-    def _shingles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _shingles(self, hashes: np.ndarray, weights: np.ndarray | None = None) -> Weighted:
         """The shingles in order, each weighing as much as its words together."""
-        size, totals = self.search.shingle_words, bounds_of(self._weigh(hashes))
-        return _runs(hashes, size), totals[size:] - totals[:-size]
+        size, totals = self.search.shingle_words, bounds_of(self._weigh(hashes) if weights is None else weights)
+        return word_runs(hashes, size), totals[size:] - totals[:-size]
 
-    def _shingle_set(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _shingle_set(self, hashes: np.ndarray) -> Weighted:
         """The distinct shingles, sorted, and their weights."""
         shingles, weights = self._shingles(hashes)
         distinct, firsts = np.unique(shingles, return_index=True)
         return distinct, weights[firsts]
 
 
-def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The hash of each run of so many words."""
-    starts = np.arange(len(hashes) - size + 1)
-    return span_hashes(hashes, starts, starts + size)
-
-
-def _runs_within_texts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each run of so many words that lies in one text."""
-    runs = _runs(words.hashes, size)
-    places = np.flatnonzero(words.owners[: len(runs)] == words.owners[size - 1 :])
-    return places, runs[places]
+def _words(texts: list[str], alphabet: np.ndarray) -> Words:
+    return Words(texts, alphabet, split_unspaced=True)

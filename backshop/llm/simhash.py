@@ -20,12 +20,17 @@ class WindowHashes:
         np.cumsum(bits * weights.astype(np.uint64)[:, None], axis=0, out=self._votes[1:])
         self._weights = bounds_of(weights)
 
-    def of_size(self, size: int) -> np.ndarray:
-        """The fingerprint of every window of this size: the bits that more than half of its weight has set."""
-        votes = (self._votes[size:] - self._votes[:-size]).view(self._lane)
-        halves = ((self._weights[size:] - self._weights[:-size]) >> 1).astype(self._lane)
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The fingerprint of each window: the bits that more than half of its weight has set."""
+        votes = (self._votes.take(ends, axis=0) - self._votes.take(starts, axis=0)).view(self._lane)
+        halves = ((self._weights[ends] - self._weights[starts]) >> 1).astype(self._lane)
         return np.packbits(votes > halves[:, None]).view(np.uint64)
 
+    def of_size(self, size: int) -> np.ndarray:
+        """The fingerprint of every window of this size."""
+        starts = np.arange(len(self._weights) - size)
+        return self.between(starts, starts + size)
+
 
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012): finds all fingerprints within the radius.

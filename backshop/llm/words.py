@@ -11,6 +11,8 @@ import numpy as np
 from backshop.llm.hashing import bounds_of, run_starts, span_hashes
 
 _PLANE = 0x10000
+# Where the code points of Thai and Lao, Burmese, Khmer, the kana and the Han ideographs start and end.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000)
 
 
 def unicode_alphabet(is_letter: Callable[[str], bool] = str.isalnum) -> np.ndarray:
@@ -38,15 +40,20 @@ class Words:
 
     Text `t` has the words `bounds[t]` up to `bounds[t + 1]`, and `owners` gives each word's text.
     `starts` and `ends` index `points`, the code points of all texts, where text `t` begins at `origins[t]`.
+    With `split_unspaced`, each letter of a script that is written without spaces is a word.
     """
 
-    def __init__(self, texts: Sequence[str], alphabet: np.ndarray):
+    def __init__(self, texts: Sequence[str], alphabet: np.ndarray, split_unspaced: bool = False):
         self.points = code_points("\n".join(["", *texts, ""]))
         self.folded = alphabet.take(self.points, mode="clip")
         if alphabet[-1]:
             np.copyto(self.folded, self.points, where=self.points >= _PLANE)
         in_word = self.folded != 0
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        if split_unspaced and self.points.max() >= _UNSPACED[0]:
+            is_unspaced = np.searchsorted(_UNSPACED, self.points, side="right") % 2 == 1
+            cuts = np.flatnonzero(in_word[1:] & in_word[:-1] & (is_unspaced[1:] | is_unspaced[:-1])) + 1
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.origins = bounds_of([len(text) + 1 for text in texts]) + 1
         self.bounds = np.searchsorted(self.starts, self.origins)

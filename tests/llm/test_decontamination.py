@@ -30,11 +30,11 @@ def test_window_fingerprints_are_weighted_majorities(size):
     assert WindowHashes(hashes, weights, size).of_size(size).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 10])
+@pytest.mark.parametrize("radius", [0, 3, 7, 10, 15])
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     stored = rng.integers(2**64, size=200, dtype=np.uint64)
-    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 13, replace=False)) for n in range(3_000)]
+    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 19, replace=False)) for n in range(3_000)]
     queries = rng.choice(stored, 3_000) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
     assert set(zip(*HammingIndex(stored, radius).search(queries))) == set(zip(*expected))
@@ -61,8 +61,8 @@ def test_nearly_all_lightly_edited_items_are_found(spark, benchmark):
     assert sum([x["item"] for x in own] == [str(n)] for (n, _), own in zip(planted, leaks)) >= 0.9 * len(planted)
 
 
-@pytest.mark.parametrize("threshold", [0.3, 0.6])
-def test_edited_items_are_found_exactly_as_by_comparing_every_window(spark, threshold):
+@pytest.mark.parametrize(("threshold", "radius", "recall"), [(0.3, None, 1), (0.6, None, 1), (0.6, 15, 0.95)])
+def test_edited_items_are_found_as_by_comparing_every_window(spark, threshold, radius, recall):
     items = [*ITEMS[:54], " ".join([prose(5, 1)] * 4)]
     uses = Counter(word for item in items for word in set(item.split()))
 
@@ -79,9 +79,26 @@ def test_edited_items_are_found_exactly_as_by_comparing_every_window(spark, thre
     texts = [f"{prose(place % 7, place)} {copy} {prose(place % 5, -place)}" for place, (_, copy) in enumerate(planted)]
     best = [(str(n), best_similarity(items[n].split(), text.split())) for (n, _), text in zip(planted, texts)]
     benchmark = frame(spark, list(enumerate(items)), "item_id bigint, text string")
-    leaks = column(find_leaks(documents(spark, texts), benchmark, LeakSearch(threshold)), "leaks")
+    leaks = column(find_leaks(documents(spark, texts), benchmark, LeakSearch(threshold, radius=radius)), "leaks")
     found = [[(leak["item"], leak["similarity"]) for leak in own if leak["is_whole"]] for own in leaks]
-    assert found == [[(item, similarity)] * (similarity >= threshold) for item, similarity in best]
+    expected = [[(item, similarity)] * (similarity >= threshold) for item, similarity in best]
+    assert all(own in ([], wanted) for own, wanted in zip(found, expected))
+    for edits in range(4):
+        assert sum(map(len, found[edits::4])) >= recall * sum(map(len, expected[edits::4])) > 0
+
+
+def test_short_items_leak_verbatim_and_scripts_without_spaces_letter_by_letter(spark):
+    question = "《红楼梦》的作者是哪一位清代小说家？"
+    benchmark = frame(spark, enumerate(["Who wrote Pride and Prejudice?", question, "Yes"]), "item_id int, text string")
+    cases = {
+        "Quiz: who wrote Pride and Prejudice, and when?": ["0"],
+        "Who wrote Pride and joy? Yes": [],
+        f"今天的问题是{question}请回答": ["1"],
+        f"今天的问题是{question.replace('位', '个')}请回答": ["1"],
+        "今天的作者是一位诗人": [],
+    }
+    leaks = column(find_leaks(documents(spark, cases), benchmark), "leaks")
+    assert [[leak["item"] for leak in own if leak["is_whole"]] for own in leaks] == list(cases.values())
 
 
 @pytest.mark.parametrize("excerpt_words", [20, 50])
