@@ -1,12 +1,18 @@
-"""Reading a page, however broken, as a sequence of tags and runs of words in one pass.
+"""Reading a page, however broken, as a sequence of tags and runs of words.
 
-A token's *feature* names its zone and kind, as in "inside p" or "unmarked link words". The zone is
-"inside" or "outside" the page's `article` element (or else `main`), and "unmarked" on pages with neither.
+Landmark elements and class names do not decide what is content. They give each token a *zone*, which together
+with its kind is the feature that it is scored by, as in "inside p" or "unmarked link words":
+
+- "furniture": in an element that is by its name a menu, an advert, a form or the like;
+- "hinted": in an element whose name only sounds like one, such as `related-work`;
+- "inside" or "outside" the page's `article` element, or else its `main`, if that can be what it claims;
+- "unmarked": none of these.
 """
 
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements by how HTML treats them: without content, starting a new block, and around the article.
@@ -17,6 +23,8 @@ BLOCKS = frozenset(
 )
 _FURNITURE = frozenset("aside button dialog footer form header iframe menu nav noscript select svg template".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Their meaning is in the zone, so as tags they are plain containers.
+_LANDMARKS = _FURNITURE & BLOCKS | {"article", "main"}
 
 # Parts of class names, ids and roles that mark menus, notices, adverts, sidebars and comments.
 _FURNITURE_NAMES = frozenset(
@@ -25,8 +33,17 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Parts that only say where such a thing is, or what shape it has.
+_NEUTRAL_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons container form global google icons inline inner "
+    "item left link links list main mobile outer page panel post posts primary reader right secondary section site "
+    "slot sticky stories text thread top unit user wrap wrapper".split()
+)
 # Class names that describe a layout or a topic, and so say nothing about the element itself.
-_DESCRIBING = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+_DESCRIBING = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
+
+# A landmark with less of the page's running text than this, and without its title, is a teaser.
+_LEAST_LANDMARK_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -37,56 +54,49 @@ _MARKUP = re.compile(
     )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
 class Token(NamedTuple):
-    """A tag, or a run of text with its number of `words`. `shown` is false for the text of page furniture."""
+    """A tag, or a run of text with its number of `words`."""
 
     kind: str
-    in_article: bool
-    in_main: bool
+    zone: str
     text: str = ""
     words: int = 0
-    shown: bool = True
 
 
-class _Element(NamedTuple):
-    """An open element, with what holds for everything in it."""
+@dataclass(slots=True)
+class _Element:
+    """An element with its own `cue`, what it holds outside any furniture within it, and what it inherits."""
 
     name: str = ""
-    in_article: bool = False
-    in_main: bool = False
-    is_furniture: bool = False
+    parent: "_Element | None" = None
+    cue: str | None = None
     word_kind: str = "loose words"
+    words: int = 0
+    has_title: bool = False
+    has_paragraph: bool = False
+    landmarks: frozenset[str] = frozenset()
 
 
 def tokenize(page: str) -> list[Token]:
-    """The page's tokens, with references decoded and without comments, scripts and styles.
-
-    A piece of furniture counts as its outermost tags and its words, however many tags it holds. If all
-    text is furniture, some wrapper was mistaken for it, and an `article` counts wherever it stands.
-    """
-    tokens = _tokenize(page, never_furniture=("main",))
-    return tokens if any(token.words and token.shown for token in tokens) else _tokenize(page, ("main", "article"))
-
-
-def zones(tokens: list[Token]) -> list[str]:
-    """The zone of each token."""
-    for marks in ([token.in_article for token in tokens], [token.in_main for token in tokens]):
-        if any(marked and token.words and token.shown for marked, token in zip(marks, tokens)):
-            return ["inside" if marked else "outside" for marked in marks]
-    return ["unmarked"] * len(tokens)
+    """The page's tokens, with references decoded and without comments, scripts and styles."""
+    elements, pieces = _parse(page)
+    _weigh_cues(elements)
+    zones = _landmark_zones(elements)
+    return [Token(kind, own.cue or zones[own.landmarks], text, words) for kind, own, text, words in pieces]
 
 
-def _tokenize(page: str, never_furniture: tuple[str, ...]) -> list[Token]:
-    tokens, stack, open_names, position = [], [_Element()], Counter(), 0
+def _parse(page: str) -> tuple[list[_Element], list[tuple[str, _Element, str, int]]]:
+    """All elements in the order that they open, and each token's kind, surrounding element, text and words."""
+    elements, pieces, open_names, position = [_Element()], [], Counter(), 0
+    stack = elements[:]
 
     def add_text(raw: str) -> None:
         top, text = stack[-1], _decode(raw)
-        kind = "furniture words" if top.is_furniture else top.word_kind
-        tokens.append(Token(kind, top.in_article, top.in_main, text, len(text.split()), not top.is_furniture))
+        pieces.append((top.word_kind, top, text, len(text.split())))
+        top.words += pieces[-1][-1] * (top.word_kind != "link words")
 
     def close(name: str) -> None:
         closed = None
@@ -107,40 +117,80 @@ def _tokenize(page: str, never_furniture: tuple[str, ...]) -> list[Token]:
             close("p")
         elif name == stack[-1].name and name in ("a", "dd", "dt", "li", "td", "th"):
             close(name)
-        parent = stack[-1]
-        if not parent.is_furniture:
-            tokens.append(Token(name if name in BLOCKS or name in _VOID or name == "a" else "inline", *parent[1:3]))
+        kind = "div" if name in _LANDMARKS else name if name in BLOCKS or name in _VOID or name == "a" else "inline"
+        pieces.append((kind, stack[-1], "", 0))
         if not (match["closes"] or name in _VOID or name not in BLOCKS and match["attributes"].endswith("/")):
-            stack.append(_enter(parent, name, match["attributes"], name in never_furniture))
+            stack.append(_enter(stack[-1], name, match["attributes"]))
+            elements.append(stack[-1])
             open_names[name] += 1
     if position < len(page):
         add_text(page[position:])
-    return tokens
-
-
-def _enter(parent: _Element, name: str, attributes: str, is_content: bool) -> _Element:
-    names = set()
-    if attributes and name not in ("html", "body"):
-        named = _DESCRIBING.sub("", " ".join(_NAMING.findall(attributes)))
-        names = {part.lower() for part in re.findall("[A-Z]?[a-z]+|[A-Z]+", named)} & _FURNITURE_NAMES
-        if _HIDDEN.search(attributes):
-            names.add("hidden")
-    if name in _FURNITURE:
-        names.add(name)
-    if parent.in_article:
-        # An article's own header holds its title.
-        names.discard("header")
-    is_furniture = not is_content and (parent.is_furniture or bool(names))
+    return elements, pieces
 
+
+def _enter(parent: _Element, name: str, attributes: str) -> _Element:
     word_kind = parent.word_kind
     if name == "a":
         word_kind = "link words"
-    elif word_kind != "link words" and (name == "p" or name in _HEADINGS):
-        word_kind = "paragraph words" if name == "p" else "heading words"
-    in_article = parent.in_article or name == "article" and not is_furniture
-    return _Element(name, in_article, parent.in_main or name == "main", is_furniture, word_kind)
+    elif word_kind != "link words" and (name in ("p", "pre") or name in _HEADINGS):
+        word_kind = "heading words" if name in _HEADINGS else "paragraph words"
+    # The names of headings, and of what lies within running text, tell its topic or its style.
+    is_container = name not in _HEADINGS and (name in BLOCKS or word_kind == "loose words")
+    cue = _cue(attributes, is_container) if attributes and name not in ("html", "body", "main") else None
+    cue = "furniture" if name in _FURNITURE else cue
+    return _Element(name, parent, cue, word_kind, has_title=name == "h1", has_paragraph=name == "p")
+
+
+def _cue(attributes: str, by_names: bool) -> str | None:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    style = "".join(values.get("style", "").lower().split())
+    if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style:
+        return "furniture"
+    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split() if by_names else []
+    parts = (re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in names if not _DESCRIBING.match(name))
+    suspects = [own for own in (set(map(str.lower, own)) for own in parts) if own & _FURNITURE_NAMES]
+    if any(own - _FURNITURE_NAMES <= _NEUTRAL_NAMES for own in suspects):
+        return "furniture"
+    return "hinted" if suspects else None
+
+
+def _weigh_cues(elements: list[_Element]) -> None:
+    """Clear the cues that an element's content belies, and hand the others down.
+
+    What holds the title and most of the text is a wrapper, whatever it is called, and so is a form that holds most
+    of the text. What holds the title inside an article is that article's own header.
+    """
+    all_words = sum(element.words for element in elements)
+    for element in elements[1:]:
+        element.landmarks = element.parent.landmarks | {element.name} & {"article", "main"}
+    for element in reversed(elements[1:]):
+        parent, holds_most = element.parent, 2 * element.words > all_words
+        is_wrapper = holds_most and (element.has_title or element.name == "form" or element.cue == "hinted")
+        if is_wrapper or element.has_title and (element.has_paragraph and element.name == "form" or parent.landmarks):
+            element.cue = None
+        if element.cue != "furniture":
+            parent.words += element.words
+            parent.has_title |= element.has_title
+            parent.has_paragraph |= element.has_paragraph
+    for element in elements[1:]:
+        inherited = element.parent.cue if element.name != "main" else None
+        element.cue = "furniture" if inherited == "furniture" else element.cue or inherited
+        if element.cue == "hinted" and (element.has_title or "article" in element.parent.landmarks and not inherited):
+            element.cue = None
+
+
+def _landmark_zones(elements: list[_Element]) -> dict[frozenset[str], str]:
+    """The zone of text without a cue, by the landmarks around it."""
+    around, teasers = {element.landmarks for element in elements}, set()
+    for name in ("article", "main"):
+        marked = [own for own in elements if own.name == name and not own.cue and name not in own.parent.landmarks]
+        words = sum(own.words for own in marked)
+        if words and (words >= _LEAST_LANDMARK_SHARE * elements[0].words or any(own.has_title for own in marked)):
+            return {own: "inside" if name in own and not own & teasers else "outside" for own in around}
+        teasers.add(name)
+    return {own: "outside" if own else "unmarked" for own in around}
 
 
 def _decode(raw: str) -> str:
     # Python refuses to read numbers of thousands of digits, and they name no character anyway.
-    return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", raw)) if "&" in raw else raw
+    return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw

@@ -14,15 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.llm.html_tokens import BLOCKS, Token, tokenize, zones
+from backshop.llm.html_tokens import BLOCKS, Token, tokenize
 from backshop.llm.tasks import add_fields, per_text
 
 # Shares of content assumed before any page is seen, and how many observed tokens they are worth.
-_ZONE_PRIORS = {"inside": 0.99, "outside": 0.01}
-_KIND_PRIORS = {"furniture words": 0.01, "link words": 0.2, "a": 0.6, "div": 0.2, "section": 0.4}
+_ZONE_PRIORS = {"inside": 0.99, "outside": 0.01, "furniture": 0.01, "hinted": 0.1}
+_KIND_PRIORS = {"link words": 0.2, "a": 0.6, "div": 0.2, "section": 0.4}
 _OTHER_PRIOR, _PRIOR_TOKENS = 0.9, 20
 # Shares stay this far from 0 and 1. Pages without landmarks may differ from those learned from, so theirs stay further.
-_MARGINS = {"inside": 0.001, "outside": 0.001, "unmarked": 0.02}
+_MARGINS = {"inside": 0.001, "outside": 0.001, "furniture": 0.001, "hinted": 0.02, "unmarked": 0.02}
 _TAG_FACTOR = 3
 
 
@@ -32,14 +32,18 @@ class TokenWeights:
     def __init__(self, counts: Mapping[str, tuple[int, int]]):
         self.counts, self._known = dict(counts), {}
 
+    def share(self, zone: str, kind: str) -> float:
+        """The share of such tokens that is content."""
+        prior = _ZONE_PRIORS.get(zone) or _KIND_PRIORS.get(kind, _OTHER_PRIOR)
+        content, seen = self.counts.get(f"{zone} {kind}", (0, 0))
+        return min(max((content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS), _MARGINS[zone]), 1 - _MARGINS[zone])
+
     def of(self, zone: str, kind: str) -> float:
-        """The score of one word or tag."""
+        """The score of one word or tag. It is 0 for furniture that is seldom content, which a region may pass over."""
         if (zone, kind) not in self._known:
-            prior = _ZONE_PRIORS.get(zone) or _KIND_PRIORS.get(kind, _OTHER_PRIOR)
-            content, seen = self.counts.get(f"{zone} {kind}", (0, 0))
-            share = (content + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
-            share = min(max(share, _MARGINS[zone]), 1 - _MARGINS[zone])
-            self._known[zone, kind] = -math.log1p(-share) if kind.endswith(" words") else _TAG_FACTOR * math.log(share)
+            share = self.share(zone, kind)
+            score = -math.log1p(-share) if kind.endswith(" words") else _TAG_FACTOR * math.log(share)
+            self._known[zone, kind] = 0 if zone == "furniture" and share < 0.5 else score
         return self._known[zone, kind]
 
 
@@ -49,8 +53,8 @@ def learn_token_weights(
     """Learn from at most `max_pages` distinct labelled pages, chosen by hash.
 
     `label` names a column with each page's true main text. Without it, pages that have an `article`
-    element label themselves. Every page is also counted with its landmarks hidden, which teaches the
-    weights for pages that have none. Null pages and labels are ignored; no pages leave the assumed shares.
+    element label themselves. Every page is also counted without its landmarks and class names, which teaches
+    the weights for pages that have none. Null pages and labels are ignored; no pages leave the assumed shares.
     """
     truth = F.col(label) if label else F.when(F.col(html).rlike(r"(?i)<article[\s>]"), "")
     labelled = pages.select(F.col(html).alias("html"), truth.cast("string").alias("truth")).dropna()
@@ -66,7 +70,7 @@ def learn_token_weights(
 def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html") -> DataFrame:
     """Add `text`: the blocks of the best region, each with its white space as single spaces, joined by newlines.
 
-    Menus, adverts, forms and comments that lie inside the region are left out. A line break is a space,
+    Furniture inside the region is left out, unless the labels showed it to be content. A line break is a space,
     and two in a row end a block. Null pages and pages without content give the empty text. Of regions
     with equal scores the first wins, and pages of any length are read whole. Every row stays, repeated or
     not, a `text` column is replaced, and no rows give no rows.
@@ -89,8 +93,8 @@ def best_region(scores: Sequence[float]) -> slice:
 def _extract(weights: TokenWeights, pages: list[str]) -> list[tuple]:
     texts = []
     for tokens in map(tokenize, pages):
-        scores = [weights.of(zone, token.kind) * _size(token) for zone, token in zip(zones(tokens), tokens)]
-        texts.append((_render(tokens[best_region(scores)]),))
+        region = tokens[best_region([weights.of(token.zone, token.kind) * _size(token) for token in tokens])]
+        texts.append((_render([token for token in region if weights.of(token.zone, token.kind)]),))
     return texts
 
 
@@ -103,7 +107,7 @@ def _render(tokens: list[Token]) -> str:
     for token in tokens:
         if token.kind in BLOCKS or token.kind == "br" and after_break:
             blocks.append([])
-        elif token.shown:
+        else:
             blocks[-1].append(" " if token.kind == "br" else token.text)
         after_break = token.kind == "br" or after_break and not token.words
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
@@ -113,17 +117,17 @@ def _count_features(by_text: bool, pages: list[str], truths: pa.Array) -> list[t
     """Per page and feature, how many tokens are content. Tags are content between the first and last such word."""
     results = []
     for tokens, truth in zip(map(tokenize, pages), truths.to_pylist()):
-        marked = zones(tokens)
         if by_text:
             truth = " ".join(truth.split())
-            wanted = [token.shown and " ".join(token.text.split()) in truth for token in tokens]
+            wanted = [" ".join(token.text.split()) in truth for token in tokens]
         else:
-            wanted = [token.shown and zone == "inside" for zone, token in zip(marked, tokens)]
-        votes = [t.words if is_wanted else -t.words * t.shown for is_wanted, t in zip(wanted, tokens)]
+            wanted = [token.zone == "inside" for token in tokens]
+            tokens = tokens if any(wanted) else []
+        votes = [t.words if is_wanted else -t.words * (t.zone != "furniture") for is_wanted, t in zip(wanted, tokens)]
         region, content, seen = range(len(tokens))[best_region(votes)], Counter(), Counter()
         for place, token in enumerate(tokens):
-            is_content = place in region and (wanted[place] or not token.words)
-            for zone in {marked[place], "unmarked"}:
+            is_content = place in region and (wanted[place] if token.words else token.zone != "furniture")
+            for zone in {token.zone, "unmarked"}:
                 seen[f"{zone} {token.kind}"] += _size(token)
                 content[f"{zone} {token.kind}"] += _size(token) * is_content
         results.append(([(feature, content[feature], count) for feature, count in seen.items()],))

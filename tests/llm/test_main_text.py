@@ -27,7 +27,15 @@ LAYOUTS = [
     f"<DIV class=cookieNotice>{NOISE}</DIV><div>{BODY}<form><p>{NOISE}</form></div><div class='comment'><p>{NOISE}",
     f"<header>{NOISE}</header><article><header>{BODY.replace('</h1>', '</h1></header>')}<p hidden>{NOISE}</article>",
     f"<form><div class=content-sidebar-wrap><article>{BODY}</article><div class=sidebar>{NOISE}</div></div></form>",
+    f"<form action=/post><div>{LINKS}</div><div>{BODY}</div></form>",
+    f"<div class=content-sidebar-wrap><div>{BODY}</div><div class=sidebar>{NOISE}</div></div>",
 ]
+# Articles with parts that only look like furniture, and a story beside a teaser that calls itself the article.
+LOOK_ALIKES = {
+    "<article><p>a b<section id=related-work><p>c d</section><h2 id=social-history>e</h2><p>f": "a b\nc d\ne\nf",
+    "<article><p>a <span class=hljs-comment>b</span> <a title='a hidden gem' href=/>c</a> d</article>": "a b c d",
+    f"<div>{f'<p>{FIRST}</p>' * 30}</div><article><p>{SECOND}</p></article>": "\n".join([FIRST] * 30),
+}
 
 
 def pages(spark, rows):
@@ -84,5 +92,20 @@ def test_the_sample_pages_give_their_articles_and_weights_that_serve_other_layou
     sample = read_table(spark, data_dir / "sf0.01", "pages")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in rows_of(sample)]
     assert_same_rows(rows_of(page_texts(spark, data_dir / "sf0.01")), expected)
-    others = extract_main_text(pages(spark, [(page, None) for page in LAYOUTS]), learn_token_weights(sample))
-    assert column(others, "text") == [ARTICLE] * len(LAYOUTS)
+    weights, cases = learn_token_weights(sample), dict.fromkeys(LAYOUTS, ARTICLE) | LOOK_ALIKES
+    others = extract_main_text(pages(spark, cases.items()), weights)
+    assert column(others, "text") == list(cases.values())
+
+    def bare(page):
+        return re.sub(' class="[^"]*"', "", re.sub(r"(?<=[</])(?:article|nav|footer)>", "div>", page))
+
+    stripped = pages(spark, [(bare(page), article(page)) for _, _, page in rows_of(sample)])
+    learned, assumed = (extract_main_text(stripped, own).where("text = truth") for own in (weights, TokenWeights({})))
+    assert learned.count() >= 0.98 * len(expected) and assumed.count() < 0.5 * len(expected)
+
+
+def test_labels_can_overrule_a_class_name(spark):
+    parts = [(prose(30, n), prose(20, -n), prose(9, 500 + n)) for n in range(1, 30)]
+    rows = pages(spark, [("<p>{}<div class=notice>{}</div><p>{}".format(*own), "\n".join(own)) for own in parts])
+    assert extract_main_text(rows, TokenWeights({})).where("text = truth").isEmpty()
+    assert extract_main_text(rows, learn_token_weights(rows, label="truth")).where("text != truth").isEmpty()
