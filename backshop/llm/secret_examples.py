@@ -44,9 +44,20 @@ class _Inventor:
         spoken = self.word(4).title() + self.chars(string.digits, 1, 4) + self.chars("!#$", 0, 1)
         return self.one_of(self.chars(_BASE62 + "!#$%*", 8, 20), self.chars(_BASE62.lower(), 8, 20), spoken)
 
+    def punctuated_password(self) -> str:
+        marks = self.chars("&;:=,@^/()<]~ ", 1, 3)
+        return "".join(self.chars(_BASE62, 2, 9) + mark for mark in marks) + self.chars(_BASE62, 5, 12)
+
+    def message(self) -> str:
+        return f"{self.phrase(' ')} {self.prose()}".strip().capitalize() + self.chars(".:!", 0, 1)
+
+    def quoted_login(self) -> str:
+        return self.one_of(*(form for form in _ASSIGNMENTS if form[-1] in "\"',")).format(self.one_of(*_SECRET_NAMES))
+
     def issued_key(self) -> str:
-        armour = "-----{} RSA PRIVATE KEY-----"
-        block = "\n".join([armour.format("BEGIN"), self.chars(_BASE62 + "+/", 64, 400), armour.format("END")])
+        kind = self.one_of("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+        body = self.chars(_BASE62 + "+/", 16, self.random.choice([32, 400]))
+        block = f"-----BEGIN {kind}-----\n{body}\n-----END {kind}-----"
         prefixed, cloud = self.one_of(*_PREFIXES) + self.chars(_BASE62, 20, 60), "AKIA" + self.chars(_BASE32, 16, 16)
         return self.one_of(prefixed, prefixed, cloud, cloud, block)
 
@@ -79,10 +90,10 @@ class _Inventor:
 
 
 def starter_findings(per_kind: int = 400, seed: int = 0) -> list[tuple[Finding, bool]]:
-    """Findings of seven kinds, each with whether it is a secret.
+    """Findings of nine kinds, each with whether it is a secret.
 
     Random strings are secrets where a credential belongs and digests elsewhere. Keys in a service's
-    format are secrets anywhere. Placeholders and identifiers never are.
+    format are secrets anywhere. Placeholders, identifiers and messages never are.
     """
     make, labelled = _Inventor(seed), []
     for _ in range(per_kind):
@@ -90,6 +101,8 @@ def starter_findings(per_kind: int = 400, seed: int = 0) -> list[tuple[Finding,
         labelled += [
             (make.finding(make.noise(), make.login()), True),
             (make.finding(make.password(), make.login()), True),
+            (make.finding(make.punctuated_password(), make.quoted_login()), True),
+            (make.finding(make.message(), make.quoted_login()), False),
             (make.finding(make.issued_key(), make.one_of("|", make.login(), elsewhere[0])), True),
             (make.finding(make.noise(), elsewhere[1]), False),
             (make.finding(make.identifier(), elsewhere[2]), False),

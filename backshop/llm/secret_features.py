@@ -48,6 +48,9 @@ _CANDIDATES = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
+# The whole of a quoted value that is assigned to a credential's name, whatever characters it holds.
+_QUOTED = re.compile(r"""[=:][ \t]{0,3}+(?:"((?:[^"\\\n]|\\.){6,200}+)"|'((?:[^'\\\n]|\\.){6,200}+)')""")
+_CREDENTIAL_NAME = re.compile(r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key)["']?[ \t]{0,3}\Z""")
 # No candidate lacks all of these, so ordinary prose is passed over quickly.
 _TRIGGER = re.compile(r"[=:\d]|[A-Z][a-z_+/-]*+[A-Z]", re.ASCII)
 
@@ -62,10 +65,10 @@ class Finding(NamedTuple):
 
 
 def candidates(text: str, path: str) -> Iterator[tuple[int, Finding]]:
-    """Each candidate with its start, in order and without overlaps. The net is wide: most are no secrets."""
+    """Each candidate with its start, in order; a quoted one may hold others. Most are no secrets."""
     if _TRIGGER.search(text):
-        for match in _CANDIDATES.finditer(text):
-            start, end = match.span(match.lastindex)
+        quoted = (own for own in _QUOTED.finditer(text) if _names_credential(text, own.start()))
+        for start, end in sorted({match.span(match.lastindex) for match in (*_CANDIDATES.finditer(text), *quoted)}):
             before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
             yield start, Finding(text[start:end], before.rpartition("\n")[2], after.partition("\n")[0], path)
 
@@ -83,6 +86,7 @@ def features(finding: Finding, dictionary: frozenset[str]) -> list[float]:
         sum(a != b for a, b in pairwise(kinds)) / size,
         sum(ord(b) - ord(a) in (0, 1) for a, b in pairwise(value)) / size,
         any(c in "{}<>()[]" for c in value),
+        value.count(" ") / size,
         _covered(value.lower(), dictionary) / size,
         bool(_ISSUED.match(value)),
         bool(_SAMPLE_PATH.search(path)),
@@ -95,6 +99,10 @@ def features(finding: Finding, dictionary: frozenset[str]) -> list[float]:
     ]
 
 
+def _names_credential(text: str, end: int) -> bool:
+    return bool(_CREDENTIAL_NAME.search(text[max(end - _NAME_CHARS, 0) : end]))
+
+
 def _kind(character: str) -> str:
     if character.isalpha():
         return "upper" if character.isupper() else "lower"

@@ -81,7 +81,18 @@ def _scan(model: SecretModel, threshold: float, texts: list[str], paths: pa.Arra
     found = [list(candidates(text, path)) for text, path in zip(texts, paths.to_pylist())]
     probabilities = iter(model.probabilities([finding for own in found for _, finding in own]))
     judged = [[(start, start + len(finding.value), next(probabilities)) for start, finding in own] for own in found]
-    return [(len(own), [span for span in own if span[2] >= threshold]) for own in judged]
+    return [(len(own), _joined([span for span in own if span[2] >= threshold])) for own in judged]
+
+
+def _joined(spans: list[tuple]) -> list[tuple]:
+    """Sorted spans, with those that overlap as one that has the highest probability."""
+    joined = []
+    for start, end, probability in spans:
+        if joined and start < joined[-1][1]:
+            start, *earlier = joined.pop()
+            end, probability = map(max, earlier, (end, probability))
+        joined.append((start, end, probability))
+    return joined
 
 
 def _redact(model: SecretModel, threshold: float, texts: list[str], paths: pa.Array) -> list[tuple]:
