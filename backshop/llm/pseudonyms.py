@@ -5,9 +5,11 @@ any table or shuffle, different values stay different, and the holder of the key
 """
 
 import hashlib
+import string
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,13 +66,13 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(digits), term), F.lit(0).cast("bigint"), lambda a, b: a + b)
 
 
-def _read_digits(digits: Column, kept: int) -> Column:
+def _read_digits(digits: Column, kept: Column | int) -> Column:
     return F.transform(digits, lambda d, place: F.when(place < kept, bounded(d, d, 1)).otherwise(bounded(d, 0, 10)))
 
 
 def _read_card(value: Column) -> Column:
-    """All digits but the check digit; the first, which names the industry, stays."""
-    return _read_digits(_numbers(value, r"\d(?!$)"), kept=1)
+    """All digits but the check digit; the first, which names the industry, stays, and after a 2 the second too."""
+    return _read_digits(_numbers(value, r"\d(?!$)"), kept=1 + value.startswith("2").cast("int"))
 
 
 def _write_card(value: Column, digits: Column) -> Column:
@@ -175,31 +177,93 @@ def _late_day_format() -> Format:
     return Format("date", r"\d{2}/\d{2}/\d{4}", is_valid, read, write)
 
 
+def _unpadded(padded: Format, separator: str) -> Format:
+    """The same dates with a day or month of one digit. Their pseudonyms have no leading zeros, so lengths vary."""
+
+    def pad(value: Column) -> Column:
+        return F.regexp_replace(value, r"\b\d\b", "0$0")
+
+    return Format(
+        "date",
+        rf"(?:\d{separator}\d\d?|\d\d{separator}\d){separator}\d{{4}}",
+        lambda value: let(pad(value), padded.is_valid),
+        lambda value: let(pad(value), padded.read),
+        lambda value, numbers: F.regexp_replace(padded.write(value, numbers), r"\b0", ""),
+    )
+
+
+# The groups within which an address's characters are exchanged: digits, and the capitals and small letters of
+# ASCII, of Latin-1 and of Cyrillic; then the further Latin letters.
+_ADDRESS_GROUPS = [string.digits, string.ascii_uppercase, string.ascii_lowercase] + [
+    "".join(filter(str.isalpha, map(chr, range(start, end))))
+    for start, end in [(0xC0, 0xDF), (0xDF, 0x100), (0x400, 0x430), (0x430, 0x460), (0x100, 0x180)]
+]
+_ADDRESS_ALPHABET, _ADDRESS_RANGES = "".join(_ADDRESS_GROUPS), "0-9A-Za-zÀ-ÖØ-öø-ſЀ-џ"
 # A letter or digit of an address that is not part of its top-level domain.
-_ADDRESS_CHARACTER = r"[A-Za-z0-9](?=.*\.)"
+_ADDRESS_CHARACTER = rf"[{_ADDRESS_RANGES}](?=.*\.)"
 
 
 def _read_address(value: Column) -> Column:
-    """Digits stay digits, and letters stay letters of their case."""
+    """Each character's place in the alphabet, bounded by its group."""
+    starts = accumulate(map(len, _ADDRESS_GROUPS), initial=1)
+    groups = F.lit([[start, len(group)] for start, group in zip(starts, _ADDRESS_GROUPS)])
+
+    def number(place: Column) -> Column:
+        group = F.element_at(F.filter(groups, lambda group: group[0] <= place), -1)
+        return bounded(place, group[0], group[1])
+
+    characters = F.regexp_extract_all(value, F.lit(_ADDRESS_CHARACTER), 0)
+    return F.transform(characters, lambda character: let(F.position(character, F.lit(_ADDRESS_ALPHABET)), number))
+
+
+def _write_address(value: Column, places: Column) -> Column:
+    characters = F.transform(places, lambda place: F.substr(F.lit(_ADDRESS_ALPHABET), place.cast("int"), F.lit(1)))
+    return _fill(value, characters, _ADDRESS_CHARACTER)
 
-    def number(code: Column) -> Column:
-        letter = bounded(code, F.when(code >= ord("a"), ord("a")).otherwise(ord("A")), 26)
-        return F.when(code <= ord("9"), bounded(code, ord("0"), 10)).otherwise(letter)
 
-    return F.transform(F.regexp_extract_all(value, F.lit(_ADDRESS_CHARACTER), 0), lambda c: number(F.ascii(c)))
+# No card begins like a year. A run of more groups of four digits than a card has may hold cards at any of them.
+_CARD_START = r"(?:2[2-7]|[3-6]\d)\d\d"
+_GROUP_RUN = rf"{_CARD_START}(?:[ -]\d{{4}}(?![\dA-Za-z]|\.\d|[-/]\d\d\b)){{4,}}+"
 
 
+def _cards_apart(run: Column) -> Column:
+    """A run of groups cut into the valid cards in it, taken from the left, and the pieces around them."""
+
+    def cut(groups: Column) -> Column:
+        def text(first: Column, end: Column) -> Column:
+            return F.array_join(F.slice(groups, first + 1, end - first), "")
+
+        def is_card(first: Column) -> Column:
+            return groups[first].rlike(_CARD_START) & (_luhn_sum(_numbers(text(first, first + 7))) % 10 == 0)
+
+        def take(cuts: Column, first: Column) -> Column:
+            return F.when(first >= F.element_at(cuts, -1), F.concat(cuts, F.array(first, first + 7))).otherwise(cuts)
+
+        def pieces(cuts: Column) -> Column:
+            return F.transform(cuts, lambda first, n: text(first, F.coalesce(F.get(cuts, n + 1), F.size(groups))))
+
+        cards = F.filter(F.sequence(F.lit(0), F.size(groups) - 7, F.lit(2)), is_card)
+        return let(F.aggregate(cards, F.array(F.lit(0)), take), pieces)
+
+    # Groups and separators alternate, so a card is seven of these parts.
+    return let(F.regexp_extract_all(run, F.lit(r"\d+|."), 0), cut)
+
+
+_DOTTED_DATE = date_format(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy")
+_SLASHED_DATES = date_format(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"), _late_day_format()
+
 FORMATS = (
     Format(
         "email",
-        r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}",
+        rf"[{_ADDRESS_RANGES}][{_ADDRESS_RANGES}._%+-]{{0,63}}+@"
+        rf"(?:[{_ADDRESS_RANGES}-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,63}}",
         lambda value: F.lit(True),
         _read_address,
-        lambda value, codes: _fill(value, F.transform(codes, lambda code: F.char(code)), _ADDRESS_CHARACTER),
+        _write_address,
     ),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?![A-Za-z])",
+        _CARD_START + r"(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?![A-Za-z])",
         lambda value: _luhn_sum(_numbers(value)) % 10 == 0,
         _read_card,
         _write_card,
@@ -213,7 +277,7 @@ FORMATS = (
     ),
     Format(
         "phone",
-        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
         lambda value: value.rlike(r"^(?:\+1|\(?[2-9]\d\d\D+[2-9])"),
         _read_american_phone,
         partial(_fill, unit=_NATIONAL_DIGIT),
@@ -240,17 +304,18 @@ FORMATS = (
         lambda _, n: F.format_string("%03d-%02d-%04d", n[0], n[1], n[2]),
     ),
     date_format(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
-    date_format(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
-    date_format(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
     date_format(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
-    _late_day_format(),
+    _DOTTED_DATE,
+    *_SLASHED_DATES,
+    _unpadded(_DOTTED_DATE, r"\."),
+    *(_unpadded(layout, "/") for layout in _SLASHED_DATES),
 )
 
 
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS, text: str = "text") -> DataFrame:
     """Rewrite the text with each valid value replaced by its pseudonym, and add `pseudonyms`: their kinds and values.
 
-    A pseudonym has its value's length and punctuation and passes the same validation, check digit
+    A pseudonym has its value's layout and punctuation and passes the same validation, check digit
     included. Candidates that fail validation, such as 30 February, stay as they are. A null text stays
     null; like an empty one it has no pseudonyms. Texts of any length are rewritten whole. Every row stays,
     repeated or not, a column called `pseudonyms` is replaced, and no rows give no rows.
@@ -270,7 +335,7 @@ def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], text: st
         raise ValueError("Give a key and at least one format")
     digest = hashlib.sha256(key.encode()).hexdigest()
     # A candidate is no part of a longer word, number or dotted sequence of numbers.
-    pattern = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{'|'.join(f.pattern for f in formats)})(?!\.?\d)"
+    pattern = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{_GROUP_RUN}|{'|'.join(f.pattern for f in formats)})(?!\.?\d)"
 
     def by_format(number: Column, result: Callable[[Format], Column]) -> Column:
         return reduce(lambda cases, n: cases.when(number == n, result(formats[n])), range(len(formats)), F)
@@ -285,10 +350,16 @@ def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], text: st
         fits = (F.when(value.rlike(f"^(?:{f.pattern})$"), F.when(f.is_valid(value), n)) for n, f in enumerate(formats))
         return let(F.coalesce(*fits), partial(replace, value))
 
+    def judge_parts(candidate: Column) -> Column:
+        parts = F.when(candidate.rlike(f"^{_GROUP_RUN}$"), _cards_apart(candidate)).otherwise(F.array(candidate))
+        return F.transform(parts, judge)
+
     def assemble(found: Column) -> Column:
-        rewritten = F.when(F.size(found) > 0, _fill(source, found["value"], pattern)).otherwise(source)
-        return F.struct(rewritten.alias(text), F.filter(found, lambda f: f["kind"].isNotNull()).alias("pseudonyms"))
+        values = F.transform(found, lambda parts: F.array_join(parts["value"], ""))
+        rewritten = F.when(F.size(found) > 0, _fill(source, values, pattern)).otherwise(source)
+        replaced = F.filter(F.flatten(found), lambda part: part["kind"].isNotNull())
+        return F.struct(rewritten.alias(text), replaced.alias("pseudonyms"))
 
     source = F.col(text).cast("string")
     candidates = F.when(source.rlike("[0-9@]"), F.regexp_extract_all(source, F.lit(pattern), 0)).otherwise(F.array())
-    return add_fields(documents, let(F.transform(candidates, judge), assemble))
+    return add_fields(documents, let(F.transform(candidates, judge_parts), assemble))

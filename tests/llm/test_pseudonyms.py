@@ -17,6 +17,8 @@ VALID = {
     "3782-822463-10005": "card",
     "+1 (212) 555-0147": "phone",
     "212-555-0147": "phone",
+    "(212) 555 0147": "phone",
+    "212 555 0147": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
     "078-05-1120": "ssn",
@@ -28,6 +30,7 @@ VALID = {
     "DE89370400440532013000": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "Jo.Doe+7@mail.example.com": "email",
+    "José.Pérez@example.com": "email",
 }
 INVALID = "4111111111111112 1983-02-29 1899-12-31 256.1.1.1 1.2.3.4.5 01.2.3.4 666-12-3456 x4111111111111111 a@b 3.14"
 
@@ -38,7 +41,7 @@ def passes_luhn(number):
 
 
 def shape(text):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", text)))
+    return re.sub("[a-z]", "a", re.sub("[ß-ÿ]", "é", re.sub("[A-Z]", "A", re.sub(r"\d", "9", text))))
 
 
 def test_the_network_permutes_a_whole_domain(spark):
@@ -78,6 +81,34 @@ def test_random_values_stay_valid_and_distinct_and_are_restored(spark):
     assert column(restore(changed, "key"), "text") == texts
 
 
+def test_cards_among_other_groups_of_digits_are_those_that_trying_every_group_finds(spark):
+    rng = random.Random(2)
+    numbers = (" ".join(f"{rng.randrange(low, 7_000):04d}" for low in (3_000, 0, 0, 0)) for _ in range(200))
+    pieces = [*filter(passes_luhn, numbers), *["2024", "4512", "0007", "6011"] * 4]
+    texts = [f"paid in {' '.join(rng.choices(pieces, k=n % 6))} today" for n in range(200)]
+
+    def cards_in(text):
+        end = 0
+        for found in re.finditer(r"\b(?=((?:2[2-7]|[3-6]\d)\d\d(?: \d{4}){3}))", text):
+            if found.start() >= end and passes_luhn(found[1]):
+                end = found.end(1)
+                yield found.start(), found[1]
+
+    cards = sorted({card for text in texts for _, card in cards_in(text)})
+    changed = column(pseudonymize(documents(spark, cards + texts), "key"), "text")
+    for text, found in zip(texts, changed[len(cards) :]):
+        for start, card in cards_in(text):
+            text = text[:start] + changed[cards.index(card)] + text[start + len(card) :]
+        assert found == text
+
+
+def test_dates_without_leading_zeros_stay_linked_to_those_with_them(spark):
+    padded = ["03/04/1984", "25/03/1984", "03.11.1984"]
+    rows = documents(spark, padded + [re.sub(r"\b0", "", day) for day in padded])
+    changed = column(pseudonymize(rows, "key"), "text")
+    assert changed[3:] == [re.sub(r"\b0", "", day) for day in changed[:3]] and not set(changed) & set(padded)
+
+
 def iban_remainder(number):
     packed = number.replace(" ", "")
     return int("".join(str(int(symbol, 36)) for symbol in packed[4:] + packed[:4])) % 97
