@@ -2,9 +2,12 @@
 
 A Levenshtein automaton walks the lexicon's trie: after some letters, its state is the set of trie nodes
 that they reach within the allowed edits. This intersection is made deterministic once, so that
-matching a word costs one table look-up per letter however many terms there are.
+matching a word costs one table look-up per letter however many terms there are. Swapping two
+neighbouring letters is one edit.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,6 +20,10 @@ ENDING = "*"
 # Digits that are written for letters to get past filters; reading them as such costs no edit.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
+# Signs that are written inside a word in place of any letter.
+_MASK = "[*!@$#]"
+_MASKED_WORD, _MASK_IN_USE = re.compile(rf"(?<!\w)\w++(?:{_MASK}++\w++)++"), re.compile(rf"{_MASK}\w")
+
 _DEAD, _START = 0, 1
 
 
@@ -50,11 +57,22 @@ class Lexicon:
 
         for state in states:
             table.append([number_of(trie.step(state, None))] * (len(letters) + 1))
-            for letter in sorted({letter for node, _ in state for letter in trie.edges[node]} - {ENDING}):
+            expected = {letter for node, _ in state for letter in (*trie.edges[node], *trie.swaps.get(node, ()))}
+            for letter in sorted(expected - {ENDING}):
                 table[-1][self._columns[ord(letter)]] = number_of(trie.step(state, letter))
         self._table = np.array(table, np.int32)
         self._edits, self._accepted = np.array([trie.nearest(state) for state in states]).T
 
+    def unmasked(self, text: str) -> str:
+        """The text with each masked word that fits a term, such as `id*ot`, spelled out. Its length stays."""
+
+        def spell_out(found: re.Match) -> str:
+            shown = [(place, letter) for place, letter in enumerate(found[0]) if letter.isalnum()]
+            fitting = (term for term in self.terms if len(term) == len(found[0]))
+            return next((term for term in fitting if all(term[at] == own.lower() for at, own in shown)), found[0])
+
+        return _MASKED_WORD.sub(spell_out, text) if _MASK_IN_USE.search(text) else text
+
     def match(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The numbers of the words that match, with the number of the term and of the edits for each."""
         states = np.full(len(words.starts), _START, np.int32)
@@ -83,6 +101,16 @@ class _Trie:
                 self.budgets[node] = max(self.budgets[node], budget)
             self.ends.setdefault(node, (number, budget))
 
+        # Reading a letter one too early leads to a node of its own, from which the skipped letter leads back.
+        self._trie_nodes, self.swaps = len(self.edges), defaultdict(lambda: defaultdict(list))
+        for node in range(self._trie_nodes):
+            for first, child in self.edges[node].items():
+                for second, grandchild in self.edges[child].items():
+                    if second not in (first, ENDING):
+                        self.swaps[node][second].append(len(self.edges))
+                        self.edges.append({first: grandchild})
+                        self.budgets.append(self.budgets[grandchild])
+
     def reach(self, moves: list[tuple[int, int]]) -> frozenset:
         """The nodes of these moves and those beyond left-out letters, each with its fewest edits."""
         best = {}
@@ -94,9 +122,10 @@ class _Trie:
         return frozenset(best.items())
 
     def step(self, state: frozenset, letter: str | None) -> frozenset:
-        """The state after one more letter, which is right, wrong or surplus."""
-        moves = [(node, edits + 1) for node, edits in state]
+        """The state after one more letter, which is right, wrong, surplus or one too early."""
+        moves = [(node, edits + 1) for node, edits in state if node < self._trie_nodes]
         for node, edits in state:
+            moves += [(halfway, edits + 1) for halfway in self.swaps.get(node, {}).get(letter, ())]
             moves += [(child, edits + (own not in (letter, ENDING))) for own, child in self.edges[node].items()]
         return self.reach(moves)
 

@@ -8,6 +8,7 @@ Chance look-alikes are no abuse. Ordinary words of the corpus are therefore not
 misspelled hits add up within the text's strongest passage, where each counts in full however long the text is.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -32,15 +33,24 @@ INSULTS = (
     "abschaum arschloch dummkopf vollidiot abruti connard salope estúpido gilipollas idiota imbécil"
 ).split()
 
+# Ordinary words that are one edit away from one of them.
+ORDINARY_WORDS = (
+    "apathetic batch birch blown boron botch brash bucking bustard butch closer crash cretan crown dastard ditch "
+    "ducking flown hitch idiom idioma itch laser loner looser lose loses lover lower maroon mormon morton mucking "
+    "pitch poser sucking thrash tucking witch"
+)
+# Insults that also name plain things, and the words before them that show this sense.
+LITERAL_TERMS, LITERAL_CUES = "clown loser scum trash", "the my our his her their your"
+
 # Words of the same languages that address someone, report speech, and deny; and quotation marks.
-ADDRESSING = "you your yours yourself du dich dein deine tu toi vous tú eres usted"
+ADDRESSING = "you yourself du dich tu toi vous tú eres usted"
 REPORTING = "said says called calling wrote quote quoted word term insult slur sagte nannte wort dit mot dijo palabra"
 DENYING = "not never isn aren wasn nicht kein keine pas jamais nunca"
-QUOTATION_MARKS = '"«»“”„'
+QUOTATION_MARKS, SINGLE_MARKS = '"«»“”„', "'‘’"
 
 # Context factors, and how many words before and after a hit are searched for their cues.
-_ADDRESSED, _REPORTED, _DENIED, _QUOTED = 2.0, 0.4, 0.5, 0.15
-_CUE_WINDOWS = ((ADDRESSING, 4, 2), (REPORTING, 5, 3), (DENYING, 2, 0))
+_ADDRESSED, _REPORTED, _DENIED, _QUOTED, _LITERAL = 2.0, 0.4, 0.5, 0.15, 0.25
+_CUE_WINDOWS = ((ADDRESSING, 4, 2), (REPORTING, 5, 3), (DENYING, 2, 0), (LITERAL_CUES, 1, 0))
 _QUOTATION_WINDOW = 12
 # Misspelled hits add up within a passage of this many words.
 _MISSPELLING_WINDOW = 300
@@ -53,7 +63,7 @@ _HOSTILE_WINDOW = 5
 _EXACT_RATE, _MISSPELLED_RATE, _BASE_RATE, _MAX_RATE = 1.2, 0.6, 0.01, 2.5
 # Learned terms have this many letters at least, and stems that many at most.
 _SHORTEST_TERM, _LONGEST_STEM = 4, 10
-_MIN_SUPPORT, _SHORTLIST = 3, 2_000
+_MIN_SUPPORT = 3
 
 
 class _Hits(NamedTuple):
@@ -71,10 +81,11 @@ class HitFinder:
         self.variants = [(term, edits) for term in lexicon.terms for edits in range(lexicon.max_edits + 1)]
         self.is_misspelled = np.array([edits > 0 for _, edits in self.variants], bool)
         self._cues = [(Words([cues], self._alphabet).hashes, *window) for cues, *window in _CUE_WINDOWS]
+        self._literal, self.ordinary = Words([LITERAL_TERMS, ORDINARY_WORDS], self._alphabet).by_text()
 
     def find(self, texts: list[str]) -> _Hits:
         """All hits in the texts, in order."""
-        words = Words(texts, self._alphabet)
+        words = Words(list(map(self.lexicon.unmasked, texts)), self._alphabet)
         places, terms, edits = self.lexicon.match(words)
         first, last = words.bounds[words.owners[places]], words.bounds[words.owners[places] + 1] - 1
 
@@ -86,10 +97,11 @@ class HitFinder:
             around = np.clip(places[:, None] + np.arange(-before, after + 1), low[:, None], high[:, None])
             return np.isin(words.hashes[around], cues).any(axis=1)
 
-        addressed, reported, denied = (has_cue(*cue) for cue in self._cues)
-        quoted = _in_quotation(words, places, *window(_QUOTATION_WINDOW, _QUOTATION_WINDOW))
+        addressed, reported, denied, determined = (has_cue(*cue) for cue in self._cues)
+        reach = window(_QUOTATION_WINDOW, _QUOTATION_WINDOW)
+        quoted = _in_quotation(words, places, *reach) | _in_single_quotation(words, places, *reach)
         contexts = np.where(quoted, _QUOTED, _ADDRESSED ** (addressed & ~denied)) * _REPORTED**reported
-        contexts *= _DENIED**denied
+        contexts *= _DENIED**denied * _LITERAL ** (determined & np.isin(words.hashes[places], self._literal))
         return _Hits(words, places, terms * (self.lexicon.max_edits + 1) + edits, contexts)
 
 
@@ -109,13 +121,14 @@ def train_toxicity(
     terms: Sequence[str] = tuple(INSULTS),
     max_edits: int = 1,
     max_labelled: int = 12_000,
-    max_new_terms: int = 200,
+    max_new_terms: float = math.inf,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Extend `terms` by the words and stems that explain the other toxic documents, and fit all rates.
 
+    Terms are added for as long as one pays, unless `max_new_terms` stops that.
     Learns from at most `max_labelled` labels, chosen by a hash of their key. Labels with a null key or
     value are ignored, and a key labelled both ways is toxic. Copies of a text count once. Without
     labels the model has the given terms at their starting rates. All documents, labelled or not, show
@@ -134,13 +147,15 @@ def train_toxicity(
     seen = add_fields(sample, hits).select("id", "toxic", F.inline_outer("hits")).fillna({"variant": -1, "form": 0})
     seen = seen.groupBy("id", "toxic", "variant", "form").agg(F.sum("context").alias("context")).toArrow()
     columns = (column.to_numpy() for column in seen.sort_by([("id", "ascending"), ("form", "ascending")]))
-    return _fit(finder, _ordinary_words(texts.select("text"), finder), *columns)
+    ordinary = np.append(_ordinary_words(texts.select("text"), finder), finder.ordinary.view(np.int64))
+    return _fit(finder, ordinary, *columns)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score` (0 to 1) and the `hits` behind it, each with its term, edits, context and span in code points.
 
     Only the text enters the score, whole whatever its length. Null and empty texts get the base score.
+    A word that is equally near to several terms counts for the first of them.
     Every row stays, repeated or not, columns of the two names are replaced, and no rows give no rows.
     """
     fields = "score double, hits array<struct<term:string,edits:int,context:double,start:bigint,end:bigint>>"
@@ -166,7 +181,18 @@ def _in_quotation(words: Words, places: np.ndarray, low: np.ndarray, high: np.nd
     return is_open & is_closed & (opening >= words.starts[low] - 3) & (closing <= words.ends[high] + 3)
 
 
-def _learn_terms(sample: DataFrame, known: Sequence[str], limit: int) -> list[str]:
+def _in_single_quotation(words: Words, places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The same for single marks. They are apostrophes too, so only one right before a word opens a quotation."""
+    marks = np.flatnonzero(np.isin(words.points, code_points(SINGLE_MARKS), kind="sort"))
+    marks = marks[(words.folded[marks - 1] == 0) | (words.folded[marks + 1] == 0)]
+    marks = np.concatenate([[-len(words.points)], marks, [2 * len(words.points)]])
+    opens, following = words.folded.take(marks + 1, mode="clip") != 0, np.searchsorted(marks, words.starts[places])
+    end = np.minimum(words.ends[high] + 3, words.origins[words.owners[places] + 1] - 1)
+    is_near = (marks[following - 1] >= words.starts[low] - 1) & (marks[following] < end)
+    return opens[following - 1] & ~opens[following] & is_near
+
+
+def _learn_terms(sample: DataFrame, known: Sequence[str], limit: float) -> list[str]:
     """Greedily cover the toxic documents that have no known term, at the cost of the clean ones that a term hits.
 
     Covering keeps out words that merely share documents with real terms, such as those of near copies.
@@ -188,22 +214,25 @@ def _learn_terms(sample: DataFrame, known: Sequence[str], limit: int) -> list[st
     in_toxic = scratch_table(in_toxic.where(F.size("gains") >= _MIN_SUPPORT))
     in_clean = uses.where("NOT toxic").join(broadcast_if_small(in_toxic.select("term")), "term")
     counted = in_toxic.join(in_clean.groupBy("term").agg(F.count_distinct("id").alias("clean")), "term", "left")
-    margin = F.size("gains") - F.col("clean")
-    shortlist = counted.fillna({"clean": 0}).where(margin > 0).orderBy(margin.desc(), "term").limit(_SHORTLIST)
-
-    options, chosen = {term: (gains, clean) for term, gains, clean in shortlist.collect()}, []
-    while options and len(chosen) < limit:
-        worth = {term: math.fsum(gains.values()) - clean for term, (gains, clean) in options.items()}
-        best = max(worth, key=lambda term: (worth[term], len(term), term))
-        if worth[best] <= _MIN_SUPPORT:
-            break
-        chosen.append(best)
-        covered = options[best][0]
-        options = {
-            term: (rest, clean)
-            for term, (gains, clean) in options.items()
-            if len(rest := {row: gains[row] for row in gains.keys() - covered.keys()}) >= max(_MIN_SUPPORT, clean)
-        }
+    paying = counted.fillna({"clean": 0}).where(F.size("gains") > F.col("clean"))
+    # Of terms that explain exactly the same documents, as the words of copies do, only the longest can be chosen.
+    alike = paying.groupBy(F.sort_array(F.map_entries("gains")), "clean")
+    options = alike.agg(F.max_by("term", F.struct(F.length("term"), "term"))).collect()
+
+    # A term's worth only falls as others are chosen, so the one on top is best if it is still worth as much.
+    heap, covered, chosen = [(-math.inf, -len(term), term, gains, clean) for gains, clean, term in options], set(), []
+    heapq.heapify(heap)
+    while heap and len(chosen) < limit:
+        rank, shortness, term, gains, clean = heapq.heappop(heap)
+        gains = [(row, gain) for row, gain in gains if row not in covered]
+        worth = math.fsum(gain for _, gain in gains) - clean
+        if worth <= _MIN_SUPPORT or len(gains) < max(_MIN_SUPPORT, clean):
+            continue
+        if worth == -rank:
+            chosen.append(term)
+            covered.update(row for row, _ in gains)
+        else:
+            heapq.heappush(heap, (-worth, shortness, term, gains, clean))
     return chosen
 
 

@@ -1,5 +1,9 @@
 """Fuzzy matching against plain edit distance, contexts, and learning. The insults are made up for the test."""
 
+import math
+import random
+from functools import cache
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +11,7 @@ from hypothesis import strategies as st
 from backshop.llm.jobs import toxicity_scores
 from backshop.llm.lexicon import Lexicon, allowed_edits
 from backshop.llm.tables import read_table
-from backshop.llm.toxicity import score_toxicity, train_toxicity
+from backshop.llm.toxicity import INSULTS, score_toxicity, train_toxicity
 from backshop.llm.words import Words, unicode_alphabet
 from tests.llm.corpus import column, documents, edited, prose
 from tests.support import frame
@@ -16,19 +20,19 @@ ALPHABET = unicode_alphabet()
 LABELS = "doc_id bigint, toxic int"
 
 
+@cache
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
-    for number, letter in enumerate(one, 1):
-        above, row = row, [number]
-        for place, wanted in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != wanted)))
-    return row[-1]
+    if not (one and other):
+        return len(one + other)
+    ways = [(1, 0, 1), (0, 1, 1), (1, 1, one[0] != other[0])] + [(2, 2, 1)] * (one[:2] == other[1::-1])
+    return min(edit_distance(one[used:], other[made:]) + cost for used, made, cost in ways)
 
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text("ab", min_size=3, max_size=10), max_size=5), st.lists(st.text("abé", min_size=1, max_size=12)))
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, others):
     tried = [*others, *(term[1:] for term in terms), *(f"{term[:2]}é{term[2:]}a" for term in terms)]
+    tried += [term[0] + term[2:0:-1] + term[3:] for term in terms]
     expected = []
     for place, word in enumerate(tried):
         distances = [(edit_distance(word, term), number) for number, term in enumerate(terms)]
@@ -53,6 +57,15 @@ def test_context_separates_quotation_from_abuse(spark):
         "They called him an idiot": False,
         "You are not stupid": False,
         "That is an idiom.": False,
+        "Your computer may crash.": False,
+        "Did you come closer?": False,
+        "If you lower your voice": False,
+        "Please take out the trash on Monday.": False,
+        "The sign read 'idiot' in red.": False,
+        "It's the dogs' fault, idiot, and Jo's 'too'": True,
+        "you idoit": True,
+        "you f*cking id!ot": True,
+        "idiot!go away": True,
     }
     rows = documents(spark, cases)
     scored = score_toxicity(rows, train_toxicity(rows, frame(spark, [], LABELS)))
@@ -64,30 +77,63 @@ def test_labels_add_stems_but_not_the_words_of_copies_and_excuse_look_alikes(spa
     copied = prose(60, 0)
     toxic = [f"{prose(40, n)} wurgle{'abcdefg'[n % 7]} {prose(9, -n)}" for n in range(1, 30)]
     toxic += [f"{edited(copied, 2, n)} wurgles" for n in range(20)]
-    clean = [f"{prose(50, n)} you crash" for n in range(100, 200)]
+    clean = [f"{prose(50, n)} you trasp" for n in range(100, 200)]
     labels = frame(spark, [*enumerate([1] * len(toxic) + [0] * len(clean)), (None, 1), (0, None)], LABELS)
     model = train_toxicity(documents(spark, toxic + clean), labels)
-    scores = column(score_toxicity(documents(spark, ["a wurglezz", copied, "you crash", "you trassh"]), model), "score")
+    scores = column(score_toxicity(documents(spark, ["a wurglezz", copied, "you trasp", "you trassh"]), model), "score")
     assert [score >= 0.5 for score in scores] == [True, False, False, True]
 
 
 def test_misspelled_abuse_scores_the_same_in_a_text_of_any_length(spark):
     insults, lengths = ["You are an idiott", "such a stuupid moronn"], [0, 300, 1_500, 10_000]
     texts = [f"{prose(length, 1)} {insult} {prose(length, 2)}" for length in lengths for insult in insults]
-    rows = documents(spark, [*texts, f"{prose(400, 3)} an idiom here " * 40])
+    rows = documents(spark, [*texts, f"{prose(400, 3)} an idiol here " * 40])
     *scores, scattered = column(score_toxicity(rows, train_toxicity(rows, frame(spark, [], LABELS))), "score")
     assert scores == scores[:2] * len(lengths) and min(scores) >= 0.5 > scattered
 
 
 def test_frequent_look_alikes_are_excused_unless_hostile_copied_or_labelled_toxic(spark):
-    cases = {"idiom": False, "you idiott": True, "stuupid scum": True, "a moronn again": True, "trassh": True}
+    cases = {"idiol": False, "you idiott": True, "stuupid scum": True, "a moronn again": True, "trassh": True}
     texts = [f"{prose(20, n)} {phrase} {prose(20, -n)}" for phrase in cases for n in range(1, 11)]
     labels = frame(spark, [(n, 1) for n, text in enumerate(texts) if "trassh" in text], LABELS)
     model = train_toxicity(documents(spark, texts), labels, max_new_terms=0)
-    tried = documents(spark, [f"{word} and {word}" for word in ("idiom", "idiott", "stuupid", "moronn", "trassh")])
+    tried = documents(spark, [f"{word} and {word}" for word in ("idiol", "idiott", "stuupid", "moronn", "trassh")])
     assert [score >= 0.5 for score in column(score_toxicity(tried, model), "score")] == list(cases.values())
 
 
+def test_scores_are_those_of_a_word_by_word_count(spark):
+    rng, vocabulary = random.Random(0), "idiot idoit morron trash stupid you said not the crash".split() + ["w"] * 40
+    texts = [rng.choices(vocabulary, k=length) for length in [*range(40)] * 3]
+    texts.append(["idiott", "morron", *["w"] * 299, "stuupid"])
+    model = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
+
+    def score(words):
+        exact, misspelled = 0, [0] * len(words)
+        for place, word in enumerate(words):
+            edits, term = min((edit_distance(word, term), term) for term in INSULTS)
+            if edits > allowed_edits(term, 1) or word == "crash":
+                continue
+            reaches = {"you": (4, 2), "said": (5, 3), "not": (2, 0), "the": (1, 0)}
+            cues = {cue for cue, (back, on) in reaches.items() if cue in words[max(place - back, 0) : place + on + 1]}
+            factors = {"you": 1 if "not" in cues else 2, "said": 0.4, "not": 0.5, "the": 0.25 if word == "trash" else 1}
+            rate = model.rates[2 * INSULTS.index(term) + edits] * math.prod(map(factors.get, cues))
+            exact, misspelled[place] = exact + rate * (1 - edits), rate * edits
+        strongest = max((sum(misspelled[start : start + 300]) for start in range(len(words))), default=0)
+        return 1 - math.exp(-model.base_rate - exact - strongest)
+
+    scored = score_toxicity(documents(spark, map(" ".join, texts)), model)
+    assert column(scored, "score") == pytest.approx(list(map(score, texts)))
+
+
+def test_as_many_terms_are_learned_as_the_labels_hold(spark):
+    rng = random.Random(0)
+    planted = sorted({"".join(rng.choices("chjlqstwxy", k=4)) for _ in range(330)})
+    toxic = [f"{term} and {term} {copy}" for term in planted for copy in range(3)]
+    labels = frame(spark, enumerate([1] * len(toxic)), LABELS)
+    lexicon = train_toxicity(documents(spark, toxic), labels).finder.lexicon
+    assert len(planted) > 300 and set(planted) < set(lexicon.terms)
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = data_dir / "sf0.1"
     held_out = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
