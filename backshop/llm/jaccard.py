@@ -21,6 +21,7 @@ from backshop.llm.hashing import mix, run_starts
 from backshop.llm.tasks import add_fields, chunks, per_text, text_bytes, whole_groups
 from backshop.llm.words import Words, unicode_alphabet
 from backshop.operators.graphs import connected_components, lowest_connected
+from backshop.operators.keyed import per_key
 from backshop.plans.lineage import scratch_table
 from backshop.plans.session import broadcast_if_small
 
@@ -101,12 +102,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of `similarity_classes`, that of its lowest key, with all columns as they are.
 
-    Of rows that repeat that key one stays, chosen by content. Rows without a key or without words all stay.
+    Rows that share a key are each judged by their own text, and ties between them go by a hash of their content.
+    Of rows equal in key and text one stays. Otherwise, rows without a key or without words all stay.
     """
-    classes = similarity_classes(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), join, "id")
+    rows = documents.select(F.col(key).cast("bigint").alias("key"), F.struct("*").alias("row"))
+    has_repeats = not rows.dropna(subset="key").groupBy("key").count().where("count > 1").isEmpty()
+    own_text = F.col("row")[text].alias("text")
+    identity = F.when(F.isnotnull("key"), F.xxhash64("key", own_text)) if has_repeats else F.col("key")
+    rows = rows.withColumn("id", identity)
+    classes = similarity_classes(rows.select("id", own_text), join, "id")
+    if has_repeats:
+        keyed = scratch_table(classes.join(rows.select("id", "key").distinct(), "id"))
+        leaders = per_key(keyed, ["class_id"], leader=F.min(F.struct("key", "id")))
+        classes = keyed.join(leaders, "class_id").withColumn("class_id", F.col("leader.id"))
+
     surplus = scratch_table(classes.where("id != class_id OR n_rows > 1").selectExpr("id", "id = class_id AS leads"))
-    rows = documents.select(F.col(key).cast("bigint").alias("id"), F.struct("*").alias("row"))
-    kept, repeated = rows.join(broadcast_if_small(surplus), "id", "left_anti"), surplus.where("leads")
+    kept, repeated = rows.join(broadcast_if_small(surplus), "id", "left_anti").drop("key"), surplus.where("leads")
     if count := repeated.count():
         repeats = rows.join(broadcast_if_small(repeated, count), "id", "left_semi")
         kept = kept.union(repeats.groupBy("id").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string")))))

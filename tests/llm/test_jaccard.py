@@ -75,4 +75,10 @@ def test_one_row_of_each_group_stays_even_among_repeated_keys(spark):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(5, text), (5, text), (9, edited(text, 1, 0)), (7, other), (7, None), (8, other), (None, text), (3, None)]
     kept = drop_near_duplicates(frame(spark, rows, "doc_id int, text string"))
-    assert_same_rows(rows_of(kept, "doc_id"), [(None,), (3,), (5,), (7,)])
+    assert_same_rows(rows_of(kept), [(None, text), (3, None), (5, text), (7, other), (7, None)])
+
+
+def test_no_text_vanishes_under_a_key_that_several_texts_share(spark):
+    first, second = ([(2 * n, prose(30, sign * n)) for n in range(1, 21)] for sign in (1, -1))
+    rows = [*first, *second, *((key + 1, text) for key, text in first)]
+    assert_same_rows(rows_of(drop_near_duplicates(frame(spark, rows, "doc_id int, text string"))), first + second)
