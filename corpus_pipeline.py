@@ -22,23 +22,32 @@ MIX_TEMPERATURE = 2.0
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that scores as abusive, by a model that leaves a fifth of the labels for evaluation.
 
-    Rows are judged by their text alone, so null and empty texts stay.
+    Rows are judged by their whole text alone, however long, so null and empty texts stay and repeated rows fare alike.
     """
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~in_fold(0))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the lowest id, of each group of exact and near copies. Rows without id or words stay."""
+    """Keep one row, of the lowest id, of each group of exact and near copies.
+
+    Texts of any length are compared whole. Rows without id or words stay, but of repeated rows only one.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts stay."""
+    """Drop every row that holds a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut credentials out of the texts and correct `n_chars` where one was. Every row stays."""
+    """Cut credentials out of the texts and correct `n_chars` where one was.
+
+    Every row stays, repeated or not. Long texts are scanned whole, and null and empty ones are left as they are.
+    """
     redacted = redact_secrets(docs, train_secret_model(), path="source")
     length = F.when(F.col("text").contains(REDACTION), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", length)
@@ -48,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sort all rows into the training order and add the columns of `interleave`, which replace any of their names.
 
     The rows that are `on_target` come first and hold the sources at their weights. Null is a source too.
+    Texts play no part, be they null, empty or long, and repeated rows each get a position.
     """
     return interleave(docs, temperature_weights(docs, MIX_TEMPERATURE)).orderBy("position")
 
