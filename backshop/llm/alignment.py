@@ -6,7 +6,7 @@ adds up its own first.
 """
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -38,16 +38,23 @@ _RARE = "links array<struct<a_id: int, b_id: int, times: bigint>>"
 class TokenizerPair(NamedTuple):
     """The files of the tokenizers A and B, which reach the executors from the driver."""
 
-    files: Broadcast
+    shared: Broadcast
 
     @classmethod
     def read(cls, spark: SparkSession, a: str | Path, b: str | Path) -> "TokenizerPair":
         """Each file is a byte-level tokenizer as JSON or a SentencePiece model."""
-        return cls(spark.sparkContext.broadcast((Path(a).read_bytes(), Path(b).read_bytes())))
+        return cls(spark.sparkContext.broadcast({"files": [Path(a).read_bytes(), Path(b).read_bytes()]}))
+
+    def encoder(self) -> Encoder:
+        """A worker keeps it with the broadcast files, so that its tasks share the words that it remembers."""
+        held = self.shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(list(map(load_vocabulary, held["files"])))
+        return held["encoder"]
 
     def align(self, *encoded: pa.Array) -> Iterator[Alignment]:
         """Align whole texts from their packed ids under A and B, in chunks that stay in the processor's caches."""
-        sides, vocabularies = [ids.to_pylist() for ids in encoded], _encoder(self.files.value).vocabularies
+        sides, vocabularies = [ids.to_pylist() for ids in encoded], self.encoder().vocabularies
         starts = np.flatnonzero(run_starts(bounds_of([len(ids) + 1 for ids in sides[0]])[:-1] // _CHUNK_BYTES))
         for chunk in map(slice, [0, *starts[1:]], [*starts[1:], None]):
             yield Alignment(*(Side.unpack(ids[chunk], own) for ids, own in zip(sides, vocabularies)))
@@ -62,7 +69,7 @@ def encode_texts(documents: DataFrame, tokenizers: TokenizerPair, text: str = "t
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_encoder(tokenizers.files.value).encode(texts.to_pylist()), _ENCODED)
+        return pa.StructArray.from_arrays(tokenizers.encoder().encode(texts.to_pylist()), _ENCODED)
 
     encoded = F.arrow_udf(encode, "a_ids binary, b_ids binary").asNondeterministic()
     return add_fields(documents, encoded(text_bytes(text)))
@@ -131,12 +138,6 @@ def _broadcast_floor(counts: DataFrame, limit: int) -> int:
     return 0
 
 
-@lru_cache(maxsize=1)
-def _encoder(files: tuple[bytes, bytes]) -> Encoder:
-    """One for each worker process, so that its tasks share the words that it remembers."""
-    return Encoder(list(map(load_vocabulary, files)))
-
-
 def _per_alignment(compute: Callable[[Alignment], list], fields: str, tokenizers: TokenizerPair) -> Column:
     """A struct of `fields` for each row, where `compute` gives the columns for some aligned texts."""
     schema = StructType.fromDDL(fields)

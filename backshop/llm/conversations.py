@@ -7,7 +7,7 @@ that are solved side by side, and only a cost matrix and a state per piece pass
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from backshop.llm import turn_edits
 from backshop.llm.tasks import TEXT_DEFAULTS
-from backshop.llm.turn_edits import START, SYMBOLS, EditCosts, Vector, cheapest_steps, closing_costs
+from backshop.llm.turn_edits import START, SYMBOLS, EditCosts, cheapest_steps, closing_costs
 from backshop.operators.keyed import per_key
 from backshop.operators.running import latest, rank_from_zero, running
 from backshop.plans.lineage import materialize, scratch_table
@@ -179,13 +179,8 @@ def _per_piece(compute: Callable, kind: str, *columns: str) -> Column:
 
 
 def _plan(costs: EditCosts, symbols: str, state: int, ahead: list[float], is_last: bool) -> tuple:
-    return _cached_plan(costs, symbols, state, tuple(ahead), is_last)
-
-
-@lru_cache(maxsize=1_024)
-def _cached_plan(costs: EditCosts, symbols: str, state: int, ahead: Vector, is_last: bool) -> tuple:
     """A piece's audit and cost, and for each repaired turn its old place, if it had one, and its new role, if any."""
-    steps, state = cheapest_steps(symbols, state, ahead, costs)
+    steps, state = cheapest_steps(symbols, state, tuple(ahead), costs)
     steps += turn_edits.closing_steps(state) if is_last else ""
     places = iter(range(len(symbols)))
     sources = [None if step in "UA" else next(places) for step in steps]

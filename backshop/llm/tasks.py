@@ -1,6 +1,7 @@
 """Handing texts and groups of rows to array code in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,23 @@ TEXT_DEFAULTS = RUNTIME_DEFAULTS | {"spark.sql.execution.arrow.maxBytesPerBatch"
 # Array code needs some tens of bytes per character; at this size that stays in the processor's caches.
 CHUNK_CHARS = 128 * 1024
 
+_REMEMBERED = 4_096
+
+
+def memoized(function: Callable) -> Callable:
+    """Remember a function's last few thousand results. Unlike `functools.cache`, it can be sent to a task by value."""
+    results = {}
+
+    @wraps(function)
+    def remembered(*arguments: object) -> object:
+        if arguments not in results:
+            if len(results) >= _REMEMBERED:
+                results.clear()
+            results[arguments] = function(*arguments)
+        return results[arguments]
+
+    return remembered
+
 
 def text_bytes(text: str) -> Column:
     """A text column as UTF-8 bytes, with null as the empty text."""

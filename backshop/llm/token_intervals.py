@@ -1,6 +1,5 @@
 """Aligning two tokenizations of the same texts by coalescing their tokens' byte intervals."""
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from backshop.llm.hashing import bounds_of, run_starts
+from backshop.llm.tasks import memoized
 from backshop.llm.vocabularies import Vocabulary, join_runs
 
 # A pair of ids is one number, with the id of A above these bits.
@@ -88,7 +88,7 @@ class Alignment:
         return pc.binary_slice(join_runs(texts, self.a.bounds + self.b.bounds), 0, -1)
 
 
-@cache
+@memoized
 def _labels(ids: int) -> pa.Array:
     """Each id followed by each of the three separators."""
     return pa.array([f"{number}{separator}" for number in range(ids) for separator in ",|;"], pa.binary())

@@ -9,11 +9,13 @@ D deletes it, u and a give it the role of user or assistant, and U and A insert
 """
 
 from collections.abc import Iterator
-from functools import cache, lru_cache, reduce
+from functools import reduce
 from itertools import groupby
 from math import inf
 from typing import NamedTuple
 
+from backshop.llm.tasks import memoized
+
 SYMBOLS = "abcdefghijkl"
 # A symbol's place in `SYMBOLS` is 3 times its role plus its condition.
 OTHER, SYSTEM, USER, ASSISTANT = range(4)
@@ -96,7 +98,7 @@ def _binary_runs(symbols: str) -> Iterator[tuple[str, int]]:
         yield from ((symbol, level) for level in range(length.bit_length()) if length >> level & 1)
 
 
-@cache
+@memoized
 def _moves(symbol: str, state: int, costs: EditCosts) -> list[_Move]:
     """Every way to deal with one turn after up to two insertions, in the order of their audits."""
     role, condition = divmod(SYMBOLS.index(symbol), 3)
@@ -112,7 +114,7 @@ def _moves(symbol: str, state: int, costs: EditCosts) -> list[_Move]:
     return sorted(moves, key=lambda move: audit_of(move.steps))
 
 
-@cache
+@memoized
 def _power(symbol: str, level: int, costs: EditCosts) -> Matrix:
     """The transition of 2 ** level equal turns."""
     if level:
@@ -129,12 +131,12 @@ def _product(first: Matrix, second: Matrix) -> Matrix:
     return tuple(tuple(min(map(sum, zip(row, column))) for column in zip(*second)) for row in first)
 
 
-@lru_cache(maxsize=2**16)
+@memoized
 def _before_run(symbol: str, level: int, ahead: Vector, costs: EditCosts) -> Vector:
     return before(_power(symbol, level, costs), ahead)
 
 
-@lru_cache(maxsize=2**14)
+@memoized
 def _unroll(symbol: str, level: int, state: int, ahead: Vector, costs: EditCosts) -> tuple[str, int]:
     """The choices inside a power: those of its first half, which has the second ahead, then those of the second."""
     if not level:
