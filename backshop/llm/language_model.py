@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshop.llm.hashing import bounds_of
-from backshop.llm.ngram_counts import KEYS_AT_ONCE, CountTable, Tokens, count_into_shards, tokenize
+from backshop.llm.ngram_counts import KEYS_AT_ONCE, CountTable, Tokens, count_into_shards, key_bits_for, tokenize
 from backshop.llm.shard_lookup import QUESTION, BatchCounts, answer, ask, read_answers
 from backshop.llm.tasks import TEXT_DEFAULTS, add_fields, chunks, per_text, spare_name, text_bytes
-from backshop.plans.lineage import scratch_table
+from backshop.plans.lineage import release_shuffles, scratch_folder
 from backshop.plans.session import apply_defaults, shuffle_partitions
+from backshop.sources.buckets import read_buckets, write_buckets
 
 _BYTES_PER_TOKEN = 6
+_BATCHES_PER_BUCKET, _MAX_BUCKETS = 4, 100_000
 # Larger chunks repeat more n-grams, each of which is probed only once.
 _SCORING_CHARS = 512 * 1024
 _FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -42,6 +44,7 @@ class Smoothing(NamedTuple):
     order: int
     interpolation: float
     min_count: int
+    key_bits: int
 
 
 @dataclass(frozen=True)
@@ -74,9 +77,10 @@ def train_language_model(
     apply_defaults(spark, TEXT_DEFAULTS)
     count, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
     shard_count = _parts_for(spark, size, order)
-    shards = count_into_shards(texts, order, min_count, shard_count)
+    key_bits = key_bits_for((order - 1) * (count + (size or 0) // _BYTES_PER_TOKEN))
+    shards = count_into_shards(texts, order, key_bits, min_count, shard_count)
     sums = shards.agg(F.sum("tokens"), F.sum(F.length("words")), F.sum(F.length("cells"))).fillna(0).first()
-    smoothing = Smoothing(count, sums[0], sums[1] // 8, order, interpolation, min_count)
+    smoothing = Smoothing(count, sums[0], sums[1] // 8, order, interpolation, min_count, key_bits)
     return LanguageModel(shards, shard_count, sums[2] // 8, smoothing)
 
 
@@ -94,9 +98,8 @@ def score_texts(
         score = partial(_score_by_table, model.smoothing, table)
         return add_fields(documents, per_text(score, _FIELDS, text, chunk_chars=_SCORING_CHARS))
 
-    rows = scratch_table(documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
-    texts = rows.select("id", F.col("row")[text].alias("text")).withColumn("text", text_bytes("text"))
-    spare = spare_name(documents)
+    rows, spare = _in_batches(documents, text, model.smoothing.order), spare_name(documents)
+    texts = rows.select("batch", "id", F.col("row")[text].alias("text")).withColumn("text", text_bytes("text"))
     scored = rows.join(_score_in_batches(texts, model), "id").select("row.*", F.struct(*_NAMES).alias(spare))
     return add_fields(scored, F.col(spare)).drop(spare)
 
@@ -121,14 +124,29 @@ def _gather(model: LanguageModel) -> CountTable:
     return CountTable(words, counts, cells, cell_bounds, model.smoothing.min_count)
 
 
+def _in_batches(documents: DataFrame, text: str, order: int) -> DataFrame:
+    """Each `row` with an `id`, whose hash picks its `batch` and so spreads copies and long texts evenly.
+
+    They are stored in buckets by batch, where both the questions and the answers find them without a shuffle.
+    """
+    spark, path = documents.sparkSession, scratch_folder(documents.sparkSession, "batches")
+    count = _parts_for(spark, documents.agg(F.sum(F.length(text_bytes(text)))).first()[0], order)
+    buckets = min(max(shuffle_partitions(spark), count // _BATCHES_PER_BUCKET), _MAX_BUCKETS)
+    rows = documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
+    rows = rows.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(count)))
+    release_shuffles(spark)
+    write_buckets(rows.repartition(buckets, "batch"), path, buckets, "batch", "batch")
+    stored = read_buckets(spark, path, rows.schema.toNullable().toDDL(), buckets, "batch")
+    release_shuffles(spark)
+    return stored
+
+
 def _score_in_batches(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The scores of each `id`. Its hash picks a text's batch, which spreads copies and long texts evenly."""
-    smoothing, shard_count = model.smoothing, model.shard_count
-    count = _parts_for(texts.sparkSession, texts.agg(F.sum(F.length("text"))).first()[0], smoothing.order)
-    batches = texts.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(count))).groupBy("batch")
+    """The scores of each `id`."""
+    smoothing, shard_count, batches = model.smoothing, model.shard_count, texts.groupBy("batch")
 
     def tokens_of(rows: pa.Table) -> list[Tokens]:
-        return [tokenize(chunk, smoothing.order) for chunk in chunks(rows["text"], _SCORING_CHARS)]
+        return [tokenize(chunk, smoothing.order, smoothing.key_bits) for chunk in chunks(rows["text"], _SCORING_CHARS)]
 
     def questions(rows: pa.Table) -> pa.Table:
         return ask(rows["batch"][0].as_py(), tokens_of(rows), shard_count)
@@ -144,7 +162,7 @@ def _score_in_batches(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_by_table(smoothing: Smoothing, shared: Broadcast, texts: list[str]) -> list[tuple]:
-    return _score(smoothing, CountTable(*shared.value), tokenize(texts, smoothing.order))
+    return _score(smoothing, CountTable(*shared.value), tokenize(texts, smoothing.order, smoothing.key_bits))
 
 
 def _score(smoothing: Smoothing, table: CountTable | BatchCounts, tokens: Tokens) -> list[tuple]:

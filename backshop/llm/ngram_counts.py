@@ -1,8 +1,9 @@
 """Counting the words and n-grams of a corpus into shards, and reading the counts back.
 
-Keys are 64-bit hashes, and a shard owns a range of them. It holds its words' exact counts and a
-log-frequency Bloom filter of its longer n-grams. Tasks add up their own counts before the shuffle, and
-the number of shards follows the size of the corpus, so no word is hot and no shard outgrows a task.
+Keys are 64-bit hashes, and a shard owns a range of them. Those of longer n-grams use only as many high bits
+as the filter can tell apart, which more than halves what they cost to shuffle. A shard holds its words' exact
+counts and a log-frequency Bloom filter of its longer n-grams. Tasks add up their own counts before the shuffle,
+and the number of shards follows the size of the corpus, so no word is hot and no shard outgrows a task.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from backshop.llm.bloom import build_filter, counts_at, read_levels
 from backshop.llm.hashing import GOLDEN, bounds_of, look_up, mix, run_starts
+from backshop.llm.packing import pack, pack_keys, unpack, unpack_keys
 from backshop.llm.tasks import chunks
 from backshop.llm.words import Words, ascii_alphabet
 from backshop.plans.lineage import scratch_table
@@ -57,7 +59,12 @@ class CountTable(NamedTuple):
         return read_levels(self.cells, firsts, self.cell_bounds[shards + 1] - firsts, keys)
 
 
-def tokenize(texts: list[str], order: int) -> Tokens:
+def key_bits_for(grams: int) -> int:
+    """The bits with which a key meets one of so many others by chance less often than the filter errs."""
+    return min(max(grams.bit_length() + 8, 32), 64)
+
+
+def tokenize(texts: list[str], order: int, key_bits: int) -> Tokens:
     """Tokens are the words between ASCII white space, with A to Z in lower case, and then one end mark."""
     words = Words(texts, ascii_alphabet(_WHITE_SPACE))
     keys, bounds = [np.insert(words.hashes, words.bounds[1:], _END)], bounds_of(words.counts + 1)
@@ -65,7 +72,7 @@ def tokenize(texts: list[str], order: int) -> Tokens:
         contexts = np.roll(keys[-1], 1)
         contexts[bounds[:-1]] = _START + len(keys)
         keys.append(mix(contexts * GOLDEN + keys[0]))
-    return Tokens(keys, bounds)
+    return Tokens([keys[0], *(grams & np.uint64(2**64 - 2 ** (64 - key_bits)) for grams in keys[1:])], bounds)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -80,11 +87,11 @@ def split_by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]
     return zip(owners[starts].tolist(), map(slice, starts, np.append(starts[1:], len(keys))))
 
 
-def count_into_shards(texts: DataFrame, order: int, min_count: int, shards: int) -> DataFrame:
+def count_into_shards(texts: DataFrame, order: int, key_bits: int, min_count: int, shards: int) -> DataFrame:
     """One stored row per shard in use: its number, its sorted `words`, their `counts`, its `cells` and `tokens`."""
     partial_counts = "shard int, is_word boolean, keys binary, counts binary"
     fields = "shard int, words binary, counts binary, cells binary, tokens bigint"
-    counted = texts.mapInArrow(partial(_count_partition, order, shards), partial_counts)
+    counted = texts.mapInArrow(partial(_count_partition, order, key_bits, shards), partial_counts)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _finish_shard(batches, min_count)
@@ -92,18 +99,20 @@ def count_into_shards(texts: DataFrame, order: int, min_count: int, shards: int)
     return scratch_table(counted.groupBy("shard").applyInArrow(finish, fields))
 
 
-def _count_partition(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_partition(
+    order: int, key_bits: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"shard": pa.int32(), "is_word": pa.bool_(), "keys": pa.binary(), "counts": pa.binary()})
     pending = {True: [], False: []}
 
     def flush(is_word: bool) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(pending[is_word]), return_counts=True)
-        pending[is_word], counts = [], counts.astype(np.min_scalar_type(counts.max()))
-        rows = [(shard, is_word, _pack(keys[own]), _pack(counts[own])) for shard, own in split_by_shard(keys, shards)]
+        pending[is_word], parts = [], split_by_shard(keys, shards)
+        rows = [(shard, is_word, pack_keys(keys[own]), pack(counts[own])) for shard, own in parts]
         return pa.record_batch(list(zip(*rows)), schema)
 
     for texts in (chunk for batch in batches for chunk in chunks(batch[0])):
-        words, *grams = tokenize(texts, order).keys
+        words, *grams = tokenize(texts, order, key_bits).keys
         pending[True].append(words)
         pending[False].extend(grams)
         yield from (flush(is_word) for is_word, keys in pending.items() if sum(map(len, keys)) >= KEYS_AT_ONCE)
@@ -113,8 +122,7 @@ def _count_partition(order: int, shards: int, batches: Iterator[pa.RecordBatch])
 def _finish_shard(batches: Iterable[pa.RecordBatch], min_count: int) -> pa.RecordBatch:
     tallies = {True: _Tally(), False: _Tally()}
     for row in (row for batch in batches for row in batch.to_pylist()):
-        size = len(row["keys"]) // 8
-        tallies[row["is_word"]].add(_unpack(row["keys"], size), _unpack(row["counts"], size))
+        tallies[row["is_word"]].add(unpack_keys(row["keys"]), unpack(row["counts"]).view(np.int64))
     words, counts = tallies[True].totals()
     arrays = {"words": words, "counts": counts, "cells": build_filter(*tallies[False].totals(), min_count)}
     stored = {name: [values.tobytes()] for name, values in arrays.items()}
@@ -138,12 +146,3 @@ class _Tally:
         order = np.argsort(keys)
         starts = np.flatnonzero(run_starts(keys := keys[order]))
         return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers byte plane by byte plane, in which sorted keys and small counts compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(-1, size).T.flatten().view(f"u{len(packed) // size}")

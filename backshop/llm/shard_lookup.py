@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from backshop.llm.bloom import counts_at
 from backshop.llm.hashing import bounds_of, look_up, run_starts
 from backshop.llm.ngram_counts import CountTable, Tokens, split_by_shard
+from backshop.llm.packing import pack, pack_keys, unpack, unpack_keys
 
 QUESTION = "shard int, batch bigint, is_word boolean, keys binary"
 _QUESTION = pa.schema({"shard": pa.int32(), "batch": pa.int64(), "is_word": pa.bool_(), "keys": pa.binary()})
@@ -44,7 +45,7 @@ class BatchCounts(NamedTuple):
 def ask(batch: int, tokens: Sequence[Tokens], shard_count: int) -> pa.Table:
     """The `QUESTION` rows for all tokens of a batch: at most two for each shard."""
     rows = [
-        (shard, batch, is_word, keys[own].tobytes())
+        (shard, batch, is_word, pack_keys(keys[own]))
         for is_word, keys in zip((True, False), _distinct_keys(tokens))
         for shard, own in split_by_shard(keys, shard_count)
     ]
@@ -52,7 +53,7 @@ def ask(batch: int, tokens: Sequence[Tokens], shard_count: int) -> pa.Table:
 
 
 def answer(questions: DataFrame, shards: DataFrame, min_count: int) -> DataFrame:
-    """Each question with what was `found`: eight bytes of count for a word, one of filter level for an n-gram."""
+    """Each question with what was `found`: the packed counts of its words, or filter levels of its n-grams."""
     rows = questions.unionByName(shards.select("shard", *_STORED), allowMissingColumns=True)
     # A shard's own row has no `is_word`, so it sorts before the questions to it.
     ordered = rows.repartition("shard").sortWithinPartitions("shard", "is_word")
@@ -63,8 +64,8 @@ def read_answers(tokens: Sequence[Tokens], answers: pa.Table, min_count: int) ->
     """Pair the keys of a batch's tokens with the answers to it, which may come in any order."""
     answers, (words, grams) = answers.sort_by("shard"), _distinct_keys(tokens)
     is_word = answers["is_word"].to_numpy()
-    counts, levels = (b"".join(answers["found"].filter(kind).to_pylist()) for kind in (is_word, ~is_word))
-    counts, levels = np.frombuffer(counts, np.int64), np.frombuffer(levels, np.uint8)
+    found = (map(unpack, answers["found"].filter(kind).to_pylist()) for kind in (is_word, ~is_word))
+    counts, levels = (np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64) for parts in found)
     return BatchCounts(words, counts, grams[levels > 0], counts_at(levels[levels > 0], min_count))
 
 
@@ -86,10 +87,9 @@ def _answer_in_order(min_count: int, batches: Iterator[pa.RecordBatch]) -> Itera
             if is_word is None:
                 held = {shard: _one_shard([run[name][0].as_py() for name in _STORED], min_count)}
                 continue
-            table, asked = held.get(shard, unused), run["keys"].to_pylist()
-            keys = np.frombuffer(b"".join(asked), np.uint64)
-            found = table.count_words(keys).astype(np.int64) if is_word else table.gram_levels(keys)
-            packed = [found[start:end].tobytes() for start, end in pairwise(bounds_of(list(map(len, asked))) // 8)]
+            table, asked = held.get(shard, unused), list(map(unpack_keys, run["keys"].to_pylist()))
+            found = (table.count_words if is_word else table.gram_levels)(np.concatenate(asked))
+            packed = [pack(found[start:end]) for start, end in pairwise(bounds_of(list(map(len, asked))))]
             yield run.select(["shard", "batch", "is_word"]).append_column("found", pa.array(packed, pa.binary()))
 
 

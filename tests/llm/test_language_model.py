@@ -11,6 +11,7 @@ import pytest
 from backshop.llm.bloom import build_filter, counts_at, read_levels
 from backshop.llm.jobs import language_model_scores
 from backshop.llm.language_model import score_texts, train_language_model
+from backshop.llm.packing import pack, pack_keys, unpack, unpack_keys
 from tests.llm.corpus import column, documents, prose
 from tests.support import assert_same_rows, rows_of, session_with
 
@@ -40,6 +41,15 @@ def test_the_filter_never_lowers_a_count_and_seldom_raises_one():
     assert (read >= stored / 1.42).all() and (read > stored * 1.42).mean() < 0.01
 
 
+@pytest.mark.parametrize("count", [1, 2, 128, 129, 5_000])
+@pytest.mark.parametrize("bits", [1, 20, 64])
+def test_packed_numbers_and_keys_come_back_and_take_little_more_than_their_entropy(count, bits):
+    numbers = np.random.default_rng(count).integers(2**bits, size=count, dtype=np.uint64)
+    keys = np.sort(numbers) << (64 - bits)
+    assert (unpack(pack(numbers)) == numbers).all() and (unpack_keys(pack_keys(keys)) == keys).all()
+    assert count < 5_000 or 8 * len(pack_keys(keys)) / count < max(bits - math.log2(count), 0) + 3
+
+
 def test_counts_and_base_scores_are_exact(spark, texts, tmp_path):
     held_out = [zlib.crc32(str(n).encode()) % 5 == 1 for n in range(len(texts))]
     counts = Counter(token for text, is_out in zip(texts, held_out) if not is_out for token in tokens(text))
