@@ -9,6 +9,7 @@ from backshop.functions.times import ceil_div, floor_div, utc_day
 from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import rank_from_zero, running, total
 from backshop.plans.lineage import materialize
+from backshop.plans.session import task_rows
 from backshop.traffic.callers import with_principal
 
 DEFAULT_PAGE_SIZE = 20
@@ -28,10 +29,18 @@ def look_up(calls: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def one_page(orders: DataFrame, page: int, page_size: int = DEFAULT_PAGE_SIZE, user_id: str | None = None) -> DataFrame:
-    """The orders on one page, from 0. Each task keeps only its newest orders up to that page."""
+    """The orders on one page, from 0. Each task keeps only its newest orders up to that page.
+
+    If those are more than one task may gather, the orders are numbered in slices instead.
+    """
     _check_paging(page_size, page)
     listed = orders if user_id is None else orders.where(F.col("user_id") == user_id)
-    return listed.orderBy(F.desc("created_at"), "order_id").offset(page * page_size).limit(page_size)
+    first, newest_first = page * page_size, [F.desc("created_at"), "order_id"]
+    if first <= task_rows(orders.sparkSession):
+        return listed.orderBy(newest_first).offset(first).limit(page_size)
+    placed = _newest_first(listed.withColumn("listing", F.lit(0)), "listing")
+    on_page = placed.where(F.col("place").between(first, first + page_size - 1))
+    return on_page.select(orders.columns).orderBy(newest_first).limit(page_size)
 
 
 def pages_as_of(log: DataFrame, orders: DataFrame, page: int = 0, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:

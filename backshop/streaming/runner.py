@@ -99,6 +99,9 @@ def run_query(
 ) -> None:
     """Run the query that fills a folder. To catch up `until_idle`, it looks for new files before every batch."""
     apply_defaults(spark, STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each shuffle partition has a state store, and Spark's default of 200 is far too many for one machine.
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     is_polling = until_idle and not pace.interval
     interval = "0 seconds" if is_polling else pace.interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,5 +1,6 @@
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,9 @@ from backshop.plans.session import TASK_ROWS, build_session
 from tests.awkward import AwkwardShop
 from tests.support import LARGE_DATA_PLANS, add_rows, session_with
 
+# Fixtures that change or watch the whole process, or that start several checks by themselves.
+RUN_ALONE = {"capsys", "monkeypatch", "side_by_side"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -78,3 +82,30 @@ def side_by_side(request, started_checks):
         return started[request.node.nodeid].result()
 
     return run
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's other Spark tests at once too. Apart from `tmp_path`, they share their fixtures."""
+
+    def can_share(item):
+        uses = set(item.fixturenames)
+        return item.module is pyfuncitem.module and "spark" in uses and not uses & RUN_ALONE
+
+    def argument(item, name):
+        if name == "tmp_path":
+            return request.getfixturevalue("tmp_path_factory").mktemp("test")
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    if not can_share(pyfuncitem):
+        return None
+    request = pyfuncitem._request
+    pool, started = request.getfixturevalue("started_checks")
+    if pyfuncitem.nodeid not in started:
+        for item in filter(can_share, request.session.items):
+            arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+            started[item.nodeid] = pool.submit(item.function, **arguments)
+        wait(started.values())
+    started[pyfuncitem.nodeid].result()
+    return True

@@ -83,14 +83,15 @@ def run_sql(sql, folder):
         return connection.sql(sql).fetchall()
 
 
-def second_opinion(job):
-    """A function from an input folder to the job's rows: the SQL beside it, or its brute-force version."""
-    sql_file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def second_opinions(job):
+    """Functions from an input folder to the job's rows: the SQL beside it and its brute-force version, if any."""
+    opinions, sql_file = [], Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     if sql_file.exists():
-        return lambda folder: run_sql(sql_file.read_text(encoding="utf-8"), folder)
+        opinions.append(lambda folder: run_sql(sql_file.read_text(encoding="utf-8"), folder))
     module = f"tests.replay.{sql_file.parent.name}"
-    replay = getattr(import_module(module), job.__name__, None) if find_spec(module) else None
-    return replay and (lambda folder: list(replay(Tables(folder))))
+    if find_spec(module) and (replay := getattr(import_module(module), job.__name__, None)):
+        opinions.append(lambda folder: list(replay(Tables(folder))))
+    return opinions
 
 
 def rows_of(frame: DataFrame, *columns):
@@ -118,7 +119,9 @@ def assert_same_rows(actual, expected):
 
 
 def check_result(job, result: DataFrame, folder):
-    """Compare a job's result with its second opinion on the folder, and return the number of rows."""
+    """Compare a job's result with its second opinions on the folder, and return the number of rows."""
     actual = rows_of(result.drop(*FREE_TEXT.get(job.__name__, ())))
-    assert_same_rows(actual, second_opinion(job)(folder))
+    assert second_opinions(job)
+    for opinion in second_opinions(job):
+        assert_same_rows(actual, opinion(folder))
     return len(actual)

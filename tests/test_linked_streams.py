@@ -4,8 +4,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
-import pytest
-
 from backshop.identity.consumers import keep_accounts, keep_profiles
 from backshop.identity.jobs import change_roles, register_accounts
 from backshop.identity.streams import linked_user_streams
@@ -30,8 +28,7 @@ def order(seq, quantity):
     return {"seq": seq, "op": "create_order", "ts": NOON} | arguments
 
 
-@pytest.fixture
-def shop(spark, tmp_path):
+def stocked_shop(tmp_path):
     user = {"topic": "user.created", "user_id": "u", "email": "u@example.com", "roles": [], "verification_token": "t"}
     return add_rows(
         tmp_path / "in",
@@ -42,7 +39,8 @@ def shop(spark, tmp_path):
     )
 
 
-def test_consumers_resume_alone_and_pass_over_an_undecodable_record(spark, shop, tmp_path):
+def test_consumers_resume_alone_and_pass_over_an_undecodable_record(spark, tmp_path):
+    shop = stocked_shop(tmp_path)
     root = str(tmp_path / "out")
     for name in ("notification", "intake", "status"):
         run_consumer(name, Inputs(spark, shop), Flow(spark, root))
@@ -64,14 +62,16 @@ def test_consumers_resume_alone_and_pass_over_an_undecodable_record(spark, shop,
     assert others[2].read("outbox").count() == 3
 
 
-def test_a_consumer_takes_the_callers_own_stream(spark, shop, tmp_path):
+def test_a_consumer_takes_the_callers_own_stream(spark, tmp_path):
+    shop = stocked_shop(tmp_path)
     calls = Inputs(spark, add_rows(tmp_path / "elsewhere", service_calls=[order(7, 1)])).stream("service_calls")
     output = Output(spark, tmp_path / "out")
     take_orders(calls, Inputs(spark, shop), output, None, CATCH_UP)
     assert rows_of(output.read(ORDER_CREATED), "key", "seq") == [("o7", 7)]
 
 
-def test_with_an_interval_the_consumers_run_side_by_side_until_one_is_stopped(spark, shop, tmp_path):
+def test_with_an_interval_the_consumers_run_side_by_side_until_one_is_stopped(spark, tmp_path):
+    shop = stocked_shop(tmp_path)
     session, deadline = spark.newSession(), time.monotonic() + 180
     with ThreadPoolExecutor(max_workers=1) as pool:
         flow = pool.submit(linked_order_streams, session, shop, tmp_path / "out", pace=Pace(interval="1 second"))
@@ -98,15 +98,15 @@ def user_call(seq, op, **arguments):
     return {"seq": seq, "op": op, "ts": NOON, "user_id": "u"} | registration | arguments
 
 
-@pytest.fixture
-def sold_out(tmp_path):
+def sold_out_shop(tmp_path):
     """A shop whose ten units are all held for the stored order o0."""
     stored = placing(0, 10) | {"status": "RESERVED"}
     stock = {"product_id": "p", "quantity": 10, "reserved": 10, "version": 0}
     return add_rows(tmp_path / "in", inventory_items=[stock], shop_orders=[stored], reservations=[stored])
 
 
-def test_stock_released_before_a_stop_serves_orders_after_it_once(spark, sold_out, tmp_path):
+def test_stock_released_before_a_stop_serves_orders_after_it_once(spark, tmp_path):
+    sold_out = sold_out_shop(tmp_path)
     calls = [cancelling(2, "o0", "stranger"), cancelling(3, "o0")]
     add_rows(sold_out, topic_events=[placing(1, 1), placing(4, 0)], service_calls=calls)
     order_compensation_streams(spark, sold_out, tmp_path / "out")
@@ -135,7 +135,8 @@ def test_stock_released_before_a_stop_serves_orders_after_it_once(spark, sold_ou
     assert closing.table("shop_orders").count() == 5 and orders.read("order.status-changed").count() == 6
 
 
-def test_a_running_inventory_reads_releases_as_they_come(spark, sold_out, tmp_path):
+def test_a_running_inventory_reads_releases_as_they_come(spark, tmp_path):
+    sold_out = sold_out_shop(tmp_path)
     session, deadline = spark.newSession(), time.monotonic() + 240
     add_rows(sold_out, topic_events=[placing(2, 3)], service_calls=[cancelling(1, "o0"), cancelling(3, "unknown")])
     with ThreadPoolExecutor(max_workers=1) as pool:
@@ -150,7 +151,8 @@ def test_a_running_inventory_reads_releases_as_they_come(spark, sold_out, tmp_pa
     assert sorted(rows_of(flow.result(), "status", "released_units")) == [("CANCELLED", 10), ("RESERVED", 0)]
 
 
-def test_a_failure_reported_after_a_restart_corrects_the_log_and_an_early_report_waits(spark, shop, tmp_path):
+def test_a_failure_reported_after_a_restart_corrects_the_log_and_an_early_report_waits(spark, tmp_path):
+    shop = stocked_shop(tmp_path)
     def report(seq, reference_id, kind, error):
         call = {"seq": seq, "op": "mail_result", "ts": NOON, "error": error}
         return call | {"reference_id": reference_id, "mail_type": kind}
@@ -187,7 +189,8 @@ def test_a_role_edit_waits_for_a_registration_that_lags_behind(spark, tmp_path):
     assert rows_of(accounts, "email", "verification.token") == [("u@example.com", "t")]
 
 
-def test_streams_read_the_order_topics_that_batch_jobs_publish(spark, sold_out, tmp_path):
+def test_streams_read_the_order_topics_that_batch_jobs_publish(spark, tmp_path):
+    sold_out = sold_out_shop(tmp_path)
     add_rows(sold_out, service_calls=[order(1, 4) | {"check_unavailable": True}, cancelling(2, "o0")])
     for _ in range(2):
         order_intake(spark, sold_out, tmp_path / "intake")

@@ -65,13 +65,14 @@ def test_all_alert_rules_take_two_scans(spark, awkward_dir, plan_of):
 
 
 @pytest.mark.parametrize("user_id", [None, "u0"])
-def test_one_page_of_orders_is_a_top_k(spark, awkward_dir, plan_of, user_id):
+def test_one_page_of_orders_is_a_top_k(spark, tight, awkward_dir, plan_of, user_id):
     page = order_page(spark, awkward_dir, page=2, page_size=3, user_id=user_id)
     plan = plan_of(page, "simple")
     assert "TakeOrderedAndProject(limit=9" in plan and "Exchange" not in plan
     orders = [order for order in Tables(awkward_dir).shop_orders if user_id in (None, order.user_id)]
     newest = sorted(orders, key=lambda order: (-order.created_at.timestamp(), order.order_id))
     assert rows_of(page, "order_id") == [(order.order_id,) for order in newest[6:9]] != []
+    assert rows_of(order_page(tight, awkward_dir, 2, 3, user_id), "order_id") == rows_of(page, "order_id")
 
 
 @pytest.mark.parametrize("limit", [100, 3])

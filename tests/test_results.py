@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from backshop.registry import find_jobs
-from tests.support import add_rows, check_result, second_opinion
+from tests.support import add_rows, check_result, second_opinions
 
 LOGS = ("topic_events", "service_calls", "gateway_requests", "log_lines", "metric_samples")
 
@@ -42,7 +42,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 def test_no_exact_job_lacks_a_second_opinion():
-    assert {name for name, job in find_jobs().items() if not second_opinion(job)} == NOT_EXACT | FILE_LOADERS
+    assert {name for name, job in find_jobs().items() if not second_opinions(job)} == NOT_EXACT | FILE_LOADERS
 
 
 @every("jobs", "streams")

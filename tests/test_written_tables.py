@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -38,6 +38,9 @@ class Run:
         values = [(key, json.loads(value)) for key, value in rows_of(self.output.read(name), "key", "value")]
         return Counter((key, *(str(value[field]) for field in fields)) for key, value in values)
 
+    def part(self, name):
+        return replace(self, output=Output(self.output.spark, f"{self.output.path}/{name}"))
+
     def again(self, name, folder=None):
         return find_jobs()[name](self.output.spark, folder or self.folder, self.output.path)
 
@@ -188,6 +191,32 @@ def records_that_break_the_order_tables_rules_are_rejected(run):
     check_rejects(run, ["order.created", "order.status-changed"], is_unusable)
 
 
+@checks("order_valuation")
+def versions_follow_each_other_and_hold_the_prices_that_orders_met_after_a_rerun(run):
+    run = Run(run.again("order_valuation"), Output(run.output.spark, run.output.path), run.given, run.folder)
+    rows = run.table("product_history", "product_id", "version", "from_seq", "to_seq", "price")
+    versions = {row[:2]: row[2:] for row in rows}
+    assert len(versions) == rows.total() > len(run.given.products)
+    for (product_id, number), (_, to_seq, _) in versions.items():
+        assert to_seq == versions.get((product_id, number + 1), [None])[0]
+    for *version, seq, price in run.table("valued_orders", "product_id", "version", "seq", "unit_price"):
+        first, last, listed = versions.get(tuple(version), [None] * 3)
+        assert listed == price and (first is None or first < seq) and (last is None or seq <= last)
+
+
+@checks("order_compensation_streams")
+def stock_moves_by_what_was_reserved_and_released_and_each_step_is_published_once(run):
+    orders, inventory = run.part("orders"), run.part("inventory")
+    stored = {row.order_id for row in run.given.reservations}
+    made = sum(units for key, units in inventory.table("reservations", "order_id", "quantity") if key not in stored)
+    ((released,),) = run.returned("sum(released_units)")
+    ((reserved,),) = inventory.table("inventory_items", "sum(reserved)")
+    assert made and released and reserved - sum(item.reserved for item in run.given.inventory_items) == made - released
+    assert run.returned("order_id", "status") <= orders.table("shop_orders", "order_id", "status")
+    published = orders.topic("inventory.requested", "release") + orders.topic("order.status-changed", "status")
+    assert set((published + inventory.topic("inventory.reserved")).values()) == {1}
+
+
 @checks("sales_mart")
 def each_order_is_one_fact_in_the_folder_of_its_day_after_a_rerun(run):
     run.again("sales_mart")
