@@ -37,6 +37,7 @@ def scan_licenses(
     Words are separated by ASCII characters other than letters and digits, with A to Z in lower case. A
     match has its first `word` (from 0), the `template`'s number, its `label`, and as `score` the share of
     the template's IDF weight found in place: 1 for a statement and at least `min_score` for a notice.
+    Templates that match at the same word are all listed, by number.
 
     Texts of any length are scanned whole; null and empty ones have no words and no matches. Every row
     stays, repeated or not, columns of the two names are replaced, and no rows give no rows.

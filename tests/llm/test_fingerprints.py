@@ -1,12 +1,16 @@
 """Locally consistent parsing and the likeness of fingerprints."""
 
+from itertools import groupby, pairwise
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from backshop.llm.fingerprints import add_fingerprints, add_signatures, likeness, parse
-from tests.llm.corpus import column, documents, prose
+from backshop.llm.hashing import GOLDEN, span_hashes
+from tests.llm.corpus import column, documents, edited, prose
 from tests.support import frame, rows_of
 
 
@@ -27,6 +31,37 @@ def test_a_text_is_parsed_up_to_one_phrase_whatever_its_neighbours(texts):
         assert all(contents.setdefault(name, text[start:end]) == text[start:end] for name, start, end in own)
 
 
+def parse_symbol_by_symbol(text):
+    level = [((ord(letter) + 1) * GOLDEN % 2**64, place, place + 1) for place, letter in enumerate(text)]
+    while level:
+        runs = (list(run) for _, run in groupby(level, lambda phrase: phrase[0]))
+        level = [((run[0][0] + len(run) - 1) % 2**64, run[0][1], run[-1][2]) for run in runs]
+        yield from level
+        labels = [name for name, _, _ in level]
+        for _ in range(4):
+            bits = [0, *(next(bit for bit in range(64) if (a ^ b) >> bit & 1) for a, b in pairwise(labels))]
+            labels = [2 * bit + (label >> bit & 1) for label, bit in zip(labels, bits)]
+        peaks = [n for n in range(2, len(level) - 1) if labels[n - 1] < labels[n] > labels[n + 1]]
+        names, cuts = np.array([name for name, _, _ in level], np.uint64), np.array([0, *peaks, len(level)])
+        named = zip(span_hashes(names, cuts[:-1], cuts[1:]).tolist(), cuts, cuts[1:])
+        level = [(name, level[first][1], level[end - 1][2]) for name, first, end in named if len(level) > 1]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.text("abc 😀", max_size=300))
+def test_the_parse_is_that_of_tossing_coins_symbol_by_symbol(text):
+    assert phrases([text]) == set(parse_symbol_by_symbol(text))
+
+
+def test_likeness_estimates_the_jaccard_similarity_of_all_long_phrases(spark):
+    pairs = [(prose(600, n), edited(prose(600, n), 3 * n, n)) for n in range(40)]
+    sets = [[{name for name, a, b in parse_symbol_by_symbol(text) if b - a >= 12} for text in pair] for pair in pairs]
+    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, one string, other string")
+    rows = add_fingerprints(rows, a="one", b="other").withColumn("near", likeness(F.col("a"), F.col("b")))
+    errors = np.subtract(column(rows, "near"), [len(a & b) / len(a | b) for a, b in sets])
+    assert errors.mean() == pytest.approx(0, abs=0.03) and errors.std() < 0.08
+
+
 def test_every_level_tiles_the_text_and_at_least_halves_the_one_below():
     levels = list(parse([prose(3_000, 0)]))
     assert all(np.array_equal(level.starts[1:], level.ends[:-1]) for level in levels)
