@@ -34,11 +34,12 @@ def commands(rows: DataFrame, action: int | Column, *carried: str | Column) -> D
     return rows.select("seq", "ts", "product_id", "order_id", "quantity", F.lit(action).alias("action"), *carried)
 
 
-def apply_commands(log: DataFrame, stock: DataFrame, reservations: DataFrame) -> DataFrame:
+def apply_commands(log: DataFrame, stock: DataFrame, reservations: DataFrame, at_most: int | None = None) -> DataFrame:
     """Judge commands against the opening stock and reservations.
 
     Each command gains its `outcome` (only OK changes anything), the product's `on_hand` and
     `reserved` afterwards, and the `prior_status` and `prior_units` of its order's reservation.
+    `at_most` is a known upper bound on the number of commands, which spares counting them.
     """
     items = stock.selectExpr("product_id", "(quantity, reserved) AS _stock")
     holds = reservations.selectExpr("order_id", "(status, quantity) AS _hold")
@@ -51,7 +52,7 @@ def apply_commands(log: DataFrame, stock: DataFrame, reservations: DataFrame) ->
         rows = rows.join(holds, "order_id", "left").join(items, "product_id", "left")
         return rows.withColumns(opening)
 
-    ordinary, hot, slices = split_hot_keys(log, ["product_id"], _ARRIVAL, _PATIENCE)
+    ordinary, hot, slices = split_hot_keys(log, ["product_id"], _ARRIVAL, _PATIENCE, at_most)
     judged = [_judge_slices(gather_keys(with_opening_state(ordinary), "product_id").withColumn(SLICE, F.lit(0)))]
     if hot is not None:
         judged += _settle(_with_next_slice(with_opening_state(hot), hot), slices)

@@ -48,7 +48,13 @@ def reserve_usable(records: DataFrame, stock: DataFrame, reserved: DataFrame) ->
     no longer is, its product is judged again. Each pass corrects at least the earliest mistake.
     """
     log, holds = commands(records, RESERVE), reserved.selectExpr("order_id", "'RESERVED' AS status", "0 AS quantity")
-    judged = first_pass = materialize(apply_commands(log, stock, holds).withColumn("barred", F.lit(False)))
+    product = F.xxhash64("product_id")
+    orders = log.groupBy("order_id").agg(F.count("*").alias("size"), (F.min(product) != F.max(product)).alias("split"))
+    size, any_split = orders.agg(F.sum("size"), F.bool_or("split")).first()
+    if not any_split:
+        return with_answers(apply_commands(log, stock, holds, size))
+
+    judged = first_pass = materialize(apply_commands(log, stock, holds, size).withColumn("barred", F.lit(False)))
     redone, contested = first_pass.limit(0), first_pass
     while True:
         rivals = scratch_table(_rivals(contested))
@@ -62,7 +68,8 @@ def reserve_usable(records: DataFrame, stock: DataFrame, reserved: DataFrame) ->
         judged = stack(first_pass.join(redone, "product_id", "left_anti"), redone)
         contested = stack(rivals.drop("beaten").join(redone, "product_id", "left_anti"), redone)
     outcome = F.when(F.col("beaten"), "DUPLICATE").otherwise(F.col("outcome"))
-    return with_answers(_mark_beaten(judged, rivals).withColumn("outcome", outcome).drop("barred", "beaten"))
+    settled = _mark_beaten(judged, rivals).withColumn("outcome", outcome)
+    return with_answers(settled.select(first_pass.drop("barred").columns))
 
 
 def with_answers(judged: DataFrame) -> DataFrame:
