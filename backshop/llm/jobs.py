@@ -98,10 +98,13 @@ def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, input_dir: str, order: int = 3) -> DataFrame:
-    """Give every document its log10 probability under an n-gram model of all but a held-out fifth."""
+    """Give every document its log10 probability under an n-gram model of all but a held-out fifth.
+
+    The model grows with the corpus, so the job has one plan for every size: only the frequent counts are broadcast.
+    """
     documents, held_out = read_table(spark, input_dir, "documents"), in_fold(1)
     model = train_language_model(documents.where(~held_out), order)
-    return score_texts(documents, model).select(
+    return score_texts(documents, model, max_broadcast_bytes=0).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

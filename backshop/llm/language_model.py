@@ -4,13 +4,15 @@ A word's own probability is (c + 0.5) / (N + 0.5 * (V + 1)), for its count c amo
 of V kinds. Each longer n-gram whose context is known is then interpolated with the probability so far
 (Jelinek and Mercer, 1980), using counts probed from the filter.
 
-A model of up to `max_broadcast_bytes` is broadcast, and texts are scored where they lie. With a larger
-one, texts are dealt into batches of a few megabytes that ask the shards; the scores are the same.
+The counts of frequent n-grams are broadcast, and have a bounded size for any corpus. For the rest, texts are
+dealt into batches of a few megabytes that ask the shards. A small model can be broadcast whole instead, so that
+texts are scored where they lie; the scores are the same.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backshop.llm.hashing import bounds_of
-from backshop.llm.ngram_counts import KEYS_AT_ONCE, CountTable, Tokens, count_into_shards, key_bits_for, tokenize
+from backshop.llm.ngram_counts import (
+    KEYS_AT_ONCE,
+    BothTiers,
+    Counting,
+    CountTable,
+    Tokens,
+    count_into_shards,
+    key_bits_for,
+    tokenize,
+)
 from backshop.llm.shard_lookup import QUESTION, BatchCounts, answer, ask, read_answers
 from backshop.llm.tasks import TEXT_DEFAULTS, add_fields, chunks, per_text, spare_name, text_bytes
 from backshop.plans.lineage import release_shuffles, scratch_folder
@@ -28,6 +39,7 @@ from backshop.plans.session import apply_defaults, shuffle_partitions
 from backshop.sources.buckets import read_buckets, write_buckets
 
 _BYTES_PER_TOKEN = 6
+_BROADCAST_BYTES = 256 * 2**20
 _BATCHES_PER_BUCKET, _MAX_BUCKETS = 4, 100_000
 # Larger chunks repeat more n-grams, each of which is probed only once.
 _SCORING_CHARS = 512 * 1024
@@ -52,7 +64,7 @@ class LanguageModel:
     """Stored shards of counts with `cells` filter cells in all, and how probabilities are made of them."""
 
     shards: DataFrame
-    shard_count: int
+    counting: Counting
     cells: int
     smoothing: Smoothing
 
@@ -75,32 +87,34 @@ def train_language_model(
         raise ValueError("The order and min_count must be at least 1, and interpolation from 0 to below 1")
     spark, texts = documents.sparkSession, documents.select(text_bytes(text).alias("text"))
     apply_defaults(spark, TEXT_DEFAULTS)
-    count, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
-    shard_count = _parts_for(spark, size, order)
-    key_bits = key_bits_for((order - 1) * (count + (size or 0) // _BYTES_PER_TOKEN))
-    shards = count_into_shards(texts, order, key_bits, min_count, shard_count)
+    rows, size = texts.agg(F.count("*"), F.sum(F.length("text"))).fillna(0).first()
+    key_bits = key_bits_for((order - 1) * (rows + size // _BYTES_PER_TOKEN))
+    level = _frequent_level(2 * rows + size // 2, order, min_count)
+    counting = Counting(order, key_bits, min_count, level, _parts_for(spark, size, order))
+    shards = count_into_shards(texts, counting)
     sums = shards.agg(F.sum("tokens"), F.sum(F.length("words")), F.sum(F.length("cells"))).fillna(0).first()
-    smoothing = Smoothing(count, sums[0], sums[1] // 8, order, interpolation, min_count, key_bits)
-    return LanguageModel(shards, shard_count, sums[2] // 8, smoothing)
+    smoothing = Smoothing(rows, sums[0], sums[1] // 8, order, interpolation, min_count, key_bits)
+    return LanguageModel(shards, counting, sums[2] // 8, smoothing)
 
 
 def score_texts(
-    documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256 * 2**20, text: str = "text"
+    documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = _BROADCAST_BYTES, text: str = "text"
 ) -> DataFrame:
     """Add `score`, the log10 probability of the whole text, and `base_score`, the same from single words alone.
 
     Also adds `n_tokens` and `n_known`, the tokens seen in training. Null and empty texts are one end
     token, and long ones are scored whole. Every row stays, repeated or not, columns of the four names are
-    replaced, and no rows give no rows.
+    replaced, and no rows give no rows. A model of up to `max_broadcast_bytes` is broadcast whole.
     """
+    frequent = _broadcast_tier(model, is_frequent=True)
     if model.size <= max_broadcast_bytes:
-        table = documents.sparkSession.sparkContext.broadcast(tuple(_gather(model)))
-        score = partial(_score_by_table, model.smoothing, table)
+        score = partial(_score_by_tables, model.smoothing, (frequent, _broadcast_tier(model, is_frequent=False)))
         return add_fields(documents, per_text(score, _FIELDS, text, chunk_chars=_SCORING_CHARS))
 
     rows, spare = _in_batches(documents, text, model.smoothing.order), spare_name(documents)
     texts = rows.select("batch", "id", F.col("row")[text].alias("text")).withColumn("text", text_bytes("text"))
-    scored = rows.join(_score_in_batches(texts, model), "id").select("row.*", F.struct(*_NAMES).alias(spare))
+    scores = _score_in_batches(texts, model, frequent)
+    scored = rows.join(scores, "id").select("row.*", F.struct(*_NAMES).alias(spare))
     return add_fields(scored, F.col(spare)).drop(spare)
 
 
@@ -109,19 +123,30 @@ def _parts_for(spark: SparkSession, size: int | None, order: int) -> int:
     return max(shuffle_partitions(spark), order * (size or 0) // (_BYTES_PER_TOKEN * KEYS_AT_ONCE))
 
 
-def _gather(model: LanguageModel) -> CountTable:
-    """All shards as one table, filled a partition at a time so that they are never held twice."""
-    sizes = np.zeros((2, model.shard_count), np.int64)
-    for shard, *lengths in model.shards.select("shard", F.length("words"), F.length("cells")).collect():
+def _frequent_level(tokens: int, order: int, min_count: int) -> int:
+    """The lowest level above the first whose keys surely fit a broadcast, in a corpus of at most so many tokens.
+
+    Of each order, at most tokens / c keys are counted c times. A word takes 16 bytes, and an n-gram 2 a level.
+    """
+    sizes = ((level, tokens // (min_count << level - 1) * (16 + 2 * level * (order - 1))) for level in count(2))
+    return next(level for level, size in sizes if size <= _BROADCAST_BYTES)
+
+
+def _broadcast_tier(model: LanguageModel, is_frequent: bool) -> Broadcast:
+    """The fields of one tier of all shards, filled a partition at a time so that they are never held twice."""
+    shards = model.shards.where(F.col("is_frequent") == is_frequent)
+    sizes = np.zeros((2, model.counting.shards), np.int64)
+    for shard, *lengths in shards.select("shard", F.length("words"), F.length("cells")).collect():
         sizes[:, shard] = lengths
     word_bounds, cell_bounds = map(bounds_of, sizes // 8)
     words, counts = np.empty(word_bounds[-1], np.uint64), np.empty(word_bounds[-1], np.int64)
     cells = np.empty(cell_bounds[-1], np.uint64)
-    for shard, *stored in model.shards.select("shard", "words", "counts", "cells").toLocalIterator():
+    for shard, *stored in shards.select("shard", "words", "counts", "cells").toLocalIterator():
         for target, bounds, packed in zip((words, counts, cells), (word_bounds, word_bounds, cell_bounds), stored):
             target[bounds[shard] : bounds[shard + 1]] = np.frombuffer(packed, target.dtype)
     counts = counts.astype(np.min_scalar_type(-counts.max(initial=0) - 1))
-    return CountTable(words, counts, cells, cell_bounds, model.smoothing.min_count)
+    levels = model.counting.min_count, model.counting.frequent_level if is_frequent else 1
+    return shards.sparkSession.sparkContext.broadcast((words, counts, cells, cell_bounds, *levels))
 
 
 def _in_batches(documents: DataFrame, text: str, order: int) -> DataFrame:
@@ -130,10 +155,10 @@ def _in_batches(documents: DataFrame, text: str, order: int) -> DataFrame:
     They are stored in buckets by batch, where both the questions and the answers find them without a shuffle.
     """
     spark, path = documents.sparkSession, scratch_folder(documents.sparkSession, "batches")
-    count = _parts_for(spark, documents.agg(F.sum(F.length(text_bytes(text)))).first()[0], order)
-    buckets = min(max(shuffle_partitions(spark), count // _BATCHES_PER_BUCKET), _MAX_BUCKETS)
+    batches = _parts_for(spark, documents.agg(F.sum(F.length(text_bytes(text)))).first()[0], order)
+    buckets = min(max(shuffle_partitions(spark), batches // _BATCHES_PER_BUCKET), _MAX_BUCKETS)
     rows = documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
-    rows = rows.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(count)))
+    rows = rows.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)))
     release_shuffles(spark)
     write_buckets(rows.repartition(buckets, "batch"), path, buckets, "batch", "batch")
     stored = read_buckets(spark, path, rows.schema.toNullable().toDDL(), buckets, "batch")
@@ -141,31 +166,32 @@ def _in_batches(documents: DataFrame, text: str, order: int) -> DataFrame:
     return stored
 
 
-def _score_in_batches(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def _score_in_batches(texts: DataFrame, model: LanguageModel, frequent: Broadcast) -> DataFrame:
     """The scores of each `id`."""
-    smoothing, shard_count, batches = model.smoothing, model.shard_count, texts.groupBy("batch")
+    smoothing, rare, batches = model.smoothing, model.shards.where("NOT is_frequent"), texts.groupBy("batch")
 
     def tokens_of(rows: pa.Table) -> list[Tokens]:
         return [tokenize(chunk, smoothing.order, smoothing.key_bits) for chunk in chunks(rows["text"], _SCORING_CHARS)]
 
     def questions(rows: pa.Table) -> pa.Table:
-        return ask(rows["batch"][0].as_py(), tokens_of(rows), shard_count)
+        return ask(rows["batch"][0].as_py(), tokens_of(rows), CountTable(*frequent.value))
 
     def scores(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = tokens_of(rows)
-        table = read_answers(tokens, answers, smoothing.min_count)
+        table = read_answers(tokens, answers, CountTable(*frequent.value))
         results = [result for own in tokens for result in _score(smoothing, table, own)]
         return pa.table([rows["id"], *map(pa.array, zip(*results))], ["id", *_NAMES])
 
-    answers = answer(batches.applyInArrow(questions, QUESTION), model.shards, smoothing.min_count)
+    answers = answer(batches.applyInArrow(questions, QUESTION), rare, smoothing.min_count)
     return batches.cogroup(answers.groupBy("batch")).applyInArrow(scores, f"id bigint, {_FIELDS}")
 
 
-def _score_by_table(smoothing: Smoothing, shared: Broadcast, texts: list[str]) -> list[tuple]:
-    return _score(smoothing, CountTable(*shared.value), tokenize(texts, smoothing.order, smoothing.key_bits))
+def _score_by_tables(smoothing: Smoothing, tiers: tuple[Broadcast, Broadcast], texts: list[str]) -> list[tuple]:
+    table = BothTiers(*(CountTable(*tier.value) for tier in tiers))
+    return _score(smoothing, table, tokenize(texts, smoothing.order, smoothing.key_bits))
 
 
-def _score(smoothing: Smoothing, table: CountTable | BatchCounts, tokens: Tokens) -> list[tuple]:
+def _score(smoothing: Smoothing, table: BothTiers | BatchCounts, tokens: Tokens) -> list[tuple]:
     (words, *grams), bounds = tokens
     starts, counts = bounds[:-1], _once_each(table.count_words, words)
     known, base = counts > 0, (counts + 0.5) / (smoothing.tokens + 0.5 * (smoothing.vocabulary + 1))

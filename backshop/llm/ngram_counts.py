@@ -4,6 +4,7 @@ Keys are 64-bit hashes, and a shard owns a range of them. Those of longer n-gram
 as the filter can tell apart, which more than halves what they cost to shuffle. A shard holds its words' exact
 counts and a log-frequency Bloom filter of its longer n-grams. Tasks add up their own counts before the shuffle,
 and the number of shards follows the size of the corpus, so no word is hot and no shard outgrows a task.
+A shard has two tiers of that form: one for its *frequent* keys, and one for the rest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,13 +37,17 @@ class Tokens(NamedTuple):
 
 
 class CountTable(NamedTuple):
-    """Some or all shards in memory. The filter of shard `s` is `cells[cell_bounds[s]:cell_bounds[s + 1]]`."""
+    """Some or all shards in memory. The filter of shard `s` is `cells[cell_bounds[s]:cell_bounds[s + 1]]`.
+
+    Its members have `lowest_level` or more, so a key that is found on fewer levels is a false positive.
+    """
 
     words: np.ndarray
     word_counts: np.ndarray
     cells: np.ndarray
     cell_bounds: np.ndarray
     min_count: int
+    lowest_level: int = 1
 
     def count_words(self, keys: np.ndarray) -> np.ndarray:
         """Exact counts of words."""
@@ -56,7 +61,35 @@ class CountTable(NamedTuple):
         """The levels of longer n-grams in the filter, a byte each."""
         shards = shard_of(keys, len(self.cell_bounds) - 1)
         firsts = self.cell_bounds[shards]
-        return read_levels(self.cells, firsts, self.cell_bounds[shards + 1] - firsts, keys)
+        levels = read_levels(self.cells, firsts, self.cell_bounds[shards + 1] - firsts, keys)
+        return levels * (levels >= self.lowest_level)
+
+
+class BothTiers(NamedTuple):
+    """A whole model in memory."""
+
+    frequent: CountTable
+    rare: CountTable
+
+    def count_words(self, keys: np.ndarray) -> np.ndarray:
+        """Exact counts of words."""
+        return self.frequent.count_words(keys) + self.rare.count_words(keys)
+
+    def count_grams(self, keys: np.ndarray) -> np.ndarray:
+        """Quantised counts of longer n-grams."""
+        counts = self.frequent.count_grams(keys)
+        counts[counts == 0] = self.rare.count_grams(keys[counts == 0])
+        return counts
+
+
+class Counting(NamedTuple):
+    """How a corpus is counted. A key is frequent if its count reaches the filter's `frequent_level`."""
+
+    order: int
+    key_bits: int
+    min_count: int
+    frequent_level: int
+    shards: int
 
 
 def key_bits_for(grams: int) -> int:
@@ -87,46 +120,47 @@ def split_by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]
     return zip(owners[starts].tolist(), map(slice, starts, np.append(starts[1:], len(keys))))
 
 
-def count_into_shards(texts: DataFrame, order: int, key_bits: int, min_count: int, shards: int) -> DataFrame:
-    """One stored row per shard in use: its number, its sorted `words`, their `counts`, its `cells` and `tokens`."""
+def count_into_shards(texts: DataFrame, counting: Counting) -> DataFrame:
+    """Two stored rows per shard in use, by `is_frequent`: sorted `words`, their `counts`, `cells` and `tokens`."""
     partial_counts = "shard int, is_word boolean, keys binary, counts binary"
-    fields = "shard int, words binary, counts binary, cells binary, tokens bigint"
-    counted = texts.mapInArrow(partial(_count_partition, order, key_bits, shards), partial_counts)
+    fields = "shard int, words binary, counts binary, cells binary, tokens bigint, is_frequent boolean"
+    counted = texts.mapInArrow(partial(_count_partition, counting), partial_counts)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _finish_shard(batches, min_count)
+        yield from _finish_shard(batches, counting)
 
-    return scratch_table(counted.groupBy("shard").applyInArrow(finish, fields))
+    return scratch_table(counted.groupBy("shard").applyInArrow(finish, fields), "is_frequent")
 
 
-def _count_partition(
-    order: int, key_bits: int, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _count_partition(counting: Counting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"shard": pa.int32(), "is_word": pa.bool_(), "keys": pa.binary(), "counts": pa.binary()})
     pending = {True: [], False: []}
 
     def flush(is_word: bool) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(pending[is_word]), return_counts=True)
-        pending[is_word], parts = [], split_by_shard(keys, shards)
+        pending[is_word], parts = [], split_by_shard(keys, counting.shards)
         rows = [(shard, is_word, pack_keys(keys[own]), pack(counts[own])) for shard, own in parts]
         return pa.record_batch(list(zip(*rows)), schema)
 
     for texts in (chunk for batch in batches for chunk in chunks(batch[0])):
-        words, *grams = tokenize(texts, order, key_bits).keys
+        words, *grams = tokenize(texts, counting.order, counting.key_bits).keys
         pending[True].append(words)
         pending[False].extend(grams)
         yield from (flush(is_word) for is_word, keys in pending.items() if sum(map(len, keys)) >= KEYS_AT_ONCE)
     yield from (flush(is_word) for is_word, keys in pending.items() if keys)
 
 
-def _finish_shard(batches: Iterable[pa.RecordBatch], min_count: int) -> pa.RecordBatch:
+def _finish_shard(batches: Iterable[pa.RecordBatch], counting: Counting) -> Iterator[pa.RecordBatch]:
     tallies = {True: _Tally(), False: _Tally()}
     for row in (row for batch in batches for row in batch.to_pylist()):
         tallies[row["is_word"]].add(unpack_keys(row["keys"]), unpack(row["counts"]).view(np.int64))
-    words, counts = tallies[True].totals()
-    arrays = {"words": words, "counts": counts, "cells": build_filter(*tallies[False].totals(), min_count)}
-    stored = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.record_batch({"shard": np.array([row["shard"]], np.int32), **stored, "tokens": [int(counts.sum())]})
+    totals, floor = [tally.totals() for tally in tallies.values()], counting.min_count << counting.frequent_level - 1
+    for is_frequent in (True, False):
+        (words, counts), grams = ([column[(own[1] >= floor) == is_frequent] for column in own] for own in totals)
+        arrays = {"words": words, "counts": counts, "cells": build_filter(*grams, counting.min_count)}
+        stored = {name: [values.tobytes()] for name, values in arrays.items()}
+        rest = {"tokens": [int(counts.sum())], "is_frequent": [is_frequent]}
+        yield pa.record_batch({"shard": np.array([row["shard"]], np.int32), **stored, **rest})
 
 
 class _Tally:

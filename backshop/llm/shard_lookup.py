@@ -1,8 +1,7 @@
-"""Reading counts from shards that are too large to broadcast, for one batch of texts at a time.
+"""Reading the counts that the broadcast tier lacks from the shards, for one batch of texts at a time.
 
-A batch sends each shard its distinct keys there, sorted and packed into one value. The shard answers
-with bare counts in the same order, so no key travels back and no row exists per token. However
-frequent a word is, a batch asks for it once, and a shard answers as the questions stream past.
+A batch sends each shard its distinct rare keys there, sorted and packed into one value. The shard answers
+with bare counts in the same order, as the questions stream past. No key travels back and no row exists per token.
 """
 
 from collections.abc import Iterator, Sequence
@@ -42,14 +41,16 @@ class BatchCounts(NamedTuple):
         return look_up(self.grams, self.gram_counts, keys)
 
 
-def ask(batch: int, tokens: Sequence[Tokens], shard_count: int) -> pa.Table:
-    """The `QUESTION` rows for all tokens of a batch: at most two for each shard."""
+def ask(batch: int, tokens: Sequence[Tokens], frequent: CountTable) -> pa.Table:
+    """The `QUESTION` rows for the tokens of a batch that are not frequent: at most two for each shard."""
+    words, grams = _distinct_keys(tokens)
+    rare = {True: words[frequent.count_words(words) == 0], False: grams[frequent.gram_levels(grams) == 0]}
     rows = [
-        (shard, batch, is_word, pack_keys(keys[own]))
-        for is_word, keys in zip((True, False), _distinct_keys(tokens))
-        for shard, own in split_by_shard(keys, shard_count)
+        dict(zip(_QUESTION.names, (shard, batch, is_word, pack_keys(keys[own]))))
+        for is_word, keys in rare.items()
+        for shard, own in split_by_shard(keys, len(frequent.cell_bounds) - 1)
     ]
-    return pa.table(list(zip(*rows)), _QUESTION)
+    return pa.Table.from_pylist(rows, _QUESTION)
 
 
 def answer(questions: DataFrame, shards: DataFrame, min_count: int) -> DataFrame:
@@ -60,13 +61,15 @@ def answer(questions: DataFrame, shards: DataFrame, min_count: int) -> DataFrame
     return ordered.mapInArrow(partial(_answer_in_order, min_count), _ANSWER)
 
 
-def read_answers(tokens: Sequence[Tokens], answers: pa.Table, min_count: int) -> BatchCounts:
-    """Pair the keys of a batch's tokens with the answers to it, which may come in any order."""
+def read_answers(tokens: Sequence[Tokens], answers: pa.Table, frequent: CountTable) -> BatchCounts:
+    """The counts of a batch's tokens, from the frequent tier and from the answers, which may come in any order."""
     answers, (words, grams) = answers.sort_by("shard"), _distinct_keys(tokens)
     is_word = answers["is_word"].to_numpy()
-    found = (map(unpack, answers["found"].filter(kind).to_pylist()) for kind in (is_word, ~is_word))
-    counts, levels = (np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64) for parts in found)
-    return BatchCounts(words, counts, grams[levels > 0], counts_at(levels[levels > 0], min_count))
+    counts, levels = frequent.count_words(words).astype(np.int64), frequent.gram_levels(grams)
+    for known, kind in ((counts, is_word), (levels, ~is_word)):
+        found = map(unpack, answers["found"].filter(kind).to_pylist())
+        known[known == 0] = np.concatenate([np.zeros(0, np.uint64), *found])
+    return BatchCounts(words, counts, grams[levels > 0], counts_at(levels[levels > 0], frequent.min_count))
 
 
 def _distinct_keys(tokens: Sequence[Tokens]) -> Iterator[np.ndarray]:
