@@ -44,5 +44,5 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished steps now, and not at the driver's next garbage collection."""
+    """Have Spark drop the shuffle files of finished steps now, and not at its next garbage collection."""
     spark.sparkContext._jvm.System.gc()
