@@ -36,7 +36,7 @@ _RARE = "links array<struct<a_id: int, b_id: int, times: bigint>>"
 
 
 class TokenizerPair(NamedTuple):
-    """The files of the tokenizers A and B, which reach the executors from the driver."""
+    """The files of the tokenizers A and B, which are read once and broadcast to the executors."""
 
     shared: Broadcast
 

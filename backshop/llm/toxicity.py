@@ -237,7 +237,10 @@ def _learn_terms(sample: DataFrame, known: Sequence[str], limit: float) -> list[
 
 
 def _ordinary_words(texts: DataFrame, finder: HitFinder) -> np.ndarray:
-    """The look-alikes that are frequent and seldom hostile. Uses between the same two words count once."""
+    """The look-alikes that are frequent and seldom hostile. Uses between the same two words count once.
+
+    The frequency is per document, so they are at most 10,000 times the mean look-alikes of one, at any corpus size.
+    """
     fields = "uses array<struct<form:bigint,phrase:bigint,hostile:boolean>>"
     uses = add_fields(texts, per_text(partial(_look_alike_uses, finder), fields, "text")).select(F.inline("uses"))
     counted = uses.distinct().groupBy("form").agg(F.count("*").alias("uses"), F.count_if("hostile").alias("hostile"))
