@@ -58,11 +58,13 @@ def build_index(
     vectors, one per shard's worth, but never more than 16 MB of them.
     """
     apply_defaults(rows.sparkSession, TEXT_DEFAULTS)
-    vectors = scratch_table(_usable(rows, key, vector))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+    vectors = _usable(rows, key, vector)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
     count, dimensions, max_norm = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).fillna(1).first()
     shard_rows = max(1, shard_values // dimensions)
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(min(-(-count // shard_rows), 1 + _PIVOT_VALUES // dimensions))
+    wanted = min(-(-count // shard_rows), 1 + _PIVOT_VALUES // dimensions)
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 + count // (4 * wanted + 64))) == 0)
+    drawn = (vectors if drawn.isEmpty() else drawn).orderBy(F.xxhash64("id", "vector")).limit(wanted)
     pivots = on_sphere(np.unique(_matrix(drawn.toArrow()["vector"], dimensions), axis=0), max_norm)
 
     shared = rows.sparkSession.sparkContext.broadcast(pivots)
@@ -72,7 +74,7 @@ def build_index(
         columns = [cosines.argmax(axis=1).astype(np.int32), distance(cosines.max(axis=1))]
         return pa.StructArray.from_arrays(columns, ["cell", "away"])
 
-    placed = vectors.withColumn("place", _per_vector(place, "cell int, away double", dimensions))
+    placed = _one_per_id(vectors).withColumn("place", _per_vector(place, "cell int, away double", dimensions))
     placed = scratch_table(placed.select("id", "vector", "place.*"))
     parts = F.ceil(F.count("*") / shard_rows).cast("int").alias("parts")
     cells = materialize(placed.groupBy("cell").agg(parts, F.max("away").alias("radius")))
@@ -82,6 +84,7 @@ def build_index(
 
     def grow(shard: pa.Table) -> pa.Table:
         tree = build_tree(shard["id"].to_numpy(), _matrix(shard["vector"], dimensions), max_norm)
+        tree = tree._replace(vectors=tree.vectors.astype(shard["vector"].type.value_type.to_pandas_dtype()))
         packed = {name: [values.tobytes()] for name, values in tree._asdict().items()}
         return pa.table({"cell": shard["cell"][:1], "part": shard["part"][:1], **packed})
 
@@ -120,7 +123,7 @@ def nearest_neighbours(
         bounds, cells = bounds_of(near.sum(axis=1)), near.nonzero()[1]
         return pa.ListArray.from_arrays(bounds.astype(np.int32), cells.astype(np.int32))
 
-    asking = _usable(queries, key, vector).withColumnRenamed("id", "query_id").where(F.lit(len(index.pivots) > 0))
+    asking = _one_per_id(_usable(queries, key, vector)).where(F.lit(len(index.pivots) > 0)).toDF("query_id", "vector")
     asking = scratch_table(asking.withColumn("home", _per_vector(home_cell, "int", index.dimensions)))
     at_home = asking.withColumns({"cell": F.col("home"), "floor": F.lit(-np.inf)})
     is_first_shard = F.expr("cell = home AND part = 0")
@@ -142,11 +145,17 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    vectors = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    """Single precision stays as it is until a task computes with it, which halves what is stored and shuffled."""
+    kind = "array<float>" if rows.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast(kind).alias("vector"))
     # NaN sorts above infinity, so one test finds both.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     usable = F.isnotnull("id") & (largest > 0) & (largest < np.inf) & ~F.exists("vector", lambda value: value.isNull())
-    return vectors.where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    return vectors.where(usable)
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -189,11 +198,19 @@ def _search_shard(
 ) -> pa.Table:
     query_ids, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     if len(asking) and len(stored):
-        widths = {"vectors": dimensions, "vantages": dimensions + 1, "shells": 2}
-        arrays = (np.frombuffer(stored[name][0].as_py()).reshape(-1, width) for name, width in widths.items())
-        tree, own = Tree(np.frombuffer(stored["ids"][0].as_py(), np.int64), *arrays), asking["query_id"].to_numpy()
+        tree, own = _unpack(dimensions, **stored.select(Tree._fields).to_pylist()[0]), asking["query_id"].to_numpy()
         queries, floors = _matrix(asking["vector"], dimensions), asking["floor"].to_numpy()
         best = Search(tree, queries, floors, own if skip_own else None, k, max_norm).run(relaxation)
         filled = best.scores > -np.inf
         query_ids, ids, scores = own[filled.nonzero()[0]], best.ids[filled], best.scores[filled]
     return pa.table({"query_id": query_ids, "id": ids, "score": scores})
+
+
+def _unpack(dimensions: int, ids: bytes, vectors: bytes, vantages: bytes, shells: bytes) -> Tree:
+    count = len(ids) // 8
+    return Tree(
+        np.frombuffer(ids, np.int64),
+        np.frombuffer(vectors, f"f{len(vectors) // (count * dimensions)}").reshape(count, -1).astype(float),
+        np.frombuffer(vantages).reshape(-1, dimensions + 1),
+        np.frombuffer(shells).reshape(-1, 2),
+    )
