@@ -18,7 +18,7 @@ from backshop.llm.hashing import bounds_of
 
 _SPACE = 0x20
 # When the remembered words exceed this many bytes, the less used half is forgotten.
-_MEMORY_BYTES = 12 * 2**20
+_MEMORY_BYTES = 6 * 2**20
 
 _NO_WORDS = pa.array([], pa.binary())
 
@@ -61,6 +61,7 @@ class Encoder:
         numbers, bounds = numbers[np.repeat(is_whole, sizes)], bounds_of(sizes * is_whole)
         encoded = [join_runs(ids.take(numbers), bounds) for ids in self._ids]
         self._forget()
+        pa.default_memory_pool().release_unused()
         return encoded
 
     def _learn(self, words: pa.Array) -> np.ndarray:
