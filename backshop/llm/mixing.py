@@ -1,50 +1,38 @@
 """Interleaving sources to target weights by Pfair scheduling, with built-in functions only.
 
 Each source's documents are shuffled and cut into blocks, and each block takes one slot of a `pfair`
-schedule. So after any t slots a source of weight w has had w * t blocks, give or take less than one.
-
-With weights that are whole shares of a short period the schedule repeats, so one period places all
-blocks. Other weights get a *lead*, scheduled slot by slot, that lasts until the first source has run
-out. No order can hold the weights after that, and the surplus follows by a period of rounded ones.
+schedule. So after any t slots a source of weight w has had w * t blocks, give or take less than one,
+for as long as it has blocks. Only blocks that exist are scheduled, so a tiny weight costs no extra work.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backshop.llm.pfair import div, schedule, window
+from backshop.llm.pfair import LAST_SLOT, MAX_PERIOD, div, per_stream, schedule
 from backshop.llm.tasks import add_fields, spare_name
-from backshop.plans.lineage import scratch_table
 from backshop.plans.session import broadcast_if_small, shuffle_partitions, task_rows
 
-MAX_SOURCES = 2_000
-# The longest period that is repeated.
-RESOLUTION = 2_000
-# A lead takes weights to nine digits. Lower ones than the least count as it, which bounds the work of a task.
-LEAD_RESOLUTION, LEAST_WEIGHT = 10**9, 1e-5
+# Weights such as 0.7 and 0.3 stand for 7 : 3. A ratio is read as a fraction of so small a denominator
+# if that differs from it by no more than floating point does.
+_SIMPLE_DENOMINATOR, _FLOAT_ERROR = 10**6, Fraction(1, 2**51)
 
 _DRAW_BITS = 62
 
 
-class _Lead(NamedTuple):
-    """The `turns` of the first `slots`, how many each stream has `taken`, and the first slot without a block."""
-
-    shares: list[int]
-    slots: int
-    turns: DataFrame
-    taken: list[int]
-    horizon: int
+def temperature_weights(
+    documents: DataFrame, temperature: float, source: str = "source", max_sources: int = 500_000
+) -> dict[str | None, float]:
+    """Weights in proportion to each source's rows to the power 1 / temperature; above 1, small sources gain.
 
-
-def temperature_weights(documents: DataFrame, temperature: float, source: str = "source") -> dict[str | None, float]:
-    """Weights in proportion to each source's rows to the power 1 / temperature; above 1, small sources gain."""
-    sizes = documents.groupBy(F.col(source).cast("string").alias("name")).count().limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first")
+    The weights are held in memory, so a column with more than `max_sources` values is refused.
+    """
+    sizes = documents.groupBy(F.col(source).cast("string").alias("name")).count().limit(max_sources + 1).collect()
+    if len(sizes) > max_sources:
+        raise ValueError(f"There are more than {max_sources} sources; group them, or raise max_sources")
     return {name: size ** (1 / temperature) for name, size in sizes}
 
 
@@ -60,91 +48,67 @@ def interleave(
     """Every row with its place in the mix: reading by `position` meets the sources at their weights.
 
     A block holds `block_size` rows, or that much of the column `size` (at least 1 a row; a row belongs
-    to the block it starts in). Adds `weight` (as scheduled), `block`, `release`, `deadline`, `slot`,
+    to the block it starts in). Adds `weight` (as a share of all), `block`, `release`, `deadline`, `slot`,
     `position` and `on_target`, replacing columns of those names. `on_target` holds up to the first slot
-    whose source has run out. From there its slots stay empty and the others go on in their proportions.
+    whose source has run out. From there some slots stay empty and the other sources go on at their weights.
 
     A null source has the weight given for None. Rows of a source without a positive weight stay, with
     no position. The seed and key fix the order within a source; null and repeated keys go by the row's
     content, and repeated rows each get a position. Equal deadlines go to the source that sorts first.
-    A weight under `LEAST_WEIGHT` of the total counts as that. Texts play no part, and no rows give no rows.
+    Texts play no part, and no rows give no rows. A weight too small for its positions to fit a bigint is refused.
     """
-    shares = whole_shares(weights)
-    names, period = list(shares), sum(shares.values())
-    name, content = F.col(source).cast("string"), F.xxhash64(F.struct("*").cast("string"))
-    stream = F.when(name.isNull(), names.index(None) + 1 if None in shares else 0)
+    spark, shares = documents.sparkSession, whole_shares(weights)
+    period, content = sum(shares.values()), F.xxhash64(F.struct("*").cast("string"))
+    sources = per_stream(spark, "name string, weight double", shares, [share / period for share in shares.values()])
     draw = F.xxhash64(F.lit(seed), F.col(key), F.when(F.isnull(key), content))
     rows = documents.select(
         F.struct("*").alias("row"),
-        stream.otherwise(F.array_position(F.lit(names).cast("array<string>"), name)).cast("int").alias("stream"),
+        F.col(source).cast("string").alias("source"),
         F.shiftrightunsigned(draw, 64 - _DRAW_BITS).alias("draw"),
         content.alias("tie"),
         F.greatest(F.col(size) if size else F.lit(1), F.lit(1)).cast("bigint").alias("size"),
     )
+    rows = rows.join(broadcast_if_small(sources, len(shares)), F.col("source").eqNullSafe(F.col("name")), "left")
+    rows = rows.drop("source", "name").fillna({"stream": 0, "weight": 0.0})
     totals = {row.stream: row for row in rows.groupBy("stream").agg(F.count("*"), F.sum("size")).collect()}
-    counts, sizes = ([totals[n][field] if n in totals else 0 for n in range(len(names) + 1)] for field in (1, 2))
+    counts, sizes = ([totals[n][field] if n in totals else 0 for n in range(len(shares) + 1)] for field in (1, 2))
 
-    spark, blocks = documents.sparkSession, [-(-size // block_size) for size in sizes]
-    cycle = scratch_table(schedule(spark, list(shares.values()), period).withColumnRenamed("slot", "beat"))
-    share, block = _of_stream([1, *shares.values()]), F.when(F.col("stream") > 0, F.col("block"))
-    placed = _with_offsets(rows, counts).withColumn("block", div(F.col("offset"), F.lit(block_size)))
+    # Each source has one turn more than it has blocks, whose slot tells when it runs out.
+    turns = [-(-size // block_size) + 1 for size in sizes[1:]]
+    if any((own * period // share + 1) * block_size > LAST_SLOT for own, share in zip(turns, shares.values())):
+        raise ValueError("A weight is too small for the positions of its source to fit a bigint")
+    slots = schedule(spark, list(shares.values()), turns).withColumnRenamed("turn", "block")
+    horizon = slots.groupBy("stream").agg(F.max("slot").alias("end")).agg(F.min("end")).first()[0]
 
-    def in_cycles(turn: Column, after: int) -> list[Column]:
-        return [after + slot for slot in (*window(turn, share, period), div(turn, share) * period + F.col("beat"))]
-
-    targets = [weights[name] / sum(weights.values()) for name in names]
-    if all(math.isclose(target * period, own, rel_tol=1e-12) for target, own in zip(targets, shares.values())):
-        first_unfilled = div(_of_stream(blocks) - F.col("turn") + share - 1, share) * period + F.col("beat")
-        weight, horizon = share / max(period, 1), cycle.agg(F.min(first_unfilled)).first()[0]
-        turn, times = block, in_cycles(block, 0)
-    else:
-        lead = _schedule_lead(spark, targets, blocks)
-        placed = placed.join(broadcast_if_small(lead.turns, lead.slots), ["stream", "block"], "left")
-        fine, turn = _of_stream([1, *lead.shares]), block - _of_stream(lead.taken)
-        weight, horizon = fine / sum(lead.shares), lead.horizon
-        in_lead = *window(block, fine, sum(lead.shares)), F.col("slot")
-        times = [F.when(turn < 0, own).otherwise(later) for own, later in zip(in_lead, in_cycles(turn, lead.slots))]
-
-    placed = placed.withColumn("turn", turn % share).join(F.broadcast(cycle), ["stream", "turn"], "left")
-    release, deadline, slot = times
+    placed = _with_offsets(rows, counts).withColumn("block", div(F.col("offset"), F.lit(block_size)))
+    placed = placed.join(broadcast_if_small(slots, sum(turns)), ["stream", "block"], "left")
     place = F.struct(
-        F.when(F.col("stream") > 0, weight).otherwise(0.0).alias("weight"),
-        block.alias("block"),
-        release.alias("release"),
-        deadline.alias("deadline"),
-        slot.alias("slot"),
-        (slot * block_size + F.col("offset") % block_size).alias("position"),
-        F.coalesce(slot < F.lit(horizon), F.lit(False)).alias("on_target"),
+        "weight",
+        F.when(F.col("stream") > 0, F.col("block")).alias("block"),
+        "release",
+        "deadline",
+        "slot",
+        (F.col("slot") * block_size + F.col("offset") % block_size).alias("position"),
+        F.coalesce(F.col("slot") < F.lit(horizon), F.lit(False)).alias("on_target"),
     )
     packed = spare_name(documents)
     return add_fields(placed.select("row.*", place.alias(packed)), F.col(packed)).drop(packed)
 
 
 def whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """The slots per period of each source with a positive weight, in the order of their names."""
-    if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(f"Give at most {MAX_SOURCES} weights, all finite and none negative")
+    """Whole numbers in the proportions of the positive weights, to 24 places, in the order of the sources' names."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("Give weights that are all finite and none negative")
     names = sorted((name for name in weights if weights[name]), key=lambda name: (name is not None, name))
-    total = sum(weights.values())
-    parts = [Fraction(weights[name] / total).limit_denominator(RESOLUTION) for name in names]
-    period = math.lcm(*(part.denominator for part in parts))
-    if period > RESOLUTION or sum(parts) != 1 or not all(parts):
-        period = RESOLUTION
-    return {name: max(1, round(weights[name] / total * period)) for name in names}
-
-
-def _schedule_lead(spark: SparkSession, targets: list[float], blocks: list[int]) -> _Lead:
-    """Schedule up to the first deadline of a block that does not exist, which is about one slot a block at most."""
-    shares = [round(max(target, LEAST_WEIGHT) * LEAD_RESOLUTION) for target in targets]
-    period = sum(shares)
-    slots = min(-(-(count + 1) * period // share) for count, share in zip(blocks[1:], shares))
-    if (slots + 2) * period >= 2**63:
-        raise ValueError("There are too many blocks to schedule; raise the block size")
-    turns = scratch_table(schedule(spark, shares, slots).withColumnRenamed("turn", "block"))
-    unfilled = F.when(F.col("block") >= _of_stream(blocks), F.col("slot")).otherwise(slots)
-    totals = turns.groupBy("stream").agg(F.count("*"), F.min(unfilled)).collect()
-    taken = {stream: count for stream, count, _ in totals}
-    return _Lead(shares, slots, turns, [taken.get(n, 0) for n in range(len(blocks))], min(row[2] for row in totals))
+    exact = [Fraction(float(weights[name])) for name in names]
+    least, total = min(exact, default=1), sum(exact)
+    ratios, unit = [], 1
+    for weight in exact:
+        ratios.append((weight / least).limit_denominator(_SIMPLE_DENOMINATOR))
+        unit = math.lcm(unit, ratios[-1].denominator)
+        if abs(ratios[-1] * least / weight - 1) > _FLOAT_ERROR or 2 * unit * total / least > MAX_PERIOD:
+            return {name: math.ceil(own / total * (MAX_PERIOD - len(names))) for name, own in zip(names, exact)}
+    return {name: int(ratio * unit) for name, ratio in zip(names, ratios)}
 
 
 def _with_offsets(rows: DataFrame, counts: list[int]) -> DataFrame:
@@ -156,7 +120,9 @@ def _with_offsets(rows: DataFrame, counts: list[int]) -> DataFrame:
     spark = rows.sparkSession
     bucket_rows = min(task_rows(spark), 1 + sum(counts) // (8 * shuffle_partitions(spark)))
     buckets = [1 + count // bucket_rows for count in counts]
-    rows = rows.withColumn("bucket", div(F.col("draw"), _of_stream([2**_DRAW_BITS // n + 1 for n in buckets])))
+    widths = per_stream(spark, "width bigint", [2**_DRAW_BITS // n + 1 for n in buckets], first=0)
+    rows = rows.join(broadcast_if_small(widths, len(buckets)), "stream")
+    rows = rows.withColumn("bucket", div(F.col("draw"), F.col("width"))).drop("width")
 
     def earlier(keys: list[str], *order: str) -> Column:
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -167,7 +133,3 @@ def _with_offsets(rows: DataFrame, counts: list[int]) -> DataFrame:
     within = rows.withColumn("offset", earlier(["stream", "bucket"], "draw", "tie"))
     joined = within.join(broadcast_if_small(carried, sum(buckets)), ["stream", "bucket"])
     return joined.withColumn("offset", F.col("offset") + F.col("carried"))
-
-
-def _of_stream(values: list[int]) -> Column:
-    return F.lit(values).cast("array<bigint>")[F.col("stream")]

@@ -1,83 +1,75 @@
-"""A Pfair schedule of any length, worked out in parallel with built-in functions only.
+"""A Pfair schedule of any length and any weights, worked out in parallel with built-in functions only.
 
 For a stream of weight w, turn j (from 0) is released at slot floor(j / w) and due before slot
 ceil((j + 1) / w). Every slot goes to the released turn with the earliest deadline. All deadlines are then
-met, so after any t slots each stream has had w * t turns, give or take less than one (Baruah, Cohen,
-Plaxton and Varvel, 1996).
+met, so after any t slots each stream that still has turns has had w * t, give or take less than one
+(Baruah, Cohen, Plaxton and Varvel, 1996).
 
-The rule forgets its past. Two runs that have served equally many turns differ at most in turns that are
-open at that moment, and agree for good once those are due. So a *frame* of slots does not wait for the
-one before: it starts one longest window early, from any fair state, and arrives at the true one.
+No task goes through the slots one by one. More urgent turns never wait for less urgent ones, and *which* slots
+some turns fill between them does not depend on their order: a running count of releases against slots tells.
+So turns are split by urgency, each part gets the slots that it fills, and parts are split again until they are
+single turns. The work is the number of turns times the logarithm of the number of streams.
 """
 
-from itertools import accumulate, pairwise
-from typing import NamedTuple
+import json
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from backshop.plans.session import shuffle_partitions
-
-# A row lists the turns of this many slots.
-_PIECE = 256
-
-
-class Window(NamedTuple):
-    """The first slot that a turn may have, and the first that is too late."""
-
-    release: Column
-    deadline: Column
-
-
-def window(turn: Column, share: Column, period: int) -> Window:
-    """The window of a turn of a stream whose weight is `share / period`."""
-    return Window(div(turn * period, share), div((turn + 1) * period + share - 1, share))
-
-
-def schedule(spark: SparkSession, shares: list[int], slots: int) -> DataFrame:
-    """The `stream` (from 1) and its `turn` for each `slot` below `slots`. Equal deadlines go to the lower stream."""
-    period, all_shares = sum(shares), F.lit(shares).cast("array<bigint>")
-    longest_window = period // min(shares, default=1) + 2
-    pieces = -(-longest_window // _PIECE)
-
-    def winner(turns: Column, slot: Column) -> Column:
-        """The one turn to serve, in an array."""
-
-        def claim(turn: Column, index: Column) -> Column:
-            release, deadline = window(turn, all_shares[index], period)
-            entry = F.struct(deadline.alias("deadline"), (index + 1).alias("stream"), turn.alias("turn"))
-            return F.when(release <= slot, entry)
-
-        return F.array(F.array_min(F.transform(turns, claim)))
-
-    def grant(turns: Column, entry: Column) -> Column:
-        return F.transform(turns, lambda turn, index: turn + (index + 1 == entry.stream).cast("int"))
-
-    def advance(turns: Column, first: Column, end: Column) -> Column:
-        return F.aggregate(_between(first, end), turns, lambda own, slot: F.aggregate(winner(own, slot), own, grant))
-
-    def add_piece(states: Column, number: Column) -> Column:
-        first = start + number * _PIECE
-        return F.concat(states, F.array(advance(F.element_at(states, -1), first, first + _PIECE)))
-
-    def record(state: Column, entry: Column) -> Column:
-        served = F.concat(state.served, F.array(entry))
-        return F.struct(grant(state.turns, entry).alias("turns"), served.alias("served"))
-
-    def serve(state: Column, slot: Column) -> Column:
-        return F.aggregate(winner(state.turns, slot), state, record)
-
-    frames = spark.range(0, slots, pieces * _PIECE, min(shuffle_partitions(spark), 1 + slots // (pieces * _PIECE)))
-    start, early = F.col("id"), F.greatest(F.col("id") - longest_window, F.lit(0))
-    states = F.array(advance(_fair_state(shares, early), early, start))
-    states = F.aggregate(_between(F.lit(0), F.lit(pieces - 1)), states, add_piece)
-    starts = frames.select("id", F.posexplode(states).alias("piece", "turns"))
-
-    first = start + F.col("piece") * _PIECE
-    blank = F.struct("turns", F.array().cast("array<struct<deadline:bigint,stream:int,turn:bigint>>").alias("served"))
-    served = F.aggregate(_between(first, F.least(first + _PIECE, F.lit(slots))), blank, serve).served
-    listed = starts.select(first.alias("first"), F.posexplode(served).alias("place", "entry"))
-    return listed.selectExpr("entry.stream", "entry.turn", "first + place AS slot")
+from backshop.operators.keyed import stack
+from backshop.operators.running import highest, rank_from_zero, running
+from backshop.plans.lineage import scratch_table
+
+# Shares may add up to this and a stream may have so many turns; their product then fits a decimal.
+MAX_PERIOD, MAX_TURNS = 10**24, 10**12 - 1
+LAST_SLOT = 2**63 - 1
+
+_PARTS = 16
+# A frame holds at least so many turns per stream, so that few of them reach into another frame.
+_TURNS_PER_STREAM = 8
+_TURN = ["stream", "turn", "release", "deadline"]
+
+
+def schedule(spark: SparkSession, shares: Sequence[int], turns: Sequence[int], frame_turns: int = 4_096) -> DataFrame:
+    """The `release`, `deadline` and `slot` of each `turn` of each `stream` (from 1), given how many `turns` it has.
+
+    Equal deadlines go to the lower stream, and a slot stays empty if no turn is waiting. A window function
+    covers about `frame_turns` turns, or a few per stream if that is more; the result does not depend on it.
+    """
+    if sum(shares) > MAX_PERIOD or max(turns, default=0) > MAX_TURNS:
+        raise ValueError(f"Shares may add up to {MAX_PERIOD}, and a stream may have {MAX_TURNS} turns")
+    streams = max(len(shares), 1)
+    capacity = max(frame_turns, _TURNS_PER_STREAM * streams)
+
+    def serve(waiting: DataFrame, slots: DataFrame, count: int, length: int) -> DataFrame:
+        """Match turns and slots in *frames*, each of the turns that fall due within `length` slots.
+
+        A frame keeps the slots that its turns fill when only those released in it count. The other turns, at
+        most one per stream and frame, share out the remaining slots in longer frames and bring them along.
+        """
+        span = F.lit(min(length, LAST_SLOT) if count > capacity else LAST_SLOT)
+        due_in = div(F.col("deadline") - 1, span).alias("frame")
+        waiting, slots = waiting.select(*_TURN, due_in), slots.select("slot", div(F.col("slot"), span).alias("frame"))
+        if count > capacity:
+            is_local = div(F.col("release"), span) == F.col("frame")
+            filled = _with_misses(stack(waiting.where(is_local), slots), "frame", ["true"])
+            filled = scratch_table(filled.where("slot IS NOT NULL").select("slot", "frame", "misses"))
+            crossing = waiting.where(~is_local)
+            brought = serve(crossing, filled.where("misses > 0"), crossing.count(), length * (capacity // streams))
+            slots = filled.where("misses = 0").select("slot", "frame").union(brought.select("slot", due_in))
+        return scratch_table(_match(waiting, slots, min(count, capacity)))
+
+    windows = scratch_table(_windows(spark, shares, turns, capacity).withColumn("queue", F.lit(0)))
+    return serve(windows, _busy_slots(windows, sum(turns)), sum(turns), capacity - streams)
+
+
+def per_stream(spark: SparkSession, fields: str, *columns: Sequence, first: int = 1) -> DataFrame:
+    """A table of `stream` and the given fields, from a list for each. It is one literal, so no Python task reads it."""
+    names = ["stream", *(field.split()[0] for field in fields.split(", "))]
+    rows = [dict(zip(names, (stream, *values))) for stream, values in enumerate(zip(*columns), first)]
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<stream int, {fields}>>", {"mode": "FAILFAST"})
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
 def div(dividend: Column, divisor: Column) -> Column:
@@ -85,13 +77,52 @@ def div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _fair_state(shares: list[int], slot: Column) -> Column:
-    """Turns that add up to the slot, each within less than one of the stream's due."""
-    edges, period = F.lit(list(map(list, pairwise([0, *accumulate(shares)])))), F.lit(sum(shares))
-    return F.transform(
-        edges.cast("array<array<bigint>>"), lambda edge: div(edge[1] * slot, period) - div(edge[0] * slot, period)
+def _windows(spark: SparkSession, shares: Sequence[int], turns: Sequence[int], piece: int) -> DataFrame:
+    """Every turn with its release and deadline. A long stream is listed in pieces, by many tasks."""
+    streams = per_stream(spark, "share decimal(25,0), turns bigint", shares, turns).where("turns > 0")
+    pieces = streams.selectExpr("*", f"explode(sequence(0L, turns - 1, {piece}L)) AS start")
+    listed = pieces.repartition("stream", "start").selectExpr(
+        "stream", "share", f"explode(sequence(start, least(start + {piece}, turns) - 1)) AS turn"
+    )
+    return listed.selectExpr(
+        "stream",
+        "turn",
+        f"CAST(turn AS decimal(12,0)) * {sum(shares)}BD div share AS release",
+        f"(CAST(turn + 1 AS decimal(12,0)) * {sum(shares)}BD - 1) div share + 1 AS deadline",
     )
 
 
-def _between(first: Column, end: Column) -> Column:
-    return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+def _busy_slots(windows: DataFrame, count: int) -> DataFrame:
+    """The slots that get a turn. They are the same as if turns were served in the order of their release."""
+    queued = running(windows, ["queue"], ["release", "stream"], count, ahead=rank_from_zero())
+    timed = running(queued, ["queue"], ["ahead"], count, empty=highest(F.col("release") - F.col("ahead")))
+    return timed.selectExpr("ahead + empty AS slot")
+
+
+def _match(turns: DataFrame, slots: DataFrame, most: int) -> DataFrame:
+    """Give each turn its slot, where a `frame` has as many slots as turns, and at `most` so many. Shuffles once."""
+    by_urgency = Window.partitionBy("frame").orderBy(F.asc_nulls_last("deadline"), "stream")
+    events = stack(turns, slots).withColumns({"rank": F.row_number().over(by_urgency) - 1, "part": F.lit(0)})
+    # A part is named by the rank of its most urgent turn.
+    sizes = [1]
+    while sizes[-1] * _PARTS < most:
+        sizes.append(sizes[-1] * _PARTS)
+    for size in reversed(sizes):
+        more_urgent = [f"rank < part + {edge}" for edge in range(size, min(size * _PARTS, most), size)]
+        part = F.expr(f"if(slot IS NULL, rank - rank % {size}, part + misses * {size})")
+        events = _with_misses(events, "frame, part", more_urgent).withColumn("part", part).drop("misses")
+    pairs = events.groupBy("frame", "part").agg(*(F.max(name).alias(name) for name in (*_TURN, "slot")))
+    return pairs.drop("frame", "part")
+
+
+def _with_misses(events: DataFrame, keys: str, conditions: list[str]) -> DataFrame:
+    """Add `misses` to the slots among turns: for how many conditions the turns that meet it leave the slot empty.
+
+    They do where the balance of their releases against the slots falls lower than ever before.
+    """
+    up_to = f"PARTITION BY {keys} ORDER BY moment, slot NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    steps = [f"if(slot IS NULL, int({condition}), -1)" for condition in conditions]
+    balances = [f"sum({step}) OVER ({up_to} CURRENT ROW) AS balance_{n}" for n, step in enumerate(steps)]
+    lows = [f"int(balance_{n} < least(0, min(balance_{n}) OVER ({up_to} 1 PRECEDING)))" for n in range(len(steps))]
+    timed = events.withColumn("moment", F.coalesce("slot", "release"))
+    return timed.selectExpr("*", *balances).selectExpr(*events.columns, f"{' + '.join(lows) or 0} AS misses")

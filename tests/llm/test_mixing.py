@@ -1,6 +1,8 @@
 """The mix against running earliest deadline first slot by slot."""
 
+import heapq
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -27,6 +29,22 @@ def slot_by_slot(weights, slots):
         done[name] += 1
 
 
+def by_queue(shares, turns):
+    period, waiting, slot = sum(shares.values()), [], 0
+    coming = [
+        (turn * period // share, -(-(turn + 1) * period // share), name, turn)
+        for (name, share), count in zip(shares.items(), turns)
+        for turn in range(count)
+    ]
+    coming.sort(reverse=True)
+    while coming or waiting:
+        slot = slot if waiting else max(slot, coming[-1][0])
+        while coming and coming[-1][0] <= slot:
+            heapq.heappush(waiting, coming.pop()[1:])
+        yield slot, *heapq.heappop(waiting)[1:]
+        slot += 1
+
+
 @pytest.mark.parametrize("weights", [{"a": 1, "b": 1, "c": 1}, {"a": 37, "b": 11, "c": 2, "d": 3}])
 def test_blocks_follow_their_deadlines_and_never_drift_by_a_whole_block(spark, weights):
     mixed = interleave(corpus(spark, {name: 2 * (200 // len(weights) + weights[name]) for name in weights}), weights, 2)
@@ -42,7 +60,38 @@ def test_blocks_follow_their_deadlines_and_never_drift_by_a_whole_block(spark, w
 @pytest.mark.parametrize("shares", [[7], [314_159, 271_828, 141_421, 5_772], [900_001, 40_009, 1_013, 997, 503]])
 def test_frames_that_start_on_their_own_give_the_schedule_of_one_run(spark, shares):
     expected = [entry[:3] for entry in slot_by_slot(dict(enumerate(shares, 1)), 9_000)]
-    assert sorted(rows_of(schedule(spark, shares, 9_000), "slot", "stream", "turn")) == expected
+    served = schedule(spark, shares, [9_000 * share // sum(shares) + 1 for share in shares])
+    assert sorted(rows_of(served.where("slot < 9000"), "slot", "stream", "turn")) == expected
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_streams_that_end_early_or_crawl_get_the_same_slots_in_frames_within_frames(spark, seed):
+    chance = random.Random(seed)
+    shares = [chance.randint(1, 10 ** chance.randint(1, 4)) for _ in range(6)]
+    turns = [0, *(chance.randint(1, 600) for _ in range(5))]
+    served = schedule(session_with(spark, {TASK_ROWS: "300"}), shares, turns, frame_turns=1)
+    assert sorted(rows_of(served, "slot", "stream", "turn")) == list(by_queue(dict(enumerate(shares, 1)), turns))
+
+
+def test_thousands_of_sources_and_a_tiny_weight_are_scheduled_as_given(spark):
+    sizes = {f"s{number:04}": 1 + number % 19 for number in range(5_000)} | {"tiny": 40}
+    weights = {name: math.sqrt(size + 0.5) for name, size in sizes.items()}
+    weights["tiny"] = 1e-6 * (sum(weights.values()) - weights["tiny"]) / (1 - 1e-6)
+    mixed = interleave(corpus(spark, sizes), weights, 1)
+    expected = by_queue(whole_shares(weights), [size + 1 for size in sizes.values()])
+    rows = sorted(rows_of(mixed, "slot", "source", "block", "weight"))
+    assert [row[:3] for row in rows] == [(slot, name, turn) for slot, name, turn in expected if turn < sizes[name]]
+    total = sum(weights.values())
+    assert all(math.isclose(weight, weights[name] / total, rel_tol=1e-12) for _, name, _, weight in rows)
+    assert all(block - 1e-5 < slot * 1e-6 < block + 1 for slot, name, block, _ in rows if name == "tiny")
+
+
+def test_no_weights_give_no_positions_and_positions_that_overflow_are_refused(spark):
+    assert rows_of(interleave(corpus(spark, {"a": 2}), {}), "position", "on_target") == [(None, False)] * 2
+    with pytest.raises(ValueError, match="too small"):
+        interleave(corpus(spark, {"a": 2, "b": 2}), {"a": 1, "b": 1e-30})
+    with pytest.raises(ValueError, match="max_sources"):
+        temperature_weights(corpus(spark, {"a": 2, "b": 2}), 2, max_sources=1)
 
 
 def test_weights_without_a_short_period_are_held_as_given_and_the_surplus_follows(spark):
@@ -78,7 +127,8 @@ def test_positions_do_not_depend_on_how_a_hot_source_is_split(spark):
 def test_weights_from_a_temperature_and_as_shares(spark):
     assert temperature_weights(corpus(spark, {"a": 9, None: 4}), 2) == {"a": 3, None: 2}
     assert whole_shares({"b": 1 / 3, "a": 2 / 3}) == {"a": 2, "b": 1}
-    assert whole_shares({"a": 1, "tiny": 1e-9})["tiny"] == 1
+    assert whole_shares({"a": 1, "tiny": 1e-9}) == {"a": 10**9, "tiny": 1}
+    assert whole_shares({"a": 0.7, "b": 0.3}) == {"a": 7, "b": 3}
     with pytest.raises(ValueError, match="negative"):
         whole_shares({"a": -1})
 
