@@ -52,18 +52,18 @@ def test_a_hundred_scattered_orders_write_in_proportion_to_themselves_not_to_the
         return rows, sum(file.stat().st_size for file in files if file.suffix == ".changelog")
 
     folder, columns = add_rows(tmp_path / "in"), ("string(id) order_id", "string(id) product_id", "5 quantity")
-    for name, size in {"reservations": 200_000, "inventory_items": 20_000}.items():
+    for name, size in {"reservations": 2_000_000, "inventory_items": 20_000}.items():
         rows = tight.range(size).selectExpr(*columns, "0 reserved", "0L version", "'RESERVED' status")
         rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
     reservation_stream(tight, folder, tmp_path / "out")
     rows_before, state_before = written()
 
     order = {"topic": "order.created", "user_id": "u", "quantity": 1}
-    orders = [order | {"seq": n, "order_id": str(4_000 * n), "product_id": str(199 * n)} for n in range(100)]
+    orders = [order | {"seq": n, "order_id": str(40_000 * n), "product_id": str(199 * n)} for n in range(100)]
     answers = reservation_stream(tight, add_rows(folder, topic_events=orders), tmp_path / "out")
     assert Counter(rows_of(answers, "reason")) == {("",): 50, ("duplicate - already reserved",): 50}
     rows, state = written()
-    assert rows - rows_before == 300 and 0 < state - state_before < state_before / 100
+    assert rows - rows_before == 300 and 0 < state - state_before < state_before / 1_000
 
 
 def test_the_lowest_seq_of_a_key_is_given_once_and_again_only_if_a_lower_one_comes(tight, tmp_path):
