@@ -49,7 +49,7 @@ _CANDIDATES = re.compile(
     re.VERBOSE | re.ASCII,
 )
 # The whole of a quoted value that is assigned to a credential's name, whatever characters it holds.
-_QUOTED = re.compile(r"""[=:][ \t]{0,3}+(?:"((?:[^"\\\n]|\\.){6,200}+)"|'((?:[^'\\\n]|\\.){6,200}+)')""")
+_QUOTED = re.compile(r"""[=:][ \t]{0,3}+(?:"((?:[^"\\\n]|\\.){6,}+)"|'((?:[^'\\\n]|\\.){6,}+)')""")
 _CREDENTIAL_NAME = re.compile(r"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key)["']?[ \t]{0,3}\Z""")
 # No candidate lacks all of these, so ordinary prose is passed over quickly.
 _TRIGGER = re.compile(r"[=:\d]|[A-Z][a-z_+/-]*+[A-Z]", re.ASCII)
