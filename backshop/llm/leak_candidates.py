@@ -76,6 +76,10 @@ class NearFingerprints:
         """Windows are laid from the start of each text and cut off at its end, so other texts play no part."""
         known = bounds_of(shingles[1] * self._sieve[shingles[0].view(np.int64) & _SIEVE_MASK])
         longest = max(self._indexes, default=0)
+
+        def known_around(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            return known.take(places + lengths, mode="clip") - known.take(places - lengths, mode="clip")
+
         for low in range(0, len(weights), STRETCH):
             reach, owners = slice(low, low + STRETCH + longest), words.owners[low : low + STRETCH]
             windows = WindowHashes(words.hashes[reach], weights[reach], longest)
@@ -83,10 +87,13 @@ class NearFingerprints:
             for size, (index, numbers) in self._indexes.items():
                 stride = max(1, size // _STRIDES_PER_WINDOW)
                 starts = np.flatnonzero((done // stride * stride == done) & (2 * left > size))
+                # A window that would be let go whichever target it is near needs no search.
+                at_best = known_around(low + starts + size // 2, self._lengths[numbers].max())
+                if not len(starts := starts[at_best >= self._needs[numbers].min()]):
+                    continue
                 near, entries = index.search(windows.between(starts, starts + np.minimum(size, left[starts])))
                 targets, middles = numbers[entries], low + starts[near] + size // 2
-                sides = middles - self._lengths[targets], middles + self._lengths[targets]
-                enough = np.diff(known.take(sides, mode="clip"), axis=0)[0] >= self._needs[targets]
+                enough = known_around(middles, self._lengths[targets]) >= self._needs[targets]
                 yield targets[enough], middles[enough]
 
 
