@@ -9,7 +9,7 @@ from backshop.functions.times import ceil_div, floor_div, utc_day
 from backshop.operators.keyed import distinct_keys, per_key, stack
 from backshop.operators.running import rank_from_zero, running, total
 from backshop.plans.lineage import materialize
-from backshop.plans.session import task_rows
+from backshop.plans.session import never_broadcast, task_rows
 from backshop.traffic.callers import with_principal
 
 DEFAULT_PAGE_SIZE = 20
@@ -63,13 +63,15 @@ def pages_as_of(log: DataFrame, orders: DataFrame, page: int = 0, page_size: int
         {"owner": F.coalesce(F.when(mine, F.col("user_id")), F.lit("")), "age": -F.unix_micros("ts")}
     )
     newer = total(F.isnotnull("order_id").cast("int"), before=True)
-    placed = materialize(running(materialize(merged), key, ["age", "order_id", "request_id"], newer=newer))
+    merged = materialize(merged.drop("user_id", "ts"))
+    placed = materialize(running(merged, key, ["age", "order_id", "request_id"], newer=newer))
     entries, requests = placed.where("order_id IS NOT NULL"), placed.where("order_id IS NULL")
 
     start = F.col("newer") + page * page_size
     wanted = distinct_keys(requests.where("allowed"), *key, "newer")
     wanted = wanted.withColumn("place", F.explode(F.sequence(start, start + page_size - 1)))
-    shown = wanted.join(entries.selectExpr(*key, "newer AS place", "order_id"), [*key, "place"])
+    # The users' lists lie in a few large partitions, and the shop's list in many small slices.
+    shown = never_broadcast(wanted).join(entries.selectExpr(*key, "newer AS place", "order_id"), [*key, "place"])
     pages = per_key(shown, [*key, "newer"], shown=F.sort_array(F.collect_list(F.struct("place", "order_id"))))
     answer = only_if(
         F.col("allowed"),
@@ -77,8 +79,8 @@ def pages_as_of(log: DataFrame, orders: DataFrame, page: int = 0, page_size: int
         order_ids=F.concat_ws(",", "shown.order_id"),
     )
     return (
-        requests.join(per_key(entries, key, size=F.count("*")), key, "left")
-        .join(pages, [*key, "newer"], "left")
+        requests.join(never_broadcast(per_key(entries, key, size=F.count("*"))), key, "left")
+        .join(never_broadcast(pages), [*key, "newer"], "left")
         .select("request_id", "scope", "allowed", *answer)
     )
 

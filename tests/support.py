@@ -29,6 +29,12 @@ LARGE_DATA_PLANS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
 }
 
+# Settings under which a join is shuffled first, and becomes a broadcast once one side turns out to be small.
+LATE_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 
 def session_with(spark, settings):
     """A new session with some settings changed."""
