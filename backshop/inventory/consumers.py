@@ -51,8 +51,8 @@ def serve_requests(records: DataFrame, inputs: Inputs, output: Output, checkpoin
 
     def handle(batch: DataFrame, commit: Commit, stock: DataFrame, held: DataFrame) -> None:
         requests = batch.where("rejection IS NULL").withColumnRenamed("product_id", "named")
-        routed = requests.join(held.select("order_id", "product_id"), "order_id", "left")
-        routed = routed.withColumn("product_id", F.coalesce(F.when(releases, F.col("product_id")), "named"))
+        freeing = requests.where(releases).join(held.select("order_id", "product_id"), "order_id", "left")
+        routed = stack(requests.where(~releases), freeing).withColumn("product_id", F.coalesce("product_id", "named"))
         log = materialize(commands(routed, F.when(releases, CANCEL).otherwise(RESERVE), "release", "named"))
         # The state was asked for the products that requests name. A stored reservation may be of another one.
         if not (strays := log.where("product_id != named")).isEmpty():

@@ -19,7 +19,7 @@ from backshop.inventory.shelf import CONFIRM, RESERVE, RESULT_SCHEMA, SET_STOCK,
 from backshop.operators.keyed import gather_keys, per_key, stack
 from backshop.operators.slicing import SLICE, split_hot_keys
 from backshop.plans.lineage import scratch_table
-from backshop.plans.session import broadcast_if_small
+from backshop.plans.session import broadcast_if_small, never_broadcast
 
 _ARRIVAL = ("seq", "action", "order_id")
 _HOLD_KEY = ["product_id", "order_id"]
@@ -48,14 +48,15 @@ def apply_commands(log: DataFrame, stock: DataFrame, reservations: DataFrame, at
         "_hold": _hold(F.col("_hold.status"), or_zero("_hold.quantity")),
     }
 
-    def with_opening_state(rows: DataFrame) -> DataFrame:
-        rows = rows.join(holds, "order_id", "left").join(items, "product_id", "left")
-        return rows.withColumns(opening)
+    def with_holds(rows: DataFrame) -> DataFrame:
+        return rows.join(never_broadcast(holds), "order_id", "left")
 
     ordinary, hot, slices = split_hot_keys(log, ["product_id"], _ARRIVAL, _PATIENCE, at_most)
-    judged = [_judge_slices(gather_keys(with_opening_state(ordinary), "product_id").withColumn(SLICE, F.lit(0)))]
+    gathered = gather_keys(with_holds(ordinary), "product_id", beside=items)
+    judged = [_judge_slices(gathered.withColumns(opening).withColumn(SLICE, F.lit(0)))]
     if hot is not None:
-        judged += _settle(_with_next_slice(with_opening_state(hot), hot), slices)
+        opened = with_holds(hot).join(items, "product_id", "left").withColumns(opening)
+        judged += _settle(_with_next_slice(opened, hot), slices)
     return stack(*judged).drop(SLICE, "_next_slice", "_stock", "_hold")
 
 
@@ -86,8 +87,9 @@ def changed_stock(judged: DataFrame, stock: DataFrame) -> DataFrame:
 def changed_reservations(judged: DataFrame, reservations: DataFrame) -> DataFrame:
     """The closing rows of the reservations that were made or changed."""
     arrival = F.struct(*_ARRIVAL)
+    # A reservation changes at most three times, so one shuffle by order serves both the aggregate and the join.
     effects = per_key(
-        judged.where(_changes_hold()),
+        judged.where(_changes_hold()).repartition("order_id"),
         _HOLD_KEY,
         first_ts=F.min_by("ts", arrival),
         last=F.max_by(F.struct(_hold_after().alias("hold"), "ts"), arrival),

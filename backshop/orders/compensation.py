@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backshop.functions.logic import or_zero
-from backshop.operators.keyed import last_per_key, stack, widen
-from backshop.orders.status import advance, announced_orders, judge_cancellations, stock_requests
+from backshop.operators.keyed import first_whole_rows, stack, widen
+from backshop.orders.status import advance, announced_orders, judge_cancellations, stock_requests, with_first_result
 from backshop.orders.tracking import CALL_FIELDS
 from backshop.plans.lineage import materialize
+from backshop.plans.session import broadcast_if_small
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
 from backshop.sources.topics import (
@@ -28,48 +29,58 @@ from backshop.sources.topics import (
 from backshop.streaming.runner import Pace
 from backshop.streaming.tables import Table, run_with_tables
 
-_PLACED = "order_id string, product_id string, seq bigint"
 _CANCELLATIONS = "order_id string, seq bigint, ts timestamp, caller_id string, caller_roles array<string>"
 _PROGRESSION = ["NEW", "RESERVED", "CANCELLED"]
+_IS_CALL, _IS_ANSWER = "op = 'cancel_order'", f"topic = '{INVENTORY_RESERVED}'"
 
 
 def manage_orders(arrivals: DataFrame, inputs: Inputs, output: Output, checkpoint_dir: str | None, pace: Pace) -> None:
     """Take order.created records and cancel_order calls in order, and the inventory's answers at any time.
 
-    Keeps `shop_orders`, the `placed_orders` and their accepted `cancellations`. Appends to `status_changes` and
-    `rejects`, and publishes `inventory.requested` and `order.status-changed`.
+    Keeps `shop_orders`, the accepted `cancellations`, and the `idle_orders` that were stored as NEW and so await
+    no answer. Appends to `placed_orders`, `status_changes` and `rejects`, and publishes `inventory.requested`
+    and `order.status-changed`.
     """
     orders = Table("shop_orders", ["order_id"], inputs.table("shop_orders"))
-    placed_orders = Table("placed_orders", ["order_id"], empty_table(inputs.spark, _PLACED), insert_only=True)
-    cancellations = Table("cancellations", ["order_id"], empty_table(inputs.spark, _CANCELLATIONS))
+    stored_new = orders.opening.where("status = 'NEW'").select("order_id")
+    idle_orders = Table("idle_orders", ["order_id"], stored_new, insert_only=True, asked_by=_IS_CALL)
+    none_yet = empty_table(inputs.spark, _CANCELLATIONS)
+    cancellations = Table("cancellations", ["order_id"], none_yet, asked_by=f"{_IS_CALL} OR {_IS_ANSWER}")
 
-    def handle(batch: DataFrame, commit: Commit, stored: DataFrame, placed: DataFrame, asked: DataFrame) -> None:
+    def handle(batch: DataFrame, commit: Commit, stored: DataFrame, idle: DataFrame, asked: DataFrame) -> None:
         records = batch.where("op IS NULL").withColumn("rejection", record_flaw(ORDER_CREATED, INVENTORY_RESERVED))
-        usable, calls = records.where("rejection IS NULL"), batch.where("op = 'cancel_order'")
-        known = stored.join(placed.withColumn("is_placed", F.lit(True)), "order_id", "left")
-        announced = announced_orders(complete(usable, ORDER_CREATED), stored).withColumn("is_placed", F.lit(True))
-        current = materialize(stack(known, announced))
+        usable, calls = records.where("rejection IS NULL"), batch.where(_IS_CALL)
+        created, results = complete(usable, ORDER_CREATED), complete(usable, INVENTORY_RESERVED)
+        # Spark would shuffle the stored orders before it finds that a batch of answers announces none.
+        announced = announced_orders(created.limit(0) if created.isEmpty() else created, stored)
+        named = stack(calls, asked).groupBy("order_id").agg(F.lit(True).alias("is_named"))
+        # Each kind of order is joined on its own, because their union would have to be shuffled once more.
+        answered = (with_first_result(rows, results).join(named, "order_id", "left") for rows in (stored, announced))
+        current = materialize(stack(*answered))
         new = current.where("created_seq IS NOT NULL").withColumnsRenamed({"created_seq": "seq", "created_at": "ts"})
 
-        doomed = current.join(asked.selectExpr("order_id", "'CANCELLED' AS fate"), "order_id", "left")
+        contested = current.where("is_named")
+        doomed = contested.join(asked.selectExpr("order_id", "'CANCELLED' AS fate"), "order_id", "left")
+        doomed = doomed.join(idle.withColumn("is_idle", F.lit(True)), "order_id", "left")
         judged = materialize(judge_cancellations(calls, doomed.withColumn("status", F.coalesce("fate", "status"))))
         accepted = judged.where("outcome = 'CANCELLED'")
-        releases = stock_requests(accepted.where("release_stock OR is_placed"), release=True)
+        releases = stock_requests(accepted.where("release_stock OR is_idle IS NULL"), release=True)
         commit.append(INVENTORY_REQUESTED, stock_requests(new, release=False).union(releases))
-        placed_orders.upsert(commit, new)
+        commit.append("placed_orders", new.select("order_id", "product_id", "seq"))
         cancellations.upsert(commit, accepted)
         refused = calls.join(judged.where("outcome != 'CANCELLED'").selectExpr("seq", "outcome AS rejection"), "seq")
         commit.append("rejects", stack(records.where("rejection IS NOT NULL"), refused))
 
-        results = complete(usable, INVENTORY_RESERVED)
-        unanswered = current.where("is_placed AND status = 'NEW'").join(results, "order_id", "left_anti")
-        due = asked.unionByName(accepted.select(asked.columns)).join(unanswered, "order_id", "left_anti")
-        changes, closing = advance(current, results, due)
+        # An earlier cancellation has either had its effect or is waiting for its order's answer.
+        waited = asked.join(contested.where("result IS NOT NULL"), "order_id", "left_semi")
+        at_once = accepted.where("is_idle OR status != 'NEW' OR result IS NOT NULL")
+        due = waited.unionByName(at_once.select(asked.columns))
+        changes, closing = advance(current, None, due, named="is_named")
         orders.upsert(commit, closing)
         commit.append("status_changes", changes)
         commit.append(ORDER_STATUS_CHANGED, encode(changes, ORDER_STATUS_CHANGED, "updated_at", "cause_seq"))
 
-    tables = orders, placed_orders, cancellations
+    tables = orders, idle_orders, cancellations
     run_with_tables(widen(arrivals, CALL_FIELDS), handle, output, checkpoint_dir, pace, *tables)
 
 
@@ -77,7 +88,12 @@ def settled_orders(orders: Output, inventory: Output) -> DataFrame:
     """Each order that was placed or cancelled: its status, what set it, and the units released for it."""
     placed = orders.read("placed_orders").selectExpr("order_id", "product_id", "'NEW' AS status", "seq AS cause_seq")
     changes = orders.read("status_changes").select("order_id", "product_id", "status", "cause", "cause_seq")
-    last = last_per_key(stack(changes, placed), ["order_id"], F.array_position(F.lit(_PROGRESSION), F.col("status")))
+    # An answer has its order's `seq`, so those numbers alone tell which placed orders may still be without a change.
+    answers = changes.where("cause IS DISTINCT FROM 'CALLER'").select("cause_seq")
+    unanswered = materialize(placed.select("cause_seq").exceptAll(answers).toDF("open_seq"))
+    waiting = placed.join(broadcast_if_small(unanswered), F.expr("cause_seq <=> open_seq"), "left_semi")
+    latest_first = -F.array_position(F.lit(_PROGRESSION), F.col("status"))
+    last = first_whole_rows(stack(changes, waiting), ["order_id"], latest_first)
     released = inventory.read("outcomes").where("release AND outcome = 'OK'").select("order_id", "prior_units")
     return (
         last.join(released, "order_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backshop.functions.access import may_access_order
 from backshop.functions.logic import is_true
-from backshop.operators.keyed import first_per_key, mark_preceded, widen
+from backshop.operators.keyed import first_whole_rows, mark_preceded, stack, widen
 from backshop.plans.lineage import materialize
 from backshop.sources.topics import INVENTORY_REQUESTED, encode
 
@@ -34,7 +34,7 @@ class Handled(NamedTuple):
 
 def announced_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders missing from `orders`, made NEW from their first record, whose `seq` is `created_seq`."""
-    first = first_per_key(records.select("seq", "ts", *ORDER_CONTENT), ["order_id"])
+    first = first_whole_rows(records.select("seq", "ts", *ORDER_CONTENT), ["order_id"])
     return first.join(orders, "order_id", "left_anti").selectExpr(
         *ORDER_CONTENT, "'NEW' AS status", "ts AS created_at", "ts AS updated_at", "seq AS created_seq"
     )
@@ -42,7 +42,7 @@ def announced_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_first_result(orders: DataFrame, results: DataFrame) -> DataFrame:
     """Add `result` (seq, ts, status): the first reservation result of a NEW order, else null."""
-    first = first_per_key(results.select("order_id", "seq", "ts", "success"), ["order_id"]).selectExpr(
+    first = first_whole_rows(results.select("order_id", "seq", "ts", "success"), ["order_id"]).selectExpr(
         "order_id", "struct(seq, ts, if(success, 'RESERVED', 'CANCELLED') AS status) AS result"
     )
     applies = F.when(F.col("status") == "NEW", F.col("result"))
@@ -94,16 +94,20 @@ def judge_cancellations(calls: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def advance(orders: DataFrame, results: DataFrame, cancellations: DataFrame) -> Handled:
+def advance(orders: DataFrame, results: DataFrame | None, cancellations: DataFrame, named: str = "true") -> Handled:
     """Apply interleaved results and cancel_order calls. The outcomes are the real status changes.
 
     Each is the order after the change, with `cause_seq`, `release_stock` and the `cause` of a
     cancellation. Calls that came before an order's `created_seq` (null for an order known from the start)
     find no order and do nothing, whereas a result that came before its order still applies.
+
+    `results` is None for orders that come from `with_first_result`. If the cancellations can only name
+    orders that meet the condition `named`, the other orders are not shuffled to meet them.
     """
-    calls = _with_orders(cancellations, orders.select("order_id", "user_id", "created_seq"), "inner")
+    is_named = is_true(F.expr(named))
+    calls = _with_orders(cancellations, orders.where(is_named).select("order_id", "user_id", "created_seq"), "inner")
     effective = calls.where(may_access_order() & ~_is_too_early())
-    first_calls = first_per_key(effective.select("order_id", "seq", "ts"), ["order_id"]).selectExpr(
+    first_calls = first_whole_rows(effective.select("order_id", "seq", "ts"), ["order_id"]).selectExpr(
         "order_id", "struct(seq, ts, 'CANCELLED' AS status) AS call"
     )
 
@@ -115,8 +119,9 @@ def advance(orders: DataFrame, results: DataFrame, cancellations: DataFrame) ->
         result.withField("release_stock", F.lit(False)).withField("cause", no_stock),
         call.withField("release_stock", status_at_call == "RESERVED").withField("cause", F.lit("CALLER")),
     )
-    answered = with_first_result(orders, results).join(first_calls, "order_id", "left")
-    advanced = materialize(answered.select(*orders.columns, F.array_compact(steps).alias("steps")))
+    answered = orders if results is None else with_first_result(orders, results)
+    answered = stack(answered.where(is_named).join(first_calls, "order_id", "left"), answered.where(~is_named))
+    advanced = materialize(answered.select(*ORDER_COLUMNS, "created_seq", F.array_compact(steps).alias("steps")))
 
     def after(step: Column) -> DataFrame:
         return advanced.withColumn("step", step).withColumns(

@@ -24,12 +24,14 @@ class Table:
     """A table with one row per key, which starts as `opening`.
 
     If it is `insert_only`, its log is the table, and the state holds nothing but its keys.
+    Only the rows of a batch that meet the condition `asked_by` look their keys up in it.
     """
 
     name: str
     keys: Sequence[str]
     opening: DataFrame
     insert_only: bool = False
+    asked_by: str = "true"
 
     def upsert(self, commit: Commit, rows: DataFrame) -> None:
         """Put the rows, at most one per key, in place of any with their keys."""
@@ -94,7 +96,8 @@ def _look_up(asking: DataFrame, output: Output, tables: Sequence[Table]) -> Data
 
     # In a stream the current time is that of the batch, and a replayed batch has it again.
     now = F.current_timestamp()
-    questions = asking.select(F.explode(F.array(*map(key_in, tables))).alias("key"), now.alias("asked_at"))
+    keys = F.array(*(F.when(F.expr(table.asked_by), key_in(table)) for table in tables))
+    questions = asking.select(F.explode(keys).alias("key"), now.alias("asked_at")).where("key IS NOT NULL")
     latest = F.max_by(F.struct(*(table.name for table in tables)), BATCH).alias("latest")
     state = stack(questions, *map(changes, tables)).groupBy("key").agg(latest, F.max("asked_at").alias("asked_at"))
     return state.where((F.col("asked_at") >= now) & F.isnotnull("latest")).select("latest.*")
