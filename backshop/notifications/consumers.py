@@ -13,7 +13,7 @@ from backshop.notifications.notices import (
     with_status,
 )
 from backshop.notifications.rendering import render
-from backshop.operators.keyed import first_per_key, stack, widen
+from backshop.operators.keyed import first_whole_rows, stack, widen
 from backshop.plans.lineage import materialize
 from backshop.sources.inputs import Inputs, empty_table
 from backshop.sources.outputs import Commit, Output
@@ -77,7 +77,7 @@ def log_deliveries(
     log = Table("notifications", MAIL_KEY, widen(widen(inputs.table("notifications"), ATTEMPTS), REPORTS))
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        best_known = first_per_key(batch, MAIL_KEY, F.struct(F.isnull("report_seq"), "report_seq"))
+        best_known = first_whole_rows(batch, MAIL_KEY, F.struct(F.isnull("report_seq"), "report_seq"))
         log.upsert(commit, with_status(best_known))
 
     open_tables(output, log)

@@ -7,7 +7,8 @@ not use up its key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backshop.operators.keyed import first_per_key, last_per_key, mark_preceded, per_key
+from backshop.functions.logic import first_match, is_true
+from backshop.operators.keyed import last_per_key, mark_preceded, per_key
 from backshop.operators.running import latest, running
 from backshop.orders.status import ANNOUNCED_STATUSES
 from backshop.plans.lineage import materialize
@@ -15,6 +16,8 @@ from backshop.sources.topics import ORDER_CREATED, ORDER_STATUS_CHANGED, USER_CR
 
 NOTIFYING_TOPICS = (USER_CREATED, USER_ROLE_CHANGED, ORDER_CREATED, ORDER_STATUS_CHANGED)
 MAIL_KEY = ["reference_id", "type"]
+_TOPIC_TYPES = {USER_CREATED: "USER_CREATED", USER_ROLE_CHANGED: "ROLE_CHANGED", ORDER_CREATED: "ORDER_CREATED"}
+_STATUS_TYPES = {status: f"ORDER_{status}" for status in ANNOUNCED_STATUSES}
 _CONTENT = ("user_id", "verification_token", "roles", "product_id", "quantity")
 
 
@@ -24,12 +27,8 @@ def notices(records: DataFrame) -> DataFrame:
     `email` is kept only on the records that announce an address.
     """
     topic, status = F.col("topic"), F.col("status")
-    kind = (
-        F.when(topic == USER_CREATED, "USER_CREATED")
-        .when(topic == USER_ROLE_CHANGED, "ROLE_CHANGED")
-        .when(topic == ORDER_CREATED, "ORDER_CREATED")
-        .when(status.isin(*ANNOUNCED_STATUSES), F.concat(F.lit("ORDER_"), status))
-    )
+    by_status = first_match((status == name, kind) for name, kind in _STATUS_TYPES.items())
+    kind = first_match((topic == name, kind) for name, kind in _TOPIC_TYPES.items()).otherwise(by_status)
     about_user = topic.isin(USER_CREATED, USER_ROLE_CHANGED)
     columns = {
         "type": kind,
@@ -68,7 +67,9 @@ def explain(due: DataFrame, log: DataFrame) -> DataFrame:
 def new_mails(due: DataFrame, addresses: DataFrame, log: DataFrame) -> DataFrame:
     """The first notice with an address for each key not in the log. A failed mail is not retried.
 
-    `addresses` are those known before any of the notices.
+    `addresses` are those known before any of the notices, which have the types that `notices` gives.
+    The mails about one reference repeat most of each other's values. They are shuffled once, as one row,
+    and come out next to each other, so those values compress there and in the tables written from them.
     """
     addressed = (
         with_recipients(due)
@@ -76,7 +77,19 @@ def new_mails(due: DataFrame, addresses: DataFrame, log: DataFrame) -> DataFrame
         .withColumn("recipient_email", F.coalesce("recipient_email", "cached"))
         .selectExpr(*MAIL_KEY, "seq", "recipient_email", "ts AS sent_at", *_CONTENT)
     )
-    return first_per_key(addressed.where("recipient_email IS NOT NULL"), MAIL_KEY).join(log, MAIL_KEY, "left_anti")
+    mail, kinds = F.struct(*addressed.drop("reference_id").columns), [*_TOPIC_TYPES.values(), *_STATUS_TYPES.values()]
+    firsts = F.array(*(F.min_by("mail", F.when(F.col("mail.type") == kind, F.col("mail.seq"))) for kind in kinds))
+    logged = log.groupBy("reference_id").agg(F.collect_set("type").alias("logged"))
+    return (
+        addressed.where("recipient_email IS NOT NULL")
+        .select("reference_id", mail.alias("mail"))
+        .groupBy("reference_id")
+        .agg(firsts.alias("mails"))
+        .join(logged, "reference_id", "left")
+        .select("reference_id", "logged", F.inline("mails"))
+        .where(F.isnotnull("type") & ~is_true(F.array_contains("logged", F.col("type"))))
+        .drop("logged")
+    )
 
 
 def newer_addresses(records: DataFrame, cached: DataFrame) -> DataFrame:
