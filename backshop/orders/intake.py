@@ -7,6 +7,7 @@ from backshop.functions.logic import is_true, only_if
 from backshop.functions.text import is_blank
 from backshop.inventory.stock import check_availability
 from backshop.operators.keyed import mark_preceded
+from backshop.plans.session import never_broadcast
 
 
 def order_requests(calls: DataFrame, orders: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def order_requests(calls: DataFrame, orders: DataFrame) -> DataFrame:
         flaw.alias("rejection"),
     )
     requests = mark_preceded(requests, ["order_id"], F.isnull("rejection"))
-    requests = requests.join(orders.selectExpr("order_id", "true AS stored"), "order_id", "left")
+    requests = requests.join(never_broadcast(orders.selectExpr("order_id", "true AS stored")), "order_id", "left")
     rejection = F.coalesce("rejection", F.when(F.col("preceded") | F.col("stored"), "DUPLICATE"))
     return requests.withColumn("rejection", rejection).drop("preceded", "stored")
 

@@ -11,6 +11,7 @@ from backshop.inventory.stock import stock_count_flaw
 from backshop.notifications.notices import with_recipients
 from backshop.operators.keyed import first_per_key, last_per_key, per_key, stack
 from backshop.orders.status import ORDER_COLUMNS, ORDER_CONTENT
+from backshop.plans.session import never_broadcast
 from backshop.sources.topics import INVENTORY_RESERVED, ORDER_CREATED, ORDER_STATUS_CHANGED, encode
 
 REJECT_COLUMNS = ("seq", "op", "ts", "order_id", "product_id", "quantity", "rejection")
@@ -107,6 +108,6 @@ def _reservation_commands(placed: DataFrame) -> DataFrame:
 def _release_commands(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
     """A release for the first permitted cancel_order call after each order's creation."""
     calls = cancellations.select("seq", "ts", "order_id", "caller_id", "caller_roles")
-    asked = calls.join(orders.select("order_id", "product_id", "quantity", *_CARRIED), "order_id")
+    asked = never_broadcast(calls).join(orders.select("order_id", "product_id", "quantity", *_CARRIED), "order_id")
     permitted = asked.where(may_access_order() & (F.col("seq") > F.col("created_seq")))
     return first_per_key(commands(permitted, RELEASE, *_CARRIED, F.col("seq").alias("last_seq")), ["order_id"])
